@@ -17,24 +17,30 @@ READ_OPTIONS = {
 
 
 def parse_object(text: Column, members: T.StructType) -> Column:
-    """The given members of ``text``, or null unless it is one JSON object whose members fit.
+    """The given members of ``text``, or null unless it is one JSON object whose members fit."""
+    return let(parse_in_envelope(text, members), content_of)
+
+
+def parse_in_envelope(text: Column, members: T.StructType) -> Column:
+    """The first half of ``parse_object``, for callers that bind a large result themselves.
 
     On its own ``from_json`` ignores whatever follows the first value and keeps the readable part
     of a broken one, so damage would pass for missing data. Parsing the text inside an envelope
     exposes both: the envelope closes properly only around one complete value.
     """
     envelope = struct_of(content=T.ArrayType(members), envelope_closed=BOOLEAN, damage=TEXT)
-    parsed = F.from_json(
+    return F.from_json(
         F.concat(F.lit('{"content":['), text, F.lit('],"envelope_closed":true}')),
         envelope,
         {**READ_OPTIONS, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "damage"},
     )
 
-    def content_if_intact(found: Column) -> Column:
-        intact = found["envelope_closed"] & found["damage"].isNull()
-        return F.when(intact & (F.size(found["content"]) == 1), found["content"][0])
 
-    return let(parsed, content_if_intact)
+def content_of(envelope: Column) -> Column:
+    """The object in a parsed envelope, or null if the envelope shows damage."""
+    content = envelope["content"]
+    intact = envelope["envelope_closed"] & envelope["damage"].isNull() & (F.size(content) == 1)
+    return F.when(intact, content[0])
 
 
 def to_json(value: Column) -> Column:

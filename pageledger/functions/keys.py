@@ -1,6 +1,7 @@
 """Key lists: the JSON objects, such as ``{"incident_ids": [...]}``, that say what to collect."""
 
 from collections.abc import Iterable, Mapping
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,9 +20,17 @@ def key_lists(text: str, names: Iterable[str]) -> Column:
     A list is empty if the text is no JSON object or the member is missing or no array. Repeated
     and null keys are kept, and a key that is no string stands for its JSON text.
     """
+    return _key_lists(text, tuple(names))
+
+
+@cache
+def _key_lists(text: str, names: tuple[str, ...]) -> Column:
     schema = struct_of(**dict.fromkeys(names, _KEYS))
+    # The second reading, for the rare text that fails the first, keeps whichever list is sound.
     is_object = parse_object(F.col(text), struct_of()).isNotNull()
-    members = F.when(is_object, F.from_json(text, schema, READ_OPTIONS))
+    members = F.coalesce(
+        parse_object(F.col(text), schema), F.when(is_object, F.from_json(text, schema, READ_OPTIONS))
+    )
 
     def by_name(found: Column) -> Column:
         lists = [F.coalesce(found[name], F.array().cast(_KEYS)) for name in schema.names]

@@ -1,17 +1,25 @@
-"""From stored bytes to records. Parsing depends on the bytes alone, so it can always be redone."""
+"""From stored bytes to records. Parsing depends on the bytes alone, so it can always be redone.
 
-from collections.abc import Sequence
+A read by the declared schema checks numbers, flags and times, but it skips unknown names and
+turns any value into text on request. A body from outside is therefore read a second time as an
+*outline*, with each record as a plain map, which shows the names that were really sent.
+"""
+
+from collections.abc import Iterable, Sequence
+from functools import cache, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pageledger.functions.binding import let, once
-from pageledger.functions.json_text import parse_object
-from pageledger.schemas import INSTANT, LOCAL_TIME, TEXT, struct_of
+from pageledger.functions.json_text import content_of, parse_in_envelope
+from pageledger.schemas import INSTANT, TEXT, struct_of
 from pageledger.sources.spec import SourceSpec
 
-_SENT_AS_TEXT = (TEXT, INSTANT, LOCAL_TIME)
+# How a JSON number, array, object or flag begins, in a run of values that each follow a NUL.
+_LOOKS_UNQUOTED = r"\x00(?:[-\d\[{]|true|false)"
 
 
 def is_loadable() -> Column:
@@ -27,37 +35,22 @@ def parse_bodies(spec: SourceSpec, objects: DataFrame) -> DataFrame:
     ``records`` in landing names and types, null unless the verdict is ok. One bad record condemns
     its whole body, and a broken body is never taken for an empty one.
     """
-    declared = struct_of(**{spec.entity: T.ArrayType(spec.export_schema)})
-    typed = parse_object(_text(), declared)[spec.entity]
+    return objects.select("*", _findings(spec)).withColumn(
+        "records", F.when(F.col("verdict") == "ok", _flattened(spec, F.col("records")))
+    )
 
-    def findings(read: Column) -> Column:
-        outline, values = read["outline"], read["values"]
-        records = outline[spec.entity]
-        count = F.when(outline.isNotNull(), F.zeroifnull(F.array_size(records)))
-        verdict = (
-            F.when(outline.isNull() & ~F.is_valid_utf8(_text()), "not_utf8")
-            .when(outline.isNull(), "malformed")
-            .when(count == 0, "empty")
-            .otherwise(_record_verdict(spec, records, values))
-        )
-        return F.struct(
-            verdict.alias("verdict"),
-            count.alias("record_count"),
-            F.when(outline.isNotNull(), _number(outline["count"]).eqNullSafe(count)).alias(
-                "count_matches"
-            ),
-            values.alias("records"),
-        )
 
-    both_readings = F.array(F.struct(_outline(spec).alias("outline"), typed.alias("values")))
-    flattened = F.col("records").cast(T.ArrayType(spec.record_schema))
-    return objects.select("*", F.inline(F.transform(both_readings, findings))).withColumn(
-        "records", F.when(F.col("verdict") == "ok", flattened)
-    )
+def parse_own_bodies(spec: SourceSpec, objects: DataFrame) -> DataFrame:
+    """Add ``records`` for bodies that ``answer_pages`` made, at a fraction of the cost.
+
+    They need no verdict. Should one be damaged all the same, the read stops.
+    """
+    body = F.from_json(_text(), _body_of(spec, spec.export_schema), {"mode": "FAILFAST"})
+    return objects.withColumn("records", once(_flattened(spec, body[spec.entity])))
 
 
 def landing_records(parsed: DataFrame, ingested_at: Column) -> DataFrame:
-    """One row per record of the loadable bodies: ``record_no``, its fields and its stamp."""
+    """One row per record of the loadable bodies: its fields, its stamp and ``record_no``."""
     stamp = {
         "_request_id": F.col("request_id"),
         "_page_no": F.col("page_no").cast("bigint"),
@@ -87,7 +80,7 @@ def with_name_problems(spec: SourceSpec, objects: DataFrame, required: Sequence[
         return F.array_distinct(F.filter(names, lambda n, i: F.array_position(names, n) <= i))
 
     def problems_of(names: Column) -> Column:
-        flattened = F.transform(names, lambda name: F.translate(name, ".", "_"))
+        flattened = F.transform(names, lambda name: F.replace(name, F.lit("."), F.lit("_")))
         return F.concat(
             labelled("missing", F.array_except(F.lit(list(required)), names)),
             labelled("unknown", F.filter(names, lambda name: ~name.isin(spec.export_names))),
@@ -103,55 +96,107 @@ def with_name_problems(spec: SourceSpec, objects: DataFrame, required: Sequence[
 
         return F.flatten(F.transform(F.array_distinct(layouts), examine))
 
-    layouts = F.transform(_outline(spec)[spec.entity], lambda record: F.map_keys(record))
-    return objects.withColumn("problems", once(let(layouts, by_layout)))
+    def in_body(envelope: Column) -> Column:
+        return let(_names_by_record(content_of(envelope)[spec.entity]), by_layout)
+
+    return objects.withColumn("problems", once(let(_outline_envelope(spec), in_body)))
 
 
 def _text() -> Column:
     return F.col("body").cast("string")
 
 
-def _outline(spec: SourceSpec) -> Column:
-    """The body with records as maps of untyped values; null unless it has the shape of an answer.
+def _body_of(spec: SourceSpec, record: T.DataType) -> T.StructType:
+    return struct_of(**{spec.entity: T.ArrayType(record)})
 
-    A read by the declared schema skips unknown names and turns any value into text on request,
-    so only this second reading can tell what was really sent.
-    """
-    untyped_records = T.ArrayType(T.MapType(TEXT, T.VariantType()))
-    members = struct_of(**{spec.entity: untyped_records}, count=T.VariantType())
 
-    def unless_null_record(found: Column) -> Column:
-        has_null = F.exists(found[spec.entity], lambda record: record.isNull())
-        return F.when(~has_null.eqNullSafe(True), found)
+def _flattened(spec: SourceSpec, records: Column) -> Column:
+    return records.cast(T.ArrayType(spec.record_schema))
 
-    return F.when(F.is_valid_utf8(_text()), let(parse_object(_text(), members), unless_null_record))
 
+def _outline_envelope(spec: SourceSpec) -> Column:
+    members = _body_of(spec, T.MapType(TEXT, TEXT)).add("count", T.VariantType())
+    return F.when(F.is_valid_utf8(_text()), parse_in_envelope(_text(), members))
 
-def _record_verdict(spec: SourceSpec, records: Column, values: Column) -> Column:
-    texts = [f.export_name for f in spec.fields if f.type in _SENT_AS_TEXT]
-    others = [f.export_name for f in spec.fields if f.type not in _SENT_AS_TEXT]
 
-    def lacks_id(record: Column) -> Column:
-        value = F.try_element_at(record, F.lit(spec.id_field.export_name))
-        return value.isNull() | F.is_variant_null(value)
+def _names_by_record(records: Column) -> Column:
+    return F.transform(records, lambda record: F.map_keys(record))
+
+
+@cache
+def _findings(spec: SourceSpec) -> Column:
+    """A generator of one row, so that no filter on its columns can repeat the parsing."""
+
+    def findings(envelopes: Column) -> Column:
+        outline = content_of(envelopes["outline"])
+        values = content_of(envelopes["declared"])[spec.entity]
+        records = outline[spec.entity]
+        count = F.zeroifnull(F.array_size(records))
+        readable = outline.isNotNull() & ((count == 0) | F.forall(records, F.isnotnull))
+        verdict = (
+            F.when(~readable, F.when(F.is_valid_utf8(_text()), "malformed").otherwise("not_utf8"))
+            .when(count == 0, "empty")
+            .otherwise(_record_verdict(spec, records, values))
+        )
+        return F.struct(
+            verdict.alias("verdict"),
+            F.when(readable, count).alias("record_count"),
+            F.when(readable, _number(outline["count"]).eqNullSafe(count)).alias("count_matches"),
+            values.alias("records"),
+        )
+
+    both_readings = F.struct(
+        _outline_envelope(spec).alias("outline"),
+        parse_in_envelope(_text(), _body_of(spec, spec.export_schema)).alias("declared"),
+    )
+    return F.inline(F.transform(F.array(both_readings), findings))
 
-    def misfit(name: Column, value: Column) -> Column:
-        return F.when(
-            name.isin(texts), ~F.schema_of_variant(value).isin("STRING", "VOID")
-        ).otherwise(~name.isin(others))
+
+def _record_verdict(spec: SourceSpec, records: Column, values: Column) -> Column:
+    declared = F.lit(spec.export_names)
 
     def has_unknown_name(record: Column) -> Column:
-        return F.exists(F.map_keys(record), lambda name: ~name.isin(spec.export_names))
+        names = F.map_keys(record)
+        return (names != declared) & (F.size(F.array_except(names, declared)) > 0)
 
-    has_misfit = F.exists(records, lambda record: F.size(F.map_filter(record, misfit)) > 0)
     return (
-        F.when(F.exists(records, lacks_id), "missing_id")
-        .when(values.isNotNull() & ~has_misfit, "ok")
+        F.when(F.exists(records, lambda r: r[spec.id_field.export_name].isNull()), "missing_id")
         .when(F.exists(records, has_unknown_name), "unknown_field")
-        .otherwise("bad_value")
+        .when(values.isNull(), "bad_value")
+        .when(_has_numeric_time(spec, records) | _has_unquoted_text(spec, values), "bad_value")
+        .otherwise("ok")
     )
 
 
+def _has_numeric_time(spec: SourceSpec, records: Column) -> Column:
+    """Whether a time was sent as a number, which the declared read takes for epoch seconds."""
+    names = [field.export_name for field in spec.fields if field.type == INSTANT]
+    return F.exists(records, lambda record: _any(~record[name].contains("T") for name in names))
+
+
+def _has_unquoted_text(spec: SourceSpec, values: Column) -> Column:
+    """Whether a text field holds something other than a JSON string.
+
+    Neither reading can tell 7 from "7". Only a body with such a doubtful value is read a third
+    time, with the kind of each value preserved.
+    """
+    names = [field.export_name for field in spec.fields if field.type == TEXT]
+
+    def is_doubtful(record: Column) -> Column:
+        return F.concat_ws("\0", F.lit(""), *(record[name] for name in names)).rlike(_LOOKS_UNQUOTED)
+
+    def is_unquoted(name: Column, value: Column) -> Column:
+        return name.isin(names) & ~F.schema_of_variant(value).isin("STRING", "VOID")
+
+    with_kinds = F.from_json(_text(), _body_of(spec, T.MapType(TEXT, T.VariantType())))[spec.entity]
+    proven = F.exists(with_kinds, lambda record: F.size(F.map_filter(record, is_unquoted)) > 0)
+    return F.when(F.exists(values, is_doubtful), proven)
+
+
+def _any(conditions: Iterable[Column]) -> Column:
+    return reduce(or_, conditions, F.lit(False))
+
+
 def _number(value: Column) -> Column:
     is_number = ~F.schema_of_variant(value).isin("STRING", "BOOLEAN")
     return F.when(is_number, value.try_cast("double"))

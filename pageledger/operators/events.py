@@ -18,15 +18,17 @@ def of_last_event(value: Column) -> Column:
     return F.max_by(value, F.struct(*EVENT_ORDER))
 
 
-def with_previous_event(events: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """Each distinct event with ``previous``: the job's event before it, if any.
+def with_previous_event(
+    events: DataFrame, *, of: Sequence[str] = ("job_id",), carry: Sequence[str] = ()
+) -> DataFrame:
+    """Each distinct event with ``previous``: the one before it ``of`` the same job, if any.
 
     Both have the event's time, id and type, and the columns named in ``carry``.
     """
     columns = [*EVENT_ORDER, "event_type", *carry]
     return with_running(
-        events.select("job_id", *columns).distinct(),
-        within=["job_id"],
+        events.select(*of, *columns).distinct(),
+        within=of,
         order=EVENT_ORDER,
         stretch=slot_start("event_at", HOUR),
         earlier={"previous": Running.greatest(F.struct(*columns))},

@@ -1,11 +1,18 @@
 """Pause and resume commands. They live in the registry row, so no shuffle is needed."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pageledger.operators.keyed import update
 
 
+def of_running_sources(rows: DataFrame, registry: DataFrame) -> DataFrame:
+    """The rows whose ``source`` is registered and not paused."""
+    return rows.join(registry.where("paused IS NOT TRUE"), "source", "left_semi")
+
+
 def apply_commands(registry: DataFrame) -> DataFrame:
     """The registry with each switch set by its last command, unless the stored switch is newer."""
     last = F.try_element_at(_commands_in_order(), F.lit(-1))
@@ -14,11 +21,11 @@ def apply_commands(registry: DataFrame) -> DataFrame:
     return switched.fillna({"paused": False})
 
 
-def add_command(registry: DataFrame, paused: bool, issued_at: Column) -> DataFrame:
-    """The registry rows with one more command each."""
-    command = F.struct(F.lit(paused).alias("paused"), issued_at.alias("issued_at"))
+def add_command(registry: DataFrame, source: str, paused: bool, now: datetime) -> DataFrame:
+    """The registry with one more command for ``source``."""
+    command = F.struct(F.lit(paused).alias("paused"), F.lit(now).alias("issued_at"))
     commands = F.coalesce(F.array_append("commands", command), F.array(command))
-    return registry.withColumn("commands", commands)
+    return update(registry, F.col("source") == source, commands=commands)
 
 
 def pause_periods(registry: DataFrame) -> DataFrame:

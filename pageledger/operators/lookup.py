@@ -15,7 +15,7 @@ from pageledger.scratch import stage
 from pageledger.sources.spec import Side, SourceSpec
 
 _PARENT = "_parent"
-_PAGE = ["raw_uri", "source", "request_id", "page_no"]
+_ADDRESS = ["raw_uri", "source", "request_id", "page_no"]
 
 
 def source_records(spec: SourceSpec, parents: DataFrame, children: DataFrame) -> DataFrame:
@@ -56,10 +56,8 @@ def look_up_pages(
     spec: SourceSpec, pages: DataFrame, parents: DataFrame, children: DataFrame
 ) -> DataFrame:
     """The records that each page's ``page_payload`` asks for, beside the page's other columns."""
-    matches = _matches(spec, pages, parents)
-    parents = _only_matched(parents, spec.parent, matches)
-    children = _only_matched(children, spec.child, matches)
-    return _with_records(spec, matches, parents, children)
+    matches = _matches(spec, pages, parents, children)
+    return _with_records(spec, matches, parents, _children_of(spec, matches, children))
 
 
 def answer_pages(
@@ -76,44 +74,41 @@ def answer_pages(
     sized first, from counts alone, and one above ``records_per_object`` is dealt into parts of
     about that size. Each part is a complete body, and together they hold every record.
     """
-    matches = _matches(spec, pages.select(*_PAGE, "page_payload"), parents)
-    parents = _only_matched(parents, spec.parent, matches)
-    children = _only_matched(children, spec.child, matches)
-
-    family_sizes = children.groupBy(F.col(spec.child.parent_id).alias(_PARENT)).count()
+    pages = pages.select(F.struct(*_ADDRESS).alias("_page"), "page_payload")
+    matches = _matches(spec, pages, parents, children)
     oversized = (
-        matches.join(family_sizes, _PARENT, "left")
-        .groupBy("raw_uri")
-        .agg(F.ceil(F.sum(F.coalesce("count", F.lit(1))) / records_per_object).alias("_parts"))
-        .where(F.col("_parts") > 1)
+        matches.groupBy("_page")
+        .agg(F.expr(f"ceil(sum(coalesce(_children, 1)) / {records_per_object}) AS _parts"))
+        .where("_parts > 1")
     )
-    sized = matches.join(oversized, "raw_uri", "left").select(
-        F.struct(*_PAGE).alias("_page"), _PARENT, "_parts"
+    records = _with_records(
+        spec, matches.join(oversized, "_page", "left"), parents, _children_of(spec, matches, children)
     )
 
     record = export_record(spec)
-    part = F.when(F.col("_parts").isNotNull(), F.pmod(F.xxhash64(record), "_parts")).otherwise(0)
-    entries = _with_records(spec, sized, parents, children).select(
-        "_page.*",
-        part.alias("part"),
-        F.struct(*export_order(spec), record.alias("record")).alias("entry"),
+    part = F.when(F.col("_parts") > 1, F.pmod(F.xxhash64(record), "_parts")).otherwise(0)
+    entries = records.select(
+        "_page", part.alias("part"), F.struct(*export_order(spec), record.alias("record")).alias("entry")
     )
     # A page that matches nothing is still answered, with an empty list.
-    blanks = pages.select(*_PAGE, F.lit(0).alias("part"))
+    blanks = pages.selectExpr("_page", "0 AS part")
     answers = (
         stack(entries, blanks)
-        .groupBy(*_PAGE, "part")
-        .agg(F.sort_array(F.collect_list("entry")).alias("entries"))
+        # Partial lists are no smaller than their rows, so they are not built before the shuffle.
+        .repartition("_page", "part")
+        .groupBy("_page", "part")
+        .agg(F.sort_array(F.collect_list("entry"))["record"].alias(spec.entity))
+    )
+    body = F.struct(spec.entity, F.size(spec.entity).alias("count"))
+    return answers.select(
+        part_uri(F.col("_page.raw_uri"), F.col("part")).alias("raw_uri"),
+        "_page.source",
+        "_page.request_id",
+        "_page.page_no",
+        F.lit(now).alias("written_at"),
+        F.lit("application/json").alias("content_type"),
+        to_json(body).cast("binary").alias("body"),
     )
-    body = F.struct(F.col("entries.record").alias(spec.entity), F.size("entries").alias("count"))
-    return answers.withColumns(
-        {
-            "raw_uri": part_uri(F.col("raw_uri"), F.col("part")),
-            "written_at": F.lit(now),
-            "content_type": F.lit("application/json"),
-            "body": to_json(body).cast("binary"),
-        }
-    ).to(schemas.RAW_PAGES)
 
 
 def _exported(table: DataFrame, side: Side) -> DataFrame:
@@ -123,24 +118,37 @@ def _exported(table: DataFrame, side: Side) -> DataFrame:
     )
 
 
-def _matches(spec: SourceSpec, pages: DataFrame, parents: DataFrame) -> DataFrame:
-    """Each page with the ids of the parents that it asks for, once each.
+def _matches(
+    spec: SourceSpec, pages: DataFrame, parents: DataFrame, children: DataFrame
+) -> DataFrame:
+    """Each page with the parents that it asks for, once each, and their number of ``_children``.
 
-    Going through the key index keeps "in this list or in that one" an equi-join. The result is
-    staged so that a few pages filter the source's tables at the scan instead of shuffling them.
+    Going through the key index keeps "in this list or in that one" an equi-join. Only key columns
+    are read here. The result is staged, so that a few pages filter the source's wide rows at the
+    scan instead of shuffling them.
     """
-    found = payload_keys(spec, pages).join(key_index(spec, parents), ["key_field", "key_text"])
-    return stage(found.drop("key_field", "key_text").distinct())
+    families = _exported(children, spec.child).groupBy(_PARENT).agg(F.count("*").alias("_children"))
+    found = (
+        payload_keys(spec, pages)
+        .join(key_index(spec, parents), ["key_field", "key_text"])
+        .drop("key_field", "key_text")
+        .distinct()
+    )
+    return stage(found.join(families, _PARENT, "left"))
 
 
-def _only_matched(table: DataFrame, side: Side, matches: DataFrame) -> DataFrame:
-    wanted = matches.select(F.col(_PARENT).alias(side.parent_id)).distinct()
-    return table.join(wanted, side.parent_id, "left_semi")
+def _children_of(spec: SourceSpec, matches: DataFrame, children: DataFrame) -> DataFrame:
+    """The children of the matched parents, and a blank one for each that has none."""
+    wanted = matches.select(_PARENT, "_children").distinct()
+    real = _exported(children, spec.child).join(wanted, _PARENT, "left_semi")
+    return stack(real, wanted.where("_children IS NULL").select(_PARENT))
 
 
 def _with_records(
-    spec: SourceSpec, matches: DataFrame, parents: DataFrame, children: DataFrame
+    spec: SourceSpec, matches: DataFrame, parents: DataFrame, child_rows: DataFrame
 ) -> DataFrame:
-    parent_id = spec.entity_key[0]
-    records = source_records(spec, parents, children)
-    return matches.withColumnRenamed(_PARENT, parent_id).join(records, parent_id)
+    return (
+        matches.join(_exported(parents, spec.parent), _PARENT)
+        .join(child_rows, _PARENT)
+        .drop(_PARENT, "_children")
+    )

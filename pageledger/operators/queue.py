@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pageledger import schemas
+from pageledger.functions.binding import once
 from pageledger.functions.states import (
     has_status,
     is_finished,
@@ -15,7 +15,7 @@ from pageledger.functions.states import (
     queued_job_id,
 )
 from pageledger.functions.times import seconds_between
-from pageledger.operators.keyed import update
+from pageledger.operators.keyed import stack, update
 from pageledger.operators.ordering import number_rows
 
 FETCH_TASK = "fetch_page"
@@ -37,7 +37,7 @@ def worker_states(heartbeats: DataFrame, now: datetime) -> DataFrame:
 
 
 def new_entries(jobs: DataFrame, queue: DataFrame, now: datetime) -> DataFrame:
-    """One waiting entry per job, numbered on from the highest id in ``queue``."""
+    """One waiting entry per job, with its ``job_id``, numbered on from the last in ``queue``."""
     highest = queue.select(F.zeroifnull(F.max("entry_id"))).scalar()
     numbered = number_rows(jobs.select("job_id", "source"), "place", ["job_id"])
     return numbered.select(
@@ -48,7 +48,8 @@ def new_entries(jobs: DataFrame, queue: DataFrame, now: datetime) -> DataFrame:
         F.lit("todo").alias("status"),
         F.lit(0).alias("attempts"),
         F.lit(now).alias("scheduled_at"),
-    ).to(schemas.QUEUE_ENTRIES)
+        "job_id",
+    )
 
 
 def free_stalled_entries(queue: DataFrame, workers: DataFrame, now: datetime) -> DataFrame:
@@ -68,14 +69,15 @@ def free_stalled_entries(queue: DataFrame, workers: DataFrame, now: datetime) ->
     return update(held.withColumn("action", action), retried, status="todo", worker_id=None)
 
 
+def live_entries(queue: DataFrame) -> DataFrame:
+    """The waiting and running entries that point to a job, with its ``job_id``."""
+    pointing = queue.where(is_live_entry()).withColumn("job_id", once(queued_job_id()))
+    return pointing.where(F.col("job_id").isNotNull())
+
+
 def live_entry_counts(queue: DataFrame) -> DataFrame:
     """The number of ``live_entries`` per ``job_id`` that has any."""
-    return (
-        queue.where(is_live_entry())
-        .select(F.explode(F.array_compact(F.array(queued_job_id()))).alias("job_id"))
-        .groupBy("job_id")
-        .agg(F.count("*").alias("live_entries"))
-    )
+    return live_entries(queue).groupBy("job_id").agg(F.count("*").alias("live_entries"))
 
 
 def queue_findings(jobs: DataFrame, queue: DataFrame) -> DataFrame:
@@ -92,3 +94,28 @@ def queue_findings(jobs: DataFrame, queue: DataFrame) -> DataFrame:
         .withColumn("finding", finding)
         .where(F.col("finding").isNotNull())
     )
+
+
+def repairs(jobs: DataFrame, queue: DataFrame, now: datetime) -> DataFrame:
+    """The new and changed entries that settle all findings, with ``job_id`` and ``action``.
+
+    Of a job's several entries, one that is being worked on stays, or else the oldest.
+    """
+    live = live_entries(queue)
+    keepers = live.groupBy("job_id").agg(
+        F.min_by("entry_id", F.struct(has_status("todo"), "entry_id")).alias("keeper")
+    )
+    job_status = F.col("job_status")
+    action = F.when(job_status.isin("done", "dead"), "closed").when(
+        job_status.isNull() | (F.col("entry_id") != F.col("keeper")), "dropped"
+    )
+    statuses = jobs.select("job_id", F.col("status").alias("job_status"))
+    retired = (
+        live.join(keepers.join(statuses, "job_id", "left"), "job_id")
+        .withColumn("action", action)
+        .where(F.col("action").isNotNull())
+        .withColumn("status", F.when(job_status == "done", "succeeded").otherwise("failed"))
+    )
+    forgotten = jobs.where(has_status("pending")).join(keepers, "job_id", "left_anti")
+    added = new_entries(forgotten, queue, now).withColumn("action", F.lit("enqueued"))
+    return stack(added, retired).select(*queue.columns, "job_id", "action")

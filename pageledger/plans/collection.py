@@ -10,6 +10,7 @@ from pageledger.functions.states import has_status, is_stuck
 from pageledger.operators import transitions
 from pageledger.operators.current import serve_current_view, with_entity_figure
 from pageledger.operators.keyed import overlay, stack
+from pageledger.operators.kill_switch import of_running_sources
 from pageledger.operators.landing import PAGE, page_figures
 from pageledger.operators.lookup import export_order, look_up_pages
 from pageledger.operators.ordering import number_rows
@@ -162,16 +163,11 @@ def refresh_by_resubmit(
     landing = ledger.table("landing_rows")
     tag = ledger.table("page_jobs").next_tag("refresh")
 
-    running = ledger.registry().where(~F.col("paused").eqNullSafe(True))
-    resubmissions = (
-        ledger.read("fetch_requests")
-        .join(running, "source", "left_semi")
-        .select(
-            derived_id("request_id", F.lit(tag), F.lit(now.isoformat())).alias("request_id"),
-            "source",
-            "query_spec",
-            F.lit(now).alias("received_at"),
-        )
+    resubmissions = of_running_sources(ledger.read("fetch_requests"), ledger.registry()).select(
+        derived_id("request_id", F.lit(tag), F.lit(now.isoformat())).alias("request_id"),
+        "source",
+        "query_spec",
+        F.lit(now).alias("received_at"),
     )
     collect_submissions(ledger, resubmissions, tag, now)
 
@@ -223,9 +219,8 @@ def drain_until_settled(
         failed = transitions.refuse(gated, now)
         swept = transitions.retry_or_bury(failed, gate_is(*REFUSALS), now, max_attempts)
         if fetchable:
-            tried = collect_pages(ledger, HELPDESK, gated.where(gate_is("ok")), tag, now)
-            tried = transitions.retry_or_bury(tried, has_status("in_progress"), now, max_attempts)
-            swept = overlay(swept.drop("gate"), tried, job_table.key)
+            done = collect_pages(ledger, HELPDESK, gated.where(gate_is("ok")), tag, now)
+            swept = overlay(swept.drop("gate"), done, job_table.key)
         jobs = job_table.replace(swept, tag)
 
     initial = job_table.read(start).select("job_id", F.col("attempts").alias("initial_attempts"))

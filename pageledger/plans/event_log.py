@@ -67,6 +67,29 @@ def overlapping_claims(
     )
 
 
+def worker_call_spacing(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Check the throttle: per worker, the calls made sooner after its last than the source allows.
+
+    The rate ceiling holds only while every worker keeps ``min_interval_s``. Two processes under
+    one name, as during a rolling deployment, show up here as ``hasty_calls``.
+    """
+    ledger = Ledger(spark, data_dir, store_dir)
+    claims = ledger.read("job_events").where(is_event("claimed") & F.col("owner").isNotNull())
+    gap = seconds_between("previous.event_at", "event_at")
+    return (
+        with_previous_event(claims, of=["source", "owner"])
+        .join(ledger.registry().select("source", "min_interval_s"), "source", "left")
+        .groupBy("source", "owner", "min_interval_s")
+        .agg(
+            F.count("*").alias("calls"),
+            F.count_if(gap < F.col("min_interval_s")).alias("hasty_calls"),
+            F.min(gap).alias("shortest_gap_seconds"),
+        )
+    )
+
+
 def error_signatures(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Group errors by kind, and count the jobs that were loaded after last meeting each kind."""
     events = Ledger(spark, data_dir, store_dir).read("job_events")

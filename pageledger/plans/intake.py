@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from pageledger.functions.identity import derived_id
 from pageledger.functions.keys import key_lists
 from pageledger.operators import planning
+from pageledger.operators.landing import compare_with_source
+from pageledger.operators.lookup import source_records
 from pageledger.policy import DEFAULT_NOW, KEYS_PER_BULK_REQUEST
 from pageledger.sources.helpdesk import HELPDESK
 from pageledger.storage.ledger import Ledger
@@ -63,22 +65,37 @@ def plan_full_backfill(
     for the same moment adds no job.
     """
     ledger = Ledger(spark, data_dir, store_dir)
+    return _plan_in_bulk(ledger, ledger.read("incidents").select("id"), "backfill", now)
+
+
+def plan_catch_up(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, now: datetime = DEFAULT_NOW
+) -> DataFrame:
+    """Plan like a backfill, but only the incidents with a thread that is missing or stale here.
+
+    This brings the collected data level with the source in the fewest calls.
+    """
+    ledger = Ledger(spark, data_dir, store_dir)
+    records = source_records(HELPDESK, *ledger.source_tables(HELPDESK))
+    compared = compare_with_source(HELPDESK, records, ledger.read("landing_rows"))
+    behind = compared.where(F.col("state").isin("missing", "stale")).select("id").distinct()
+    return _plan_in_bulk(ledger, behind, "catch_up", now)
+
+
+def _plan_in_bulk(ledger: Ledger, ids: DataFrame, name: str, now: datetime) -> DataFrame:
     pages_per_request = KEYS_PER_BULK_REQUEST // HELPDESK.batch_cap
-    ids = ledger.read("incidents").select("id")
-    pages = planning.page_sorted_keys(ids, "id", HELPDESK.batch_cap).select(
-        F.expr(f"page_index div {pages_per_request}").alias("request_no"),
-        (F.col("page_index") % pages_per_request).cast("int").alias("page_no"),
-        "page_keys",
-    )
-    tag = f"backfill{int(now.timestamp())}"
-    named = pages.withColumns(
+    tag = f"{name}{int(now.timestamp())}"
+    request_no = F.expr(f"page_index div {pages_per_request}")
+    pages = planning.page_sorted_keys(ids, "id", HELPDESK.batch_cap).withColumns(
         {
-            "request_id": derived_id(F.lit(tag), "request_no"),
+            "request_no": request_no,
+            "request_id": derived_id(F.lit(tag), request_no),
+            "page_no": (F.col("page_index") % pages_per_request).cast("int"),
             "source": F.lit(HELPDESK.name),
             "key_field": F.lit("incident_ids"),
         }
     )
-    store_planned_pages(ledger, named, tag, now)
+    store_planned_pages(ledger, pages, tag, now)
     return pages.select(
         "request_no",
         "page_no",

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pageledger.operators.bodies import parse_bodies, with_name_problems
 from pageledger.operators.raw_zone import checksum_verdicts, fingerprinted, raw_objects
 from pageledger.policy import DEFAULT_NOW, RAW_RETENTION
+from pageledger.scratch import spread
 from pageledger.sources.helpdesk import HELPDESK, REQUIRED_NAMES
 from pageledger.storage.ledger import Ledger
 
@@ -30,7 +31,7 @@ def triage_raw_objects(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Give every object a verdict, so that a broken page cannot pass for one without records."""
-    writes = Ledger(spark, data_dir, store_dir).read_spread("raw_pages")
+    writes = spread(Ledger(spark, data_dir, store_dir).read("raw_pages"))
     return raw_objects(parse_bodies(HELPDESK, writes)).select(
         "raw_uri", "verdict", F.col("record_count").alias("records"), "count_matches"
     )
@@ -40,7 +41,7 @@ def export_field_drift(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Report since when, and how widely, field names are missing, unknown or colliding."""
-    writes = Ledger(spark, data_dir, store_dir).read_spread("raw_pages")
+    writes = spread(Ledger(spark, data_dir, store_dir).read("raw_pages"))
     objects = raw_objects(with_name_problems(HELPDESK, writes, REQUIRED_NAMES))
     return (
         objects.select("raw_uri", "written_at", F.inline("problems"))

@@ -123,6 +123,43 @@ def pause_and_drain_sources(
     )
 
 
+def switch_source(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    now: datetime = DEFAULT_NOW,
+    *,
+    source: str,
+    paused: bool,
+) -> DataFrame:
+    """Pause or resume one source. A live fetch on the same store stops before its next call."""
+    ledger = Ledger(spark, data_dir, store_dir)
+    registry = ledger.table("source_registry")
+    if registry.read().where(F.col("source") == source).isEmpty():
+        raise ValueError(f"{source!r} is not in the source registry")
+    commanded = kill_switch.add_command(registry.read(), source, paused, now)
+    return registry.replace(kill_switch.apply_commands(commanded)).select(
+        "source", "paused", "updated_at"
+    )
+
+
+def repair_queue(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, now: datetime = DEFAULT_NOW
+) -> DataFrame:
+    """Bring the queue in line with the job table, and return the entries that this changed.
+
+    ``action`` is enqueued for a pending job that had no live entry, closed for an entry of a
+    finished job, and dropped for one of an unknown job or a job's surplus entry.
+    """
+    ledger = Ledger(spark, data_dir, store_dir)
+    table = ledger.table("queue_entries")
+    repairs = ledger.publish(
+        "queue_repairs", queue.repairs(ledger.read("page_jobs"), table.read(), now)
+    )
+    table.append(repairs)
+    return repairs.select("entry_id", "job_id", "action", "status")
+
+
 def close_finished_requests(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:

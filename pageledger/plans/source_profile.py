@@ -143,6 +143,23 @@ def thread_histories(spark: SparkSession, data_dir: str, store_dir: str | None =
     )
 
 
+def busiest_incident_threads(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """List the conversation of the incident with the most threads, the worst case for a page.
+
+    It comes as one row per thread, numbered in time order, so it may be of any length.
+    """
+    ledger = Ledger(spark, data_dir, store_dir)
+    threads = ledger.read("incident_threads").withColumnRenamed("incident_id", "id")
+    sizes = threads.groupBy("id").count().join(ledger.read("incidents").select("id"), "id")
+    busiest = sizes.orderBy(F.desc("count"), "id").limit(1).select("id").scalar()
+    conversation = threads.where(F.col("id") == busiest).select(
+        "id", "thread_id", "created_at", "channel_name", "thread_entry_type_name", "created_by"
+    )
+    return number_rows(conversation, "position", [F.asc_nulls_last("created_at"), "thread_id"])
+
+
 def linked_incident_groups(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:

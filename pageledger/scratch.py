@@ -43,6 +43,12 @@ def stage(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Before costly per-row work, deal a scan of too few files to all cores. Others stay as is."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if len(rows.inputFiles()) < cores else rows
+
+
 def broadcast_if_small(rows: DataFrame, max_bytes: int = BROADCAST_FILE_BYTES) -> DataFrame:
     """Mark a table scan for broadcast if its files are small; otherwise leave it to a shuffle."""
     total = 0

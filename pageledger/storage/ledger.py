@@ -119,12 +119,6 @@ class Ledger:
                 )
         return table.read()
 
-    def read_spread(self, name: str) -> DataFrame:
-        """Like ``read``, for costly per-row work: a table in too few files is dealt to all cores."""
-        rows = self.read(name)
-        cores = self.spark.sparkContext.defaultParallelism
-        return rows.repartition(cores) if len(rows.inputFiles()) < cores else rows
-
     def registry(self) -> DataFrame:
         """The source registry, ready to be joined without a shuffle on its few keys."""
         return scratch.broadcast_if_small(self.read("source_registry"))

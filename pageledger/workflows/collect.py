@@ -4,7 +4,7 @@ The order is the guarantee. A stop between two steps leaves a page that is visib
 whereas marking it done any earlier could lose its rows without a trace.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import datetime
 
@@ -15,10 +15,16 @@ from pyspark.sql.types import StructType
 from pageledger import schemas
 from pageledger.functions.identity import page_uri
 from pageledger.operators import transitions
-from pageledger.operators.bodies import is_loadable, landing_records, parse_bodies
-from pageledger.operators.landing import PAGE
+from pageledger.operators.bodies import (
+    is_loadable,
+    landing_records,
+    parse_bodies,
+    parse_own_bodies,
+)
+from pageledger.operators.kill_switch import of_running_sources
 from pageledger.operators.lookup import answer_pages
 from pageledger.operators.raw_zone import fingerprinted, manifest_entries
+from pageledger.scratch import spread
 from pageledger.sources.helpdesk import HELPDESK
 from pageledger.sources.spec import SourceSpec
 from pageledger.storage.ledger import Ledger
@@ -57,31 +63,29 @@ def land_and_load(
     answers: DataFrame,
     tag: str,
     now: datetime,
+    parse: Callable[[SourceSpec, DataFrame], DataFrame] = parse_own_bodies,
 ) -> DataFrame:
     """Store the answers to claimed pages and append their records.
 
-    Returns the jobs as they must be stored next: done, or with an error if a body was unloadable.
+    Returns the jobs, not yet marked done, with the number of ``records`` that each has loaded.
     """
-    manifest = ledger.table("raw_manifest")
-    raw_zone = ledger.table("raw_pages")
+    raw_zone, manifest = ledger.table("raw_pages"), ledger.table("raw_manifest")
 
     objects = raw_zone.append(raw_zone.gathered(answers), tag)
     listed = manifest.append(manifest_entries(fingerprinted(objects), claimed), f"{tag}.landed")
     written = claimed.withColumn("raw_written_at", F.lit(now))
     landed = ledger.table("page_jobs").append(written, f"{tag}.landed")
 
-    with parsed_once(spec, objects) as parsed:
-        ledger.landing(spec).append(landing_records(parsed, F.lit(now)), tag)
-        counts = parsed.where(is_loadable()).select("raw_uri", "record_count")
-        counted = manifest.append(
-            listed.drop("record_count").join(counts, "raw_uri"), f"{tag}.loaded"
-        )
+    records = landing_records(parse(spec, spread(objects)), F.lit(now))
+    rows = ledger.landing(spec).append(records, tag)
+    counts = rows.groupBy(F.col("_raw_uri").alias("raw_uri")).count()
+    counted = manifest.append(
+        listed.join(counts, "raw_uri", "left").withColumn("record_count", F.zeroifnull("count")),
+        f"{tag}.loaded",
+    )
 
-    totals = counted.groupBy(*PAGE).agg(F.sum("record_count").cast("int").alias("records"))
-    records = F.col("records")
-    jobs = landed.join(totals, PAGE, "left")
-    jobs = transitions.fail(jobs, records.isNull(), F.lit("the answer cannot be loaded"), now)
-    return transitions.complete(jobs, records.isNotNull(), records, now).to(schemas.PAGE_JOBS)
+    totals = counted.groupBy("job_id").agg(F.sum("record_count").cast("int").alias("records"))
+    return landed.join(totals, "job_id")
 
 
 def collect_pages(
@@ -95,12 +99,12 @@ def collect_pages(
     """Collect jobs from the source's tables; the caller stores the returned jobs under ``tag``."""
     claimed = claim_pages(ledger, jobs, tag, now, raw_uri)
     answers = answer_pages(spec, claimed, *ledger.source_tables(spec), now)
-    return land_and_load(ledger, spec, claimed, answers, tag, now)
+    loaded = land_and_load(ledger, spec, claimed, answers, tag, now)
+    return transitions.complete(loaded, F.lit(True), F.col("records"), now).drop("records")
 
 
 def collect_submissions(ledger: Ledger, submissions: DataFrame, tag: str, now: datetime) -> None:
     """Store new submissions and collect them at once. Pages of paused sources stay pending."""
     jobs = store_requests(ledger, submissions, f"{tag}.planned")
-    ready = transitions.with_gate(HELPDESK, jobs, ledger.registry())
-    finished = collect_pages(ledger, HELPDESK, ready.where(transitions.gate_is("ok")), tag, now)
+    finished = collect_pages(ledger, HELPDESK, of_running_sources(jobs, ledger.registry()), tag, now)
     ledger.table("page_jobs").append(finished, tag)
