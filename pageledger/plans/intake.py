@@ -13,7 +13,12 @@ from pageledger.operators.lookup import source_records
 from pageledger.policy import DEFAULT_NOW, KEYS_PER_BULK_REQUEST
 from pageledger.sources.helpdesk import HELPDESK
 from pageledger.storage.ledger import Ledger
-from pageledger.workflows.submit import enqueue, store_planned_pages, store_requests
+from pageledger.workflows.submit import (
+    enqueue,
+    rejected_submissions,
+    store_planned_pages,
+    store_requests,
+)
 
 
 def submit_requests(
@@ -31,7 +36,7 @@ def submit_requests(
     interrupted = True
     while interrupted:
         tag = ledger.table("queue_entries").next_tag("submit")
-        interrupted = ledger.table("fetch_requests").has(tag)
+        interrupted = rejected_submissions(ledger).has(tag)
         enqueue(ledger, store_requests(ledger, submissions, tag), tag, now)
 
     distinct = submissions.dropDuplicates(["request_id"])

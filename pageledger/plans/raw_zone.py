@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pageledger import schemas
-from pageledger.functions.identity import record_key
+from pageledger.functions.identity import record_key, uri_day
 from pageledger.functions.states import is_unloaded
 from pageledger.functions.times import utc_day
 from pageledger.operators import raw_zone, transitions
@@ -16,9 +16,22 @@ from pageledger.operators.landing import PAGE, by_page
 from pageledger.policy import DEFAULT_NOW, LOAD_GRACE, RAW_RETENTION
 from pageledger.sources.helpdesk import HELPDESK
 from pageledger.storage.ledger import Ledger, raw_zone_folders
+from pageledger.storage.table import Table
 from pageledger.workflows.collect import parsed_once, quarantine
 
 
+def object_store(ledger: Ledger) -> Table:
+    """The zone that ``land_raw_and_upsert_manifest`` keeps: one row per path, no history."""
+    return ledger.output("raw_zone", schemas.RAW_PAGES, key=["raw_uri"], folders=raw_zone_folders())
+
+
+def stored_body(zone: Table, raw_uri: str) -> bytes | None:
+    """The bytes at one path of a raw zone. Only the folders of the path's day are opened."""
+    writes = zone.read(dt=uri_day(F.lit(raw_uri))).where(F.col("raw_uri") == raw_uri)
+    found = raw_zone.raw_objects(writes).first()
+    return bytes(found.body) if found else None
+
+
 def land_raw_and_upsert_manifest(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
@@ -30,7 +43,7 @@ def land_raw_and_upsert_manifest(
     ledger = Ledger(spark, data_dir, store_dir)
     writes, jobs = ledger.read("raw_pages"), ledger.read("page_jobs")
 
-    zone = ledger.output("raw_zone", schemas.RAW_PAGES, key=["raw_uri"], folders=raw_zone_folders())
+    zone = object_store(ledger)
     changed = raw_zone.raw_objects(writes).join(zone.read(), ["raw_uri", "written_at"], "left_anti")
     zone.append(zone.gathered(changed))
 
@@ -96,7 +109,9 @@ def repair_unloaded_pages(
     tag = job_table.next_tag("repair")
     jobs = job_table.read()
 
-    gaps = jobs.where(is_unloaded(now, grace))
+    # The gaps are stored first, so that a restart completes exactly the pages that it has loaded.
+    found_gaps = jobs.where(is_unloaded(now, grace))
+    gaps = ledger.output("pages_under_repair", schemas.PAGE_JOBS).replace(found_gaps, tag)
     bodies = raw_zone.objects_at(ledger.read("raw_pages"), gaps).select("raw_uri", "body")
     with parsed_once(HELPDESK, bodies) as parsed:
         found = parsed.withColumnRenamed("record_count", "recovered")

@@ -1,8 +1,10 @@
 """The export as CSV files, for a source that offers a download button and no API."""
 
 import uuid
+from collections import defaultdict
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -14,6 +16,7 @@ from pageledger.sources.spec import SourceSpec
 _DIALECT = {
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -55,31 +58,28 @@ def read_download(spec: SourceSpec, folder: str, headers: DataFrame) -> DataFram
     """The records of the accepted files in landing names and types, each with its ``file``.
 
     Columns are taken by name, in whatever order a file has them. A value that does not fit its
-    type stops the read.
+    type stops the read. Only the names of files with an unusual header are collected.
     """
-    spark = headers.sparkSession
-    accepted = headers.where("accepted")
-    layouts = [row.header for row in accepted.select("header").distinct().collect()]
+    unusual = headers.where(F.col("header") != F.lit(spec.export_names)).collect()
+    reordered = defaultdict(list)
+    for row in unusual:
+        if row.accepted:
+            reordered[tuple(row.header)].append(row.file)
 
-    def read_layout(names: list[str]) -> DataFrame:
-        options = {
-            **_DIALECT,
-            **ISO_READ_OPTIONS,
-            "multiLine": "true",
-            "mode": "FAILFAST",
-            # Spark turns text that equals this marker into null; by default that is empty text.
-            "nullValue": uuid.uuid4().hex,
-        }
+    def read(names: Sequence[str], wanted_files: Column) -> DataFrame:
         schema = StructType([spec.export_schema[name] for name in names])
-        others = headers.where(F.col("header") != F.lit(names)).select("file").collect()
-        file = F.col("_metadata.file_path")
+        # Spark turns text that equals the null marker into null, and by default that is empty text.
+        strict = {"multiLine": "true", "mode": "FAILFAST", "nullValue": uuid.uuid4().hex}
         return (
-            spark.read.schema(schema)
-            .options(**options)
-            .csv(folder)
-            .where(~file.isin([row.file for row in others]))
+            headers.sparkSession.read.options(**_DIALECT, **ISO_READ_OPTIONS, **strict)
+            .csv(folder, schema)
+            .where(wanted_files)
             .select(*(f"`{name}`" for name in spec.export_names), file)
             .toDF(*spec.landing_names, "file")
         )
 
-    return stack(*map(read_layout, layouts or [spec.export_names]))
+    file = F.col("_metadata.file_path")
+    return stack(
+        read(spec.export_names, ~file.isin([row.file for row in unusual])),
+        *(read(names, file.isin(files)) for names, files in reordered.items()),
+    )

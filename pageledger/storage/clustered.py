@@ -29,7 +29,7 @@ class ClusteredByDay:
         ``spread_by`` breaks ties, so that a key that dominates a day spreads over several files.
         """
         order = [DAY, *self.cluster_by, *spread_by]
-        dated = rows.withColumns(dict(self.table.folders))
+        dated = self.table.with_folders(rows)
         self.table.append(dated.repartitionByRange(*order).sortWithinPartitions(*order))
 
     def day_folders(self) -> dict[str, str]:

@@ -134,7 +134,17 @@ class Table:
 
     def gathered(self, rows: DataFrame) -> DataFrame:
         """Bring each folder's rows together for writing: few files, yet large folders split."""
-        return rows.withColumns(dict(self.folders)).hint("rebalance", *self.folders)
+        return self.with_folders(rows).hint("rebalance", *self.folders)
+
+    def with_folders(self, rows: DataFrame) -> DataFrame:
+        """``rows`` in the table's schema, followed by its folder columns.
+
+        Folder columns that are already there stay as they are, so a sort by them survives.
+        """
+        derived = {name: value for name, value in self.folders.items() if name not in rows.columns}
+        rows = rows.withColumns(derived) if derived else rows
+        extra = [rows.schema[name] for name in self.folders if name not in self.schema.names]
+        return rows.to(StructType([*self.schema, *extra]))
 
     def _write(self, rows: DataFrame, kind: str, tag: str, commits: list[Commit]) -> DataFrame:
         if not re.fullmatch(r"[\w.]*", tag):
@@ -144,7 +154,7 @@ class Table:
             version = commits[-1].version + 1 if commits else 1
             name = f"commit={version:08d}-{kind}-{tag}-{uuid.uuid4().hex[:8]}"
             commit = Commit(f"{self.path}/{name}", version, kind == "replace", tag)
-            rows.to(self.schema).withColumns(dict(self.folders)).write.save(
+            self.with_folders(rows).write.save(
                 commit.path,
                 format=self.file_format.name,
                 partitionBy=list(self.folders) or None,

@@ -1,10 +1,17 @@
 """Fixtures shared by all tests."""
 
+import json
 import os
+from contextlib import contextmanager
+from functools import partial
 
 import pytest
 
 from pageledger.session import build_session
+from pageledger.storage.ledger import Ledger
+from pageledger.storage.table import Table
+from tests.messy import messy_tables
+from tests.tables import write_export
 
 
 @pytest.fixture(scope="session")
@@ -31,3 +38,58 @@ def sample_dir() -> str:
 def store(tmp_path) -> str:
     """An empty store for jobs to write to."""
     return str(tmp_path / "store")
+
+
+@pytest.fixture(scope="session")
+def messy_dir(tmp_path_factory) -> str:
+    """An export that consists of little else than edge cases."""
+    return write_export(tmp_path_factory.mktemp("messy"), **messy_tables(seed=1))
+
+
+@pytest.fixture
+def export(tmp_path):
+    """Writes the given tables as an export and returns its folder."""
+    return partial(write_export, tmp_path / "export")
+
+
+@pytest.fixture
+def published(spark, store):
+    """Reads the latest edition of a report in the store as plain Parquet."""
+    return lambda name: spark.read.parquet(Ledger(spark, store, store).published_path(name))
+
+
+@pytest.fixture
+def published_json(spark, store):
+    """Reads the latest edition of a JSON report in the store with Python's own parser."""
+
+    def read(name: str) -> list[dict]:
+        lines = spark.read.text(Ledger(spark, store, store).published_path(name)).collect()
+        return [json.loads(line.value) for line in lines]
+
+    return read
+
+
+class Stopped(Exception):
+    """Stands for the process being killed."""
+
+
+@pytest.fixture
+def stopped_at(monkeypatch):
+    """Within this block, a job is killed just before its ``nth`` write to a table."""
+
+    @contextmanager
+    def block(table_name: str, nth: int = 1):
+        write, writes = Table._write, []
+
+        def write_or_stop(table, *arguments):
+            if table.path.endswith(f"/{table_name}"):
+                writes.append(table.path)
+                if len(writes) == nth:
+                    raise Stopped("killed by the test")
+            return write(table, *arguments)
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="killed by the test"):
+            patch.setattr(Table, "_write", write_or_stop)
+            yield
+
+    return block

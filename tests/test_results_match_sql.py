@@ -1,4 +1,4 @@
-"""Every job that has a SQL statement of its result must agree with it on realistic tables."""
+"""Every job that has a SQL statement of its result must agree with it, on tame and wild tables."""
 
 import pytest
 
@@ -9,8 +9,24 @@ JOBS = jobs()
 STATEMENTS = result_statements()
 
 
+@pytest.mark.parametrize("tables", ["sample_dir", "messy_dir"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_job_matches_its_statement(spark, sample_dir, store, name):
-    expected = run_sql(STATEMENTS[name], sample_dir)
+def test_job_matches_its_statement(request, spark, store, name, tables):
+    data_dir = request.getfixturevalue(tables)
+    expected = run_sql(STATEMENTS[name], data_dir)
     assert expected.num_rows > 0
-    assert_same(JOBS[name](spark, sample_dir, store), expected)
+    assert_same(JOBS[name](spark, data_dir, store), expected)
+
+
+@pytest.mark.parametrize(
+    "other",
+    [
+        "VALUES (1, 'a'), (1, 'a'), (2, '')",
+        "VALUES (1, 'a'), (2, NULL), (2, NULL)",
+        "VALUES (1, 'a'), (2, NULL)",
+        "VALUES (1L, 'a'), (1L, 'a'), (2L, NULL)",
+    ],
+)
+def test_the_comparison_notices_differences(spark, other):
+    with pytest.raises(AssertionError):
+        assert_same(spark.sql("VALUES (1, 'a'), (1, 'a'), (2, NULL)"), spark.sql(other))
