@@ -12,5 +12,5 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def once(value: Column) -> Column:
-    """``value`` as a column that later filters cannot inline and so compute a second time."""
+    """``value`` as a column that the optimizer cannot look behind, and so never inlines."""
     return F.explode(F.array(value))

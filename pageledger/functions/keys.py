@@ -29,7 +29,8 @@ def _key_lists(text: str, names: tuple[str, ...]) -> Column:
     # The second reading, for the rare text that fails the first, keeps whichever list is sound.
     is_object = parse_object(F.col(text), struct_of()).isNotNull()
     members = F.coalesce(
-        parse_object(F.col(text), schema), F.when(is_object, F.from_json(text, schema, READ_OPTIONS))
+        parse_object(F.col(text), schema),
+        F.when(is_object, F.from_json(text, schema, READ_OPTIONS)),
     )
 
     def by_name(found: Column) -> Column:

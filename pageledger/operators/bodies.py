@@ -183,7 +183,8 @@ def _has_unquoted_text(spec: SourceSpec, values: Column) -> Column:
     names = [field.export_name for field in spec.fields if field.type == TEXT]
 
     def is_doubtful(record: Column) -> Column:
-        return F.concat_ws("\0", F.lit(""), *(record[name] for name in names)).rlike(_LOOKS_UNQUOTED)
+        texts = F.concat_ws("\0", F.lit(""), *(record[name] for name in names))
+        return texts.rlike(_LOOKS_UNQUOTED)
 
     def is_unquoted(name: Column, value: Column) -> Column:
         return name.isin(names) & ~F.schema_of_variant(value).isin("STRING", "VOID")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pageledger.functions.keys import row_keys
-from pageledger.operators.keyed import tally
+from pageledger.operators.keyed import join_summary, stack, tally
 from pageledger.scratch import stage
 
 
@@ -25,11 +25,11 @@ def linked_groups(rows: DataFrame, id_column: str, links: Sequence[str]) -> Data
         row_keys({name: name for name in links}), F.col(id_column).alias("high")
     ).where(F.col("key_text") != "")
     anchors = holders.groupBy(*link).agg(F.min("high").alias("low"), F.count("*").alias("holders"))
-    edges = holders.join(anchors.where(F.col("holders") > 1), link).where("low != high")
+    edges = join_summary(holders, anchors.where("holders > 1"), link).where("low != high")
 
     members = connected_components(edges.select("high", "low"))
     groups = members.groupBy("low").agg((F.count("*") + 1).alias("size"))
-    grouped = members.join(groups, "low").unionByName(groups.withColumn("high", F.col("low")))
+    grouped = stack(join_summary(members, groups, ["low"]), groups.withColumn("high", F.col("low")))
     return rows.join(grouped, F.col(id_column) == F.col("high"), "left").select(
         id_column,
         F.coalesce("low", id_column).alias("group_id"),
@@ -38,7 +38,7 @@ def linked_groups(rows: DataFrame, id_column: str, links: Sequence[str]) -> Data
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Rewire edges (``high`` > ``low``) until every node points straight at its group's smallest."""
+    """Rewire edges (``high`` > ``low``) until each node points at its group's smallest."""
     edges = stage(edges)
     while not _are_stars(edges):
         edges = stage(_gather_lower(_gather_higher(edges)))
@@ -47,17 +47,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _gather_higher(edges: DataFrame) -> DataFrame:
     """Attach each node's higher neighbours to the smallest node next to it, or itself."""
-    lowest = edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("lowest"))
-    moved = edges.join(lowest, F.col("low") == F.col("node"), "left")
+    moved = join_summary(edges, _lowest_neighbours(edges).toDF("low", "lowest"), ["low"], "left")
     return moved.select("high", F.coalesce("lowest", "low").alias("low"))
 
 
 def _gather_lower(edges: DataFrame) -> DataFrame:
     """Attach each node and its lower neighbours to the smallest of them."""
-    lowest = edges.groupBy("high").agg(F.min("low").alias("lowest"))
     node = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    moved = edges.join(lowest, "high").select(node.alias("high"), F.col("lowest").alias("low"))
-    return moved.distinct()
+    moved = join_summary(edges, _lowest_neighbours(edges), ["high"])
+    return moved.select(node.alias("high"), F.col("lowest").alias("low")).distinct()
+
+
+def _lowest_neighbours(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("high").agg(F.min("low").alias("lowest"))
 
 
 def _are_stars(edges: DataFrame) -> bool:

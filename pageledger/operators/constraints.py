@@ -53,7 +53,8 @@ def points_to(value: Column, table: str, column: str, *, where: Column | None =
 
     def violators(rows: DataFrame, tables: Tables) -> DataFrame:
         pointing = (rows if where is None else rows.where(where)).withColumn("_target", value)
-        return pointing.join(tables[table].select(F.col(column).alias("_target")), "_target", "anti")
+        targets = tables[table].select(F.col(column).alias("_target"))
+        return pointing.join(targets, "_target", "left_anti")
 
     return violators
 

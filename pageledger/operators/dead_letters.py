@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pageledger.functions.states import has_status, is_finished
+from pageledger.operators.keyed import join_summary
 from pageledger.operators.planning import page_sorted_keys, payload_keys
 from pageledger.sources.spec import SourceSpec
 
@@ -21,9 +22,9 @@ def screen_open_pages(spec: SourceSpec, jobs: DataFrame) -> DataFrame:
     )
     open_jobs = jobs.where(has_status("pending", "in_progress"))
     key, suspect = F.col("key_text"), F.col("suspect").isNotNull()
+    open_keys = payload_keys(spec, open_jobs.select("job_id", "page_payload"))
     findings = (
-        payload_keys(spec, open_jobs.select("job_id", "page_payload"))
-        .join(suspects, "key_text", "left")
+        join_summary(open_keys, suspects, ["key_text"], "left")
         .groupBy("job_id")
         .agg(
             F.sort_array(F.collect_set(F.when(suspect, key))).alias("suspect_keys"),

@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pageledger.functions.binding import once
+
 
 def latest(rows: DataFrame, key: Sequence[str], rank: Sequence[str]) -> DataFrame:
     """The row with the greatest ``rank`` per key, nulls lowest. Null is a key like any other.
@@ -38,6 +40,18 @@ def overlay(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFr
     return untouched.unionByName(changes.select(*stored.columns))
 
 
+def join_summary(
+    rows: DataFrame, summary: DataFrame, key: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows, among which one key may dominate, with an aggregate that has one row per key.
+
+    Spark splits a hot key over several tasks only if both sides of the join come straight from a
+    shuffle, and it would spare the aggregate that shuffle because it is already arranged by key.
+    Passing the key through ``once`` hides the arrangement.
+    """
+    return rows.join(summary.withColumn(key[0], once(F.col(key[0]))), list(key), how)
+
+
 def stack(*frames: DataFrame) -> DataFrame:
     """All rows of all frames, with null in the columns that a frame lacks."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)

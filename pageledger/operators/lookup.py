@@ -5,11 +5,11 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pageledger import policy, schemas
+from pageledger import policy
 from pageledger.functions.identity import part_uri
 from pageledger.functions.json_text import to_json
 from pageledger.functions.keys import row_keys
-from pageledger.operators.keyed import stack
+from pageledger.operators.keyed import join_summary, stack
 from pageledger.operators.planning import payload_keys
 from pageledger.scratch import stage
 from pageledger.sources.spec import Side, SourceSpec
@@ -81,15 +81,13 @@ def answer_pages(
         .agg(F.expr(f"ceil(sum(coalesce(_children, 1)) / {records_per_object}) AS _parts"))
         .where("_parts > 1")
     )
-    records = _with_records(
-        spec, matches.join(oversized, "_page", "left"), parents, _children_of(spec, matches, children)
-    )
+    sized = join_summary(matches, oversized, ["_page"], "left")
+    records = _with_records(spec, sized, parents, _children_of(spec, matches, children))
 
     record = export_record(spec)
     part = F.when(F.col("_parts") > 1, F.pmod(F.xxhash64(record), "_parts")).otherwise(0)
-    entries = records.select(
-        "_page", part.alias("part"), F.struct(*export_order(spec), record.alias("record")).alias("entry")
-    )
+    entry = F.struct(*export_order(spec), record.alias("record"))
+    entries = records.select("_page", part.alias("part"), entry.alias("entry"))
     # A page that matches nothing is still answered, with an empty list.
     blanks = pages.selectExpr("_page", "0 AS part")
     answers = (
@@ -134,7 +132,7 @@ def _matches(
         .drop("key_field", "key_text")
         .distinct()
     )
-    return stage(found.join(families, _PARENT, "left"))
+    return stage(join_summary(found, families, [_PARENT], "left"))
 
 
 def _children_of(spec: SourceSpec, matches: DataFrame, children: DataFrame) -> DataFrame:

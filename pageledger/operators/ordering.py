@@ -8,6 +8,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from pageledger.operators.keyed import join_summary
 from pageledger.scratch import stage
 
 # ``monotonically_increasing_id`` keeps a row's index within its partition in this many low bits.
@@ -42,7 +43,7 @@ def number_rows(
     if not within:
         return numbered
     firsts = numbered.groupBy(*within).agg(F.min(name).alias("_first"))
-    return numbered.join(firsts, list(within)).select(
+    return join_summary(numbered, firsts, within).select(
         *rows.columns, (F.col(name) - F.col("_first") + start).alias(name)
     )
 

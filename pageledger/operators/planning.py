@@ -13,54 +13,57 @@ from pageledger.operators.ordering import number_rows
 from pageledger.sources.spec import SourceSpec
 
 
-def review_requests(spec: SourceSpec, requests: DataFrame, registry: DataFrame) -> DataFrame:
+def review_requests(
+    spec: SourceSpec, requests: DataFrame, registry: DataFrame | None = None
+) -> DataFrame:
     """Decide on each request, given its ``source`` and ``query_spec``.
 
     Adds ``outcome``, the chosen list as ``key_field`` and ``keys``, ``batch_cap``, ``total_keys``
     and ``total_pages``. Collection is by key only, so a request without keys is turned down; it is
-    never read as "everything".
+    never read as "everything". Without a ``registry``, every request has the cap of ``spec``.
     """
+    if registry is None:
+        capped = requests.withColumn("batch_cap", F.lit(spec.batch_cap))
+    else:
+        capped = requests.join(registry.select("source", "batch_cap"), "source", "left")
     chosen = F.when(
         F.col("batch_cap").isNotNull(), first_filled(key_lists("query_spec", spec.key_lists))
     )
     total_keys = F.zeroifnull(F.array_size("chosen.value")).cast("bigint")
-    return (
-        requests.join(registry.select("source", "batch_cap"), "source", "left")
-        .withColumn("chosen", once(chosen))
-        .select(
-            *requests.drop("total_pages").columns,
-            F.when(F.col("batch_cap").isNull(), "unknown_source")
-            .when(total_keys == 0, "no_keys")
-            .otherwise("accepted")
-            .alias("outcome"),
-            F.col("chosen.key").alias("key_field"),
-            F.col("chosen.value").alias("keys"),
-            "batch_cap",
-            total_keys.alias("total_keys"),
-            F.zeroifnull(F.ceil(total_keys / F.col("batch_cap"))).alias("total_pages"),
-        )
+    outcome = (
+        F.when(F.col("batch_cap").isNull(), "unknown_source")
+        .when(total_keys == 0, "no_keys")
+        .otherwise("accepted")
+    )
+    return capped.withColumn("chosen", once(chosen)).select(
+        *(name for name in requests.columns if name != "total_pages"),
+        outcome.alias("outcome"),
+        F.col("chosen.key").alias("key_field"),
+        F.col("chosen.value").alias("keys"),
+        "batch_cap",
+        total_keys.alias("total_keys"),
+        F.zeroifnull(F.ceil(total_keys / F.col("batch_cap"))).alias("total_pages"),
     )
 
 
-def plan_pages(spec: SourceSpec, requests: DataFrame, registry: DataFrame) -> DataFrame:
-    """Cut each acceptable request's keys, in their given order, into pages of its source's cap.
+def is_accepted() -> Column:
+    """A reviewed request will be collected."""
+    return F.col("outcome") == "accepted"
+
+
+def plan_pages(reviewed: DataFrame) -> DataFrame:
+    """Cut each accepted request's keys, in their given order, into pages of its source's cap.
 
-    The request's columns are kept, except ``query_spec``; ``key_field``, ``page_no`` and
-    ``page_keys`` are added. Lists are sliced in place, so planning needs no shuffle.
+    ``page_no`` and ``page_keys`` take the place of the whole list. It is sliced in place, so
+    planning needs no shuffle.
     """
-    cap = F.col("batch_cap")
-    slices = F.transform(
-        F.sequence(F.lit(1), F.col("total_keys").cast("int"), cap),
-        lambda first: F.slice("keys", first, cap),
+    slices = F.expr(
+        "transform(sequence(1, size(keys), batch_cap), first -> slice(keys, first, batch_cap))"
     )
     return (
-        review_requests(spec, requests, registry)
-        .where(F.col("outcome") == "accepted")
-        .select(
-            *requests.drop("query_spec").columns,
-            "key_field",
-            F.posexplode(slices).alias("page_no", "page_keys"),
-        )
+        reviewed.where(is_accepted())
+        .select("*", F.posexplode(slices).alias("page_no", "page_keys"))
+        .drop("query_spec", "keys")
     )
 
 

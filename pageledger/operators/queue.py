@@ -15,7 +15,7 @@ from pageledger.functions.states import (
     queued_job_id,
 )
 from pageledger.functions.times import seconds_between
-from pageledger.operators.keyed import stack, update
+from pageledger.operators.keyed import join_summary, stack, update
 from pageledger.operators.ordering import number_rows
 
 FETCH_TASK = "fetch_page"
@@ -64,7 +64,7 @@ def free_stalled_entries(queue: DataFrame, workers: DataFrame, now: datetime) ->
         .when(is_stalled_worker(now), "retried")
         .otherwise("kept")
     )
-    held = queue.where(has_status("doing")).join(workers, "worker_id", "left")
+    held = join_summary(queue.where(has_status("doing")), workers, ["worker_id"], "left")
     retried = F.col("action") == "retried"
     return update(held.withColumn("action", action), retried, status="todo", worker_id=None)
 
@@ -111,7 +111,7 @@ def repairs(jobs: DataFrame, queue: DataFrame, now: datetime) -> DataFrame:
     )
     statuses = jobs.select("job_id", F.col("status").alias("job_status"))
     retired = (
-        live.join(keepers.join(statuses, "job_id", "left"), "job_id")
+        join_summary(live, keepers.join(statuses, "job_id", "left"), ["job_id"])
         .withColumn("action", action)
         .where(F.col("action").isNotNull())
         .withColumn("status", F.when(job_status == "done", "succeeded").otherwise("failed"))

@@ -1,15 +1,15 @@
 """Cross-checks between tables that are written separately and must still tell one story."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pageledger.functions.keys import all_keys, key_lists
 from pageledger.functions.states import has_status
 from pageledger.operators import constraints
-from pageledger.operators.keyed import tally
+from pageledger.operators.keyed import join_summary, tally
 from pageledger.operators.landing import PAGE, answered_keys, by_page, page_figures
 from pageledger.operators.lookup import key_index
-from pageledger.operators.planning import payload_keys, plan_pages
+from pageledger.operators.planning import payload_keys, plan_pages, review_requests
 from pageledger.operators.queue import queue_findings
 from pageledger.sources.helpdesk import HELPDESK
 from pageledger.storage.ledger import Ledger
@@ -35,32 +35,31 @@ def request_conservation_audit(
     are equally many, and as many distinct records landed as the manifest counts.
     """
     ledger = Ledger(spark, data_dir, store_dir)
-    unloaded = F.col("raw_written_at").isNotNull() & F.col("loaded_at").isNull()
 
-    def one_each(rows: DataFrame, name: str, *identity: str) -> DataFrame:
-        return rows.select("request_id", *identity).distinct().select("request_id", one.alias(name))
+    def counting(rows: DataFrame, **counts: Column) -> DataFrame:
+        return rows.withColumns(counts).select("request_id", *counts)
 
     one = F.lit(1)
+    objects = ledger.read("raw_pages").select("request_id", "raw_uri").distinct()
+    records = by_page(ledger.read("landing_rows")).select(*PAGE, *HELPDESK.entity_key).distinct()
     counts = tally(
         ["request_id"],
-        ledger.read("fetch_requests").select("request_id", one.alias("known"), "total_pages"),
-        ledger.read("page_jobs").select(
-            "request_id",
-            one.alias("jobs"),
-            has_status("done").alias("done_jobs"),
-            unloaded.alias("unloaded_jobs"),
+        counting(ledger.read("fetch_requests"), known=one, total_pages=F.col("total_pages")),
+        counting(
+            ledger.read("page_jobs"),
+            jobs=one,
+            done_jobs=has_status("done"),
+            unloaded_jobs=F.col("raw_written_at").isNotNull() & F.col("loaded_at").isNull(),
         ),
-        one_each(ledger.read("raw_pages"), "raw_objects", "raw_uri"),
-        ledger.read("raw_manifest").select(
-            "request_id", one.alias("manifest_rows"), F.col("record_count").alias("manifest_records")
-        ),
-        one_each(
-            by_page(ledger.read("landing_rows")), "landed_records", "page_no", *HELPDESK.entity_key
+        counting(objects, raw_objects=one),
+        counting(
+            ledger.read("raw_manifest"), manifest_rows=one, manifest_records=F.col("record_count")
         ),
+        counting(records, landed_records=one),
     )
 
     total_pages = F.when(F.col("known") > 0, F.col("total_pages").cast("int"))
-    balanced = (F.col("unloaded_jobs") == 0) & (F.col("landed_records") == F.col("manifest_records"))
+    balanced = F.expr("unloaded_jobs = 0 AND landed_records = manifest_records")
     for name in ("jobs", "done_jobs", "raw_objects", "manifest_rows"):
         balanced &= total_pages.eqNullSafe(F.col(name))
     return counts.withColumns({"total_pages": total_pages, "balanced": balanced}).drop("known")
@@ -122,7 +121,7 @@ def stored_plan_audit(
     ledger = Ledger(spark, data_dir, store_dir)
     registry = ledger.registry()
     requests = ledger.read("fetch_requests").join(registry, "source", "left_semi")
-    planned = plan_pages(HELPDESK, requests, registry).select(*PAGE, "key_field", "page_keys")
+    planned = plan_pages(review_requests(HELPDESK, requests, registry))
     stored = (
         ledger.read("page_jobs")
         .join(requests, "request_id", "left_semi")
@@ -156,8 +155,8 @@ def unanswered_keys(spark: SparkSession, data_dir: str, store_dir: str | None =
     key = ["key_field", "key_text"]
     asked = payload_keys(HELPDESK, ledger.read("page_jobs").where(has_status("done")))
     known = key_index(HELPDESK, ledger.read("incidents")).select(*key).distinct()
-    return (
-        asked.join(answered_keys(HELPDESK, ledger.read("landing_rows")), [*PAGE, *key], "left_anti")
-        .join(known.withColumn("known", F.lit(True)), key, "left")
-        .select("job_id", *key, "request_id", F.col("known").isNotNull().alias("known_to_source"))
+    answered = answered_keys(HELPDESK, ledger.read("landing_rows"))
+    unanswered = asked.join(answered, [*PAGE, *key], "left_anti")
+    return join_summary(unanswered, known.withColumn("known", F.lit(True)), key, "left").select(
+        "job_id", *key, "request_id", F.col("known").isNotNull().alias("known_to_source")
     )

@@ -63,7 +63,7 @@ def collect_second_source(
         }
     )
     jobs = store_planned_pages(ledger, pages, f"{tag}.planned", now)
-    job_table.append(collect_pages(ledger, spec, jobs, tag, now), tag)
+    job_table.upsert(collect_pages(ledger, spec, jobs, tag, now), tag)
 
     landing = ledger.landing(spec).read()
     current = serve_current_view(spec, landing)
@@ -205,7 +205,8 @@ def drain_until_settled(
     """
     ledger = Ledger(spark, data_dir, store_dir)
     job_table, registry = ledger.table("page_jobs"), ledger.registry()
-    start = max((c.version for c in job_table.commits() if not c.tag.startswith("drain")), default=0)
+    other_writes = [c.version for c in job_table.commits() if not c.tag.startswith("drain")]
+    initial = job_table.read(version=max(other_writes, default=0))
 
     jobs = job_table.read()
     while True:
@@ -223,8 +224,7 @@ def drain_until_settled(
             swept = overlay(swept.drop("gate"), done, job_table.key)
         jobs = job_table.replace(swept, tag)
 
-    initial = job_table.read(start).select("job_id", F.col("attempts").alias("initial_attempts"))
-    return jobs.join(initial, "job_id").select(
+    return jobs.join(initial.selectExpr("job_id", "attempts AS initial_attempts"), "job_id").select(
         "job_id",
         "status",
         "attempts",
@@ -241,7 +241,8 @@ def fetch_page_rows(spark: SparkSession, data_dir: str, store_dir: str | None =
     records = look_up_pages(HELPDESK, pages, *ledger.source_tables(HELPDESK)).select(
         "job_id", "id", "orderid", "updatedon", "threads_id", "threads_createdat"
     )
-    return number_rows(records, "row_no", export_order(HELPDESK), within=["job_id"], start=0).select(
+    numbered = number_rows(records, "row_no", export_order(HELPDESK), within=["job_id"], start=0)
+    return numbered.select(
         "job_id",
         F.col("row_no").cast("int"),
         "id",

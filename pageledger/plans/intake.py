@@ -15,7 +15,7 @@ from pageledger.sources.helpdesk import HELPDESK
 from pageledger.storage.ledger import Ledger
 from pageledger.workflows.submit import (
     enqueue,
-    rejected_submissions,
+    reviewed_submissions,
     store_planned_pages,
     store_requests,
 )
@@ -36,11 +36,12 @@ def submit_requests(
     interrupted = True
     while interrupted:
         tag = ledger.table("queue_entries").next_tag("submit")
-        interrupted = rejected_submissions(ledger).has(tag)
+        interrupted = reviewed_submissions(ledger).has(tag)
         enqueue(ledger, store_requests(ledger, submissions, tag), tag, now)
 
-    distinct = submissions.dropDuplicates(["request_id"])
-    return planning.review_requests(HELPDESK, distinct, ledger.registry()).select(
+    inbox = submissions.select("request_id").distinct()
+    receipts = reviewed_submissions(ledger).read().join(inbox, "request_id")
+    return receipts.select(
         "request_id", "source", "outcome", "key_field", "total_keys", "total_pages"
     )
 
@@ -51,7 +52,8 @@ def plan_request_pages(
     """Show the pages that the inbox would be cut into, keys unchanged and in their given order."""
     ledger = Ledger(spark, data_dir, store_dir)
     submissions = ledger.read("submissions").dropDuplicates(["request_id"])
-    return planning.plan_pages(HELPDESK, submissions, ledger.registry()).select(
+    reviewed = planning.review_requests(HELPDESK, submissions, ledger.registry())
+    return planning.plan_pages(reviewed).select(
         "request_id",
         "page_no",
         "source",

@@ -47,7 +47,8 @@ def predict_deadline_breach(
         *(trait.alias(name) for name, trait in traits.items()),
     )
     is_training = label.isNotNull() & (deadline < train_before).eqNullSafe(True)
-    scored = _breach_risks(incidents.where(is_training), incidents.where(~is_training), list(traits))
+    training, others = incidents.where(is_training), incidents.where(~is_training)
+    scored = _breach_risks(training, others, list(traits))
     risks = ledger.publish("breach_risks", scored.select("id", "risk", label, deadline))
 
     decided = risks.where(label.isNotNull() & (deadline < now))

@@ -64,10 +64,9 @@ def reconcile_unloaded_pages(
     merely under way off the list. Their number is published as ``unloaded_total``.
     """
     ledger = Ledger(spark, data_dir, store_dir)
-    gaps = (
-        ledger.read("page_jobs")
-        .where(is_unloaded(now, timedelta(minutes=grace_minutes)))
-        .select("job_id", "source", "request_id", "page_no", "raw_uri", "raw_written_at", "attempts")
+    unloaded = ledger.read("page_jobs").where(is_unloaded(now, timedelta(minutes=grace_minutes)))
+    gaps = unloaded.select(
+        "job_id", "source", "request_id", "page_no", "raw_uri", "raw_written_at", "attempts"
     )
     listed = number_rows(gaps, "position", ["raw_written_at", "job_id"])
     _publish_total(ledger, "unloaded", listed)
@@ -189,10 +188,5 @@ def latest_request_owners(
     """Count pages per worker in each source's newest request, to check that work is spread."""
     ledger = Ledger(spark, data_dir, store_dir)
     newest = latest(ledger.read("fetch_requests"), ["source"], ["created_at", "request_id"])
-    return (
-        ledger.read("page_jobs")
-        .select("request_id", "owner")
-        .join(newest, "request_id")
-        .groupBy("source", "request_id", "owner")
-        .agg(F.count("*").alias("jobs"))
-    )
+    owners = ledger.read("page_jobs").groupBy("request_id", "owner").agg(F.count("*").alias("jobs"))
+    return owners.join(newest, "request_id").select("source", "request_id", "owner", "jobs")

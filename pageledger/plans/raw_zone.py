@@ -11,22 +11,23 @@ from pageledger.functions.states import is_unloaded
 from pageledger.functions.times import utc_day
 from pageledger.operators import raw_zone, transitions
 from pageledger.operators.bodies import is_loadable, landing_records
-from pageledger.operators.keyed import overlay, tally
+from pageledger.operators.keyed import join_summary, overlay, tally
 from pageledger.operators.landing import PAGE, by_page
 from pageledger.policy import DEFAULT_NOW, LOAD_GRACE, RAW_RETENTION
 from pageledger.sources.helpdesk import HELPDESK
-from pageledger.storage.ledger import Ledger, raw_zone_folders
+from pageledger.storage.ledger import Ledger
 from pageledger.storage.table import Table
 from pageledger.workflows.collect import parsed_once, quarantine
 
 
 def object_store(ledger: Ledger) -> Table:
-    """The zone that ``land_raw_and_upsert_manifest`` keeps: one row per path, no history."""
-    return ledger.output("raw_zone", schemas.RAW_PAGES, key=["raw_uri"], folders=raw_zone_folders())
+    """A raw zone with one row per path, divided by the source and the day that the path names."""
+    folders = {"source_name": F.col("source"), "dt": uri_day(F.col("raw_uri"))}
+    return ledger.output("raw_zone", schemas.RAW_PAGES, key=["raw_uri"], folders=folders)
 
 
 def stored_body(zone: Table, raw_uri: str) -> bytes | None:
-    """The bytes at one path of a raw zone. Only the folders of the path's day are opened."""
+    """The bytes at one path of the ``object_store``. Only its day's folders are opened."""
     writes = zone.read(dt=uri_day(F.lit(raw_uri))).where(F.col("raw_uri") == raw_uri)
     found = raw_zone.raw_objects(writes).first()
     return bytes(found.body) if found else None
@@ -45,12 +46,12 @@ def land_raw_and_upsert_manifest(
 
     zone = object_store(ledger)
     changed = raw_zone.raw_objects(writes).join(zone.read(), ["raw_uri", "written_at"], "left_anti")
-    zone.append(zone.gathered(changed))
+    zone.write(zone.gathered(changed))
 
     manifest = ledger.table("raw_manifest")
     entries = raw_zone.manifest_entries(raw_zone.fingerprinted(zone.read()), jobs)
-    upserted = raw_zone.patch_record_counts(raw_zone.upsert_manifest(manifest.read(), entries), jobs)
-    report = ledger.publish("manifest_upserts", upserted)
+    upserted = raw_zone.upsert_manifest(manifest.read(), entries)
+    report = ledger.publish("manifest_upserts", raw_zone.patch_record_counts(upserted, jobs))
     manifest.replace(report)
     return report
 
@@ -65,8 +66,8 @@ def load_raw_zone(
     ledger = Ledger(spark, data_dir, store_dir)
     writes, landing = ledger.read("raw_pages"), ledger.table("landing_rows")
     loaded = landing.read().select(F.col("_raw_uri").alias("raw_uri")).distinct()
-    unloaded = raw_zone.objects_at(writes, writes.join(loaded, "raw_uri", "left_anti"))
-    with parsed_once(HELPDESK, unloaded) as parsed:
+    unloaded = join_summary(writes, loaded, ["raw_uri"], "left_anti")
+    with parsed_once(HELPDESK, raw_zone.objects_at(writes, unloaded)) as parsed:
         quarantine(ledger, "load_quarantine").replace(parsed.where(~is_loadable()))
         return landing.append(landing_records(parsed, F.lit(now)))
 
@@ -158,7 +159,7 @@ def expire_raw_objects(
 
     sized = raw_zone.raw_objects(raw_zone.fingerprinted(writes).drop("sha256"))
     expired = ledger.publish("expired_objects", sized.where(too_old))
-    zone.replace(zone.gathered(raw_zone.raw_objects(writes.where(~too_old))))
+    zone.write(zone.gathered(raw_zone.raw_objects(writes.where(~too_old))), replace=True)
 
     def counted(objects: DataFrame, fate: str) -> DataFrame:
         return objects.select(
@@ -168,6 +169,5 @@ def expire_raw_objects(
             F.col("byte_size").alias(f"{fate}_bytes"),
         )
 
-    return tally(
-        ["source", "written_day"], counted(expired, "expired"), counted(sized.where(~too_old), "kept")
-    )
+    kept = sized.where(~too_old)
+    return tally(["source", "written_day"], counted(expired, "expired"), counted(kept, "kept"))

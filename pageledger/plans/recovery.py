@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pageledger.functions.states import has_status, is_stalled_worker, is_stuck
+from pageledger.functions.states import is_stalled_worker, is_stuck
 from pageledger.operators import dead_letters, kill_switch, queue, transitions
 from pageledger.operators.keyed import overlay, stack, tally
 from pageledger.policy import DEFAULT_NOW, MAX_ATTEMPTS, WORKERS_PER_SOURCE
@@ -59,15 +59,14 @@ def recovery_sweep(
 
     There are two safety nets. Heartbeats free the queue entries of stalled workers, and leases
     free or bury the jobs themselves. A job that the first net has already put back in the queue
-    gets no second entry from the other. Totals are published as ``sweep_summary``.
+    gets no second entry from the other. Totals are published as ``sweep_summary``, and the workers
+    that are left as ``remaining_workers``.
     """
     ledger = Ledger(spark, data_dir, store_dir)
     job_table, queue_table = ledger.table("page_jobs"), ledger.table("queue_entries")
-    heartbeat_table = ledger.table("worker_heartbeats")
-    jobs, entries, heartbeats = job_table.read(), queue_table.read(), heartbeat_table.read()
+    jobs, entries = job_table.read(), queue_table.read()
+    workers = queue.last_heartbeats(ledger.read("worker_heartbeats"))
 
-    workers = queue.last_heartbeats(heartbeats)
-    stalled = workers.where(is_stalled_worker(now))
     action = F.col("action")
     retried = queue.free_stalled_entries(entries, workers, now).where(action == "retried")
     expired = stage(
@@ -78,15 +77,15 @@ def recovery_sweep(
     reissued = queue.new_entries(expired.where(action == "reissued"), entries, now)
 
     # The queue goes first: if the sweep stops after it, the next one finds the same expired leases
-    # and sees that they are queued, and the stalled workers are still there to be pruned.
+    # and sees that they are queued.
     queue_table.replace(overlay(entries, stack(retried, reissued), queue_table.key))
-    heartbeat_table.replace(heartbeats.join(stalled, "worker_id", "left_anti"))
+    pruned = _prune_workers(ledger, workers, now)
     swept = job_table.replace(overlay(jobs, expired, job_table.key))
 
     summary = tally(
         [],
         retried.select(F.lit(1).alias("entries_retried")),
-        stalled.select(F.lit(1).alias("workers_pruned")),
+        pruned.select(F.lit(1).alias("workers_pruned")),
         expired.select(
             (action != "dead_lettered").alias("jobs_requeued"),
             (action == "dead_lettered").alias("jobs_dead_lettered"),
@@ -106,10 +105,17 @@ def recovery_sweep(
     )
 
 
+def _prune_workers(ledger: Ledger, workers: DataFrame, now: datetime) -> DataFrame:
+    """Publish the workers that are not stalled, and return those that are pruned only now."""
+    ledger.publish("remaining_workers", workers.where(~is_stalled_worker(now)))
+    pruned = ledger.output("pruned_workers", workers.schema)
+    return pruned.append(workers.where(is_stalled_worker(now)).subtract(pruned.read()))
+
+
 def pause_and_drain_sources(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Apply the pause and resume commands to the stored switches, and show what is left to drain."""
+    """Set the stored switches by the pause and resume commands, and show the work left to drain."""
     ledger = Ledger(spark, data_dir, store_dir)
     registry = ledger.table("source_registry")
     switches = registry.replace(kill_switch.apply_commands(registry.read()))
@@ -156,7 +162,7 @@ def repair_queue(
     repairs = ledger.publish(
         "queue_repairs", queue.repairs(ledger.read("page_jobs"), table.read(), now)
     )
-    table.append(repairs)
+    table.upsert(repairs)
     return repairs.select("entry_id", "job_id", "action", "status")
 
 
@@ -194,4 +200,5 @@ def redrive_dead_pages(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Plan fresh pages for the keys of dead pages that are still not collected."""
-    return dead_letters.redrive_pages(HELPDESK, Ledger(spark, data_dir, store_dir).read("page_jobs"))
+    jobs = Ledger(spark, data_dir, store_dir).read("page_jobs")
+    return dead_letters.redrive_pages(HELPDESK, jobs)

@@ -93,7 +93,7 @@ def fit_fetch_time(spark: SparkSession, data_dir: str, store_dir: str | None = N
         .where(is_event("raw_written") & (F.col("previous.event_type") == "claimed"))
         .select("job_id", seconds_between("previous.event_at", "event_at").alias("seconds"))
     )
-    pages = ledger.read("page_jobs").select("job_id", "source", payload_size(HELPDESK).alias("keys"))
+    pages = ledger.read("page_jobs").withColumn("keys", payload_size(HELPDESK))
 
     slope = F.regr_slope("seconds", "keys")
     unexplained = F.var_pop("seconds") - slope * F.covar_pop("seconds", "keys")

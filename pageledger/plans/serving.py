@@ -5,12 +5,11 @@ from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from pageledger.functions.times import utc_day
 from pageledger.operators import current
 from pageledger.operators.landing import trace_evidence
-from pageledger.schemas import INT
+from pageledger.schemas import INT, extended
 from pageledger.sources.helpdesk import HELPDESK
 from pageledger.storage.clustered import ClusteredByDay
 from pageledger.storage.ledger import Ledger, landing_folders
@@ -51,12 +50,13 @@ def merge_current_table(
     if since is not None:
         landing = landing.where(F.col("_ingested_at") >= since)
 
-    schema = StructType(list(HELPDESK.landing_schema)).add("replacements", INT)
+    schema = extended(HELPDESK.landing_schema, replacements=INT)
     table = ledger.output(f"{HELPDESK.current_view}_merged", schema)
     months = landing.select(F.trunc(utc_day("_ingested_at"), "month")).distinct().collect()
     stored = table.read()
     for month in sorted((row[0] for row in months), key=lambda month: month or date.min):
-        stored = table.replace(current.merge_batch(HELPDESK, stored, landing.where(_in_month(month))))
+        batch = landing.where(_in_month(month))
+        stored = table.replace(current.merge_batch(HELPDESK, stored, batch))
     return stored
 
 

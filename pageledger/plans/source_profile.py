@@ -42,13 +42,14 @@ def source_quality_gate(
     volume = factor / helpdesk.USUAL_THREAD_FACTOR
     untracked = F.zeroifnull(F.try_divide("untracked", "incidents"))
     missing = F.array_compact(F.array(*(F.when(F.col(p) == 0, p) for p in helpdesk.HOUSE_PREFIXES)))
+    prefixes_seen = len(helpdesk.HOUSE_PREFIXES) - F.size(missing)
     checks = F.array(
         check("thread_factor", factor, factor > helpdesk.PLAUSIBLE_THREAD_FACTOR[0]),
         check("thread_volume", volume, volume.between(*helpdesk.PLAUSIBLE_VOLUME)),
         check(
             "null_tracking_share", untracked, untracked.between(*helpdesk.PLAUSIBLE_UNTRACKED_SHARE)
         ),
-        check("house_prefixes", len(helpdesk.HOUSE_PREFIXES) - F.size(missing), F.size(missing) == 0),
+        check("house_prefixes", prefixes_seen, F.size(missing) == 0),
     )
     verdict = totals.select(
         F.forall(checks, lambda each: each["passed"]).alias("passed"),

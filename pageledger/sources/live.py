@@ -23,7 +23,9 @@ def call_source(
     it must be off. ``is_paused`` is asked before every call.
     """
     if claimed.sparkSession.conf.get("spark.speculation", "false") == "true":
-        raise RuntimeError("speculative tasks would break the rate ceiling; unset spark.speculation")
+        raise RuntimeError(
+            "speculative tasks would break the rate ceiling; unset spark.speculation"
+        )
     owners = sorted(row.owner for row in claimed.select("owner").distinct().collect())
     lane = F.array_position(F.lit(owners).cast("array<string>"), F.col("owner")).cast("int")
     arrow_schema = to_arrow_schema(CALLS)

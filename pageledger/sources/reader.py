@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pageledger.functions.identity import page_uri, record_key
 from pageledger.operators.bodies import landing_records, parse_bodies
 from pageledger.operators.lookup import answer_pages
-from pageledger.operators.planning import pending_jobs, plan_pages
+from pageledger.operators.planning import pending_jobs, plan_pages, review_requests
 from pageledger.policy import DEFAULT_NOW
 from pageledger.sources.registry import source_named
 from pageledger.storage.ledger import Ledger
@@ -28,15 +28,15 @@ def read_source(
     spec = source_named(source)
     spec.check_key_lists(key_lists)
 
-    one_row = ledger.spark.range(1, numPartitions=1).select(F.lit(source).alias("source"))
-    request = one_row.withColumns(
+    request = ledger.spark.range(1, numPartitions=1).withColumns(
         {
+            "source": F.lit(source),
             "request_id": F.lit("on-demand"),
             "query_spec": F.lit(json.dumps({name: list(keys) for name, keys in key_lists.items()})),
             "created_at": F.lit(DEFAULT_NOW),
         }
     )
-    pages = plan_pages(spec, request, one_row.withColumn("batch_cap", F.lit(spec.batch_cap)))
+    pages = plan_pages(review_requests(spec, request))
     if page_no is not None:
         pages = pages.where(F.col("page_no") == page_no)
 

@@ -7,7 +7,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql.types import DataType, StructType
 
 from pageledger import policy
-from pageledger.schemas import BIGINT, INSTANT, TEXT, struct_of
+from pageledger.schemas import BIGINT, INSTANT, TEXT, extended, struct_of
 
 # The columns that tie a landed row to its evidence.
 STAMP = {"_request_id": TEXT, "_page_no": BIGINT, "_raw_uri": TEXT, "_ingested_at": INSTANT}
@@ -112,7 +112,7 @@ class SourceSpec:
     @property
     def landing_schema(self) -> StructType:
         """A flattened record with its stamp."""
-        return StructType([*self.record_schema, *struct_of(**STAMP)])
+        return extended(self.record_schema, **STAMP)
 
     @property
     def rank(self) -> tuple[str, ...]:

@@ -4,8 +4,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType
 
+from pageledger.schemas import extended
 from pageledger.scratch import matching_paths
 from pageledger.storage.table import Table
 
@@ -30,7 +31,7 @@ class ClusteredByDay:
         """
         order = [DAY, *self.cluster_by, *spread_by]
         dated = self.table.with_folders(rows)
-        self.table.append(dated.repartitionByRange(*order).sortWithinPartitions(*order))
+        self.table.write(dated.repartitionByRange(*order).sortWithinPartitions(*order))
 
     def day_folders(self) -> dict[str, str]:
         """The folder that holds each day's present rows, by the folder's name."""
@@ -42,7 +43,7 @@ class ClusteredByDay:
 
     def read(self) -> DataFrame:
         """All rows with their ``ingested_day``; a filter on it opens only that day's folder."""
-        schema = StructType(list(self.table.schema)).add(DAY, "date")
+        schema = extended(self.table.schema, **{DAY: DateType()})
         folders = self.day_folders().values()
         if not folders:
             return self.table.read().to(schema)

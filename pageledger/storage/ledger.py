@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pageledger import schemas, scratch
-from pageledger.functions.identity import uri_day
 from pageledger.functions.times import utc_day
 from pageledger.session import apply_preferred_settings
 from pageledger.sources.helpdesk import HELPDESK
@@ -52,9 +51,9 @@ _OWN_STATE = {
 }
 
 
-def raw_zone_folders() -> dict[str, Column]:
-    """The raw zone is divided by source and by the day in the object's path."""
-    return {"source_name": F.col("source"), "dt": uri_day(F.col("raw_uri"))}
+def _raw_write_folders() -> dict[str, Column]:
+    """Raw writes are divided by source and by the day of the write, so a pass touches few."""
+    return {"source_name": F.col("source"), "written_day": utc_day("written_at")}
 
 
 def landing_folders() -> dict[str, Column]:
@@ -99,7 +98,7 @@ class Ledger:
             base = None
         if name == "landing_rows":
             return self._landing(HELPDESK, base)
-        folders = raw_zone_folders() if name == "raw_pages" else {}
+        folders = _raw_write_folders() if name == "raw_pages" else {}
         return self.output(name, SCHEMAS[name], key=_KEYS.get(name, ()), folders=folders, base=base)
 
     def read(self, name: str) -> DataFrame:

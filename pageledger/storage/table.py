@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from pageledger.functions import json_text
 from pageledger.operators.keyed import latest, overlay
+from pageledger.schemas import TEXT, extended
 from pageledger.scratch import matching_paths
 
 _COMMIT = re.compile(r"(.*/commit=(\d+)-(append|replace)-([\w.]*)-\w+)/_SUCCESS")
@@ -55,9 +56,9 @@ class Commit:
 class Table:
     """The commits below ``path``, on top of the Parquet export at ``base`` if there is one.
 
-    With a ``key``, an appended row takes the place of the stored row with that key, and the table
-    is rewritten in one piece every ``compact_after`` appends to keep reads cheap. ``folders``
-    names the expressions by which each commit is divided into partition folders.
+    With a ``key``, an upsert writes only the changed rows, and the table is rewritten in one piece
+    every ``compact_after`` upserts to keep reads cheap. ``folders`` names the expressions by which
+    each commit is divided into partition folders.
 
     A write may carry a ``tag``. Writing a tag again stores nothing and returns what was stored the
     first time, which is what lets a multi-step job be restarted without repeating a step.
@@ -81,6 +82,12 @@ class Table:
         parts = (_COMMIT.fullmatch(marker).groups() for marker in markers)
         return [Commit(path, int(no), kind == "replace", tag) for path, no, kind, tag in parts]
 
+    def superseded(self) -> list[Commit]:
+        """The commits that only reads of earlier versions still need."""
+        commits = self.commits()
+        whole, _ = _in_force(commits)
+        return commits[: commits.index(whole)] if whole else []
+
     def has(self, tag: str) -> bool:
         """Whether a write with this tag has finished."""
         return any(commit.tag == tag for commit in self.commits())
@@ -101,7 +108,7 @@ class Table:
 
     def written(self, tag: str) -> DataFrame:
         """The rows of the write with this tag."""
-        return self._scan([c for c in self.commits() if c.tag == tag], {}).to(self.schema)
+        return self._rows_of([commit for commit in self.commits() if commit.tag == tag])
 
     def read(self, version: int | None = None, **in_folder) -> DataFrame:
         """The table as it is, or as it was after its first ``version`` commits.
@@ -120,17 +127,35 @@ class Table:
         return overlay(rows, changes, self.key)
 
     def append(self, rows: DataFrame, tag: str = "") -> DataFrame:
-        """Add ``rows`` (an upsert, if the table has a key) and return them as stored."""
-        commits = self.commits()
-        if self.key and len(_in_force(commits)[1]) >= self.compact_after:
-            self.replace(self.read())
-            commits = self.commits()
-        kind = "append" if commits or self.base else "replace"
-        return self._write(rows, kind, tag, commits)
+        """Add ``rows`` to a table without a key, and return them as stored."""
+        if self.key:
+            raise TypeError(f"{self.path} has a key, so rows are upserted into it")
+        return self._rows_of([self.write(rows, tag)])
+
+    def upsert(self, rows: DataFrame, tag: str = "") -> DataFrame:
+        """Store ``rows`` in place of any with the same key, and return them as stored."""
+        if not self.key:
+            raise TypeError(f"{self.path} has no key, so rows are appended to it")
+        return self._rows_of([self.write(rows, tag)])
 
     def replace(self, rows: DataFrame, tag: str = "") -> DataFrame:
-        """Make ``rows`` the whole table and return them as stored."""
-        return self._write(rows, "replace", tag, self.commits())
+        """Make ``rows`` the whole table, and return them as stored."""
+        return self._rows_of([self.write(rows, tag, replace=True)])
+
+    def write(self, rows: DataFrame, tag: str = "", *, replace: bool = False) -> Commit:
+        """Append, upsert or replace without listing the new files to read them back."""
+        if not re.fullmatch(r"[\w.]*", tag):
+            raise ValueError(f"a tag may hold only letters, digits, '_' and '.': {tag!r}")
+        commits = self.commits()
+        if earlier := next((commit for commit in commits if tag and commit.tag == tag), None):
+            return earlier
+
+        # A table begun without its export says so in its first commit, for all later readers.
+        replace = replace or not (commits or self.base)
+        commit = self._commit(rows, len(commits) + 1, replace, tag)
+        if self.key and len(_in_force([*commits, commit])[1]) >= self.compact_after:
+            self._commit(self.read(), commit.version + 1, True, f"{tag}.compacted")
+        return commit
 
     def gathered(self, rows: DataFrame) -> DataFrame:
         """Bring each folder's rows together for writing: few files, yet large folders split."""
@@ -146,27 +171,25 @@ class Table:
         extra = [rows.schema[name] for name in self.folders if name not in self.schema.names]
         return rows.to(StructType([*self.schema, *extra]))
 
-    def _write(self, rows: DataFrame, kind: str, tag: str, commits: list[Commit]) -> DataFrame:
-        if not re.fullmatch(r"[\w.]*", tag):
-            raise ValueError(f"a tag may hold only letters, digits, '_' and '.': {tag!r}")
-        commit = next((done for done in commits if tag and done.tag == tag), None)
-        if commit is None:
-            version = commits[-1].version + 1 if commits else 1
-            name = f"commit={version:08d}-{kind}-{tag}-{uuid.uuid4().hex[:8]}"
-            commit = Commit(f"{self.path}/{name}", version, kind == "replace", tag)
-            self.with_folders(rows).write.save(
-                commit.path,
-                format=self.file_format.name,
-                partitionBy=list(self.folders) or None,
-                **{**self.file_format.write_options, _LEAVE_MARKER: "true"},
-            )
-        return self._scan([commit], {}).to(self.schema)
+    def _commit(self, rows: DataFrame, version: int, replaces: bool, tag: str) -> Commit:
+        kind = "replace" if replaces else "append"
+        path = f"{self.path}/commit={version:08d}-{kind}-{tag}-{uuid.uuid4().hex[:8]}"
+        self.with_folders(rows).write.save(
+            path,
+            format=self.file_format.name,
+            partitionBy=list(self.folders) or None,
+            **{**self.file_format.write_options, _LEAVE_MARKER: "true"},
+        )
+        return Commit(path, version, replaces, tag)
+
+    def _rows_of(self, commits: Sequence[Commit]) -> DataFrame:
+        return self._scan(commits, {}).to(self.schema)
 
     def _scan(self, commits: Sequence[Commit], in_folder: Mapping) -> DataFrame:
         rows = self.spark.read.load(
             [commit.path for commit in commits],
             format=self.file_format.name,
-            schema=StructType(list(self.schema)).add("commit", "string"),
+            schema=extended(self.schema, commit=TEXT),
             basePath=self.path,
             **self.file_format.read_options,
         )
@@ -177,7 +200,7 @@ class Table:
 
     def _base(self, in_folder: Mapping) -> DataFrame:
         if not self.base:
-            return self.spark.range(0).limit(0).select().to(self.schema)
+            return self.spark.range(1).limit(0).select().to(self.schema)
         rows = self.spark.read.schema(self.schema).parquet(self.base)
         for name, value in in_folder.items():
             rows = rows.where(self.folders[name].eqNullSafe(value))

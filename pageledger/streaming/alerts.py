@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pageledger.functions.states import is_event
 from pageledger.functions.times import plus, seconds_between, slot_start
 from pageledger.operators.events import EVENT_ORDER
+from pageledger.operators.keyed import join_summary
 from pageledger.operators.landing import PAGE
 from pageledger.policy import DEFAULT_NOW, LEASE, LOAD_GRACE, MAX_ATTEMPTS
 from pageledger.schemas import DOUBLE, INSTANT, INT, TEXT, struct_of
@@ -140,10 +141,10 @@ def stream_request_completion(
     def notify(first_loads: Table, changed: DataFrame) -> None:
         touched = changed.select("request_id").distinct()
         requests, loads, sent = (
-            rows.join(touched, "request_id", "left_semi")
+            join_summary(rows, touched, ["request_id"], "left_semi")
             for rows in (ledger.read("fetch_requests"), first_loads.read(), notices.read())
         )
-        notices.append(_completions(requests, loads).join(sent, _NOTICE.names, "left_anti"))
+        notices.upsert(_completions(requests, loads).join(sent, _NOTICE.names, "left_anti"))
 
     loaded = stream.read("job_events").where(is_event("loaded"))
     stream.mirror(loaded.groupBy(*PAGE).agg(F.min("event_at").alias("loaded_at")), PAGE, notify)

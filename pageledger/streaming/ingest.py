@@ -4,7 +4,6 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from pageledger.functions.times import HOUR, slot_start
 from pageledger.operators.bodies import is_loadable, landing_records
@@ -13,7 +12,7 @@ from pageledger.operators.landing import PAGE
 from pageledger.operators.planning import payload_size
 from pageledger.operators.raw_zone import fingerprinted
 from pageledger.policy import DEFAULT_NOW
-from pageledger.schemas import INSTANT, INT, TEXT, struct_of
+from pageledger.schemas import INSTANT, INT, TEXT, extended, struct_of
 from pageledger.sources.helpdesk import HELPDESK
 from pageledger.storage.ledger import Ledger, landing_folders
 from pageledger.streaming.runner import CATCH_UP, Pace, Stream
@@ -48,7 +47,7 @@ def stream_raw_to_landing(
     """
     ledger = Ledger(spark, data_dir, store_dir)
     stream = Stream(ledger, "raw_to_landing", pace)
-    schema = StructType(list(HELPDESK.landing_schema)).add("record_no", INT)
+    schema = extended(HELPDESK.landing_schema, record_no=INT)
     landing = ledger.output(f"{HELPDESK.landing_table}_streamed", schema, folders=landing_folders())
     rejected = quarantine(ledger, "stream_quarantine")
     handled = ledger.output("streamed_writes", struct_of(raw_uri=TEXT, written_at=INSTANT))
@@ -57,7 +56,7 @@ def stream_raw_to_landing(
     def load(writes: DataFrame, tag: str) -> None:
         new = writes.dropDuplicates(identity).join(handled.read(), identity, "left_anti")
         with parsed_once(HELPDESK, new) as parsed:
-            landing.append(landing.gathered(landing_records(parsed, F.col("written_at"))), tag)
+            landing.write(landing.gathered(landing_records(parsed, F.col("written_at"))), tag)
             rejected.append(parsed.where(~is_loadable()), tag)
             handled.append(parsed, tag)
 
@@ -76,7 +75,7 @@ def stream_current_rows(
     )
     stream.run(
         stream.read("landing_rows"),
-        lambda batch, tag: table.append(improvements(HELPDESK, table.read(), batch), tag),
+        lambda batch, tag: table.upsert(improvements(HELPDESK, table.read(), batch), tag),
     )
     return table.read()
 
@@ -94,7 +93,9 @@ def stream_dedupe_pages(
         fingerprinted(stream.read("raw_pages"))
         .groupBy(*PAGE, slot_start("written_at", HOUR).alias("hour"))
         .agg(F.collect_set(write).alias("writes"))
-        .select(*PAGE, "hour", F.array_max("writes").alias("last"), F.size("writes").alias("writes"))
+        .select(
+            *PAGE, "hour", F.array_max("writes").alias("last"), F.size("writes").alias("writes")
+        )
     )
     return (
         stream.mirror(hourly, [*PAGE, "hour"])

@@ -78,7 +78,7 @@ class Stream:
 
         # No tag: Spark saves a batch's state only if the batch is read, and an upsert may repeat.
         def upsert(changed: DataFrame, _: str) -> None:
-            stored = table.append(changed)
+            stored = table.upsert(changed)
             if after_batch:
                 after_batch(table, stored)
 

@@ -10,7 +10,6 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from pageledger import schemas
 from pageledger.functions.identity import page_uri
@@ -44,7 +43,7 @@ def parsed_once(spec: SourceSpec, objects: DataFrame) -> Iterator[DataFrame]:
 
 def quarantine(ledger: Ledger, name: str) -> Table:
     """A table for raw objects that cannot be loaded, each with its ``verdict``."""
-    return ledger.output(name, StructType(list(schemas.RAW_PAGES)).add("verdict", schemas.TEXT))
+    return ledger.output(name, schemas.extended(schemas.RAW_PAGES, verdict=schemas.TEXT))
 
 
 def claim_pages(
@@ -53,7 +52,7 @@ def claim_pages(
     """Store a claim on each job, with the path that its bytes will go to."""
     claimed = transitions.claim(jobs, F.lit(True), now)
     addressed = claimed.withColumn("raw_uri", page_uri() if raw_uri is None else raw_uri)
-    return ledger.table("page_jobs").append(addressed, f"{tag}.claimed")
+    return ledger.table("page_jobs").upsert(addressed, f"{tag}.claimed")
 
 
 def land_and_load(
@@ -69,17 +68,17 @@ def land_and_load(
 
     Returns the jobs, not yet marked done, with the number of ``records`` that each has loaded.
     """
-    raw_zone, manifest = ledger.table("raw_pages"), ledger.table("raw_manifest")
+    manifest = ledger.table("raw_manifest")
 
-    objects = raw_zone.append(raw_zone.gathered(answers), tag)
-    listed = manifest.append(manifest_entries(fingerprinted(objects), claimed), f"{tag}.landed")
+    objects = ledger.table("raw_pages").append(answers, tag)
+    listed = manifest.upsert(manifest_entries(fingerprinted(objects), claimed), f"{tag}.landed")
     written = claimed.withColumn("raw_written_at", F.lit(now))
-    landed = ledger.table("page_jobs").append(written, f"{tag}.landed")
+    landed = ledger.table("page_jobs").upsert(written, f"{tag}.landed")
 
     records = landing_records(parse(spec, spread(objects)), F.lit(now))
     rows = ledger.landing(spec).append(records, tag)
     counts = rows.groupBy(F.col("_raw_uri").alias("raw_uri")).count()
-    counted = manifest.append(
+    counted = manifest.upsert(
         listed.join(counts, "raw_uri", "left").withColumn("record_count", F.zeroifnull("count")),
         f"{tag}.loaded",
     )
@@ -106,5 +105,5 @@ def collect_pages(
 def collect_submissions(ledger: Ledger, submissions: DataFrame, tag: str, now: datetime) -> None:
     """Store new submissions and collect them at once. Pages of paused sources stay pending."""
     jobs = store_requests(ledger, submissions, f"{tag}.planned")
-    finished = collect_pages(ledger, HELPDESK, of_running_sources(jobs, ledger.registry()), tag, now)
-    ledger.table("page_jobs").append(finished, tag)
+    ready = of_running_sources(jobs, ledger.registry())
+    ledger.table("page_jobs").upsert(collect_pages(ledger, HELPDESK, ready, tag, now), tag)

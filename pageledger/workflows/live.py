@@ -18,15 +18,20 @@ from pageledger.workflows.collect import land_and_load
 
 
 def claim_a_minute(ledger: Ledger, workers: int, tag: str, now: datetime) -> DataFrame:
-    """Store claims on as many pending pages as each running source may be called for in a minute."""
+    """Store claims on as many pending pages as each running source takes calls in a minute."""
     job_table = ledger.table("page_jobs")
     decided = transitions.claim_within_rate(job_table.read(), ledger.registry(), now, workers)
     claimed = decided.where(F.col("action") == "claimed").withColumn("raw_uri", page_uri())
-    return job_table.append(claimed, f"{tag}.claimed")
+    return job_table.upsert(claimed, f"{tag}.claimed")
 
 
 def fetch_claimed(
-    ledger: Ledger, spec: SourceSpec, claimed: DataFrame, endpoint: Endpoint, tag: str, now: datetime
+    ledger: Ledger,
+    spec: SourceSpec,
+    claimed: DataFrame,
+    endpoint: Endpoint,
+    tag: str,
+    now: datetime,
 ) -> DataFrame:
     """Call the source for claimed pages, then land and load what it answered.
 

@@ -4,44 +4,55 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType
 
-from pageledger import schemas
-from pageledger.operators.planning import pending_jobs, plan_pages, review_requests
+from pageledger.operators.planning import is_accepted, pending_jobs, plan_pages, review_requests
 from pageledger.operators.queue import new_entries
+from pageledger.schemas import BIGINT, INT, SUBMISSIONS, TEXT, extended
 from pageledger.sources.helpdesk import HELPDESK
 from pageledger.storage.ledger import Ledger
 from pageledger.storage.table import Table
 
+_REVIEWED = extended(
+    SUBMISSIONS,
+    outcome=TEXT,
+    key_field=TEXT,
+    keys=ArrayType(TEXT),
+    batch_cap=INT,
+    total_keys=BIGINT,
+    total_pages=BIGINT,
+)
 
-def rejected_submissions(ledger: Ledger) -> Table:
-    """The submissions that were turned down, each with its ``reason``."""
-    schema = StructType(list(schemas.SUBMISSIONS)).add("reason", schemas.TEXT)
-    return ledger.output("rejected_submissions", schema)
+
+def reviewed_submissions(ledger: Ledger) -> Table:
+    """Every submission with the decision on it. Rejected ones lie apart, with their ``outcome``."""
+    decision = F.when(is_accepted(), "accepted").otherwise("rejected")
+    return ledger.output("reviewed_submissions", _REVIEWED, folders={"decision": decision})
 
 
 def store_requests(ledger: Ledger, submissions: DataFrame, tag: str) -> DataFrame:
-    """Validate the submissions not seen before, store them, and return their stored jobs."""
-    requests, rejected = ledger.table("fetch_requests"), rejected_submissions(ledger)
-    registry = ledger.registry()
-    reviewed = review_requests(HELPDESK, submissions.dropDuplicates(["request_id"]), registry)
-    is_accepted = F.col("outcome") == "accepted"
+    """Decide on the submissions not seen before, store the accepted, and return their jobs.
 
-    turned_down = reviewed.where(~is_accepted).withColumnRenamed("outcome", "reason")
-    rejected.append(turned_down.join(rejected.read(), "request_id", "left_anti"), tag)
+    The decision is stored first, with the keys and the cap, so a request is planned the same way
+    even if the registry changes before a restart.
+    """
+    decisions, requests = reviewed_submissions(ledger), ledger.table("fetch_requests")
+    unseen = submissions.dropDuplicates(["request_id"]).join(decisions.read(), "request_id", "anti")
+    reviewed = decisions.append(review_requests(HELPDESK, unseen, ledger.registry()), tag)
 
-    opened = reviewed.where(is_accepted).withColumns(
-        {"status": F.lit("open"), "created_at": F.col("received_at")}
+    opened = (
+        reviewed.where(is_accepted())
+        .join(requests.read(requests.version_before(tag)), "request_id", "anti")
+        .withColumns({"status": F.lit("open"), "created_at": F.col("received_at")})
     )
-    stored = requests.append(opened.join(requests.read(), "request_id", "left_anti"), tag)
-    jobs = pending_jobs(plan_pages(HELPDESK, stored, registry))
-    return ledger.table("page_jobs").append(jobs, tag)
+    requests.upsert(opened, tag)
+    return ledger.table("page_jobs").upsert(pending_jobs(plan_pages(opened)), tag)
 
 
 def enqueue(ledger: Ledger, jobs: DataFrame, tag: str, now: datetime) -> DataFrame:
     """Add one queue entry for each of the given stored jobs."""
     queue = ledger.table("queue_entries")
-    return queue.append(new_entries(jobs, queue.read(), now), tag)
+    return queue.upsert(new_entries(jobs, queue.read(), now), tag)
 
 
 def store_planned_pages(ledger: Ledger, pages: DataFrame, tag: str, now: datetime) -> DataFrame:
@@ -55,5 +66,5 @@ def store_planned_pages(ledger: Ledger, pages: DataFrame, tag: str, now: datetim
         .agg(F.count("*").alias("total_pages"))
         .withColumns({"query_spec": F.lit("{}"), "status": F.lit("open")})
     )
-    ledger.table("fetch_requests").append(requests, tag)
-    return ledger.table("page_jobs").append(pending_jobs(dated), tag)
+    ledger.table("fetch_requests").upsert(requests, tag)
+    return ledger.table("page_jobs").upsert(pending_jobs(dated), tag)

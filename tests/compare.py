@@ -54,7 +54,9 @@ def _sorted_rows(table: pa.Table) -> list[tuple]:
             return True, [sortable(element) for element in value]
         return value is not None, value
 
-    inexact_last = sorted(range(table.num_columns), key=lambda i: table.field(i).type == pa.float64())
+    inexact_last = sorted(
+        range(table.num_columns), key=lambda i: table.field(i).type == pa.float64()
+    )
     rows = zip(*(column.to_pylist() for column in table.columns))
     return sorted(rows, key=lambda row: [sortable(row[i]) for i in inexact_last])
 

@@ -79,17 +79,17 @@ def stopped_at(monkeypatch):
 
     @contextmanager
     def block(table_name: str, nth: int = 1):
-        write, writes = Table._write, []
+        write, writes = Table.write, []
 
-        def write_or_stop(table, *arguments):
+        def write_or_stop(table, *arguments, **options):
             if table.path.endswith(f"/{table_name}"):
                 writes.append(table.path)
                 if len(writes) == nth:
                     raise Stopped("killed by the test")
-            return write(table, *arguments)
+            return write(table, *arguments, **options)
 
         with monkeypatch.context() as patch, pytest.raises(Exception, match="killed by the test"):
-            patch.setattr(Table, "_write", write_or_stop)
+            patch.setattr(Table, "write", write_or_stop)
             yield
 
     return block

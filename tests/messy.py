@@ -14,11 +14,11 @@ from tests import tables
 from tests.tables import ago
 
 SOURCES = ["helpdesk", "helpdesk", "slow", "slow", "paused", "gone"]
-INCIDENTS = ["", "a", "A", " a", "é", "é", "\U0001f600", "￮", "7", *"bcdefghijklm"]
+INCIDENTS = ["", "a", "A", " a", "é", "e\u0301", "\U0001f600", "\uffee", "7", *"bcdefghijklm"]
 ORDERS = [None, "", "o1", "o2", "o3", "a", "TRKA1"]
 REQUESTS = [f"r{n}" for n in range(12)]
 PAGES = list(product(REQUESTS, range(7)))
-TEXTS = [None, "", " ", "x", "X ", 'say "hi",\\\r\nbye\r', "#\t ", "null", "[1]", "UNRESOLVED"]
+TEXTS = [None, "", " ", "x", "X ", 'say "hi",\\\r\nbye\r', "#\t\u2028", "null", "[1]", "UNRESOLVED"]
 ERRORS = [None, "", " HTTP  500 after 12 s\nmore", "http 502 after 3 s ", "ÉCHEC\t1\r\n2"]
 WHOLE_NUMBERS = [None, 0, -1, 2**53 + 1, 2**63 - 1]
 
@@ -39,16 +39,33 @@ BROKEN_KEY_LISTS = [
     '{"Incident_ids": ["a"]}',
     "{'incident_ids': ['a']}",
 ]
-BROKEN_BODIES = [b"", b"<html>", b"[]", b"{}", b'{"incidents":null,"count":0}', b'{"incidents":7}']
-BROKEN_BODIES += [b'{"incidents":[{"id":"\xff"}]}', b'{"incidents":[{"id":"a"', b'{"incidents":[1]}']
-ODD_MEMBERS = [{"id": None}, {"issue_name": "x"}, {"orderid": "o"}, {"agingScore": "3"}, {"queue": 3}]
+BROKEN_BODIES = [
+    b"",
+    b"<html>",
+    b"[]",
+    b"{}",
+    b'{"incidents":null,"count":0}',
+    b'{"incidents":7}',
+    b'{"incidents":[{"id":"\xff"}]}',
+    b'{"incidents":[{"id":"a"',
+    b'{"incidents":[1]}',
+]
+ODD_MEMBERS = [
+    {"id": None},
+    {"issue_name": "x"},
+    {"orderid": "o"},
+    {"agingScore": "3"},
+    {"queue": 3},
+]
 
 
 def messy_tables(seed: int) -> dict[str, list[dict]]:
     """Rows for every table. They keep the tables' promises about keys and nothing else."""
     random = _Dice(seed)
     jobs = [random.job(*page) for page in random.sample(PAGES, 70)]
-    writes = _unique([random.write(*random.choice(PAGES)) for _ in range(90)], "raw_uri", "written_at")
+    writes = _unique(
+        [random.write(*random.choice(PAGES)) for _ in range(90)], "raw_uri", "written_at"
+    )
     landed = [random.landed(*random.choice(PAGES)) for _ in range(400)]
     return {
         "source_registry": [
@@ -63,9 +80,15 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
         "fetch_requests": [random.request(name) for name in REQUESTS[1:] + ["jobless"]],
         "page_jobs": jobs,
         "raw_pages": random.repeated(writes),
-        "raw_manifest": _unique([random.listing(*random.choice(PAGES)) for _ in range(70)], "raw_uri"),
-        "landing_rows": random.repeated(_unique(landed, "id", "threads_id", "_raw_uri", "_ingested_at")),
-        "job_events": random.repeated([random.event(n) for n in random.sample(range(-50, 9000), 400)]),
+        "raw_manifest": _unique(
+            [random.listing(*random.choice(PAGES)) for _ in range(70)], "raw_uri"
+        ),
+        "landing_rows": random.repeated(
+            _unique(landed, "id", "threads_id", "_raw_uri", "_ingested_at")
+        ),
+        "job_events": random.repeated(
+            [random.event(n) for n in random.sample(range(-50, 9000), 400)]
+        ),
         "queue_entries": [random.entry(n) for n in range(120)],
         "worker_heartbeats": random.repeated(
             [{"worker_id": random.randrange(16), "beat_at": random.moment()} for _ in range(70)]
@@ -101,14 +124,18 @@ class _Dice(Random):
             return self.choice(BROKEN_KEY_LISTS)
         return json.dumps(
             {
-                "incident_ids": self.choices([*INCIDENTS, None, 7], k=self.choice([0, 1, 2, 3, 50, 51])),
+                "incident_ids": self.choices(
+                    [*INCIDENTS, None, 7], k=self.choice([0, 1, 2, 3, 50, 51])
+                ),
                 "order_ids": self.choices(ORDERS, k=self.choice([0, 0, 2])),
             }
         )
 
     def commands(self) -> list:
         return [
-            self.maybe({"paused": self.maybe(self.random() < 0.5), "issued_at": self.maybe(self.moment())})
+            self.maybe(
+                {"paused": self.maybe(self.random() < 0.5), "issued_at": self.maybe(self.moment())}
+            )
             for _ in range(30)
         ]
 
@@ -117,7 +144,9 @@ class _Dice(Random):
             "id": key,
             "order_id": self.choice(ORDERS),
             "order_item_id": self.choice(WHOLE_NUMBERS),
-            "tracking_id": self.choice([None, "", "TRKA1", "TRKB", "trka1", " TRK", "\U0001f600abcd"]),
+            "tracking_id": self.choice(
+                [None, "", "TRKA1", "TRKB", "trka1", " TRK", "\U0001f600abcd"]
+            ),
             "issue_name": self.choice(TEXTS),
             "subject": self.choice(TEXTS),
             "resolution_deadline_breach": self.maybe(self.random() < 0.5),
@@ -179,7 +208,9 @@ class _Dice(Random):
                 "issue.name": self.choice(TEXTS),
                 "orderId": self.choice(ORDERS),
                 "orderItemId": self.choice(WHOLE_NUMBERS),
-                "updatedOn": self.choice([None, "2025-03-01T05:30:00.25+05:30", "2025-03-01T00:00:00Z"]),
+                "updatedOn": self.choice(
+                    [None, "2025-03-01T05:30:00.25+05:30", "2025-03-01T00:00:00Z"]
+                ),
                 "threads.id": self.choice([None, "", "t1"]),
                 **(self.choice(ODD_MEMBERS) if self.random() < 0.15 else {}),
             }
@@ -228,7 +259,9 @@ class _Dice(Random):
         return tables.event(
             event_id,
             f"{request_id}-{page_no}",
-            self.choice([*STATUS_AFTER_EVENT, "claimed", "claimed", "raw_written", "loaded", "odd"]),
+            self.choice(
+                [*STATUS_AFTER_EVENT, "claimed", "claimed", "raw_written", "loaded", "odd"]
+            ),
             self.moment(),
             request_id=request_id,
             page_no=page_no - 1,

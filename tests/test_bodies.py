@@ -84,7 +84,11 @@ def test_the_count_is_compared_but_not_trusted(parse):
 
 
 def test_records_are_flattened_in_order_with_repeats(parse):
-    first = {"id": "A", "issue.name": " x\n", "threads.createdAt": "2025-01-01T05:30:00.000001+05:30"}
+    first = {
+        "id": "A",
+        "issue.name": " x\n",
+        "threads.createdAt": "2025-01-01T05:30:00.000001+05:30",
+    }
     rows = landing_records(parse(body(first, {"id": "B"}, {"id": "B"})), F.lit(NOW))
     assert rows.columns == [*HELPDESK.landing_schema.names, "record_no"]
     assert values(rows, "record_no", "id", "issue_name", "threads_createdat") == [

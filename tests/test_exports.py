@@ -11,7 +11,22 @@ from pageledger.storage.ledger import Ledger
 from tests.compare import values
 from tests.tables import incident
 
-PIECES = ["", " ", ",", '"', "\\", "\n", "\r", "\t", "#", "\0", "﻿", " ", "\U0001f600", "a"]
+PIECES = [
+    "",
+    " ",
+    ",",
+    '"',
+    "\\",
+    "\n",
+    "\r",
+    "\t",
+    "#",
+    "\0",
+    "\ufeff",
+    "\u2028",
+    "\U0001f600",
+    "a",
+]
 TEXTS = [None, "null", "\\N", "x" * 20_000, *map("".join, product(PIECES, repeat=3))]
 
 

@@ -34,7 +34,9 @@ def test_breach_risks_rank_unseen_incidents_without_their_outcomes(
     assert area >= 0.72
     assert published_json("breach_model_quality")[0]["area_under_roc"] == pytest.approx(area)
 
-    hidden = dict.fromkeys(["resolution_deadline_breach", "status_status", "updated_on", "aging_score"])
+    hidden = dict.fromkeys(
+        ["resolution_deadline_breach", "status_status", "updated_on", "aging_score"]
+    )
     blinded = [{**i, **hidden} if i["id"] in risks else i for i in incidents]
     assert dict(values(predict_deadline_breach(spark, export(incidents=blinded)))) == risks
 

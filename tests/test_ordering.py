@@ -72,7 +72,9 @@ def test_linked_groups_follow_long_chains_and_large_hubs(spark):
     random = Random(3)
     chain = [(f"o{n // 2}", f"p{(n + 1) // 2}") for n in range(120)]
     hub = [("hub", random.choice([None, "", f"q{n}"])) for n in range(150)]
-    loose = [(random.choice([None, "", f"x{n % 9}"]), f"x{random.randrange(60)}") for n in range(60)]
+    loose = [
+        (random.choice([None, "", f"x{n % 9}"]), f"x{random.randrange(60)}") for n in range(60)
+    ]
     links = chain + hub + loose
     ids = [f"i{n:03d}" for n in random.sample(range(len(links)), len(links))]
 

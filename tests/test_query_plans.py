@@ -5,6 +5,7 @@ import re
 import pytest
 
 from pageledger.catalog import jobs
+from pageledger.operators.keyed import join_summary
 from pageledger.operators.lookup import source_records
 from pageledger.sources.helpdesk import HELPDESK
 from pageledger.storage.ledger import Ledger
@@ -21,7 +22,8 @@ def plan_of(spark, sample_dir, capsys):
 
 
 @pytest.mark.parametrize(
-    "name", ["current_incident_rows", "open_incident_backlog", "lease_watchlist", "list_raw_objects"]
+    "name",
+    ["current_incident_rows", "open_incident_backlog", "lease_watchlist", "list_raw_objects"],
 )
 def test_top_rows_are_picked_before_the_shuffle(plan_of, name):
     assert re.search(r"row_number\(\), \d, Partial", plan_of(name))
@@ -43,7 +45,9 @@ def test_filters_reach_the_scan(plan_of):
     assert re.search(r"PushedFilters:.*event_type,claimed", plan_of("claims_during_pause"))
 
 
-def test_the_threads_of_a_hot_incident_are_split_over_tasks(spark, export, capsys):
+@pytest.fixture
+def hot_source(spark, export):
+    """An incident that owns all threads, in a session where a few kilobytes count as too much."""
     data_dir = export(incidents=[incident("hot"), incident("threadless")])
     hot = threads("hot", 8000)
     for file in range(8):
@@ -53,7 +57,19 @@ def test_the_threads_of_a_hot_incident_are_split_over_tasks(spark, export, capsy
     scaled_down.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     scaled_down.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4k")
     scaled_down.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "4k")
-    records = source_records(HELPDESK, *Ledger(scaled_down, data_dir).source_tables(HELPDESK))
+    return Ledger(scaled_down, data_dir).source_tables(HELPDESK)
+
+
+def test_the_threads_of_a_hot_incident_are_split_over_tasks(hot_source, capsys):
+    records = source_records(HELPDESK, *hot_source)
     assert len(records.collect()) == 8001
     records.explain()
     assert "skew=true" in capsys.readouterr().out
+
+
+def test_a_hot_key_is_split_when_joined_with_its_own_summary(hot_source, capsys):
+    _, rows = hot_source
+    joined = join_summary(rows, rows.groupBy("incident_id").count(), ["incident_id"], "left")
+    assert {row["count"] for row in joined.collect()} == {8000}
+    joined.explain()
+    assert "skew=true" in capsys.readouterr().out

@@ -61,7 +61,9 @@ def test_a_stopped_repair_neither_hides_the_gap_nor_loads_twice(
     spark, export, store, published, stopped_at
 ):
     def gap(name: str, **columns) -> dict:
-        return job(name, "in_progress", raw_uri=uri(name), **{"raw_written_at": ago(hours=1), **columns})
+        return job(
+            name, "in_progress", raw_uri=uri(name), **{"raw_written_at": ago(hours=1), **columns}
+        )
 
     data_dir = export(
         page_jobs=[gap("j"), gap("lost"), gap("cut"), gap("young", raw_written_at=NOW)],

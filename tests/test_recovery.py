@@ -51,8 +51,8 @@ def test_a_sweep_recovers_each_page_once(spark, after_a_crash, store, published)
         "jobs_not_reissued": 1,
     }
     ledger = Ledger(spark, after_a_crash, store)
-    tables = {name: ledger.read(name) for name in ("page_jobs", "queue_entries", "worker_heartbeats")}
-    assert values(tables["worker_heartbeats"], "worker_id") == [2]
+    tables = {name: ledger.read(name) for name in ("page_jobs", "queue_entries")}
+    assert values(published("remaining_workers"), "worker_id") == [2]
     assert values(tables["queue_entries"], "entry_id", "status", "attempts") == [
         (1, "todo", 2),
         (2, "doing", 0),
@@ -111,7 +111,9 @@ def test_a_switched_source_is_not_claimed_until_resumed(spark, export, store):
 def test_only_complete_requests_are_closed(spark, export, store):
     def page(name: str, page_no: int, status: str) -> dict:
         loaded_at = ago(hours=page_no)
-        return job(f"{name}{page_no}", status, request_id=name, page_no=page_no, loaded_at=loaded_at)
+        return job(
+            f"{name}{page_no}", status, request_id=name, page_no=page_no, loaded_at=loaded_at
+        )
 
     data_dir = export(
         fetch_requests=[request("whole", 2), request("broken", 2), request("void", 0)],

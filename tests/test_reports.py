@@ -12,7 +12,11 @@ from tests.tables import ago, incident, job, request, threads
 
 def test_dead_letters_read_back_from_json_unchanged(spark, export, store, published_json):
     moment = ago(microseconds=1)
-    jobs = [job("b", "dead", updated_at=moment, last_error='a "b"\n'), job("a", "dead"), job("c", "failed")]
+    jobs = [
+        job("b", "dead", updated_at=moment, last_error='a "b"\n'),
+        job("a", "dead"),
+        job("c", "failed"),
+    ]
     monitoring.dead_letter_report(spark, export(page_jobs=jobs), store)
     first, second = sorted(published_json("dead_letters"), key=lambda row: row["position"])
     assert first["job_id"] == "a" and first["last_error"] is None

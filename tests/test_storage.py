@@ -30,15 +30,16 @@ def test_appends_add_up_and_a_replacement_starts_over(spark, store, rows):
     table.replace(table.read().distinct())
     assert values(table.read()) == [("a", 1)]
     assert table.read(version=2).count() == 2
+    assert [commit.version for commit in table.superseded()] == [1, 2]
 
 
-def test_a_keyed_append_is_an_upsert_before_and_after_compaction(spark, store, rows):
+def test_the_last_upsert_wins_before_and_after_compaction(spark, store, rows):
     table = Table(spark, store, SCHEMA, key=["name"], compact_after=2)
     for size in range(5):
-        table.append(rows(f"(NULL, {size}), ('k{size % 2}', {size})"))
+        table.upsert(rows(f"(NULL, {size}), ('k{size % 2}', {size})"))
         assert dict(values(table.read()))[None] == size
     assert values(table.read()) == [(None, 4), ("k0", 4), ("k1", 3)]
-    assert sum(commit.replaces for commit in table.commits()) == 2
+    assert [commit.version for commit in table.commits() if commit.replaces] == [1, 4, 7]
 
 
 def test_a_tag_is_written_once(spark, store, rows):
@@ -56,7 +57,8 @@ def test_an_unfinished_write_is_invisible(spark, store, rows):
     table.append(rows("('a', 1)"))
     with pytest.raises(Exception, match="disk full"):
         table.replace(table.read().withColumn("size", F.raise_error("disk full").cast("int")), "t")
-    unmarked = rows("('half', 0)").write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    no_marker = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
+    unmarked = rows("('half', 0)").write.options(**no_marker)
     unmarked.parquet(f"{store}/commit=00000002-replace-t-0badc0de")
 
     assert values(table.read()) == [("a", 1)]
@@ -75,7 +77,7 @@ def test_one_folder_can_be_read_alone(spark, store, rows):
 def test_the_store_lies_over_the_export_and_never_changes_it(spark, export, store):
     data_dir = export(page_jobs=[job("a"), job("b")])
     jobs = Ledger(spark, data_dir, store).table("page_jobs")
-    jobs.append(jobs.read().where("job_id = 'a'").withColumn("status", F.lit("done")))
+    jobs.upsert(jobs.read().where("job_id = 'a'").withColumn("status", F.lit("done")))
     assert values(Ledger(spark, data_dir, store).read("page_jobs"), "status") == ["done", "pending"]
     assert values(Ledger(spark, data_dir).read("page_jobs"), "status") == ["pending", "pending"]
 
@@ -97,7 +99,9 @@ def test_a_changed_schema_is_refused(spark, tmp_path):
 def test_staged_rows_go_to_the_shared_folder(spark):
     folder = Path(scratch.shared_folder(spark).removeprefix("file:"))
     files = scratch.stage(spark.range(3)).inputFiles()
-    assert files and all(Path(file.removeprefix("file://")).is_relative_to(folder) for file in files)
+    assert files and all(
+        Path(file.removeprefix("file://")).is_relative_to(folder) for file in files
+    )
 
 
 def test_a_cluster_must_name_its_shared_folder():

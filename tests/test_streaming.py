@@ -101,5 +101,6 @@ def test_a_stop_after_the_load_repeats_no_page(spark, export, store, stopped_at)
     data_dir = export(submissions=[submission("r", incident_ids=["A"])], incidents=[incident("A")])
     with stopped_at("raw_manifest", 2):
         ingest.stream_collect_submissions(spark, data_dir, store)
-    assert values(ingest.stream_collect_submissions(spark, data_dir, store)) == [("r", 0, 1, "done", 1)]
+    pages = ingest.stream_collect_submissions(spark, data_dir, store)
+    assert values(pages) == [("r", 0, 1, "done", 1)]
     assert values(page_load_audit(spark, data_dir, store), "verdict") == ["ok"]
