@@ -4,6 +4,7 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from importlib import import_module, resources
+from importlib.resources.abc import Traversable
 from string import Template
 
 from pyspark.sql import DataFrame
@@ -29,19 +30,23 @@ def jobs() -> dict[str, Job]:
 def result_statements() -> dict[str, str]:
     """For each job that has one, a DuckDB query over the exported tables that gives its result.
 
-    The statements are written apart from the Spark code, and the tests compare the two. In a
-    statement, ``${name}`` stands for the shared text in ``plans/sql/fragments/name.sql``.
+    The statements are written apart from the Spark code, and the tests compare the two.
     """
+    return {
+        name: expand_fragments(text)
+        for package in _PACKAGES
+        for name, text in _sql_files(resources.files(package) / "sql").items()
+    }
+
+
+def expand_fragments(statement: str) -> str:
+    """Replace each ``${name}`` by the shared text in ``plans/sql/fragments/name.sql``."""
     fragments = _sql_files(resources.files(plans) / "sql" / "fragments")
-    statements = {}
-    for package in _PACKAGES:
-        for name, text in _sql_files(resources.files(package) / "sql").items():
-            while (expanded := Template(text).safe_substitute(fragments)) != text:
-                text = expanded
-            statements[name] = text
-    return statements
+    while (expanded := Template(statement).safe_substitute(fragments)) != statement:
+        statement = expanded
+    return statement
 
 
-def _sql_files(folder) -> dict[str, str]:
+def _sql_files(folder: Traversable) -> dict[str, str]:
     files = sorted((f for f in folder.iterdir() if f.name.endswith(".sql")), key=lambda f: f.name)
     return {f.name.removesuffix(".sql"): f.read_text(encoding="utf-8").strip() for f in files}

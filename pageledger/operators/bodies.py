@@ -28,7 +28,7 @@ def is_loadable() -> Column:
 
 
 def parse_bodies(spec: SourceSpec, objects: DataFrame) -> DataFrame:
-    """Judge and parse each ``body``.
+    """Inspect and parse each ``body``.
 
     Adds ``verdict``, the first that fits of not_utf8, malformed, empty, missing_id, unknown_field,
     bad_value and ok; ``record_count`` and ``count_matches``, null for the first two verdicts; and

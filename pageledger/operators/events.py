@@ -48,6 +48,12 @@ def replayed_states(events: DataFrame) -> DataFrame:
     )
 
 
+def last_loads(events: DataFrame) -> DataFrame:
+    """Each job that was ever loaded, with the time of its last load as ``loaded_at``."""
+    loads = events.where(is_event("loaded"))
+    return loads.groupBy("job_id").agg(F.max("event_at").alias("loaded_at"))
+
+
 def error_signature(text: Column) -> Column:
     """The first line of an error without what varies between cases: numbers, case and spacing."""
     line = F.translate(F.substring_index(text, "\n", 1), ascii_uppercase, ascii_lowercase)

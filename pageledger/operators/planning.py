@@ -13,7 +13,7 @@ from pageledger.operators.ordering import number_rows
 from pageledger.sources.spec import SourceSpec
 
 
-def review_requests(
+def validate_requests(
     spec: SourceSpec, requests: DataFrame, registry: DataFrame | None = None
 ) -> DataFrame:
     """Decide on each request, given its ``source`` and ``query_spec``.
@@ -47,11 +47,11 @@ def review_requests(
 
 
 def is_accepted() -> Column:
-    """A reviewed request will be collected."""
+    """A validated request will be collected."""
     return F.col("outcome") == "accepted"
 
 
-def plan_pages(reviewed: DataFrame) -> DataFrame:
+def plan_pages(validated: DataFrame) -> DataFrame:
     """Cut each accepted request's keys, in their given order, into pages of its source's cap.
 
     ``page_no`` and ``page_keys`` take the place of the whole list. It is sliced in place, so
@@ -61,7 +61,7 @@ def plan_pages(reviewed: DataFrame) -> DataFrame:
         "transform(sequence(1, size(keys), batch_cap), first -> slice(keys, first, batch_cap))"
     )
     return (
-        reviewed.where(is_accepted())
+        validated.where(is_accepted())
         .select("*", F.posexplode(slices).alias("page_no", "page_keys"))
         .drop("query_spec", "keys")
     )

@@ -30,11 +30,17 @@ def objects_at(writes: DataFrame, wanted: DataFrame) -> DataFrame:
     return raw_objects(writes.join(paths, "raw_uri", "left_semi"))
 
 
-def fingerprinted(writes: DataFrame) -> DataFrame:
-    """Replace each ``body`` by its ``byte_size`` and ``sha256``."""
+def newer_objects(writes: DataFrame, than: DataFrame) -> DataFrame:
+    """The objects among ``writes`` that a zone lacks or holds in an older form."""
+    is_held = F.expr("new.raw_uri = held.raw_uri AND new.written_at <= held.written_at")
+    return raw_objects(writes).alias("new").join(than.alias("held"), is_held, "left_anti")
+
+
+def with_fingerprint(writes: DataFrame) -> DataFrame:
+    """Add each body's ``byte_size`` and ``sha256``."""
     return writes.withColumns(
         {"byte_size": F.octet_length("body").cast("bigint"), "sha256": F.sha2("body", 256)}
-    ).drop("body", "content_type")
+    )
 
 
 def manifest_entries(fingerprints: DataFrame, jobs: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pageledger.operators import constraints
 from pageledger.operators.keyed import join_summary, tally
 from pageledger.operators.landing import PAGE, answered_keys, by_page, page_figures
 from pageledger.operators.lookup import key_index
-from pageledger.operators.planning import payload_keys, plan_pages, review_requests
+from pageledger.operators.planning import payload_keys, plan_pages, validate_requests
 from pageledger.operators.queue import queue_findings
 from pageledger.sources.helpdesk import HELPDESK
 from pageledger.storage.ledger import Ledger
@@ -121,7 +121,7 @@ def stored_plan_audit(
     ledger = Ledger(spark, data_dir, store_dir)
     registry = ledger.registry()
     requests = ledger.read("fetch_requests").join(registry, "source", "left_semi")
-    planned = plan_pages(review_requests(HELPDESK, requests, registry))
+    planned = plan_pages(validate_requests(HELPDESK, requests, registry))
     stored = (
         ledger.read("page_jobs")
         .join(requests, "request_id", "left_semi")

@@ -1,15 +1,21 @@
 """Questions that only the history of events can answer."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pageledger.functions.states import is_event
 from pageledger.functions.times import seconds_between
-from pageledger.operators.events import error_signature, replayed_states, with_previous_event
+from pageledger.operators import deadlines
+from pageledger.operators.events import (
+    error_signature,
+    last_loads,
+    replayed_states,
+    with_previous_event,
+)
 from pageledger.operators.kill_switch import pause_periods
-from pageledger.policy import LEASE
+from pageledger.policy import DEFAULT_NOW, LEASE, LOAD_GRACE
 from pageledger.storage.ledger import Ledger
 
 
@@ -67,6 +73,27 @@ def overlapping_claims(
     )
 
 
+def missed_load_deadlines(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    now: datetime = DEFAULT_NOW,
+    grace: timedelta = LOAD_GRACE,
+) -> DataFrame:
+    """List every raw write in history that was not loaded in time, and whether it was in the end.
+
+    Reconciliation shows only the gaps that are still open; this shows how often they occur.
+    """
+    events = Ledger(spark, data_dir, store_dir).read("job_events")
+    waits = deadlines.unanswered_writes(deadlines.in_slots(events, grace), grace)
+    return (
+        deadlines.overdue_writes(waits, now)
+        .join(last_loads(events), "job_id", "left")
+        .withColumn("loaded_since", (F.col("loaded_at") > F.col("due_at")).eqNullSafe(True))
+        .select("event_id", "job_id", "raw_written_at", "due_at", "loaded_since")
+    )
+
+
 def worker_call_spacing(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
@@ -98,11 +125,8 @@ def error_signatures(spark: SparkSession, data_dir: str, store_dir: str | None =
         .groupBy("source", error_signature(F.col("error_text")).alias("signature"), "job_id")
         .agg(F.count_distinct("event_id").alias("errors"), F.max("event_at").alias("failed_at"))
     )
-    loads = (
-        events.where(is_event("loaded")).groupBy("job_id").agg(F.max("event_at").alias("loaded_at"))
-    )
     return (
-        failures.join(loads, "job_id", "left")
+        failures.join(last_loads(events), "job_id", "left")
         .groupBy("source", "signature")
         .agg(
             F.sum("errors").alias("errors"),

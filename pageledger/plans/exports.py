@@ -8,39 +8,42 @@ from pyspark.sql import functions as F
 from pageledger.functions.identity import derived_id
 from pageledger.operators.lookup import source_records
 from pageledger.policy import DEFAULT_NOW
-from pageledger.scratch import new_folder
+from pageledger.scratch import spread
 from pageledger.sources import csv_download
 from pageledger.sources.helpdesk import HELPDESK
 from pageledger.storage.ledger import Ledger
 from pageledger.storage.table import JSON_LINES
 
 
+def whole_export(ledger: Ledger) -> DataFrame:
+    """Every record of the incident system under its export names, ready to be written as text."""
+    records = source_records(HELPDESK, *ledger.source_tables(HELPDESK))
+    return spread(records).toDF(*HELPDESK.export_names)
+
+
 def export_incident_threads(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Publish all incidents, one JSON line per thread, and return what the files hold."""
     ledger = Ledger(spark, data_dir, store_dir)
-    written = ledger.publish("incident_export", _whole_export(ledger), file_format=JSON_LINES)
+    written = ledger.publish("incident_export", whole_export(ledger), file_format=JSON_LINES)
     return written.toDF(*HELPDESK.landing_names)
 
 
-def load_csv_download(
+def load_csv_files(
     spark: SparkSession,
     data_dir: str,
     store_dir: str | None = None,
     now: datetime = DEFAULT_NOW,
-    download_dir: str | None = None,
+    *,
+    download_dir: str,
 ) -> DataFrame:
     """Append the CSV files in ``download_dir`` to the landing table, and return their records.
 
-    Without a ``download_dir``, the source is first downloaded in full. Each row's file becomes its
-    ``_raw_uri``. A file with the wrong column names is not loaded; ``download_headers`` says why.
+    Each row's file becomes its ``_raw_uri``. A file with the wrong column names is not loaded;
+    ``download_headers`` says why.
     """
     ledger = Ledger(spark, data_dir, store_dir)
-    if download_dir is None:
-        download_dir = new_folder(spark, "download")
-        csv_download.write_download(_whole_export(ledger), download_dir)
-
     headers = ledger.publish(
         "download_headers", csv_download.inspect_headers(spark, HELPDESK, download_dir)
     )
@@ -53,7 +56,3 @@ def load_csv_download(
         }
     )
     return ledger.table("landing_rows").append(stamped).select(*HELPDESK.landing_names)
-
-
-def _whole_export(ledger: Ledger) -> DataFrame:
-    return source_records(HELPDESK, *ledger.source_tables(HELPDESK)).toDF(*HELPDESK.export_names)

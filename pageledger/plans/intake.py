@@ -15,9 +15,9 @@ from pageledger.sources.helpdesk import HELPDESK
 from pageledger.storage.ledger import Ledger
 from pageledger.workflows.submit import (
     enqueue,
-    reviewed_submissions,
     store_planned_pages,
     store_requests,
+    validated_submissions,
 )
 
 
@@ -36,11 +36,11 @@ def submit_requests(
     interrupted = True
     while interrupted:
         tag = ledger.table("queue_entries").next_tag("submit")
-        interrupted = reviewed_submissions(ledger).has(tag)
+        interrupted = validated_submissions(ledger).has(tag)
         enqueue(ledger, store_requests(ledger, submissions, tag), tag, now)
 
     inbox = submissions.select("request_id").distinct()
-    receipts = reviewed_submissions(ledger).read().join(inbox, "request_id")
+    receipts = validated_submissions(ledger).read().join(inbox, "request_id")
     return receipts.select(
         "request_id", "source", "outcome", "key_field", "total_keys", "total_pages"
     )
@@ -52,8 +52,8 @@ def plan_request_pages(
     """Show the pages that the inbox would be cut into, keys unchanged and in their given order."""
     ledger = Ledger(spark, data_dir, store_dir)
     submissions = ledger.read("submissions").dropDuplicates(["request_id"])
-    reviewed = planning.review_requests(HELPDESK, submissions, ledger.registry())
-    return planning.plan_pages(reviewed).select(
+    validated = planning.validate_requests(HELPDESK, submissions, ledger.registry())
+    return planning.plan_pages(validated).select(
         "request_id",
         "page_no",
         "source",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pageledger.operators.bodies import parse_bodies, with_name_problems
-from pageledger.operators.raw_zone import checksum_verdicts, fingerprinted, raw_objects
+from pageledger.operators.raw_zone import checksum_verdicts, raw_objects, with_fingerprint
 from pageledger.policy import DEFAULT_NOW, RAW_RETENTION
 from pageledger.scratch import spread
 from pageledger.sources.helpdesk import HELPDESK, REQUIRED_NAMES
@@ -15,7 +15,7 @@ from pageledger.storage.ledger import Ledger
 
 def list_raw_objects(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Sum up the raw zone per request. Surplus objects are pages stored under two paths."""
-    objects = raw_objects(fingerprinted(Ledger(spark, data_dir, store_dir).read("raw_pages")))
+    objects = raw_objects(with_fingerprint(Ledger(spark, data_dir, store_dir).read("raw_pages")))
     pages = F.count_distinct("page_no")
     return objects.groupBy("source", "request_id").agg(
         F.count("*").alias("objects"),
@@ -63,5 +63,5 @@ def verify_raw_checksums(
 ) -> DataFrame:
     """Prove the evidence unchanged. An absent object is a loss unless retention explains it."""
     ledger = Ledger(spark, data_dir, store_dir)
-    objects = raw_objects(fingerprinted(ledger.read("raw_pages")))
+    objects = raw_objects(with_fingerprint(ledger.read("raw_pages")))
     return checksum_verdicts(objects, ledger.read("raw_manifest"), now, retention)

@@ -10,7 +10,7 @@ from pageledger.functions.identity import record_key, uri_day
 from pageledger.functions.states import is_unloaded
 from pageledger.functions.times import utc_day
 from pageledger.operators import raw_zone, transitions
-from pageledger.operators.bodies import is_loadable, landing_records
+from pageledger.operators.bodies import is_loadable, landing_records, parse_bodies
 from pageledger.operators.keyed import join_summary, overlay, tally
 from pageledger.operators.landing import PAGE, by_page
 from pageledger.policy import DEFAULT_NOW, LOAD_GRACE, RAW_RETENTION
@@ -23,7 +23,8 @@ from pageledger.workflows.collect import parsed_once, quarantine
 def object_store(ledger: Ledger) -> Table:
     """A raw zone with one row per path, divided by the source and the day that the path names."""
     folders = {"source_name": F.col("source"), "dt": uri_day(F.col("raw_uri"))}
-    return ledger.output("raw_zone", schemas.RAW_PAGES, key=["raw_uri"], folders=folders)
+    schema = schemas.extended(schemas.RAW_PAGES, byte_size=schemas.BIGINT, sha256=schemas.TEXT)
+    return ledger.output("raw_zone", schema, key=["raw_uri"], folders=folders)
 
 
 def stored_body(zone: Table, raw_uri: str) -> bytes | None:
@@ -45,11 +46,11 @@ def land_raw_and_upsert_manifest(
     writes, jobs = ledger.read("raw_pages"), ledger.read("page_jobs")
 
     zone = object_store(ledger)
-    changed = raw_zone.raw_objects(writes).join(zone.read(), ["raw_uri", "written_at"], "left_anti")
-    zone.write(zone.gathered(changed))
+    changed = raw_zone.newer_objects(writes, than=zone.read())
+    zone.write(zone.gathered(raw_zone.with_fingerprint(changed)))
 
     manifest = ledger.table("raw_manifest")
-    entries = raw_zone.manifest_entries(raw_zone.fingerprinted(zone.read()), jobs)
+    entries = raw_zone.manifest_entries(zone.read(), jobs)
     upserted = raw_zone.upsert_manifest(manifest.read(), entries)
     report = ledger.publish("manifest_upserts", raw_zone.patch_record_counts(upserted, jobs))
     manifest.replace(report)
@@ -77,20 +78,37 @@ def replay_raw_zone(spark: SparkSession, data_dir: str, store_dir: str | None =
 
     The landing table holds three ids as doubles, which rounds them above 2**53. The bytes never
     lost those digits, so the replay keeps them exact; it also adds each record's key.
+
+    The whole zone is too large to cache for two writes. One write therefore fills two folders of
+    the new table: ``records``, and ``quarantine`` for the objects that cannot be loaded.
     """
     ledger = Ledger(spark, data_dir, store_dir)
     spec = HELPDESK.exact()
-    with parsed_once(spec, raw_zone.raw_objects(ledger.read("raw_pages"))) as parsed:
-        quarantine(ledger, "replay_quarantine").replace(parsed.where(~is_loadable()))
-        records = landing_records(parsed, F.col("written_at")).select(
-            *spec.landing_names,
-            record_key(*spec.entity_key).alias("record_key"),
+    parsed = parse_bodies(spec, raw_zone.raw_objects(ledger.read("raw_pages")))
+    rejected = F.when(~is_loadable(), F.struct("verdict", "body"))
+    rows = (
+        parsed.where(F.col("verdict") != "empty")
+        .select(
+            F.col("request_id").alias("_request_id"),
+            F.col("page_no").cast("bigint").alias("_page_no"),
+            F.col("raw_uri").alias("_raw_uri"),
+            rejected.alias("rejected"),
+            "records",
+        )
+        .select("*", F.posexplode_outer("records").alias("record_no", "record"))
+        .select(
+            "record.*",
+            record_key(*(f"record.{name}" for name in spec.entity_key)).alias("record_key"),
             "record_no",
             "_request_id",
             "_page_no",
             "_raw_uri",
+            "rejected",
+            F.when(F.col("rejected").isNull(), "records").otherwise("quarantine").alias("holds"),
         )
-        return ledger.publish(f"{spec.landing_table}_replayed", records)
+    )
+    stored = ledger.publish(f"{spec.landing_table}_replayed", rows, split_by=["holds"])
+    return stored.where(F.col("holds") == "records").drop("rejected", "holds")
 
 
 def repair_unloaded_pages(
@@ -157,7 +175,7 @@ def expire_raw_objects(
     writes = zone.read()
     too_old = raw_zone.is_past_retention(now, retention)
 
-    sized = raw_zone.raw_objects(raw_zone.fingerprinted(writes).drop("sha256"))
+    sized = raw_zone.raw_objects(raw_zone.with_fingerprint(writes).drop("body", "sha256"))
     expired = ledger.publish("expired_objects", sized.where(too_old))
     zone.write(zone.gathered(raw_zone.raw_objects(writes.where(~too_old))), replace=True)
 

@@ -65,7 +65,7 @@ def recovery_sweep(
     ledger = Ledger(spark, data_dir, store_dir)
     job_table, queue_table = ledger.table("page_jobs"), ledger.table("queue_entries")
     jobs, entries = job_table.read(), queue_table.read()
-    workers = queue.last_heartbeats(ledger.read("worker_heartbeats"))
+    workers = stage(queue.last_heartbeats(ledger.read("worker_heartbeats")))
 
     action = F.col("action")
     retried = queue.free_stalled_entries(entries, workers, now).where(action == "retried")

@@ -1,5 +1,5 @@
 WITH ${objects},
-${judged},
+${inspected},
 problems AS (
     SELECT raw_uri, written_at, 'missing' AS problem,
         unnest(list_filter(
@@ -22,5 +22,5 @@ problems AS (
 SELECT problem, field_name, count(*) AS records, count(DISTINCT raw_uri) AS objects,
     min(written_at) AS first_seen_at
 FROM problems
-WHERE raw_uri IN (SELECT raw_uri FROM judged WHERE verdict NOT IN ('not_utf8', 'malformed'))
+WHERE raw_uri IN (SELECT raw_uri FROM inspected WHERE verdict NOT IN ('not_utf8', 'malformed'))
 GROUP BY problem, field_name

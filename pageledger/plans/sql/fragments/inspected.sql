@@ -52,7 +52,7 @@ record_faults AS (
     FROM records
     GROUP BY raw_uri, written_at
 ),
-judged AS (
+inspected AS (
     SELECT d.*, coalesce(found, 0)::INTEGER AS found,
         CASE
             WHEN NOT is_utf8 THEN 'not_utf8'

@@ -163,7 +163,5 @@ INCIDENT_THREADS = struct_of(
     updated_by=TEXT,
 )
 
-# Of the storefront's tables, only the columns that its export uses.
+# Of the storefront's customers, only the key by which their orders are collected.
 CUSTOMER = struct_of(c_custkey=BIGINT)
-ORDERS = struct_of(o_orderkey=BIGINT, o_custkey=BIGINT, o_orderstatus=TEXT, o_orderpriority=TEXT)
-LINEITEM = struct_of(l_orderkey=BIGINT, l_partkey=BIGINT, l_linenumber=INT, l_shipdate=LOCAL_TIME)

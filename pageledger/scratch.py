@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-BROADCAST_FILE_BYTES = 4 * 1024 * 1024
+SMALL_FILE_BYTES = 4 * 1024 * 1024
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -44,20 +44,25 @@ def stage(rows: DataFrame) -> DataFrame:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Before costly per-row work, deal a scan of too few files to all cores. Others stay as is."""
+    """Before costly per-row work, deal a scan to all cores if its files are too small to split.
+
+    JSON compresses so well that a few megabytes on disk are a lot of work for one task.
+    Anything larger is left as it is, so this never shuffles much.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if len(rows.inputFiles()) < cores else rows
+    is_cramped = len(rows.inputFiles()) < cores and _files_fit(rows, cores * SMALL_FILE_BYTES)
+    return rows.repartition(cores) if is_cramped else rows
 
 
-def broadcast_if_small(rows: DataFrame, max_bytes: int = BROADCAST_FILE_BYTES) -> DataFrame:
+def broadcast_if_small(rows: DataFrame, max_bytes: int = SMALL_FILE_BYTES) -> DataFrame:
     """Mark a table scan for broadcast if its files are small; otherwise leave it to a shuffle."""
-    total = 0
-    for uri in rows.inputFiles():
-        filesystem, path = _locate(rows.sparkSession, rows.sparkSession._jvm.java.net.URI(uri))
-        total += filesystem.getFileStatus(path).getLen()
-        if total > max_bytes:
-            return rows
-    return F.broadcast(rows)
+    return F.broadcast(rows) if _files_fit(rows, max_bytes) else rows
+
+
+def full_uri(spark: SparkSession, location: str) -> str:
+    """A location with its file system and from the root, as code outside Spark needs it."""
+    filesystem, path = _locate(spark, location)
+    return filesystem.makeQualified(path).toUri().toASCIIString()
 
 
 def exists(spark: SparkSession, location: str) -> bool:
@@ -72,6 +77,16 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in filesystem.globStatus(path) or ())
 
 
+def _files_fit(rows: DataFrame, max_bytes: int) -> bool:
+    spark, total = rows.sparkSession, 0
+    for uri in rows.inputFiles():
+        filesystem, path = _locate(spark, spark._jvm.java.net.URI(uri))
+        total += filesystem.getFileStatus(path).getLen()
+        if total > max_bytes:
+            return False
+    return True
+
+
 def _locate(spark: SparkSession, location):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

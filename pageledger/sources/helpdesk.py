@@ -1,6 +1,6 @@
 """The incident system: one record per incident and conversation thread."""
 
-from pageledger.schemas import BIGINT, BOOLEAN, DOUBLE, INSTANT, TEXT
+from pageledger.schemas import BIGINT, BOOLEAN, DOUBLE, INCIDENT_THREADS, INCIDENTS, INSTANT, TEXT
 from pageledger.sources.spec import Field, Side, SourceSpec
 
 # The fields of the export, in its order: name on the wire, source column, type.
@@ -47,8 +47,8 @@ _THREAD_FIELDS = (
 HELPDESK = SourceSpec(
     name="helpdesk",
     entity="incidents",
-    parent=Side("incidents", "id", _INCIDENT_FIELDS),
-    child=Side("incident_threads", "incident_id", _THREAD_FIELDS),
+    parent=Side("incidents", INCIDENTS, "id", _INCIDENT_FIELDS),
+    child=Side("incident_threads", INCIDENT_THREADS, "incident_id", _THREAD_FIELDS),
     key_lists={"incident_ids": "id", "order_ids": "order_id"},
     entity_key=("id", "threads_id"),
     version="updatedon",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pageledger.functions.identity import page_uri, record_key
 from pageledger.operators.bodies import landing_records, parse_bodies
 from pageledger.operators.lookup import answer_pages
-from pageledger.operators.planning import pending_jobs, plan_pages, review_requests
+from pageledger.operators.planning import pending_jobs, plan_pages, validate_requests
 from pageledger.policy import DEFAULT_NOW
 from pageledger.sources.registry import source_named
 from pageledger.storage.ledger import Ledger
@@ -36,7 +36,7 @@ def read_source(
             "created_at": F.lit(DEFAULT_NOW),
         }
     )
-    pages = plan_pages(review_requests(spec, request))
+    pages = plan_pages(validate_requests(spec, request))
     if page_no is not None:
         pages = pages.where(F.col("page_no") == page_no)
 

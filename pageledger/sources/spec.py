@@ -36,11 +36,12 @@ class Field:
         return self.landed_as or self.type
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Side:
     """A source table, the column in it that holds the parent's id, and what it exports."""
 
     table: str
+    schema: StructType
     parent_id: str
     fields: tuple[Field, ...]
 

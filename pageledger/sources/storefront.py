@@ -1,6 +1,6 @@
 """The order system: one record per order and line, collected by customer."""
 
-from pageledger.schemas import BIGINT, INT, LOCAL_TIME, TEXT
+from pageledger.schemas import BIGINT, INT, LOCAL_TIME, TEXT, struct_of
 from pageledger.sources.spec import Field, Side, SourceSpec
 
 STOREFRONT = SourceSpec(
@@ -8,6 +8,7 @@ STOREFRONT = SourceSpec(
     entity="orders",
     parent=Side(
         "orders",
+        struct_of(o_orderkey=BIGINT, o_custkey=BIGINT, o_orderstatus=TEXT, o_orderpriority=TEXT),
         "o_orderkey",
         (
             Field("o.orderKey", "o_orderkey", BIGINT),
@@ -18,6 +19,7 @@ STOREFRONT = SourceSpec(
     ),
     child=Side(
         "lineitem",
+        struct_of(l_orderkey=BIGINT, l_partkey=BIGINT, l_linenumber=INT, l_shipdate=LOCAL_TIME),
         "l_orderkey",
         (
             Field("l.lineNumber", "l_linenumber", INT),

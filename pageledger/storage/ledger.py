@@ -10,18 +10,16 @@ from pageledger import schemas, scratch
 from pageledger.functions.times import utc_day
 from pageledger.session import apply_preferred_settings
 from pageledger.sources.helpdesk import HELPDESK
+from pageledger.sources.registry import SOURCES
 from pageledger.sources.spec import SourceSpec
 from pageledger.storage.table import PARQUET, FileFormat, Table
 
 SCHEMAS = {
+    **{side.table: side.schema for spec in SOURCES.values() for side in (spec.parent, spec.child)},
     "source_registry": schemas.SOURCE_REGISTRY,
     "submissions": schemas.SUBMISSIONS,
     "job_events": schemas.JOB_EVENTS,
-    "incidents": schemas.INCIDENTS,
-    "incident_threads": schemas.INCIDENT_THREADS,
     "customer": schemas.CUSTOMER,
-    "orders": schemas.ORDERS,
-    "lineitem": schemas.LINEITEM,
     "fetch_requests": schemas.FETCH_REQUESTS,
     "page_jobs": schemas.PAGE_JOBS,
     "queue_entries": schemas.QUEUE_ENTRIES,

@@ -6,12 +6,12 @@ late, so alerts are derived from state that can still change, and a late event w
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pageledger.functions.states import is_event
-from pageledger.functions.times import plus, seconds_between, slot_start
-from pageledger.operators.events import EVENT_ORDER
+from pageledger.functions.times import seconds_between
+from pageledger.operators import deadlines
 from pageledger.operators.keyed import join_summary
 from pageledger.operators.landing import PAGE
 from pageledger.policy import DEFAULT_NOW, LEASE, LOAD_GRACE, MAX_ATTEMPTS
@@ -20,7 +20,6 @@ from pageledger.storage.ledger import Ledger
 from pageledger.storage.table import Table
 from pageledger.streaming.runner import CATCH_UP, Pace, Stream
 
-_SLOT = ["job_id", "slot"]
 _NOTICE = struct_of(
     request_id=TEXT, total_pages=INT, completed_at=INSTANT, turnaround_seconds=DOUBLE
 )
@@ -36,39 +35,12 @@ def stream_silent_gaps(
 ) -> DataFrame:
     """Alert on each raw write that no load follows within ``grace``, as ``silent_gaps``."""
     stream = Stream(Ledger(spark, data_dir, store_dir), "silent_gaps", pace)
-    events = stream.read("job_events").where(is_event("raw_written", "loaded"))
-    ahead, loaded_at = F.col("ahead"), F.when(is_event("loaded"), F.col("event_at"))
-    wait = F.struct(
-        "event_id",
-        *PAGE,
-        F.col("event_at").alias("raw_written_at"),
-        plus("event_at", grace).alias("due_at"),
+    slotted = stream.closing(deadlines.in_slots(stream.read("job_events"), grace), "slot")
+    return stream.publish(
+        deadlines.unanswered_writes(slotted, grace),
+        deadlines.SLOT,
+        lambda slots: deadlines.overdue_writes(slots, pace.clock(now)),
     )
-    slots = (
-        _in_slots(events, grace)
-        .where(is_event("loaded") | ~ahead)
-        .groupBy(*_SLOT)
-        .agg(
-            F.collect_set(F.when(is_event("raw_written"), wait)).alias("waits"),
-            F.max(F.when(~ahead, loaded_at)).alias("last_load"),
-            F.min(F.when(ahead, loaded_at)).alias("next_load"),
-        )
-    )
-
-    def unanswered(each: Column) -> Column:
-        in_this_slot = F.col("last_load") >= each["raw_written_at"]
-        in_next_slot = F.col("next_load") <= each["due_at"]
-        return ~(in_this_slot | in_next_slot).eqNullSafe(True)
-
-    def overdue(state: DataFrame) -> DataFrame:
-        return (
-            state.select("job_id", F.inline("waits"))
-            .where(F.col("due_at") < pace.clock(now))
-            .select("event_id", "job_id", *PAGE, "raw_written_at", "due_at")
-        )
-
-    open_waits = slots.select(*_SLOT, F.filter("waits", unanswered).alias("waits"))
-    return stream.publish(open_waits, _SLOT, overdue)
 
 
 def stream_lease_expiry(
@@ -80,49 +52,13 @@ def stream_lease_expiry(
     lease: timedelta = LEASE,
     max_attempts: int = MAX_ATTEMPTS,
 ) -> DataFrame:
-    """Order a requeue or a dead letter for each lease that runs out, as ``lease_expiries``.
-
-    A load, a release or another claim ends a lease early. Within a slot as long as the lease, only
-    the last of these events can therefore be a claim that expires.
-    """
+    """Order a requeue or a dead letter for each lease that runs out, as ``lease_expiries``."""
     stream = Stream(Ledger(spark, data_dir, store_dir), "lease_expiries", pace)
-    events = stream.read("job_events").where(is_event("claimed", "loaded", "released"))
-    ahead, is_claim = F.col("ahead"), is_event("claimed")
-    slots = (
-        _in_slots(events, lease)
-        .groupBy(*_SLOT)
-        .agg(
-            F.size(F.collect_set(F.when(is_claim & ~ahead, F.col("event_id")))).alias("claims"),
-            F.max(F.when(~ahead, F.struct(*EVENT_ORDER, is_claim.alias("is_claim")))).alias("last"),
-            F.min(F.when(ahead, F.col("event_at"))).alias("next_at"),
-        )
-    )
-
-    def expiries(state: DataFrame) -> DataFrame:
-        expired_at = plus("last.event_at", lease)
-        ended_early = (F.col("next_at") <= expired_at).eqNullSafe(True)
-        attempt = F.sum("claims").over(Window.partitionBy("job_id").orderBy("slot"))
-        action = F.when(F.col("attempt") >= max_attempts, "dead").otherwise("requeue")
-        return (
-            state.where(F.col("claims") > 0)
-            .withColumn("attempt", attempt.cast("int"))
-            .where(F.col("last.is_claim") & ~ended_early & (expired_at < pace.clock(now)))
-            .withColumns({"expired_at": expired_at, "action": action})
-            .select("last.event_id", "job_id", "attempt", "expired_at", "action")
-        )
-
-    return stream.publish(slots, _SLOT, expiries)
-
-
-def _in_slots(events: DataFrame, span: timedelta) -> DataFrame:
-    """Each event in its own time ``slot``, and once more as ``ahead`` in the slot before.
-
-    A slot then sees all that happens within ``span`` of its own events, and a job's history is
-    spread over many small groups however long it grows.
-    """
-    own = slot_start("event_at", span)
-    return events.withColumn("ahead", F.explode(F.lit([False, True]))).withColumn(
-        "slot", F.when(F.col("ahead"), plus(own, -span)).otherwise(own)
+    slotted = stream.closing(deadlines.in_slots(stream.read("job_events"), lease), "slot")
+    return stream.publish(
+        deadlines.lease_slots(slotted),
+        deadlines.SLOT,
+        lambda slots: deadlines.expired_leases(slots, pace.clock(now), lease, max_attempts),
     )
 
 

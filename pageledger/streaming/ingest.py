@@ -10,7 +10,7 @@ from pageledger.operators.bodies import is_loadable, landing_records
 from pageledger.operators.current import improvements
 from pageledger.operators.landing import PAGE
 from pageledger.operators.planning import payload_size
-from pageledger.operators.raw_zone import fingerprinted
+from pageledger.operators.raw_zone import with_fingerprint
 from pageledger.policy import DEFAULT_NOW
 from pageledger.schemas import INSTANT, INT, TEXT, extended, struct_of
 from pageledger.sources.helpdesk import HELPDESK
@@ -88,14 +88,14 @@ def stream_dedupe_pages(
     Only fingerprints enter the state, kept per page and hour so that no set grows without bound.
     """
     stream = Stream(Ledger(spark, data_dir, store_dir), "dedupe_pages", pace)
-    write = F.struct("written_at", "raw_uri", "byte_size", "sha256")
+    timed = with_fingerprint(stream.read("raw_pages")).withColumn(
+        "hour", slot_start("written_at", HOUR)
+    )
+    writes = F.collect_set(F.struct("written_at", "raw_uri", "byte_size", "sha256"))
     hourly = (
-        fingerprinted(stream.read("raw_pages"))
-        .groupBy(*PAGE, slot_start("written_at", HOUR).alias("hour"))
-        .agg(F.collect_set(write).alias("writes"))
-        .select(
-            *PAGE, "hour", F.array_max("writes").alias("last"), F.size("writes").alias("writes")
-        )
+        stream.closing(timed.drop("body"), "hour")
+        .groupBy(*PAGE, "hour")
+        .agg(F.array_max(writes).alias("last"), F.size(writes).alias("writes"))
     )
     return (
         stream.mirror(hourly, [*PAGE, "hour"])

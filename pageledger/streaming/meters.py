@@ -29,14 +29,11 @@ def stream_call_rate(
     ledger = Ledger(spark, data_dir, store_dir)
     stream = Stream(ledger, "call_rate", pace)
     minute = ["source", "window_start"]
+    claims = stream.read("job_events").where(is_event("claimed"))
+    timed = claims.withColumn("window_start", slot_start("event_at", MINUTE))
     blocks = (
-        stream.read("job_events")
-        .where(is_event("claimed"))
-        .groupBy(
-            "source",
-            slot_start("event_at", MINUTE).alias("window_start"),
-            F.shiftright("event_id", _ID_BLOCK_BITS).alias("block"),
-        )
+        stream.closing(timed, "window_start")
+        .groupBy(*minute, F.shiftright("event_id", _ID_BLOCK_BITS).alias("block"))
         .agg(F.size(F.collect_set("event_id")).alias("calls"))
     )
     counts = stream.mirror(blocks, [*minute, "block"]).read()
@@ -90,9 +87,10 @@ def stream_worker_sessions(
     such slots, and sessions are stitched from them and not from single heartbeats.
     """
     stream = Stream(Ledger(spark, data_dir, store_dir), "worker_sessions", pace)
+    beats = stream.read("worker_heartbeats").withColumn("slot", slot_start("beat_at", timeout))
     slots = (
-        stream.read("worker_heartbeats")
-        .groupBy("worker_id", slot_start("beat_at", timeout).alias("slot"))
+        stream.closing(beats, "slot")
+        .groupBy("worker_id", "slot")
         .agg(
             F.min("beat_at").alias("first_beat"),
             plus(F.max("beat_at"), timeout).alias("alive_until"),

@@ -18,10 +18,13 @@ class Pace:
         interval: The time between batches, such as ``"30 seconds"``, for a job that runs until it
             is stopped. Without it, the job takes in what has arrived and returns.
         max_batch_bytes: How much input one batch may take; it always takes at least one file.
+        max_lateness: Lets jobs that work in time slots forget those this far behind the newest,
+            such as ``"7 days"``, and ignore rows for them. Without it, no row is ever too late.
     """
 
     interval: str | None = None
     max_batch_bytes: int = 256 * 1024**3
+    max_lateness: str | None = None
 
     def clock(self, now: datetime) -> datetime:
         """The present for a batch: ``now`` when catching up, the wall clock when running on."""
@@ -46,6 +49,11 @@ class Stream:
         reader = self.ledger.spark.readStream.schema(SCHEMAS[table])
         return reader.option("maxBytesPerTrigger", self.pace.max_batch_bytes).parquet(pattern)
 
+    def closing(self, rows: DataFrame, slot: str) -> DataFrame:
+        """Rows to be grouped by the time column ``slot``, under a watermark if the pace has one."""
+        lateness = self.pace.max_lateness
+        return rows.withWatermark(slot, lateness) if lateness else rows
+
     def run(self, rows: DataFrame, handle: Callable[[DataFrame, str], object]) -> None:
         """Call ``handle`` with each batch of new or changed rows and a tag for its writes.
 

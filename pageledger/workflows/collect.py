@@ -14,15 +14,10 @@ from pyspark.sql import functions as F
 from pageledger import schemas
 from pageledger.functions.identity import page_uri
 from pageledger.operators import transitions
-from pageledger.operators.bodies import (
-    is_loadable,
-    landing_records,
-    parse_bodies,
-    parse_own_bodies,
-)
+from pageledger.operators.bodies import is_loadable, landing_records, parse_bodies, parse_own_bodies
 from pageledger.operators.kill_switch import of_running_sources
 from pageledger.operators.lookup import answer_pages
-from pageledger.operators.raw_zone import fingerprinted, manifest_entries
+from pageledger.operators.raw_zone import manifest_entries, with_fingerprint
 from pageledger.scratch import spread
 from pageledger.sources.helpdesk import HELPDESK
 from pageledger.sources.spec import SourceSpec
@@ -71,7 +66,7 @@ def land_and_load(
     manifest = ledger.table("raw_manifest")
 
     objects = ledger.table("raw_pages").append(answers, tag)
-    listed = manifest.upsert(manifest_entries(fingerprinted(objects), claimed), f"{tag}.landed")
+    listed = manifest.upsert(manifest_entries(with_fingerprint(objects), claimed), f"{tag}.landed")
     written = claimed.withColumn("raw_written_at", F.lit(now))
     landed = ledger.table("page_jobs").upsert(written, f"{tag}.landed")
 

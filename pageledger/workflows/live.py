@@ -10,6 +10,7 @@ from pageledger.operators import transitions
 from pageledger.operators.bodies import is_loadable, parse_bodies
 from pageledger.operators.keyed import overlay, update
 from pageledger.operators.planning import payload_verdict
+from pageledger.scratch import full_uri
 from pageledger.sources.endpoint import Endpoint, StoredSwitch
 from pageledger.sources.live import CALLS, call_source
 from pageledger.sources.spec import SourceSpec
@@ -38,7 +39,7 @@ def fetch_claimed(
     Returns the jobs as they must be stored next, with ``tries`` and ``outcome``: loaded, paused,
     refused, failed or unloadable. An unloadable answer is kept as evidence all the same.
     """
-    switch = StoredSwitch(ledger.table("source_registry").path)
+    switch = StoredSwitch(full_uri(ledger.spark, ledger.table("source_registry").path))
     acceptable = claimed.where(payload_verdict(spec) == "ok")
     calls = ledger.output("live_calls", CALLS).append(
         call_source(acceptable, ledger.registry(), endpoint, switch), tag
@@ -54,10 +55,10 @@ def fetch_claimed(
         .when(is_loadable(), "loaded")
         .otherwise("unloadable")
     )
-    judged = parse_bodies(spec, calls).select("job_id", "outcome", "tries", "error", "verdict")
+    inspected = parse_bodies(spec, calls).select("job_id", "outcome", "tries", "error", "verdict")
     jobs = (
         overlay(claimed.withColumn("records", F.lit(None).cast("int")), loaded, ["job_id"])
-        .join(judged, "job_id", "left")
+        .join(inspected, "job_id", "left")
         .withColumns({"outcome": outcome, "tries": F.zeroifnull("tries")})
     )
     return _settled(spec, jobs, now).select(*claimed.columns, "outcome", "tries")

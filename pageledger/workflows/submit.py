@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from pageledger.operators.planning import is_accepted, pending_jobs, plan_pages, review_requests
+from pageledger.operators.planning import is_accepted, pending_jobs, plan_pages, validate_requests
 from pageledger.operators.queue import new_entries
 from pageledger.schemas import BIGINT, INT, SUBMISSIONS, TEXT, extended
 from pageledger.sources.helpdesk import HELPDESK
 from pageledger.storage.ledger import Ledger
 from pageledger.storage.table import Table
 
-_REVIEWED = extended(
+_VALIDATED = extended(
     SUBMISSIONS,
     outcome=TEXT,
     key_field=TEXT,
@@ -24,10 +24,10 @@ _REVIEWED = extended(
 )
 
 
-def reviewed_submissions(ledger: Ledger) -> Table:
+def validated_submissions(ledger: Ledger) -> Table:
     """Every submission with the decision on it. Rejected ones lie apart, with their ``outcome``."""
     decision = F.when(is_accepted(), "accepted").otherwise("rejected")
-    return ledger.output("reviewed_submissions", _REVIEWED, folders={"decision": decision})
+    return ledger.output("validated_submissions", _VALIDATED, folders={"decision": decision})
 
 
 def store_requests(ledger: Ledger, submissions: DataFrame, tag: str) -> DataFrame:
@@ -36,12 +36,12 @@ def store_requests(ledger: Ledger, submissions: DataFrame, tag: str) -> DataFram
     The decision is stored first, with the keys and the cap, so a request is planned the same way
     even if the registry changes before a restart.
     """
-    decisions, requests = reviewed_submissions(ledger), ledger.table("fetch_requests")
+    decisions, requests = validated_submissions(ledger), ledger.table("fetch_requests")
     unseen = submissions.dropDuplicates(["request_id"]).join(decisions.read(), "request_id", "anti")
-    reviewed = decisions.append(review_requests(HELPDESK, unseen, ledger.registry()), tag)
+    validated = decisions.append(validate_requests(HELPDESK, unseen, ledger.registry()), tag)
 
     opened = (
-        reviewed.where(is_accepted())
+        validated.where(is_accepted())
         .join(requests.read(requests.version_before(tag)), "request_id", "anti")
         .withColumns({"status": F.lit("open"), "created_at": F.col("received_at")})
     )

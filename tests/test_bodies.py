@@ -1,4 +1,4 @@
-"""Judging and parsing raw bodies. All bodies here, the damaged ones included, are made up."""
+"""Inspecting and parsing raw bodies. All bodies here, the damaged ones included, are made up."""
 
 from datetime import UTC, datetime
 

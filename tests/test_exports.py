@@ -6,6 +6,8 @@ from itertools import product
 import pytest
 
 from pageledger.plans import exports
+from pageledger.scratch import new_folder
+from pageledger.sources.csv_download import write_download
 from pageledger.sources.helpdesk import HELPDESK
 from pageledger.storage.ledger import Ledger
 from tests.compare import values
@@ -30,7 +32,13 @@ PIECES = [
 TEXTS = [None, "null", "\\N", "x" * 20_000, *map("".join, product(PIECES, repeat=3))]
 
 
-@pytest.mark.parametrize("job", [exports.export_incident_threads, exports.load_csv_download])
+def through_csv_files(spark, data_dir: str):
+    download_dir = new_folder(spark, "download")
+    write_download(exports.whole_export(Ledger(spark, data_dir)), download_dir)
+    return exports.load_csv_files(spark, data_dir, download_dir=download_dir)
+
+
+@pytest.mark.parametrize("job", [exports.export_incident_threads, through_csv_files])
 def test_any_text_survives_in_any_column(spark, export, job):
     ids = list(dict.fromkeys(TEXTS[1:]))
     data_dir = export(
@@ -74,7 +82,7 @@ def test_files_with_wrong_headers_are_refused_and_the_rest_loaded(
             writer.writerow({"id": name, "agingScore": 3})
 
     data_dir = export()
-    loaded = exports.load_csv_download(spark, data_dir, store, download_dir=str(download))
+    loaded = exports.load_csv_files(spark, data_dir, store, download_dir=str(download))
     assert values(loaded, "id", "agingscore") == [("good one", 3), ("reordered", 3)]
     files = values(Ledger(spark, data_dir, store).read("landing_rows"), "_raw_uri")
     assert [file.rsplit("/", 1)[1] for file in files] == ["good%20one.csv", "reordered.csv"]

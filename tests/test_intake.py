@@ -7,7 +7,7 @@ import pytest
 from pageledger.plans import intake
 from pageledger.plans.audits import queue_consistency_audit, stored_plan_audit
 from pageledger.storage.ledger import Ledger
-from pageledger.workflows.submit import reviewed_submissions
+from pageledger.workflows.submit import validated_submissions
 from tests.compare import values
 from tests.tables import ago, deliver, entry, incident, landed, source, submission, threads
 
@@ -63,7 +63,7 @@ def test_submitting_stores_requests_jobs_and_entries_once(spark, inbox, store):
             ({"order_ids": ["O"]}, 0),
         ]
         assert values(ledger.read("queue_entries"), "entry_id") == [41, 42, 43, 44]
-        rejected = reviewed_submissions(ledger).read(decision="rejected")
+        rejected = validated_submissions(ledger).read(decision="rejected")
         assert values(rejected, "request_id", "outcome") == [
             ("lost", "unknown_source"),
             ("nameless", "unknown_source"),
@@ -83,7 +83,7 @@ def test_a_stopped_submit_is_completed_along_with_newer_arrivals(
     deliver(inbox, "submissions", [submission("later", incident_ids=["B"]), submission("blank")])
     intake.submit_requests(spark, inbox, store)
     assert values(ledger.read("page_jobs"), "request_id") == ["good", "good", "later", "waits"]
-    assert reviewed_submissions(ledger).read(decision="rejected").count() == 4
+    assert validated_submissions(ledger).read(decision="rejected").count() == 4
     assert queue_consistency_audit(spark, inbox, store).isEmpty()
     assert stored_plan_audit(spark, inbox, store).isEmpty()
 

@@ -45,12 +45,12 @@ def test_suggestions_are_mostly_right_whatever_the_case_and_label(
     spark, export, store, published_json, sample_dir, incidents
 ):
     suggested = dict(values(suggest_issue_from_subject(spark, sample_dir, store)))
-    judged = [
+    hits = [
         suggested[i["id"]] == i["issue_id"]
         for i in incidents
         if i["id"] in suggested and None not in (i["subject"], i["issue_id"])
     ]
-    accuracy = sum(judged) / len(judged)
+    accuracy = sum(hits) / len(hits)
     assert accuracy >= 0.7
     assert published_json("issue_model_quality")[0]["accuracy"] == pytest.approx(accuracy)
 

@@ -53,8 +53,11 @@ def test_a_replay_replaces_the_one_before(spark, export, store, published):
     deliver(data_dir, "raw_pages", [raw_write("j", TWO, written_at=NOW)])
     raw_zone.replay_raw_zone(spark, data_dir, store)
     replayed = published("helpdesk_raw_incidents_replayed")
-    assert values(replayed, "record_no", "record_key") == [(0, "A::none"), (1, "B::none")]
-    assert values(published("replay_quarantine"), "verdict") == ["bad_value"]
+    assert values(replayed, "holds", "record_no", "record_key", "rejected.verdict") == [
+        ("quarantine", None, "none", "bad_value"),
+        ("records", 0, "A::none", None),
+        ("records", 1, "B::none", None),
+    ]
 
 
 def test_a_stopped_repair_neither_hides_the_gap_nor_loads_twice(

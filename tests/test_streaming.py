@@ -87,6 +87,18 @@ def test_a_late_heartbeat_joins_two_sessions(spark, export, store):
     assert values(meters.stream_worker_sessions(spark, data_dir, store), "beats") == [3]
 
 
+@pytest.mark.parametrize(("max_lateness", "old_calls"), [(None, 2), ("1 hour", 1)])
+def test_rows_are_too_late_only_on_request(spark, export, store, max_lateness, old_calls):
+    pace = Pace(max_lateness=max_lateness)
+    first = [event(1, "a", "claimed", ago(days=1)), event(2, "b", "claimed", ago())]
+    data_dir = export(job_events=first)
+    meters.stream_call_rate(spark, data_dir, store, pace=pace)
+    late = [event(3, "c", "claimed", ago(days=1)), event(4, "d", "claimed", ago())]
+    deliver(data_dir, "job_events", late)
+    rates = meters.stream_call_rate(spark, data_dir, store, pace=pace)
+    assert values(rates, "window_start", "calls") == [(ago(days=1), old_calls), (ago(), 2)]
+
+
 def test_a_stop_between_landing_and_quarantine_repeats_nothing(spark, export, store, stopped_at):
     # The second body is made up to be unloadable.
     data_dir = export(raw_pages=[raw_write("good", body({"id": "A"})), raw_write("bad", b"<html>")])
