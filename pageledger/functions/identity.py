@@ -7,7 +7,7 @@ from pageledger.functions.times import utc_day
 
 # Where a page's bytes live: source, request day, request and page number.
 RAW_URI_FORMAT = "raw/source=%s/dt=%s/request=%s/page=%05d.json"
-RAW_URI_DAY = r"/dt=(\d{4}-\d{2}-\d{2})/"
+RAW_URI_PATTERN = r"raw/source=([^/]*)/dt=([^/]*)/request=([^/]*)/page=(\d+)\.json"
 
 
 def derived_id(*parts: Column | str) -> Column:
@@ -29,7 +29,7 @@ def part_uri(raw_uri: Column, part: Column) -> Column:
 
 def uri_day(raw_uri: Column) -> Column:
     """The day that a raw path names, or null if it names none."""
-    return F.regexp_extract(raw_uri, RAW_URI_DAY, 1).try_cast("date")
+    return F.regexp_extract(raw_uri, RAW_URI_PATTERN, 2).try_cast("date")
 
 
 def record_key(parent_id: str, child_id: str) -> Column:

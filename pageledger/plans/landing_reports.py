@@ -31,10 +31,13 @@ def open_incident_backlog(
 
 
 def explosion_factor_by_request(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, request_id: str | None = None
 ) -> DataFrame:
-    """Show rows per incident for each request. A factor near 1 means that threads were lost."""
-    figures = request_figures(HELPDESK, Ledger(spark, data_dir, store_dir).read("landing_rows"))
+    """Show rows per incident for every request, or the one given. Near 1, threads were lost."""
+    landing = Ledger(spark, data_dir, store_dir).read("landing_rows")
+    if request_id is not None:
+        landing = landing.where(F.col("_request_id") == request_id)
+    figures = request_figures(HELPDESK, landing)
     landed_factor = F.col("landed_rows") / F.col("parents")
     low, high = PLAUSIBLE_THREAD_FACTOR
     return figures.select(

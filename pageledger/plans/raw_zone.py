@@ -15,8 +15,9 @@ from pageledger.operators.keyed import join_summary, overlay, tally
 from pageledger.operators.landing import PAGE, by_page
 from pageledger.policy import DEFAULT_NOW, LOAD_GRACE, RAW_RETENTION
 from pageledger.sources.helpdesk import HELPDESK
+from pageledger.sources.raw_files import read_raw_files
 from pageledger.storage.ledger import Ledger
-from pageledger.storage.table import Table
+from pageledger.storage.table import PARQUET_BODIES, Table
 from pageledger.workflows.collect import parsed_once, quarantine
 
 
@@ -24,7 +25,9 @@ def object_store(ledger: Ledger) -> Table:
     """A raw zone with one row per path, divided by the source and the day that the path names."""
     folders = {"source_name": F.col("source"), "dt": uri_day(F.col("raw_uri"))}
     schema = schemas.extended(schemas.RAW_PAGES, byte_size=schemas.BIGINT, sha256=schemas.TEXT)
-    return ledger.output("raw_zone", schema, key=["raw_uri"], folders=folders)
+    return ledger.output(
+        "raw_zone", schema, key=["raw_uri"], folders=folders, file_format=PARQUET_BODIES
+    )
 
 
 def stored_body(zone: Table, raw_uri: str) -> bytes | None:
@@ -34,6 +37,15 @@ def stored_body(zone: Table, raw_uri: str) -> bytes | None:
     return bytes(found.body) if found else None
 
 
+def import_raw_files(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, files_dir: str
+) -> DataFrame:
+    """Take over pages that are stored as one file each, and list those that were new."""
+    zone = Ledger(spark, data_dir, store_dir).table("raw_pages")
+    new = raw_zone.newer_objects(read_raw_files(spark, files_dir), than=zone.read())
+    return raw_zone.with_fingerprint(zone.append(zone.gathered(new))).drop("body", "content_type")
+
+
 def land_raw_and_upsert_manifest(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pageledger.functions.identity import derived_id
 from pageledger.functions.states import is_stalled_worker, is_stuck
 from pageledger.operators import dead_letters, kill_switch, queue, transitions
 from pageledger.operators.keyed import overlay, stack, tally
@@ -12,6 +13,7 @@ from pageledger.policy import DEFAULT_NOW, MAX_ATTEMPTS, WORKERS_PER_SOURCE
 from pageledger.scratch import stage
 from pageledger.sources.helpdesk import HELPDESK
 from pageledger.storage.ledger import Ledger
+from pageledger.workflows.submit import store_planned_pages
 
 
 def claim_pending_pages(
@@ -20,13 +22,18 @@ def claim_pending_pages(
     store_dir: str | None = None,
     now: datetime = DEFAULT_NOW,
     workers: int = WORKERS_PER_SOURCE,
+    apply: bool = False,
 ) -> DataFrame:
-    """Decide which pending pages get a worker in the next minute, and why the others do not."""
+    """Decide which pending pages get a worker in the next minute, and why the others do not.
+
+    With ``apply``, the claims are stored.
+    """
     ledger = Ledger(spark, data_dir, store_dir)
-    decided = transitions.claim_within_rate(
-        ledger.read("page_jobs").drop("page_payload", "last_error"), ledger.registry(), now, workers
-    )
+    job_table = ledger.table("page_jobs")
+    decided = transitions.claim_within_rate(job_table.read(), ledger.registry(), now, workers)
     claimed = F.col("action") == "claimed"
+    if apply:
+        job_table.upsert(decided.where(claimed))
     return decided.select(
         "job_id",
         "action",
@@ -38,14 +45,23 @@ def claim_pending_pages(
 
 
 def retry_stalled_entries(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, now: datetime = DEFAULT_NOW
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    now: datetime = DEFAULT_NOW,
+    apply: bool = False,
 ) -> DataFrame:
-    """Show which queue entries are freed from silent workers, and which have no worker at all."""
+    """Show which queue entries are freed from silent workers, and which have no worker at all.
+
+    With ``apply``, the freed entries are stored.
+    """
     ledger = Ledger(spark, data_dir, store_dir)
+    queue_table = ledger.table("queue_entries")
     workers = queue.last_heartbeats(ledger.read("worker_heartbeats"))
-    return queue.free_stalled_entries(ledger.read("queue_entries"), workers, now).select(
-        "entry_id", "action", "status", "attempts", "last_heartbeat"
-    )
+    held = queue.free_stalled_entries(queue_table.read(), workers, now)
+    if apply:
+        queue_table.upsert(held.where(F.col("action") == "retried"))
+    return held.select("entry_id", "action", "status", "attempts", "last_heartbeat")
 
 
 def recovery_sweep(
@@ -197,8 +213,20 @@ def hold_poisoned_pages(
 
 
 def redrive_dead_pages(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    now: datetime = DEFAULT_NOW,
+    apply: bool = False,
 ) -> DataFrame:
-    """Plan fresh pages for the keys of dead pages that are still not collected."""
-    jobs = Ledger(spark, data_dir, store_dir).read("page_jobs")
-    return dead_letters.redrive_pages(HELPDESK, jobs)
+    """Plan fresh pages for the keys of dead pages that are still not collected.
+
+    With ``apply``, they are stored as pending jobs, in one request per source and list.
+    """
+    ledger = Ledger(spark, data_dir, store_dir)
+    pages = dead_letters.redrive_pages(HELPDESK, ledger.read("page_jobs"))
+    if apply:
+        tag = f"redrive{int(now.timestamp())}"
+        request_id = derived_id(F.lit(tag), "source", "key_field")
+        store_planned_pages(ledger, pages.withColumn("request_id", request_id), tag, now)
+    return pages

@@ -12,7 +12,7 @@ from pageledger.session import apply_preferred_settings
 from pageledger.sources.helpdesk import HELPDESK
 from pageledger.sources.registry import SOURCES
 from pageledger.sources.spec import SourceSpec
-from pageledger.storage.table import PARQUET, FileFormat, Table
+from pageledger.storage.table import PARQUET, PARQUET_BODIES, FileFormat, Table
 
 SCHEMAS = {
     **{side.table: side.schema for spec in SOURCES.values() for side in (spec.parent, spec.child)},
@@ -96,8 +96,11 @@ class Ledger:
             base = None
         if name == "landing_rows":
             return self._landing(HELPDESK, base)
-        folders = _raw_write_folders() if name == "raw_pages" else {}
-        return self.output(name, SCHEMAS[name], key=_KEYS.get(name, ()), folders=folders, base=base)
+        if name == "raw_pages":
+            layout = {"folders": _raw_write_folders(), "file_format": PARQUET_BODIES}
+        else:
+            layout = {"key": _KEYS.get(name, ())}
+        return self.output(name, SCHEMAS[name], base=base, **layout)
 
     def read(self, name: str) -> DataFrame:
         """The present rows of one of the service's tables."""

@@ -37,6 +37,11 @@ class FileFormat:
 
 
 PARQUET = FileFormat("parquet")
+# For rows that hold whole bodies. These shrink twentyfold on disk and are read thousands at a time,
+# so a row group of the usual size would not fit in a reader's memory.
+PARQUET_BODIES = FileFormat(
+    "parquet", {"parquet.block.size": str(8 * 1024**2), "parquet.page.size.row.check.min": "1"}
+)
 JSON_LINES = FileFormat(
     "json", json_text.WRITE_OPTIONS, {**json_text.READ_OPTIONS, "mode": "FAILFAST"}
 )
@@ -82,11 +87,15 @@ class Table:
         parts = (_COMMIT.fullmatch(marker).groups() for marker in markers)
         return [Commit(path, int(no), kind == "replace", tag) for path, no, kind, tag in parts]
 
-    def superseded(self) -> list[Commit]:
-        """The commits that only reads of earlier versions still need."""
+    def superseded_files(self) -> list[str]:
+        """The data files that only earlier versions, or a job that is not yet finished, need.
+
+        The success markers are not among them: they record which tags have been written.
+        """
         commits = self.commits()
         whole, _ = _in_force(commits)
-        return commits[: commits.index(whole)] if whole else []
+        superseded = commits[: commits.index(whole)] if whole else []
+        return self._scan(superseded, {}).inputFiles() if superseded else []
 
     def has(self, tag: str) -> bool:
         """Whether a write with this tag has finished."""

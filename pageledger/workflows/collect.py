@@ -22,7 +22,7 @@ from pageledger.scratch import spread
 from pageledger.sources.helpdesk import HELPDESK
 from pageledger.sources.spec import SourceSpec
 from pageledger.storage.ledger import Ledger
-from pageledger.storage.table import Table
+from pageledger.storage.table import PARQUET_BODIES, Table
 from pageledger.workflows.submit import store_requests
 
 
@@ -38,7 +38,8 @@ def parsed_once(spec: SourceSpec, objects: DataFrame) -> Iterator[DataFrame]:
 
 def quarantine(ledger: Ledger, name: str) -> Table:
     """A table for raw objects that cannot be loaded, each with its ``verdict``."""
-    return ledger.output(name, schemas.extended(schemas.RAW_PAGES, verdict=schemas.TEXT))
+    schema = schemas.extended(schemas.RAW_PAGES, verdict=schemas.TEXT)
+    return ledger.output(name, schema, file_format=PARQUET_BODIES)
 
 
 def claim_pages(

@@ -47,6 +47,22 @@ def test_loading_twice_appends_once_and_quarantines_the_rest(spark, export, stor
     assert values(appended, "ingested_day") == [date(2025, 4, 15)] * 2
 
 
+def test_page_files_are_imported_once_and_can_then_be_loaded(spark, export, store, tmp_path):
+    bucket = tmp_path / "bucket"
+    for name, content in ((uri("j"), TWO), (uri("odd"), b"\xff"), ("raw/page=notes.json", b"{}")):
+        (bucket / name).parent.mkdir(parents=True, exist_ok=True)
+        (bucket / name).write_bytes(content)
+
+    on_store = (spark, export(), store)
+    imported = raw_zone.import_raw_files(*on_store, files_dir=str(bucket))
+    assert values(imported, "raw_uri", "source", "request_id", "page_no", "byte_size") == [
+        (uri("j"), "helpdesk", "request-j", 0, len(TWO)),
+        (uri("odd"), "helpdesk", "request-odd", 0, 1),
+    ]
+    assert raw_zone.import_raw_files(*on_store, files_dir=str(bucket)).isEmpty()
+    assert values(raw_zone.load_raw_zone(*on_store), "id") == ["A", "B"]
+
+
 def test_a_replay_replaces_the_one_before(spark, export, store, published):
     data_dir = export(raw_pages=[raw_write("j", ONE), raw_write("odd", body({"id": 1}))])
     raw_zone.replay_raw_zone(spark, data_dir, store)

@@ -146,3 +146,21 @@ def test_held_pages_are_stored_apart_from_runnable_ones(spark, export, store, pu
         ("runnable", "keyless"),
         ("runnable", "safe"),
     ]
+
+
+def test_decisions_are_stored_only_on_request(spark, export, store):
+    data_dir = export(
+        page_jobs=[job("waiting"), job("died", "dead", ["B"])],
+        queue_entries=[entry(1, "waiting", "doing", worker_id=1)],
+        worker_heartbeats=[{"worker_id": 1, "beat_at": ago(hours=1)}],
+    )
+    ledger = Ledger(spark, data_dir, store)
+    for apply, job_statuses, entry_status in (
+        (False, ["dead", "pending"], "doing"),
+        (True, ["dead", "in_progress", "pending"], "todo"),
+    ):
+        recovery.claim_pending_pages(spark, data_dir, store, apply=apply)
+        recovery.retry_stalled_entries(spark, data_dir, store, apply=apply)
+        recovery.redrive_dead_pages(spark, data_dir, store, apply=apply)
+        assert values(ledger.read("page_jobs"), "status") == job_statuses
+        assert values(ledger.read("queue_entries"), "status") == [entry_status]

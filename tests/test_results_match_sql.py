@@ -1,5 +1,7 @@
 """Every job that has a SQL statement of its result must agree with it, on tame and wild tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from pageledger.catalog import jobs, result_statements
@@ -9,13 +11,32 @@ JOBS = jobs()
 STATEMENTS = result_statements()
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "messy_dir"])
+@pytest.fixture(scope="module")
+def results(request, spark, sample_dir, messy_dir, tmp_path_factory):
+    """The results of all selected cases, computed side by side: one small job leaves cores idle."""
+    folders = {"sample": sample_dir, "messy": messy_dir}
+    stores = tmp_path_factory.mktemp("stores")
+
+    def run(name: str, tables: str):
+        found = JOBS[name](spark.newSession(), folders[tables], f"{stores}/{name}-{tables}")
+        return found.toArrow(), run_sql(STATEMENTS[name], folders[tables])
+
+    cases = [
+        (item.callspec.params["name"], item.callspec.params["tables"])
+        for item in request.session.items
+        if item.function is test_job_matches_its_statement
+    ]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["sample", "messy"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_job_matches_its_statement(request, spark, store, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    expected = run_sql(STATEMENTS[name], data_dir)
+def test_job_matches_its_statement(results, name, tables):
+    found, expected = results[name, tables].result()
     assert expected.num_rows > 0
-    assert_same(JOBS[name](spark, data_dir, store), expected)
+    assert_same(found, expected)
 
 
 @pytest.mark.parametrize(

@@ -30,7 +30,17 @@ def test_appends_add_up_and_a_replacement_starts_over(spark, store, rows):
     table.replace(table.read().distinct())
     assert values(table.read()) == [("a", 1)]
     assert table.read(version=2).count() == 2
-    assert [commit.version for commit in table.superseded()] == [1, 2]
+
+
+def test_superseded_files_can_go_without_losing_rows_or_tags(spark, store, rows):
+    table = Table(spark, store, SCHEMA)
+    table.append(rows("('old', 1)"), "run1")
+    assert table.superseded_files() == []
+    table.replace(rows("('a', 1)"))
+    (file,) = table.superseded_files()
+    Path(file.removeprefix("file://")).unlink()
+    table.append(rows("('b', 2)"), table.next_tag("run"))
+    assert values(table.read(), "name") == ["a", "b"] and table.has("run2")
 
 
 def test_the_last_upsert_wins_before_and_after_compaction(spark, store, rows):
