@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pageledger.functions.binding import once
 from pageledger.functions.identity import derived_id, page_uri
 from pageledger.functions.states import has_status, is_stuck
 from pageledger.operators import transitions
@@ -17,6 +18,7 @@ from pageledger.operators.ordering import number_rows
 from pageledger.operators.planning import page_sorted_keys, payload_verdict
 from pageledger.operators.transitions import REFUSALS, gate_is, with_gate
 from pageledger.policy import DEFAULT_NOW, KEYS_PER_BULK_REQUEST, MAX_ATTEMPTS
+from pageledger.scratch import spread
 from pageledger.sources.helpdesk import HELPDESK
 from pageledger.sources.reader import read_source
 from pageledger.sources.registry import source_named
@@ -236,8 +238,9 @@ def drain_until_settled(
 def fetch_page_rows(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Show what the source would answer to every stored page, numbered in export order."""
     ledger = Ledger(spark, data_dir, store_dir)
-    jobs = ledger.read("page_jobs").select("job_id", "page_payload")
-    pages = jobs.where(payload_verdict(HELPDESK) == "ok")
+    jobs = spread(ledger.read("page_jobs").select("job_id", "page_payload"))
+    checked = jobs.withColumn("verdict", once(payload_verdict(HELPDESK)))
+    pages = checked.where(F.col("verdict") == "ok").drop("verdict")
     records = look_up_pages(HELPDESK, pages, *ledger.source_tables(HELPDESK)).select(
         "job_id", "id", "orderid", "updatedon", "threads_id", "threads_createdat"
     )

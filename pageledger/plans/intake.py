@@ -11,6 +11,7 @@ from pageledger.operators import planning
 from pageledger.operators.landing import compare_with_source
 from pageledger.operators.lookup import source_records
 from pageledger.policy import DEFAULT_NOW, KEYS_PER_BULK_REQUEST
+from pageledger.scratch import spread
 from pageledger.sources.helpdesk import HELPDESK
 from pageledger.storage.ledger import Ledger
 from pageledger.workflows.submit import (
@@ -116,7 +117,7 @@ def validate_page_payloads(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Tell for every stored page whether the source would take it: ok, keyless or over_cap."""
-    jobs = Ledger(spark, data_dir, store_dir).read("page_jobs")
+    jobs = spread(Ledger(spark, data_dir, store_dir).read("page_jobs"))
     lists = F.col("lists")
     counted = jobs.withColumn("lists", key_lists("page_payload", HELPDESK.key_lists)).select(
         "job_id",

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pageledger.functions.binding import let
 from pageledger.functions.times import seconds_between
 from pageledger.policy import DEFAULT_NOW
+from pageledger.scratch import spread, stage
 from pageledger.storage.ledger import Ledger
 from pageledger.storage.table import JSON_LINES
 
@@ -66,7 +67,7 @@ def _opening_traits() -> dict[str, Column]:
     hours_allowed = seconds_between("created_at", "resolution_deadline") / 3600
     numbers = {
         "score": F.col("incident_score").cast("double"),
-        "log_hours": F.log1p(F.when(hours_allowed >= 0, hours_allowed)),
+        "log_hours": F.bround(F.log1p(F.when(hours_allowed >= 0, hours_allowed)), 1),
     }
     categories = {
         "issue": F.col("issue_id"),
@@ -83,16 +84,16 @@ def _opening_traits() -> dict[str, Column]:
 
 
 def _breach_risks(training: DataFrame, others: DataFrame, traits: list[str]) -> DataFrame:
-    rows = training.count()
+    """The traits take few values, so the fit iterates over their counts and not over incidents."""
+    counts = stage(training.groupBy("label", *traits).count())
+    (rows,) = counts.agg(F.sum("count")).first()
     if not rows:
         return others.withColumn("risk", F.lit(0.5))
-    pipeline = Pipeline(
-        stages=[
-            FeatureHasher(inputCols=traits, outputCol="features", numFeatures=BREACH_FEATURES),
-            LogisticRegression(family="binomial", regParam=PRIOR_ROWS / rows, maxIter=25, tol=1e-4),
-        ]
+    hasher = FeatureHasher(inputCols=traits, outputCol="features", numFeatures=BREACH_FEATURES)
+    regression = LogisticRegression(
+        family="binomial", weightCol="count", regParam=PRIOR_ROWS / rows, maxIter=25, tol=1e-4
     )
-    scored = pipeline.fit(training).transform(others)
+    scored = Pipeline(stages=[hasher, regression]).fit(counts).transform(others)
     return scored.withColumn("risk", F.bround(vector_to_array("probability")[1], 6))
 
 
@@ -109,7 +110,7 @@ def suggest_issue_from_subject(
     issue is published as ``issue_model_quality``.
     """
     ledger = Ledger(spark, data_dir, store_dir)
-    incidents = ledger.read("incidents").select(
+    incidents = spread(ledger.read("incidents")).select(
         "id",
         "created_at",
         F.when(F.col("subject").isNotNull(), F.col("issue_id")).alias("known_issue_id"),

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-SMALL_FILE_BYTES = 4 * 1024 * 1024
+TINY_FILE_BYTES = 1024**2
+SMALL_FILE_BYTES = 4 * 1024**2
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -46,17 +47,20 @@ def stage(rows: DataFrame) -> DataFrame:
 def spread(rows: DataFrame) -> DataFrame:
     """Before costly per-row work, deal a scan to all cores if its files are too small to split.
 
-    JSON compresses so well that a few megabytes on disk are a lot of work for one task.
-    Anything larger is left as it is, so this never shuffles much.
+    JSON compresses so well that a few megabytes on disk are a lot of work for one task. Anything
+    larger is left as it is, so this never shuffles much, and so is anything tiny.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_cramped = len(rows.inputFiles()) < cores and _files_fit(rows, cores * SMALL_FILE_BYTES)
-    return rows.repartition(cores) if is_cramped else rows
+    splits_by_itself = cores * SMALL_FILE_BYTES
+    if len(rows.inputFiles()) >= cores:
+        return rows
+    is_worth_it = TINY_FILE_BYTES < _file_bytes(rows, splits_by_itself) <= splits_by_itself
+    return rows.repartition(cores) if is_worth_it else rows
 
 
 def broadcast_if_small(rows: DataFrame, max_bytes: int = SMALL_FILE_BYTES) -> DataFrame:
     """Mark a table scan for broadcast if its files are small; otherwise leave it to a shuffle."""
-    return F.broadcast(rows) if _files_fit(rows, max_bytes) else rows
+    return F.broadcast(rows) if _file_bytes(rows, max_bytes) <= max_bytes else rows
 
 
 def full_uri(spark: SparkSession, location: str) -> str:
@@ -77,14 +81,15 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in filesystem.globStatus(path) or ())
 
 
-def _files_fit(rows: DataFrame, max_bytes: int) -> bool:
+def _file_bytes(rows: DataFrame, enough: int) -> int:
+    """The size of the files behind ``rows``. Counting stops once it is above ``enough``."""
     spark, total = rows.sparkSession, 0
     for uri in rows.inputFiles():
         filesystem, path = _locate(spark, spark._jvm.java.net.URI(uri))
         total += filesystem.getFileStatus(path).getLen()
-        if total > max_bytes:
-            return False
-    return True
+        if total > enough:
+            break
+    return total
 
 
 def _locate(spark: SparkSession, location):
