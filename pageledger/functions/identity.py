@@ -27,6 +27,11 @@ def part_uri(raw_uri: Column, part: Column) -> Column:
     return F.when(part == 0, raw_uri).otherwise(F.format_string("%s.part-%05d", raw_uri, part))
 
 
+def answer_uri(raw_uri: Column) -> Column:
+    """The page's own path, given the path of any part of its answer."""
+    return F.regexp_replace(raw_uri, r"\.part-\d+$", "")
+
+
 def uri_day(raw_uri: Column) -> Column:
     """The day that a raw path names, or null if it names none."""
     return F.regexp_extract(raw_uri, RAW_URI_PATTERN, 2).try_cast("date")

@@ -18,7 +18,7 @@ from pageledger.operators.ordering import number_rows
 from pageledger.operators.planning import page_sorted_keys, payload_verdict
 from pageledger.operators.transitions import REFUSALS, gate_is, with_gate
 from pageledger.policy import DEFAULT_NOW, KEYS_PER_BULK_REQUEST, MAX_ATTEMPTS
-from pageledger.scratch import spread
+from pageledger.scratch import spread, stage
 from pageledger.sources.helpdesk import HELPDESK
 from pageledger.sources.reader import read_source
 from pageledger.sources.registry import source_named
@@ -30,7 +30,7 @@ from pageledger.workflows.submit import store_planned_pages
 def collect_end_to_end(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, now: datetime = DEFAULT_NOW
 ) -> DataFrame:
-    """Take the inbox all the way to the current view, starting from empty stores.
+    """Take the inbox all the way to the current view, leaving aside any exported history.
 
     Returns each current record with ``copies``, the number of pages that brought it.
     """
@@ -51,7 +51,7 @@ def collect_second_source(
 
     Returns the storefront's current view with ``copies``, the number of rows landed per line.
     """
-    ledger = Ledger(spark, data_dir, store_dir, empty=True)
+    ledger = Ledger(spark, data_dir, store_dir)
     spec = source_named("storefront")
     job_table = ledger.table("page_jobs")
     tag = job_table.next_tag(spec.name)
@@ -131,17 +131,17 @@ def resume_after_stop(
     ledger = Ledger(spark, data_dir, store_dir)
     job_table = ledger.table("page_jobs")
     tag = job_table.next_tag("resume")
-    before = job_table.read(job_table.version_before(f"{tag}.claimed"))
+    jobs = job_table.read()
 
-    abandoned = before.where(is_stuck(now))
-    taken_back = transitions.retry_or_bury(abandoned, F.lit(True), now, max_attempts)
+    taken_back = transitions.retry_or_bury(
+        jobs.where(is_stuck(now)), F.lit(True), now, max_attempts
+    )
     redo = with_gate(HELPDESK, taken_back, ledger.registry()).where(gate_is("ok"))
     redone = collect_pages(ledger, HELPDESK, redo, tag, now, F.coalesce("raw_uri", page_uri()))
-    changes = overlay(taken_back, redone, job_table.key)
-    stored = job_table.replace(overlay(job_table.read(), changes, job_table.key), tag)
+    resumed = stage(overlay(taken_back, redone, job_table.key))
+    job_table.replace(overlay(jobs, resumed, job_table.key), tag)
 
-    resumed = stored.join(abandoned, "job_id", "left_semi")
-    figures = page_figures(HELPDESK, ledger.read("landing_rows"), only=abandoned)
+    figures = page_figures(HELPDESK, ledger.read("landing_rows"), only=resumed)
     rows_after = F.zeroifnull("landed_rows")
     appended = F.when(has_status("done"), F.col("record_count")).otherwise(0)
     return resumed.join(figures, PAGE, "left").select(

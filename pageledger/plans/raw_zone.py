@@ -14,6 +14,7 @@ from pageledger.operators.bodies import is_loadable, landing_records, parse_bodi
 from pageledger.operators.keyed import join_summary, overlay, tally
 from pageledger.operators.landing import PAGE, by_page
 from pageledger.policy import DEFAULT_NOW, LOAD_GRACE, RAW_RETENTION
+from pageledger.scratch import stage
 from pageledger.sources.helpdesk import HELPDESK
 from pageledger.sources.raw_files import read_raw_files
 from pageledger.storage.ledger import Ledger
@@ -143,18 +144,7 @@ def repair_unloaded_pages(
     # The gaps are stored first, so that a restart completes exactly the pages that it has loaded.
     found_gaps = jobs.where(is_unloaded(now, grace))
     gaps = ledger.output("pages_under_repair", schemas.PAGE_JOBS).replace(found_gaps, tag)
-    bodies = raw_zone.objects_at(ledger.read("raw_pages"), gaps).select("raw_uri", "body")
-    with parsed_once(HELPDESK, bodies) as parsed:
-        found = parsed.withColumnRenamed("record_count", "recovered")
-        landing.append(landing_records(gaps.join(found, "raw_uri"), F.lit(now)), tag)
-        outcome = (
-            F.when(F.col("verdict").isNull(), "no_object")
-            .when(is_loadable(), "repaired")
-            .otherwise("unloadable")
-        )
-        examined = gaps.join(found, "raw_uri", "left").withColumn("outcome", outcome)
-        finished = transitions.complete(examined, is_loadable(), F.col("recovered"), now)
-        repairs = ledger.publish("repairs", finished.select(*jobs.columns, "outcome"))
+    repairs = _load_gaps(ledger, gaps, tag, now)
 
     stored = job_table.replace(overlay(jobs, repairs, job_table.key), tag)
     ledger.publish("unloaded_after_repair", stored.where(is_unloaded(now, grace)))
@@ -170,6 +160,24 @@ def repair_unloaded_pages(
     )
 
 
+def _load_gaps(ledger: Ledger, gaps: DataFrame, tag: str, now: datetime) -> DataFrame:
+    """Append what can be recovered, and return the jobs with their ``outcome``."""
+    answers = raw_zone.answers_at(ledger.read("raw_pages"), gaps)
+    with parsed_once(HELPDESK, answers.select("answer_uri", "raw_uri", "body")) as parsed:
+        findings = parsed.groupBy("answer_uri").agg(
+            F.every(is_loadable()).alias("intact"),
+            F.sum("record_count").cast("int").alias("recovered"),
+        )
+        intact = F.col("intact")
+        outcome = F.when(intact, "repaired").when(~intact, "unloadable").otherwise("no_object")
+        examined = gaps.join(findings, F.col("raw_uri") == F.col("answer_uri"), "left")
+        repairs = stage(transitions.complete(examined, intact, F.col("recovered"), now))
+
+        recovered = parsed.join(repairs.where(intact).select("answer_uri", *PAGE), "answer_uri")
+        ledger.table("landing_rows").append(landing_records(recovered, F.lit(now)), tag)
+    return repairs.select(*gaps.columns, outcome.alias("outcome"))
+
+
 def expire_raw_objects(
     spark: SparkSession,
     data_dir: str,
@@ -189,7 +197,8 @@ def expire_raw_objects(
 
     sized = raw_zone.raw_objects(raw_zone.with_fingerprint(writes).drop("body", "sha256"))
     expired = ledger.publish("expired_objects", sized.where(too_old))
-    zone.write(zone.gathered(raw_zone.raw_objects(writes.where(~too_old))), replace=True)
+    if not zone.commits() or not expired.isEmpty():
+        zone.write(zone.gathered(raw_zone.raw_objects(writes.where(~too_old))), replace=True)
 
     def counted(objects: DataFrame, fate: str) -> DataFrame:
         return objects.select(

@@ -66,7 +66,7 @@ class Ledger:
         data_dir: Holds the exported tables as ``NAME.parquet``. It is only ever read.
         store_dir: Takes everything that jobs write. Jobs that share it see each other's changes
             and resume after a stop. Without it, writes go to a new folder on shared storage.
-        empty: Start without the export's requests, jobs, raw pages and landed rows.
+        empty: Ignore the export's requests, jobs, raw pages and landed rows.
     """
 
     def __init__(

@@ -93,7 +93,7 @@ class Table:
         The success markers are not among them: they record which tags have been written.
         """
         commits = self.commits()
-        whole, _ = _in_force(commits)
+        whole, _ = self._in_force(commits)
         superseded = commits[: commits.index(whole)] if whole else []
         return self._scan(superseded, {}).inputFiles() if superseded else []
 
@@ -124,7 +124,7 @@ class Table:
 
         Keyword arguments give values for ``folders``; no other folder is then opened.
         """
-        whole, appended = _in_force(self.commits()[:version])
+        whole, appended = self._in_force(self.commits()[:version])
         rows = (self._scan([whole], in_folder) if whole else self._base(in_folder)).to(self.schema)
         if not appended:
             return rows
@@ -159,10 +159,8 @@ class Table:
         if earlier := next((commit for commit in commits if tag and commit.tag == tag), None):
             return earlier
 
-        # A table begun without its export says so in its first commit, for all later readers.
-        replace = replace or not (commits or self.base)
         commit = self._commit(rows, len(commits) + 1, replace, tag)
-        if self.key and len(_in_force([*commits, commit])[1]) >= self.compact_after:
+        if self.key and len(self._in_force([*commits, commit])[1]) >= self.compact_after:
             self._commit(self.read(), commit.version + 1, True, f"{tag}.compacted")
         return commit
 
@@ -180,6 +178,13 @@ class Table:
         extra = [rows.schema[name] for name in self.folders if name not in self.schema.names]
         return rows.to(StructType([*self.schema, *extra]))
 
+    def _in_force(self, commits: list[Commit]) -> tuple[Commit | None, list[Commit]]:
+        """The last commit that holds the whole table, if any does, and those made since."""
+        for place in reversed(range(len(commits))):
+            if commits[place].replaces or (place == 0 and not self.base):
+                return commits[place], commits[place + 1 :]
+        return None, commits
+
     def _commit(self, rows: DataFrame, version: int, replaces: bool, tag: str) -> Commit:
         kind = "replace" if replaces else "append"
         path = f"{self.path}/commit={version:08d}-{kind}-{tag}-{uuid.uuid4().hex[:8]}"
@@ -214,9 +219,3 @@ class Table:
         for name, value in in_folder.items():
             rows = rows.where(self.folders[name].eqNullSafe(value))
         return rows
-
-
-def _in_force(commits: list[Commit]) -> tuple[Commit | None, list[Commit]]:
-    """The last commit that replaced the table, and those appended since."""
-    whole = next((commit for commit in reversed(commits) if commit.replaces), None)
-    return whole, commits[commits.index(whole) + 1 :] if whole else commits

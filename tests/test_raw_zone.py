@@ -107,6 +107,21 @@ def test_a_stopped_repair_neither_hides_the_gap_nor_loads_twice(
     assert Ledger(spark, data_dir, store).read("landing_rows").count() == 4
 
 
+def test_a_repair_loads_all_parts_of_the_last_answer_or_none(spark, export):
+    def part(name: str, number: int, content: bytes, **columns) -> dict:
+        return raw_write(name, content, raw_uri=f"{uri(name)}.part-{number:05d}", **columns)
+
+    gaps = [job(name, "failed", raw_uri=uri(name), raw_written_at=ago(hours=1)) for name in "jk"]
+    of_an_earlier_answer = part("j", 2, TWO, written_at=ago(days=1))
+    writes = [raw_write("j", ONE), part("j", 1, TWO), of_an_earlier_answer]
+    writes += [raw_write("k", ONE), part("k", 1, b"{")]
+    repairs = raw_zone.repair_unloaded_pages(spark, export(page_jobs=gaps, raw_pages=writes))
+    assert values(repairs, "job_id", "outcome", "record_count", "landed_rows") == [
+        ("j", "repaired", 3, 3),
+        ("k", "unloadable", None, 0),
+    ]
+
+
 def test_retention_keeps_the_limit_and_what_was_overwritten_since(spark, export, store, published):
     data_dir = export(
         raw_pages=[

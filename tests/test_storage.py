@@ -49,7 +49,7 @@ def test_the_last_upsert_wins_before_and_after_compaction(spark, store, rows):
         table.upsert(rows(f"(NULL, {size}), ('k{size % 2}', {size})"))
         assert dict(values(table.read()))[None] == size
     assert values(table.read()) == [(None, 4), ("k0", 4), ("k1", 3)]
-    assert [commit.version for commit in table.commits() if commit.replaces] == [1, 4, 7]
+    assert [commit.version for commit in table.commits() if commit.replaces] == [4, 7]
 
 
 def test_a_tag_is_written_once(spark, store, rows):
@@ -92,6 +92,15 @@ def test_the_store_lies_over_the_export_and_never_changes_it(spark, export, stor
     assert values(Ledger(spark, data_dir).read("page_jobs"), "status") == ["pending", "pending"]
 
 
+def test_ignoring_the_export_does_not_hide_it_from_others(spark, export, store):
+    data_dir = export(page_jobs=[job("exported")])
+    new = Ledger(spark, data_dir).read("page_jobs").withColumn("job_id", F.lit("new"))
+    own = Ledger(spark, data_dir, store, empty=True).table("page_jobs")
+    own.upsert(new)
+    assert values(own.read(), "job_id") == ["new"]
+    assert values(Ledger(spark, data_dir, store).read("page_jobs"), "job_id") == ["exported", "new"]
+
+
 def test_a_new_deployment_needs_only_its_inputs(spark, tmp_path):
     assert Ledger(spark, str(tmp_path)).read("page_jobs").isEmpty()
     with pytest.raises(Exception, match="incidents.parquet"):
