@@ -44,12 +44,19 @@ _OPTION_FORMS = {
 }
 
 
+_OPTION_HELP = {
+    "store_dir": "where jobs keep what they write; without it, the run leaves no lasting change",
+    "now": "the moment to measure against; UTC unless it has an offset (default: the present)",
+    "pace": "keep running, with this time between batches, such as '30 seconds'",
+}
+
+
 def build_parser() -> argparse.ArgumentParser:
     """A parser with one sub-command per job."""
     parser = argparse.ArgumentParser("pageledger", description="Run one job.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in sorted(jobs().items()):
-        about = inspect.getdoc(job)
+        about = inspect.getdoc(job).replace("``", "'")
         summary = about.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=about)
         command.add_argument("data_dir", help="the folder with the exported tables")
@@ -68,6 +75,7 @@ def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
             f"--{parameter.name.replace('_', '-')}",
             required=parameter.default is parameter.empty,
             default=datetime.now(UTC) if parameter.name == "now" else argparse.SUPPRESS,
+            help=_OPTION_HELP.get(parameter.name),
             **_OPTION_FORMS[kind],
         )
 

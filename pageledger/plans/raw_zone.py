@@ -89,8 +89,8 @@ def load_raw_zone(
 def replay_raw_zone(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Rebuild the landed records from stored bytes alone, under a corrected mapping.
 
-    The landing table holds three ids as doubles, which rounds them above 2**53. The bytes never
-    lost those digits, so the replay keeps them exact; it also adds each record's key.
+    The landing table holds three ids as doubles, which drop digits above 2**53. The bytes never
+    lost them, so the replay keeps these ids exact; it also adds each record's key.
 
     The whole zone is too large to cache for two writes. One write therefore fills two folders of
     the new table: ``records``, and ``quarantine`` for the objects that cannot be loaded.

@@ -8,7 +8,8 @@ SELECT job_id,
     CASE WHEN action = 'claimed' THEN ${now} + INTERVAL 300 SECOND END AS lease_expires_at,
     CASE WHEN action = 'claimed' THEN source || '-task' || (turn % 3) END AS owner
 FROM (
-    SELECT *, row_number() OVER (PARTITION BY source ORDER BY created_at, page_no, job_id) - 1 AS turn
+    SELECT *,
+        row_number() OVER (PARTITION BY source ORDER BY created_at, page_no, job_id) - 1 AS turn
     FROM page_jobs
     WHERE status = 'pending'
 )

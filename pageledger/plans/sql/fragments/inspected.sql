@@ -16,7 +16,8 @@ members AS (
 export_fields AS (
     SELECT 'text' AS kind, unnest([
         'id', 'issue.name', 'issue.parentResponse.name', 'orderId', 'trackingId',
-        'orderItemProductFSN', 'sellerId', 'source', 'status.status', 'status.statusType', 'subject',
+        'orderItemProductFSN', 'sellerId', 'source', 'status.status', 'status.statusType',
+        'subject',
         'lastUpdatedByUser', 'queue', 'assignedTo', 'threads.id', 'threads.channel.name',
         'threads.contentType', 'threads.createdBy', 'threads.threadEntryType.name',
         'threads.updatedBy']) AS name

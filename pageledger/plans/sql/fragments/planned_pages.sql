@@ -10,7 +10,8 @@ planned_keys AS (
     )
 ),
 planned_pages AS (
-    SELECT request_id, page_no, source, paused, key_field, list(key_text ORDER BY place) AS page_keys
+    SELECT request_id, page_no, source, paused, key_field,
+        list(key_text ORDER BY place) AS page_keys
     FROM planned_keys
     GROUP BY ALL
 )

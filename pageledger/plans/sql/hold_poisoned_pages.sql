@@ -1,5 +1,7 @@
 WITH ${job_keys},
-held_keys AS (SELECT DISTINCT job_id, request_id, status, key_text FROM job_keys JOIN page_jobs USING (job_id)),
+held_keys AS (
+    SELECT DISTINCT job_id, request_id, status, key_text FROM job_keys JOIN page_jobs USING (job_id)
+),
 suspects AS (
     SELECT key_text, true AS suspect FROM held_keys WHERE status = 'dead'
     EXCEPT

@@ -4,7 +4,8 @@ SELECT job_id,
          WHEN attempts >= 5 THEN 'dead_lettered'
          WHEN queued THEN 'already_queued'
          ELSE 'reissued' END AS action,
-    CASE action WHEN 'none' THEN status WHEN 'dead_lettered' THEN 'dead' ELSE 'pending' END AS status,
+    CASE action WHEN 'none' THEN status WHEN 'dead_lettered' THEN 'dead'
+        ELSE 'pending' END AS status,
     attempts,
     CASE WHEN action IN ('none', 'dead_lettered') THEN owner END AS owner,
     CASE WHEN action IN ('none', 'dead_lettered') THEN lease_expires_at END AS lease_expires_at,

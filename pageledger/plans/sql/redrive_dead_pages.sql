@@ -6,8 +6,10 @@ owed AS (
     HAVING max(updated_at) FILTER (status = 'dead')
         >= coalesce(max(loaded_at) FILTER (status = 'done'), '-infinity')
 )
-SELECT source, key_field, (place // 50)::INTEGER AS page_no, list(key_text ORDER BY place) AS page_keys
+SELECT source, key_field, (place // 50)::INTEGER AS page_no,
+    list(key_text ORDER BY place) AS page_keys
 FROM (
-    SELECT *, row_number() OVER (PARTITION BY source, key_field ORDER BY key_text) - 1 AS place FROM owed
+    SELECT *, row_number() OVER (PARTITION BY source, key_field ORDER BY key_text) - 1 AS place
+    FROM owed
 )
 GROUP BY ALL

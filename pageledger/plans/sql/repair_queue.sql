@@ -5,7 +5,8 @@ live AS (
     FROM pointers
     WHERE status IN ('todo', 'doing') AND job_id IS NOT NULL
 )
-SELECT entry_id, job_id, CASE WHEN j.status IN ('done', 'dead') THEN 'closed' ELSE 'dropped' END AS action,
+SELECT entry_id, job_id,
+    CASE WHEN j.status IN ('done', 'dead') THEN 'closed' ELSE 'dropped' END AS action,
     CASE WHEN j.status = 'done' THEN 'succeeded' ELSE 'failed' END AS status
 FROM live LEFT JOIN page_jobs j USING (job_id)
 WHERE j.status IS NULL OR j.status IN ('done', 'dead') OR place > 1

@@ -4,7 +4,9 @@ WITH job_counts AS (
     FROM page_jobs
     GROUP BY request_id
 ),
-object_counts AS (SELECT request_id, count(DISTINCT raw_uri) AS raw_objects FROM raw_pages GROUP BY 1),
+object_counts AS (
+    SELECT request_id, count(DISTINCT raw_uri) AS raw_objects FROM raw_pages GROUP BY request_id
+),
 manifest_counts AS (
     SELECT request_id, count(*) AS manifest_rows, sum(record_count)::BIGINT AS manifest_records
     FROM raw_manifest

@@ -5,7 +5,8 @@ facts AS (
     UNION ALL BY NAME
     SELECT source, paused FROM source_registry WHERE paused IS NOT NULL
     UNION ALL BY NAME
-    SELECT source, worker_id FROM page_jobs JOIN pointers USING (job_id) JOIN workers USING (worker_id)
+    SELECT source, worker_id
+    FROM page_jobs JOIN pointers USING (job_id) JOIN workers USING (worker_id)
     WHERE age_seconds < 60
 )
 SELECT source, bool_or(paused IS TRUE) AS paused,

@@ -10,5 +10,6 @@ SELECT request_id, page_no,
     coalesce(len(page_keys), 0)::INTEGER AS planned_keys,
     coalesce(key_count, 0)::INTEGER AS stored_keys
 FROM planned_pages
-FULL JOIN (SELECT * FROM keyed_jobs SEMI JOIN requests USING (request_id)) USING (request_id, page_no)
+FULL JOIN (SELECT *
+FROM keyed_jobs SEMI JOIN requests USING (request_id)) USING (request_id, page_no)
 WHERE finding IS NOT NULL

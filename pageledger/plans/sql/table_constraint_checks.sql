@@ -23,7 +23,8 @@ outcomes(check_name, broken) AS (
 ),
 checks AS (
     SELECT unnest(['job_page_unique', 'job_status', 'job_lease', 'job_source', 'job_request',
-                   'manifest_job', 'thread_incident', 'landing_manifest', 'queue_job']) AS check_name
+                   'manifest_job', 'thread_incident', 'landing_manifest', 'queue_job'])
+                       AS check_name
 )
 SELECT check_name, count(broken) AS checked, count(*) FILTER (broken) AS violations
 FROM checks LEFT JOIN outcomes USING (check_name)
