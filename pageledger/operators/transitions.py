@@ -101,6 +101,17 @@ def refuse(gated: DataFrame, now: datetime) -> DataFrame:
     return fail(claim(gated, refused, now), refused, error, now)
 
 
+def turn_away(gated: DataFrame, now: datetime) -> DataFrame:
+    """Deal with every unfinished page that may not be fetched.
+
+    It is released if its source is paused, refused if its payload is bad, and left with an error,
+    but no attempt, if its source is unknown.
+    """
+    unknown = F.concat(F.lit("the source is not registered: "), "source")
+    released = release(gated, gate_is("paused"), now)
+    return refuse(fail(released, gate_is("unknown_source"), unknown, now), now)
+
+
 def retry_or_bury(
     jobs: DataFrame, where: Column, now: datetime, max_attempts: int = policy.MAX_ATTEMPTS
 ) -> DataFrame:

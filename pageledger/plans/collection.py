@@ -93,8 +93,8 @@ def work_open_pages(
 
     gated = with_gate(HELPDESK, job_table.read(), ledger.registry())
     collected = collect_pages(ledger, HELPDESK, gated.where(gate_is("ok")), tag, now)
-    others = transitions.refuse(transitions.release(gated, gate_is("paused"), now), now)
-    stored = job_table.replace(overlay(others.drop("gate"), collected, job_table.key), tag)
+    others = transitions.turn_away(gated, now).drop("gate")
+    stored = job_table.replace(overlay(others, collected, job_table.key), tag)
 
     outcome = (
         F.when(gate_is("finished"), "skipped")

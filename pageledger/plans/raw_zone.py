@@ -198,7 +198,7 @@ def expire_raw_objects(
     sized = raw_zone.raw_objects(raw_zone.with_fingerprint(writes).drop("body", "sha256"))
     expired = ledger.publish("expired_objects", sized.where(too_old))
     if not zone.commits() or not expired.isEmpty():
-        zone.write(zone.gathered(raw_zone.raw_objects(writes.where(~too_old))), replace=True)
+        zone.replace(raw_zone.raw_objects(writes.where(~too_old)))
 
     def counted(objects: DataFrame, fate: str) -> DataFrame:
         return objects.select(

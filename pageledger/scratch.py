@@ -1,4 +1,4 @@
-"""Working folders on storage that every executor can reach, and file look-ups on it.
+"""Intermediate results on storage that every executor can reach, and choices by input size.
 
 Nothing here deletes: results are lazy and may be read long after a job has returned. Give the
 shared folder a lifecycle rule instead.
@@ -10,6 +10,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pageledger.files import input_bytes
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 TINY_FILE_BYTES = 1024**2
 SMALL_FILE_BYTES = 4 * 1024**2
@@ -51,47 +53,10 @@ def spread(rows: DataFrame) -> DataFrame:
     larger is left as it is, so this never shuffles much, and so is anything tiny.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    splits_by_itself = cores * SMALL_FILE_BYTES
-    if len(rows.inputFiles()) >= cores:
-        return rows
-    is_worth_it = TINY_FILE_BYTES < _file_bytes(rows, splits_by_itself) <= splits_by_itself
+    is_worth_it = TINY_FILE_BYTES < input_bytes(rows, cores - 1) <= cores * SMALL_FILE_BYTES
     return rows.repartition(cores) if is_worth_it else rows
 
 
 def broadcast_if_small(rows: DataFrame, max_bytes: int = SMALL_FILE_BYTES) -> DataFrame:
     """Mark a table scan for broadcast if its files are small; otherwise leave it to a shuffle."""
-    return F.broadcast(rows) if _file_bytes(rows, max_bytes) <= max_bytes else rows
-
-
-def full_uri(spark: SparkSession, location: str) -> str:
-    """A location with its file system and from the root, as code outside Spark needs it."""
-    filesystem, path = _locate(spark, location)
-    return filesystem.makeQualified(path).toUri().toASCIIString()
-
-
-def exists(spark: SparkSession, location: str) -> bool:
-    """Whether a file or folder exists, on any file system that Spark can read."""
-    filesystem, path = _locate(spark, location)
-    return filesystem.exists(path)
-
-
-def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern, sorted."""
-    filesystem, path = _locate(spark, pattern)
-    return sorted(status.getPath().toString() for status in filesystem.globStatus(path) or ())
-
-
-def _file_bytes(rows: DataFrame, enough: int) -> int:
-    """The size of the files behind ``rows``. Counting stops once it is above ``enough``."""
-    spark, total = rows.sparkSession, 0
-    for uri in rows.inputFiles():
-        filesystem, path = _locate(spark, spark._jvm.java.net.URI(uri))
-        total += filesystem.getFileStatus(path).getLen()
-        if total > enough:
-            break
-    return total
-
-
-def _locate(spark: SparkSession, location):
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+    return F.broadcast(rows) if input_bytes(rows, max_files=64) <= max_bytes else rows

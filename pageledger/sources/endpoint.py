@@ -89,11 +89,11 @@ class StoredSwitch:
 
     def __call__(self, source: str) -> bool:
         files, root = pyarrow.fs.FileSystem.from_uri(self.table_path)
-        commits = files.get_file_info(pyarrow.fs.FileSelector(root, allow_not_found=True))
-        for folder in sorted((commit.path for commit in commits), reverse=True):
-            if files.get_file_info(f"{folder}/_SUCCESS").is_file:
-                rows = pyarrow.parquet.read_table(
-                    folder, columns=["source", "paused"], filesystem=files
-                )
-                return {"source": source, "paused": True} in rows.to_pylist()
-        return False
+        listing = pyarrow.fs.FileSelector(f"{root}/_commits", allow_not_found=True)
+        names = (entry.base_name for entry in files.get_file_info(listing))
+        commits = [name for name in names if not name.startswith(".")]
+        if not commits:
+            return False
+        newest = f"{root}/commit={max(commits)}"
+        rows = pyarrow.parquet.read_table(newest, columns=["source", "paused"], filesystem=files)
+        return {"source": source, "paused": True} in rows.to_pylist()

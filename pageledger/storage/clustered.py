@@ -6,8 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DateType
 
+from pageledger.files import names_in
 from pageledger.schemas import extended
-from pageledger.scratch import matching_paths
 from pageledger.storage.table import Table
 
 DAY = "ingested_day"
@@ -35,11 +35,12 @@ class ClusteredByDay:
 
     def day_folders(self) -> dict[str, str]:
         """The folder that holds each day's present rows, by the folder's name."""
-        folders = {}
-        for commit in self.table.commits():
-            for path in matching_paths(self.table.spark, f"{commit.path}/{DAY}=*"):
-                folders[path.rsplit("/", 1)[1]] = path
-        return folders
+        return {
+            name: f"{commit.path}/{name}"
+            for commit in self.table.commits()
+            for name in names_in(self.table.spark, commit.path)
+            if name.startswith(f"{DAY}=")
+        }
 
     def read(self) -> DataFrame:
         """All rows with their ``ingested_day``; a filter on it opens only that day's folder."""

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pageledger import schemas, scratch
+from pageledger import files, schemas, scratch
 from pageledger.functions.times import utc_day
 from pageledger.session import apply_preferred_settings
 from pageledger.sources.helpdesk import HELPDESK
@@ -49,11 +49,6 @@ _OWN_STATE = {
 }
 
 
-def _raw_write_folders() -> dict[str, Column]:
-    """Raw writes are divided by source and by the day of the write, so a pass touches few."""
-    return {"source_name": F.col("source"), "written_day": utc_day("written_at")}
-
-
 def landing_folders() -> dict[str, Column]:
     """Landing tables are divided by ingestion day."""
     return {"ingested_day": utc_day("_ingested_at")}
@@ -77,7 +72,7 @@ class Ledger:
         *,
         empty: bool = False,
     ) -> None:
-        if not scratch.exists(spark, data_dir):
+        if not files.exists(spark, data_dir):
             raise FileNotFoundError(f"no such folder of tables: {data_dir}")
         apply_preferred_settings(spark)
         self.spark = spark
@@ -92,12 +87,12 @@ class Ledger:
     def table(self, name: str) -> Table:
         """One of the service's tables, for reading and writing."""
         base = self.export_path(name)
-        if name in _OWN_STATE and (self._empty or not scratch.exists(self.spark, base)):
+        if name in _OWN_STATE and (self._empty or not files.exists(self.spark, base)):
             base = None
         if name == "landing_rows":
             return self._landing(HELPDESK, base)
         if name == "raw_pages":
-            layout = {"folders": _raw_write_folders(), "file_format": PARQUET_BODIES}
+            layout = {"folders": {"source_name": F.col("source")}, "file_format": PARQUET_BODIES}
         else:
             layout = {"key": _KEYS.get(name, ())}
         return self.output(name, SCHEMAS[name], base=base, **layout)

@@ -1,8 +1,9 @@
 """A table of plain files that changes only by whole, never-modified commits.
 
-Each write goes to a new folder and counts once Spark has left its success marker there::
+Spark writes each commit to a new folder, which counts once an empty marker file names it::
 
     page_jobs/commit=00000003-append-pass1.claimed-5f2c9a1b/part-*.parquet
+    page_jobs/_commits/00000003-append-pass1.claimed-5f2c9a1b
 
 So a stopped write leaves the previous table readable, nothing is overwritten while it is being
 read, and nothing is ever deleted. A table takes one writer at a time.
@@ -18,13 +19,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pageledger import files
 from pageledger.functions import json_text
 from pageledger.operators.keyed import latest, overlay
 from pageledger.schemas import TEXT, extended
-from pageledger.scratch import matching_paths
-
-_COMMIT = re.compile(r"(.*/commit=(\d+)-(append|replace)-([\w.]*)-\w+)/_SUCCESS")
-_LEAVE_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 @dataclass(frozen=True, eq=False)
@@ -83,19 +81,13 @@ class Table:
 
     def commits(self) -> list[Commit]:
         """The finished writes, oldest first."""
-        markers = matching_paths(self.spark, f"{self.path}/commit=*/_SUCCESS")
-        parts = (_COMMIT.fullmatch(marker).groups() for marker in markers)
-        return [Commit(path, int(no), kind == "replace", tag) for path, no, kind, tag in parts]
-
-    def superseded_files(self) -> list[str]:
-        """The data files that only earlier versions, or a job that is not yet finished, need.
+        return [self._named(name) for name in files.names_in(self.spark, f"{self.path}/_commits")]
 
-        The success markers are not among them: they record which tags have been written.
-        """
+    def superseded_folders(self) -> list[str]:
+        """The folders that only earlier versions, or a job that is not yet finished, need."""
         commits = self.commits()
         whole, _ = self._in_force(commits)
-        superseded = commits[: commits.index(whole)] if whole else []
-        return self._scan(superseded, {}).inputFiles() if superseded else []
+        return [commit.path for commit in commits if whole and commit.version < whole.version]
 
     def has(self, tag: str) -> bool:
         """Whether a write with this tag has finished."""
@@ -187,14 +179,22 @@ class Table:
 
     def _commit(self, rows: DataFrame, version: int, replaces: bool, tag: str) -> Commit:
         kind = "replace" if replaces else "append"
-        path = f"{self.path}/commit={version:08d}-{kind}-{tag}-{uuid.uuid4().hex[:8]}"
+        name = f"{version:08d}-{kind}-{tag}-{uuid.uuid4().hex[:8]}"
+        commit = self._named(name)
         self.with_folders(rows).write.save(
-            path,
+            commit.path,
             format=self.file_format.name,
             partitionBy=list(self.folders) or None,
-            **{**self.file_format.write_options, _LEAVE_MARKER: "true"},
+            **self.file_format.write_options,
         )
-        return Commit(path, version, replaces, tag)
+        if len(self.commits()) >= version:
+            raise RuntimeError(f"another job wrote to {self.path} meanwhile; run this one again")
+        files.touch(self.spark, f"{self.path}/_commits/{name}")
+        return commit
+
+    def _named(self, name: str) -> Commit:
+        version, kind, tag, _ = name.split("-")
+        return Commit(f"{self.path}/commit={name}", int(version), kind == "replace", tag)
 
     def _rows_of(self, commits: Sequence[Commit]) -> DataFrame:
         return self._scan(commits, {}).to(self.schema)

@@ -5,12 +5,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pageledger.files import full_uri
 from pageledger.functions.identity import page_uri
 from pageledger.operators import transitions
 from pageledger.operators.bodies import is_loadable, parse_bodies
 from pageledger.operators.keyed import overlay, update
 from pageledger.operators.planning import payload_verdict
-from pageledger.scratch import full_uri
 from pageledger.sources.endpoint import Endpoint, StoredSwitch
 from pageledger.sources.live import CALLS, call_source
 from pageledger.sources.spec import SourceSpec

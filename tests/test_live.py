@@ -48,7 +48,8 @@ class ScriptedEndpoint(Endpoint):
             commit = Path(self.url) / "commit=00000001-replace--00000000"
             commit.mkdir(parents=True)
             pq.write_table(pa.table({"source": [source], "paused": [True]}), commit / "0.parquet")
-            (commit / "_SUCCESS").touch()
+            (Path(self.url) / "_commits").mkdir()
+            (Path(self.url) / "_commits" / commit.name.removeprefix("commit=")).touch()
         return json.dumps({"incidents": [{"id": key}]}).encode(), "application/json"
 
 

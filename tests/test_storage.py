@@ -1,5 +1,6 @@
 """Tables of commits, the ledger on top of them, and the shared scratch folder."""
 
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -32,13 +33,13 @@ def test_appends_add_up_and_a_replacement_starts_over(spark, store, rows):
     assert table.read(version=2).count() == 2
 
 
-def test_superseded_files_can_go_without_losing_rows_or_tags(spark, store, rows):
+def test_superseded_folders_can_go_without_losing_rows_or_tags(spark, store, rows):
     table = Table(spark, store, SCHEMA)
     table.append(rows("('old', 1)"), "run1")
-    assert table.superseded_files() == []
+    assert table.superseded_folders() == []
     table.replace(rows("('a', 1)"))
-    (file,) = table.superseded_files()
-    Path(file.removeprefix("file://")).unlink()
+    (folder,) = table.superseded_folders()
+    shutil.rmtree(folder)
     table.append(rows("('b', 2)"), table.next_tag("run"))
     assert values(table.read(), "name") == ["a", "b"] and table.has("run2")
 
@@ -67,14 +68,23 @@ def test_an_unfinished_write_is_invisible(spark, store, rows):
     table.append(rows("('a', 1)"))
     with pytest.raises(Exception, match="disk full"):
         table.replace(table.read().withColumn("size", F.raise_error("disk full").cast("int")), "t")
-    no_marker = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
-    unmarked = rows("('half', 0)").write.options(**no_marker)
-    unmarked.parquet(f"{store}/commit=00000002-replace-t-0badc0de")
+    rows("('unmarked', 0)").write.parquet(f"{store}/commit=00000002-replace-t-0badc0de")
 
     assert values(table.read()) == [("a", 1)]
     assert values(table.replace(rows("('b', 2)"), "t")) == values(table.read()) == [("b", 2)]
 
 
+def test_a_write_that_another_overtakes_is_refused(spark, store, rows):
+    class Overtaken(Table):
+        def with_folders(self, own_rows):
+            Table(spark, store, SCHEMA).append(rows("('faster', 1)"))
+            return super().with_folders(own_rows)
+
+    with pytest.raises(RuntimeError, match="another job"):
+        Overtaken(spark, store, SCHEMA).replace(rows("('slower', 2)"))
+    assert values(Table(spark, store, SCHEMA).read(), "name") == ["faster"]
+
+
 def test_one_folder_can_be_read_alone(spark, store, rows):
     table = Table(spark, store, SCHEMA, folders={"parity": F.col("size") % 2})
     table.append(rows("('a', 1)").limit(0))
