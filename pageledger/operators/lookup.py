@@ -11,11 +11,12 @@ from pageledger.functions.json_text import to_json
 from pageledger.functions.keys import row_keys
 from pageledger.operators.keyed import join_summary, stack
 from pageledger.operators.planning import payload_keys
-from pageledger.scratch import stage
+from pageledger.scratch import is_small, stage
 from pageledger.sources.spec import Side, SourceSpec
 
 _PARENT = "_parent"
 _ADDRESS = ["raw_uri", "source", "request_id", "page_no"]
+_FEW_MATCHES_BYTES = 16 * 1024**2
 
 
 def source_records(spec: SourceSpec, parents: DataFrame, children: DataFrame) -> DataFrame:
@@ -76,12 +77,7 @@ def answer_pages(
     """
     pages = pages.select(F.struct(*_ADDRESS).alias("_page"), "page_payload")
     matches = _matches(spec, pages, parents, children)
-    oversized = (
-        matches.groupBy("_page")
-        .agg(F.expr(f"ceil(sum(coalesce(_children, 1)) / {records_per_object}) AS _parts"))
-        .where("_parts > 1")
-    )
-    sized = join_summary(matches, oversized, ["_page"], "left")
+    sized = _with_parts(matches, records_per_object)
     records = _with_records(spec, sized, parents, _children_of(spec, matches, children))
 
     record = export_record(spec)
@@ -135,11 +131,28 @@ def _matches(
     return stage(join_summary(found, families, [_PARENT], "left"))
 
 
+def _with_parts(matches: DataFrame, records_per_object: int) -> DataFrame:
+    """Add ``_parts``, which is above 1 for the pages whose answer is too large for one body."""
+    oversized = (
+        matches.groupBy("_page")
+        .agg(F.expr(f"ceil(sum(coalesce(_children, 1)) / {records_per_object}) AS _parts"))
+        .where("_parts > 1")
+    )
+    if oversized.isEmpty():
+        return matches.withColumn("_parts", F.lit(1))
+    return join_summary(matches, oversized, ["_page"], "left")
+
+
 def _children_of(spec: SourceSpec, matches: DataFrame, children: DataFrame) -> DataFrame:
-    """The children of the matched parents, and a blank one for each that has none."""
-    wanted = matches.select(_PARENT, "_children").distinct()
-    real = _exported(children, spec.child).join(wanted, _PARENT, "left_semi")
-    return stack(real, wanted.where("_children IS NULL").select(_PARENT))
+    """The children, and a blank one for each matched parent that has none.
+
+    If the matches are few, all other children are dropped at the scan. If they are many, such a
+    filter would cost a shuffle of its own, and the join that follows does it for free.
+    """
+    rows = _exported(children, spec.child)
+    if is_small(matches, _FEW_MATCHES_BYTES):
+        rows = rows.join(F.broadcast(matches.select(_PARENT).distinct()), _PARENT, "left_semi")
+    return stack(rows, matches.where("_children IS NULL").select(_PARENT).distinct())
 
 
 def _with_records(

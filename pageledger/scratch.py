@@ -57,6 +57,11 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if is_worth_it else rows
 
 
+def is_small(rows: DataFrame, max_bytes: int = SMALL_FILE_BYTES) -> bool:
+    """Whether the files behind a table scan are small enough for it to be broadcast."""
+    return input_bytes(rows, max_files=64) <= max_bytes
+
+
 def broadcast_if_small(rows: DataFrame, max_bytes: int = SMALL_FILE_BYTES) -> DataFrame:
-    """Mark a table scan for broadcast if its files are small; otherwise leave it to a shuffle."""
-    return F.broadcast(rows) if input_bytes(rows, max_files=64) <= max_bytes else rows
+    """Mark a table scan for broadcast if it ``is_small``; otherwise leave it to a shuffle."""
+    return F.broadcast(rows) if is_small(rows, max_bytes) else rows
