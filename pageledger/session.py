@@ -22,7 +22,10 @@ _NEW_SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Recording the call site of every column expression costs more than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One collection pass generates more classes than the default holds, and streams repeat it.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -54,7 +54,10 @@ def stream_raw_to_landing(
     identity = handled.schema.names
 
     def load(writes: DataFrame, tag: str) -> None:
-        new = writes.dropDuplicates(identity).join(handled.read(), identity, "left_anti")
+        # A redelivery keeps its time, so the history before the batch's oldest write stays unread.
+        oldest = writes.select(F.min("written_at")).scalar()
+        recent = handled.read().where(F.col("written_at") >= oldest)
+        new = writes.dropDuplicates(identity).join(recent, identity, "left_anti")
         with parsed_once(HELPDESK, new) as parsed:
             landing.write(landing.gathered(landing_records(parsed, F.col("written_at"))), tag)
             rejected.append(parsed.where(~is_loadable()), tag)
