@@ -2,10 +2,12 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pageledger.functions.json_text import to_json
 from pageledger.operators.bodies import parse_bodies, with_name_problems
+from pageledger.operators.keyed import tally
 from pageledger.operators.raw_zone import checksum_verdicts, raw_objects, with_fingerprint
 from pageledger.policy import DEFAULT_NOW, RAW_RETENTION
 from pageledger.scratch import spread
@@ -65,3 +67,40 @@ def verify_raw_checksums(
     ledger = Ledger(spark, data_dir, store_dir)
     objects = raw_objects(with_fingerprint(ledger.read("raw_pages")))
     return checksum_verdicts(objects, ledger.read("raw_manifest"), now, retention)
+
+
+def verify_landed_content(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Prove per object that the landed rows say what its bytes say, field for field.
+
+    Counts alone cannot show an altered value. This counts distinct records: ``faithful`` ones,
+    those ``not_landed``, and those that landed from the path but are ``not_in_bytes``, as happens
+    when a redo has overwritten what they were loaded from. Only digests are shuffled.
+    """
+    ledger = Ledger(spark, data_dir, store_dir)
+
+    def digest(record: Column) -> Column:
+        return F.unhex(F.sha2(to_json(record), 256))
+
+    parsed = parse_bodies(HELPDESK, spread(ledger.read("raw_pages")))
+    in_bytes = raw_objects(parsed.withColumn("digests", F.transform("records", digest))).select(
+        "raw_uri", F.explode_outer("digests").alias("digest"), F.lit(1).alias("stored")
+    )
+    landed = spread(ledger.read("landing_rows")).select(
+        F.col("_raw_uri").alias("raw_uri"),
+        digest(F.struct(*HELPDESK.landing_names)).alias("digest"),
+        F.lit(1).alias("landed"),
+    )
+    return (
+        tally(["raw_uri", "digest"], in_bytes, landed)
+        .groupBy("raw_uri")
+        .agg(
+            F.expr("count_if(stored > 0 AND landed > 0) AS faithful"),
+            F.expr("count_if(landed = 0 AND digest IS NOT NULL) AS not_landed"),
+            F.expr("count_if(stored = 0) AS not_in_bytes"),
+            F.expr("max(stored) > 0 AS has_object"),
+        )
+        .where("has_object")
+        .drop("has_object")
+    )

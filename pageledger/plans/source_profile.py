@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pageledger.operators.components import linked_groups
-from pageledger.operators.keyed import tally
+from pageledger.operators.keyed import stack, tally
 from pageledger.operators.ordering import number_rows
+from pageledger.schemas import DOUBLE
 from pageledger.sources import helpdesk
 from pageledger.storage.ledger import Ledger
 from pageledger.storage.table import JSON_LINES
@@ -60,6 +61,39 @@ def source_quality_gate(
     return published.select(F.inline("checks"))
 
 
+def id_precision_loss(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Measure what landing whole-number ids as doubles does to them, and so the need for a replay.
+
+    Per field: its distinct ``ids``, those ``altered`` on landing, and those ``confused`` because
+    another id lands as the same number.
+    """
+    spec = helpdesk.HELPDESK
+    tables = Ledger(spark, data_dir, store_dir).source_tables(spec)
+    exported = [
+        table.select(F.lit(field.landing_name).alias("field_name"), F.col(field.column).alias("id"))
+        for table, side in zip(tables, (spec.parent, spec.child), strict=True)
+        for field in side.fields
+        if field.landed_as == DOUBLE
+    ]
+    landed = F.col("id").cast("double")
+    # The largest ids land as 2**63, which no id equals but which casts back to the largest.
+    is_altered = (landed >= 2.0**63) | (landed.try_cast("bigint") != F.col("id"))
+    by_number = (
+        stack(*exported)
+        .dropna()
+        .distinct()
+        .groupBy("field_name", landed)
+        .agg(F.count("*").alias("ids"), F.count_if(is_altered).alias("altered"))
+    )
+    return by_number.groupBy("field_name").agg(
+        F.sum("ids").alias("ids"),
+        F.sum("altered").alias("altered"),
+        F.sum(F.when(F.col("ids") > 1, F.col("ids")).otherwise(0)).alias("confused"),
+    )
+
+
 def route_by_tracking_id(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:

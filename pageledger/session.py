@@ -6,7 +6,9 @@ from pyspark.sql import SparkSession
 
 # None of these changes a result, so they are safe to add to a session that someone else built.
 PREFERRED_SETTINGS = {
-    # Split a skewed join even if the next operator would have reused its partitioning.
+    # Split a skewed join early, and even if the next operator would have reused its partitioning.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the legacy encoding, this one has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",

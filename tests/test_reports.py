@@ -5,9 +5,9 @@ from datetime import datetime
 
 import pytest
 
-from pageledger.plans import audits, monitoring, source_profile
+from pageledger.plans import audits, monitoring, raw_checks, source_profile
 from tests.compare import values
-from tests.tables import ago, incident, job, request, threads
+from tests.tables import ago, body, incident, job, landed, raw_write, request, threads, uri
 
 
 def test_dead_letters_read_back_from_json_unchanged(spark, export, store, published_json):
@@ -92,3 +92,19 @@ def test_each_route_has_its_own_folder(spark, export, store, published):
         ("b", "route=house_carrier"),
         ("c", "route=other"),
     ]
+
+
+def test_an_altered_value_is_found_although_the_counts_agree(spark, export):
+    records = [{"id": key, "subject": "as sent"} for key in "AB"]
+    rows = [landed(key, None, updatedon=None, subject="as sent") for key in "AA"]
+    rows += [landed("B", None, updatedon=None, subject="edited"), landed("C", name="expired")]
+    writes = [raw_write("j", body(*records)), raw_write("empty", body())]
+    verified = raw_checks.verify_landed_content(spark, export(raw_pages=writes, landing_rows=rows))
+    assert values(verified) == [(uri("empty"), 0, 0, 0), (uri("j"), 1, 1, 1)]
+
+
+def test_ids_that_land_as_one_number_are_counted(spark, export):
+    ids = [7, 7, None, 2**53, 2**53 + 1, 2**63 - 1]
+    rows = [incident(str(n), order_item_id=value) for n, value in enumerate(ids)]
+    losses = source_profile.id_precision_loss(spark, export(incidents=rows))
+    assert values(losses) == [("orderitemid", 4, 2, 2)]
