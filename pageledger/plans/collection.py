@@ -30,11 +30,11 @@ from pageledger.workflows.submit import store_planned_pages
 def collect_end_to_end(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, now: datetime = DEFAULT_NOW
 ) -> DataFrame:
-    """Take the inbox all the way to the current view, leaving aside any exported history.
+    """Take the inbox all the way to the current view. A new store starts without history.
 
     Returns each current record with ``copies``, the number of pages that brought it.
     """
-    ledger = Ledger(spark, data_dir, store_dir, empty=True)
+    ledger = Ledger(spark, data_dir, store_dir, start_empty=True)
     tag = ledger.table("page_jobs").next_tag("collect")
     collect_submissions(ledger, ledger.read("submissions"), tag, now)
 

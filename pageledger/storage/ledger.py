@@ -61,7 +61,8 @@ class Ledger:
         data_dir: Holds the exported tables as ``NAME.parquet``. It is only ever read.
         store_dir: Takes everything that jobs write. Jobs that share it see each other's changes
             and resume after a stop. Without it, writes go to a new folder on shared storage.
-        empty: Ignore the export's requests, jobs, raw pages and landed rows.
+        start_empty: If the store is new, begin it without the export's requests, jobs, raw pages
+            and landed rows. The store remembers this, so all jobs on it see the same tables.
     """
 
     def __init__(
@@ -70,7 +71,7 @@ class Ledger:
         data_dir: str,
         store_dir: str | None = None,
         *,
-        empty: bool = False,
+        start_empty: bool = False,
     ) -> None:
         if not files.exists(spark, data_dir):
             raise FileNotFoundError(f"no such folder of tables: {data_dir}")
@@ -78,7 +79,11 @@ class Ledger:
         self.spark = spark
         self.data_dir = data_dir.rstrip("/")
         self.store_dir = (store_dir or scratch.new_folder(spark, "store")).rstrip("/")
-        self._empty = empty
+
+        marker = f"{self.store_dir}/_started_empty"
+        if start_empty and not files.names_in(spark, self.store_dir):
+            files.touch(spark, marker)
+        self._started_empty = files.exists(spark, marker)
 
     def export_path(self, name: str) -> str:
         """Where the export of a table lies."""
@@ -87,7 +92,7 @@ class Ledger:
     def table(self, name: str) -> Table:
         """One of the service's tables, for reading and writing."""
         base = self.export_path(name)
-        if name in _OWN_STATE and (self._empty or not files.exists(self.spark, base)):
+        if name in _OWN_STATE and (self._started_empty or not files.exists(self.spark, base)):
             base = None
         if name == "landing_rows":
             return self._landing(HELPDESK, base)

@@ -27,7 +27,7 @@ def stream_collect_submissions(
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Validate, plan, fetch, land and load submissions as they arrive, and return their pages."""
-    ledger = Ledger(spark, data_dir, store_dir, empty=True)
+    ledger = Ledger(spark, data_dir, store_dir, start_empty=True)
     stream = Stream(ledger, "collect_submissions", pace)
     stream.run(
         stream.read("submissions"),

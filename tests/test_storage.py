@@ -102,13 +102,18 @@ def test_the_store_lies_over_the_export_and_never_changes_it(spark, export, stor
     assert values(Ledger(spark, data_dir).read("page_jobs"), "status") == ["pending", "pending"]
 
 
-def test_ignoring_the_export_does_not_hide_it_from_others(spark, export, store):
+def test_a_store_that_started_empty_stays_so_for_all_jobs(spark, export, store):
     data_dir = export(page_jobs=[job("exported")])
-    new = Ledger(spark, data_dir).read("page_jobs").withColumn("job_id", F.lit("new"))
-    own = Ledger(spark, data_dir, store, empty=True).table("page_jobs")
-    own.upsert(new)
-    assert values(own.read(), "job_id") == ["new"]
-    assert values(Ledger(spark, data_dir, store).read("page_jobs"), "job_id") == ["exported", "new"]
+    assert Ledger(spark, data_dir, store, start_empty=True).read("page_jobs").isEmpty()
+    assert Ledger(spark, data_dir, store).read("page_jobs").isEmpty()
+
+
+def test_a_store_in_use_never_loses_its_export(spark, export, store):
+    data_dir = export(page_jobs=[job("exported")])
+    jobs = Ledger(spark, data_dir, store).table("page_jobs")
+    jobs.upsert(jobs.read().withColumn("job_id", F.lit("new")))
+    later = Ledger(spark, data_dir, store, start_empty=True)
+    assert values(later.read("page_jobs"), "job_id") == ["exported", "new"]
 
 
 def test_a_new_deployment_needs_only_its_inputs(spark, tmp_path):
