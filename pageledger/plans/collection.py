@@ -238,7 +238,7 @@ def drain_until_settled(
 def fetch_page_rows(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Show what the source would answer to every stored page, numbered in export order."""
     ledger = Ledger(spark, data_dir, store_dir)
-    jobs = spread(ledger.read("page_jobs").select("job_id", "page_payload"))
+    jobs = spread(ledger.read("page_jobs"), "job_id").select("job_id", "page_payload")
     checked = jobs.withColumn("verdict", once(payload_verdict(HELPDESK)))
     pages = checked.where(F.col("verdict") == "ok").drop("verdict")
     records = look_up_pages(HELPDESK, pages, *ledger.source_tables(HELPDESK)).select(

@@ -18,7 +18,7 @@ from pageledger.storage.table import JSON_LINES
 def whole_export(ledger: Ledger) -> DataFrame:
     """Every record of the incident system under its export names, ready to be written as text."""
     records = source_records(HELPDESK, *ledger.source_tables(HELPDESK))
-    return spread(records).toDF(*HELPDESK.export_names)
+    return spread(records, *HELPDESK.entity_key).toDF(*HELPDESK.export_names)
 
 
 def export_incident_threads(

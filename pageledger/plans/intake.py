@@ -117,7 +117,7 @@ def validate_page_payloads(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Tell for every stored page whether the source would take it: ok, keyless or over_cap."""
-    jobs = spread(Ledger(spark, data_dir, store_dir).read("page_jobs"))
+    jobs = spread(Ledger(spark, data_dir, store_dir).read("page_jobs"), "job_id")
     lists = F.col("lists")
     counted = jobs.withColumn("lists", key_lists("page_payload", HELPDESK.key_lists)).select(
         "job_id",

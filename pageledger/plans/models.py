@@ -110,7 +110,7 @@ def suggest_issue_from_subject(
     issue is published as ``issue_model_quality``.
     """
     ledger = Ledger(spark, data_dir, store_dir)
-    incidents = spread(ledger.read("incidents")).select(
+    incidents = spread(ledger.read("incidents"), "id").select(
         "id",
         "created_at",
         F.when(F.col("subject").isNotNull(), F.col("issue_id")).alias("known_issue_id"),

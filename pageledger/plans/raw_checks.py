@@ -33,7 +33,7 @@ def triage_raw_objects(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Give every object a verdict, so that a broken page cannot pass for one without records."""
-    writes = spread(Ledger(spark, data_dir, store_dir).read("raw_pages"))
+    writes = spread(Ledger(spark, data_dir, store_dir).read("raw_pages"), "raw_uri")
     return raw_objects(parse_bodies(HELPDESK, writes)).select(
         "raw_uri", "verdict", F.col("record_count").alias("records"), "count_matches"
     )
@@ -43,7 +43,7 @@ def export_field_drift(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Report since when, and how widely, field names are missing, unknown or colliding."""
-    writes = spread(Ledger(spark, data_dir, store_dir).read("raw_pages"))
+    writes = spread(Ledger(spark, data_dir, store_dir).read("raw_pages"), "raw_uri")
     objects = raw_objects(with_name_problems(HELPDESK, writes, REQUIRED_NAMES))
     return (
         objects.select("raw_uri", "written_at", F.inline("problems"))
@@ -83,11 +83,11 @@ def verify_landed_content(
     def digest(record: Column) -> Column:
         return F.unhex(F.sha2(to_json(record), 256))
 
-    parsed = parse_bodies(HELPDESK, spread(ledger.read("raw_pages")))
+    parsed = parse_bodies(HELPDESK, spread(ledger.read("raw_pages"), "raw_uri"))
     in_bytes = raw_objects(parsed.withColumn("digests", F.transform("records", digest))).select(
         "raw_uri", F.explode_outer("digests").alias("digest"), F.lit(1).alias("stored")
     )
-    landed = spread(ledger.read("landing_rows")).select(
+    landed = spread(ledger.read("landing_rows"), "_raw_uri").select(
         F.col("_raw_uri").alias("raw_uri"),
         digest(F.struct(*HELPDESK.landing_names)).alias("digest"),
         F.lit(1).alias("landed"),

@@ -204,7 +204,7 @@ def hold_poisoned_pages(
     Returns the held ones.
     """
     ledger = Ledger(spark, data_dir, store_dir)
-    screened = dead_letters.screen_open_pages(HELPDESK, spread(ledger.read("page_jobs")))
+    screened = dead_letters.screen_open_pages(HELPDESK, spread(ledger.read("page_jobs"), "job_id"))
     lane = F.when(F.array_size("suspect_keys") > 0, "held").otherwise("runnable")
     stored = ledger.publish("screened_pages", screened.withColumn("lane", lane), split_by=["lane"])
     return stored.where(F.col("lane") == "held").select(
@@ -224,7 +224,7 @@ def redrive_dead_pages(
     With ``apply``, they are stored as pending jobs, in one request per source and list.
     """
     ledger = Ledger(spark, data_dir, store_dir)
-    pages = dead_letters.redrive_pages(HELPDESK, spread(ledger.read("page_jobs")))
+    pages = dead_letters.redrive_pages(HELPDESK, spread(ledger.read("page_jobs"), "job_id"))
     if apply:
         tag = f"redrive{int(now.timestamp())}"
         request_id = derived_id(F.lit(tag), "source", "key_field")

@@ -46,15 +46,16 @@ def stage(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, *by: str) -> DataFrame:
     """Before costly per-row work, deal a scan to all cores if its files are too small to split.
 
     JSON compresses so well that a few megabytes on disk are a lot of work for one task. Anything
-    larger is left as it is, so this never shuffles much, and so is anything tiny.
+    larger is left as it is, so this never shuffles much, and so is anything tiny. Dealing ``by``
+    nearly unique columns spares the sort that dealing in turn would need.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     is_worth_it = TINY_FILE_BYTES < input_bytes(rows, cores - 1) <= cores * SMALL_FILE_BYTES
-    return rows.repartition(cores) if is_worth_it else rows
+    return rows.repartition(cores, *by) if is_worth_it else rows
 
 
 def is_small(rows: DataFrame, max_bytes: int = SMALL_FILE_BYTES) -> bool:

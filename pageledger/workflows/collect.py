@@ -71,7 +71,7 @@ def land_and_load(
     written = claimed.withColumn("raw_written_at", F.lit(now))
     landed = ledger.table("page_jobs").upsert(written, f"{tag}.landed")
 
-    records = landing_records(parse(spec, spread(objects)), F.lit(now))
+    records = landing_records(parse(spec, spread(objects, "raw_uri")), F.lit(now))
     rows = ledger.landing(spec).append(records, tag)
     counts = rows.groupBy(F.col("_raw_uri").alias("raw_uri")).count()
     counted = manifest.upsert(

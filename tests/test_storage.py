@@ -148,3 +148,14 @@ def test_only_small_files_are_marked_for_broadcast(spark):
     rows = scratch.stage(spark.range(1000))
     assert scratch.broadcast_if_small(rows, max_bytes=10) is rows
     assert scratch.broadcast_if_small(rows) is not rows
+
+
+def test_only_a_mid_sized_scan_of_few_files_is_spread(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 4)
+
+    def stored(count: int, files: int):
+        return scratch.stage(spark.range(count, numPartitions=files).selectExpr("xxhash64(id) id"))
+
+    tiny, cramped, split = stored(10, 1), stored(300_000, 1), stored(300_000, 4)
+    assert scratch.spread(tiny, "id") is tiny and scratch.spread(split, "id") is split
+    assert scratch.spread(cramped, "id").select(F.spark_partition_id()).distinct().count() == 4
