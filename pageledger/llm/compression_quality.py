@@ -1,8 +1,8 @@
 """A quality classifier made of two compression dictionaries.
 
 One Zstandard dictionary is built from good text and one from bad text. A document compresses
-better with the dictionary of the kind that it resembles, and a logistic curve turns the difference
-in size per byte into the probability that it is good.
+better with the dictionary of the kind that it resembles, and isotonic regression turns the
+difference in size per byte, its *gain*, into the probability that it is good.
 """
 
 from collections.abc import Callable, Sequence
@@ -19,34 +19,39 @@ from pageledger.llm.columns import per_value, text_bytes
 ACCEPT_FROM = 0.3
 
 # Texts are compressed in blocks. In one piece, a long text would soon be its own best dictionary.
-_BLOCK_BYTES = 512
+_BLOCK_BYTES = 256
 _DICTIONARY_BYTES = 64 * 1024
+_FEWEST_BLOCKS_TO_TRAIN_ON = 16
 _LEVEL = 3
-# Added to a text's length, so that a byte or two saved on a very short text proves little.
+# Every text is credited with this many bytes of the usual gain, so that a byte or two saved on a
+# very short one proves little.
 _DAMPING_BYTES = 200
 
 Example = tuple[bytes, int]
 Dictionaries = tuple[bytes, bytes]
+Curve = tuple[Sequence[float], Sequence[float]]
 
 
 @dataclass(frozen=True)
 class CompressionModel:
-    """The dictionaries of bad and of good text, and the logistic curve's coefficients."""
+    """The dictionaries of bad and of good text, and the curve from gains to probabilities."""
 
-    dictionaries: Dictionaries
-    coefficients: tuple[float, ...]
+    curve: Curve
+    dictionaries: Dictionaries = (b"", b"")
+    usual_gain: float = 0.0
 
     def score(self, text: bytes) -> float:
         """The probability that a text is good; 0 for an empty one."""
-        return float(_logistic(np.dot(self._measure(text), self.coefficients))) if text else 0.0
+        gain = _gain(self._bytes_saved(text), len(text), self.usual_gain)
+        return float(np.interp(gain, *self.curve)) if text else 0.0
 
     @cached_property
-    def _measure(self) -> Callable[[bytes], tuple[float, ...]]:
-        return _measurer(self.dictionaries)
+    def _bytes_saved(self) -> Callable[[bytes], int]:
+        return _comparer(self.dictionaries)
 
     def __reduce__(self):
         """Compressors cannot be pickled, so each task makes its own."""
-        return CompressionModel, (self.dictionaries, self.coefficients)
+        return CompressionModel, (self.curve, self.dictionaries, self.usual_gain)
 
 
 def fit_classifier(
@@ -81,27 +86,25 @@ def fit_classifier(
 
 
 def fit_examples(examples: Sequence[Example]) -> CompressionModel:
-    """Build the dictionaries from all examples, and the curve from texts that they have not seen.
+    """Build the dictionaries from all examples, and the curve from texts that were kept from them.
 
-    For the curve, each half is measured with dictionaries of the other half. With fewer than two
-    examples of either kind, every text scores the share of good examples, or 0.5 without any.
+    A text compresses unusually well with a dictionary that has seen it, so for the curve each half
+    is measured with dictionaries of the other. With fewer than two examples of either kind, every
+    text scores the share of good examples, or 0.5 without any.
     """
     by_label = sorted(dict.fromkeys(examples), key=lambda example: example[1])
     good = sum(label for _, label in by_label)
-    bad = len(by_label) - good
-    if min(good, bad) < 2:
-        return CompressionModel((b"", b""), (float(np.log((good + 1) / (bad + 1))), 0.0, 0.0))
-
-    # Platt's targets, just inside 0 and 1, keep the curve finite when the kinds do not overlap.
-    target = (1 / (bad + 2), (good + 1) / (good + 2))
-    halves = by_label[0::2], by_label[1::2]
-    measures, targets = [], []
+    if min(good, len(by_label) - good) < 2:
+        return CompressionModel(([0.0], [(good + 1) / (len(by_label) + 2)]))
+
+    halves, measured = (by_label[0::2], by_label[1::2]), []
     for seen, unseen in (halves, halves[::-1]):
-        measure = _measurer(_build_dictionaries(seen))
-        measures += [measure(text) for text, _ in unseen]
-        targets += [target[label] for _, label in unseen]
-    coefficients = _fit_logistic(np.array(measures), np.array(targets))
-    return CompressionModel(_build_dictionaries(by_label), tuple(coefficients.tolist()))
+        bytes_saved = _comparer(_build_dictionaries(seen))
+        measured += [(bytes_saved(text), len(text), label) for text, label in unseen]
+    saved, lengths, labels = np.array(measured).T
+    usual_gain = float(np.mean(saved / lengths))
+    curve = _fit_rising_curve(_gain(saved, lengths, usual_gain), labels)
+    return CompressionModel(curve, _build_dictionaries(by_label), usual_gain)
 
 
 def score_quality(
@@ -122,54 +125,42 @@ def _blocks(text: bytes) -> list[bytes]:
 
 
 def _build_dictionaries(examples: Sequence[Example]) -> Dictionaries:
-    def build(kind: int) -> bytes:
-        blocks = [block for text, label in examples if label == kind for block in _blocks(text)]
-        if sum(map(len, blocks)) <= _DICTIONARY_BYTES:
-            return b"".join(blocks)
-        trained = zstandard.train_dictionary(_DICTIONARY_BYTES, blocks, k=200, d=6, level=_LEVEL)
-        return trained.as_bytes()
-
-    return build(0), build(1)
+    """Both are built the same way, as trained dictionaries or else as the few texts themselves."""
+    samples = [
+        [block for text, label in examples if label == kind for block in _blocks(text)]
+        for kind in (0, 1)
+    ]
+    if min(map(len, samples)) < _FEWEST_BLOCKS_TO_TRAIN_ON:
+        return tuple(b"".join(blocks)[:_DICTIONARY_BYTES] for blocks in samples)
+    return tuple(
+        zstandard.train_dictionary(_DICTIONARY_BYTES, blocks, k=200, d=6, level=_LEVEL).as_bytes()
+        for blocks in samples
+    )
 
 
-def _measurer(dictionaries: Dictionaries) -> Callable[[bytes], tuple[float, ...]]:
-    """A function from a text to the curve's inputs: 1, its gain per byte, and its weight."""
+def _comparer(dictionaries: Dictionaries) -> Callable[[bytes], int]:
+    """A function from a text to the bytes that the good dictionary saves over the bad one."""
     bad, good = (
         zstandard.ZstdCompressor(
             _LEVEL, zstandard.ZstdCompressionDict(content), write_dict_id=False
         )
         for content in dictionaries
     )
-
-    def measure(text: bytes) -> tuple[float, ...]:
-        gain = sum(len(bad.compress(block)) - len(good.compress(block)) for block in _blocks(text))
-        damped = len(text) + _DAMPING_BYTES
-        return 1.0, gain / damped, len(text) / damped
-
-    return measure
-
-
-def _logistic(value):
-    return 0.5 * (1 + np.tanh(value / 2))
+    return lambda text: sum(len(bad.compress(b)) - len(good.compress(b)) for b in _blocks(text))
 
 
-def _fit_logistic(inputs: np.ndarray, targets: np.ndarray, ridge: float = 1e-6) -> np.ndarray:
-    """Logistic regression by Newton's method, halving any step that would raise the loss."""
+def _gain(saved, length, usual_gain: float):
+    return (saved + usual_gain * _DAMPING_BYTES) / (length + _DAMPING_BYTES)
 
-    def loss(coefficients: np.ndarray) -> float:
-        logits = inputs @ coefficients
-        penalty = ridge / 2 * coefficients @ coefficients
-        return np.sum(np.logaddexp(0, logits) - targets * logits) + penalty
 
-    fitted = np.zeros(inputs.shape[1])
-    for _ in range(100):
-        chances = _logistic(inputs @ fitted)
-        slope = inputs.T @ (chances - targets) + ridge * fitted
-        curvature = (inputs.T * chances * (1 - chances)) @ inputs + ridge * np.eye(len(fitted))
-        step = np.linalg.solve(curvature, slope)
-        while loss(fitted - step) > loss(fitted):
-            step /= 2
-        fitted -= step
-        if np.abs(step).max() < 1e-6:
-            break
-    return fitted
+def _fit_rising_curve(gains: np.ndarray, labels: np.ndarray) -> Curve:
+    """Pool neighbours until each pool has more good texts than the last; join the pools' edges."""
+    pools = []
+    for place in np.lexsort((-labels, gains)):
+        lowest, highest, good, count = gains[place], gains[place], labels[place], 1
+        while pools and pools[-1][2] * count >= good * pools[-1][3]:
+            lowest, _, good_before, count_before = pools.pop()
+            good, count = good + good_before, count + count_before
+        pools.append((lowest, highest, good, count))
+    edges, goods, counts = np.hsplit(np.array(pools), [2, 3])
+    return edges.ravel().tolist(), np.repeat(goods / counts, 2).tolist()

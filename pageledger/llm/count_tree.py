@@ -6,24 +6,63 @@ group. Two sets cannot share more elements of a group than the smaller count, so
 coordinate minima bounds their overlap. With a box's upper corner it bounds all sets in the box.
 """
 
+from collections.abc import Sequence
 from fractions import Fraction
 from typing import NamedTuple
 
 import numpy as np
 
-GROUPS = 256
 FANOUT = 8
-
-
-def pack_point(elements: np.ndarray) -> bytes:
-    """The count vector of a set of hashes, in the narrowest integers that hold it."""
-    counts = np.bincount(elements % GROUPS, minlength=GROUPS)
-    return counts.astype(np.min_scalar_type(counts.max())).tobytes()
-
-
-def unpack_points(packed: list[bytes]) -> np.ndarray:
-    """Count vectors from ``pack_point``, as the rows of a matrix."""
-    return np.array([np.frombuffer(p, f"u{len(p) // GROUPS}") for p in packed], np.int32)
+MIN_GROUPS = 64
+MAX_GROUPS = 1024
+
+_PROBES_AT_ONCE = 8
+
+
+def count_vectors(sets: Sequence[np.ndarray]) -> np.ndarray:
+    """A point for each set of hashes. The bound is tight if few groups hold two elements."""
+    groups = min(max(2 * sum(map(len, sets)) // len(sets), MIN_GROUPS), MAX_GROUPS)
+    points = np.array([np.bincount(elements % groups, minlength=groups) for elements in sets])
+    return points.astype(np.min_scalar_type(points.max()))
+
+
+class Linker:
+    """Finds the links among some sorted sets, and keeps the ``roots`` that they have led to.
+
+    Sets are named by their index, and the root of a set is the lowest that it is connected with.
+    """
+
+    def __init__(self, sets: Sequence[np.ndarray], similarity: Fraction):
+        self.roots = np.arange(len(sets))
+        self._sets, self._points, self._similarity = sets, count_vectors(sets), similarity
+
+    def link(self, probes: np.ndarray, indexed: np.ndarray, passive: int | None = None) -> None:
+        """Connect each of the ``probes`` with all ``indexed`` sets that it is similar to.
+
+        Pairs are verified from the highest bound down, and only while they are not yet connected.
+        In a self-join, the sets connected with one ``passive`` set can be left to be found.
+        """
+        if not len(probes) or not len(indexed):
+            return
+        tree, roots = CountTree(self._points[indexed]), self.roots
+        for start in range(0, len(probes), _PROBES_AT_ONCE):
+            asking = probes[start : start + _PROBES_AT_ONCE]
+            if passive is not None:
+                asking = asking[roots[asking] != roots[passive]]
+            probe, found, bound = tree.search(self._points[asking], self._similarity)
+            pairs = np.column_stack([asking[probe], indexed[found]])[np.argsort(-bound)]
+            while len(pairs := pairs[roots[pairs[:, 0]] != roots[pairs[:, 1]]]):
+                first = next((n for n, pair in enumerate(pairs) if self._are_similar(*pair)), None)
+                if first is None:
+                    break
+                lower, higher = sorted(roots[pairs[first]])
+                roots[roots == higher] = lower
+                pairs = pairs[first + 1 :]
+
+    def _are_similar(self, one: int, other: int) -> bool:
+        both = np.sort(np.concatenate([self._sets[one], self._sets[other]]), kind="stable")
+        overlap = int(np.count_nonzero(both[1:] == both[:-1]))
+        return _reaches(overlap, len(both) - overlap, self._similarity)
 
 
 class _Level(NamedTuple):
@@ -35,11 +74,11 @@ class _Level(NamedTuple):
 
 
 class CountTree:
-    """A bulk-loaded tree in which box i of a level holds the next ``FANOUT`` from ``i * FANOUT``."""
+    """A bulk-loaded tree. Box i of a level holds ``FANOUT`` of the next, from ``i * FANOUT``."""
 
     def __init__(self, points: np.ndarray):
         self._order = _tile(points, np.arange(len(points)))
-        sizes = points.sum(axis=1)[self._order]
+        sizes = points.sum(axis=1, dtype=int)[self._order]
         self._levels = [_Level(points[self._order], sizes, sizes)]
         while len((below := self._levels[0]).corners) > FANOUT:
             starts = np.arange(0, len(below.corners), FANOUT)
@@ -51,21 +90,25 @@ class CountTree:
             self._levels.insert(0, above)
 
     def search(self, probes: np.ndarray, similarity: Fraction) -> tuple[np.ndarray, ...]:
-        """The pairs that may reach a Jaccard ``similarity``: probe, point, and their upper bound."""
-        sizes = probes.sum(axis=1)
+        """The pairs that may reach a Jaccard ``similarity``: probe, point and upper bound."""
+        sizes = probes.sum(axis=1, dtype=int)
         probe, box = np.arange(len(probes)), np.zeros(len(probes), int)
         for level in self._levels:
             probe, box = probe.repeat(FANOUT), (box[:, None] * FANOUT + np.arange(FANOUT)).ravel()
             exists = box < len(level.corners)
             probe, box = probe[exists], box[exists]
-            overlap = np.minimum(probes[probe], level.corners[box]).sum(axis=1)
+            overlap = np.minimum(probes[probe], level.corners[box]).sum(axis=1, dtype=np.uint32)
             overlap = np.minimum(overlap, level.largest[box])
             union = sizes[probe] + (level.smallest[box] - overlap).clip(min=0)
-            may_reach = overlap * similarity.denominator >= union * similarity.numerator
+            may_reach = _reaches(overlap, union, similarity)
             probe, box, bound = probe[may_reach], box[may_reach], (overlap / union)[may_reach]
         return probe, self._order[box], bound
 
 
+def _reaches(overlap, union, similarity: Fraction):
+    return overlap * similarity.denominator >= union * similarity.numerator
+
+
 def _tile(points: np.ndarray, members: np.ndarray) -> np.ndarray:
     """Order points so that each box gets close ones: slice by the widest coordinate, and repeat."""
     if len(members) <= FANOUT:

@@ -1,53 +1,40 @@
-"""An exact Jaccard self-join on word shingles, by count-vector R-trees, into groups of near copies.
+"""An exact Jaccard self-join on word shingles, which sorts documents into groups of near copies.
 
-One tree over a whole corpus would neither fit in a task nor prune well, so Spark first divides the
-work in ways that cannot lose a link:
-
-1. A text that shares too few shingles with all others together is similar to none. That settles
-   most of a corpus. Of the rest, equal sets become one node.
-2. With shingles ordered from rare to frequent, similar sets share one of their first few. The nodes
-   that hold such a shingle form a bucket, and a large bucket is cut into chunks.
-3. Each chunk is indexed in a ``CountTree``. The pairs that it cannot rule out are verified.
-
-A group of n near copies has about n * n links, but n of them connect it. So the trees are searched
-twice: first for each node's most promising partner only, and then for all partners, but only
-between the groups that the first search left apart.
+A text that shares too few shingles with all other texts together is similar to none of them, and
+that settles most of a corpus. Of the rest, equal sets become one node, and ``set_links`` joins the
+nodes with count-vector R-trees.
 """
 
-from collections.abc import Iterator
 from fractions import Fraction
 
 import numpy as np
-import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pageledger.llm.columns import per_value, text_bytes, unused_name, with_fields
-from pageledger.llm.count_tree import CountTree, pack_point, unpack_points
+from pageledger.llm.set_links import CHUNK_SHINGLES, share_of, spanning_links
 from pageledger.llm.shingles import count_shared, shingle_set
 from pageledger.operators.components import connected_components
-from pageledger.operators.keyed import join_summary
+from pageledger.operators.keyed import join_summary, stack
 from pageledger.scratch import broadcast_if_small, stage
 
-_PROBES_AT_ONCE = 64
-
 
 def group_near_copies(
-    docs: DataFrame, width: int = 5, similarity: float = 0.75, chunk_nodes: int = 128
+    docs: DataFrame, width: int = 5, similarity: float = 0.75, chunk_shingles: int = CHUNK_SHINGLES
 ) -> DataFrame:
     """One row per row of ``docs``: ``doc_id, text_hash, n_shingles, component_id, component_size``.
 
     Documents are linked if the Jaccard similarity of their ``shingle_set`` is ``similarity`` or
-    more, and ``component_id`` is the smallest ``doc_id`` that links lead to. The result is exact but
-    for collisions of 64-bit shingle hashes, and ``chunk_nodes`` changes only the size of tasks.
+    more, and ``component_id`` is the smallest ``doc_id`` that links lead to. The result is exact
+    but for collisions of 64-bit hashes, and ``chunk_shingles`` changes only the size of tasks.
 
     A text that is null or has no words is linked with nothing. Texts of any length are read whole.
     Rows are told apart by their text, so repeated rows and ids are each returned; a null id links
     like any other but never names a group, unless the group has no other. Columns besides
     ``doc_id`` and ``text`` are ignored, and no rows give no rows.
     """
-    labelled = _label_documents(docs, width, similarity, chunk_nodes)
+    labelled = _label_documents(docs, width, similarity, chunk_shingles)
     return labelled.select(
         "doc_id",
         "text_hash",
@@ -58,14 +45,14 @@ def group_near_copies(
 
 
 def drop_near_copies(
-    docs: DataFrame, width: int = 5, similarity: float = 0.75, chunk_nodes: int = 128
+    docs: DataFrame, width: int = 5, similarity: float = 0.75, chunk_shingles: int = CHUNK_SHINGLES
 ) -> DataFrame:
     """``docs`` with one row left of each group of ``group_near_copies``: that with the smallest id.
 
     If that row is repeated, one of the repeats stays. Rows without words are in no group and all
     stay. All columns are kept as they are.
     """
-    labelled = _label_documents(docs, width, similarity, chunk_nodes)
+    labelled = _label_documents(docs, width, similarity, chunk_shingles)
     verdict, row = unused_name(), unused_name()
     grouped = (
         labelled.where("component_size > 1")
@@ -86,9 +73,11 @@ def drop_near_copies(
     return kept.union(one_each.select(f"{row}.*"))
 
 
-def _label_documents(docs: DataFrame, width: int, similarity: float, chunk_nodes: int) -> DataFrame:
+def _label_documents(
+    docs: DataFrame, width: int, similarity: float, chunk_shingles: int
+) -> DataFrame:
     """Each row with the ``leader`` of its group, as an ``_identity``, and the group's size."""
-    if not 0 < similarity <= 1 or min(width, chunk_nodes) < 1:
+    if not 0 < similarity <= 1 or min(width, chunk_shingles) < 1:
         raise ValueError("similarity must be above 0 and at most 1, and the sizes positive")
     threshold = Fraction(similarity).limit_denominator(10_000)
     texts = docs.select("doc_id", text_bytes().alias("text"), _text_hash().alias("text_hash"))
@@ -100,20 +89,18 @@ def _label_documents(docs: DataFrame, width: int, similarity: float, chunk_nodes
     summary = per_value(summarize, F.col("text"), "n_shingles long, digest binary")
     members = stage(with_fields(texts, summary).drop("text"))
     nodes = _linkable_sets(texts, members, width, threshold)
-    roots = _connect(nodes, threshold, chunk_nodes).toDF("node", "root")
-
-    sets = (
-        members.where(F.col("digest").isNotNull())
-        .groupBy("digest")
-        .agg(F.min(_identity()).alias("leader"), F.count("*").alias("rows"))
-        .join(_with_roots(nodes.select("node", "digest"), roots), "digest", "left")
-        .withColumn("group", F.struct("root", F.when(F.isnull("root"), F.col("digest")).alias("own")))
+    stars = connected_components(spanning_links(nodes, threshold, chunk_shingles))
+    roots = nodes.join(stars, F.col("node") == F.col("high"), "left").select(
+        "digest", F.coalesce("low", "node").alias("root")
     )
-    groups = sets.groupBy("group").agg(
-        F.min("leader").alias("leader"), F.sum("rows").alias("component_size")
+
+    # A set that is no node is a group by itself. A root has 8 bytes and a digest 16.
+    group = F.coalesce(F.unhex(F.lpad(F.hex("root"), 16, "0")), "digest")
+    grouped = members.join(roots, "digest", "left").withColumn("group", group)
+    groups = grouped.groupBy("group").agg(
+        F.min(_identity()).alias("leader"), F.count("*").alias("component_size")
     )
-    labels = join_summary(sets.select("digest", "group"), groups.where("component_size > 1"), ["group"])
-    return members.join(stage(labels.drop("group")), "digest", "left").withColumns(
+    return join_summary(grouped, groups.where("component_size > 1"), ["group"], "left").withColumns(
         {
             "leader": F.coalesce("leader", _identity()),
             "component_size": F.coalesce("component_size", F.lit(1)),
@@ -127,199 +114,23 @@ def _linkable_sets(
     """One ``node`` for each distinct set that shares enough with the corpus to have a link."""
     total = members.agg(F.zeroifnull(F.sum("n_shingles"))).first()[0]
     shared = count_shared(texts.withColumnRenamed("text_hash", "owner"), width, total)
-    sizes = members.groupBy("text_hash").agg(F.min("n_shingles").alias("size"))
     linkable = stage(
-        sizes.join(shared, F.col("text_hash") == F.col("owner"))
-        .where(F.col("shared") >= _share_of(F.col("size"), threshold))
-        .select("text_hash")
+        stack(members.select("text_hash", "n_shingles"), shared.toDF("text_hash", "shared"))
+        .groupBy("text_hash")
+        .agg((F.sum("shared") >= share_of(F.min("n_shingles"), threshold)).alias("shares_enough"))
+        .where("shares_enough")
     )
 
-    def describe(text: bytes) -> tuple[bytes, np.ndarray, bytes]:
+    def describe(text: bytes) -> tuple[bytes, np.ndarray]:
         shingles = shingle_set(text, width)
-        return xxhash.xxh3_128_digest(shingles), shingles, pack_point(shingles)
+        return xxhash.xxh3_128_digest(shingles), shingles
 
-    fields = per_value(describe, F.col("text"), "digest binary, shingles array<long>, point binary")
+    fields = per_value(describe, F.col("text"), "digest binary, shingles array<long>")
     chosen = texts.join(broadcast_if_small(linkable), "text_hash", "left_semi").select("text")
     sets = with_fields(chosen, fields).drop("text").dropDuplicates(["digest"])
     return stage(sets.withColumn("node", F.monotonically_increasing_id()))
 
 
-def _connect(nodes: DataFrame, threshold: Fraction, chunk_nodes: int) -> DataFrame:
-    """Each linked node but the lowest of its group, with that lowest."""
-    postings = stage(_prefix_postings(nodes, threshold, chunk_nodes))
-    points = nodes.select("node", "point")
-
-    everyone = postings.select("shingle", "chunk", "node", *_roles(probes=True, indexed=True))
-    cells = _distinct_cells(everyone, ["shingle", "chunk"])
-    promising = _search(cells, points.withColumn("root", F.col("node")), threshold, best_only=True)
-    best = promising.groupBy("node").agg(
-        F.min_by("partner", F.struct(-F.col("bound"), "partner")).alias("partner")
-    )
-    stars = connected_components(_verify(best, nodes, threshold))
-
-    roots = stars.toDF("node", "root")
-    cells = _cells_across_groups(stage(_with_roots(postings, roots)), chunk_nodes)
-    remaining = _search(cells, _with_roots(points, roots), threshold, best_only=False)
-    return connected_components(stars.union(_verify(remaining, nodes, threshold)))
-
-
-def _prefix_postings(nodes: DataFrame, threshold: Fraction, chunk_nodes: int) -> DataFrame:
-    """The buckets: each ``shingle`` and ``node``, with its ``chunk`` among the bucket's ``chunks``.
-
-    Of two similar sets, the larger has their rarest common shingle among its first 1 - t, and the
-    smaller even among its first (1 - t) / (1 + t). A bucket needs a node of the second kind.
-    """
-    postings = nodes.select("node", F.explode("shingles").alias("shingle"))
-    counts = postings.groupBy("shingle").count().where("count > 1")
-    rare_first = F.sort_array(F.collect_list(F.struct("count", "shingle"))).shingle
-    ordered = (
-        join_summary(postings, counts, ["shingle"])
-        .groupBy("node")
-        .agg(rare_first.alias("shared"))
-        .join(nodes.select("node", F.size("shingles").alias("size")), "node")
-    )
-    # Shingles that no other node has come first and need no bucket.
-    left = F.size("shared") - F.col("place")
-    prefix = F.slice("shared", 1, F.size("shared") - _share_of(F.col("size"), threshold) + 1)
-    prefixes = stage(
-        ordered.where(F.size("shared") >= _share_of(F.col("size"), threshold))
-        .select("*", F.posexplode(prefix).alias("place", "shingle"))
-        .select(
-            "shingle",
-            "node",
-            (left >= _share_of(F.col("size"), 2 * threshold / (1 + threshold))).alias("is_early"),
-        )
-    )
-    buckets = (
-        prefixes.groupBy("shingle")
-        .agg(F.count("*").alias("nodes"), F.max("is_early").alias("is_needed"))
-        .where("nodes > 1 AND is_needed")
-        .select("shingle", F.ceil(F.col("nodes") / chunk_nodes).alias("chunks"))
-    )
-    return join_summary(prefixes, buckets, ["shingle"]).select(
-        "shingle", "node", "chunks", _one_of(F.col("chunks")).alias("chunk")
-    )
-
-
-def _cells_across_groups(postings: DataFrame, chunk_nodes: int) -> DataFrame:
-    """Cells in which every two nodes of a bucket that have different roots meet.
-
-    One of any such two is outside the bucket's largest group, so only those outsiders probe, a
-    batch of them against each chunk of the bucket.
-    """
-    largest = F.max(F.struct("count", "root"))
-    mixed = (
-        postings.groupBy("shingle", "root")
-        .count()
-        .groupBy("shingle")
-        .agg(
-            largest["root"].alias("main_root"),
-            F.ceil((F.sum("count") - largest["count"]) / chunk_nodes).alias("batches"),
-        )
-        .where("batches > 0")
-    )
-    unsettled = join_summary(postings, mixed, ["shingle"])
-    indexed = unsettled.withColumn("batch", _each_of(F.col("batches")))
-    probing = unsettled.where("root != main_root").withColumns(
-        {"batch": _one_of(F.col("batches")), "chunk": _each_of(F.col("chunks"))}
-    )
-    cell = ["shingle", "chunk", "batch"]
-    entries = indexed.select(*cell, "node", *_roles(probes=False, indexed=True)).union(
-        probing.select(*cell, "node", *_roles(probes=True, indexed=False))
-    )
-    return _distinct_cells(entries, cell)
-
-
-def _distinct_cells(entries: DataFrame, cell: list[str]) -> DataFrame:
-    """Near copies share many shingles, so many cells hold the same nodes. Keep one of each."""
-    members = F.sort_array(F.collect_list(F.struct("node", "probes", "indexed"))).alias("members")
-    cells = entries.groupBy(*cell).agg(members).select("members").distinct()
-    named = cells.withColumn("cell", F.unhex(F.md5(F.to_json("members"))))
-    return named.select("cell", F.inline("members"))
-
-
-def _search(cells: DataFrame, points: DataFrame, threshold: Fraction, best_only: bool) -> DataFrame:
-    """Each ``node`` and ``partner`` of another root that their cell's tree cannot rule out."""
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [
-                pairs
-                for members in batch["members"]
-                for pairs in _search_cell(members.values, threshold, best_only)
-            ]
-            if found:
-                pairs = pa.Table.from_batches(found).combine_chunks()
-                yield from pairs.group_by(pairs.column_names, False).aggregate([]).to_batches()
-
-    member = F.struct("node", "root", "point", "probes", "indexed")
-    return (
-        cells.join(points, "node")
-        .groupBy("cell")
-        .agg(F.collect_list(member).alias("members"))
-        .select("members")
-        .mapInArrow(search, "node long, partner long, bound double")
-    )
-
-
-def _search_cell(
-    members: pa.StructArray, threshold: Fraction, best_only: bool
-) -> Iterator[pa.RecordBatch]:
-    nodes, roots, packed, probes, indexed = (
-        column.to_numpy(zero_copy_only=False) for column in members.flatten()
-    )
-    probes, indexed = np.flatnonzero(probes), np.flatnonzero(indexed)
-    points = unpack_points(packed)
-    tree = CountTree(points[indexed])
-    for start in range(0, len(probes), _PROBES_AT_ONCE):
-        asking = probes[start : start + _PROBES_AT_ONCE]
-        probe, found, bound = tree.search(points[asking], threshold)
-        probe, found = asking[probe], indexed[found]
-        keep = np.flatnonzero(roots[probe] != roots[found])
-        if best_only:
-            keep = keep[np.lexsort((nodes[found[keep]], -bound[keep]))]
-            keep = keep[np.unique(probe[keep], return_index=True)[1]]
-        yield pa.record_batch(
-            {"node": nodes[probe[keep]], "partner": nodes[found[keep]], "bound": bound[keep]}
-        )
-
-
-def _verify(pairs: DataFrame, nodes: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs whose sets really are similar, once each, as ``high`` and ``low`` node."""
-    ends = F.greatest("node", "partner").alias("high"), F.least("node", "partner").alias("low")
-    sets = nodes.select("node", "shingles")
-    overlap = F.size(F.array_intersect("high_set", "low_set"))
-    both = F.size("high_set") + F.size("low_set")
-    return (
-        stage(pairs.select(*ends).distinct())
-        .join(sets.toDF("high", "high_set"), "high")
-        .join(sets.toDF("low", "low_set"), "low")
-        .where(overlap >= _share_of(both, threshold / (1 + threshold)))
-        .select("high", "low")
-    )
-
-
-def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
-    return rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-
-
-def _share_of(count: Column, share: Fraction) -> Column:
-    """The least whole number that is ``share`` of ``count`` or more."""
-    return F.ceil(count.cast("long") * share.numerator / share.denominator).cast("int")
-
-
-def _roles(probes: bool, indexed: bool) -> tuple[Column, Column]:
-    return F.lit(probes).alias("probes"), F.lit(indexed).alias("indexed")
-
-
-def _one_of(parts: Column) -> Column:
-    return F.pmod(F.xxhash64("node"), parts)
-
-
-def _each_of(parts: Column) -> Column:
-    return F.explode(F.sequence(F.lit(0), parts - 1))
-
-
 def _text_hash() -> Column:
     return F.xxhash64(text_bytes())
 

@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SHINGLES_PER_RANGE = 2_000_000
-MIN_RANGES = 64
+MIN_RANGES = 128
 
 # An odd multiplier with well-spread bits: 2^64 divided by the golden ratio.
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
-_BLOCK_SHINGLES = 2_000_000
+_BLOCK_SHINGLES = 500_000
 _SEVERAL = -1
 
 
@@ -34,12 +34,12 @@ def shingle_set(text: bytes, width: int) -> np.ndarray:
 
 
 def count_shared(texts: DataFrame, width: int, total_shingles: int) -> DataFrame:
-    """Per ``owner``, at least the number of shingles of its ``text`` that another owner has too.
+    """Counts whose sum per ``owner`` is how many shingles of its ``text`` another owner has too.
 
-    Owners that share nothing are left out. Shingles are dealt by hash into ranges of bounded size,
-    as arrays of 32-bit keys. A task sends each key once per block however many of its texts hold
-    it, so the most common passage adds next to nothing to its range. Keys that collide, and copies
-    of a text in several blocks, can only raise a count.
+    Shingles are dealt by hash into ranges of bounded size, as arrays of 32-bit keys. A task sends
+    each key once per block however many of its texts hold it, so the most common passage adds next
+    to nothing to its range. Keys that collide, and copies of a text in several blocks, can raise a
+    sum, but nothing can lower it.
     """
     ranges = max(MIN_RANGES, total_shingles // SHINGLES_PER_RANGE)
 
@@ -53,8 +53,6 @@ def count_shared(texts: DataFrame, width: int, total_shingles: int) -> DataFrame
         .mapInArrow(deal, parcel)
         .groupBy("range")
         .applyInArrow(_count_range, "owner long, shared long")
-        .groupBy("owner")
-        .agg(F.sum("shared").alias("shared"))
     )
 
 
