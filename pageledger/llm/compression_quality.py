@@ -8,6 +8,7 @@ difference in size per byte, its *gain*, into the probability that it is good.
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from statistics import fmean
 
 import numpy as np
 import zstandard
@@ -19,8 +20,8 @@ from pageledger.llm.columns import per_value, text_bytes
 ACCEPT_FROM = 0.3
 
 # Texts are compressed in blocks. In one piece, a long text would soon be its own best dictionary.
-_BLOCK_BYTES = 256
-_DICTIONARY_BYTES = 64 * 1024
+_BLOCK_BYTES = 1024
+_DICTIONARY_BYTES = 110 * 1024
 _FEWEST_BLOCKS_TO_TRAIN_ON = 16
 _LEVEL = 3
 # Every text is credited with this many bytes of the usual gain, so that a byte or two saved on a
@@ -34,24 +35,25 @@ Curve = tuple[Sequence[float], Sequence[float]]
 
 @dataclass(frozen=True)
 class CompressionModel:
-    """The dictionaries of bad and of good text, and the curve from gains to probabilities."""
+    """Pairs of a bad and a good dictionary, and the curve from their mean gain to a probability."""
 
     curve: Curve
-    dictionaries: Dictionaries = (b"", b"")
+    pairs: tuple[Dictionaries, ...] = ((b"", b""),)
     usual_gain: float = 0.0
 
     def score(self, text: bytes) -> float:
         """The probability that a text is good; 0 for an empty one."""
-        gain = _gain(self._bytes_saved(text), len(text), self.usual_gain)
+        saved = fmean(bytes_saved(text) for bytes_saved in self._comparers)
+        gain = _gain(saved, len(text), self.usual_gain)
         return float(np.interp(gain, *self.curve)) if text else 0.0
 
     @cached_property
-    def _bytes_saved(self) -> Callable[[bytes], int]:
-        return _comparer(self.dictionaries)
+    def _comparers(self) -> list[Callable[[bytes], int]]:
+        return list(map(_comparer, self.pairs))
 
     def __reduce__(self):
         """Compressors cannot be pickled, so each task makes its own."""
-        return CompressionModel, (self.curve, self.dictionaries, self.usual_gain)
+        return CompressionModel, (self.curve, self.pairs, self.usual_gain)
 
 
 def fit_classifier(
@@ -86,11 +88,12 @@ def fit_classifier(
 
 
 def fit_examples(examples: Sequence[Example]) -> CompressionModel:
-    """Build the dictionaries from all examples, and the curve from texts that were kept from them.
+    """Build a pair of dictionaries from each half of the examples, and the curve from the other.
 
-    A text compresses unusually well with a dictionary that has seen it, so for the curve each half
-    is measured with dictionaries of the other. With fewer than two examples of either kind, every
-    text scores the share of good examples, or 0.5 without any.
+    A text compresses unusually well with a dictionary that has seen it, which is why the halves
+    measure each other. The model keeps both pairs, since the curve would not hold for a third one
+    built from all examples. With fewer than two examples of either kind, every text scores the
+    share of good examples, or 0.5 without any.
     """
     by_label = sorted(dict.fromkeys(examples), key=lambda example: example[1])
     good = sum(label for _, label in by_label)
@@ -98,13 +101,13 @@ def fit_examples(examples: Sequence[Example]) -> CompressionModel:
         return CompressionModel(([0.0], [(good + 1) / (len(by_label) + 2)]))
 
     halves, measured = (by_label[0::2], by_label[1::2]), []
-    for seen, unseen in (halves, halves[::-1]):
-        bytes_saved = _comparer(_build_dictionaries(seen))
+    pairs = tuple(map(_build_dictionaries, halves))
+    for bytes_saved, unseen in zip(map(_comparer, pairs), halves[::-1]):
         measured += [(bytes_saved(text), len(text), label) for text, label in unseen]
     saved, lengths, labels = np.array(measured).T
     usual_gain = float(np.mean(saved / lengths))
     curve = _fit_rising_curve(_gain(saved, lengths, usual_gain), labels)
-    return CompressionModel(curve, _build_dictionaries(by_label), usual_gain)
+    return CompressionModel(curve, pairs, usual_gain)
 
 
 def score_quality(
