@@ -35,12 +35,11 @@ class BytePairCodec:
     def __init__(self, spark: SparkSession, rank_file: str, part_chars: int = 32_768):
         ranks = read_ranks(rank_file)
         self._part_chars = part_chars
-        self._splitting, self._unsplit = (
-            spark.sparkContext.broadcast(
-                tiktoken.Encoding("local", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
-            )
+        encodings = (
+            tiktoken.Encoding("local", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
             for pattern in (SPLIT_PATTERN, r"(?s).+")
         )
+        self._splitting, self._unsplit = map(spark.sparkContext.broadcast, encodings)
 
     def encode(self, text: str = "text") -> Column:
         """The ids of a text column, none for a null or empty text. There are no special tokens.

@@ -86,7 +86,8 @@ def _mentions(words: Column, phrases: _Words) -> Column:
             F.sequence(F.lit(0), F.size(words) - 1),
             lambda start: F.slice(words, start + 1, len(phrase)) == F.lit(phrase),
         )
-        found = F.transform(starts, lambda s: F.struct(s.alias("start"), F.lit(label).alias("label")))
+        named = F.lit(label).alias("label")
+        found = F.transform(starts, lambda start: F.struct(start.alias("start"), named))
         return F.when(F.array_contains(words, phrase[-1]), found).otherwise(F.array())
 
     return F.sort_array(F.concat(*(places(label, phrase) for label, phrase in phrases)))

@@ -181,7 +181,7 @@ _ANCHORS = _build_automaton()
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``spans``: a list of ``kind``, ``start`` and ``end`` for each value in ``text``.
+    """``docs`` with ``spans``: the ``kind``, ``start`` and ``end`` of each value in ``text``.
 
     Spans are ordered by start, and then as in ``KINDS``; those of different kinds may overlap. A
     null or empty text has none. Texts of any length are read whole and on their own, so repeated

@@ -82,7 +82,9 @@ def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return group_near_copies(read_table(spark, data_dir, "documents")).drop("text_hash")
 
 
-def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def token_digests(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Each document's number of tokens, and the SHA-256 of its ids and of what they decode to."""
     docs = read_table(spark, data_dir, "documents")
     return tokenize(docs, tokenizer_dir).drop("token_ids")
@@ -95,7 +97,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("spans", lambda span: span.kind.isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)))
+        texts = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.concat_ws(",", texts)
 
     return find_personal_data(read_table(spark, data_dir, "documents")).select(
         "doc_id",

@@ -35,7 +35,7 @@ _FINDING = pa.schema(dict.fromkeys(["node", "root", "anchor", "chunks", "size"],
 
 
 class _Cell(NamedTuple):
-    """What one tree is searched with. The ``visiting`` nodes, pivots or outsiders, see all chunks."""
+    """What one tree is searched with. ``visiting`` nodes, pivots or outsiders, see all chunks."""
 
     anchor: int
     chunks: int

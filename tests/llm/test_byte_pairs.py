@@ -23,7 +23,7 @@ def rank_file() -> str:
 @pytest.fixture(scope="module")
 def encode(rank_file):
     ranks = read_ranks(rank_file)
-    whole = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    whole = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     return lambda text: whole.encode_ordinary(text or "")
 
 

@@ -53,7 +53,8 @@ def test_the_sample_is_bounded_and_holds_only_clear_labels(spark, documents, mon
     texts = ["good", "good", "bad", "disputed", "unlabelled", None, "far too long to be taken"]
     docs = documents(texts, clashing=True, doc_id=[0, 0, 1, 2, 3, 4, 5])
     labels = spark.sql(
-        "VALUES (0, 1), (0, 1), (1, 0), (2, 0), (2, 1), (3, NULL), (4, 1), (5, 1), (6, 1), (NULL, 0)"
+        "VALUES (0, 1), (0, 1), (1, 0), (2, 0), (2, 1), "
+        "(3, NULL), (4, 1), (5, 1), (6, 1), (NULL, 0)"
     ).toDF("doc_id", "quality")
     assert fit_classifier(docs, labels, max_example_bytes=20) == [(b"bad", 0), (b"good", 1)]
     assert len(fit_classifier(docs, labels, max_examples=2)) in (1, 2)

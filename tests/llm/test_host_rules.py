@@ -11,6 +11,8 @@ from pageledger.llm.queries import host_quality_verdicts
 from tests.compare import values
 from tests.llm.corpus import ODD_TEXTS, prose, read_column, table, words_of, write_tables
 
+PIECES = ["a ", "a ", "b ", "a b ", "\n", "é#", "\x0b", "\xa0"]
+
 
 def measured(text: str | None) -> tuple[int, ...]:
     words = words_of(text)
@@ -18,7 +20,8 @@ def measured(text: str | None) -> tuple[int, ...]:
     starts = {}
     for start in range(len(words) - 7):
         starts.setdefault(tuple(words[start : start + 8]), []).append(start)
-    repeated = {s + n for found in starts.values() if len(found) > 1 for s in found for n in range(8)}
+    repeats = (start for found in starts.values() if len(found) > 1 for start in found)
+    repeated = {start + offset for start in repeats for offset in range(8)}
     return (
         len(words),
         sum(map(len, words)),
@@ -29,7 +32,7 @@ def measured(text: str | None) -> tuple[int, ...]:
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.sampled_from(["a ", "a ", "b ", "a b ", "\n", "é#", "\x0b", "\xa0"]), min_size=20))
+@given(st.lists(st.sampled_from(PIECES), min_size=20))
 def test_measures_agree_with_brute_force(pieces):
     text = "".join(pieces)
     assert measure_text(text.encode())[:5] == measured(text)
@@ -60,7 +63,8 @@ def test_a_bad_host_loses_its_clean_pages_but_an_unlucky_small_one_does_not(docu
     urls, texts = zip(*pages, ("not a url", prose(0)))
     judged = apply_host_rules(documents(texts, url=urls), domain_of(F.col("url")))
     kept = dict(judged.groupBy("host").agg(F.count_if("kept")).collect())
-    assert [kept[h] for h in ("spam.example", "unlucky.example", "ok0.example", None)] == [0, 1, 18, 1]
+    hosts = ("spam.example", "unlucky.example", "ok0.example", None)
+    assert [kept[host] for host in hosts] == [0, 1, 18, 1]
 
 
 def test_the_prior_recovers_the_distribution_that_rates_were_drawn_from(spark):

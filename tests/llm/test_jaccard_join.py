@@ -41,7 +41,8 @@ def tangled_texts() -> list:
     chain = prose(4, 300).split()
     texts += [" ".join(chain[start : start + 60]) for start in range(0, 200, 8)]
     for n in range(120):
-        texts.append(edited(prose(5, 100), *rng.sample(range(100), rng.randint(1, 4)), mark=f"m{n}"))
+        places = rng.sample(range(100), rng.randint(1, 4))
+        texts.append(edited(prose(5, 100), *places, mark=f"m{n}"))
     texts += [f"{prose(6, 60)} {prose(100 + n, rng.randint(5, 20))}" for n in range(40)]
     texts += [prose(7)] * 30
     rng.shuffle(texts)
@@ -77,12 +78,14 @@ def test_no_rows_give_no_rows(documents):
 
 
 @pytest.mark.parametrize("block_shingles", [300, 10**6])
-def test_shared_shingles_are_counted_within_and_across_blocks(documents, monkeypatch, block_shingles):
+def test_shared_shingles_are_counted_within_and_across_blocks(
+    documents, monkeypatch, block_shingles
+):
     monkeypatch.setattr(shingles, "_BLOCK_SHINGLES", block_shingles)
     texts = tangled_texts()
     holders = Counter(shingle for text in texts for shingle in shingles_of(text))
     shared = [sum(holders[shingle] > 1 for shingle in shingles_of(text)) for text in texts]
-    owned = documents(texts).select((F.col("doc_id") - 9).alias("owner"), text_bytes().alias("text"))
+    owned = documents(texts).select(F.col("doc_id") - 9, text_bytes()).toDF("owner", "text")
     found = shingles.count_shared(owned, 5, total_shingles=0).groupBy("owner").sum("shared")
     assert values(found) == [(n - 9, count) for n, count in enumerate(shared) if count]
 
