@@ -28,7 +28,7 @@ class BytePairCodec:
     """Column functions that turn text into token ids, and ids into bytes.
 
     The rank file is read once, where the job starts, and each Python worker builds its tokenizer
-    once. Both functions work row by row without a shuffle, so repeated rows give equal results, an
+    once. The functions work row by row without a shuffle, so repeated rows give equal results, an
     empty table gives no rows, and other columns do not matter.
     """
 
@@ -60,6 +60,20 @@ class BytePairCodec:
         decode = F.arrow_udf(decode_batch, "binary").asNondeterministic()
         return decode(F.col(ids).cast("array<int>"))
 
+    def round_trip(self, text: str = "text") -> Column:
+        """A struct of a text's ``token_ids``, the same ``packed``, and the bytes ``decoded``.
+
+        Packed ids are little-endian unsigned 32-bit integers, as trainers read them. This needs one
+        Python worker per task, where ``decode`` after ``encode`` needs two.
+        """
+
+        def there_and_back(whole: str) -> tuple[np.ndarray, bytes, bytes]:
+            ids = self._encode(whole)
+            return ids, ids.astype("<u4").tobytes(), self._decode(pa.array(ids))
+
+        fields = "token_ids array<int>, packed binary, decoded binary"
+        return per_value(there_and_back, whole_text(text), fields)
+
     def _encode(self, text: str) -> np.ndarray:
         ids = [np.empty(0, np.uint32)]
         for part in split_safely(text, self._part_chars):
@@ -80,15 +94,6 @@ class BytePairCodec:
             return None
 
 
-def pack_ids(ids: str = "token_ids") -> Column:
-    """A column of encoded ids as little-endian unsigned 32-bit integers, as trainers read them."""
-
-    def pack(lists: pa.Array) -> pa.Array:
-        return pa.array([r.values.to_numpy().astype("<u4").tobytes() for r in lists], pa.binary())
-
-    return F.arrow_udf(pack, "binary")(ids)
-
-
 def read_ranks(rank_file: str) -> dict[bytes, int]:
     """A rank file, whose lines hold a token in base 64 and its rank."""
     path = Path(rank_file)

@@ -4,7 +4,7 @@ import uuid
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -13,6 +13,9 @@ from pyspark.sql.types import DataType
 WORD = r"[^\x20\x09-\x0D]+"
 FOLDS = 5
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 2 * 1024**2
+
 
 def whole_text(name: str = "text") -> Column:
     """A text column with null as the empty text, and U+FFFD for bytes that are not UTF-8."""
@@ -34,12 +37,24 @@ def fold(name: str = "doc_id") -> Column:
     return F.crc32(F.col(name).cast("string").cast("binary")) % FOLDS
 
 
+def use_small_batches() -> None:
+    """Bound the bytes that cross to Python at once, unless the session's owner has chosen a bound.
+
+    Spark's default suits short rows. A batch of whole texts is held several times over, outside the
+    heap and in the Python worker, and neither gives that memory back.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
 def per_value(function: Callable, values: Column, returns: str) -> Column:
     """``function`` applied to each value inside the tasks, one Arrow batch at a time.
 
     ``function`` must be pure. It is declared otherwise only because that stops the optimizer from
     evaluating it again for every filter and field that uses the result.
     """
+    use_small_batches()
     result_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(result_type)
 

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pageledger.llm.columns import per_value, whole_text, with_fields
+from pageledger.llm.columns import per_value, use_small_batches, whole_text, with_fields
 
 UNDETERMINED = "und"
 MAX_PROFILE_ENTRIES = 500_000
@@ -60,6 +60,7 @@ def fit_profiles(examples: DataFrame, size: int = 1000) -> Profiles:
     dominant language costs no more than another. Profiles are sent to every task, so more than
     ``MAX_PROFILE_ENTRIES`` in all are an error.
     """
+    use_small_batches()
     labelled = examples.select(F.col("lang").cast("string"), whole_text().alias("text")).dropna()
     most_frequent_first = Window.partitionBy("lang").orderBy(F.desc("count"), "gram")
     entries = (

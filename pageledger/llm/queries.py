@@ -9,7 +9,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pageledger.llm.byte_pairs import BytePairCodec, pack_ids
+from pageledger.llm.byte_pairs import BytePairCodec
 from pageledger.llm.columns import fold, word_count
 from pageledger.llm.compression_quality import CompressionModel, fit_classifier, score_quality
 from pageledger.llm.host_rules import apply_host_rules
@@ -163,12 +163,12 @@ def tokenize(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """
     rank_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE)
     codec = BytePairCodec(docs.sparkSession, rank_file)
-    return docs.select("doc_id", codec.encode().alias("token_ids")).select(
+    return docs.select("doc_id", codec.round_trip().alias("trip")).select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(pack_ids(), 256).alias("ids_sha256"),
-        F.sha2(codec.decode(), 256).alias("decoded_sha256"),
-        "token_ids",
+        F.size("trip.token_ids").cast("long").alias("n_tokens"),
+        F.sha2("trip.packed", 256).alias("ids_sha256"),
+        F.sha2("trip.decoded", 256).alias("decoded_sha256"),
+        "trip.token_ids",
     )
 
 
