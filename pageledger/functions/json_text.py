@@ -1,12 +1,14 @@
 """Strict reading and lossless writing of JSON text."""
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pageledger.functions.binding import let
 from pageledger.functions.times import ISO_READ_OPTIONS, ISO_WRITE_OPTIONS
-from pageledger.schemas import BOOLEAN, TEXT, struct_of
+from pageledger.schemas import BOOLEAN, TEXT, extended, struct_of
 
 WRITE_OPTIONS = {**ISO_WRITE_OPTIONS, "ignoreNullFields": "false"}
 READ_OPTIONS = {
@@ -15,32 +17,39 @@ READ_OPTIONS = {
     "allowNonNumericNumbers": "false",
 }
 
+# A member name that no text from outside can know.
+_SEAL = f"seal_{uuid.uuid4().hex}"
+
 
 def parse_object(text: Column, members: T.StructType) -> Column:
     """The given members of ``text``, or null unless it is one JSON object whose members fit."""
-    return let(parse_in_envelope(text, members), content_of)
+
+    def unsealed(envelope: Column) -> Column:
+        found = content_of(envelope)
+        return F.when(found.isNotNull(), F.struct(*(found[n].alias(n) for n in members.names)))
+
+    return let(parse_in_envelope(text, members), unsealed)
 
 
 def parse_in_envelope(text: Column, members: T.StructType) -> Column:
     """The first half of ``parse_object``, for callers that bind a large result themselves.
 
     On its own ``from_json`` ignores whatever follows the first value and keeps the readable part
-    of a broken one, so damage would pass for missing data. Parsing the text inside an envelope
-    exposes both: the envelope closes properly only around one complete value.
+    of a broken one, so damage would pass for missing data. Parsing the text as the first of a pair
+    exposes both: only after one complete value is the seal the second.
     """
-    envelope = struct_of(content=T.ArrayType(members), envelope_closed=BOOLEAN, damage=TEXT)
+    pair = T.ArrayType(extended(members, **{_SEAL: BOOLEAN}))
     return F.from_json(
-        F.concat(F.lit('{"content":['), text, F.lit('],"envelope_closed":true}')),
-        envelope,
+        F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}')),
+        struct_of(**{_SEAL: pair}, damage=TEXT),
         {**READ_OPTIONS, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "damage"},
     )
 
 
 def content_of(envelope: Column) -> Column:
     """The object in a parsed envelope, or null if the envelope shows damage."""
-    content = envelope["content"]
-    intact = envelope["envelope_closed"] & envelope["damage"].isNull() & (F.size(content) == 1)
-    return F.when(intact, content[0])
+    pair = envelope[_SEAL]
+    return F.when(F.get(pair, 1)[_SEAL] & envelope["damage"].isNull(), pair[0])
 
 
 def to_json(value: Column) -> Column:
