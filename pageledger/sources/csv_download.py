@@ -1,16 +1,14 @@
 """The export as CSV files, for a source that offers a download button and no API."""
 
 import uuid
-from collections import defaultdict
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from pageledger.functions.times import ISO_READ_OPTIONS, ISO_WRITE_OPTIONS
-from pageledger.operators.keyed import stack
-from pageledger.sources.spec import SourceSpec
+from pageledger.schemas import INSTANT, TEXT, struct_of
+from pageledger.scratch import broadcast_if_small
+from pageledger.sources.spec import Field, SourceSpec
 
 # RFC 4180 with a header line. An empty field is null, and a quoted empty field is empty text.
 _DIALECT = {
@@ -57,29 +55,32 @@ def inspect_headers(spark: SparkSession, spec: SourceSpec, folder: str) -> DataF
 def read_download(spec: SourceSpec, folder: str, headers: DataFrame) -> DataFrame:
     """The records of the accepted files in landing names and types, each with its ``file``.
 
-    Columns are taken by name, in whatever order a file has them. A value that does not fit its
-    type stops the read. Only the names of files with an unusual header are collected.
+    Cells are read by position and joined with their file's header, so one scan serves any order of
+    columns. A line with too few or too many cells, or a value that does not fit its declared type,
+    stops the read.
     """
-    unusual = headers.where(F.col("header") != F.lit(spec.export_names)).collect()
-    reordered = defaultdict(list)
-    for row in unusual:
-        if row.accepted:
-            reordered[tuple(row.header)].append(row.file)
+    cells = [f"cell_{place}" for place in range(len(spec.fields))]
+    # Spark turns text that equals the null marker into null, and by default that is empty text.
+    strict = {"multiLine": True, "nullValue": uuid.uuid4().hex, "columnNameOfCorruptRecord": "bad"}
+    lines = (
+        headers.sparkSession.read.options(**_DIALECT, **strict)
+        .csv(folder, struct_of(**dict.fromkeys(cells, TEXT), bad=TEXT))
+        .select(F.col("_metadata.file_path").alias("file"), F.array(*cells).alias("cells"), "bad")
+    )
+    places = F.transform(F.lit(spec.export_names), lambda name: F.array_position("header", name))
+    layouts = broadcast_if_small(headers).where("accepted").select("file", places.alias("places"))
+    values = (
+        _declared(field, F.element_at("cells", F.col("places")[number].cast("int")))
+        for number, field in enumerate(spec.fields)
+    )
+    return lines.join(layouts, "file").select(*values, "file")
 
-    def read(names: Sequence[str], wanted_files: Column) -> DataFrame:
-        schema = StructType([spec.export_schema[name] for name in names])
-        # Spark turns text that equals the null marker into null, and by default that is empty text.
-        strict = {"multiLine": "true", "mode": "FAILFAST", "nullValue": uuid.uuid4().hex}
-        return (
-            headers.sparkSession.read.options(**_DIALECT, **ISO_READ_OPTIONS, **strict)
-            .csv(folder, schema)
-            .where(wanted_files)
-            .select(*(f"`{name}`" for name in spec.export_names), file)
-            .toDF(*spec.landing_names, "file")
-        )
 
-    file = F.col("_metadata.file_path")
-    return stack(
-        read(spec.export_names, ~file.isin([row.file for row in unusual])),
-        *(read(names, file.isin(files)) for names, files in reordered.items()),
-    )
+def _declared(field: Field, cell: Column) -> Column:
+    if field.landing_type == INSTANT:
+        value = F.try_to_timestamp(cell, F.lit(ISO_READ_OPTIONS["timestampFormat"]))
+    else:
+        value = cell.try_cast(field.landing_type)
+    fits = F.col("bad").isNull() & (value.isNotNull() | cell.isNull())
+    error = F.format_string("%s cannot be read at: %s", "file", F.coalesce("bad", cell))
+    return F.when(fits, value).otherwise(F.raise_error(error)).alias(field.landing_name)

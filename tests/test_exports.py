@@ -63,7 +63,7 @@ def test_the_json_export_has_dotted_names_and_explicit_nulls(spark, export, stor
 
 
 def test_files_with_wrong_headers_are_refused_and_the_rest_loaded(
-    spark, export, store, published, tmp_path
+    spark, export, store, published, tmp_path, monkeypatch
 ):
     names = HELPDESK.export_names
     headers = {
@@ -82,6 +82,7 @@ def test_files_with_wrong_headers_are_refused_and_the_rest_loaded(
             writer.writerow({"id": name, "agingScore": 3})
 
     data_dir = export()
+    monkeypatch.setattr(type(spark.range(0)), "collect", lambda _: pytest.fail("rows collected"))
     loaded = exports.load_csv_files(spark, data_dir, store, download_dir=str(download))
     assert values(loaded, "id", "agingscore") == [("good one", 3), ("reordered", 3)]
     files = values(Ledger(spark, data_dir, store).read("landing_rows"), "_raw_uri")
@@ -91,3 +92,11 @@ def test_files_with_wrong_headers_are_refused_and_the_rest_loaded(
         (["id"], ["ID"]),
         (["threads.updatedBy"], []),
     ]
+
+
+@pytest.mark.parametrize("line", ["A,many" + "," * 33, "A,1", "A,1" + "," * 34])
+def test_a_line_that_does_not_fit_stops_the_load(spark, export, store, tmp_path, line):
+    (tmp_path / "download").mkdir()
+    (tmp_path / "download/a.csv").write_text(f"{','.join(HELPDESK.export_names)}\n{line}\n")
+    with pytest.raises(Exception, match="a.csv cannot be read"):
+        exports.load_csv_files(spark, export(), store, download_dir=str(tmp_path / "download"))
