@@ -26,6 +26,12 @@ def touch(spark: SparkSession, location: str) -> None:
     filesystem.create(path, False).close()
 
 
+def take_back(spark: SparkSession, location: str) -> None:
+    """Remove a file or folder that the caller has just made under a new, random name."""
+    filesystem, path = _locate(spark, location)
+    filesystem.delete(path, True)
+
+
 def full_uri(spark: SparkSession, location: str) -> str:
     """A location with its file system and from the root, as code outside Spark needs it."""
     filesystem, path = _locate(spark, location)

@@ -22,21 +22,6 @@ def page_uri() -> Column:
     return F.format_string(RAW_URI_FORMAT, "source", day, "request_id", "page_no")
 
 
-def part_uri(raw_uri: Column, part: Column) -> Column:
-    """The path of one part of an answer; part 0 lies at the page's own path."""
-    return F.when(part == 0, raw_uri).otherwise(F.format_string("%s.part-%05d", raw_uri, part))
-
-
-def answer_uri(raw_uri: Column) -> Column:
-    """The page's own path, given the path of any part of its answer."""
-    return F.regexp_replace(raw_uri, r"\.part-\d+$", "")
-
-
-def uri_day(raw_uri: Column) -> Column:
-    """The day that a raw path names, or null if it names none."""
-    return F.regexp_extract(raw_uri, RAW_URI_PATTERN, 2).try_cast("date")
-
-
 def record_key(parent_id: str, child_id: str) -> Column:
     """``parent::child``, with ``none`` for a null or empty child id."""
     child = F.nullif(F.col(child_id).cast("string"), F.lit(""))

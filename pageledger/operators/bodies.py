@@ -15,7 +15,9 @@ from pyspark.sql import types as T
 
 from pageledger.functions.binding import let, once
 from pageledger.functions.json_text import content_of, parse_in_envelope
+from pageledger.operators.keyed import stack
 from pageledger.schemas import INSTANT, TEXT, struct_of
+from pageledger.sources.registry import SOURCES, follows
 from pageledger.sources.spec import SourceSpec
 
 # How a JSON number, array, object or flag begins, in a run of values that each follow a NUL.
@@ -40,6 +42,35 @@ def parse_bodies(spec: SourceSpec, objects: DataFrame) -> DataFrame:
     )
 
 
+def inspect_bodies(objects: DataFrame) -> DataFrame:
+    """The findings of ``parse_bodies`` without the records, each by its own ``source``."""
+    parsed = (parse_bodies(spec, objects.where(follows(spec))) for spec in SOURCES.values())
+    return stack(*(part.drop("records") for part in parsed))
+
+
+def with_exact_ids(spec: SourceSpec, parsed: DataFrame) -> DataFrame:
+    """Parsed bodies in whose ``records`` the ids that land as doubles are exact integers.
+
+    They are read again as decimals, so ``12.0`` and ``1.2E7`` are whole too. A fraction or a number
+    beyond the id's type becomes null, and its record stays.
+    """
+    rounded = [field for field in spec.fields if field.landed_as]
+    if not rounded:
+        return parsed
+    decimals = struct_of(**{field.export_name: T.DecimalType(38, 19) for field in rounded})
+
+    def corrected(record: Column, numbers: Column) -> Column:
+        values = {name: record[name] for name in spec.landing_names}
+        for field in rounded:
+            number, nearest = numbers[field.export_name], record[field.landing_name]
+            is_whole = (number % 1 == 0) & (nearest % 1 == 0)
+            values[field.landing_name] = F.when(is_whole, number.try_cast(field.type))
+        return F.struct(*(value.alias(name) for name, value in values.items()))
+
+    numbers = F.from_json(_text(), _body_of(spec, decimals))[spec.entity]
+    return parsed.withColumn("records", once(F.zip_with("records", numbers, corrected)))
+
+
 def parse_own_bodies(spec: SourceSpec, objects: DataFrame) -> DataFrame:
     """Add ``records`` for bodies that ``answer_pages`` made, at a fraction of the cost.
 

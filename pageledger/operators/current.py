@@ -23,16 +23,11 @@ def serve_current_view(spec: SourceSpec, landing: DataFrame) -> DataFrame:
     return landing.sparkSession.table(spec.current_view)
 
 
-def with_entity_figure(
-    spec: SourceSpec, current: DataFrame, landing: DataFrame, name: str, figure: Column
-) -> DataFrame:
-    """Add to each current row an aggregate over all landed rows of its entity."""
-    figures = landing.groupBy(*spec.entity_key).agg(figure.alias(name))
-    return (
-        current.alias("current")
-        .join(figures.alias("figures"), same_key("current", "figures", spec.entity_key))
-        .select("current.*", f"figures.{name}")
-    )
+def current_with_figure(spec: SourceSpec, landing: DataFrame, figure: Column) -> DataFrame:
+    """The current rows beside an aggregate over all landed rows of their entity, from one scan."""
+    row = F.struct(*landing.drop(*spec.entity_key).columns)
+    best = F.max_by(row, F.struct(*spec.rank)).alias("best")
+    return landing.groupBy(*spec.entity_key).agg(best, figure).select("*", "best.*").drop("best")
 
 
 def rows_as_of(
@@ -85,7 +80,8 @@ def merge_batch(spec: SourceSpec, stored: DataFrame, batch: DataFrame) -> DataFr
 def improvements(spec: SourceSpec, stored: DataFrame, batch: DataFrame) -> DataFrame:
     """The batch's best rows that are new to a current table or outrank what it holds.
 
-    Only the key and rank columns of the stored table are read.
+    Only the key and rank columns of the stored table are read, and a small batch picks its own
+    parents out of them at the scan.
     """
 
     def rank(side: str) -> Column:
@@ -93,7 +89,8 @@ def improvements(spec: SourceSpec, stored: DataFrame, batch: DataFrame) -> DataF
 
     no_better = [*same_key("batch", "stored", spec.entity_key), rank("batch") <= rank("stored")]
     best = current_rows(spec, batch).alias("batch")
-    return best.join(stored.alias("stored"), no_better, "left_anti")
+    rivals = stored.join(batch.select(spec.entity_key[0]), spec.entity_key[0], "left_semi")
+    return best.join(rivals.alias("stored"), no_better, "left_anti")
 
 
 def parent_states(spec: SourceSpec, landing: DataFrame) -> DataFrame:

@@ -3,77 +3,70 @@
 That is a range join of a job's events with themselves. Here time is cut into slots as long as the
 deadline, and each event is also shown to the slot before its own. A slot then sees all that can
 answer its events, so an aggregation takes the place of the join. It runs on streams as well as
-tables, ignores order and repeats, and spreads even the longest history over small groups.
+tables, ignores order and repeats, and spreads even the longest history over small groups: a busy
+slot is divided further into *parts*.
 """
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pageledger.functions.states import is_event
 from pageledger.functions.times import plus, slot_start
-from pageledger.operators.events import EVENT_ORDER
+from pageledger.operators.events import EVENT_ORDER, id_block
+from pageledger.operators.keyed import join_summary
 from pageledger.operators.landing import PAGE
 
 SLOT = ["job_id", "slot"]
+SLOT_PART = [*SLOT, "part"]
 
 
-def in_slots(events: DataFrame, span: timedelta) -> DataFrame:
-    """Each event in its own ``slot``, and once more as ``ahead`` in the slot before."""
-    own = slot_start("event_at", span)
-    return events.withColumn("ahead", F.explode(F.lit([False, True]))).withColumn(
-        "slot", F.when(F.col("ahead"), plus(own, -span)).otherwise(own)
-    )
-
-
-def unanswered_writes(slotted: DataFrame, grace: timedelta) -> DataFrame:
-    """Per slot, the raw writes that no load follows within ``grace``, as a list of ``waits``."""
-    ahead, loaded_at = F.col("ahead"), F.when(is_event("loaded"), F.col("event_at"))
-    wait = F.struct(
-        "event_id",
-        *PAGE,
-        F.col("event_at").alias("raw_written_at"),
-        plus("event_at", grace).alias("due_at"),
-    )
-
-    def is_unanswered(each: Column) -> Column:
-        in_this_slot = F.col("last_load") >= each["raw_written_at"]
-        in_next_slot = F.col("next_load") <= each["due_at"]
-        return ~(in_this_slot | in_next_slot).eqNullSafe(True)
-
+def write_slots(events: DataFrame, grace: timedelta) -> DataFrame:
+    """A part for each raw ``write``, and a null one for the slot's last load and the next."""
+    ahead, is_write = F.col("ahead"), is_event("raw_written")
     return (
-        slotted.where(is_event("raw_written", "loaded"))
-        .where(is_event("loaded") | ~ahead)
-        .groupBy(*SLOT)
+        _in_slots(events, grace)
+        .where(is_event("raw_written", "loaded") & ~(is_write & ahead))
+        .groupBy(*SLOT, F.when(is_write, F.col("event_id")).alias("part"))
         .agg(
-            F.collect_set(F.when(is_event("raw_written"), wait)).alias("waits"),
-            F.max(F.when(~ahead, loaded_at)).alias("last_load"),
-            F.min(F.when(ahead, loaded_at)).alias("next_load"),
+            F.max(F.when(is_write, F.struct(*PAGE))).alias("write"),
+            F.max(F.when(~ahead, F.col("event_at"))).alias("last_at"),
+            F.min(F.when(ahead, F.col("event_at"))).alias("next_at"),
         )
-        .select(*SLOT, F.filter("waits", is_unanswered).alias("waits"))
     )
 
 
-def overdue_writes(slots: DataFrame, now: datetime) -> DataFrame:
-    """One row for each of the ``unanswered_writes`` whose grace period is over."""
+def overdue_writes(slots: DataFrame, now: datetime, grace: timedelta) -> DataFrame:
+    """One row for each write in ``write_slots`` whose ``grace`` has passed without a load."""
+    written_at, due_at = F.col("raw_written_at"), F.col("due_at")
+    writes = slots.where("part IS NOT NULL").select(
+        *SLOT,
+        F.col("part").alias("event_id"),
+        "write.*",
+        F.col("last_at").alias("raw_written_at"),
+        plus("last_at", grace).alias("due_at"),
+    )
+    loads = slots.where("part IS NULL").select(*SLOT, "last_at", "next_at")
+    is_answered = (F.col("last_at") >= written_at) | (F.col("next_at") <= due_at)
     return (
-        slots.select("job_id", F.inline("waits"))
-        .where(F.col("due_at") < now)
-        .select("event_id", "job_id", *PAGE, "raw_written_at", "due_at")
+        join_summary(writes.where(due_at < now), loads, SLOT, "left")
+        .where(~is_answered.eqNullSafe(True))
+        .select("event_id", "job_id", *PAGE, written_at, due_at)
     )
 
 
-def lease_slots(slotted: DataFrame) -> DataFrame:
-    """Per slot, its ``claims``, its ``last`` event that bears on leases, and the time of the next.
+def lease_slots(events: DataFrame, lease: timedelta) -> DataFrame:
+    """Per part, its ``claims``, its ``last`` event that bears on leases, and the time of the next.
 
     A load, a release or another claim ends a lease early. Within a slot as long as the lease, only
     the last of these events can therefore be a claim that expires.
     """
     ahead, is_claim = F.col("ahead"), is_event("claimed")
     return (
-        slotted.where(is_event("claimed", "loaded", "released"))
-        .groupBy(*SLOT)
+        _in_slots(events, lease)
+        .where(is_event("claimed", "loaded", "released"))
+        .groupBy(*SLOT, id_block().alias("part"))
         .agg(
             F.size(F.collect_set(F.when(is_claim & ~ahead, F.col("event_id")))).alias("claims"),
             F.max(F.when(~ahead, F.struct(*EVENT_ORDER, is_claim.alias("is_claim")))).alias("last"),
@@ -91,9 +84,20 @@ def expired_leases(
     attempt = F.sum("claims").over(Window.partitionBy("job_id").orderBy("slot"))
     action = F.when(F.col("attempt") >= max_attempts, "dead").otherwise("requeue")
     return (
-        slots.where(F.col("claims") > 0)
+        slots.groupBy(*SLOT)
+        .agg(F.sum("claims"), F.max("last"), F.min("next_at"))
+        .toDF(*SLOT, "claims", "last", "next_at")
+        .where(F.col("claims") > 0)
         .withColumn("attempt", attempt.cast("int"))
         .where(F.col("last.is_claim") & ~ended_early & (expired_at < now))
         .withColumns({"expired_at": expired_at, "action": action})
         .select("last.event_id", "job_id", "attempt", "expired_at", "action")
     )
+
+
+def _in_slots(events: DataFrame, span: timedelta) -> DataFrame:
+    """Each event in its own ``slot``, and once more as ``ahead`` in the slot before."""
+    own = slot_start("event_at", span)
+    return events.withColumn("ahead", F.explode(F.lit([False, True]))).withColumn(
+        "slot", F.when(F.col("ahead"), plus(own, -span)).otherwise(own)
+    )

@@ -2,14 +2,13 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pageledger import policy
-from pageledger.functions.identity import part_uri
 from pageledger.functions.json_text import to_json
 from pageledger.functions.keys import row_keys
 from pageledger.operators.keyed import join_summary, stack
+from pageledger.operators.ordering import Running, with_running
 from pageledger.operators.planning import payload_keys
 from pageledger.scratch import is_small, stage
 from pageledger.sources.spec import Side, SourceSpec
@@ -53,52 +52,59 @@ def export_order(spec: SourceSpec) -> list[Column]:
     return keys
 
 
-def look_up_pages(
-    spec: SourceSpec, pages: DataFrame, parents: DataFrame, children: DataFrame
+def numbered_records(
+    spec: SourceSpec, jobs: DataFrame, parents: DataFrame, children: DataFrame, stretch: Column
 ) -> DataFrame:
-    """The records that each page's ``page_payload`` asks for, beside the page's other columns."""
-    matches = _matches(spec, pages, parents, children)
-    return _with_records(spec, matches, parents, _children_of(spec, matches, children))
+    """The records that each job's ``page_payload`` asks for, with ``row_no`` in export order.
+
+    Children are numbered once per parent, and a job adds the records of the parents before it, so
+    the records themselves are never sorted. ``stretch`` divides a parent's children among tasks. It
+    must never fall along ``child_order``, and must put those that sort last for a null apart.
+    """
+    matches = _matches(spec, jobs, parents)
+    family = _children_of(spec, matches, children)
+    sizes = family.groupBy(_PARENT).agg(F.count("*").alias("_children"))
+    records = F.coalesce("_children", F.lit(1))
+    before = F.sum(records).over(Window.partitionBy("job_id").orderBy(_PARENT)) - records
+    placed = stage(join_summary(matches, sizes, [_PARENT], "left").withColumn("_before", before))
+
+    earlier = {"_place": Running.total(F.lit(1))}
+    numbered = with_running(
+        family, within=[_PARENT], order=spec.child_order, stretch=stretch, earlier=earlier
+    )
+    # With a blank child for the childless, the join is an inner one, which Spark can split.
+    blanks = placed.where("_children IS NULL").select(_PARENT).distinct()
+    return (
+        placed.join(_exported(parents, spec.parent), _PARENT)
+        .join(stack(numbered, blanks), _PARENT)
+        .withColumn("row_no", F.col("_before") + F.zeroifnull("_place"))
+        .select("job_id", "row_no", *spec.landing_names)
+    )
 
 
 def answer_pages(
-    spec: SourceSpec,
-    pages: DataFrame,
-    parents: DataFrame,
-    children: DataFrame,
-    now: datetime,
-    records_per_object: int = policy.RECORDS_PER_OBJECT,
+    spec: SourceSpec, pages: DataFrame, parents: DataFrame, children: DataFrame, now: datetime
 ) -> DataFrame:
-    """The JSON answer to each page, as raw objects written at ``now`` under its ``raw_uri``.
-
-    A page holds few keys, but a key may stand for any number of records. Answers are therefore
-    sized first, from counts alone, and one above ``records_per_object`` is dealt into parts of
-    about that size. Each part is a complete body, and together they hold every record.
-    """
+    """The JSON answer to each page: one raw object, written at ``now`` under its ``raw_uri``."""
     pages = pages.select(F.struct(*_ADDRESS).alias("_page"), "page_payload")
-    matches = _matches(spec, pages, parents, children)
-    sized = _with_parts(matches, records_per_object)
-    records = _with_records(spec, sized, parents, _children_of(spec, matches, children))
-
-    record = export_record(spec)
-    part = F.when(F.col("_parts") > 1, F.pmod(F.xxhash64(record), "_parts")).otherwise(0)
-    entry = F.struct(*export_order(spec), record.alias("record"))
-    entries = records.select("_page", part.alias("part"), entry.alias("entry"))
-    # A page that matches nothing is still answered, with an empty list.
-    blanks = pages.selectExpr("_page", "0 AS part")
+    matches = _matches(spec, pages, parents)
+    entry = F.struct(*export_order(spec), export_record(spec).alias("record"))
+    entries = (
+        matches.join(_exported(parents, spec.parent), _PARENT)
+        .join(_children_of(spec, matches, children), _PARENT, "left")
+        .select("_page", entry.alias("entry"))
+    )
     answers = (
-        stack(entries, blanks)
+        # A page that matches nothing is still answered, with an empty list.
+        stack(entries, pages.select("_page"))
         # Partial lists are no smaller than their rows, so they are not built before the shuffle.
-        .repartition("_page", "part")
-        .groupBy("_page", "part")
+        .repartition("_page")
+        .groupBy("_page")
         .agg(F.sort_array(F.collect_list("entry"))["record"].alias(spec.entity))
     )
     body = F.struct(spec.entity, F.size(spec.entity).alias("count"))
     return answers.select(
-        part_uri(F.col("_page.raw_uri"), F.col("part")).alias("raw_uri"),
-        "_page.source",
-        "_page.request_id",
-        "_page.page_no",
+        "_page.*",
         F.lit(now).alias("written_at"),
         F.lit("application/json").alias("content_type"),
         to_json(body).cast("binary").alias("body"),
@@ -112,54 +118,25 @@ def _exported(table: DataFrame, side: Side) -> DataFrame:
     )
 
 
-def _matches(
-    spec: SourceSpec, pages: DataFrame, parents: DataFrame, children: DataFrame
-) -> DataFrame:
-    """Each page with the parents that it asks for, once each, and their number of ``_children``.
+def _matches(spec: SourceSpec, pages: DataFrame, parents: DataFrame) -> DataFrame:
+    """Each page with the parents that it asks for, once each.
 
     Going through the key index keeps "in this list or in that one" an equi-join. Only key columns
     are read here. The result is staged, so that a few pages filter the source's wide rows at the
     scan instead of shuffling them.
     """
-    families = _exported(children, spec.child).groupBy(_PARENT).agg(F.count("*").alias("_children"))
-    found = (
-        payload_keys(spec, pages)
-        .join(key_index(spec, parents), ["key_field", "key_text"])
-        .drop("key_field", "key_text")
-        .distinct()
-    )
-    return stage(join_summary(found, families, [_PARENT], "left"))
-
-
-def _with_parts(matches: DataFrame, records_per_object: int) -> DataFrame:
-    """Add ``_parts``, which is above 1 for the pages whose answer is too large for one body."""
-    oversized = (
-        matches.groupBy("_page")
-        .agg(F.expr(f"ceil(sum(coalesce(_children, 1)) / {records_per_object}) AS _parts"))
-        .where("_parts > 1")
-    )
-    if oversized.isEmpty():
-        return matches.withColumn("_parts", F.lit(1))
-    return join_summary(matches, oversized, ["_page"], "left")
+    key = ["key_field", "key_text"]
+    found = payload_keys(spec, pages).join(key_index(spec, parents), key)
+    return stage(found.drop(*key).distinct())
 
 
 def _children_of(spec: SourceSpec, matches: DataFrame, children: DataFrame) -> DataFrame:
-    """The children, and a blank one for each matched parent that has none.
+    """The children, of which those of the matched parents are needed.
 
-    If the matches are few, all other children are dropped at the scan. If they are many, such a
-    filter would cost a shuffle of its own, and the join that follows does it for free.
+    If the matches are few, all others are dropped at the scan. If they are many, such a filter
+    would cost a shuffle of its own, and the join that follows does it for free.
     """
     rows = _exported(children, spec.child)
     if is_small(matches, _FEW_MATCHES_BYTES):
-        rows = rows.join(F.broadcast(matches.select(_PARENT).distinct()), _PARENT, "left_semi")
-    return stack(rows, matches.where("_children IS NULL").select(_PARENT).distinct())
-
-
-def _with_records(
-    spec: SourceSpec, matches: DataFrame, parents: DataFrame, child_rows: DataFrame
-) -> DataFrame:
-    return (
-        matches.join(_exported(parents, spec.parent), _PARENT)
-        .join(child_rows, _PARENT)
-        .drop(_PARENT, "_children")
-    )
+        return rows.join(F.broadcast(matches.select(_PARENT).distinct()), _PARENT, "left_semi")
+    return rows

@@ -13,6 +13,17 @@ from pageledger.scratch import stage
 
 # ``monotonically_increasing_id`` keeps a row's index within its partition in this many low bits.
 _INDEX_BITS = 33
+_OFFSET_LANES = 4096
+
+
+def with_unique_offsets(rows: DataFrame, name: str) -> DataFrame:
+    """Add numbers from 0 that are unique but have gaps, without a sort or a shuffle.
+
+    Tasks take turns, so the numbers grow with the rows and not with the number of partitions.
+    """
+    index = F.monotonically_increasing_id() % (1 << _INDEX_BITS)
+    offset = index * _OFFSET_LANES + F.spark_partition_id()
+    return rows.coalesce(_OFFSET_LANES).withColumn(name, offset)
 
 
 def number_rows(

@@ -10,25 +10,23 @@ from pageledger.functions.binding import let, once
 from pageledger.functions.identity import derived_id
 from pageledger.functions.keys import all_keys, first_filled, key_lists, payload_text, usable
 from pageledger.operators.ordering import number_rows
+from pageledger.sources.registry import by_source
 from pageledger.sources.spec import SourceSpec
 
 
-def validate_requests(
-    spec: SourceSpec, requests: DataFrame, registry: DataFrame | None = None
-) -> DataFrame:
+def validate_requests(requests: DataFrame, registry: DataFrame | None = None) -> DataFrame:
     """Decide on each request, given its ``source`` and ``query_spec``.
 
     Adds ``outcome``, the chosen list as ``key_field`` and ``keys``, ``batch_cap``, ``total_keys``
     and ``total_pages``. Collection is by key only, so a request without keys is turned down; it is
-    never read as "everything". Without a ``registry``, every request has the cap of ``spec``.
+    never read as "everything". Without a ``registry``, the cap is that of the source's definition.
     """
     if registry is None:
-        capped = requests.withColumn("batch_cap", F.lit(spec.batch_cap))
+        capped = requests.withColumn("batch_cap", by_source(lambda spec: F.lit(spec.batch_cap)))
     else:
         capped = requests.join(registry.select("source", "batch_cap"), "source", "left")
-    chosen = F.when(
-        F.col("batch_cap").isNotNull(), first_filled(key_lists("query_spec", spec.key_lists))
-    )
+    lists = by_source(lambda spec: key_lists("query_spec", spec.key_lists))
+    chosen = F.when(F.col("batch_cap").isNotNull(), first_filled(lists))
     total_keys = F.zeroifnull(F.array_size("chosen.value")).cast("bigint")
     outcome = (
         F.when(F.col("batch_cap").isNull(), "unknown_source")
@@ -93,7 +91,8 @@ def pending_jobs(pages: DataFrame) -> DataFrame:
         F.lit(0).alias("attempts"),
         "created_at",
         F.col("created_at").alias("updated_at"),
-    ).to(schemas.PAGE_JOBS)
+        F.lit(["planned"]).alias("events"),
+    ).to(schemas.CHANGED_JOBS)
 
 
 def payload_size(spec: SourceSpec) -> Column:

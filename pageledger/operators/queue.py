@@ -16,7 +16,7 @@ from pageledger.functions.states import (
 )
 from pageledger.functions.times import seconds_between
 from pageledger.operators.keyed import join_summary, stack, update
-from pageledger.operators.ordering import number_rows
+from pageledger.operators.ordering import number_rows, with_unique_offsets
 
 FETCH_TASK = "fetch_page"
 
@@ -26,9 +26,9 @@ def last_heartbeats(heartbeats: DataFrame) -> DataFrame:
     return heartbeats.groupBy("worker_id").agg(F.max("beat_at").alias("last_heartbeat"))
 
 
-def worker_states(heartbeats: DataFrame, now: datetime) -> DataFrame:
-    """Each worker with ``last_heartbeat``, its ``age_seconds`` and ``state``: live or stale."""
-    return last_heartbeats(heartbeats).withColumns(
+def worker_states(workers: DataFrame, now: datetime) -> DataFrame:
+    """Add the ``age_seconds`` of each worker's ``last_heartbeat``, and ``state``: live or stale."""
+    return workers.withColumns(
         {
             "age_seconds": seconds_between("last_heartbeat", F.lit(now)),
             "state": F.when(is_live_worker(now), "live").otherwise("stale"),
@@ -37,11 +37,14 @@ def worker_states(heartbeats: DataFrame, now: datetime) -> DataFrame:
 
 
 def new_entries(jobs: DataFrame, queue: DataFrame, now: datetime) -> DataFrame:
-    """One waiting entry per job, with its ``job_id``, numbered on from the last in ``queue``."""
+    """One waiting entry per job, with its ``job_id`` and an id above all in ``queue``."""
+    return _entries(with_unique_offsets(jobs.select("job_id", "source"), "offset"), queue, now)
+
+
+def _entries(numbered: DataFrame, queue: DataFrame, now: datetime) -> DataFrame:
     highest = queue.select(F.zeroifnull(F.max("entry_id"))).scalar()
-    numbered = number_rows(jobs.select("job_id", "source"), "place", ["job_id"])
     return numbered.select(
-        (highest + F.col("place")).alias("entry_id"),
+        (highest + 1 + F.col("offset")).alias("entry_id"),
         F.col("source").alias("queue_name"),
         F.lit(FETCH_TASK).alias("task_name"),
         F.to_json(F.struct("job_id")).alias("args"),
@@ -99,7 +102,8 @@ def queue_findings(jobs: DataFrame, queue: DataFrame) -> DataFrame:
 def repairs(jobs: DataFrame, queue: DataFrame, now: datetime) -> DataFrame:
     """The new and changed entries that settle all findings, with ``job_id`` and ``action``.
 
-    Of a job's several entries, one that is being worked on stays, or else the oldest.
+    Of a job's several entries, one that is being worked on stays, or else the oldest. New entries
+    are numbered by job, so a dry run reports the very ids that a real one gives out.
     """
     live = live_entries(queue)
     keepers = live.groupBy("job_id").agg(
@@ -117,5 +121,6 @@ def repairs(jobs: DataFrame, queue: DataFrame, now: datetime) -> DataFrame:
         .withColumn("status", F.when(job_status == "done", "succeeded").otherwise("failed"))
     )
     forgotten = jobs.where(has_status("pending")).join(keepers, "job_id", "left_anti")
-    added = new_entries(forgotten, queue, now).withColumn("action", F.lit("enqueued"))
+    numbered = number_rows(forgotten.select("job_id", "source"), "offset", ["job_id"], start=0)
+    added = _entries(numbered, queue, now).withColumn("action", F.lit("enqueued"))
     return stack(added, retired).select(*queue.columns, "job_id", "action")

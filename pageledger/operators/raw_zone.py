@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pageledger import schemas
-from pageledger.functions.identity import answer_uri
 from pageledger.functions.states import has_status
 from pageledger.operators.keyed import latest
 from pageledger.scratch import stage
@@ -31,17 +30,6 @@ def objects_at(writes: DataFrame, wanted: DataFrame) -> DataFrame:
     return raw_objects(writes.join(paths, "raw_uri", "left_semi"))
 
 
-def answers_at(writes: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Like ``objects_at``, with all further parts of those answers, under their ``answer_uri``."""
-    last_writes = stage(
-        writes.join(wanted.select("raw_uri"), "raw_uri", "left_semi")
-        .groupBy(F.col("raw_uri").alias("answer_uri"))
-        .agg(F.max("written_at").alias("written_at"))
-    )
-    parts = writes.withColumn("answer_uri", answer_uri(F.col("raw_uri")))
-    return raw_objects(parts.join(last_writes, last_writes.columns, "left_semi"))
-
-
 def newer_objects(writes: DataFrame, than: DataFrame) -> DataFrame:
     """The objects among ``writes`` that a zone lacks or holds in an older form."""
     is_held = F.expr("new.raw_uri = held.raw_uri AND new.written_at <= held.written_at")

@@ -5,10 +5,12 @@
     pending --claim--> in_progress --raw written--> --loaded--> done
        ^                    |
        +-- pause, requeue --+-- lease expired on the last attempt --> dead
+
+A step also adds its event to the column ``events``, which is null for a job that none has changed.
 """
 
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,24 +21,33 @@ from pageledger.functions.states import calls_per_minute, has_status, is_finishe
 from pageledger.operators.keyed import stack, update
 from pageledger.operators.ordering import number_rows
 from pageledger.operators.planning import payload_verdict
-from pageledger.sources.spec import SourceSpec
+from pageledger.sources.registry import by_source
 
 REFUSALS = ("keyless", "over_cap")
 
 
-def with_gate(spec: SourceSpec, jobs: DataFrame, registry: DataFrame) -> DataFrame:
+def with_gate(jobs: DataFrame, registry: DataFrame, held: DataFrame) -> DataFrame:
     """Add ``gate``: ok if the page may be fetched, else the first reason why not.
 
-    The reasons are finished, paused, unknown_source, and the source's own ``REFUSALS``.
+    The reasons are finished, paused, unknown_source, held, and the source's own ``REFUSALS``.
     """
-    switches = registry.select("source", F.col("paused").eqNullSafe(True).alias("_paused"))
-    gate = (
-        F.when(is_finished(), "finished")
-        .when(F.col("_paused"), "paused")
-        .when(F.col("_paused").isNull(), "unknown_source")
-        .otherwise(payload_verdict(spec))
+    gate = F.coalesce(F.when(is_finished(), "finished"), "barrier", by_source(payload_verdict))
+    return _with_barrier(jobs, registry, held).select(*jobs.columns, once(gate).alias("gate"))
+
+
+def _with_barrier(jobs: DataFrame, registry: DataFrame, held: DataFrame) -> DataFrame:
+    """Add the source's ``min_interval_s``, and the ``barrier`` that keeps workers off, if any."""
+    limits = registry.select("source", "paused", "min_interval_s", F.lit(True).alias("registered"))
+    barrier = (
+        F.when(F.col("paused"), "paused")
+        .when(F.col("registered").isNull(), "unknown_source")
+        .when(F.col("held"), "held")
+    )
+    return (
+        jobs.join(limits, "source", "left")
+        .join(held.select("job_id", F.lit(True).alias("held")), "job_id", "left")
+        .select(*jobs.columns, "min_interval_s", barrier.alias("barrier"))
     )
-    return jobs.join(switches, "source", "left").select(*jobs.columns, once(gate).alias("gate"))
 
 
 def gate_is(*gates: str) -> Column:
@@ -49,49 +60,65 @@ def worker_name(turn: Column, workers: int = policy.WORKERS_PER_SOURCE) -> Colum
     return F.concat("source", F.lit("-task"), F.pmod(turn, F.lit(workers)).cast("string"))
 
 
-def claim(
-    jobs: DataFrame,
-    where: Column,
-    now: datetime,
-    *,
-    owner: Column | None = None,
-    lease: timedelta = policy.LEASE,
-) -> DataFrame:
-    """Start an attempt: the page gets an owner and a lease."""
-    return update(
+def _step(jobs: DataFrame, where: Column, event: str | None, now: datetime, **values) -> DataFrame:
+    if "events" not in jobs.columns:
+        jobs = jobs.withColumn("events", F.lit(None).cast("array<string>"))
+    added = F.lit([event] if event else [])
+    events = F.coalesce(F.concat("events", added), added)
+    return update(jobs, where, events=events, updated_at=now, **values)
+
+
+def claim(jobs: DataFrame, where: Column, now: datetime, owner: Column | None = None) -> DataFrame:
+    """Start an attempt: the page gets an owner, and a lease as long as its source's."""
+    return _step(
         jobs,
         where,
+        "claimed",
+        now,
         status="in_progress",
         attempts=F.col("attempts") + 1,
         owner=worker_name(F.xxhash64("job_id")) if owner is None else owner,
-        lease_expires_at=now + lease,
-        updated_at=now,
+        lease_expires_at=by_source(lambda spec: F.lit(now + spec.lease)),
     )
 
 
-def release(jobs: DataFrame, where: Column, now: datetime) -> DataFrame:
-    """Hand the page back without using up an attempt."""
-    return update(jobs, where, status="pending", owner=None, lease_expires_at=None, updated_at=now)
+def release(jobs: DataFrame, where: Column, now: datetime, event: str = "released") -> DataFrame:
+    """Hand the page back. Its attempts stay as they are."""
+    return _step(jobs, where, event, now, status="pending", owner=None, lease_expires_at=None)
+
+
+def withdraw(jobs: DataFrame, where: Column, now: datetime) -> DataFrame:
+    """Undo a claim that a pause has overtaken before the call, and give its attempt back."""
+    return release(update(jobs, where, attempts=F.col("attempts") - 1), where, now)
+
+
+def land(jobs: DataFrame, now: datetime) -> DataFrame:
+    """Note that the pages' bytes are stored."""
+    return _step(jobs, F.lit(True), "raw_written", now, raw_written_at=now)
 
 
 def complete(jobs: DataFrame, where: Column, record_count: Column, now: datetime) -> DataFrame:
     """Mark the page done. Store the result only after the page's records are stored."""
-    return update(
+    return _step(
         jobs,
         where,
+        "loaded",
+        now,
         status="done",
         loaded_at=now,
         record_count=record_count,
         lease_expires_at=None,
         last_error=None,
-        updated_at=now,
     )
 
 
 def fail(jobs: DataFrame, where: Column, error: Column, now: datetime) -> DataFrame:
     """Record why an attempt failed. The page stays leased until a sweep decides on it."""
-    shortened = F.left(error, F.lit(policy.MAX_ERROR_CHARS))
-    return update(jobs, where, last_error=shortened, updated_at=now)
+    return _step(jobs, where, "error", now, last_error=_shortened(error))
+
+
+def _shortened(error: Column) -> Column:
+    return F.left(error, F.lit(policy.MAX_ERROR_CHARS))
 
 
 def refuse(gated: DataFrame, now: datetime) -> DataFrame:
@@ -105,11 +132,13 @@ def turn_away(gated: DataFrame, now: datetime) -> DataFrame:
     """Deal with every unfinished page that may not be fetched.
 
     It is released if its source is paused, refused if its payload is bad, and left with an error,
-    but no attempt, if its source is unknown.
+    but no attempt, if its source is unknown. A held page stays as it is.
     """
-    unknown = F.concat(F.lit("the source is not registered: "), "source")
-    released = release(gated, gate_is("paused"), now)
-    return refuse(fail(released, gate_is("unknown_source"), unknown, now), now)
+    is_waiting = has_status("pending") & F.col("lease_expires_at").isNull()
+    released = release(gated, gate_is("paused") & ~is_waiting, now)
+    unknown = _shortened(F.concat(F.lit("the source is not registered: "), "source"))
+    is_news = gate_is("unknown_source") & ~F.col("last_error").eqNullSafe(unknown)
+    return refuse(_step(released, is_news, None, now, last_error=unknown), now)
 
 
 def retry_or_bury(
@@ -120,8 +149,8 @@ def retry_or_bury(
     A dead page keeps its owner and lease, as a trace of its last attempt.
     """
     exhausted = F.col("attempts") >= max_attempts
-    buried = update(jobs, where & exhausted, status="dead", updated_at=now)
-    return release(buried, where & ~exhausted, now)
+    buried = _step(jobs, where & exhausted, "dead", now, status="dead")
+    return release(buried, where & ~exhausted, now, "requeued")
 
 
 def expire_leases(
@@ -137,32 +166,27 @@ def expire_leases(
         .otherwise("reissued")
     )
     ended = retry_or_bury(stuck, F.lit(True), now, max_attempts)
-    return ended.join(live_entries, "job_id", "left").select(*stuck.columns, action.alias("action"))
+    return ended.join(live_entries, "job_id", "left").select(*ended.columns, action.alias("action"))
 
 
 def claim_within_rate(
-    jobs: DataFrame, registry: DataFrame, now: datetime, workers: int = policy.WORKERS_PER_SOURCE
+    jobs: DataFrame, registry: DataFrame, held: DataFrame, now: datetime, workers: int
 ) -> DataFrame:
     """The pending jobs after each running source has claimed a minute's worth, oldest first.
 
-    Adds ``action``: claimed, waiting, paused or unknown_source.
+    Adds ``action``: claimed, waiting, paused, unknown_source or held.
     """
-    limits = registry.select("source", "paused", calls_per_minute(workers).alias("allowance"))
-    held = F.when(F.col("paused"), "paused").when(F.col("allowance").isNull(), "unknown_source")
-    pending = jobs.where(has_status("pending")).join(limits, "source", "left")
+    pending = _with_barrier(jobs.where(has_status("pending")), registry, held)
+    oldest_first = ["created_at", "page_no", "job_id"]
     in_line = number_rows(
-        pending.where(held.isNull()),
-        "turn",
-        ["created_at", "page_no", "job_id"],
-        within=["source"],
-        start=0,
+        pending.where("barrier IS NULL"), "turn", oldest_first, within=["source"], start=0
     )
-    in_time = F.col("turn") < F.col("allowance")
-    decided = stack(in_line, pending.where(held.isNotNull())).withColumn(
-        "action", F.coalesce(held, F.when(in_time, "claimed").otherwise("waiting"))
+    in_time = F.col("turn") < calls_per_minute(workers)
+    decided = stack(in_line, pending.where("barrier IS NOT NULL")).withColumn(
+        "action", F.coalesce("barrier", F.when(in_time, "claimed").otherwise("waiting"))
     )
     claimed = claim(decided, in_time, now, owner=worker_name(F.col("turn"), workers))
-    return claimed.select(*jobs.columns, "action")
+    return claimed.select(*jobs.columns, "events", "action")
 
 
 def count_by_status(jobs: DataFrame, key: str, statuses: Sequence[str]) -> DataFrame:
@@ -171,7 +195,7 @@ def count_by_status(jobs: DataFrame, key: str, statuses: Sequence[str]) -> DataF
 
 
 def close_requests(requests: DataFrame, jobs: DataFrame) -> DataFrame:
-    """Add each request's page counts, and close those whose every planned page is done."""
+    """Add each request's page counts, and close (``closed_now``) those whose pages are all done."""
     progress = jobs.groupBy("request_id").agg(
         F.count_if(has_status("done")).alias("done_pages"),
         F.count_if(has_status("dead")).alias("dead_pages"),
@@ -183,5 +207,6 @@ def close_requests(requests: DataFrame, jobs: DataFrame) -> DataFrame:
     )
     done = F.col("done_pages")
     is_complete = has_status("open") & (done > 0) & (done == F.col("total_pages"))
-    closed = update(counted, is_complete, status="closed", closed_at=F.col("last_loaded_at"))
+    marked = counted.withColumn("closed_now", is_complete)
+    closed = update(marked, F.col("closed_now"), status="closed", closed_at=F.col("last_loaded_at"))
     return closed.drop("last_loaded_at")

@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from pageledger.functions.keys import all_keys, key_lists
 from pageledger.functions.states import has_status
 from pageledger.operators import constraints
-from pageledger.operators.keyed import join_summary, tally
+from pageledger.operators.keyed import join_summary, stack, tally
 from pageledger.operators.landing import PAGE, answered_keys, by_page, page_figures
 from pageledger.operators.lookup import key_index
 from pageledger.operators.planning import payload_keys, plan_pages, validate_requests
 from pageledger.operators.queue import queue_findings
 from pageledger.sources.helpdesk import HELPDESK
+from pageledger.sources.registry import by_source
 from pageledger.storage.ledger import Ledger
 
 _CONSTRAINED_TABLES = (
@@ -41,7 +42,7 @@ def request_conservation_audit(
 
     one = F.lit(1)
     objects = ledger.read("raw_pages").select("request_id", "raw_uri").distinct()
-    records = by_page(ledger.read("landing_rows")).select(*PAGE, *HELPDESK.entity_key).distinct()
+    records = (by_page(rows).select(*PAGE, *spec.entity_key) for spec, rows in ledger.landed())
     counts = tally(
         ["request_id"],
         counting(ledger.read("fetch_requests"), known=one, total_pages=F.col("total_pages")),
@@ -55,7 +56,7 @@ def request_conservation_audit(
         counting(
             ledger.read("raw_manifest"), manifest_rows=one, manifest_records=F.col("record_count")
         ),
-        counting(records, landed_records=one),
+        *(counting(rows.distinct(), landed_records=one) for rows in records),
     )
 
     total_pages = F.when(F.col("known") > 0, F.col("total_pages").cast("int"))
@@ -68,7 +69,7 @@ def request_conservation_audit(
 def page_load_audit(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Compare each page's recorded count with what landed: short loads, repeats and strays."""
     ledger = Ledger(spark, data_dir, store_dir)
-    figures = page_figures(HELPDESK, ledger.read("landing_rows"))
+    figures = stack(*(page_figures(spec, rows) for spec, rows in ledger.landed()))
     is_done, expected = has_status("done").eqNullSafe(True), F.col("record_count")
     verdict = (
         F.when(~is_done, "not_done")
@@ -121,11 +122,12 @@ def stored_plan_audit(
     ledger = Ledger(spark, data_dir, store_dir)
     registry = ledger.registry()
     requests = ledger.read("fetch_requests").join(registry, "source", "left_semi")
-    planned = plan_pages(validate_requests(HELPDESK, requests, registry))
+    planned = plan_pages(validate_requests(requests, registry))
+    stored_lists = by_source(lambda spec: key_lists("page_payload", spec.key_lists))
     stored = (
         ledger.read("page_jobs")
         .join(requests, "request_id", "left_semi")
-        .select(*PAGE, key_lists("page_payload", HELPDESK.key_lists).alias("lists"))
+        .select(*PAGE, stored_lists.alias("lists"))
     )
 
     lists, page_keys = F.col("lists"), F.col("page_keys")

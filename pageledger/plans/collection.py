@@ -8,22 +8,22 @@ from pyspark.sql import functions as F
 from pageledger.functions.binding import once
 from pageledger.functions.identity import derived_id, page_uri
 from pageledger.functions.states import has_status, is_stuck
+from pageledger.functions.times import HOUR, slot_start
 from pageledger.operators import transitions
-from pageledger.operators.current import serve_current_view, with_entity_figure
+from pageledger.operators.current import current_with_figure, serve_current_view
 from pageledger.operators.keyed import overlay, stack
 from pageledger.operators.kill_switch import of_running_sources
 from pageledger.operators.landing import PAGE, page_figures
-from pageledger.operators.lookup import export_order, look_up_pages
-from pageledger.operators.ordering import number_rows
+from pageledger.operators.lookup import numbered_records
 from pageledger.operators.planning import page_sorted_keys, payload_verdict
-from pageledger.operators.transitions import REFUSALS, gate_is, with_gate
+from pageledger.operators.transitions import REFUSALS, gate_is
 from pageledger.policy import DEFAULT_NOW, KEYS_PER_BULK_REQUEST, MAX_ATTEMPTS
-from pageledger.scratch import spread, stage
 from pageledger.sources.helpdesk import HELPDESK
-from pageledger.sources.reader import read_source
+from pageledger.sources.reader import SourceReader
 from pageledger.sources.registry import source_named
 from pageledger.storage.ledger import Ledger
 from pageledger.workflows.collect import collect_pages, collect_submissions
+from pageledger.workflows.control import gated, store_jobs
 from pageledger.workflows.submit import store_planned_pages
 
 
@@ -39,9 +39,9 @@ def collect_end_to_end(
     collect_submissions(ledger, ledger.read("submissions"), tag, now)
 
     landing = ledger.read("landing_rows")
-    current = serve_current_view(HELPDESK, landing).select(*HELPDESK.landing_names)
-    pages = F.count_distinct("_request_id", "_page_no")
-    return with_entity_figure(HELPDESK, current, landing, "copies", pages)
+    serve_current_view(HELPDESK, landing)
+    copies = F.count_distinct("_request_id", "_page_no").alias("copies")
+    return current_with_figure(HELPDESK, landing, copies).select(*HELPDESK.landing_names, "copies")
 
 
 def collect_second_source(
@@ -53,8 +53,7 @@ def collect_second_source(
     """
     ledger = Ledger(spark, data_dir, store_dir)
     spec = source_named("storefront")
-    job_table = ledger.table("page_jobs")
-    tag = job_table.next_tag(spec.name)
+    tag = ledger.table("page_jobs").next_tag(spec.name)
 
     pages = page_sorted_keys(ledger.read("customer"), "c_custkey", spec.batch_cap).withColumns(
         {
@@ -64,12 +63,13 @@ def collect_second_source(
             "page_no": F.col("page_index").cast("int"),
         }
     )
-    jobs = store_planned_pages(ledger, pages, f"{tag}.planned", now)
-    job_table.upsert(collect_pages(ledger, spec, jobs, tag, now), tag)
+    # This one request holds more keys than fit in a row, so only its pages list them.
+    jobs = store_planned_pages(ledger, pages, F.lit("{}"), f"{tag}.planned", now)
+    store_jobs(ledger, collect_pages(ledger, jobs, tag, now), tag)
 
     landing = ledger.landing(spec).read()
-    current = serve_current_view(spec, landing)
-    return with_entity_figure(spec, current, landing, "copies", F.count("*")).select(
+    serve_current_view(spec, landing)
+    return current_with_figure(spec, landing, F.count("*").alias("copies")).select(
         *spec.entity_key,
         "o_custkey",
         "o_orderstatus",
@@ -84,27 +84,32 @@ def work_open_pages(
 ) -> DataFrame:
     """Try every unfinished page once, and return each job with the ``outcome``.
 
-    Pages of a paused source are released without using an attempt, and pages that the source
-    would refuse fail without a call. All others are fetched by their stored payload.
+    Pages of a paused source are released without using an attempt, pages that the source would
+    refuse fail without a call, and pages that ``hold_poisoned_pages`` has held are left alone. All
+    others are fetched by their stored payload. A pass that was stopped is completed first.
     """
     ledger = Ledger(spark, data_dir, store_dir)
     job_table = ledger.table("page_jobs")
-    tag = job_table.next_tag("pass")
-
-    gated = with_gate(HELPDESK, job_table.read(), ledger.registry())
-    collected = collect_pages(ledger, HELPDESK, gated.where(gate_is("ok")), tag, now)
-    others = transitions.turn_away(gated, now).drop("gate")
-    stored = job_table.replace(overlay(others, collected, job_table.key), tag)
-
+    tag, changes = job_table.next_tag("pass"), []
+    if job_table.has(f"{tag}.claimed"):
+        claimed = job_table.written(f"{tag}.claimed")
+        resumed = store_jobs(ledger, collect_pages(ledger, claimed, tag, now), tag)
+        tag, changes = job_table.next_tag("pass"), [resumed.where(has_status("done"))]
+
+    jobs = gated(ledger, job_table.read())
+    collected = collect_pages(ledger, jobs.where(gate_is("ok")), tag, now)
+    others = transitions.turn_away(jobs.where(~gate_is("ok")), now)
+    store_jobs(ledger, stack(others, collected), tag)
+
+    fetched = stack(collected, *changes).withColumn("gate", F.lit("ok"))
     outcome = (
         F.when(gate_is("finished"), "skipped")
-        .when(gate_is("paused"), "released")
-        .when(gate_is("unknown_source"), "unknown_source")
+        .when(gate_is("unknown_source", "held"), F.col("gate"))
         .when(gate_is(*REFUSALS), "refused")
         .when(has_status("done"), "loaded")
-        .otherwise("unfinished")
+        .otherwise("released")
     )
-    return stored.join(gated.select("job_id", "gate"), "job_id").select(
+    return overlay(others, fetched, job_table.key).select(
         "job_id",
         outcome.alias("outcome"),
         "status",
@@ -131,17 +136,14 @@ def resume_after_stop(
     ledger = Ledger(spark, data_dir, store_dir)
     job_table = ledger.table("page_jobs")
     tag = job_table.next_tag("resume")
-    jobs = job_table.read()
 
-    taken_back = transitions.retry_or_bury(
-        jobs.where(is_stuck(now)), F.lit(True), now, max_attempts
-    )
-    redo = with_gate(HELPDESK, taken_back, ledger.registry()).where(gate_is("ok"))
-    redone = collect_pages(ledger, HELPDESK, redo, tag, now, F.coalesce("raw_uri", page_uri()))
-    resumed = stage(overlay(taken_back, redone, job_table.key))
-    job_table.replace(overlay(jobs, resumed, job_table.key), tag)
+    stuck = job_table.read().where(is_stuck(now))
+    taken_back = transitions.retry_or_bury(stuck, F.lit(True), now, max_attempts)
+    redo = gated(ledger, taken_back).where(gate_is("ok"))
+    redone = collect_pages(ledger, redo, tag, now, F.coalesce("raw_uri", page_uri()))
+    resumed = store_jobs(ledger, overlay(taken_back, redone, job_table.key), tag)
 
-    figures = page_figures(HELPDESK, ledger.read("landing_rows"), only=resumed)
+    figures = stack(*(page_figures(spec, rows, only=resumed) for spec, rows in ledger.landed()))
     rows_after = F.zeroifnull("landed_rows")
     appended = F.when(has_status("done"), F.col("record_count")).otherwise(0)
     return resumed.join(figures, PAGE, "left").select(
@@ -202,31 +204,32 @@ def drain_until_settled(
     """Alternate worker passes and sweeps until every page of a running source is done or dead.
 
     Each cycle costs a failing page one attempt, so there are at most ``max_attempts`` of them.
-    The job table is stored after each, and a restart goes on from there. Returns every job with
+    The changed jobs are stored after each, and a restart goes on from there. Returns every job with
     the number of cycles that it was tried in.
     """
     ledger = Ledger(spark, data_dir, store_dir)
-    job_table, registry = ledger.table("page_jobs"), ledger.registry()
+    job_table = ledger.table("page_jobs")
     other_writes = [c.version for c in job_table.commits() if not c.tag.startswith("drain")]
     initial = job_table.read(version=max(other_writes, default=0))
 
-    jobs = job_table.read()
     while True:
-        gated = with_gate(HELPDESK, jobs, registry)
-        fetchable, refused = gated.select(
+        ledger.forget_reads()
+        jobs = gated(ledger, job_table.read())
+        fetchable, refused = jobs.select(
             F.count_if(gate_is("ok")), F.count_if(gate_is(*REFUSALS))
         ).first()
         if not fetchable and not refused:
             break
         tag = job_table.next_tag("drain")
-        failed = transitions.refuse(gated, now)
-        swept = transitions.retry_or_bury(failed, gate_is(*REFUSALS), now, max_attempts)
+        failed = transitions.refuse(jobs.where(gate_is(*REFUSALS)), now)
+        tried = transitions.retry_or_bury(failed, F.lit(True), now, max_attempts)
         if fetchable:
-            done = collect_pages(ledger, HELPDESK, gated.where(gate_is("ok")), tag, now)
-            swept = overlay(swept.drop("gate"), done, job_table.key)
-        jobs = job_table.replace(swept, tag)
+            tried = stack(tried, collect_pages(ledger, jobs.where(gate_is("ok")), tag, now))
+        store_jobs(ledger, tried, tag)
 
-    return jobs.join(initial.selectExpr("job_id", "attempts AS initial_attempts"), "job_id").select(
+    before = initial.selectExpr("job_id", "attempts AS initial_attempts")
+    settled = job_table.read().join(before, "job_id")
+    return settled.select(
         "job_id",
         "status",
         "attempts",
@@ -238,13 +241,11 @@ def drain_until_settled(
 def fetch_page_rows(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Show what the source would answer to every stored page, numbered in export order."""
     ledger = Ledger(spark, data_dir, store_dir)
-    jobs = spread(ledger.read("page_jobs"), "job_id").select("job_id", "page_payload")
+    jobs = ledger.read("page_jobs").select("job_id", "page_payload")
     checked = jobs.withColumn("verdict", once(payload_verdict(HELPDESK)))
     pages = checked.where(F.col("verdict") == "ok").drop("verdict")
-    records = look_up_pages(HELPDESK, pages, *ledger.source_tables(HELPDESK)).select(
-        "job_id", "id", "orderid", "updatedon", "threads_id", "threads_createdat"
-    )
-    numbered = number_rows(records, "row_no", export_order(HELPDESK), within=["job_id"], start=0)
+    hour = F.struct(F.col("threads_createdat").isNull(), slot_start("threads_createdat", HOUR))
+    numbered = numbered_records(HELPDESK, pages, *ledger.source_tables(HELPDESK), stretch=hour)
     return numbered.select(
         "job_id",
         F.col("row_no").cast("int"),
@@ -264,6 +265,7 @@ def read_source_by_name(
     smallest = ledger.read("incidents").select("id").orderBy("id").take(KEYS_PER_BULK_REQUEST)
     # A null key matches nothing, which is the right answer from a source without incidents.
     keys = [row.id for row in smallest] or [None]
-    return read_source(ledger, source="helpdesk", incident_ids=keys).select(
+    reader = SourceReader(ledger).option("source", "helpdesk").option("incident_ids", keys)
+    return reader.load().select(
         "id", "threads_id", "page_no", "record_key", "issue_name", "threads_threadentrytype_name"
     )

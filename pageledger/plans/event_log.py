@@ -14,6 +14,7 @@ from pageledger.operators.events import (
     replayed_states,
     with_previous_event,
 )
+from pageledger.operators.keyed import join_summary
 from pageledger.operators.kill_switch import pause_periods
 from pageledger.policy import DEFAULT_NOW, LEASE, LOAD_GRACE
 from pageledger.storage.ledger import Ledger
@@ -85,10 +86,9 @@ def missed_load_deadlines(
     Reconciliation shows only the gaps that are still open; this shows how often they occur.
     """
     events = Ledger(spark, data_dir, store_dir).read("job_events")
-    waits = deadlines.unanswered_writes(deadlines.in_slots(events, grace), grace)
+    missed = deadlines.overdue_writes(deadlines.write_slots(events, grace), now, grace)
     return (
-        deadlines.overdue_writes(waits, now)
-        .join(last_loads(events), "job_id", "left")
+        join_summary(missed, last_loads(events), ["job_id"], "left")
         .withColumn("loaded_since", (F.col("loaded_at") > F.col("due_at")).eqNullSafe(True))
         .select("event_id", "job_id", "raw_written_at", "due_at", "loaded_since")
     )

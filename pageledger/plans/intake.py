@@ -5,19 +5,19 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pageledger.functions.identity import derived_id
 from pageledger.functions.keys import key_lists
 from pageledger.operators import planning
 from pageledger.operators.landing import compare_with_source
 from pageledger.operators.lookup import source_records
-from pageledger.policy import DEFAULT_NOW, KEYS_PER_BULK_REQUEST
-from pageledger.scratch import spread
+from pageledger.policy import DEFAULT_NOW
+from pageledger.scratch import spread, stage
 from pageledger.sources.helpdesk import HELPDESK
 from pageledger.storage.ledger import Ledger
 from pageledger.workflows.submit import (
     enqueue,
-    store_planned_pages,
+    in_bulk_requests,
     store_requests,
+    submit_pages,
     validated_submissions,
 )
 
@@ -53,7 +53,7 @@ def plan_request_pages(
     """Show the pages that the inbox would be cut into, keys unchanged and in their given order."""
     ledger = Ledger(spark, data_dir, store_dir)
     submissions = ledger.read("submissions").dropDuplicates(["request_id"])
-    validated = planning.validate_requests(HELPDESK, submissions, ledger.registry())
+    validated = planning.validate_requests(submissions, ledger.registry())
     return planning.plan_pages(validated).select(
         "request_id",
         "page_no",
@@ -67,7 +67,7 @@ def plan_request_pages(
 def plan_full_backfill(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, now: datetime = DEFAULT_NOW
 ) -> DataFrame:
-    """Store pending jobs for every incident id, in ascending requests of 1000 keys.
+    """Store and queue jobs for every incident id, in ascending requests of 1000 keys.
 
     Returns the key range of each page. A backfill is identified by ``now``, so planning it again
     for the same moment adds no job.
@@ -91,19 +91,12 @@ def plan_catch_up(
 
 
 def _plan_in_bulk(ledger: Ledger, ids: DataFrame, name: str, now: datetime) -> DataFrame:
-    pages_per_request = KEYS_PER_BULK_REQUEST // HELPDESK.batch_cap
     tag = f"{name}{int(now.timestamp())}"
-    request_no = F.expr(f"page_index div {pages_per_request}")
-    pages = planning.page_sorted_keys(ids, "id", HELPDESK.batch_cap).withColumns(
-        {
-            "request_no": request_no,
-            "request_id": derived_id(F.lit(tag), request_no),
-            "page_no": (F.col("page_index") % pages_per_request).cast("int"),
-            "source": F.lit(HELPDESK.name),
-            "key_field": F.lit("incident_ids"),
-        }
+    cut = planning.page_sorted_keys(ids, "id", HELPDESK.batch_cap).withColumns(
+        {"source": F.lit(HELPDESK.name), "key_field": F.lit("incident_ids")}
     )
-    store_planned_pages(ledger, pages, tag, now)
+    pages = stage(in_bulk_requests(cut, tag))
+    submit_pages(ledger, pages, tag, now)
     return pages.select(
         "request_no",
         "page_no",

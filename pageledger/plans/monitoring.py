@@ -14,6 +14,7 @@ from pageledger.operators.transitions import count_by_status
 from pageledger.policy import DEFAULT_NOW, LOAD_GRACE
 from pageledger.storage.ledger import Ledger
 from pageledger.storage.table import JSON_LINES
+from pageledger.workflows.control import known_workers
 
 WATCHED_PAGES = 5
 
@@ -114,7 +115,7 @@ def health_detail(
         )
     )
     jobs = ledger.publish("health_job_counts", by_status)
-    workers = ledger.publish("health_workers", worker_states(ledger.read("worker_heartbeats"), now))
+    workers = ledger.publish("health_workers", worker_states(known_workers(ledger), now))
     orphans = ledger.read("queue_entries").where(has_status("doing") & F.col("worker_id").isNull())
     totals = tally(
         [],
@@ -133,7 +134,7 @@ def source_status_board(
     jobs = ledger.read("page_jobs")
     switches = ledger.read("source_registry").select("source", "paused").dropna()
 
-    live = worker_states(ledger.read("worker_heartbeats"), now).where(F.col("state") == "live")
+    live = worker_states(known_workers(ledger), now).where(F.col("state") == "live")
     staffing = (
         ledger.read("queue_entries")
         .join(live, "worker_id", "left_semi")
@@ -170,7 +171,7 @@ def lease_watchlist(
 def worker_liveness(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, now: datetime = DEFAULT_NOW
 ) -> DataFrame:
-    """List every worker with the age of its heartbeat and the queue entries that it holds."""
+    """List the workers that no sweep has pruned, with heartbeat age and queue entries held."""
     ledger = Ledger(spark, data_dir, store_dir)
     held = (
         ledger.read("queue_entries")
@@ -178,7 +179,7 @@ def worker_liveness(
         .groupBy("worker_id")
         .agg(F.count("*").alias("doing_entries"))
     )
-    workers = worker_states(ledger.read("worker_heartbeats"), now)
+    workers = worker_states(known_workers(ledger), now)
     return workers.join(held, "worker_id", "left").fillna(0, ["doing_entries"])
 
 

@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pageledger.functions.json_text import to_json
-from pageledger.operators.bodies import parse_bodies, with_name_problems
+from pageledger.operators.bodies import inspect_bodies, parse_bodies, with_name_problems
 from pageledger.operators.keyed import tally
 from pageledger.operators.raw_zone import checksum_verdicts, raw_objects, with_fingerprint
 from pageledger.policy import DEFAULT_NOW, RAW_RETENTION
 from pageledger.scratch import spread
 from pageledger.sources.helpdesk import HELPDESK, REQUIRED_NAMES
+from pageledger.sources.registry import SOURCES, follows
 from pageledger.storage.ledger import Ledger
 
 
@@ -34,7 +35,7 @@ def triage_raw_objects(
 ) -> DataFrame:
     """Give every object a verdict, so that a broken page cannot pass for one without records."""
     writes = spread(Ledger(spark, data_dir, store_dir).read("raw_pages"), "raw_uri")
-    return raw_objects(parse_bodies(HELPDESK, writes)).select(
+    return raw_objects(inspect_bodies(writes)).select(
         "raw_uri", "verdict", F.col("record_count").alias("records"), "count_matches"
     )
 
@@ -43,8 +44,8 @@ def export_field_drift(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Report since when, and how widely, field names are missing, unknown or colliding."""
-    writes = spread(Ledger(spark, data_dir, store_dir).read("raw_pages"), "raw_uri")
-    objects = raw_objects(with_name_problems(HELPDESK, writes, REQUIRED_NAMES))
+    writes = Ledger(spark, data_dir, store_dir).read("raw_pages").where(follows(HELPDESK))
+    objects = raw_objects(with_name_problems(HELPDESK, spread(writes, "raw_uri"), REQUIRED_NAMES))
     return (
         objects.select("raw_uri", "written_at", F.inline("problems"))
         .groupBy("problem", "field_name")
@@ -83,17 +84,21 @@ def verify_landed_content(
     def digest(record: Column) -> Column:
         return F.unhex(F.sha2(to_json(record), 256))
 
-    parsed = parse_bodies(HELPDESK, spread(ledger.read("raw_pages"), "raw_uri"))
-    in_bytes = raw_objects(parsed.withColumn("digests", F.transform("records", digest))).select(
-        "raw_uri", F.explode_outer("digests").alias("digest"), F.lit(1).alias("stored")
-    )
-    landed = spread(ledger.read("landing_rows"), "_raw_uri").select(
-        F.col("_raw_uri").alias("raw_uri"),
-        digest(F.struct(*HELPDESK.landing_names)).alias("digest"),
-        F.lit(1).alias("landed"),
-    )
+    sides = []
+    for spec in SOURCES.values():
+        writes = spread(ledger.read("raw_pages").where(follows(spec)), "raw_uri")
+        parsed = parse_bodies(spec, writes).withColumn("digests", F.transform("records", digest))
+        in_bytes = raw_objects(parsed).select(
+            "raw_uri", F.explode_outer("digests").alias("digest"), F.lit(1).alias("stored")
+        )
+        landed = spread(ledger.landing(spec).read(), "_raw_uri").select(
+            F.col("_raw_uri").alias("raw_uri"),
+            digest(F.struct(*spec.landing_names)).alias("digest"),
+            F.lit(1).alias("landed"),
+        )
+        sides += [in_bytes, landed]
     return (
-        tally(["raw_uri", "digest"], in_bytes, landed)
+        tally(["raw_uri", "digest"], *sides)
         .groupBy("raw_uri")
         .agg(
             F.expr("count_if(stored > 0 AND landed > 0) AS faithful"),

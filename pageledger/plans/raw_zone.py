@@ -2,38 +2,31 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pageledger import schemas
-from pageledger.functions.identity import record_key, uri_day
+from pageledger.functions.identity import record_key
 from pageledger.functions.states import is_unloaded
 from pageledger.functions.times import utc_day
 from pageledger.operators import raw_zone, transitions
-from pageledger.operators.bodies import is_loadable, landing_records, parse_bodies
-from pageledger.operators.keyed import join_summary, overlay, tally
+from pageledger.operators.bodies import is_loadable, landing_records, parse_bodies, with_exact_ids
+from pageledger.operators.keyed import join_summary, stack, tally
 from pageledger.operators.landing import PAGE, by_page
 from pageledger.policy import DEFAULT_NOW, LOAD_GRACE, RAW_RETENTION
 from pageledger.scratch import stage
 from pageledger.sources.helpdesk import HELPDESK
 from pageledger.sources.raw_files import read_raw_files
+from pageledger.sources.registry import follows, source_named
 from pageledger.storage.ledger import Ledger
-from pageledger.storage.table import PARQUET_BODIES, Table
-from pageledger.workflows.collect import parsed_once, quarantine
+from pageledger.storage.table import Table
+from pageledger.workflows.collect import findings_of, parsed_once, quarantine
+from pageledger.workflows.control import store_jobs
 
 
-def object_store(ledger: Ledger) -> Table:
-    """A raw zone with one row per path, divided by the source and the day that the path names."""
-    folders = {"source_name": F.col("source"), "dt": uri_day(F.col("raw_uri"))}
-    schema = schemas.extended(schemas.RAW_PAGES, byte_size=schemas.BIGINT, sha256=schemas.TEXT)
-    return ledger.output(
-        "raw_zone", schema, key=["raw_uri"], folders=folders, file_format=PARQUET_BODIES
-    )
-
-
-def stored_body(zone: Table, raw_uri: str) -> bytes | None:
-    """The bytes at one path of the ``object_store``. Only its day's folders are opened."""
-    writes = zone.read(dt=uri_day(F.lit(raw_uri))).where(F.col("raw_uri") == raw_uri)
+def stored_body(ledger: Ledger, raw_uri: str) -> bytes | None:
+    """The bytes at one path of the raw zone."""
+    writes = ledger.read("raw_pages").where(F.col("raw_uri") == raw_uri)
     found = raw_zone.raw_objects(writes).first()
     return bytes(found.body) if found else None
 
@@ -50,54 +43,78 @@ def import_raw_files(
 def land_raw_and_upsert_manifest(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Keep a zone with exactly one object per path, and bring the manifest up to date with it.
+    """Take the exported pages into the store's raw zone, and bring the manifest up to date with it.
 
-    Only objects that the zone lacks or holds in an older form are written. Returns the manifest
-    with what happened to each row (``action``).
+    Only objects that the zone lacks or holds in an older form are written, and only those that the
+    manifest does not describe are hashed. Returns the manifest with each row's ``action``.
     """
     ledger = Ledger(spark, data_dir, store_dir)
-    writes, jobs = ledger.read("raw_pages"), ledger.read("page_jobs")
+    zone, manifest = ledger.table("raw_pages"), ledger.table("raw_manifest")
+    if _rests_on_export(zone):
+        _make_own(zone, ledger.read("raw_pages"))
+    elif zone.base:
+        exported = ledger.retained(zone.read(version=0))
+        zone.write(zone.gathered(_objects_unknown_to(zone.read(), exported)))
+
+    listed, jobs = manifest.read(), ledger.read("page_jobs")
+    unlisted = _objects_unknown_to(listed, ledger.read("raw_pages"))
+    entries = raw_zone.manifest_entries(raw_zone.with_fingerprint(unlisted), jobs)
+    upserted = raw_zone.patch_record_counts(raw_zone.upsert_manifest(listed, entries), jobs)
+    report = ledger.publish("manifest_upserts", upserted)
+    manifest.upsert(report.select(*listed.columns).subtract(listed))
+    return report
 
-    zone = object_store(ledger)
-    changed = raw_zone.newer_objects(writes, than=zone.read())
-    zone.write(zone.gathered(raw_zone.with_fingerprint(changed)))
 
-    manifest = ledger.table("raw_manifest")
-    entries = raw_zone.manifest_entries(zone.read(), jobs)
-    upserted = raw_zone.upsert_manifest(manifest.read(), entries)
-    report = ledger.publish("manifest_upserts", raw_zone.patch_record_counts(upserted, jobs))
-    manifest.replace(report)
-    return report
+def _rests_on_export(zone: Table) -> bool:
+    return bool(zone.base) and not any(commit.replaces for commit in zone.commits())
+
+
+def _make_own(zone: Table, writes: DataFrame) -> None:
+    """Lay the objects out by source and day. From then on, the export is only an inbox."""
+    zone.write(zone.gathered(raw_zone.raw_objects(writes)), replace=True)
+
+
+def _objects_unknown_to(index: DataFrame, writes: DataFrame) -> DataFrame:
+    newer = raw_zone.newer_objects(writes.select("raw_uri", "written_at"), than=index)
+    return raw_zone.objects_at(writes, newer)
 
 
 def load_raw_zone(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, now: datetime = DEFAULT_NOW
 ) -> DataFrame:
-    """Append the records of every object that the landing table lacks, and return them.
+    """Append the records of every object that its source's landing table lacks.
 
-    Objects that cannot be loaded go to ``load_quarantine`` with the reason.
+    Objects that cannot be loaded go to ``load_quarantine`` with the reason. Returns the rows that
+    the incident system's table has gained.
     """
     ledger = Ledger(spark, data_dir, store_dir)
-    writes, landing = ledger.read("raw_pages"), ledger.table("landing_rows")
-    loaded = landing.read().select(F.col("_raw_uri").alias("raw_uri")).distinct()
-    unloaded = join_summary(writes, loaded, ["raw_uri"], "left_anti")
-    with parsed_once(HELPDESK, raw_zone.objects_at(writes, unloaded)) as parsed:
-        quarantine(ledger, "load_quarantine").replace(parsed.where(~is_loadable()))
-        return landing.append(landing_records(parsed, F.lit(now)))
-
-
-def replay_raw_zone(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Rebuild the landed records from stored bytes alone, under a corrected mapping.
+    writes = ledger.read("raw_pages")
+    loaded = stack(*(rows.selectExpr("_raw_uri AS raw_uri") for _, rows in ledger.landed()))
+    unloaded = join_summary(writes, loaded.distinct(), ["raw_uri"], "left_anti")
+    with parsed_once(raw_zone.objects_at(writes, unloaded)) as parsed:
+        quarantine(ledger, "load_quarantine").replace(findings_of(parsed).where(~is_loadable()))
+        appended = {
+            spec: ledger.landing(spec).append(landing_records(bodies, F.lit(now)))
+            for spec, bodies in parsed.items()
+        }
+    return appended[HELPDESK]
+
+
+def replay_raw_zone(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, source: str = HELPDESK.name
+) -> DataFrame:
+    """Rebuild a source's landed records from stored bytes alone, under a corrected mapping.
 
     The landing table holds three ids as doubles, which drop digits above 2**53. The bytes never
-    lost them, so the replay keeps these ids exact; it also adds each record's key.
+    lost them, so the replay keeps these ids exact, or null if they are no integer; it also adds
+    each record's key.
 
     The whole zone is too large to cache for two writes. One write therefore fills two folders of
     the new table: ``records``, and ``quarantine`` for the objects that cannot be loaded.
     """
-    ledger = Ledger(spark, data_dir, store_dir)
-    spec = HELPDESK.exact()
-    parsed = parse_bodies(spec, raw_zone.raw_objects(ledger.read("raw_pages")))
+    ledger, spec = Ledger(spark, data_dir, store_dir), source_named(source)
+    objects = raw_zone.raw_objects(ledger.read("raw_pages").where(follows(spec)))
+    parsed = with_exact_ids(spec, parse_bodies(spec, objects))
     rejected = F.when(~is_loadable(), F.struct("verdict", "body"))
     rows = (
         parsed.where(F.col("verdict") != "empty")
@@ -137,19 +154,22 @@ def repair_unloaded_pages(
     rows afterwards. What is still unloaded is published as ``unloaded_after_repair``.
     """
     ledger = Ledger(spark, data_dir, store_dir)
-    job_table, landing = ledger.table("page_jobs"), ledger.table("landing_rows")
+    job_table = ledger.table("page_jobs")
     tag = job_table.next_tag("repair")
-    jobs = job_table.read()
 
     # The gaps are stored first, so that a restart completes exactly the pages that it has loaded.
-    found_gaps = jobs.where(is_unloaded(now, grace))
+    found_gaps = job_table.read().where(is_unloaded(now, grace))
     gaps = ledger.output("pages_under_repair", schemas.PAGE_JOBS).replace(found_gaps, tag)
     repairs = _load_gaps(ledger, gaps, tag, now)
 
-    stored = job_table.replace(overlay(jobs, repairs, job_table.key), tag)
-    ledger.publish("unloaded_after_repair", stored.where(is_unloaded(now, grace)))
+    manifest, repaired = ledger.table("raw_manifest"), repairs.where("outcome = 'repaired'")
+    uncounted = manifest.read().join(repaired, "raw_uri", "left_semi")
+    manifest.upsert(raw_zone.patch_record_counts(uncounted, repaired), tag)
+    store_jobs(ledger, repairs, tag)
+    ledger.publish("unloaded_after_repair", job_table.read().where(is_unloaded(now, grace)))
 
-    landed = by_page(landing.read()).join(repairs, PAGE, "left_semi").groupBy(*PAGE).count()
+    pages = stack(*(by_page(rows).select(*PAGE) for _, rows in ledger.landed()))
+    landed = pages.join(repairs, PAGE, "left_semi").groupBy(*PAGE).count()
     return repairs.join(landed, PAGE, "left").select(
         "job_id",
         "outcome",
@@ -162,20 +182,16 @@ def repair_unloaded_pages(
 
 def _load_gaps(ledger: Ledger, gaps: DataFrame, tag: str, now: datetime) -> DataFrame:
     """Append what can be recovered, and return the jobs with their ``outcome``."""
-    answers = raw_zone.answers_at(ledger.read("raw_pages"), gaps)
-    with parsed_once(HELPDESK, answers.select("answer_uri", "raw_uri", "body")) as parsed:
-        findings = parsed.groupBy("answer_uri").agg(
-            F.every(is_loadable()).alias("intact"),
-            F.sum("record_count").cast("int").alias("recovered"),
-        )
-        intact = F.col("intact")
+    bodies = raw_zone.objects_at(ledger.read("raw_pages"), gaps).select("raw_uri", "body")
+    pages = gaps.select("job_id", "source", *PAGE, "raw_uri").join(bodies, "raw_uri")
+    with parsed_once(pages) as parsed:
+        for spec, recovered in parsed.items():
+            ledger.landing(spec).write(landing_records(recovered, F.lit(now)), tag)
+        findings = findings_of(parsed).selectExpr("job_id", "verdict", "record_count AS recovered")
+        intact = is_loadable()
         outcome = F.when(intact, "repaired").when(~intact, "unloadable").otherwise("no_object")
-        examined = gaps.join(findings, F.col("raw_uri") == F.col("answer_uri"), "left")
-        repairs = stage(transitions.complete(examined, intact, F.col("recovered"), now))
-
-        recovered = parsed.join(repairs.where(intact).select("answer_uri", *PAGE), "answer_uri")
-        ledger.table("landing_rows").append(landing_records(recovered, F.lit(now)), tag)
-    return repairs.select(*gaps.columns, outcome.alias("outcome"))
+        examined = gaps.join(findings, "job_id", "left").withColumn("outcome", outcome)
+        return stage(transitions.complete(examined, intact, F.col("recovered"), now))
 
 
 def expire_raw_objects(
@@ -187,18 +203,21 @@ def expire_raw_objects(
 ) -> DataFrame:
     """Reduce the raw zone to the objects within retention; an overwrite restarts an object's age.
 
-    The expired paths are published as ``expired_objects`` before they leave the zone. Returns
-    what went and what stayed per source and day.
+    The expired paths are published as ``expired_objects`` before they leave the zone. Kept objects
+    are copied from the export once and never rewritten. The day folders that hold only expired
+    writes are published as ``retired_raw_folders``; remove those to free their space. Returns what
+    went and what stayed per source and day.
     """
     ledger = Ledger(spark, data_dir, store_dir)
-    zone = ledger.table("raw_pages")
-    writes = zone.read()
+    zone, writes = ledger.table("raw_pages"), ledger.read("raw_pages")
     too_old = raw_zone.is_past_retention(now, retention)
 
-    sized = raw_zone.raw_objects(raw_zone.with_fingerprint(writes).drop("body", "sha256"))
+    sized = stage(raw_zone.raw_objects(raw_zone.with_fingerprint(writes).drop("body", "sha256")))
     expired = ledger.publish("expired_objects", sized.where(too_old))
-    if not zone.commits() or not expired.isEmpty():
-        zone.replace(raw_zone.raw_objects(writes.where(~too_old)))
+    if _rests_on_export(zone):
+        _make_own(zone, writes.where(~too_old))
+    ledger.retire_raw_pages(before=now - retention)
+    ledger.publish("retired_raw_folders", _folders_before(zone, utc_day(F.lit(now - retention))))
 
     def counted(objects: DataFrame, fate: str) -> DataFrame:
         return objects.select(
@@ -210,3 +229,9 @@ def expire_raw_objects(
 
     kept = sized.where(~too_old)
     return tally(["source", "written_day"], counted(expired, "expired"), counted(kept, "kept"))
+
+
+def _folders_before(zone: Table, day: Column) -> DataFrame:
+    paths = zone.spark.read.format("binaryFile").load(zone.path, recursiveFileLookup=True)
+    folder, its_day = (F.regexp_extract("path", "(.*/written_day=([^/]*))/", n) for n in (1, 2))
+    return paths.where(its_day.try_cast("date") < day).select(folder.alias("folder")).distinct()

@@ -5,15 +5,21 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pageledger.functions.identity import derived_id
 from pageledger.functions.states import is_stalled_worker, is_stuck
 from pageledger.operators import dead_letters, kill_switch, queue, transitions
-from pageledger.operators.keyed import overlay, stack, tally
+from pageledger.operators.keyed import stack, tally
 from pageledger.policy import DEFAULT_NOW, MAX_ATTEMPTS, WORKERS_PER_SOURCE
 from pageledger.scratch import spread, stage
 from pageledger.sources.helpdesk import HELPDESK
 from pageledger.storage.ledger import Ledger
-from pageledger.workflows.submit import store_planned_pages
+from pageledger.workflows.control import (
+    SCREENED_PAGES,
+    held_pages,
+    known_workers,
+    pruned_workers,
+    store_jobs,
+)
+from pageledger.workflows.submit import in_bulk_requests, submit_pages
 
 
 def claim_pending_pages(
@@ -26,14 +32,15 @@ def claim_pending_pages(
 ) -> DataFrame:
     """Decide which pending pages get a worker in the next minute, and why the others do not.
 
-    With ``apply``, the claims are stored.
+    Pages that ``hold_poisoned_pages`` has held get none. With ``apply``, the claims are stored.
     """
     ledger = Ledger(spark, data_dir, store_dir)
-    job_table = ledger.table("page_jobs")
-    decided = transitions.claim_within_rate(job_table.read(), ledger.registry(), now, workers)
+    decided = transitions.claim_within_rate(
+        ledger.read("page_jobs"), ledger.registry(), held_pages(ledger), now, workers
+    )
     claimed = F.col("action") == "claimed"
     if apply:
-        job_table.upsert(decided.where(claimed))
+        store_jobs(ledger, decided)
     return decided.select(
         "job_id",
         "action",
@@ -75,13 +82,12 @@ def recovery_sweep(
 
     There are two safety nets. Heartbeats free the queue entries of stalled workers, and leases
     free or bury the jobs themselves. A job that the first net has already put back in the queue
-    gets no second entry from the other. Totals are published as ``sweep_summary``, and the workers
-    that are left as ``remaining_workers``.
+    gets no second entry from the other. Only changed rows are written. Totals are published as
+    ``sweep_summary``, and the workers that are left as ``remaining_workers``.
     """
     ledger = Ledger(spark, data_dir, store_dir)
-    job_table, queue_table = ledger.table("page_jobs"), ledger.table("queue_entries")
-    jobs, entries = job_table.read(), queue_table.read()
-    workers = stage(queue.last_heartbeats(ledger.read("worker_heartbeats")))
+    jobs, entries = ledger.read("page_jobs"), ledger.read("queue_entries")
+    workers = stage(known_workers(ledger))
 
     action = F.col("action")
     retried = queue.free_stalled_entries(entries, workers, now).where(action == "retried")
@@ -94,9 +100,10 @@ def recovery_sweep(
 
     # The queue goes first: if the sweep stops after it, the next one finds the same expired leases
     # and sees that they are queued.
-    queue_table.replace(overlay(entries, stack(retried, reissued), queue_table.key))
-    pruned = _prune_workers(ledger, workers, now)
-    swept = job_table.replace(overlay(jobs, expired, job_table.key))
+    ledger.table("queue_entries").write(stack(retried, reissued))
+    ledger.publish("remaining_workers", workers.where(~is_stalled_worker(now)))
+    pruned = pruned_workers(ledger).append(workers.where(is_stalled_worker(now)))
+    store_jobs(ledger, expired)
 
     summary = tally(
         [],
@@ -110,7 +117,7 @@ def recovery_sweep(
     )
     ledger.publish("sweep_summary", summary)
 
-    return swept.join(expired.select("job_id", "action"), "job_id", "left").select(
+    return stack(expired, jobs.where(~is_stuck(now))).select(
         "job_id",
         F.coalesce(action, F.lit("none")).alias("action"),
         "status",
@@ -121,13 +128,6 @@ def recovery_sweep(
     )
 
 
-def _prune_workers(ledger: Ledger, workers: DataFrame, now: datetime) -> DataFrame:
-    """Publish the workers that are not stalled, and return those that are pruned only now."""
-    ledger.publish("remaining_workers", workers.where(~is_stalled_worker(now)))
-    pruned = ledger.output("pruned_workers", workers.schema)
-    return pruned.append(workers.where(is_stalled_worker(now)).subtract(pruned.read()))
-
-
 def pause_and_drain_sources(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
@@ -189,7 +189,7 @@ def close_finished_requests(
     ledger = Ledger(spark, data_dir, store_dir)
     requests = ledger.table("fetch_requests")
     progress = transitions.close_requests(requests.read(), ledger.read("page_jobs"))
-    requests.replace(progress)
+    requests.upsert(progress.where("closed_now"))
     return progress.select(
         "request_id", "total_pages", "done_pages", "dead_pages", "open_pages", "status", "closed_at"
     )
@@ -200,13 +200,13 @@ def hold_poisoned_pages(
 ) -> DataFrame:
     """Find the open pages with a key that has only ever failed, before they waste calls.
 
-    All open pages are published as ``screened_pages``, divided into held and runnable ones.
-    Returns the held ones.
+    All open pages are published as ``screened_pages``, divided into held and runnable ones. No
+    worker takes a held page until a later screening lets it go. Returns the held ones.
     """
     ledger = Ledger(spark, data_dir, store_dir)
     screened = dead_letters.screen_open_pages(HELPDESK, spread(ledger.read("page_jobs"), "job_id"))
     lane = F.when(F.array_size("suspect_keys") > 0, "held").otherwise("runnable")
-    stored = ledger.publish("screened_pages", screened.withColumn("lane", lane), split_by=["lane"])
+    stored = ledger.publish(SCREENED_PAGES, screened.withColumn("lane", lane), split_by=["lane"])
     return stored.where(F.col("lane") == "held").select(
         "job_id", "request_id", "suspect_keys", "clean_keys"
     )
@@ -221,12 +221,12 @@ def redrive_dead_pages(
 ) -> DataFrame:
     """Plan fresh pages for the keys of dead pages that are still not collected.
 
-    With ``apply``, they are stored as pending jobs, in one request per source and list.
+    With ``apply``, they are stored and queued as new requests.
     """
     ledger = Ledger(spark, data_dir, store_dir)
     pages = dead_letters.redrive_pages(HELPDESK, spread(ledger.read("page_jobs"), "job_id"))
     if apply:
         tag = f"redrive{int(now.timestamp())}"
-        request_id = derived_id(F.lit(tag), "source", "key_field")
-        store_planned_pages(ledger, pages.withColumn("request_id", request_id), tag, now)
+        indexed = pages.withColumnRenamed("page_no", "page_index")
+        submit_pages(ledger, in_bulk_requests(indexed, tag), tag, now)
     return pages

@@ -156,7 +156,9 @@ def thread_histories(spark: SparkSession, data_dir: str, store_dir: str | None =
     )
     histories = (
         ledger.read("incident_threads")
-        .groupBy(F.col("incident_id").alias("id"))
+        .withColumnRenamed("incident_id", "id")
+        .join(ledger.read("incidents"), "id", "left_semi")
+        .groupBy("id")
         .agg(
             F.sort_array(F.collect_list(entry)).alias("entries"),
             F.count_if("system_thread").alias("system_threads"),

@@ -17,7 +17,3 @@ LEASE = timedelta(seconds=300)
 HEARTBEAT_TIMEOUT = timedelta(seconds=60)
 LOAD_GRACE = timedelta(minutes=15)
 RAW_RETENTION = timedelta(days=90)
-
-# An answer with more records than this continues in further raw objects, so that no task has to
-# hold an arbitrarily large body.
-RECORDS_PER_OBJECT = 10_000

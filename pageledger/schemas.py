@@ -65,6 +65,9 @@ PAGE_JOBS = struct_of(
     updated_at=INSTANT,
 )
 
+# Jobs on their way to being stored, with the types of the events that they have gone through.
+CHANGED_JOBS = extended(PAGE_JOBS, events=T.ArrayType(TEXT))
+
 RAW_PAGES = struct_of(
     raw_uri=TEXT,
     source=TEXT,

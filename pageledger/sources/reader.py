@@ -1,7 +1,8 @@
 """Reading a source on demand, by name and key list, without keeping any evidence."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,35 +16,55 @@ from pageledger.sources.registry import source_named
 from pageledger.storage.ledger import Ledger
 
 
-def read_source(
-    ledger: Ledger, *, source: str, page_no: int | None = None, **key_lists: Sequence
-) -> DataFrame:
-    """Plan, fetch and parse one request::
+@dataclass(frozen=True)
+class SourceReader:
+    """Plans, fetches and parses one request that is given as options, like ``spark.read``::
 
-        read_source(ledger, source="helpdesk", incident_ids=["TK1", "TK2"])
+        SourceReader(ledger).option("source", "helpdesk").option("order_ids", '["O1"]').load()
 
-    Returns the source's landing fields with ``page_no`` and ``record_key``. With the option
-    ``page_no``, only that page is looked up.
+    The options are ``source``, the source's key lists as lists or JSON arrays, and optionally
+    ``page_no`` to look up that page alone.
     """
-    spec = source_named(source)
-    spec.check_key_lists(key_lists)
-
-    request = ledger.spark.range(1, numPartitions=1).withColumns(
-        {
-            "source": F.lit(source),
-            "request_id": F.lit("on-demand"),
-            "query_spec": F.lit(json.dumps({name: list(keys) for name, keys in key_lists.items()})),
-            "created_at": F.lit(DEFAULT_NOW),
-        }
-    )
-    pages = plan_pages(validate_requests(spec, request))
-    if page_no is not None:
-        pages = pages.where(F.col("page_no") == page_no)
-
-    jobs = pending_jobs(pages).withColumn("raw_uri", page_uri())
-    answers = answer_pages(spec, jobs, *ledger.source_tables(spec), DEFAULT_NOW)
-    return landing_records(parse_bodies(spec, answers), F.col("written_at")).select(
-        *spec.landing_names,
-        F.col("_page_no").cast("int").alias("page_no"),
-        record_key(*spec.entity_key).alias("record_key"),
-    )
+
+    ledger: Ledger
+    chosen: Mapping[str, object] = field(default_factory=dict)
+
+    def option(self, name: str, value: object) -> "SourceReader":
+        """This reader with one more option."""
+        return self.options(**{name: value})
+
+    def options(self, **options: object) -> "SourceReader":
+        """This reader with more options."""
+        return SourceReader(self.ledger, {**self.chosen, **options})
+
+    def load(self) -> DataFrame:
+        """The source's landing fields with ``page_no`` and ``record_key``."""
+        options = dict(self.chosen)
+        spec, page_no = source_named(options.pop("source", None)), options.pop("page_no", None)
+        key_lists = {name: _as_keys(value) for name, value in options.items()}
+        spec.check_key_lists(key_lists)
+
+        request = self.ledger.spark.range(1, numPartitions=1).withColumns(
+            {
+                "source": F.lit(spec.name),
+                "request_id": F.lit("on-demand"),
+                "query_spec": F.lit(json.dumps(key_lists)),
+                "created_at": F.lit(DEFAULT_NOW),
+            }
+        )
+        pages = plan_pages(validate_requests(request))
+        if page_no is not None:
+            pages = pages.where(F.col("page_no") == int(page_no))
+
+        jobs = pending_jobs(pages).withColumn("raw_uri", page_uri())
+        answers = answer_pages(spec, jobs, *self.ledger.source_tables(spec), DEFAULT_NOW)
+        return landing_records(parse_bodies(spec, answers), F.col("written_at")).select(
+            *spec.landing_names,
+            F.col("_page_no").cast("int").alias("page_no"),
+            record_key(*spec.entity_key).alias("record_key"),
+        )
+
+
+def _as_keys(value: Sequence) -> Sequence:
+    is_json_array = isinstance(value, str) and value.lstrip().startswith("[")
+    return json.loads(value) if is_json_array else value

@@ -1,4 +1,13 @@
-"""The source definitions, by name. A new source needs one definition and one entry here."""
+"""The source definitions, by name. A new source needs one definition and one entry here.
+
+Every shared job treats a row by the definition that its ``source`` names. A source without one of
+its own is a line to the incident system.
+"""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from pageledger.sources.helpdesk import HELPDESK
 from pageledger.sources.spec import SourceSpec
@@ -6,9 +15,32 @@ from pageledger.sources.storefront import STOREFRONT
 
 SOURCES = {spec.name: spec for spec in (HELPDESK, STOREFRONT)}
 
+_OTHERS = [spec for spec in SOURCES.values() if spec is not HELPDESK]
+
 
 def source_named(name: str) -> SourceSpec:
     """The definition registered under ``name``."""
     if name not in SOURCES:
         raise ValueError(f"no source is called {name!r}; choose from {', '.join(sorted(SOURCES))}")
     return SOURCES[name]
+
+
+def follows(spec: SourceSpec) -> Column:
+    """A row's source has this definition."""
+    if spec is not HELPDESK:
+        return F.col("source") == spec.name
+    return ~F.col("source").isin([other.name for other in _OTHERS]) | F.col("source").isNull()
+
+
+def by_source(value: Callable[[SourceSpec], Column]) -> Column:
+    """For each row, ``value`` of its source's definition."""
+    chosen = value(HELPDESK)
+    for spec in _OTHERS:
+        chosen = F.when(follows(spec), value(spec)).otherwise(chosen)
+    return chosen
+
+
+def split_by_source(rows: DataFrame) -> list[tuple[SourceSpec, DataFrame]]:
+    """The rows of the incident system, and then those of each other definition that has any."""
+    parts = ((spec, rows.where(follows(spec))) for spec in (HELPDESK, *_OTHERS))
+    return [(spec, part) for spec, part in parts if spec is HELPDESK or not part.isEmpty()]

@@ -2,7 +2,8 @@
 
 from collections import Counter
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql.types import DataType, StructType
 
@@ -61,6 +62,7 @@ class SourceSpec:
         version: The landing column that says which of two records is the newer.
         child_order: The landing columns by which a parent's records are exported, nulls last.
         batch_cap: The most keys that one call may hold.
+        lease: How long a worker may hold a page before a sweep takes it back.
     """
 
     name: str
@@ -72,6 +74,7 @@ class SourceSpec:
     version: str
     child_order: tuple[str, ...]
     batch_cap: int = policy.MAX_KEYS_PER_CALL
+    lease: timedelta = policy.LEASE
 
     def __post_init__(self) -> None:
         uses = Counter([*(field.landing_name for field in self.fields), *STAMP])
@@ -139,11 +142,3 @@ class SourceSpec:
             raise ValueError("keys must be given as a list")
         if not any(lists.values()):
             raise ValueError(f"{self.name} can only be read by key: give {choices}")
-
-    def exact(self) -> "SourceSpec":
-        """This source with every field landed in its exported type, so that nothing is rounded."""
-
-        def unrounded(side: Side) -> Side:
-            return replace(side, fields=tuple(replace(f, landed_as=None) for f in side.fields))
-
-        return replace(self, parent=unrounded(self.parent), child=unrounded(self.child))

@@ -1,6 +1,7 @@
 """The service's tables by name: a read-only export with the jobs' own writes on top."""
 
 from collections.abc import Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,11 +44,14 @@ _OWN_STATE = {
     "page_jobs",
     "queue_entries",
     "worker_heartbeats",
+    "job_events",
     "raw_pages",
     "raw_manifest",
     "landing_rows",
 }
 
+_HORIZON_FORMAT = "%Y%m%dT%H%M%S.%fZ"
+
 
 def landing_folders() -> dict[str, Column]:
     """Landing tables are divided by ingestion day."""
@@ -84,27 +88,46 @@ class Ledger:
         if start_empty and not files.names_in(spark, self.store_dir):
             files.touch(spark, marker)
         self._started_empty = files.exists(spark, marker)
+        self._tables: dict[str, Table] = {}
 
     def export_path(self, name: str) -> str:
         """Where the export of a table lies."""
         return f"{self.data_dir}/{name}.parquet"
 
     def table(self, name: str) -> Table:
-        """One of the service's tables, for reading and writing."""
-        base = self.export_path(name)
-        if name in _OWN_STATE and (self._started_empty or not files.exists(self.spark, base)):
-            base = None
-        if name == "landing_rows":
-            return self._landing(HELPDESK, base)
-        if name == "raw_pages":
-            layout = {"folders": {"source_name": F.col("source")}, "file_format": PARQUET_BODIES}
-        else:
-            layout = {"key": _KEYS.get(name, ())}
-        return self.output(name, SCHEMAS[name], base=base, **layout)
+        """One of the service's tables. It refuses writes that rest on an outdated read."""
+        if name not in self._tables:
+            self._tables[name] = self._open(name)
+        return self._tables[name]
+
+    def forget_reads(self) -> None:
+        """Begin a new piece of work, which will read anew all that it changes."""
+        for table in self._tables.values():
+            table.known_versions.clear()
+
+    def uses_export(self, name: str) -> bool:
+        """Whether exported rows of a table count."""
+        return not (self._started_empty and name in _OWN_STATE)
 
     def read(self, name: str) -> DataFrame:
         """The present rows of one of the service's tables."""
-        return self.table(name).read()
+        rows = self.table(name).read()
+        return self.retained(rows) if name == "raw_pages" else rows
+
+    def retained(self, writes: DataFrame) -> DataFrame:
+        """The raw writes that have not been retired."""
+        horizons = files.names_in(self.spark, f"{self.store_dir}/raw_pages/_retired_before")
+        if not horizons:
+            return writes
+        horizon = datetime.strptime(horizons[-1], _HORIZON_FORMAT).replace(tzinfo=UTC)
+        return writes.where(F.col("written_at") >= horizon)
+
+    def retire_raw_pages(self, before: datetime) -> None:
+        """Take all earlier writes out of the raw zone, without touching a file of it."""
+        name = before.astimezone(UTC).strftime(_HORIZON_FORMAT)
+        marker = f"{self.store_dir}/raw_pages/_retired_before/{name}"
+        if not files.exists(self.spark, marker):
+            files.touch(self.spark, marker)
 
     def read_verified(self, name: str) -> DataFrame:
         """Like ``read``, but refuse an export whose columns or types are not the declared ones."""
@@ -131,6 +154,12 @@ class Ledger:
         """A source's append-only landing table."""
         return self.table("landing_rows") if spec is HELPDESK else self._landing(spec, None)
 
+    def landed(self) -> list[tuple[SourceSpec, DataFrame]]:
+        """The landed rows of the incident system, and of each other source that has any."""
+        others = (spec for spec in SOURCES.values() if spec is not HELPDESK)
+        in_use = [HELPDESK, *(spec for spec in others if self.landing(spec).commits())]
+        return [(spec, self.landing(spec).read()) for spec in in_use]
+
     def output(self, name: str, schema: StructType, **layout) -> Table:
         """A table in the store; ``layout`` is passed on to ``Table``."""
         return Table(self.spark, f"{self.store_dir}/{name}", schema, **layout)
@@ -155,6 +184,19 @@ class Ledger:
             raise FileNotFoundError(f"{name} has not been published in {self.store_dir}")
         return commits[-1].path
 
+    def _open(self, name: str) -> Table:
+        base = self.export_path(name)
+        if name in _OWN_STATE and not (self.uses_export(name) and files.exists(self.spark, base)):
+            base = None
+        if name == "landing_rows":
+            return self._landing(HELPDESK, base)
+        if name == "raw_pages":
+            folders = {"source_name": F.col("source"), "written_day": utc_day("written_at")}
+            layout = {"folders": folders, "file_format": PARQUET_BODIES}
+        else:
+            layout = {"key": _KEYS.get(name, ())}
+        return self.output(name, SCHEMAS[name], base=base, **layout)
+
     def _landing(self, spec: SourceSpec, base: str | None) -> Table:
         return self.output(
             spec.landing_table, spec.landing_schema, folders=landing_folders(), base=base

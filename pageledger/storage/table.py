@@ -6,7 +6,7 @@ Spark writes each commit to a new folder, which counts once an empty marker file
     page_jobs/_commits/00000003-append-pass1.claimed-5f2c9a1b
 
 So a stopped write leaves the previous table readable, nothing is overwritten while it is being
-read, and nothing is ever deleted. A table takes one writer at a time.
+read, and no data is ever deleted. Of two jobs whose writes conflict, the later one fails.
 """
 
 import re
@@ -45,6 +45,13 @@ JSON_LINES = FileFormat(
 )
 
 
+class WriteConflict(RuntimeError):
+    """A write was refused, and the table is as the other job left it."""
+
+    def __init__(self, path: str) -> None:
+        super().__init__(f"another job wrote to {path} meanwhile; run this one again")
+
+
 @dataclass(frozen=True)
 class Commit:
     """One finished write."""
@@ -61,10 +68,14 @@ class Table:
 
     With a ``key``, an upsert writes only the changed rows, and the table is rewritten in one piece
     every ``compact_after`` upserts to keep reads cheap. ``folders`` names the expressions by which
-    each commit is divided into partition folders.
+    each commit is divided into partition folders. A table that ``skips_empty_writes`` does not
+    grow while its stream is quiet.
 
     A write may carry a ``tag``. Writing a tag again stores nothing and returns what was stored the
     first time, which is what lets a multi-step job be restarted without repeating a step.
+
+    ``known_versions`` are those that existed at the first read, and those written since through
+    this object. A write that would undo any other is refused.
     """
 
     spark: SparkSession
@@ -75,6 +86,8 @@ class Table:
     base: str | None = None
     file_format: FileFormat = PARQUET
     compact_after: int = 32
+    skips_empty_writes: bool = False
+    known_versions: set[int] = field(default_factory=set)
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "schema", self.schema.toNullable())
@@ -109,14 +122,21 @@ class Table:
 
     def written(self, tag: str) -> DataFrame:
         """The rows of the write with this tag."""
-        return self._rows_of([commit for commit in self.commits() if commit.tag == tag])
+        return self.rows_of([commit for commit in self.commits() if commit.tag == tag])
+
+    def rows_of(self, commits: Sequence[Commit | None]) -> DataFrame:
+        """The rows of the given writes, of which skipped ones have none."""
+        return self._scan(list(filter(None, commits)), {}).to(self.schema)
 
     def read(self, version: int | None = None, **in_folder) -> DataFrame:
         """The table as it is, or as it was after its first ``version`` commits.
 
         Keyword arguments give values for ``folders``; no other folder is then opened.
         """
-        whole, appended = self._in_force(self.commits()[:version])
+        commits = self.commits()
+        if 0 not in self.known_versions:
+            self.known_versions.update(range(len(commits) + 1))
+        whole, appended = self._in_force(commits[:version])
         rows = (self._scan([whole], in_folder) if whole else self._base(in_folder)).to(self.schema)
         if not appended:
             return rows
@@ -131,28 +151,30 @@ class Table:
         """Add ``rows`` to a table without a key, and return them as stored."""
         if self.key:
             raise TypeError(f"{self.path} has a key, so rows are upserted into it")
-        return self._rows_of([self.write(rows, tag)])
+        return self.rows_of([self.write(rows, tag)])
 
     def upsert(self, rows: DataFrame, tag: str = "") -> DataFrame:
         """Store ``rows`` in place of any with the same key, and return them as stored."""
         if not self.key:
             raise TypeError(f"{self.path} has no key, so rows are appended to it")
-        return self._rows_of([self.write(rows, tag)])
+        return self.rows_of([self.write(rows, tag)])
 
     def replace(self, rows: DataFrame, tag: str = "") -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        return self._rows_of([self.write(rows, tag, replace=True)])
+        return self.rows_of([self.write(rows, tag, replace=True)])
 
-    def write(self, rows: DataFrame, tag: str = "", *, replace: bool = False) -> Commit:
+    def write(self, rows: DataFrame, tag: str = "", *, replace: bool = False) -> Commit | None:
         """Append, upsert or replace without listing the new files to read them back."""
         if not re.fullmatch(r"[\w.]*", tag):
             raise ValueError(f"a tag may hold only letters, digits, '_' and '.': {tag!r}")
         commits = self.commits()
         if earlier := next((commit for commit in commits if tag and commit.tag == tag), None):
             return earlier
+        if self._would_undo(commits, rows, replace):
+            raise WriteConflict(self.path)
 
         commit = self._commit(rows, len(commits) + 1, replace, tag)
-        if self.key and len(self._in_force([*commits, commit])[1]) >= self.compact_after:
+        if self.key and len(self._in_force(self.commits())[1]) >= self.compact_after:
             self._commit(self.read(), commit.version + 1, True, f"{tag}.compacted")
         return commit
 
@@ -177,7 +199,17 @@ class Table:
                 return commits[place], commits[place + 1 :]
         return None, commits
 
-    def _commit(self, rows: DataFrame, version: int, replaces: bool, tag: str) -> Commit:
+    def _would_undo(self, commits: Sequence[Commit], rows: DataFrame, replace: bool) -> bool:
+        """Whether ``rows`` would displace something that was stored after the table was read."""
+        unknown = (commit for commit in commits if commit.version not in self.known_versions)
+        missed = [commit for commit in unknown if not commit.tag.endswith(".compacted")]
+        if not missed or 0 not in self.known_versions:
+            return False
+        if replace or not self.key:
+            return replace
+        return not rows.join(self.rows_of(missed), list(self.key), "left_semi").isEmpty()
+
+    def _commit(self, rows: DataFrame, version: int, replaces: bool, tag: str) -> Commit | None:
         kind = "replace" if replaces else "append"
         name = f"{version:08d}-{kind}-{tag}-{uuid.uuid4().hex[:8]}"
         commit = self._named(name)
@@ -187,18 +219,24 @@ class Table:
             partitionBy=list(self.folders) or None,
             **self.file_format.write_options,
         )
+        if self.skips_empty_writes and self.rows_of([commit]).isEmpty():
+            files.take_back(self.spark, commit.path)
+            return None
         if len(self.commits()) >= version:
-            raise RuntimeError(f"another job wrote to {self.path} meanwhile; run this one again")
-        files.touch(self.spark, f"{self.path}/_commits/{name}")
+            raise WriteConflict(self.path)
+        # Of two writers that get this far together, at least the slower sees the other's marker.
+        marker = f"{self.path}/_commits/{name}"
+        files.touch(self.spark, marker)
+        if sum(other.version == version for other in self.commits()) > 1:
+            files.take_back(self.spark, marker)
+            raise WriteConflict(self.path)
+        self.known_versions.add(version)
         return commit
 
     def _named(self, name: str) -> Commit:
         version, kind, tag, _ = name.split("-")
         return Commit(f"{self.path}/commit={name}", int(version), kind == "replace", tag)
 
-    def _rows_of(self, commits: Sequence[Commit]) -> DataFrame:
-        return self._scan(commits, {}).to(self.schema)
-
     def _scan(self, commits: Sequence[Commit], in_folder: Mapping) -> DataFrame:
         rows = self.spark.read.load(
             [commit.path for commit in commits],

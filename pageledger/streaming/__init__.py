@@ -1,7 +1,7 @@
 """Structured Streaming jobs. They are called like the batch jobs in ``plans``.
 
-Each follows the Parquet files that arrive in a table's folder and keeps its position and state in
-``store_dir``. Evidence may be days late and must still count, so there is no watermark unless the
-``Pace`` asks for one. State is made of minima, maxima and sets, which neither order nor repetition
-can affect.
+Each follows the files that arrive in a table's export and those that jobs append to it, and keeps
+its position and state in ``store_dir``. Evidence may be days late and must still count, so there is
+no watermark. State is made of minima, maxima and sets, which neither order nor repetition can
+affect.
 """

@@ -2,8 +2,10 @@
 
 An alert says that something did *not* happen in time. The event that disproves it may arrive
 late, so alerts are derived from state that can still change, and a late event withdraws them.
+Dead workers send no events at all, so deadlines are also checked by the clock.
 """
 
+from collections.abc import Callable
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,19 +14,31 @@ from pyspark.sql import functions as F
 from pageledger.functions.states import is_event
 from pageledger.functions.times import seconds_between
 from pageledger.operators import deadlines
-from pageledger.operators.keyed import join_summary
+from pageledger.operators.keyed import join_summary, stack
 from pageledger.operators.landing import PAGE
 from pageledger.policy import DEFAULT_NOW, LEASE, LOAD_GRACE, MAX_ATTEMPTS
-from pageledger.schemas import DOUBLE, INSTANT, INT, TEXT, struct_of
+from pageledger.schemas import BIGINT, BOOLEAN, DOUBLE, INSTANT, INT, TEXT, extended, struct_of
 from pageledger.storage.ledger import Ledger
 from pageledger.storage.table import Table
 from pageledger.streaming.runner import CATCH_UP, Pace, Stream
 
+_ALERT = struct_of(withdrawn=BOOLEAN, event_id=BIGINT, job_id=TEXT)
+_ALERTS = {
+    "silent_gaps": extended(
+        _ALERT, request_id=TEXT, page_no=INT, raw_written_at=INSTANT, due_at=INSTANT
+    ),
+    "lease_expiries": extended(_ALERT, attempt=INT, expired_at=INSTANT, action=TEXT),
+}
 _NOTICE = struct_of(
     request_id=TEXT, total_pages=INT, completed_at=INSTANT, turnaround_seconds=DOUBLE
 )
 
 
+def standing_alerts(ledger: Ledger, name: str) -> DataFrame:
+    """The stored ``silent_gaps`` or ``lease_expiries`` that have not been withdrawn."""
+    return _alert_table(ledger, name).read().where("NOT withdrawn").drop("withdrawn")
+
+
 def stream_silent_gaps(
     spark: SparkSession,
     data_dir: str,
@@ -35,11 +49,12 @@ def stream_silent_gaps(
 ) -> DataFrame:
     """Alert on each raw write that no load follows within ``grace``, as ``silent_gaps``."""
     stream = Stream(Ledger(spark, data_dir, store_dir), "silent_gaps", pace)
-    slotted = stream.closing(deadlines.in_slots(stream.read("job_events"), grace), "slot")
-    return stream.publish(
-        deadlines.unanswered_writes(slotted, grace),
-        deadlines.SLOT,
-        lambda slots: deadlines.overdue_writes(slots, pace.clock(now)),
+    return _watch(
+        stream,
+        deadlines.write_slots(stream.read_on_the_clock("job_events"), grace),
+        lambda slots, moment: deadlines.overdue_writes(slots, moment, grace),
+        grace,
+        now,
     )
 
 
@@ -54,14 +69,52 @@ def stream_lease_expiry(
 ) -> DataFrame:
     """Order a requeue or a dead letter for each lease that runs out, as ``lease_expiries``."""
     stream = Stream(Ledger(spark, data_dir, store_dir), "lease_expiries", pace)
-    slotted = stream.closing(deadlines.in_slots(stream.read("job_events"), lease), "slot")
-    return stream.publish(
-        deadlines.lease_slots(slotted),
-        deadlines.SLOT,
-        lambda slots: deadlines.expired_leases(slots, pace.clock(now), lease, max_attempts),
+    return _watch(
+        stream,
+        deadlines.lease_slots(stream.read_on_the_clock("job_events"), lease),
+        lambda slots, moment: deadlines.expired_leases(slots, moment, lease, max_attempts),
+        lease,
+        now,
     )
 
 
+def _alert_table(ledger: Ledger, name: str) -> Table:
+    return ledger.output(name, _ALERTS[name], key=["event_id"], skips_empty_writes=True)
+
+
+def _watch(
+    stream: Stream,
+    slots: DataFrame,
+    overdue: Callable[[DataFrame, datetime], DataFrame],
+    deadline: timedelta,
+    now: datetime,
+) -> DataFrame:
+    """Keep the stream's alerts equal to what is ``overdue``, writing only those that change.
+
+    The first batch of a run reviews all jobs. Later ones review only the jobs with new events, and
+    those with a deadline that may have passed since.
+    """
+    reviewed_at = None
+
+    def review(state: Table, changed: DataFrame) -> None:
+        nonlocal reviewed_at
+        moment = stream.pace.clock(now)
+        known, standing = state.read(), standing_alerts(stream.ledger, stream.name)
+        if reviewed_at:
+            ripe = known.where(F.col("slot").between(reviewed_at - 2 * deadline, moment - deadline))
+            jobs = stack(changed, ripe).select("job_id").distinct()
+            known = join_summary(known, jobs, ["job_id"], "left_semi")
+            standing = join_summary(standing, jobs, ["job_id"], "left_semi")
+        due = overdue(known, moment)
+        raised = due.join(standing, due.columns, "anti").withColumn("withdrawn", F.lit(False))
+        withdrawn = standing.join(due, "event_id", "anti").withColumn("withdrawn", F.lit(True))
+        _alert_table(stream.ledger, stream.name).write(stack(raised, withdrawn))
+        reviewed_at = moment
+
+    stream.mirror(slots, deadlines.SLOT_PART, review)
+    return standing_alerts(stream.ledger, stream.name)
+
+
 def stream_request_completion(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:

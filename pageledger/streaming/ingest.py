@@ -5,7 +5,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pageledger.functions.times import HOUR, slot_start
 from pageledger.operators.bodies import is_loadable, landing_records
 from pageledger.operators.current import improvements
 from pageledger.operators.landing import PAGE
@@ -14,9 +13,12 @@ from pageledger.operators.raw_zone import with_fingerprint
 from pageledger.policy import DEFAULT_NOW
 from pageledger.schemas import INSTANT, INT, TEXT, extended, struct_of
 from pageledger.sources.helpdesk import HELPDESK
+from pageledger.sources.registry import by_source
+from pageledger.sources.spec import SourceSpec
 from pageledger.storage.ledger import Ledger, landing_folders
+from pageledger.storage.table import Table
 from pageledger.streaming.runner import CATCH_UP, Pace, Stream
-from pageledger.workflows.collect import collect_submissions, parsed_once, quarantine
+from pageledger.workflows.collect import collect_submissions, findings_of, parsed_once, quarantine
 
 
 def stream_collect_submissions(
@@ -34,37 +36,42 @@ def stream_collect_submissions(
         lambda batch, tag: collect_submissions(ledger, batch, tag, pace.clock(now)),
     )
     return ledger.read("page_jobs").select(
-        *PAGE, payload_size(HELPDESK).alias("key_count"), "status", "record_count"
+        *PAGE, by_source(payload_size).alias("key_count"), "status", "record_count"
     )
 
 
 def stream_raw_to_landing(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Append the records of each raw write exactly once, and return all that have been appended.
+    """Append the records of each raw write exactly once, to a table of its source.
 
     A body that cannot be loaded goes to ``stream_quarantine`` and does not hold up the others.
+    Returns all that the incident system's table holds.
     """
     ledger = Ledger(spark, data_dir, store_dir)
     stream = Stream(ledger, "raw_to_landing", pace)
-    schema = extended(HELPDESK.landing_schema, record_no=INT)
-    landing = ledger.output(f"{HELPDESK.landing_table}_streamed", schema, folders=landing_folders())
     rejected = quarantine(ledger, "stream_quarantine")
     handled = ledger.output("streamed_writes", struct_of(raw_uri=TEXT, written_at=INSTANT))
     identity = handled.schema.names
 
+    def landing(spec: SourceSpec) -> Table:
+        schema = extended(spec.landing_schema, record_no=INT)
+        return ledger.output(f"{spec.landing_table}_streamed", schema, folders=landing_folders())
+
     def load(writes: DataFrame, tag: str) -> None:
         # A redelivery keeps its time, so the history before the batch's oldest write stays unread.
         oldest = writes.select(F.min("written_at")).scalar()
         recent = handled.read().where(F.col("written_at") >= oldest)
         new = writes.dropDuplicates(identity).join(recent, identity, "left_anti")
-        with parsed_once(HELPDESK, new) as parsed:
-            landing.write(landing.gathered(landing_records(parsed, F.col("written_at"))), tag)
-            rejected.append(parsed.where(~is_loadable()), tag)
-            handled.append(parsed, tag)
+        with parsed_once(new) as parsed:
+            for spec, bodies in parsed.items():
+                table = landing(spec)
+                table.write(table.gathered(landing_records(bodies, F.col("written_at"))), tag)
+            rejected.append(findings_of(parsed).where(~is_loadable()), tag)
+            handled.append(findings_of(parsed), tag)
 
     stream.run(stream.read("raw_pages"), load)
-    return landing.read()
+    return landing(HELPDESK).read()
 
 
 def stream_current_rows(
@@ -88,22 +95,16 @@ def stream_dedupe_pages(
 ) -> DataFrame:
     """Reduce redelivered and redone raw writes to the last one per page, whatever its path.
 
-    Only fingerprints enter the state, kept per page and hour so that no set grows without bound.
+    The state holds one fingerprint for each distinct write, and no bodies.
     """
     stream = Stream(Ledger(spark, data_dir, store_dir), "dedupe_pages", pace)
-    timed = with_fingerprint(stream.read("raw_pages")).withColumn(
-        "hour", slot_start("written_at", HOUR)
-    )
-    writes = F.collect_set(F.struct("written_at", "raw_uri", "byte_size", "sha256"))
-    hourly = (
-        stream.closing(timed.drop("body"), "hour")
-        .groupBy(*PAGE, "hour")
-        .agg(F.array_max(writes).alias("last"), F.size(writes).alias("writes"))
-    )
+    write = [*PAGE, "written_at", "raw_uri"]
+    fingerprints = with_fingerprint(stream.read("raw_pages")).select(*write, "byte_size", "sha256")
+    last = F.max(F.struct("written_at", "raw_uri", "byte_size", "sha256"))
     return (
-        stream.mirror(hourly, [*PAGE, "hour"])
+        stream.mirror(fingerprints.dropDuplicates(write), write)
         .read()
         .groupBy(*PAGE)
-        .agg(F.max("last").alias("last"), F.sum("writes").alias("writes"))
+        .agg(last.alias("last"), F.count("*").alias("writes"))
         .select(*PAGE, "last.raw_uri", "last.written_at", "last.byte_size", "last.sha256", "writes")
     )

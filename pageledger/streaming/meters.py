@@ -7,16 +7,16 @@ from pyspark.sql import functions as F
 
 from pageledger.functions.states import calls_per_minute, is_event, status_after_event
 from pageledger.functions.times import MINUTE, plus, slot_start
-from pageledger.operators.events import of_last_event
+from pageledger.operators.events import id_block, of_last_event
+from pageledger.operators.keyed import tally
 from pageledger.policy import HEARTBEAT_TIMEOUT, WORKERS_PER_SOURCE
+from pageledger.schemas import BIGINT, TEXT, struct_of
 from pageledger.storage.ledger import Ledger
+from pageledger.storage.table import Table
 from pageledger.streaming.runner import CATCH_UP, Pace, Stream
 
 RATE_TOLERANCE_PCT = 20
 
-# Event ids are remembered in blocks of 2**12, which bounds each set and splits a busy minute.
-_ID_BLOCK_BITS = 12
-
 
 def stream_call_rate(
     spark: SparkSession,
@@ -31,10 +31,8 @@ def stream_call_rate(
     minute = ["source", "window_start"]
     claims = stream.read("job_events").where(is_event("claimed"))
     timed = claims.withColumn("window_start", slot_start("event_at", MINUTE))
-    blocks = (
-        stream.closing(timed, "window_start")
-        .groupBy(*minute, F.shiftright("event_id", _ID_BLOCK_BITS).alias("block"))
-        .agg(F.size(F.collect_set("event_id")).alias("calls"))
+    blocks = timed.groupBy(*minute, id_block().alias("block")).agg(
+        F.size(F.collect_set("event_id")).alias("calls")
     )
     counts = stream.mirror(blocks, [*minute, "block"]).read()
     ceilings = ledger.registry().select("source", calls_per_minute(workers).alias("expected"))
@@ -58,7 +56,9 @@ def stream_status_counts(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Publish pages by source and status after each batch, as ``live_status_counts``."""
-    stream = Stream(Ledger(spark, data_dir, store_dir), "live_status_counts", pace)
+    ledger = Ledger(spark, data_dir, store_dir)
+    stream = Stream(ledger, "live_status_counts", pace)
+    counts = ledger.output(stream.name, struct_of(source=TEXT, status=TEXT, pages=BIGINT))
     job_states = (
         stream.read("job_events")
         .withColumn("status", status_after_event())
@@ -67,11 +67,28 @@ def stream_status_counts(
         .agg(of_last_event(F.struct("source", "status")).alias("state"))
         .select("job_id", "state.*")
     )
-    return stream.publish(
-        job_states,
-        ["job_id"],
-        lambda jobs: jobs.groupBy("source", "status").agg(F.count("*").alias("pages")),
-    )
+    stream.mirror(job_states, ["job_id"], lambda states, _: _advance_counts(counts, states))
+    return counts.read()
+
+
+def _advance_counts(counts: Table, states: Table) -> None:
+    """Move the jobs that changed since the last edition from their old count to their new one.
+
+    An edition is tagged with the version of the states that it counts, so none is counted twice.
+    """
+    counted = max((int(edition.tag) for edition in counts.commits()), default=0)
+    uncounted = [commit for commit in states.commits()[counted:] if not commit.replaces]
+    if not uncounted:
+        return
+    version, moved = uncounted[-1].version, states.rows_of(uncounted).select("job_id")
+
+    def moved_jobs(as_of: int, pages: int) -> DataFrame:
+        jobs = states.read(as_of).join(moved, "job_id", "left_semi")
+        return jobs.select("source", "status", F.lit(pages).alias("pages"))
+
+    changes = moved_jobs(counted, -1), moved_jobs(version, 1)
+    totals = tally(["source", "status"], counts.read(), *changes)
+    counts.replace(totals.where("pages > 0"), str(version))
 
 
 def stream_worker_sessions(
@@ -88,14 +105,10 @@ def stream_worker_sessions(
     """
     stream = Stream(Ledger(spark, data_dir, store_dir), "worker_sessions", pace)
     beats = stream.read("worker_heartbeats").withColumn("slot", slot_start("beat_at", timeout))
-    slots = (
-        stream.closing(beats, "slot")
-        .groupBy("worker_id", "slot")
-        .agg(
-            F.min("beat_at").alias("first_beat"),
-            plus(F.max("beat_at"), timeout).alias("alive_until"),
-            F.size(F.collect_set("beat_at")).alias("beats"),
-        )
+    slots = beats.groupBy("worker_id", "slot").agg(
+        F.min("beat_at").alias("first_beat"),
+        plus(F.max("beat_at"), timeout).alias("alive_until"),
+        F.size(F.collect_set("beat_at")).alias("beats"),
     )
     in_order = Window.partitionBy("worker_id").orderBy("slot")
     after_silence = F.col("first_beat") > F.lag("alive_until").over(in_order)

@@ -6,6 +6,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
+from pageledger.operators.keyed import stack
 from pageledger.storage.ledger import SCHEMAS, Ledger
 from pageledger.storage.table import Table
 
@@ -18,13 +19,10 @@ class Pace:
         interval: The time between batches, such as ``"30 seconds"``, for a job that runs until it
             is stopped. Without it, the job takes in what has arrived and returns.
         max_batch_bytes: How much input one batch may take; it always takes at least one file.
-        max_lateness: Lets jobs that work in time slots forget those this far behind the newest,
-            such as ``"7 days"``, and ignore rows for them. Without it, no row is ever too late.
     """
 
     interval: str | None = None
     max_batch_bytes: int = 256 * 1024**3
-    max_lateness: str | None = None
 
     def clock(self, now: datetime) -> datetime:
         """The present for a batch: ``now`` when catching up, the wall clock when running on."""
@@ -43,26 +41,42 @@ class Stream:
     pace: Pace
 
     def read(self, table: str) -> DataFrame:
-        """The rows of an exported table as they arrive, under its declared schema."""
+        """The rows that arrive in a table's export, and those that jobs append to it in the store.
+
+        An append that was stopped at its very end is made again, and so arrives twice.
+        """
+
+        def follow(pattern: str, **options) -> DataFrame:
+            reader = self.ledger.spark.readStream.schema(SCHEMAS[table]).options(**options)
+            return reader.option("maxBytesPerTrigger", self.pace.max_batch_bytes).parquet(pattern)
+
+        appends = f"{self.ledger.table(table).path}/commit=*-append-*"
+        appended = follow(appends, recursiveFileLookup=True)
+        if not self.ledger.uses_export(table):
+            return appended
         # As a pattern, the path may be a single file as well as a folder.
-        pattern = self.ledger.export_path(table).removesuffix(".parquet") + "[.]parquet"
-        reader = self.ledger.spark.readStream.schema(SCHEMAS[table])
-        return reader.option("maxBytesPerTrigger", self.pace.max_batch_bytes).parquet(pattern)
+        export = self.ledger.export_path(table).removesuffix(".parquet") + "[.]parquet"
+        return stack(follow(export), appended)
 
-    def closing(self, rows: DataFrame, slot: str) -> DataFrame:
-        """Rows to be grouped by the time column ``slot``, under a watermark if the pace has one."""
-        lateness = self.pace.max_lateness
-        return rows.withWatermark(slot, lateness) if lateness else rows
+    def read_on_the_clock(self, table: str) -> DataFrame:
+        """Like ``read``, with a batch in every run and every interval even if nothing arrives."""
+        ticks = self.ledger.spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1)
+        return stack(self.read(table), ticks.where("value < 0").select())
 
     def run(self, rows: DataFrame, handle: Callable[[DataFrame, str], object]) -> None:
         """Call ``handle`` with each batch of new or changed rows and a tag for its writes.
 
         A batch that was interrupted is delivered again with the same rows and the same tag.
         """
+
+        def handle_batch(batch: DataFrame, number: int) -> None:
+            self.ledger.forget_reads()
+            handle(batch, f"{self.name}.{number}")
+
         interval = self.pace.interval
         query = (
             rows.writeStream.outputMode("update")
-            .foreachBatch(lambda batch, number: handle(batch, f"{self.name}.{number}"))
+            .foreachBatch(handle_batch)
             .option("checkpointLocation", f"{self.ledger.store_dir}/checkpoints/{self.name}")
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
             .start()
@@ -82,7 +96,8 @@ class Stream:
 
         ``after_batch`` is given the table and the changed rows. It must be safe to repeat.
         """
-        table = self.ledger.output(f"{self.name}_state", aggregated.schema, key=key)
+        name = f"{self.name}_state"
+        table = self.ledger.output(name, aggregated.schema, key=key, skips_empty_writes=True)
 
         # No tag: Spark saves a batch's state only if the batch is read, and an upsert may repeat.
         def upsert(changed: DataFrame, _: str) -> None:
@@ -92,18 +107,3 @@ class Stream:
 
         self.run(aggregated, upsert)
         return table
-
-    def publish(
-        self, aggregated: DataFrame, key: Sequence[str], report: Callable[[DataFrame], DataFrame]
-    ) -> DataFrame:
-        """Publish a report on an aggregation after every batch, and return its last edition."""
-        edition = None
-
-        def refresh(table: Table, _: DataFrame | None = None) -> None:
-            nonlocal edition
-            edition = self.ledger.publish(self.name, report(table.read()))
-
-        table = self.mirror(aggregated, key, refresh)
-        if edition is None:
-            refresh(table)
-        return edition

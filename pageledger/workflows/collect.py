@@ -15,25 +15,37 @@ from pageledger import schemas
 from pageledger.functions.identity import page_uri
 from pageledger.operators import transitions
 from pageledger.operators.bodies import is_loadable, landing_records, parse_bodies, parse_own_bodies
+from pageledger.operators.keyed import stack
 from pageledger.operators.kill_switch import of_running_sources
 from pageledger.operators.lookup import answer_pages
 from pageledger.operators.raw_zone import manifest_entries, with_fingerprint
 from pageledger.scratch import spread
-from pageledger.sources.helpdesk import HELPDESK
+from pageledger.sources.registry import split_by_source
 from pageledger.sources.spec import SourceSpec
 from pageledger.storage.ledger import Ledger
 from pageledger.storage.table import PARQUET_BODIES, Table
+from pageledger.workflows.control import store_jobs
 from pageledger.workflows.submit import store_requests
 
 
 @contextmanager
-def parsed_once(spec: SourceSpec, objects: DataFrame) -> Iterator[DataFrame]:
-    """Parse bodies for several writes. Only those that cannot be loaded keep their bytes."""
-    parsed = parse_bodies(spec, objects).withColumn("body", F.when(~is_loadable(), F.col("body")))
+def parsed_once(objects: DataFrame) -> Iterator[dict[SourceSpec, DataFrame]]:
+    """Parse bodies by source, for several writes. Only unloadable ones keep their bytes."""
+    kept_bytes = F.when(~is_loadable(), F.col("body"))
+    parsed = {
+        spec: parse_bodies(spec, part).withColumn("body", kept_bytes).persist()
+        for spec, part in split_by_source(objects)
+    }
     try:
-        yield parsed.persist()
+        yield parsed
     finally:
-        parsed.unpersist()
+        for part in parsed.values():
+            part.unpersist()
+
+
+def findings_of(parsed: dict[SourceSpec, DataFrame]) -> DataFrame:
+    """The parsed objects of all sources together, without their records."""
+    return stack(*(part.drop("records") for part in parsed.values()))
 
 
 def quarantine(ledger: Ledger, name: str) -> Table:
@@ -48,58 +60,63 @@ def claim_pages(
     """Store a claim on each job, with the path that its bytes will go to."""
     claimed = transitions.claim(jobs, F.lit(True), now)
     addressed = claimed.withColumn("raw_uri", page_uri() if raw_uri is None else raw_uri)
-    return ledger.table("page_jobs").upsert(addressed, f"{tag}.claimed")
+    return store_jobs(ledger, addressed, f"{tag}.claimed")
 
 
 def land_and_load(
     ledger: Ledger,
-    spec: SourceSpec,
     claimed: DataFrame,
     answers: DataFrame,
     tag: str,
     now: datetime,
     parse: Callable[[SourceSpec, DataFrame], DataFrame] = parse_own_bodies,
 ) -> DataFrame:
-    """Store the answers to claimed pages and append their records.
+    """Store the answers to claimed pages, and append their records to their sources' tables.
 
-    Returns the jobs, not yet marked done, with the number of ``records`` that each has loaded.
+    Returns the answered jobs, not yet marked done, with the number of ``records`` of each.
     """
     manifest = ledger.table("raw_manifest")
 
     objects = ledger.table("raw_pages").append(answers, tag)
     listed = manifest.upsert(manifest_entries(with_fingerprint(objects), claimed), f"{tag}.landed")
-    written = claimed.withColumn("raw_written_at", F.lit(now))
-    landed = ledger.table("page_jobs").upsert(written, f"{tag}.landed")
+    answered = claimed.join(listed, "job_id", "left_semi")
+    landed = store_jobs(ledger, transitions.land(answered, now), f"{tag}.landed")
+
+    def load(spec: SourceSpec, bodies: DataFrame) -> DataFrame:
+        records = landing_records(parse(spec, spread(bodies, "raw_uri")), F.lit(now))
+        return ledger.landing(spec).append(records, tag).select(F.col("_raw_uri").alias("raw_uri"))
 
-    records = landing_records(parse(spec, spread(objects, "raw_uri")), F.lit(now))
-    rows = ledger.landing(spec).append(records, tag)
-    counts = rows.groupBy(F.col("_raw_uri").alias("raw_uri")).count()
+    counts = stack(*(load(*part) for part in split_by_source(objects))).groupBy("raw_uri").count()
     counted = manifest.upsert(
         listed.join(counts, "raw_uri", "left").withColumn("record_count", F.zeroifnull("count")),
         f"{tag}.loaded",
     )
-
-    totals = counted.groupBy("job_id").agg(F.sum("record_count").cast("int").alias("records"))
-    return landed.join(totals, "job_id")
+    return landed.join(counted.select("job_id", F.col("record_count").alias("records")), "job_id")
 
 
 def collect_pages(
-    ledger: Ledger,
-    spec: SourceSpec,
-    jobs: DataFrame,
-    tag: str,
-    now: datetime,
-    raw_uri: Column | None = None,
+    ledger: Ledger, jobs: DataFrame, tag: str, now: datetime, raw_uri: Column | None = None
 ) -> DataFrame:
-    """Collect jobs from the source's tables; the caller stores the returned jobs under ``tag``."""
+    """Collect jobs from their sources' tables; the caller stores the returned jobs under ``tag``.
+
+    The switches are read again after the claim, which may date from before a stop. A page whose
+    source was paused before its fetch is handed back.
+    """
     claimed = claim_pages(ledger, jobs, tag, now, raw_uri)
-    answers = answer_pages(spec, claimed, *ledger.source_tables(spec), now)
-    loaded = land_and_load(ledger, spec, claimed, answers, tag, now)
-    return transitions.complete(loaded, F.lit(True), F.col("records"), now).drop("records")
+    allowed = claimed.join(ledger.registry().where("paused"), "source", "left_anti")
+    answers = (
+        answer_pages(spec, pages, *ledger.source_tables(spec), now)
+        for spec, pages in split_by_source(allowed)
+    )
+    loaded = land_and_load(ledger, claimed, stack(*answers), tag, now)
+    return stack(
+        transitions.complete(loaded, F.lit(True), F.col("records"), now).drop("records"),
+        transitions.withdraw(claimed.join(loaded, "job_id", "left_anti"), F.lit(True), now),
+    )
 
 
 def collect_submissions(ledger: Ledger, submissions: DataFrame, tag: str, now: datetime) -> None:
     """Store new submissions and collect them at once. Pages of paused sources stay pending."""
     jobs = store_requests(ledger, submissions, f"{tag}.planned")
     ready = of_running_sources(jobs, ledger.registry())
-    ledger.table("page_jobs").upsert(collect_pages(ledger, HELPDESK, ready, tag, now), tag)
+    store_jobs(ledger, collect_pages(ledger, ready, tag, now), tag)

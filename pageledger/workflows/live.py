@@ -8,31 +8,28 @@ from pyspark.sql import functions as F
 from pageledger.files import full_uri
 from pageledger.functions.identity import page_uri
 from pageledger.operators import transitions
-from pageledger.operators.bodies import is_loadable, parse_bodies
-from pageledger.operators.keyed import overlay, update
+from pageledger.operators.bodies import inspect_bodies, is_loadable, parse_bodies
+from pageledger.operators.keyed import overlay
 from pageledger.operators.planning import payload_verdict
 from pageledger.sources.endpoint import Endpoint, StoredSwitch
 from pageledger.sources.live import CALLS, call_source
-from pageledger.sources.spec import SourceSpec
+from pageledger.sources.registry import by_source
 from pageledger.storage.ledger import Ledger
 from pageledger.workflows.collect import land_and_load
+from pageledger.workflows.control import held_pages, store_jobs
 
 
 def claim_a_minute(ledger: Ledger, workers: int, tag: str, now: datetime) -> DataFrame:
     """Store claims on as many pending pages as each running source takes calls in a minute."""
-    job_table = ledger.table("page_jobs")
-    decided = transitions.claim_within_rate(job_table.read(), ledger.registry(), now, workers)
+    decided = transitions.claim_within_rate(
+        ledger.read("page_jobs"), ledger.registry(), held_pages(ledger), now, workers
+    )
     claimed = decided.where(F.col("action") == "claimed").withColumn("raw_uri", page_uri())
-    return job_table.upsert(claimed, f"{tag}.claimed")
+    return store_jobs(ledger, claimed, f"{tag}.claimed")
 
 
 def fetch_claimed(
-    ledger: Ledger,
-    spec: SourceSpec,
-    claimed: DataFrame,
-    endpoint: Endpoint,
-    tag: str,
-    now: datetime,
+    ledger: Ledger, claimed: DataFrame, endpoint: Endpoint, tag: str, now: datetime
 ) -> DataFrame:
     """Call the source for claimed pages, then land and load what it answered.
 
@@ -40,14 +37,15 @@ def fetch_claimed(
     refused, failed or unloadable. An unloadable answer is kept as evidence all the same.
     """
     switch = StoredSwitch(full_uri(ledger.spark, ledger.table("source_registry").path))
-    acceptable = claimed.where(payload_verdict(spec) == "ok")
+    acceptable = claimed.where(by_source(payload_verdict) == "ok")
     calls = ledger.output("live_calls", CALLS).append(
         call_source(acceptable, ledger.registry(), endpoint, switch), tag
     )
 
-    answered = claimed.join(calls.where(F.col("outcome") == "answered"), "job_id")
+    called = claimed.drop("record_count").join(calls, "job_id")
+    answered = called.where(F.col("outcome") == "answered")
     answers = answered.withColumn("written_at", F.lit(now))
-    loaded = land_and_load(ledger, spec, answered, answers, tag, now, parse_bodies)
+    loaded = land_and_load(ledger, claimed, answers, tag, now, parse_bodies)
 
     outcome = (
         F.when(F.col("outcome").isNull(), "refused")
@@ -55,19 +53,18 @@ def fetch_claimed(
         .when(is_loadable(), "loaded")
         .otherwise("unloadable")
     )
-    inspected = parse_bodies(spec, calls).select("job_id", "outcome", "tries", "error", "verdict")
+    inspected = inspect_bodies(called).select("job_id", "outcome", "tries", "error", "verdict")
     jobs = (
         overlay(claimed.withColumn("records", F.lit(None).cast("int")), loaded, ["job_id"])
         .join(inspected, "job_id", "left")
         .withColumns({"outcome": outcome, "tries": F.zeroifnull("tries")})
     )
-    return _settled(spec, jobs, now).select(*claimed.columns, "outcome", "tries")
+    return _settled(jobs, now).select(*claimed.columns, "events", "outcome", "tries")
 
 
-def _settled(spec: SourceSpec, jobs: DataFrame, now: datetime) -> DataFrame:
+def _settled(jobs: DataFrame, now: datetime) -> DataFrame:
     outcome = F.col("outcome")
-    reason = F.concat_ws(": ", outcome, F.coalesce("error", "verdict", payload_verdict(spec)))
+    reason = F.concat_ws(": ", outcome, F.coalesce("error", "verdict", by_source(payload_verdict)))
     jobs = transitions.complete(jobs, outcome == "loaded", F.col("records"), now)
     jobs = transitions.fail(jobs, ~outcome.isin("loaded", "paused"), reason, now)
-    jobs = update(jobs, outcome == "paused", attempts=F.col("attempts") - 1)
-    return transitions.release(jobs, outcome == "paused", now)
+    return transitions.withdraw(jobs, outcome == "paused", now)

@@ -2,16 +2,19 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from pageledger.functions.identity import derived_id
+from pageledger.functions.keys import payload_text
 from pageledger.operators.planning import is_accepted, pending_jobs, plan_pages, validate_requests
 from pageledger.operators.queue import new_entries
+from pageledger.policy import KEYS_PER_BULK_REQUEST, MAX_KEYS_PER_CALL
 from pageledger.schemas import BIGINT, INT, SUBMISSIONS, TEXT, extended
-from pageledger.sources.helpdesk import HELPDESK
 from pageledger.storage.ledger import Ledger
 from pageledger.storage.table import Table
+from pageledger.workflows.control import store_jobs
 
 _VALIDATED = extended(
     SUBMISSIONS,
@@ -38,7 +41,7 @@ def store_requests(ledger: Ledger, submissions: DataFrame, tag: str) -> DataFram
     """
     decisions, requests = validated_submissions(ledger), ledger.table("fetch_requests")
     unseen = submissions.dropDuplicates(["request_id"]).join(decisions.read(), "request_id", "anti")
-    validated = decisions.append(validate_requests(HELPDESK, unseen, ledger.registry()), tag)
+    validated = decisions.append(validate_requests(unseen, ledger.registry()), tag)
 
     opened = (
         validated.where(is_accepted())
@@ -46,7 +49,7 @@ def store_requests(ledger: Ledger, submissions: DataFrame, tag: str) -> DataFram
         .withColumns({"status": F.lit("open"), "created_at": F.col("received_at")})
     )
     requests.upsert(opened, tag)
-    return ledger.table("page_jobs").upsert(pending_jobs(plan_pages(opened)), tag)
+    return store_jobs(ledger, pending_jobs(plan_pages(opened)), tag)
 
 
 def enqueue(ledger: Ledger, jobs: DataFrame, tag: str, now: datetime) -> DataFrame:
@@ -55,16 +58,36 @@ def enqueue(ledger: Ledger, jobs: DataFrame, tag: str, now: datetime) -> DataFra
     return queue.upsert(new_entries(jobs, queue.read(), now), tag)
 
 
-def store_planned_pages(ledger: Ledger, pages: DataFrame, tag: str, now: datetime) -> DataFrame:
+def in_bulk_requests(pages: DataFrame, tag: str) -> DataFrame:
+    """Group pages by ``page_index`` into requests: ``request_no``, ``request_id``, ``page_no``."""
+    pages_per_request = KEYS_PER_BULK_REQUEST // MAX_KEYS_PER_CALL
+    request_no = F.expr(f"page_index div {pages_per_request}")
+    return pages.withColumns(
+        {
+            "request_no": request_no,
+            "request_id": derived_id(F.lit(tag), "source", "key_field", request_no),
+            "page_no": (F.col("page_index") % pages_per_request).cast("int"),
+        }
+    )
+
+
+def submit_pages(ledger: Ledger, pages: DataFrame, tag: str, now: datetime) -> None:
+    """Store and queue pages that are ``in_bulk_requests`` just as if those had been submitted."""
+    in_order = F.sort_array(F.collect_list(F.struct("page_no", "page_keys")))
+    query_spec = payload_text(F.min("key_field"), F.flatten(in_order["page_keys"]))
+    enqueue(ledger, store_planned_pages(ledger, pages, query_spec, tag, now), tag, now)
+
+
+def store_planned_pages(
+    ledger: Ledger, pages: DataFrame, query_spec: Column, tag: str, now: datetime
+) -> DataFrame:
     """Store pages that were cut from a table of keys as open requests, and return their jobs.
 
-    Such a request may hold more keys than fit in a row, so only its pages list them.
+    ``query_spec`` is an aggregate over a request's pages.
     """
     dated = pages.withColumn("created_at", F.lit(now))
-    requests = (
-        dated.groupBy("request_id", "source", "created_at")
-        .agg(F.count("*").alias("total_pages"))
-        .withColumns({"query_spec": F.lit("{}"), "status": F.lit("open")})
+    requests = dated.groupBy("request_id", "source", "created_at").agg(
+        F.count("*").alias("total_pages"), query_spec.alias("query_spec")
     )
-    ledger.table("fetch_requests").upsert(requests, tag)
-    return ledger.table("page_jobs").upsert(pending_jobs(dated), tag)
+    ledger.table("fetch_requests").upsert(requests.withColumn("status", F.lit("open")), tag)
+    return store_jobs(ledger, pending_jobs(dated), tag)

@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from pageledger.operators.bodies import landing_records, parse_bodies
+from pageledger.operators.bodies import landing_records, parse_bodies, with_exact_ids
 from pageledger.plans.raw_checks import export_field_drift
 from pageledger.sources.helpdesk import HELPDESK, REQUIRED_NAMES
 from pageledger.storage.ledger import Ledger
@@ -20,6 +20,10 @@ VERDICTS = {
     b'[{"id": "A"}]': "malformed",
     b'{"incidents": [{"id": "A"}]': "malformed",
     b'{"incidents": []} {"incidents": []}': "malformed",
+    b'{"incidents": []}, {"incidents": []}': "malformed",
+    b'{"incidents":[{"id":"A"}]}],"x":[1': "malformed",
+    b'{"incidents":[{"id":"A"}]},null],"x":[1': "malformed",
+    b'{"incidents":[{"id":"A"}]}]}': "malformed",
     b"{'incidents': []}": "malformed",
     b'{"incidents": [], "count": NaN}': "malformed",
     b'{"incidents": {"id": "A"}}': "malformed",
@@ -62,9 +66,9 @@ VERDICTS = {
 
 @pytest.fixture
 def parse(spark, export):
-    def parsed(*contents: bytes, spec=HELPDESK):
+    def parsed(*contents: bytes):
         writes = [raw_write(str(n), content) for n, content in enumerate(contents)]
-        return parse_bodies(spec, Ledger(spark, export(raw_pages=writes)).read("raw_pages"))
+        return parse_bodies(HELPDESK, Ledger(spark, export(raw_pages=writes)).read("raw_pages"))
 
     return parsed
 
@@ -98,10 +102,10 @@ def test_records_are_flattened_in_order_with_repeats(parse):
     ]
 
 
-@pytest.mark.parametrize(("spec", "kept"), [(HELPDESK, 2**53), (HELPDESK.exact(), 2**53 + 1)])
-def test_only_the_exact_mapping_keeps_large_ids(parse, spec, kept):
-    parsed = parse(body({"id": "A", "orderItemId": 2**53 + 1}), spec=spec)
-    assert values(landing_records(parsed, F.lit(NOW)), "orderitemid") == [kept]
+def test_only_the_exact_mapping_keeps_large_ids(parse):
+    parsed = parse(body({"id": "A", "orderItemId": 2**53 + 1}))
+    for bodies, kept in ((parsed, 2**53), (with_exact_ids(HELPDESK, parsed), 2**53 + 1)):
+        assert values(landing_records(bodies, F.lit(NOW)), "orderitemid") == [kept]
 
 
 def test_drift_counts_records_and_objects(spark, export):

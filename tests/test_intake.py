@@ -62,7 +62,8 @@ def test_submitting_stores_requests_jobs_and_entries_once(spark, inbox, store):
             ({"incident_ids": ["A"]}, 0),
             ({"order_ids": ["O"]}, 0),
         ]
-        assert values(ledger.read("queue_entries"), "entry_id") == [41, 42, 43, 44]
+        entry_ids = values(ledger.read("queue_entries"), "entry_id")
+        assert entry_ids[0] == 41 and len(entry_ids) == len(set(entry_ids)) == 4
         rejected = validated_submissions(ledger).read(decision="rejected")
         assert values(rejected, "request_id", "outcome") == [
             ("lost", "unknown_source"),
@@ -102,6 +103,8 @@ def test_a_backfill_puts_every_id_in_exactly_one_page(spark, export, store):
     payloads = values(ledger.read("page_jobs").where("status = 'pending'"), "page_payload")
     assert sum(sorted(json.loads(text)["incident_ids"] for text in payloads), []) == sorted(ids)
     assert values(ledger.read("fetch_requests"), "total_pages") == [2, 20]
+    assert stored_plan_audit(spark, data_dir, store).isEmpty()
+    assert queue_consistency_audit(spark, data_dir, store).isEmpty()
 
 
 def test_catching_up_plans_only_what_is_missing_or_stale(spark, export, store):

@@ -3,13 +3,17 @@
 import re
 
 import pytest
+from pyspark.sql.readwriter import DataFrameWriter
 
 from pageledger.catalog import jobs
+from pageledger.operators import deadlines
 from pageledger.operators.keyed import join_summary
 from pageledger.operators.lookup import source_records
+from pageledger.policy import LEASE
 from pageledger.sources.helpdesk import HELPDESK
 from pageledger.storage.ledger import Ledger
-from tests.tables import deliver, incident, threads
+from tests.compare import values
+from tests.tables import NOW, deliver, event, incident, threads
 
 
 @pytest.fixture
@@ -45,6 +49,28 @@ def test_filters_reach_the_scan(plan_of):
     assert re.search(r"PushedFilters:.*event_type,claimed", plan_of("claims_during_pause"))
 
 
+@pytest.mark.parametrize("name", ["submit_requests", "fetch_page_rows", "recovery_sweep"])
+def test_no_step_sorts_a_whole_table(plan_of, monkeypatch, name):
+    start_write = DataFrameWriter.__init__
+
+    def explain_and_start(writer, rows):
+        rows.explain()
+        start_write(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", explain_and_start)
+    plans = plan_of(name)
+    assert plans.count("== Physical Plan ==") > 1 and "rangepartitioning" not in plans
+
+
+def test_the_busy_slot_of_a_hot_job_is_split(spark, export):
+    kinds = ("claimed", "raw_written")
+    log = [event(n, "hot", kinds[n % 2], NOW) for n in range(10_000)]
+    events = Ledger(spark, export(job_events=log)).read("job_events")
+    claims = deadlines.lease_slots(events, LEASE).where("claims > 0")
+    assert values(claims, "claims") == [904, 2048, 2048]
+    assert deadlines.write_slots(events, LEASE).count() == 5000
+
+
 @pytest.fixture
 def hot_source(spark, export):
     """An incident that owns all threads, in a session where a few kilobytes count as too much."""

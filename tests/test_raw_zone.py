@@ -1,8 +1,11 @@
 """Landing, loading, replaying and expiring raw objects. The damaged bodies are made up."""
 
+import shutil
 from datetime import date
+from pathlib import Path
 
 from pageledger.plans import raw_zone
+from pageledger.plans.raw_checks import list_raw_objects, triage_raw_objects
 from pageledger.storage.ledger import Ledger
 from tests.compare import assert_same, values
 from tests.tables import NOW, ago, body, deliver, job, landed, raw_write, uri
@@ -28,11 +31,14 @@ def test_a_redone_page_overwrites_only_itself(spark, export, store):
 
     deliver(data_dir, "raw_pages", [raw_write("j", TWO, written_at=NOW)])
     assert land() == [(0, "replaced", 0), (1, "kept", 0)]
-    zone = raw_zone.object_store(ledger)
-    assert zone.read().count() == 2
-    assert raw_zone.stored_body(zone, uri("j")) == TWO
-    assert raw_zone.stored_body(zone, sibling["raw_uri"]) == b"\xff\x00"
-    assert raw_zone.stored_body(zone, uri("other")) is None
+
+    # All jobs read the zone that was landed, so they no longer need the export.
+    shutil.rmtree(ledger.export_path("raw_pages"))
+    assert values(list_raw_objects(spark, data_dir, store), "objects") == [2]
+    assert raw_zone.stored_body(ledger, uri("j")) == TWO
+    assert raw_zone.stored_body(ledger, sibling["raw_uri"]) == b"\xff\x00"
+    assert raw_zone.stored_body(ledger, uri("other")) is None
+    assert values(raw_zone.load_raw_zone(spark, data_dir, store), "id") == ["A", "B"]
 
 
 def test_loading_twice_appends_once_and_quarantines_the_rest(spark, export, store, published):
@@ -107,19 +113,18 @@ def test_a_stopped_repair_neither_hides_the_gap_nor_loads_twice(
     assert Ledger(spark, data_dir, store).read("landing_rows").count() == 4
 
 
-def test_a_repair_loads_all_parts_of_the_last_answer_or_none(spark, export):
-    def part(name: str, number: int, content: bytes, **columns) -> dict:
-        return raw_write(name, content, raw_uri=f"{uri(name)}.part-{number:05d}", **columns)
+def test_a_replay_keeps_every_loadable_record_and_every_whole_id(spark, export):
+    exact = {"12.0": 12, "1.2E7": 12_000_000, "-0.0": 0, str(2**53 + 1): 2**53 + 1}
+    exact |= {"9.007199254740993E15": 2**53 + 1, f"{2**63 - 1}.0": 2**63 - 1, "null": None}
+    exact |= dict.fromkeys(["1.5", f"{2**53}.5", "1E-30", str(2**63), "1E40"])
+    records = (f'{{"orderItemId": {text}, "id": "{text}", "orderItemUnitId": 7}}' for text in exact)
+    content = f'{{"incidents": [{", ".join(records)}]}}'.encode()
+    data_dir = export(raw_pages=[raw_write("j", content)])
 
-    gaps = [job(name, "failed", raw_uri=uri(name), raw_written_at=ago(hours=1)) for name in "jk"]
-    of_an_earlier_answer = part("j", 2, TWO, written_at=ago(days=1))
-    writes = [raw_write("j", ONE), part("j", 1, TWO), of_an_earlier_answer]
-    writes += [raw_write("k", ONE), part("k", 1, b"{")]
-    repairs = raw_zone.repair_unloaded_pages(spark, export(page_jobs=gaps, raw_pages=writes))
-    assert values(repairs, "job_id", "outcome", "record_count", "landed_rows") == [
-        ("j", "repaired", 3, 3),
-        ("k", "unloadable", None, 0),
-    ]
+    assert values(triage_raw_objects(spark, data_dir), "verdict") == ["ok"]
+    replayed = raw_zone.replay_raw_zone(spark, data_dir)
+    assert dict(values(replayed, "id", "orderitemid")) == exact
+    assert set(values(replayed, "orderitemunitid")) == {7}
 
 
 def test_retention_keeps_the_limit_and_what_was_overwritten_since(spark, export, store, published):
@@ -136,3 +141,22 @@ def test_retention_keeps_the_limit_and_what_was_overwritten_since(spark, export,
         assert values(published("expired_objects"), "raw_uri") == expired
         kept = Ledger(spark, data_dir, store).read("raw_pages")
         assert values(kept, "raw_uri", "body") == [(uri("limit"), b"\xff"), (uri("redone"), TWO)]
+
+
+def test_expiring_a_day_leaves_the_files_of_the_others_untouched(spark, export, store, published):
+    writes = [raw_write(str(age), ONE, written_at=ago(days=age)) for age in (89, 10)]
+    on_store = (spark, export(raw_pages=writes), store)
+
+    def zone_files() -> dict:
+        return {file: file.stat().st_mtime_ns for file in Path(store).glob("raw_pages/**/part-*")}
+
+    raw_zone.land_raw_and_upsert_manifest(*on_store)
+    before = zone_files()
+    raw_zone.expire_raw_objects(*on_store, now=ago(days=-2))
+    assert zone_files() == before
+
+    (retired,) = values(published("retired_raw_folders"), "folder")
+    assert retired.endswith("/source_name=helpdesk/written_day=2025-01-16")
+    shutil.rmtree(retired.removeprefix("file:"))
+    raw_zone.land_raw_and_upsert_manifest(*on_store)
+    assert values(Ledger(*on_store).table("raw_pages").read(), "raw_uri") == [uri("10")]

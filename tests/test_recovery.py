@@ -2,11 +2,12 @@
 
 import pytest
 
-from pageledger.plans import recovery
+from pageledger.plans import collection, intake, monitoring, recovery
 from pageledger.plans.audits import queue_consistency_audit
 from pageledger.storage.ledger import Ledger
+from pageledger.storage.table import WriteConflict
 from tests.compare import assert_same, values
-from tests.tables import NOW, ago, entry, job, request, source
+from tests.tables import NOW, ago, deliver, entry, job, request, source, submission
 
 
 def running(name: str, attempts: int = 1, **columns) -> dict:
@@ -73,6 +74,54 @@ def test_a_stopped_sweep_queues_no_page_twice(spark, after_a_crash, store, stopp
     assert queue_consistency_audit(spark, after_a_crash, store).isEmpty()
 
 
+@pytest.fixture
+def during_the_sweep(monkeypatch):
+    """Runs another job after the sweep has read its tables, and before it stores its jobs."""
+
+    def schedule(other_job) -> None:
+        store_jobs = recovery.store_jobs
+
+        def overtaken(*arguments):
+            other_job()
+            return store_jobs(*arguments)
+
+        monkeypatch.setattr(recovery, "store_jobs", overtaken)
+
+    return schedule
+
+
+def test_a_sweep_writes_only_changed_jobs_and_spares_a_submit_beside_it(
+    spark, after_a_crash, store, during_the_sweep
+):
+    on_store = (spark, after_a_crash, store)
+    deliver(after_a_crash, "submissions", [submission("meanwhile", incident_ids=["A"])])
+    during_the_sweep(lambda: intake.submit_requests(*on_store))
+    recovery.recovery_sweep(*on_store)
+
+    jobs = Ledger(*on_store).table("page_jobs")
+    assert values(jobs.rows_of(jobs.commits()[-1:]), "job_id") == ["fifth", "fourth", "queued"]
+    assert "meanwhile" in values(jobs.read(), "request_id")
+    assert queue_consistency_audit(*on_store).isEmpty()
+
+
+def test_a_sweep_fails_rather_than_requeue_a_page_that_was_just_done(
+    spark, export, store, during_the_sweep
+):
+    on_store = (spark, export(page_jobs=[running("slow")]), store)
+    during_the_sweep(lambda: collection.work_open_pages(*on_store))
+    with pytest.raises(WriteConflict):
+        recovery.recovery_sweep(*on_store)
+    assert values(Ledger(*on_store).read("page_jobs"), "status") == ["done"]
+
+
+def test_a_pruned_worker_is_unlisted_until_it_beats_again(spark, after_a_crash, store):
+    on_store = (spark, after_a_crash, store)
+    recovery.recovery_sweep(*on_store)
+    assert values(monitoring.worker_liveness(*on_store), "worker_id") == [2]
+    deliver(after_a_crash, "worker_heartbeats", [{"worker_id": 1, "beat_at": NOW}])
+    assert values(monitoring.worker_liveness(*on_store), "worker_id") == [1, 2]
+
+
 def test_a_repaired_queue_passes_its_audit(spark, messy_dir, store):
     assert not queue_consistency_audit(spark, messy_dir, store).isEmpty()
     recovery.repair_queue(spark, messy_dir, store)
@@ -146,6 +195,10 @@ def test_held_pages_are_stored_apart_from_runnable_ones(spark, export, store, pu
         ("runnable", "keyless"),
         ("runnable", "safe"),
     ]
+    claims = recovery.claim_pending_pages(spark, data_dir, store)
+    assert values(claims.where("action != 'claimed'"), "job_id", "action") == [("risky", "held")]
+    worked = collection.work_open_pages(spark, data_dir, store).where("job_id = 'risky'")
+    assert values(worked, "outcome", "status", "attempts") == [("held", "pending", 0)]
 
 
 def test_decisions_are_stored_only_on_request(spark, export, store):
@@ -155,12 +208,12 @@ def test_decisions_are_stored_only_on_request(spark, export, store):
         worker_heartbeats=[{"worker_id": 1, "beat_at": ago(hours=1)}],
     )
     ledger = Ledger(spark, data_dir, store)
-    for apply, job_statuses, entry_status in (
-        (False, ["dead", "pending"], "doing"),
-        (True, ["dead", "in_progress", "pending"], "todo"),
+    for apply, job_statuses, entry_statuses in (
+        (False, ["dead", "pending"], ["doing"]),
+        (True, ["dead", "in_progress", "pending"], ["todo", "todo"]),
     ):
         recovery.claim_pending_pages(spark, data_dir, store, apply=apply)
         recovery.retry_stalled_entries(spark, data_dir, store, apply=apply)
         recovery.redrive_dead_pages(spark, data_dir, store, apply=apply)
         assert values(ledger.read("page_jobs"), "status") == job_statuses
-        assert values(ledger.read("queue_entries"), "status") == [entry_status]
+        assert values(ledger.read("queue_entries"), "status") == entry_statuses

@@ -7,10 +7,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from pageledger import scratch
+from pageledger import files, scratch
 from pageledger.schemas import INT, TEXT, struct_of
 from pageledger.storage.ledger import Ledger
-from pageledger.storage.table import Table
+from pageledger.storage.table import Table, WriteConflict
 from tests.compare import values
 from tests.tables import job
 
@@ -85,6 +85,29 @@ def test_a_write_that_another_overtakes_is_refused(spark, store, rows):
     assert values(Table(spark, store, SCHEMA).read(), "name") == ["faster"]
 
 
+def test_two_writers_cannot_take_one_version(spark, store, rows, monkeypatch):
+    def touch_second(*arguments):
+        monkeypatch.undo()
+        Table(spark, store, SCHEMA).append(rows("('faster', 1)"))
+        files.touch(*arguments)
+
+    monkeypatch.setattr(files, "touch", touch_second)
+    with pytest.raises(WriteConflict):
+        Table(spark, store, SCHEMA).append(rows("('slower', 2)"))
+    assert values(Table(spark, store, SCHEMA).read(), "name") == ["faster"]
+
+
+def test_a_write_that_rests_on_an_outdated_read_may_not_undo_another(spark, store, rows):
+    ours, theirs = (Table(spark, store, SCHEMA, key=["name"]) for _ in range(2))
+    ours.read()
+    theirs.upsert(rows("('theirs', 1)"))
+    ours.upsert(rows("('ours', 1)"))
+    for write in (ours.upsert, ours.replace):
+        with pytest.raises(WriteConflict):
+            write(rows("('theirs', 0)"))
+    assert values(ours.read()) == [("ours", 1), ("theirs", 1)]
+
+
 def test_one_folder_can_be_read_alone(spark, store, rows):
     table = Table(spark, store, SCHEMA, folders={"parity": F.col("size") % 2})
     table.append(rows("('a', 1)").limit(0))
@@ -132,9 +155,9 @@ def test_a_changed_schema_is_refused(spark, tmp_path):
 
 def test_staged_rows_go_to_the_shared_folder(spark):
     folder = Path(scratch.shared_folder(spark).removeprefix("file:"))
-    files = scratch.stage(spark.range(3)).inputFiles()
-    assert files and all(
-        Path(file.removeprefix("file://")).is_relative_to(folder) for file in files
+    staged = scratch.stage(spark.range(3)).inputFiles()
+    assert staged and all(
+        Path(file.removeprefix("file://")).is_relative_to(folder) for file in staged
     )
 
 

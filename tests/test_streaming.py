@@ -1,16 +1,19 @@
 """A stream's result must not depend on arrival order, batch boundaries or restarts."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from pageledger.catalog import jobs, result_statements
 from pageledger.plans.audits import page_load_audit
+from pageledger.storage.ledger import Ledger
 from pageledger.streaming import alerts, ingest, meters
 from pageledger.streaming.runner import Pace
 from tests.compare import assert_same, run_sql, values
 from tests.messy import messy_tables
-from tests.tables import ago, body, deliver, event, incident, raw_write, request, submission
+from tests.tables import NOW, ago, body, deliver, event, incident, raw_write, request, submission
 
 STREAMED_TABLE = {
     "stream_collect_submissions": "submissions",
@@ -55,16 +58,59 @@ def test_shuffled_batches_with_a_replay_give_the_whole_result(spark, export, sto
 
 
 def test_an_alert_comes_with_the_clock_and_goes_with_a_late_load(spark, export, store, published):
-    data_dir = export(job_events=[event(1, "j", "raw_written", ago(minutes=10))])
-    assert alerts.stream_silent_gaps(spark, data_dir, store).isEmpty()
+    writes = [event(n, name, "raw_written", ago(minutes=10)) for n, name in enumerate("jk", 1)]
+    on_store = (spark, export(job_events=writes), store)
+    assert alerts.stream_silent_gaps(*on_store).isEmpty()
 
     later = ago(hours=-1)
-    alerts.stream_silent_gaps(spark, data_dir, store, now=later)
-    assert values(published("silent_gaps"), "event_id") == [1]
+    alerts.stream_silent_gaps(*on_store, now=later)
+    assert values(alerts.standing_alerts(Ledger(*on_store), "silent_gaps"), "event_id") == [1, 2]
+
+    deliver(on_store[1], "job_events", [event(3, "j", "loaded", ago(minutes=-5))])
+    assert values(alerts.stream_silent_gaps(*on_store, now=later), "event_id") == [2]
+    assert values(published("silent_gaps"), "event_id", "withdrawn") == [(1, True)]
+    assert set(values(published("silent_gaps_state"), "job_id")) == {"j"}
+
+
+@pytest.mark.parametrize(
+    ("watch", "name", "event_type"),
+    [
+        (alerts.stream_silent_gaps, "silent_gaps", "raw_written"),
+        (alerts.stream_lease_expiry, "lease_expiries", "claimed"),
+    ],
+)
+def test_a_running_stream_alerts_although_nothing_arrives(
+    spark, export, store, monkeypatch, watch, name, event_type
+):
+    moments = iter([NOW, ago(minutes=-1)])
+    monkeypatch.setattr(Pace, "clock", lambda *_: next(moments, ago(minutes=-16)))
+    ledger = Ledger(spark, export(job_events=[event(1, "j", event_type, ago(seconds=1))]), store)
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(watch, spark, ledger.data_dir, store, pace=Pace("100 milliseconds"))
+        give_up_at, raised = time.monotonic() + 120, []
+        try:
+            while not (raised or running.done() or time.monotonic() > give_up_at):
+                time.sleep(0.2)
+                raised = values(alerts.standing_alerts(ledger, name), "event_id")
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert raised == [1]
+    assert len(list(Path(store).glob(f"{name}*/_commits/[0-9]*"))) == 2
+
+
+def test_streams_see_what_other_jobs_on_the_store_have_done(spark, export, store, stopped_at):
+    data_dir = export(submissions=[submission("r", incident_ids=["A"])], incidents=[incident("A")])
+    on_store, later = (spark, data_dir, store), ago(hours=-1)
+    with stopped_at("helpdesk_raw_incidents"):
+        ingest.stream_collect_submissions(*on_store)
+    assert values(alerts.stream_silent_gaps(*on_store, now=later), "request_id") == ["r"]
+    assert values(meters.stream_status_counts(*on_store)) == [("helpdesk", "in_progress", 1)]
 
-    deliver(data_dir, "job_events", [event(2, "j", "loaded", ago(minutes=-5))])
-    alerts.stream_silent_gaps(spark, data_dir, store, now=later)
-    assert published("silent_gaps").isEmpty()
+    ingest.stream_collect_submissions(*on_store)
+    assert alerts.stream_silent_gaps(*on_store, now=later).isEmpty()
+    assert values(meters.stream_status_counts(*on_store)) == [("helpdesk", "done", 1)]
+    assert values(ingest.stream_current_rows(*on_store), "id") == ["A"]
 
 
 def test_a_request_is_announced_once(spark, export, store):
@@ -87,16 +133,14 @@ def test_a_late_heartbeat_joins_two_sessions(spark, export, store):
     assert values(meters.stream_worker_sessions(spark, data_dir, store), "beats") == [3]
 
 
-@pytest.mark.parametrize(("max_lateness", "old_calls"), [(None, 2), ("1 hour", 1)])
-def test_rows_are_too_late_only_on_request(spark, export, store, max_lateness, old_calls):
-    pace = Pace(max_lateness=max_lateness)
+def test_no_row_is_too_late(spark, export, store):
     first = [event(1, "a", "claimed", ago(days=1)), event(2, "b", "claimed", ago())]
     data_dir = export(job_events=first)
-    meters.stream_call_rate(spark, data_dir, store, pace=pace)
+    meters.stream_call_rate(spark, data_dir, store)
     late = [event(3, "c", "claimed", ago(days=1)), event(4, "d", "claimed", ago())]
     deliver(data_dir, "job_events", late)
-    rates = meters.stream_call_rate(spark, data_dir, store, pace=pace)
-    assert values(rates, "window_start", "calls") == [(ago(days=1), old_calls), (ago(), 2)]
+    rates = meters.stream_call_rate(spark, data_dir, store)
+    assert values(rates, "window_start", "calls") == [(ago(days=1), 2), (ago(), 2)]
 
 
 def test_a_stop_between_landing_and_quarantine_repeats_nothing(spark, export, store, stopped_at):
