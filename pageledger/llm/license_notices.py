@@ -49,5 +49,5 @@ TEMPLATES = (
     ("cc-by-nd", "Creative Commons Attribution-NoDerivatives"),
     ("cc-by-sa", "Licensed under CC BY-SA"),
     ("cc-by-sa", "Creative Commons Attribution-ShareAlike"),
-    ("proprietary", "Copyright. All rights reserved"),
+    ("proprietary", "All rights reserved"),
 )

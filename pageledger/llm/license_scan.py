@@ -16,6 +16,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pageledger.functions.binding import let
 from pageledger.llm.columns import whole_text
 from pageledger.llm.license_notices import PHRASES, TEMPLATES
 from pageledger.scratch import stage
@@ -34,12 +35,14 @@ def scan_licenses(
     phrases: Wording = PHRASES,
     min_containment: float = 0.9,
 ) -> DataFrame:
-    """One row per row of ``docs``: ``doc_id``, ``n_words``, and two sorted lists of findings.
+    """One row per row of ``docs``: ``doc_id``, ``n_words``, and three sorted lists of findings.
 
     ``mentions`` has the ``start`` (in words, from 0) and ``label`` of every place where the words
     of a phrase stand together. ``matches`` has the ``start``, ``label``, ``template`` (its index)
     and ``containment`` of every block that holds at least ``min_containment`` of a template. Blocks
     overlap by the length of the longest template, so no notice is lost at a block's edge.
+    ``labels`` has the labels of both once each, less any that another narrows down: the notice of
+    ``cc-by-nc`` holds all words of ``cc-by``, but does not grant what that does.
 
     A null or empty text has no words and no findings. Texts of any length are read whole, and only
     once. Repeated rows and null ids are each returned, columns besides ``doc_id`` and ``text`` are
@@ -66,9 +69,18 @@ def scan_licenses(
         .groupBy("row")
         .agg(F.sort_array(F.collect_list(match)).alias("matches"))
     )
-    return scanned.join(matches, "row", "left").select(
+    found = scanned.join(matches, "row", "left").select(
         "doc_id", "n_words", "mentions", F.coalesce("matches", F.array()).alias("matches")
     )
+    labels = F.sort_array(F.array_union("mentions.label", "matches.label"))
+    return found.withColumn("labels", let(labels, _narrowest))
+
+
+def _narrowest(labels: Column) -> Column:
+    def is_narrowed(label: Column) -> Column:
+        return F.exists(labels, lambda other: other.startswith(F.concat(label, F.lit("-"))))
+
+    return F.filter(labels, lambda label: ~is_narrowed(label))
 
 
 def _split_words(wording: Wording) -> _Words:

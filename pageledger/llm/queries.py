@@ -113,18 +113,14 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``score`` is the containment of the best match, or 0 without one.
     """
-
-    def listed(*labels: str) -> Column:
-        return F.concat_ws(",", F.sort_array(F.array_distinct(F.concat(*labels))))
-
     return scan_licenses(read_table(spark, data_dir, "documents")).select(
         "doc_id",
         "n_words",
         F.size("mentions").cast("long").alias("n_base"),
         F.array_min("mentions.start").cast("long").alias("first_word"),
         F.array_max("mentions.start").cast("long").alias("last_word"),
-        listed("mentions.label").alias("base_labels"),
-        listed("mentions.label", "matches.label").alias("labels"),
+        F.concat_ws(",", F.sort_array(F.array_distinct("mentions.label"))).alias("base_labels"),
+        F.concat_ws(",", "labels").alias("labels"),
         F.zeroifnull(F.array_max("matches.containment")).alias("score"),
     )
 

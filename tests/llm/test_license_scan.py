@@ -46,7 +46,9 @@ def test_names_and_notices_are_found_anywhere_without_python(spark, tmp_path, pl
     expected = {
         "MIT-License; apache\nLICENSE mit license": (3, 0, 4, "apache,mit", "apache,mit", 0),
         "mit licenseé, submit license, general license public": (0, None, None, "", "", 0),
-        "Licensed under CC BY-NC 4.0.": (0, None, None, "", "cc-by,cc-by-nc", 1),
+        "Licensed under CC BY-NC 4.0.": (0, None, None, "", "cc-by-nc", 1),
+        "Licensed under CC BY 4.0.": (0, None, None, "", "cc-by", 1),
+        "All rights reserved.": (0, None, None, "", "proprietary", 1),
         f"{prose(1, 50)}\n{wrapped}\n{prose(2)}": (0, None, None, "", "bsd", 18 / 19),
         f"{prose(1, 30_000)} GNU Lesser General Public License": (
             *(1, 30_002, 30_002),
