@@ -70,9 +70,10 @@ def place_documents(
 
 
 def write_shards(docs: DataFrame, placement: DataFrame, path: str) -> None:
-    """Write ``docs`` to the new folder ``path``, with one Parquet file per ``shard=N``.
+    """Write ``docs`` to the new folder ``path``, with one folder of Parquet files per ``shard=N``.
 
-    Rows are in the order of their slots. A column named ``shard`` is replaced.
+    Many tasks share a large shard. Its files, in the order of their names, hold the rows in the
+    order of their slots. A column named ``shard`` is replaced.
     """
     place = unused_name()
     places = placement.select(F.struct("doc_id", "text_hash", "shard").alias(place)).distinct()
@@ -80,8 +81,7 @@ def write_shards(docs: DataFrame, placement: DataFrame, path: str) -> None:
     (
         docs.join(places, same_id & (F.xxhash64(text_bytes()) == F.col(place).text_hash))
         .withColumn("shard", F.col(place).shard)
-        .repartition("shard")
-        .sortWithinPartitions("shard", "doc_id", F.col(place).text_hash)
+        .orderBy("shard", "doc_id", F.col(place).text_hash)
         .drop(place)
         .write.partitionBy("shard")
         .parquet(path)
