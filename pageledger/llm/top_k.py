@@ -5,11 +5,12 @@ gives a list of the vectors, sorted by that component. The lists are read from t
 been read bounds each score from below and above. Reading stops when no vector outside the best k
 can catch up, and only then are the winners' scores computed in full.
 
-Vectors and queries are both dealt into blocks of bounded size. One task searches one block of
-vectors for one block of queries, and Spark merges the blocks' winners.
+Vectors and queries are both dealt into blocks of bounded size. One task sorts the lists of a block
+of vectors and searches them for a block of queries, and Spark merges the blocks' winners.
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 # Bounds are compared whenever the unread part of the lists has shrunk by this factor.
 _READ_STEP = 4
+_QUERIES_AT_ONCE = 256
 
 
 def quantize(embeddings: DataFrame, scale: int) -> DataFrame:
@@ -37,7 +39,7 @@ def search_top_k(
     queries: DataFrame,
     k: int,
     vectors_per_block: int = 8192,
-    queries_per_block: int = 1024,
+    queries_per_block: int = 8192,
 ) -> DataFrame:
     """Each query's ``k`` best vectors, or all if fewer: ``query_id, rank, vec_id, score``.
 
@@ -67,53 +69,72 @@ def search_top_k(
     )
 
 
-def find_contenders(
-    queries: np.ndarray, vectors: np.ndarray, k: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Which vectors are among each query's best ``k``, ties included, and how deep it had to read.
+class SortedLists:
+    """The lists of a block of vectors, in a ``number`` type that holds every bound exactly.
 
     A query reads a dimension's list from the largest value if its weight there is positive, and
     from the smallest if it is negative. With the negated dimensions as lists of their own, all
-    weights are positive, and the bounds of a whole block of queries are two matrix products.
+    weights are positive, and the bounds of many queries at once are two matrix products.
     """
-    exact = _exact_type(queries, vectors)
-    weights = np.hstack([queries, -queries]).clip(min=0).astype(exact)
-    values = np.hstack([vectors, -vectors]).T.astype(exact)
-    owners = np.argsort(-values, axis=1)
-    lists = np.take_along_axis(values, owners, axis=1)
-    count, k = len(vectors), min(k, len(vectors))
-
-    contenders = np.zeros((len(queries), count), bool)
-    depths = np.zeros(len(queries), int)
-    # Until an entry is read, all that is known is that it lies between the list's end and its head.
-    least = np.repeat(lists[:, -1:], count, axis=1)
-    reading, depth = np.arange(len(queries)), 0
-    while len(reading):
-        read = slice(depth, depth := count - (count - depth) // _READ_STEP)
-        np.put_along_axis(least, owners[:, read], lists[:, read], axis=1)
-        most = np.maximum(least, lists[:, [depth - 1]])
-        bounds = weights[reading] @ least
-        bounds.partition(count - k, axis=1)
-        kth_lower_bound = bounds[:, [count - k]]
-        may_qualify = np.matmul(weights[reading], most, out=bounds) >= kth_lower_bound
-        contenders[reading], depths[reading] = may_qualify, depth
-        reading = reading[(np.count_nonzero(may_qualify, axis=1) > k) & (depth < count)]
-    return contenders, depths
+
+    def __init__(self, vectors: np.ndarray, number: type):
+        values = np.hstack([vectors, -vectors]).T.astype(number)
+        self._owners = np.argsort(-values, axis=1)
+        self._values = np.take_along_axis(values, self._owners, axis=1)
+
+    def find_contenders(self, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Which vectors are among each query's best ``k``, ties included, and how deep it read."""
+        lists, count = self._values, self._values.shape[1]
+        weights = np.hstack([queries, -queries]).clip(min=0).astype(lists.dtype)
+        k = min(k, count)
+
+        contenders = np.zeros((len(queries), count), bool)
+        depths = np.zeros(len(queries), int)
+        # An entry that has not been read lies between the list's end and the last one that has.
+        least = np.repeat(lists[:, -1:], count, axis=1)
+        reading, depth = np.arange(len(queries)), 0
+        while len(reading):
+            read = slice(depth, depth := count - (count - depth) // _READ_STEP)
+            np.put_along_axis(least, self._owners[:, read], lists[:, read], axis=1)
+            most = np.maximum(least, lists[:, [depth - 1]])
+            bounds = weights[reading] @ least
+            bounds.partition(count - k, axis=1)
+            kth_lower_bound = bounds[:, [count - k]]
+            may_qualify = np.matmul(weights[reading], most, out=bounds) >= kth_lower_bound
+            contenders[reading], depths[reading] = may_qualify, depth
+            reading = reading[(np.count_nonzero(may_qualify, axis=1) > k) & (depth < count)]
+        return contenders, depths
+
+
+def exact_type(queries: np.ndarray, vectors: np.ndarray) -> type:
+    """The fastest type of number that holds every bound without rounding."""
+    largest = (np.abs(queries.astype(float)) @ np.abs(vectors.astype(float)).max(axis=0)).max()
+    for kind, bits in ((np.float32, 24), (np.float64, 52), (np.int64, 62)):
+        if largest < 2**bits:
+            return kind
+    raise OverflowError("the components are too large for scores to fit in a long")
 
 
 def _search_block(query_block: pa.Table, vector_block: pa.Table, k: int) -> pa.Table:
     found = [np.empty((3, 0), np.int64)]
     if query_block.num_rows and vector_block.num_rows:
-        query_ids, ids = query_block["vec_id"].to_numpy(), vector_block["vec_id"].to_numpy()
-        queries, vectors = _matrices(query_block["vector"], vector_block["vector"])
-        own_rows = np.searchsorted(ids, query_ids, "right") - np.searchsorted(ids, query_ids)
-        contenders, _ = find_contenders(queries, vectors, k + own_rows.max())
-        for query_id, query, is_contender in zip(query_ids, queries, contenders):
+        found += _winners(query_block, vector_block, k)
+    return pa.table(dict(zip(("query_id", "vec_id", "score"), np.hstack(found))))
+
+
+def _winners(query_block: pa.Table, vector_block: pa.Table, k: int) -> Iterator[np.ndarray]:
+    query_ids, ids = query_block["vec_id"].to_numpy(), vector_block["vec_id"].to_numpy()
+    queries, vectors = _matrices(query_block["vector"], vector_block["vector"])
+    lists = SortedLists(vectors, exact_type(queries, vectors))
+    own_rows = np.searchsorted(ids, query_ids, "right") - np.searchsorted(ids, query_ids)
+    for start in range(0, len(queries), _QUERIES_AT_ONCE):
+        asked = slice(start, start + _QUERIES_AT_ONCE)
+        contenders, _ = lists.find_contenders(queries[asked], k + own_rows[asked].max())
+        for query_id, query, is_contender in zip(query_ids[asked], queries[asked], contenders):
             places = np.flatnonzero(is_contender & (ids != query_id))
             scores = vectors[places] @ query
             best = np.argsort(-scores, kind="stable")[:k]
-            found.append([np.full(len(best), query_id), ids[places[best]], scores[best]])
-    return pa.table(dict(zip(("query_id", "vec_id", "score"), np.hstack(found))))
+            yield np.stack([np.full(len(best), query_id), ids[places[best]], scores[best]])
 
 
 def _matrices(queries: pa.ChunkedArray, vectors: pa.ChunkedArray) -> list[np.ndarray]:
@@ -125,15 +146,6 @@ def _matrices(queries: pa.ChunkedArray, vectors: pa.ChunkedArray) -> list[np.nda
     return np.split(matrix, [len(queries)])
 
 
-def _exact_type(queries: np.ndarray, vectors: np.ndarray) -> type:
-    """The fastest type of number that holds every bound without rounding."""
-    largest = (np.abs(queries.astype(float)) @ np.abs(vectors.astype(float)).max(axis=0)).max()
-    for kind, bits in ((np.float32, 24), (np.float64, 52), (np.int64, 62)):
-        if largest < 2**bits:
-            return kind
-    raise OverflowError("the components are too large for scores to fit in a long")
-
-
 def _usable(rows: DataFrame) -> DataFrame:
     typed = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
     return typed.where(F.col("vec_id").isNotNull() & F.forall("vector", lambda x: x.isNotNull()))

@@ -8,10 +8,14 @@ import pytest
 
 from pageledger.llm.queries import nearest_embeddings
 from pageledger.llm.statements import NEAREST_EMBEDDINGS_SQL
-from pageledger.llm.top_k import find_contenders, quantize, search_top_k
+from pageledger.llm.top_k import SortedLists, exact_type, quantize, search_top_k
 from tests.compare import assert_same, run_sql, values
 
 
+def find_contenders(queries: np.ndarray, vectors: np.ndarray, k: int) -> tuple:
+    return SortedLists(vectors, exact_type(queries, vectors)).find_contenders(queries, k)
+
+
 @pytest.fixture
 def embeddings(spark):
     def build(rows):
