@@ -1,22 +1,20 @@
 """An exact Jaccard self-join on word shingles, which sorts documents into groups of near copies.
 
 A text that shares too few shingles with all other texts together is similar to none of them, and
-that settles most of a corpus. Of the rest, equal sets become one node, and ``set_links`` joins the
+that settles most of a corpus. Of the rest, equal texts become one node, and ``set_links`` joins the
 nodes with count-vector R-trees.
 """
 
 from fractions import Fraction
 
-import numpy as np
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pageledger.llm.columns import per_value, text_bytes, unused_name, with_fields
+from pageledger.llm.columns import per_value, text_bytes, unused_name
 from pageledger.llm.set_links import CHUNK_SHINGLES, share_of, spanning_links
-from pageledger.llm.shingles import count_shared, shingle_set
+from pageledger.llm.shingles import count_shingles, shingle_set
 from pageledger.operators.components import connected_components
-from pageledger.operators.keyed import join_summary, stack
+from pageledger.operators.keyed import join_summary
 from pageledger.scratch import broadcast_if_small, stage
 
 
@@ -81,22 +79,26 @@ def _label_documents(
         raise ValueError("similarity must be above 0 and at most 1, and the sizes positive")
     threshold = Fraction(similarity).limit_denominator(10_000)
     texts = docs.select("doc_id", text_bytes().alias("text"), _text_hash().alias("text_hash"))
+    texts = texts.withColumn("digest", F.unhex(F.sha2("text", 256)))
 
-    def summarize(text: bytes) -> tuple[int, bytes | None]:
-        shingles = shingle_set(text, width)
-        return len(shingles), xxhash.xxh3_128_digest(shingles) if len(shingles) else None
-
-    summary = per_value(summarize, F.col("text"), "n_shingles long, digest binary")
-    members = stage(with_fields(texts, summary).drop("text"))
-    nodes = _linkable_sets(texts, members, width, threshold)
+    members = stage(texts.withColumn("bytes", F.length("text")).drop("text"))
+    total_bytes = members.agg(F.zeroifnull(F.sum("bytes"))).first()[0]
+    counts = count_shingles(texts.withColumnRenamed("text_hash", "owner"), width, total_bytes)
+    counts = stage(counts.withColumnRenamed("owner", "text_hash"))
+    nodes = _linkable_sets(texts, counts, width, threshold)
     stars = connected_components(spanning_links(nodes, threshold, chunk_shingles))
     roots = nodes.join(stars, F.col("node") == F.col("high"), "left").select(
         "digest", F.coalesce("low", "node").alias("root")
     )
 
-    # A set that is no node is a group by itself. A root has 8 bytes and a digest 16.
+    # The copies of a text that is no node are a group. A root has 8 bytes and a digest 32.
     group = F.coalesce(F.unhex(F.lpad(F.hex("root"), 16, "0")), "digest")
-    grouped = members.join(roots, "digest", "left").withColumn("group", group)
+    grouped = stage(
+        members.join(counts, "text_hash")
+        .join(roots, "digest", "left")
+        .withColumn("group", F.when(F.col("n_shingles") > 0, group))
+        .select("doc_id", "text_hash", "n_shingles", "group")
+    )
     groups = grouped.groupBy("group").agg(
         F.min(_identity()).alias("leader"), F.count("*").alias("component_size")
     )
@@ -109,27 +111,19 @@ def _label_documents(
 
 
 def _linkable_sets(
-    texts: DataFrame, members: DataFrame, width: int, threshold: Fraction
+    texts: DataFrame, counts: DataFrame, width: int, threshold: Fraction
 ) -> DataFrame:
-    """One ``node`` for each distinct set that shares enough with the corpus to have a link."""
-    total = members.agg(F.zeroifnull(F.sum("n_shingles"))).first()[0]
-    shared = count_shared(texts.withColumnRenamed("text_hash", "owner"), width, total)
-    linkable = stage(
-        stack(members.select("text_hash", "n_shingles"), shared.toDF("text_hash", "shared"))
-        .groupBy("text_hash")
-        .agg((F.sum("shared") >= share_of(F.min("n_shingles"), threshold)).alias("shares_enough"))
-        .where("shares_enough")
+    """One ``node`` for each distinct text that shares enough with the corpus to have a link."""
+    needed = F.greatest(share_of(F.col("n_shingles"), threshold), F.lit(1))
+    linkable = stage(counts.where(F.col("n_shared") >= needed).select("text_hash"))
+    chosen = texts.join(broadcast_if_small(linkable), "text_hash", "left_semi")
+    shingles = per_value(lambda text: shingle_set(text, width), F.col("text"), "array<long>")
+    return stage(
+        chosen.dropDuplicates(["digest"]).select(
+            F.monotonically_increasing_id().alias("node"), "digest", shingles.alias("shingles")
+        )
     )
 
-    def describe(text: bytes) -> tuple[bytes, np.ndarray]:
-        shingles = shingle_set(text, width)
-        return xxhash.xxh3_128_digest(shingles), shingles
-
-    fields = per_value(describe, F.col("text"), "digest binary, shingles array<long>")
-    chosen = texts.join(broadcast_if_small(linkable), "text_hash", "left_semi").select("text")
-    sets = with_fields(chosen, fields).drop("text").dropDuplicates(["digest"])
-    return stage(sets.withColumn("node", F.monotonically_increasing_id()))
-
 
 def _text_hash() -> Column:
     return F.xxhash64(text_bytes())

@@ -1,5 +1,6 @@
 """Word shingles, and how many of each text's shingles occur in some other text."""
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -7,14 +8,23 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-SHINGLES_PER_RANGE = 2_000_000
+from pageledger.llm.columns import use_small_batches
+
+TEXT_BYTES_PER_RANGE = 12 * 1024**2
 MIN_RANGES = 128
 
 # An odd multiplier with well-spread bits: 2^64 divided by the golden ratio.
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 _BLOCK_SHINGLES = 500_000
-_SEVERAL = -1
+
+# A row for a range is either a parcel of keys, in one run for each of its owners, or a tally.
+_TALLY = pa.schema(dict.fromkeys(["owner", "n_shingles", "n_shared"], pa.int64()))
+_PARCEL = pa.schema(
+    {"keys": pa.list_(pa.int32()), "owners": pa.list_(pa.int64()), "runs": pa.list_(pa.int32())}
+)
+_DEALT = pa.schema([pa.field("range", pa.int32()), *_TALLY, *_PARCEL])
 
 
 def shingle_set(text: bytes, width: int) -> np.ndarray:
@@ -33,100 +43,112 @@ def shingle_set(text: bytes, width: int) -> np.ndarray:
     return shingles[_run_starts(shingles)]
 
 
-def count_shared(texts: DataFrame, width: int, total_shingles: int) -> DataFrame:
-    """Counts whose sum per ``owner`` is how many shingles of its ``text`` another owner has too.
+def count_shingles(texts: DataFrame, width: int, text_bytes: int) -> DataFrame:
+    """Per ``owner``, the ``n_shingles`` of its ``text`` and the ``n_shared`` with other owners.
 
-    Shingles are dealt by hash into ranges of bounded size, as arrays of 32-bit keys. A task sends
-    each key once per block however many of its texts hold it, so the most common passage adds next
-    to nothing to its range. Keys that collide, and copies of a text in several blocks, can raise a
-    sum, but nothing can lower it.
+    Shingles are dealt by hash into ranges of bounded size, as arrays of 32-bit keys. A task sends a
+    shingle once however many of its texts hold it, so the most common passage adds next to nothing
+    to its range. Keys that collide, and copies of a text in several tasks, can raise ``n_shared``,
+    but nothing can lower it.
     """
-    ranges = max(MIN_RANGES, total_shingles // SHINGLES_PER_RANGE)
+    use_small_batches()
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = tasks * math.ceil(max(MIN_RANGES, text_bytes / TEXT_BYTES_PER_RANGE) / tasks)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        dealer = _Dealer(ranges)
         for block in _blocks(batches, width):
-            yield _deal_block(block, ranges)
+            yield from dealer.deal(block)
 
-    parcel = "range long, keys array<int>, owners array<long>, runs array<int>, known array<int>"
     return (
         texts.select("owner", "text")
-        .mapInArrow(deal, parcel)
+        .mapInArrow(deal, from_arrow_schema(_DEALT))
+        .repartitionById(tasks, "range")
         .groupBy("range")
-        .applyInArrow(_count_range, "owner long, shared long")
+        .applyInArrow(_count_range, from_arrow_schema(_TALLY))
+        .groupBy("owner")
+        .agg(F.max("n_shingles").alias("n_shingles"), F.sum("n_shared").alias("n_shared"))
     )
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[dict[int, np.ndarray]]:
-    """The shingle sets by owner, a bounded number of shingles at a time."""
-    block, size = {}, 0
+    """The shingle set of each owner, once, a bounded number of shingles at a time."""
+    seen, block, size = set(), {}, 0
     for batch in batches:
         for owner, text in zip(batch["owner"].to_pylist(), batch["text"]):
-            if owner not in block:
+            if owner not in seen:
+                seen.add(owner)
                 block[owner] = shingle_set(text.as_py(), width)
                 size += len(block[owner])
             if size >= _BLOCK_SHINGLES:
                 yield block
                 block, size = {}, 0
-    if size:
+    if block:
         yield block
 
 
-def _deal_block(block: dict[int, np.ndarray], ranges: int) -> pa.RecordBatch:
-    """One parcel per range: ``keys`` in ``runs``, one run for each of the ``owners``.
-
-    Shingles that several owners of the block hold are already ``known`` to be shared. They are
-    counted for their owners here, and sent on just once, in a run whose ``known`` is ``_SEVERAL``.
-    """
-    owners = np.array([*block, 0], np.int64)
-    shingles = np.concatenate(list(block.values()))
-    holders = np.repeat(np.arange(len(block)), list(map(len, block.values())))
-    order = np.argsort(shingles)
-    shingles, holders = shingles[order], holders[order]
-    starts = _run_starts(shingles)
-    counts = np.diff(starts, append=len(shingles))
-    known = np.bincount(holders[np.repeat(counts > 1, counts)], minlength=len(block))
-
-    shingles, holders = shingles[starts], np.where(counts > 1, len(block), holders[starts])
-    # A slot is a range and a holder. Each owner's known count goes to a range of its own choosing.
-    slots = (shingles >> 32) % ranges * len(owners) + holders
-    sharers = np.flatnonzero(known)
-    known_slots = owners[sharers] % ranges * len(owners) + sharers
-    order = np.argsort(slots)
-    slots, keys = slots[order], shingles[order].astype(np.int32)
-    used = np.sort(np.concatenate([slots[_run_starts(slots)], known_slots]))
-    used = used[_run_starts(used)]
-    key_starts = np.append(np.searchsorted(slots, used), len(keys))
-    used_ranges, used_holders = np.divmod(used, len(owners))
-    used_known = np.where(used_holders == len(block), _SEVERAL, 0).astype(np.int32)
-    used_known[np.searchsorted(used, known_slots)] = known[sharers]
-
-    cuts = np.append(_run_starts(used_ranges), len(used))
-    return pa.record_batch(
-        {
-            "range": used_ranges[cuts[:-1]],
-            "keys": pa.ListArray.from_arrays(key_starts[cuts], keys),
-            "owners": pa.ListArray.from_arrays(cuts, owners[used_holders]),
-            "runs": pa.ListArray.from_arrays(cuts, np.diff(key_starts).astype(np.int32)),
-            "known": pa.ListArray.from_arrays(cuts, used_known),
-        }
-    )
-
-
-def _count_range(parcels: pa.Table) -> pa.Table:
-    keys, owners, runs, known = (
-        parcels[name].combine_chunks().flatten().to_numpy()
-        for name in ("keys", "owners", "runs", "known")
-    )
-    owners, places = np.unique(owners, return_inverse=True)
-    places = np.where(known == _SEVERAL, len(owners), places)
-    pairs = np.sort(keys.astype(np.int64) << 32 | np.repeat(places, runs))
+class _Dealer:
+    """Deals the blocks of one task, and remembers a block's worth of shingles that were shared."""
+
+    def __init__(self, ranges: int):
+        self._ranges, self._common = ranges, np.empty(0, np.int64)
+
+    def deal(self, block: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
+        """Tally the shingles that are known to be shared, and send them once, without an owner."""
+        owners, sizes = np.array(list(block)), list(map(len, block.values()))
+        shingles = np.concatenate(list(block.values()))
+        order = np.argsort(shingles)
+        holders = np.repeat(np.arange(len(block)), sizes)[order]
+        starts = _run_starts(shingles[order])
+        shingles, counts = shingles[order[starts]], np.diff(starts, append=len(order))
+
+        is_sent = _are_among(shingles, self._common)
+        is_shared = is_sent | (counts > 1)
+        known = np.bincount(holders[np.repeat(is_shared, counts)], minlength=len(block))
+        yield _dealt(range=owners % self._ranges, owner=owners, n_shingles=sizes, n_shared=known)
+
+        holders = np.where(is_shared, len(block), holders[starts])
+        yield self._parcels(shingles[~is_sent], holders[~is_sent], pa.array([*block, None]))
+        kept = self._common if len(self._common) < _BLOCK_SHINGLES else shingles[is_sent]
+        self._common = np.sort(np.concatenate([kept, shingles[is_shared & ~is_sent]]))
+
+    def _parcels(self, shingles: np.ndarray, holders: np.ndarray, owners: pa.Array):
+        slots = (shingles >> 32) % self._ranges * len(owners) + holders
+        order = np.argsort(slots)
+        slots, keys = slots[order], shingles[order].astype(np.int32)
+        run_starts = np.append(_run_starts(slots), len(keys))
+        run_ranges, run_holders = np.divmod(slots[run_starts[:-1]], len(owners))
+        cuts = np.append(_run_starts(run_ranges), len(run_ranges))
+        return _dealt(
+            range=run_ranges[cuts[:-1]],
+            keys=pa.ListArray.from_arrays(run_starts[cuts], keys),
+            owners=pa.ListArray.from_arrays(cuts, owners.take(run_holders)),
+            runs=pa.ListArray.from_arrays(cuts, np.diff(run_starts).astype(np.int32)),
+        )
+
+
+def _dealt(**columns) -> pa.RecordBatch:
+    blank = {field.name: pa.nulls(len(columns["range"]), field.type) for field in _DEALT}
+    return pa.record_batch(blank | columns, schema=_DEALT)
+
+
+def _count_range(dealt: pa.Table) -> pa.Table:
+    """The tallies that came to a range, and one for each owner that shares some of its keys."""
+    keys, owners, runs = (dealt[name].combine_chunks().flatten() for name in _PARCEL.names)
+    owners = owners.dictionary_encode()
+    nobody = len(owners.dictionary)
+    places = owners.indices.fill_null(nobody).to_numpy()
+    pairs = np.sort(keys.to_numpy().astype(np.int64) << 32 | np.repeat(places, runs))
     holders, starts = pairs & 0xFFFFFFFF, _run_starts(pairs >> 32)
     counts = np.diff(starts, append=len(pairs))
     is_shared = np.repeat(holders[starts] != holders[starts + counts - 1], counts)
-    shared = np.bincount(holders[is_shared], minlength=len(owners) + 1)
-    np.add.at(shared, places, known)
-    sharers = np.flatnonzero(shared[:-1])
-    return pa.table({"owner": owners[sharers], "shared": shared[sharers]})
+    shared = np.bincount(holders[is_shared], minlength=nobody)[:nobody]
+    found = pa.table([owners.dictionary, pa.nulls(nobody, pa.int64()), shared], schema=_TALLY)
+    return pa.concat_tables([dealt.select(_TALLY.names).drop_null(), found.filter(shared > 0)])
+
+
+def _are_among(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
+    return np.searchsorted(ordered, values, "right") > np.searchsorted(ordered, values)
 
 
 def _run_starts(ordered: np.ndarray) -> np.ndarray:

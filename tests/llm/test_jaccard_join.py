@@ -73,6 +73,11 @@ def test_one_row_of_each_group_stays_whatever_the_ids(documents):
     assert Counter(values(kept, "doc_id", "text")) == Counter(staying)
 
 
+def test_texts_without_words_are_linked_with_nothing(documents):
+    found = group_near_copies(documents([None, "", "", " "]))
+    assert values(found, "doc_id", "n_shingles", "component_id") == [(n, 0, n) for n in range(4)]
+
+
 def test_no_rows_give_no_rows(documents):
     assert group_near_copies(documents([])).isEmpty()
 
@@ -86,8 +91,8 @@ def test_shared_shingles_are_counted_within_and_across_blocks(
     holders = Counter(shingle for text in texts for shingle in shingles_of(text))
     shared = [sum(holders[shingle] > 1 for shingle in shingles_of(text)) for text in texts]
     owned = documents(texts).select(F.col("doc_id") - 9, text_bytes()).toDF("owner", "text")
-    found = shingles.count_shared(owned, 5, total_shingles=0).groupBy("owner").sum("shared")
-    assert values(found) == [(n - 9, count) for n, count in enumerate(shared) if count]
+    found = shingles.count_shingles(owned.repartition(3), 5, text_bytes=0)
+    assert values(found) == [(n - 9, len(shingles_of(t)), shared[n]) for n, t in enumerate(texts)]
 
 
 @pytest.mark.parametrize("count", [1, 8, 9, 100])
