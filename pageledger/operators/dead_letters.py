@@ -5,26 +5,26 @@ from pyspark.sql import functions as F
 
 from pageledger.functions.states import has_status, is_finished
 from pageledger.operators.keyed import join_summary
-from pageledger.operators.planning import page_sorted_keys, payload_keys
-from pageledger.sources.spec import SourceSpec
+from pageledger.operators.planning import page_sorted_keys, payload_keys, payload_lists
+from pageledger.policy import MAX_KEYS_PER_CALL
+from pageledger.sources.registry import by_source
 
 
-def screen_open_pages(spec: SourceSpec, jobs: DataFrame) -> DataFrame:
+def screen_open_pages(jobs: DataFrame) -> DataFrame:
     """The pending and running jobs with their ``suspect_keys`` and number of ``clean_keys``.
 
     A key is suspect if it occurs in a dead page and in no page that was done.
     """
     suspects = (
-        payload_keys(spec, jobs.where(is_finished()).select("status", "page_payload"))
+        _keys_of(jobs.where(is_finished()))
         .groupBy("key_text")
         .agg(F.every(has_status("dead")).alias("suspect"))
         .where("suspect")
     )
     open_jobs = jobs.where(has_status("pending", "in_progress"))
     key, suspect = F.col("key_text"), F.col("suspect").isNotNull()
-    open_keys = payload_keys(spec, open_jobs.select("job_id", "page_payload"))
     findings = (
-        join_summary(open_keys, suspects, ["key_text"], "left")
+        join_summary(_keys_of(open_jobs), suspects, ["key_text"], "left")
         .groupBy("job_id")
         .agg(
             F.sort_array(F.collect_set(F.when(suspect, key))).alias("suspect_keys"),
@@ -34,19 +34,23 @@ def screen_open_pages(spec: SourceSpec, jobs: DataFrame) -> DataFrame:
     return open_jobs.join(findings, "job_id", "left")
 
 
-def redrive_pages(spec: SourceSpec, jobs: DataFrame) -> DataFrame:
+def redrive_pages(jobs: DataFrame) -> DataFrame:
     """Fresh pages, per source and list, of the dead keys that no later page has collected."""
     died_at = F.max(F.when(has_status("dead"), F.col("updated_at")))
     collected_at = F.max(F.when(has_status("done"), F.col("loaded_at")))
     still_owed = died_at.isNotNull() & ~(collected_at > died_at).eqNullSafe(True)
     owed = (
-        payload_keys(spec, jobs.where(is_finished()))
+        _keys_of(jobs.where(is_finished()))
         .groupBy("source", "key_field", "key_text")
         .agg(still_owed.alias("owed"))
         .where("owed")
         .drop("owed")
     )
-    pages = page_sorted_keys(owed, "key_text", spec.batch_cap, within=["source", "key_field"])
+    pages = page_sorted_keys(owed, "key_text", MAX_KEYS_PER_CALL, within=["source", "key_field"])
     return pages.select(
         "source", "key_field", F.col("page_index").cast("int").alias("page_no"), "page_keys"
     )
+
+
+def _keys_of(jobs: DataFrame) -> DataFrame:
+    return payload_keys(jobs, by_source(payload_lists))

@@ -9,7 +9,7 @@ from pageledger.functions.json_text import to_json
 from pageledger.functions.keys import row_keys
 from pageledger.operators.keyed import join_summary, stack
 from pageledger.operators.ordering import Running, with_running
-from pageledger.operators.planning import payload_keys
+from pageledger.operators.planning import payload_keys, payload_lists
 from pageledger.scratch import is_small, stage
 from pageledger.sources.spec import Side, SourceSpec
 
@@ -126,7 +126,7 @@ def _matches(spec: SourceSpec, pages: DataFrame, parents: DataFrame) -> DataFram
     scan instead of shuffling them.
     """
     key = ["key_field", "key_text"]
-    found = payload_keys(spec, pages).join(key_index(spec, parents), key)
+    found = payload_keys(pages, payload_lists(spec)).join(key_index(spec, parents), key)
     return stage(found.drop(*key).distinct())
 
 

@@ -95,9 +95,14 @@ def pending_jobs(pages: DataFrame) -> DataFrame:
     ).to(schemas.CHANGED_JOBS)
 
 
+def payload_lists(spec: SourceSpec) -> Column:
+    """The ``key_lists`` of a job's payload."""
+    return key_lists("page_payload", spec.key_lists)
+
+
 def payload_size(spec: SourceSpec) -> Column:
     """The number of elements in all lists of a job's payload, 0 if it is unreadable."""
-    return F.size(all_keys(key_lists("page_payload", spec.key_lists)))
+    return F.size(all_keys(payload_lists(spec)))
 
 
 def size_verdict(spec: SourceSpec, size: Column) -> Column:
@@ -110,10 +115,9 @@ def payload_verdict(spec: SourceSpec) -> Column:
     return let(payload_size(spec), lambda size: size_verdict(spec, size))
 
 
-def payload_keys(spec: SourceSpec, jobs: DataFrame) -> DataFrame:
-    """One row per job, list (``key_field``) and distinct non-null key in it (``key_text``)."""
+def payload_keys(jobs: DataFrame, lists: Column) -> DataFrame:
+    """One row per job, ``key_field`` of its ``lists`` and distinct non-null ``key_text`` there."""
     others = jobs.drop("page_payload").columns
-    lists = F.explode(key_lists("page_payload", spec.key_lists)).alias("key_field", "keys")
-    return jobs.select(*others, lists).select(
+    return jobs.select(*others, F.explode(lists).alias("key_field", "keys")).select(
         *others, "key_field", F.explode(usable(F.col("keys"))).alias("key_text")
     )

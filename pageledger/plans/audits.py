@@ -3,13 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pageledger.functions.keys import all_keys, key_lists
+from pageledger.functions.keys import all_keys
 from pageledger.functions.states import has_status
 from pageledger.operators import constraints
 from pageledger.operators.keyed import join_summary, stack, tally
 from pageledger.operators.landing import PAGE, answered_keys, by_page, page_figures
 from pageledger.operators.lookup import key_index
-from pageledger.operators.planning import payload_keys, plan_pages, validate_requests
+from pageledger.operators.planning import payload_keys, payload_lists, plan_pages, validate_requests
 from pageledger.operators.queue import queue_findings
 from pageledger.sources.helpdesk import HELPDESK
 from pageledger.sources.registry import by_source
@@ -123,11 +123,10 @@ def stored_plan_audit(
     registry = ledger.registry()
     requests = ledger.read("fetch_requests").join(registry, "source", "left_semi")
     planned = plan_pages(validate_requests(requests, registry))
-    stored_lists = by_source(lambda spec: key_lists("page_payload", spec.key_lists))
     stored = (
         ledger.read("page_jobs")
         .join(requests, "request_id", "left_semi")
-        .select(*PAGE, stored_lists.alias("lists"))
+        .select(*PAGE, by_source(payload_lists).alias("lists"))
     )
 
     lists, page_keys = F.col("lists"), F.col("page_keys")
@@ -155,7 +154,8 @@ def unanswered_keys(spark: SparkSession, data_dir: str, store_dir: str | None =
     """List the keys of done pages that brought no row, and whether the source knows them today."""
     ledger = Ledger(spark, data_dir, store_dir)
     key = ["key_field", "key_text"]
-    asked = payload_keys(HELPDESK, ledger.read("page_jobs").where(has_status("done")))
+    done = ledger.read("page_jobs").where(has_status("done"))
+    asked = payload_keys(done, payload_lists(HELPDESK))
     known = key_index(HELPDESK, ledger.read("incidents")).select(*key).distinct()
     answered = answered_keys(HELPDESK, ledger.read("landing_rows"))
     unanswered = asked.join(answered, [*PAGE, *key], "left_anti")

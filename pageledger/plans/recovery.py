@@ -10,7 +10,6 @@ from pageledger.operators import dead_letters, kill_switch, queue, transitions
 from pageledger.operators.keyed import stack, tally
 from pageledger.policy import DEFAULT_NOW, MAX_ATTEMPTS, WORKERS_PER_SOURCE
 from pageledger.scratch import spread, stage
-from pageledger.sources.helpdesk import HELPDESK
 from pageledger.storage.ledger import Ledger
 from pageledger.workflows.control import (
     SCREENED_PAGES,
@@ -204,7 +203,7 @@ def hold_poisoned_pages(
     worker takes a held page until a later screening lets it go. Returns the held ones.
     """
     ledger = Ledger(spark, data_dir, store_dir)
-    screened = dead_letters.screen_open_pages(HELPDESK, spread(ledger.read("page_jobs"), "job_id"))
+    screened = dead_letters.screen_open_pages(spread(ledger.read("page_jobs"), "job_id"))
     lane = F.when(F.array_size("suspect_keys") > 0, "held").otherwise("runnable")
     stored = ledger.publish(SCREENED_PAGES, screened.withColumn("lane", lane), split_by=["lane"])
     return stored.where(F.col("lane") == "held").select(
@@ -224,7 +223,7 @@ def redrive_dead_pages(
     With ``apply``, they are stored and queued as new requests.
     """
     ledger = Ledger(spark, data_dir, store_dir)
-    pages = dead_letters.redrive_pages(HELPDESK, spread(ledger.read("page_jobs"), "job_id"))
+    pages = dead_letters.redrive_pages(spread(ledger.read("page_jobs"), "job_id"))
     if apply:
         tag = f"redrive{int(now.timestamp())}"
         indexed = pages.withColumnRenamed("page_no", "page_index")

@@ -60,6 +60,15 @@ def test_stored_bodies_are_inspected_and_loaded_by_their_source(spark, store, on
     assert values(streamed, "o_orderkey") == [1, 2]
 
 
+def test_dead_pages_are_redriven_by_the_key_lists_of_their_source(spark, export):
+    orders = job("orders", "dead", source="storefront", page_payload='{"customer_keys": [7]}')
+    pages = recovery.redrive_dead_pages(spark, export(page_jobs=[job("incidents", "dead"), orders]))
+    assert values(pages) == [
+        ("helpdesk", "incident_ids", 0, ["A"]),
+        ("storefront", "customer_keys", 0, ["7"]),
+    ]
+
+
 def test_a_lease_is_as_long_as_its_source_says(spark, export, monkeypatch):
     monkeypatch.setattr(registry, "_OTHERS", [replace(STOREFRONT, lease=timedelta(hours=1))])
     data_dir = export(
