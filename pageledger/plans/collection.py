@@ -90,18 +90,18 @@ def work_open_pages(
     """
     ledger = Ledger(spark, data_dir, store_dir)
     job_table = ledger.table("page_jobs")
-    tag, changes = job_table.next_tag("pass"), []
+    tag = job_table.next_tag("pass")
+    resumed = job_table.written(f"{tag}.claimed")
     if job_table.has(f"{tag}.claimed"):
-        claimed = job_table.written(f"{tag}.claimed")
-        resumed = store_jobs(ledger, collect_pages(ledger, claimed, tag, now), tag)
-        tag, changes = job_table.next_tag("pass"), [resumed.where(has_status("done"))]
+        resumed = store_jobs(ledger, collect_pages(ledger, resumed, tag, now), tag)
+        tag = job_table.next_tag("pass")
 
     jobs = gated(ledger, job_table.read())
     collected = collect_pages(ledger, jobs.where(gate_is("ok")), tag, now)
     others = transitions.turn_away(jobs.where(~gate_is("ok")), now)
     store_jobs(ledger, stack(others, collected), tag)
 
-    fetched = stack(collected, *changes).withColumn("gate", F.lit("ok"))
+    fetched = stack(collected, resumed.where(has_status("done"))).withColumn("gate", F.lit("ok"))
     outcome = (
         F.when(gate_is("finished"), "skipped")
         .when(gate_is("unknown_source", "held"), F.col("gate"))

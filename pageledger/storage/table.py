@@ -126,7 +126,8 @@ class Table:
 
     def rows_of(self, commits: Sequence[Commit | None]) -> DataFrame:
         """The rows of the given writes, of which skipped ones have none."""
-        return self._scan(list(filter(None, commits)), {}).to(self.schema)
+        made = list(filter(None, commits))
+        return self._scan(made, {}).to(self.schema) if made else self._no_rows()
 
     def read(self, version: int | None = None, **in_folder) -> DataFrame:
         """The table as it is, or as it was after its first ``version`` commits.
@@ -250,9 +251,12 @@ class Table:
             rows = rows.where(F.col(name).eqNullSafe(value)) if name in rows.columns else rows
         return rows
 
+    def _no_rows(self) -> DataFrame:
+        return self.spark.range(1).limit(0).select().to(self.schema)
+
     def _base(self, in_folder: Mapping) -> DataFrame:
         if not self.base:
-            return self.spark.range(1).limit(0).select().to(self.schema)
+            return self._no_rows()
         rows = self.spark.read.schema(self.schema).parquet(self.base)
         for name, value in in_folder.items():
             rows = rows.where(self.folders[name].eqNullSafe(value))

@@ -17,6 +17,7 @@ from pageledger.operators import transitions
 from pageledger.operators.bodies import is_loadable, landing_records, parse_bodies, parse_own_bodies
 from pageledger.operators.keyed import stack
 from pageledger.operators.kill_switch import of_running_sources
+from pageledger.operators.landing import PAGE
 from pageledger.operators.lookup import answer_pages
 from pageledger.operators.raw_zone import manifest_entries, with_fingerprint
 from pageledger.scratch import spread
@@ -24,7 +25,7 @@ from pageledger.sources.registry import split_by_source
 from pageledger.sources.spec import SourceSpec
 from pageledger.storage.ledger import Ledger
 from pageledger.storage.table import PARQUET_BODIES, Table
-from pageledger.workflows.control import store_jobs
+from pageledger.workflows.control import store_claims, store_jobs
 from pageledger.workflows.submit import store_requests
 
 
@@ -60,7 +61,7 @@ def claim_pages(
     """Store a claim on each job, with the path that its bytes will go to."""
     claimed = transitions.claim(jobs, F.lit(True), now)
     addressed = claimed.withColumn("raw_uri", page_uri() if raw_uri is None else raw_uri)
-    return store_jobs(ledger, addressed, f"{tag}.claimed")
+    return store_claims(ledger, addressed, tag)
 
 
 def land_and_load(
@@ -75,23 +76,29 @@ def land_and_load(
 
     Returns the answered jobs, not yet marked done, with the number of ``records`` of each.
     """
-    manifest = ledger.table("raw_manifest")
+    zone, manifest = ledger.table("raw_pages"), ledger.table("raw_manifest")
+    was_stopped = zone.has(tag)
 
-    objects = ledger.table("raw_pages").append(answers, tag)
-    listed = manifest.upsert(manifest_entries(with_fingerprint(objects), claimed), f"{tag}.landed")
+    def still_claimed(stored: DataFrame) -> DataFrame:
+        return stored.join(claimed, PAGE, "left_semi") if was_stopped else stored
+
+    objects = still_claimed(zone.append(answers, tag))
+    entries = manifest_entries(with_fingerprint(objects), claimed)
+    listed = still_claimed(manifest.upsert(entries, f"{tag}.landed"))
     answered = claimed.join(listed, "job_id", "left_semi")
     landed = store_jobs(ledger, transitions.land(answered, now), f"{tag}.landed")
 
     def load(spec: SourceSpec, bodies: DataFrame) -> DataFrame:
-        records = landing_records(parse(spec, spread(bodies, "raw_uri")), F.lit(now))
-        return ledger.landing(spec).append(records, tag).select(F.col("_raw_uri").alias("raw_uri"))
+        rows = landing_records(parse(spec, spread(bodies, "raw_uri")), F.lit(now))
+        return ledger.landing(spec).append(rows, tag).select(F.col("_raw_uri").alias("raw_uri"))
 
     counts = stack(*(load(*part) for part in split_by_source(objects))).groupBy("raw_uri").count()
     counted = manifest.upsert(
         listed.join(counts, "raw_uri", "left").withColumn("record_count", F.zeroifnull("count")),
         f"{tag}.loaded",
     )
-    return landed.join(counted.select("job_id", F.col("record_count").alias("records")), "job_id")
+    records = still_claimed(counted).select("job_id", F.col("record_count").alias("records"))
+    return landed.join(records, "job_id")
 
 
 def collect_pages(

@@ -5,6 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pageledger.functions.states import has_status
 from pageledger.operators.events import events_of
 from pageledger.operators.queue import last_heartbeats
 from pageledger.operators.transitions import with_gate
@@ -32,6 +33,21 @@ def store_jobs(ledger: Ledger, jobs: DataFrame, tag: str = "") -> DataFrame:
     return stored.drop("events")
 
 
+def store_claims(ledger: Ledger, claimed: DataFrame, tag: str) -> DataFrame:
+    """Store the claims of the run with this tag, and return them.
+
+    A run that was stopped gets its earlier claims instead, less those that have ended since: their
+    pages now belong to whoever ended them.
+    """
+    job_table, claim_tag = ledger.table("page_jobs"), f"{tag}.claimed"
+    was_stopped = job_table.has(claim_tag)
+    stored = store_jobs(ledger, claimed, claim_tag)
+    if not was_stopped:
+        return stored
+    running = job_table.read().where(has_status("in_progress"))
+    return stored.join(running, ["job_id", "attempts"], "left_semi")
+
+
 def held_pages(ledger: Ledger) -> DataFrame:
     """The ``job_id`` of each page that the latest screening has held back."""
     folders = {"lane": F.lit(None)}

@@ -16,7 +16,7 @@ from pageledger.sources.live import CALLS, call_source
 from pageledger.sources.registry import by_source
 from pageledger.storage.ledger import Ledger
 from pageledger.workflows.collect import land_and_load
-from pageledger.workflows.control import held_pages, store_jobs
+from pageledger.workflows.control import held_pages, store_claims
 
 
 def claim_a_minute(ledger: Ledger, workers: int, tag: str, now: datetime) -> DataFrame:
@@ -25,7 +25,7 @@ def claim_a_minute(ledger: Ledger, workers: int, tag: str, now: datetime) -> Dat
         ledger.read("page_jobs"), ledger.registry(), held_pages(ledger), now, workers
     )
     claimed = decided.where(F.col("action") == "claimed").withColumn("raw_uri", page_uri())
-    return store_jobs(ledger, claimed, f"{tag}.claimed")
+    return store_claims(ledger, claimed, tag)
 
 
 def fetch_claimed(
