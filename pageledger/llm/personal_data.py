@@ -5,13 +5,14 @@ schemes and cues such as "iban". A small parser then grows each anchor to the li
 and validates it. Text without anchors costs nothing more.
 
 Within a kind, values are taken from left to right and do not overlap. One that has the right shape
-but fails validation is dropped whole, and no part of it is tried again.
+but fails validation is dropped whole. Numbers that stand side by side read as one such value, so
+card and phone numbers in their customary forms are picked out of it, as kinds of their own.
 """
 
 import re
 import string
 from collections import defaultdict
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import ahocorasick
@@ -113,6 +114,10 @@ def _is_card_number(digits: str) -> bool:
     return 12 <= len(digits) <= 19 and sum(n // 10 + n % 10 for n in weighted) % 10 == 0
 
 
+def _is_phone_number(digits: str) -> bool:
+    return 9 <= len(digits) <= 15
+
+
 def _is_iban(value: str) -> bool:
     """Whether the length is possible and the ISO 7064 check digits are right."""
     compact = value.replace(" ", "")
@@ -132,6 +137,21 @@ def _iban(text: str, anchor: Anchor) -> Value | None:
     return Value(found.start, found.start + len(value), True) if value else None
 
 
+# The prefixes that issuers give their access keys, each with the shape of what follows it.
+_KEY_SHAPES = {
+    "akia": _following_cue(r"([a-z0-9]{16})\b"),
+    "aiza": _following_cue(r"([a-z0-9_-]{35})(?![a-z0-9_-])"),
+    "ghp_": _following_cue(r"([a-z0-9]{36})\b"),
+    "sk_live_": _following_cue(r"([a-z0-9]{24,}+)"),
+    "xoxb-": _following_cue(r"([a-z0-9-]{24,}+)"),
+}
+
+
+def _access_key(text: str, anchor: Anchor) -> Value | None:
+    found = _KEY_SHAPES[text[anchor.start : anchor.end]](text, anchor)
+    return found and found._replace(start=anchor.start)
+
+
 _SCHEMES = ("http", "https", "ftp", "sftp", "ssh", "postgres", "postgresql", "mysql", "redis")
 _SECRET_CUES = ("token", "password", "passwd", "secret", "api_key", "apikey", "access_key")
 
@@ -142,7 +162,7 @@ _FINDERS: dict[str, tuple[list[str], Parser]] = {
     "card": (list(string.digits), _starting_at_anchor(_GROUPED_DIGITS, _is_card_number)),
     "phone": (
         [f"+{digit}" for digit in string.digits],
-        _starting_at_anchor(_INTERNATIONAL_NUMBER, lambda digits: 9 <= len(digits) <= 15),
+        _starting_at_anchor(_INTERNATIONAL_NUMBER, _is_phone_number),
     ),
     "local_phone": (
         ["tel", "telephone", "phone", "mobile", "fax"],
@@ -164,8 +184,23 @@ _FINDERS: dict[str, tuple[list[str], Parser]] = {
         list(_SECRET_CUES),
         _following_cue(r"""["']? ?[:=] ?["']?([a-z0-9_+/=-]{8,})""", lambda v: bool(_digits(v))),
     ),
+    "access_key": (list(_KEY_SHAPES), _access_key),
 }
-KINDS = tuple(_FINDERS)
+
+# The forms in which a number can be told from its neighbours. A tenth of all numbers pass the Luhn
+# check, so groups parted by blanks count only if they begin as the major networks' cards do.
+_ADJOINING = "adjoining_"
+_CUSTOMARY_FORMS = {
+    "card": (
+        re.compile(
+            r"(?<![0-9-])(?:[0-9]{15,19}|[0-9]{4}(?:-[0-9]{4}){3}"
+            r"|[3-6][0-9]{3}(?: [0-9]{4}){3}|3[0-9]{3}[ -][0-9]{6}[ -][0-9]{5})(?![0-9-])"
+        ),
+        _is_card_number,
+    ),
+    "phone": (re.compile(r"\+[0-9](?:[ ().-]*+[0-9]){8,14}(?![.-]?[0-9])"), _is_phone_number),
+}
+KINDS = (*_FINDERS, *(_ADJOINING + kind for kind in _CUSTOMARY_FORMS))
 
 
 def _build_automaton() -> ahocorasick.Automaton:
@@ -214,14 +249,27 @@ def find_spans(text: str) -> list[Span]:
             consumed[kind] = value.end
             if value.is_valid:
                 spans.append(Span(kind, value.start, value.end))
+            elif kind in _CUSTOMARY_FORMS:
+                spans += _picked_from(plain, value, kind)
     return sorted(spans, key=lambda span: (span.start, KINDS.index(span.kind)))
 
 
+def _picked_from(text: str, run: Value, kind: str) -> Iterator[Span]:
+    """The valid numbers within a run of digits that is not one as a whole."""
+    form, is_valid = _CUSTOMARY_FORMS[kind]
+    start = run.start
+    while found := form.search(text, start, run.end):
+        start = found.start() + 1
+        if is_valid(_digits(found[0])):
+            yield Span(_ADJOINING + kind, *found.span())
+            start = found.end()
+
+
 def mask_text(text: str) -> str:
     """One text with its personal data replaced by marks."""
     parts, done = [], 0
     for kind, start, end in find_spans(text):
         if start >= done:
-            parts += [text[done:start], f"[{kind.upper()}]"]
+            parts += [text[done:start], f"[{kind.removeprefix(_ADJOINING).upper()}]"]
         done = max(done, end)
     return "".join([*parts, text[done:]])
