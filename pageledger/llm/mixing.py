@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pageledger.llm.columns import unused_name
+from pageledger.operators.keyed import join_summary
 from pageledger.operators.ordering import Running, with_running
 from pageledger.scratch import broadcast_if_small, stage
 
@@ -115,27 +116,43 @@ def divide_budget(leaves: DataFrame, recipe: Recipe) -> DataFrame:
         nodes = nodes.withColumns(
             {"parent": F.slice("path", 1, depth), "weight": _weight(recipe, F.col("path"))}
         )
+        turns = _turns(nodes)
         if budgets is None:
-            nodes = nodes.withColumn("to_divide", F.lit(float(total)))
+            turns = turns.withColumn("to_divide", F.lit(float(total)))
         else:
-            nodes = nodes.join(budgets.toDF("parent", "to_divide"), "parent")
-        budgets = _fill_siblings(nodes)
+            turns = turns.join(budgets.toDF("parent", "to_divide"), "parent")
+        budgets = _fill_siblings(nodes, turns)
     return budgets.select("path", F.round("budget").cast("long").alias("budget"))
 
 
-def _fill_siblings(nodes: DataFrame) -> DataFrame:
-    """Give siblings the same number of tokens per unit of weight, or their capacity if less.
+def _turns(nodes: DataFrame) -> DataFrame:
+    """The turns in which siblings run dry: the capacity ``drained`` before, and the weight left.
 
-    In the order in which siblings run dry, each suggests the rate that would hold if exactly those
-    before it did. The highest suggestion is the true rate.
+    Siblings that run dry together are summed before the shuffle. Sizes that add up to n tokens have
+    fewer than sqrt(2 n) different values, so even millions of small sources make few turns.
     """
+    turns = nodes.groupBy("parent", (F.col("capacity") / F.col("weight")).alias("dry_at")).agg(
+        F.sum("capacity").alias("capacity"), F.sum("weight").alias("weight")
+    )
     siblings = Window.partitionBy("parent")
-    in_turn = siblings.orderBy(F.col("capacity") / F.col("weight"), "path")
-    drained = F.sum("capacity").over(in_turn.rowsBetween(Window.unboundedPreceding, -1))
-    last_first = siblings.orderBy(F.desc(F.col("capacity") / F.col("weight")), F.desc("path"))
-    rate = (F.col("to_divide") - F.zeroifnull(drained)) / F.sum("weight").over(last_first)
-    budget = F.least("capacity", F.col("weight") * F.max("rate").over(siblings))
-    return nodes.withColumn("rate", rate).select("path", budget.alias("budget"))
+    before = siblings.orderBy("dry_at").rowsBetween(Window.unboundedPreceding, -1)
+    return turns.select(
+        "parent",
+        F.zeroifnull(F.sum("capacity").over(before)).alias("drained"),
+        F.sum("weight").over(siblings.orderBy(F.desc("dry_at"))).alias("weight_left"),
+    )
+
+
+def _fill_siblings(nodes: DataFrame, turns: DataFrame) -> DataFrame:
+    """Give siblings the same number of tokens per unit of weight, or their capacity if less.
+
+    Each turn suggests the rate that would hold if exactly the siblings before it ran dry. The
+    highest suggestion is the true rate.
+    """
+    suggested = (F.col("to_divide") - F.col("drained")) / F.col("weight_left")
+    rates = turns.groupBy("parent").agg(F.max(suggested).alias("rate"))
+    budget = F.least("capacity", F.col("weight") * F.col("rate"))
+    return join_summary(nodes, rates, ["parent"]).select("path", budget.alias("budget"))
 
 
 def _path(recipe: Recipe) -> Column:

@@ -41,6 +41,17 @@ def test_no_leaf_is_read_more_often_than_allowed(budgets, share, to_web):
     assert found == {"web/en/a": to_web, "books/en/a": 20}
 
 
+def test_many_small_sources_leave_their_shortage_to_the_large_ones(spark):
+    small, large = 50_000, 4
+    size = F.when(F.col("id") < small, F.col("id") % 5 + 1).otherwise(10**9)
+    leaves = spark.range(small + large).select(
+        F.array(F.lit("en"), F.col("id").cast("string")).alias("path"), size.alias("tokens")
+    )
+    recipe = Recipe(levels=("lang", "source"), total_tokens=3 * small + 700 * large)
+    found = dict(divide_budget(leaves, recipe).groupBy("budget").count().collect())
+    assert found == {**dict.fromkeys(range(1, 6), small // 5), 700: large}
+
+
 def test_each_leaf_takes_the_prefix_of_its_seeded_epochs(documents):
     rng = random.Random(1)
     sources = ["hot"] * 400 + ["rare"] * 30 + [None] * 70
