@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pageledger.functions.times import HOUR, slot_start
-from pageledger.operators.keyed import latest, same_key, stack
+from pageledger.operators.keyed import latest, stack
 from pageledger.operators.ordering import Running, with_running
 from pageledger.sources.spec import SourceSpec
 
@@ -77,20 +77,22 @@ def merge_batch(spec: SourceSpec, stored: DataFrame, batch: DataFrame) -> DataFr
     )
 
 
-def improvements(spec: SourceSpec, stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """The batch's best rows that are new to a current table or outrank what it holds.
+def improvements(spec: SourceSpec, arriving: DataFrame) -> DataFrame:
+    """Of a stream of landing rows, those of each batch that become their entity's current row.
 
-    Only the key and rank columns of the stored table are read, and a small batch picks its own
-    parents out of them at the scan.
+    The best rows so far are streaming state, which is looked up by key, so a batch costs the same
+    however long the history is. An earlier batch wins ties, so a redelivery improves nothing.
     """
-
-    def rank(side: str) -> Column:
-        return F.struct(*(F.col(f"{side}.{name}") for name in spec.rank))
-
-    no_better = [*same_key("batch", "stored", spec.entity_key), rank("batch") <= rank("stored")]
-    best = current_rows(spec, batch).alias("batch")
-    rivals = stored.join(batch.select(spec.entity_key[0]), spec.entity_key[0], "left_semi")
-    return best.join(rivals.alias("stored"), no_better, "left_anti")
+    batch = F.unix_micros(F.current_timestamp())
+    row = F.struct(*arriving.drop(*spec.entity_key).columns, "_batch")
+    return (
+        arriving.withColumn("_batch", batch)
+        .groupBy(*spec.entity_key)
+        .agg(F.max_by(row, F.struct(*spec.rank, -F.col("_batch"))).alias("best"))
+        .where(F.col("best._batch") == batch)
+        .select(*spec.entity_key, "best.*")
+        .drop("_batch")
+    )
 
 
 def parent_states(spec: SourceSpec, landing: DataFrame) -> DataFrame:

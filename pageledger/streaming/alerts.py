@@ -18,6 +18,7 @@ from pageledger.operators.keyed import join_summary, stack
 from pageledger.operators.landing import PAGE
 from pageledger.policy import DEFAULT_NOW, LEASE, LOAD_GRACE, MAX_ATTEMPTS
 from pageledger.schemas import BIGINT, BOOLEAN, DOUBLE, INSTANT, INT, TEXT, extended, struct_of
+from pageledger.scratch import broadcast_if_small, stage
 from pageledger.storage.ledger import Ledger
 from pageledger.storage.table import Table
 from pageledger.streaming.runner import CATCH_UP, Pace, Stream
@@ -92,24 +93,26 @@ def _watch(
     """Keep the stream's alerts equal to what is ``overdue``, writing only those that change.
 
     The first batch of a run reviews all jobs. Later ones review only the jobs with new events, and
-    those with a deadline that may have passed since.
+    those with a deadline that may have passed since. A batch that has neither reads nothing but
+    the latest slots, and a few jobs are picked out of the state without shuffling it.
     """
     reviewed_at = None
 
     def review(state: Table, changed: DataFrame) -> None:
         nonlocal reviewed_at
-        moment = stream.pace.clock(now)
+        since, reviewed_at = reviewed_at, stream.pace.clock(now)
         known, standing = state.read(), standing_alerts(stream.ledger, stream.name)
-        if reviewed_at:
-            ripe = known.where(F.col("slot").between(reviewed_at - 2 * deadline, moment - deadline))
-            jobs = stack(changed, ripe).select("job_id").distinct()
-            known = join_summary(known, jobs, ["job_id"], "left_semi")
-            standing = join_summary(standing, jobs, ["job_id"], "left_semi")
-        due = overdue(known, moment)
+        if since:
+            ripe = known.where(F.col("slot").between(since - 2 * deadline, reviewed_at - deadline))
+            jobs = stack(changed, ripe).select("job_id")
+            if jobs.isEmpty():
+                return
+            jobs = broadcast_if_small(stage(jobs.distinct()))
+            known, standing = (rows.join(jobs, "job_id", "left_semi") for rows in (known, standing))
+        due = overdue(known, reviewed_at)
         raised = due.join(standing, due.columns, "anti").withColumn("withdrawn", F.lit(False))
         withdrawn = standing.join(due, "event_id", "anti").withColumn("withdrawn", F.lit(True))
         _alert_table(stream.ledger, stream.name).write(stack(raised, withdrawn))
-        reviewed_at = moment
 
     stream.mirror(slots, deadlines.SLOT_PART, review)
     return standing_alerts(stream.ledger, stream.name)

@@ -77,17 +77,14 @@ def stream_raw_to_landing(
 def stream_current_rows(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep a stored current table fresh as rows land. A batch writes only the rows that win."""
-    ledger = Ledger(spark, data_dir, store_dir)
-    stream = Stream(ledger, "current_rows", pace)
-    table = ledger.output(
-        f"{HELPDESK.current_view}_streamed", HELPDESK.landing_schema, key=HELPDESK.entity_key
-    )
-    stream.run(
-        stream.read("landing_rows"),
-        lambda batch, tag: table.upsert(improvements(HELPDESK, table.read(), batch), tag),
-    )
-    return table.read()
+    """Keep a stored current table fresh as rows land.
+
+    A batch writes only the rows that win, and does not read the table to find them.
+    """
+    stream = Stream(Ledger(spark, data_dir, store_dir), "current_rows", pace)
+    winners = improvements(HELPDESK, stream.read("landing_rows")).to(HELPDESK.landing_schema)
+    name = f"{HELPDESK.current_view}_streamed"
+    return stream.mirror(winners, HELPDESK.entity_key, name=name).read()
 
 
 def stream_dedupe_pages(

@@ -91,12 +91,13 @@ class Stream:
         aggregated: DataFrame,
         key: Sequence[str],
         after_batch: Callable[[Table, DataFrame], object] | None = None,
+        name: str | None = None,
     ) -> Table:
         """Keep a table equal to a streaming aggregation by upserting the groups that change.
 
         ``after_batch`` is given the table and the changed rows. It must be safe to repeat.
         """
-        name = f"{self.name}_state"
+        name = name or f"{self.name}_state"
         table = self.ledger.output(name, aggregated.schema, key=key, skips_empty_writes=True)
 
         # No tag: Spark saves a batch's state only if the batch is read, and an upsert may repeat.

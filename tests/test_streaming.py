@@ -1,5 +1,6 @@
 """A stream's result must not depend on arrival order, batch boundaries or restarts."""
 
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
@@ -7,13 +8,26 @@ from pathlib import Path
 import pytest
 
 from pageledger.catalog import jobs, result_statements
+from pageledger.operators import deadlines
 from pageledger.plans.audits import page_load_audit
 from pageledger.storage.ledger import Ledger
+from pageledger.storage.table import Table
 from pageledger.streaming import alerts, ingest, meters
 from pageledger.streaming.runner import Pace
 from tests.compare import assert_same, run_sql, values
 from tests.messy import messy_tables
-from tests.tables import NOW, ago, body, deliver, event, incident, raw_write, request, submission
+from tests.tables import (
+    NOW,
+    ago,
+    body,
+    deliver,
+    event,
+    incident,
+    landed,
+    raw_write,
+    request,
+    submission,
+)
 
 STREAMED_TABLE = {
     "stream_collect_submissions": "submissions",
@@ -57,6 +71,44 @@ def test_shuffled_batches_with_a_replay_give_the_whole_result(spark, export, sto
     assert_same(result, expected)
 
 
+def test_a_batch_stores_its_winning_rows_without_reading_the_current_table(
+    spark, export, store, published, monkeypatch
+):
+    data_dir = export(landing_rows=[landed(name) for name in ("newer", "older", "same", "quiet")])
+    ingest.stream_current_rows(spark, data_dir, store)
+    versions = [landed("newer", updatedon=NOW), landed("older", updatedon=None), landed("same")]
+    deliver(data_dir, "landing_rows", [*versions, landed("unseen", None)])
+
+    read, read_by_batches = Table.read, []
+
+    def note_and_read(table: Table):
+        read_by_batches.extend(spark.streams.active)
+        return read(table)
+
+    monkeypatch.setattr(Table, "read", note_and_read)
+    assert ingest.stream_current_rows(spark, data_dir, store).count() == 5
+    last_write = published("helpdesk_core_incidents_current_streamed")
+    assert values(last_write, "id") == ["newer", "unseen"] and not read_by_batches
+
+
+def test_a_batch_reviews_only_the_jobs_that_it_touches(spark, export, store, monkeypatch):
+    data_dir = export(job_events=[event(n, f"j{n}", "raw_written", ago(days=1)) for n in range(3)])
+    deliver(data_dir, "job_events", [event(3, "j0", "planned", ago(days=1))])
+    deliver(data_dir, "job_events", [event(4, "j1", "loaded", ago(days=1))])
+    for age, file in enumerate(sorted(Path(data_dir).glob("job_events.parquet/*"), reverse=True)):
+        os.utime(file, (time.time() - age,) * 2)
+    overdue, reviewed = deadlines.overdue_writes, []
+
+    def note_and_review(slots, *arguments):
+        reviewed.append(set(values(slots, "job_id")))
+        return overdue(slots, *arguments)
+
+    monkeypatch.setattr(deadlines, "overdue_writes", note_and_review)
+    standing = alerts.stream_silent_gaps(spark, data_dir, store, pace=FILE_BY_FILE)
+    assert values(standing, "job_id") == ["j0", "j2"]
+    assert reviewed == [{"j0", "j1", "j2"}, {"j1"}]
+
+
 def test_an_alert_comes_with_the_clock_and_goes_with_a_late_load(spark, export, store, published):
     writes = [event(n, name, "raw_written", ago(minutes=10)) for n, name in enumerate("jk", 1)]
     on_store = (spark, export(job_events=writes), store)
