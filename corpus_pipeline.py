@@ -5,16 +5,22 @@ last return the columns that they were given, whatever those are called, and no
 Texts of any length are read whole.
 """
 
+import argparse
+import uuid
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pageledger import files
 from pageledger.llm import queries
 from pageledger.llm.columns import word_count
 from pageledger.llm.compression_quality import score_quality
 from pageledger.llm.jaccard_join import drop_near_copies
 from pageledger.llm.mixing import mix_sources
 from pageledger.llm.personal_data import mask_personal_data
-from pageledger.scratch import stage
+from pageledger.scratch import new_folder
+from pageledger.session import build_session
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -73,18 +79,47 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
     """Apply ``STAGES`` to the ``documents`` of ``sf_dir``.
 
-    Each stage's result is written to the shared folder as Parquet and read back, so losing an
-    executor never repeats an earlier stage.
+    Each stage's result is written below ``work_dir`` as Parquet and read back, so losing an
+    executor never repeats an earlier stage. A run that was stopped goes on after its last finished
+    stage if it is given the same ``work_dir``; give other input another. By default that is a new
+    folder on shared storage.
     """
+    work_dir = (work_dir or new_folder(spark, "corpus")).rstrip("/")
     docs = queries.read_table(spark, sf_dir, "documents")
-    for _, apply_stage in STAGES:
-        docs = stage(apply_stage(spark, docs, sf_dir))
+    for name, apply_stage in STAGES:
+        result = _finished_attempt(spark, f"{work_dir}/{name}")
+        if not result:
+            result = f"{work_dir}/{name}/attempt-{uuid.uuid4().hex}"
+            apply_stage(spark, docs, sf_dir).write.parquet(result)
+            files.touch(spark, f"{result}/_finished")
+        docs = spark.read.parquet(result)
     return docs
 
 
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the stages from the command line, and print the folder that holds the token ids."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("work_dir", help="takes each stage's result; give it again to resume")
+    options = parser.parse_args(arguments)
+    spark = build_session()
+    run(spark, options.data_dir, options.work_dir)
+    print(_finished_attempt(spark, f"{options.work_dir.rstrip('/')}/{STAGES[-1][0]}"))
+
+
+def _finished_attempt(spark: SparkSession, stage_dir: str) -> str | None:
+    """A stopped attempt's folder is left as it is, and lacks the mark that is written last."""
+    attempts = (f"{stage_dir}/{name}" for name in files.names_in(spark, stage_dir))
+    return next((path for path in attempts if files.exists(spark, f"{path}/_finished")), None)
+
+
 def _packed(docs: DataFrame, *needed: str) -> DataFrame:
     """The ``needed`` columns beside the whole ``row``, whose names then cannot clash with any."""
     return docs.select(F.struct("*").alias("row"), *needed)
+
+
+if __name__ == "__main__":
+    main()

@@ -5,9 +5,9 @@ from collections import Counter
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from pageledger.scratch import stage
 from tests.compare import values
 from tests.llm.corpus import ODD_TEXTS, edited, prose, table, write_tables
 
@@ -25,12 +25,9 @@ def data_dir(tmp_path_factory) -> str:
     return write_tables(folder, documents=table(texts, source=sources), labels=labels)
 
 
-def test_every_decision_takes_effect_on_the_next_stage(spark, data_dir, monkeypatch):
-    outputs = []
-    monkeypatch.setattr(
-        corpus_pipeline, "stage", lambda rows: outputs.append(stage(rows)) or outputs[-1]
-    )
-    encoded = corpus_pipeline.run(spark, data_dir)
+def test_every_decision_takes_effect_on_the_next_stage(spark, data_dir, store):
+    encoded = corpus_pipeline.run(spark, data_dir, store)
+    outputs = (spark.read.parquet(f"{store}/{name}/*") for name, _ in corpus_pipeline.STAGES)
     good, unique, masked, mixed, _ = outputs
 
     assert values(good, "doc_id") == [*range(100), 140, 141, 142]
@@ -44,6 +41,31 @@ def test_every_decision_takes_effect_on_the_next_stage(spark, data_dir, monkeypa
     ]
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(
+    spark, data_dir, store, monkeypatch, capsys
+):
+    started = []
+
+    def first(_, docs, __):
+        started.append("first")
+        return docs.where("doc_id < 3")
+
+    def second(_, docs, __):
+        started.append("second")
+        text = F.raise_error("killed by the test") if len(started) == 2 else F.lit("done")
+        return docs.withColumn("text", text.cast("string"))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda: spark)
+    with pytest.raises(Exception, match="killed by the test"):
+        corpus_pipeline.main([data_dir, store])
+    corpus_pipeline.main([data_dir, store])
+
+    result = spark.read.parquet(capsys.readouterr().out.splitlines()[-1])
+    assert values(result, "doc_id", "text") == [(n, "done") for n in range(3)]
+    assert started == ["first", "second", "second"]
+
+
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
 def test_a_stage_takes_odd_rows_and_no_rows(spark, documents, data_dir, name):
     apply_stage = dict(corpus_pipeline.STAGES)[name]
