@@ -77,18 +77,17 @@ def _advance_counts(counts: Table, states: Table) -> None:
     An edition is tagged with the version of the states that it counts, so none is counted twice.
     """
     counted = max((int(edition.tag) for edition in counts.commits()), default=0)
-    uncounted = [commit for commit in states.commits()[counted:] if not commit.replaces]
-    if not uncounted:
-        return
-    version, moved = uncounted[-1].version, states.rows_of(uncounted).select("job_id")
-
-    def moved_jobs(as_of: int, pages: int) -> DataFrame:
-        jobs = states.read(as_of).join(moved, "job_id", "left_semi")
-        return jobs.select("source", "status", F.lit(pages).alias("pages"))
-
-    changes = moved_jobs(counted, -1), moved_jobs(version, 1)
-    totals = tally(["source", "status"], counts.read(), *changes)
-    counts.replace(totals.where("pages > 0"), str(version))
+    for commit in states.commits()[counted:]:
+        if commit.replaces:
+            continue
+        moved = states.rows_of([commit])
+        before = states.read(commit.version - 1).join(moved, "job_id", "left_semi")
+        changes = (
+            jobs.select("source", "status", F.lit(pages).alias("pages"))
+            for jobs, pages in ((before, -1), (moved, 1))
+        )
+        totals = tally(["source", "status"], counts.read(), *changes)
+        counts.replace(totals.where("pages > 0"), str(commit.version))
 
 
 def stream_worker_sessions(
