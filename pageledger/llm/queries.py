@@ -4,22 +4,34 @@ The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels``
 and ``embeddings`` (vec_id, embedding) as Parquet.
 """
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pageledger.functions.binding import once
 from pageledger.llm.byte_pairs import BytePairCodec
-from pageledger.llm.columns import fold, word_count
+from pageledger.llm.columns import WORD, fold, whole_text, word_count
 from pageledger.llm.compression_quality import CompressionModel, fit_classifier, score_quality
 from pageledger.llm.host_rules import apply_host_rules
 from pageledger.llm.jaccard_join import group_near_copies
 from pageledger.llm.language_profiles import fit_profiles, identify_languages
 from pageledger.llm.license_scan import scan_licenses
+from pageledger.llm.merkle_manifest import (
+    LEAF_FIELDS,
+    build_manifest,
+    fold_proof,
+    leaf_hash,
+    proof_hash,
+)
 from pageledger.llm.mixing import Recipe, mix_sources
 from pageledger.llm.personal_data import find_personal_data
 from pageledger.llm.sharding import place_documents
+from pageledger.llm.substring_dedup import remove_repeats
 from pageledger.llm.top_k import quantize, search_top_k
+from pageledger.llm.vector_codes import compress_vectors
+from pageledger.operators.keyed import join_summary
 from pageledger.scratch import stage
 from pageledger.session import apply_preferred_settings
 
@@ -135,6 +147,45 @@ def shard_placement(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def deduplicated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's words, those that repeat 20 earlier ones, and the SHA-256 of the rest."""
+    docs = remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"), 20)
+    return docs.withColumn("kept", once(F.regexp_extract_all(whole_text(), F.lit(WORD), 0))).select(
+        "doc_id",
+        (F.size("kept") + F.col("n_removed")).alias("n_words"),
+        "n_removed",
+        F.sha2(F.array_join("kept", " "), 256).alias("kept_sha256"),
+    )
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding as four bytes, with its error, its label's and a digest of the codebooks."""
+    vectors = quantize(read_table(spark, data_dir, "embeddings"), scale=1024, keep=["label"])
+    compression = compress_vectors(vectors, parts=4, entries=256, rounds=4)
+    codebooks = ",".join(map(str, compression.codebooks.ravel()))
+
+    coded = compression.rows.withColumn("labelled", F.struct("label"))
+    by_label = coded.groupBy("labelled").agg(F.sum("error").alias("label_error"))
+    return join_summary(coded, by_label, ["labelled"]).select(
+        "vec_id",
+        F.array_join(F.transform("codes", lambda c: F.format_string("%02x", c)), "").alias("code"),
+        "error",
+        "label_error",
+        F.lit(hashlib.sha256(codebooks.encode()).hexdigest()).alias("codebooks_sha256"),
+    )
+
+
+def manifest_verdicts(docs: DataFrame, presented: str) -> DataFrame:
+    """Each document's place in the manifest, and whether the text in ``presented`` is its own."""
+    claimed = leaf_hash([presented if name == "text" else name for name in LEAF_FIELDS])
+    manifest = build_manifest(docs, keep=[claimed.alias("claimed")])
+    return manifest.select(
+        *("doc_id", "leaf", "subroot", "root"),
+        proof_hash().alias("proof_sha256"),
+        fold_proof("claimed").alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of the folder."""
     apply_preferred_settings(spark)

@@ -10,7 +10,7 @@ of vectors and searches them for a block of queries, and Spark merges the blocks
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -23,14 +23,14 @@ _READ_STEP = 4
 _QUERIES_AT_ONCE = 256
 
 
-def quantize(embeddings: DataFrame, scale: int) -> DataFrame:
-    """``vec_id`` with ``vector``: each component x of ``embedding`` as floor(scale * x).
+def quantize(embeddings: DataFrame, scale: int, keep: Sequence[str] = ()) -> DataFrame:
+    """``vec_id``, the columns to ``keep``, and ``vector``: ``embedding`` as floor(scale * x).
 
     An embedding that is null, or holds a null or a number that is not finite, is left out.
     """
     embedding = F.col("embedding").cast("array<double>")
     return embeddings.where(F.forall(embedding, lambda x: F.abs(x) < math.inf)).select(
-        "vec_id", F.transform(embedding, lambda x: F.floor(x * scale)).alias("vector")
+        "vec_id", *keep, F.transform(embedding, lambda x: F.floor(x * scale)).alias("vector")
     )
 
 
