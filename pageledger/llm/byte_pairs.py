@@ -7,7 +7,6 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 import tiktoken
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +20,9 @@ MAX_RANK_FILE_BYTES = 64 * 1024**2
 # No piece holds white space after anything else, and none depends on what precedes it. So a text
 # that is cut here splits into the same pieces as before.
 _SAFE_BOUNDARY = re.compile(r"\S(?=[ \t\r\n])")
-_PIECE = regex.compile(SPLIT_PATTERN)
+
+# Unicode's White_Space characters, which are what tiktoken means by \s.
+_SPACE = "[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
 
 
 class BytePairCodec:
@@ -35,6 +36,9 @@ class BytePairCodec:
     def __init__(self, spark: SparkSession, rank_file: str, part_chars: int = 32_768):
         ranks = read_ranks(rank_file)
         self._part_chars = part_chars
+        # A run of white space is one piece, less its last character if more text follows. Finding
+        # that out for an endless run would exhaust the stack of tiktoken's own splitting.
+        self._long_space = re.compile(rf"(?<!{_SPACE})({_SPACE}{{{part_chars},}})(?={_SPACE}|\Z)")
         encodings = (
             tiktoken.Encoding("local", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
             for pattern in (SPLIT_PATTERN, r"(?s).+")
@@ -77,12 +81,9 @@ class BytePairCodec:
     def _encode(self, text: str) -> np.ndarray:
         ids = [np.empty(0, np.uint32)]
         for part in split_safely(text, self._part_chars):
-            # An endless run of white space would exhaust the stack of tiktoken's own splitting.
-            if len(part) <= 2 * self._part_chars:
-                encoding, pieces = self._splitting.value, [part]
-            else:
-                encoding, pieces = self._unsplit.value, _PIECE.findall(part)
-            ids += [encoding.encode_to_numpy(piece, disallowed_special=()) for piece in pieces]
+            for place, stretch in enumerate(self._long_space.split(part)):
+                encoding = self._unsplit if place % 2 else self._splitting
+                ids.append(encoding.value.encode_to_numpy(stretch, disallowed_special=()))
         return np.concatenate(ids).astype(np.int32)
 
     def _decode(self, ids: pa.Array | None) -> bytes | None:

@@ -49,6 +49,21 @@ def test_odd_texts_survive_the_round_trip(documents, codec, encode):
     assert documents([]).select(codec.encode()).isEmpty()
 
 
+@settings(deadline=None, database=None, max_examples=300)
+@given(st.lists(st.tuples(st.sampled_from("a1's. \n\x1c\x85\u180e\u3000"), st.integers(1, 12))))
+def test_setting_long_white_space_apart_changes_no_token(codec, encode, runs):
+    text = "".join(character * count for character, count in runs)
+    assert codec._encode(text).tolist() == encode(text)
+
+
+def test_long_unbroken_texts_are_split_as_the_library_splits_them(documents, codec, encode):
+    recent_letters = "".join(f"{chr(point)}'s," for point in range(0x11000, 0x12000))
+    texts = ["\u0c5c's," * 20_000, recent_letters, "x" * 1_500_000]
+    assert [row[0] for row in documents(texts).select(codec.encode()).collect()] == [
+        encode(text) for text in texts
+    ]
+
+
 def test_an_endless_run_of_white_space_is_encoded(documents, codec):
     text = "\n" * 1_500_000 + "end"
     docs = documents([text]).select(codec.encode().alias("token_ids"))
