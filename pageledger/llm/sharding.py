@@ -15,7 +15,7 @@ from pyspark.sql.types import DataType, DateType, NumericType, TimestampNTZType,
 from pageledger.llm.columns import text_bytes, unused_name
 from pageledger.operators.keyed import join_summary
 from pageledger.operators.ordering import Running, number_rows, with_running
-from pageledger.scratch import broadcast_if_small, stage
+from pageledger.scratch import stage
 
 
 def place_documents(
@@ -24,7 +24,6 @@ def place_documents(
     *,
     shards: int | None = None,
     target_bytes: int | None = None,
-    max_group_share: float = 0.02,
 ) -> DataFrame:
     """One row per row of ``docs``: ``doc_id, size, text_crc32, text_hash, shard, slot``.
 
@@ -33,10 +32,9 @@ def place_documents(
 
     Numbers and times among the ``dimensions`` keep their order, other values only stay with their
     equals, and nulls lie at the low end. Documents that tie at a median are divided by the other
-    dimensions, and then by hash. Equal texts share a shard, unless together they exceed
-    ``max_group_share`` of one; then only repeated rows do. A text is never cut, so one that is
-    longer than a shard may leave another shard empty. Other columns are ignored, and no rows give
-    no rows.
+    dimensions, and then by hash. Equal texts always share a shard, and a text is never cut. If
+    either is larger than a shard, its shard is too large by the difference, and others are smaller
+    or empty. Other columns are ignored, and no rows give no rows.
     """
     if (shards is None) == (target_bytes is None) or (shards or target_bytes or 0) < 1:
         raise ValueError("give either shards or target_bytes, as a positive number")
@@ -56,15 +54,16 @@ def place_documents(
     total, *extents = members.agg(F.zeroifnull(F.sum("size")), *extents).first()
     shards = shards or max(1, math.ceil(total / target_bytes))
 
-    members = _with_units(members, max_group_share * total / shards)
     point = F.array(*(_scaled(F.col(axis), *extent) for axis, extent in zip(axes, extents)))
-    units = members.groupBy("unit").agg(F.sum("size").alias("bytes"), F.min(point).alias("point"))
+    units = members.groupBy("text_hash").agg(
+        F.sum("size").alias("bytes"), F.count("*").alias("copies"), F.min(point).alias("point")
+    )
     units = stage(units.withColumns({"shard": F.lit(0), "span": F.lit(shards)}))
     for _ in range(math.ceil(math.log2(shards))):
         units = stage(_split_cells(units, len(axes)))
 
     kept = ("doc_id", "size", "text_crc32", "text_hash", "shard")
-    placed = members.join(units, "unit").select(*kept, "row")
+    placed = members.join(units, "text_hash").select(*kept, "row")
     order = ["doc_id", "text_hash", "row"]
     return number_rows(placed, "slot", order, within=["shard"], start=0).select(*kept, "slot")
 
@@ -88,19 +87,12 @@ def write_shards(docs: DataFrame, placement: DataFrame, path: str) -> None:
     )
 
 
-def _with_units(members: DataFrame, max_group_bytes: float) -> DataFrame:
-    """Add ``unit``, which is equal for the rows that must share a shard."""
-    groups = members.groupBy("text_hash").agg((F.sum("size") > max_group_bytes).alias("is_heavy"))
-    heavy = broadcast_if_small(stage(groups.where("is_heavy")))
-    unit = F.xxhash64("text_hash", F.when(F.col("is_heavy"), F.col("doc_id")))
-    return members.join(heavy, "text_hash", "left").withColumn("unit", unit)
-
-
 def _split_cells(units: DataFrame, axes: int) -> DataFrame:
     """Cut every cell in two. A cell is the ``span`` shards that begin with ``shard``.
 
     The median is exact: units are sorted by range over all tasks, and each task adds the bytes of
-    the tasks before it to its own running sum. An odd span is cut in proportion.
+    the tasks before it to its own running sum. An odd span is cut in proportion. A group of
+    copies that lies across the median goes to one side whole, and the cut moves to make up for it.
     """
     point = F.col("point")
     widths = F.array(*(F.max(point[axis]) - F.min(point[axis]) for axis in range(axes)))
@@ -108,7 +100,7 @@ def _split_cells(units: DataFrame, axes: int) -> DataFrame:
         F.sum("bytes").alias("cell_bytes"),
         F.array_position(widths, F.array_max(widths)).cast("int").alias("widest"),
     )
-    order = ["along", "point", "unit"]
+    order = ["along", "point", "text_hash"]
     ranged = stage(
         join_summary(units, cells, ["shard"])
         .withColumn("along", F.element_at(point, F.col("widest")))
@@ -123,14 +115,18 @@ def _split_cells(units: DataFrame, axes: int) -> DataFrame:
         earlier={"before": Running.total(F.col("bytes"))},
     )
     span, lower_span = F.col("span"), F.shiftright("span", 1)
-    middle = F.col("before") + F.col("bytes") / 2
-    is_lower = middle / F.col("cell_bytes") < lower_span / span
-    return summed.withColumns(
-        {
-            "shard": F.col("shard") + F.when(is_lower, 0).otherwise(lower_span),
-            "span": F.when(is_lower, lower_span).otherwise(span - lower_span),
-        }
-    ).select(*units.columns)
+    before, size = F.col("before"), F.col("bytes")
+    median, middle = F.col("cell_bytes") * (lower_span / span), before + size / 2
+    is_across = (F.col("copies") > 1) & (before < median) & (median < before + size)
+    shifts = summed.where(is_across).select(
+        "shard", F.when(middle < median, -size).otherwise(size).alias("shift")
+    )
+    is_lower = middle < median + F.zeroifnull(F.when(~is_across, F.col("shift")))
+    halves = {
+        "shard": F.col("shard") + F.when(is_lower, 0).otherwise(lower_span),
+        "span": F.when(is_lower, lower_span).otherwise(span - lower_span),
+    }
+    return summed.join(shifts, "shard", "left").withColumns(halves).select(*units.columns)
 
 
 def _coordinate(value: Column, kind: DataType) -> Column:
