@@ -5,6 +5,8 @@ better with the dictionary of the kind that it resembles, and isotonic regressio
 difference in size per byte, its *gain*, into the probability that it is good.
 """
 
+import zlib
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -12,15 +14,17 @@ from statistics import fmean
 
 import numpy as np
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pageledger.llm.columns import per_value, text_bytes
+from pageledger.scratch import stage
 
 ACCEPT_FROM = 0.3
 
 # Texts are compressed in blocks. In one piece, a long text would soon be its own best dictionary.
 _BLOCK_BYTES = 1024
+_BLOCKS_PER_EXAMPLE = 8
 _DICTIONARY_BYTES = 110 * 1024
 _FEWEST_BLOCKS_TO_TRAIN_ON = 16
 _LEVEL = 3
@@ -28,7 +32,6 @@ _LEVEL = 3
 # very short one proves little.
 _DAMPING_BYTES = 200
 
-Example = tuple[bytes, int]
 Dictionaries = tuple[bytes, bytes]
 Curve = tuple[Sequence[float], Sequence[float]]
 
@@ -43,10 +46,13 @@ class CompressionModel:
 
     def score(self, text: bytes) -> float:
         """The probability that a text is good; 0 for an empty one."""
-        saved = fmean(bytes_saved(text) for bytes_saved in self._comparers)
-        gain = _gain(saved, len(text), self.usual_gain)
+        gain = _gain(self.bytes_saved(text), len(text), self.usual_gain)
         return float(np.interp(gain, *self.curve)) if text else 0.0
 
+    def bytes_saved(self, text: bytes) -> float:
+        """How much smaller a good dictionary makes a text than a bad one, on average."""
+        return fmean(compare(text) for compare in self._comparers)
+
     @cached_property
     def _comparers(self) -> list[Callable[[bytes], int]]:
         return list(map(_comparer, self.pairs))
@@ -57,57 +63,64 @@ class CompressionModel:
 
 
 def fit_classifier(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 4000, max_example_bytes: int = 32_768
+    docs: DataFrame, labels: DataFrame, max_examples: int = 4000
 ) -> CompressionModel:
-    """Fit on a sample of the ``docs`` that ``labels`` marks as ``quality`` 1 (good) or 0 (bad).
+    """Fit on the ``sample_examples`` of ``docs``, which may be texts of any length.
+
+    Each half of the sample builds a pair of dictionaries, and the curve comes from the other half:
+    a text compresses unusually well with a dictionary that has seen it. The model keeps both pairs,
+    since the curve would not hold for a third one built from all examples. Texts are cut and
+    measured in the tasks, so what is collected depends on ``max_examples`` alone. With fewer than
+    two examples of either kind, every text scores the share of good examples, or 0.5 without any.
+    """
+    examples = sample_examples(docs, labels, max_examples)
+    count, good = examples.agg(F.count("*"), F.zeroifnull(F.sum("quality"))).first()
+    if min(good, count - good) < 2:
+        return CompressionModel(([0.0], [(good + 1) / (count + 2)]))
+
+    blocks = _training_blocks(examples, _BLOCKS_PER_EXAMPLE * max_examples)
+    pairs = tuple(_build_dictionaries([blocks[half, kind] for kind in (0, 1)]) for half in (0, 1))
+    one_pair = [CompressionModel(((), ()), (pair,)) for pair in pairs]
+
+    def saved_unseen(example: dict) -> float:
+        return one_pair[1 - example["half"]].bytes_saved(example["text"])
+
+    measured = examples.select(
+        per_value(saved_unseen, F.struct("half", "text"), "double"), F.length("text"), "quality"
+    )
+    saved, lengths, kinds = np.array(sorted(measured.collect())).T
+    usual_gain = float(np.mean(saved / lengths))
+    curve = _fit_rising_curve(_gain(saved, lengths, usual_gain), kinds)
+    return CompressionModel(curve, pairs, usual_gain)
+
+
+def sample_examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
+    """The whole ``text`` and the ``quality`` of the ``max_examples`` labelled ids with lowest hash.
 
-    The sample is the ``max_examples`` labelled ids with the lowest hash, less texts that are empty
-    or longer than ``max_example_bytes``, so the product of the two bounds what is collected. Ids
-    are sampled before any text is read, so no text is shuffled. Null and contradictory labels are
-    ignored, and repeated rows count once.
+    Quality is 1 (good) or 0 (bad), and each kind is dealt in turn to ``half`` 0 and 1. Ids are
+    sampled before any text is read. Null and contradictory labels and empty texts are ignored, and
+    equal texts count once.
     """
-    draw = F.xxhash64("doc_id")
     chosen = (
         labels.where(F.col("quality").cast("int").isin(0, 1))
         .groupBy("doc_id")
         .agg(F.avg(F.col("quality").cast("int")).alias("quality"))
         .where(F.col("quality").isin(0, 1))
         .join(docs.select("doc_id"), "doc_id", "left_semi")
-        .orderBy(draw)
+        .orderBy(F.xxhash64("doc_id"))
         .limit(max_examples)
     )
-    sample = (
+    example = ["draw", "quality"]
+    texts = stage(
         docs.select("doc_id", text_bytes().alias("text"))
         .join(F.broadcast(chosen), "doc_id")
-        .where(F.length("text").between(1, max_example_bytes))
+        .where(F.length("text") > 0)
+        .select(F.xxhash64("text").alias("draw"), F.col("quality").cast("int"), "text")
         .distinct()
-        .orderBy(draw, "text")
-        .limit(max_examples)
     )
-    return fit_examples([(bytes(row.text), int(row.quality)) for row in sample.collect()])
-
-
-def fit_examples(examples: Sequence[Example]) -> CompressionModel:
-    """Build a pair of dictionaries from each half of the examples, and the curve from the other.
-
-    A text compresses unusually well with a dictionary that has seen it, which is why the halves
-    measure each other. The model keeps both pairs, since the curve would not hold for a third one
-    built from all examples. With fewer than two examples of either kind, every text scores the
-    share of good examples, or 0.5 without any.
-    """
-    by_label = sorted(dict.fromkeys(examples), key=lambda example: example[1])
-    good = sum(label for _, label in by_label)
-    if min(good, len(by_label) - good) < 2:
-        return CompressionModel(([0.0], [(good + 1) / (len(by_label) + 2)]))
-
-    halves, measured = (by_label[0::2], by_label[1::2]), []
-    pairs = tuple(map(_build_dictionaries, halves))
-    for bytes_saved, unseen in zip(map(_comparer, pairs), halves[::-1]):
-        measured += [(bytes_saved(text), len(text), label) for text, label in unseen]
-    saved, lengths, labels = np.array(measured).T
-    usual_gain = float(np.mean(saved / lengths))
-    curve = _fit_rising_curve(_gain(saved, lengths, usual_gain), labels)
-    return CompressionModel(curve, pairs, usual_gain)
+    half = F.row_number().over(Window.partitionBy("quality").orderBy("draw")) % 2
+    dealt = texts.select(*example).orderBy(*example).limit(max_examples).withColumn("half", half)
+    return texts.join(F.broadcast(dealt), example)
 
 
 def score_quality(
@@ -127,12 +140,22 @@ def _blocks(text: bytes) -> list[bytes]:
     return [text[len(text) * i // count : len(text) * (i + 1) // count] for i in range(count)]
 
 
-def _build_dictionaries(examples: Sequence[Example]) -> Dictionaries:
+def _training_blocks(examples: DataFrame, count: int) -> dict[tuple[int, int], list[bytes]]:
+    """``count`` blocks by half and quality. Texts give theirs in turn, from anywhere in them."""
+
+    def shuffled(text: bytes) -> list[bytes]:
+        return sorted(_blocks(text), key=zlib.crc32)
+
+    cut = examples.withColumn("text", per_value(shuffled, F.col("text"), "array<binary>"))
+    blocks = cut.select("half", "quality", "draw", F.posexplode("text").alias("turn", "block"))
+    chosen = defaultdict(list)
+    for row in blocks.orderBy("turn", "draw", "quality").take(count):
+        chosen[row.half, row.quality].append(bytes(row.block))
+    return {kind: sorted(own, key=zlib.crc32) for kind, own in chosen.items()}
+
+
+def _build_dictionaries(samples: Sequence[list[bytes]]) -> Dictionaries:
     """Both are built the same way, as trained dictionaries or else as the few texts themselves."""
-    samples = [
-        [block for text, label in examples if label == kind for block in _blocks(text)]
-        for kind in (0, 1)
-    ]
     if min(map(len, samples)) < _FEWEST_BLOCKS_TO_TRAIN_ON:
         return tuple(b"".join(blocks)[:_DICTIONARY_BYTES] for blocks in samples)
     return tuple(

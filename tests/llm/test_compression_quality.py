@@ -5,9 +5,9 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+import zstandard
 
-from pageledger.llm import compression_quality
-from pageledger.llm.compression_quality import fit_classifier, fit_examples, score_quality
+from pageledger.llm.compression_quality import fit_classifier, sample_examples, score_quality
 from pageledger.llm.queries import quality_scores
 from tests.compare import values
 from tests.llm.corpus import ODD_TEXTS, prose, read_column, table, write_tables
@@ -17,9 +17,49 @@ def junk(seed: int, words: int = 60) -> str:
     return prose(seed, words).upper().replace(" ", "$$$ ")
 
 
+def labelled(spark, examples: list[tuple[str, int]]):
+    """The examples as documents and as their labels."""
+    texts, kinds = zip(*examples)
+    docs = spark.createDataFrame(table(texts, quality=list(map(int, kinds))))
+    return docs, docs.select("doc_id", "quality")
+
+
 @pytest.fixture(scope="module")
-def model():
-    return fit_examples([((prose if n % 4 else junk)(n).encode(), n % 4 > 0) for n in range(400)])
+def model(spark):
+    examples = [((prose if n % 4 else junk)(n), n % 4 > 0) for n in range(400)]
+    return fit_classifier(*labelled(spark, examples))
+
+
+def test_scores_agree_with_compression_and_calibration_by_brute_force(spark):
+    # The more junk a text holds, the likelier it is labelled bad, with many exceptions.
+    examples = [(f"{prose(n, 40 - n % 40)} {junk(n, n % 40)}", n % 40 < n % 37) for n in range(120)]
+    fitted = fit_classifier(*labelled(spark, examples))
+
+    def saved(text: bytes, pair) -> int:
+        dictionaries = map(zstandard.ZstdCompressionDict, pair)
+        bad, good = (zstandard.ZstdCompressor(3, d, write_dict_id=False) for d in dictionaries)
+        return len(bad.compress(text)) - len(good.compress(text))
+
+    sample = sample_examples(*labelled(spark, examples), 4000).collect()
+    unseen = [(saved(r.text, fitted.pairs[1 - r.half]), len(r.text), r.quality) for r in sample]
+    usual = np.mean([bytes_saved / length for bytes_saved, length, _ in unseen])
+    gains, bad = np.array(sorted(((s + 200 * usual) / (n + 200), 1 - q) for s, n, q in unseen)).T
+    means = [[1 - bad[i : max(i, j) + 1].mean() for j in range(120)] for i in range(120)]
+    rising = [max(min(means[i][place:]) for i in range(place + 1)) for place in range(120)]
+
+    texts = [f"{prose(-n, 40 - n)} {junk(-n, n)}".encode() for n in range(40)]
+    for text in texts:
+        both = np.mean([saved(text, pair) for pair in fitted.pairs])
+        expected = np.interp((both + 200 * usual) / (len(text) + 200), gains, rising)
+        assert fitted.score(text) == pytest.approx(expected)
+    assert len({round(fitted.score(text), 2) for text in texts}) > 3
+
+
+def test_long_texts_teach_as_short_ones_do(spark):
+    examples = [((prose if n % 2 else junk)(n, 8000), n % 2) for n in range(20)]
+    fitted = fit_classifier(*labelled(spark, examples), max_examples=20)
+    assert fitted.score(junk(99, 8000).encode()) < 0.1
+    assert fitted.score(prose(99, 8000).encode()) > 0.9
 
 
 def test_held_out_documents_are_classified_with_calibrated_scores(spark, sample_dir):
@@ -48,17 +88,17 @@ def test_odd_rows_each_get_a_score(documents, model):
     assert score_quality(documents([]), model).isEmpty()
 
 
-def test_the_sample_is_bounded_and_holds_only_clear_labels(spark, documents, monkeypatch):
-    monkeypatch.setattr(compression_quality, "fit_examples", sorted)
-    texts = ["good", "good", "bad", "disputed", "unlabelled", None, "far too long to be taken"]
+def test_the_sample_is_bounded_and_holds_only_clear_labels(spark, documents):
+    texts = ["good", "good", "bad", "disputed", "unlabelled", None, "long " * 50_000]
     docs = documents(texts, clashing=True, doc_id=[0, 0, 1, 2, 3, 4, 5])
     labels = spark.sql(
         "VALUES (0, 1), (0, 1), (1, 0), (2, 0), (2, 1), "
         "(3, NULL), (4, 1), (5, 1), (6, 1), (NULL, 0)"
     ).toDF("doc_id", "quality")
-    assert fit_classifier(docs, labels, max_example_bytes=20) == [(b"bad", 0), (b"good", 1)]
-    assert len(fit_classifier(docs, labels, max_examples=2)) in (1, 2)
-    assert fit_classifier(documents([]), labels) == []
+    sample = values(sample_examples(docs, labels, 9), "text", "quality")
+    assert sample == [(b"bad", 0), (b"good", 1), (texts[-1].encode(), 1)]
+    assert sample_examples(docs, labels, max_examples=2).count() in (1, 2)
+    assert sample_examples(documents([]), labels, 9).isEmpty()
 
 
 def test_held_out_labels_teach_nothing(spark, tmp_path):
@@ -71,5 +111,6 @@ def test_held_out_labels_teach_nothing(spark, tmp_path):
     assert values(quality_scores(spark, data_dir), "score") == [0.5] * 60
 
 
-def test_examples_of_one_kind_give_every_text_their_share():
-    assert fit_examples([(b"a", 1), (b"b", 1)]).score(b"anything") == pytest.approx(0.75)
+def test_examples_of_one_kind_give_every_text_their_share(spark):
+    fitted = fit_classifier(*labelled(spark, [("a", 1), ("b", 1)]))
+    assert fitted.score(b"anything") == pytest.approx(0.75)
