@@ -37,12 +37,22 @@ from pageledger.session import apply_preferred_settings
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 BASE_KINDS = ("email", "ip", "card", "phone")
-LONG_FORM_BYTES = 8192
 
-# Three tenths long documents, English at three times any other language, and all sources alike.
+# The sources that make up each domain. Any other source, or none, belongs to the default one.
+DOMAIN_SOURCES = {
+    "reference": ("src1", "src2", "src3"),
+    "news": ("src4", "src5", "src6", "src7", "src8"),
+}
+DEFAULT_DOMAIN = "web"
+
+# Half web, three tenths reference and a fifth news. In each, English weighs three times any other
+# language, and all sources weigh alike.
 TRAINING_MIX = Recipe(
     levels=("domain", "lang", "source"),
-    weights={("web",): 7, ("long_form",): 3, ("web", "en"): 3, ("long_form", "en"): 3},
+    weights={
+        **{("web",): 5, ("reference",): 3, ("news",): 2},
+        **{(name, "en"): 3 for name in (DEFAULT_DOMAIN, *DOMAIN_SOURCES)},
+    },
     share=0.8,
     max_epochs=2,
     seed=1,
@@ -199,8 +209,9 @@ def fit_quality_model(docs: DataFrame, data_dir: str) -> CompressionModel:
 
 
 def domain() -> Column:
-    """Documents name no domain, so their form stands for it: ``long_form`` or ``web``."""
-    return F.when(F.octet_length("text") >= LONG_FORM_BYTES, "long_form").otherwise("web")
+    """The domain of a document's ``source``, by ``DOMAIN_SOURCES``."""
+    listed = (F.when(F.col("source").isin(*own), name) for name, own in DOMAIN_SOURCES.items())
+    return F.coalesce(*listed, F.lit(DEFAULT_DOMAIN))
 
 
 def tokenize(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:

@@ -1,8 +1,10 @@
 """Budgets that flow down a tree, and the documents that they select."""
 
+import math
 import random
 from collections import Counter
 from dataclasses import replace
+from fractions import Fraction
 from itertools import count
 
 import pytest
@@ -10,9 +12,9 @@ from pyspark.sql import functions as F
 
 from pageledger.llm.columns import word_count
 from pageledger.llm.mixing import Recipe, divide_budget, mix_sources
-from pageledger.llm.queries import training_mixture
+from pageledger.llm.queries import DOMAIN_SOURCES, TRAINING_MIX, read_table, training_mixture
 from tests.compare import values
-from tests.llm.corpus import ODD_TEXTS
+from tests.llm.corpus import ODD_TEXTS, words_of
 
 
 @pytest.fixture
@@ -86,11 +88,44 @@ def test_odd_rows_come_once_per_epoch(documents):
 def test_the_training_mixture_meets_its_weights(spark, sample_dir):
     mixed = training_mixture(spark, sample_dir).toPandas()
     share = mixed.n_tokens / mixed.n_tokens.sum()
-    assert share[mixed.domain == "web"].sum() == pytest.approx(0.7, abs=0.07)
+    assert share[mixed.domain == "web"].sum() == pytest.approx(0.5, abs=0.07)
+    assert share[mixed.domain == "reference"].sum() == pytest.approx(0.3, abs=0.07)
     assert share[mixed.lang == "en"].sum() == pytest.approx(0.5, abs=0.07)
     assert set(mixed.epoch) == {0, 1} and not mixed.duplicated(["doc_id", "epoch"]).any()
 
 
+def test_the_training_mixture_agrees_with_a_tree_worked_through_in_memory(spark, sample_dir):
+    draws = F.array(*(F.xxhash64(F.lit(TRAINING_MIX.seed), F.lit(e), "doc_id") for e in (0, 1)))
+    rows = read_table(spark, sample_dir, "documents").withColumn("draws", draws).collect()
+    domains = {source: name for name, sources in DOMAIN_SOURCES.items() for source in sources}
+    docs = [
+        ((domains.get(r.source, "web"), r.lang, r.source), len(words_of(r.text)), r) for r in rows
+    ]
+
+    def read(path: tuple, own: list, budget: Fraction):
+        if len(path) == 3:
+            left = math.floor(budget + Fraction(1, 2))
+            for epoch in (0, 1):
+                for _, size, row in sorted(own, key=lambda doc: doc[2].draws[epoch]):
+                    if left > 0:
+                        yield row.doc_id, epoch
+                    left -= size
+            return
+        children = {}
+        for doc in own:
+            children.setdefault(doc[0][: len(path) + 1], []).append(doc)
+        supply = {child: 2 * sum(doc[1] for doc in below) for child, below in children.items()}
+        weight = {child: TRAINING_MIX.weights.get(child, 1) for child in children}
+        for child in sorted(children, key=lambda child: supply[child] / weight[child]):
+            given = min(supply[child], budget * weight[child] / sum(weight.values()))
+            yield from read(child, children[child], Fraction(given))
+            budget -= given
+            del weight[child]
+
+    expected = read((), docs, Fraction(4, 5) * sum(doc[1] for doc in docs))
+    assert values(training_mixture(spark, sample_dir), "doc_id", "epoch") == sorted(expected)
+
+
 def test_no_rows_give_no_rows(documents):
     assert mix_sources(documents([]), Recipe(levels=("lang",)), word_count()).isEmpty()
 
