@@ -43,7 +43,7 @@ TEMPLATES = (
     ("unlicense", "This is free and unencumbered software released into the public domain"),
     ("cc0", "CC0 1.0 Universal Public Domain Dedication"),
     ("cc-by", "Licensed under CC BY"),
-    ("cc-by", "Licensed under a Creative Commons Attribution License"),
+    ("cc-by", "Licensed under a Creative Commons Attribution"),
     ("cc-by-nc", "Licensed under CC BY-NC"),
     ("cc-by-nc", "Creative Commons Attribution-NonCommercial"),
     ("cc-by-nd", "Creative Commons Attribution-NoDerivatives"),

@@ -1,10 +1,11 @@
 """Finding license notices with an exact set-similarity join, in built-in functions only.
 
-Texts are cut into overlapping blocks of words. A block matches a template if it holds a given share
-of the template's distinct words, in any order, so a notice is found however it is wrapped,
-commented out or lightly reworded. The join follows Xiao et al., "Efficient Similarity Joins for
-Near Duplicate Detection" (2008): with words ordered from rare to frequent, a match must share one
-of its first few, and filters on length and position discard most of the pairs that do.
+Texts are cut into overlapping blocks of *tokens*, which are pairs of neighbouring words. A block
+matches a template if it holds a given share of the template's distinct tokens, so a notice is found
+however it is wrapped, commented out or lightly reworded, but not where its words merely lie about.
+The join follows Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection" (2008): with
+tokens ordered from rare to frequent, a match must share one of its first few, and filters on length
+and position discard most of the pairs that do.
 """
 
 import math
@@ -34,6 +35,7 @@ def scan_licenses(
     templates: Wording = TEMPLATES,
     phrases: Wording = PHRASES,
     min_containment: float = 0.9,
+    token_words: int = 2,
 ) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``n_words``, and three sorted lists of findings.
 
@@ -41,8 +43,8 @@ def scan_licenses(
     of a phrase stand together. ``matches`` has the ``start``, ``label``, ``template`` (its index)
     and ``containment`` of every block that holds at least ``min_containment`` of a template. Blocks
     overlap by the length of the longest template, so no notice is lost at a block's edge.
-    ``labels`` has the labels of both once each, less any that another narrows down: the notice of
-    ``cc-by-nc`` holds all words of ``cc-by``, but does not grant what that does.
+    ``labels`` has the labels of both once each, less that of a match which another in the same
+    place narrows down: the notice of ``cc-by-nc`` holds that of ``cc-by``, but grants less.
 
     A null or empty text has no words and no findings. Texts of any length are read whole, and only
     once. Repeated rows and null ids are each returned, columns besides ``doc_id`` and ``text`` are
@@ -50,7 +52,7 @@ def scan_licenses(
     """
     if not 0 < min_containment <= 1:
         raise ValueError("min_containment must be above 0 and at most 1")
-    templates, phrases = _split_words(templates), _split_words(phrases)
+    templates, phrases = _as_tokens(_split_words(templates), token_words), _split_words(phrases)
     lowered = F.translate(whole_text(), string.ascii_uppercase, string.ascii_lowercase)
     split = docs.select("doc_id", F.regexp_extract_all(lowered, F.lit(WORD), 0).alias("words"))
     scanned = stage(
@@ -59,7 +61,7 @@ def scan_licenses(
             "doc_id",
             F.size("words").cast("long").alias("n_words"),
             _mentions(F.col("words"), phrases).alias("mentions"),
-            _blocks(F.col("words"), templates).alias("blocks"),
+            _blocks(F.col("words"), templates, token_words).alias("blocks"),
         )
     )
     blocks = scanned.select("row", F.inline("blocks"))
@@ -72,15 +74,36 @@ def scan_licenses(
     found = scanned.join(matches, "row", "left").select(
         "doc_id", "n_words", "mentions", F.coalesce("matches", F.array()).alias("matches")
     )
-    labels = F.sort_array(F.array_union("mentions.label", "matches.label"))
-    return found.withColumn("labels", let(labels, _narrowest))
+    labels = F.array_union("mentions.label", _narrowest(F.col("matches"), _stride(templates)))
+    return found.withColumn("labels", F.sort_array(labels))
 
 
-def _narrowest(labels: Column) -> Column:
-    def is_narrowed(label: Column) -> Column:
-        return F.exists(labels, lambda other: other.startswith(F.concat(label, F.lit("-"))))
+def _narrowest(matches: Column, stride: int) -> Column:
+    """The labels of the matches that no match in the same or an overlapping block narrows down."""
 
-    return F.filter(labels, lambda label: ~is_narrowed(label))
+    def at(start: Column, label: Column) -> Column:
+        return F.concat_ws(" ", start, label)
+
+    def overruled(match: Column) -> Column:
+        broader = F.regexp_extract(match.label, "^(.*)-", 1)
+        return F.array(*(at(match.start + step, broader) for step in (-stride, 0, stride)))
+
+    placed = F.transform(matches, lambda match: at(match.start, match.label))
+    standing = F.array_except(placed, F.flatten(F.transform(matches, overruled)))
+    return F.transform(standing, lambda entry: F.regexp_replace(entry, r"^\d+ ", ""))
+
+
+def _stride(templates: _Words) -> int:
+    return max(len(template) for _, template in templates)
+
+
+def _as_tokens(templates: _Words, width: int) -> _Words:
+    if width < 1 or any(len(words) < width for _, words in templates):
+        raise ValueError("a token must have a word, and each template as many as a token")
+    return [
+        (label, [" ".join(words[n : n + width]) for n in range(len(words) - width + 1)])
+        for label, words in templates
+    ]
 
 
 def _split_words(wording: Wording) -> _Words:
@@ -105,17 +128,23 @@ def _mentions(words: Column, phrases: _Words) -> Column:
     return F.sort_array(F.concat(*(places(label, phrase) for label, phrase in phrases)))
 
 
-def _blocks(words: Column, templates: _Words) -> Column:
-    """Each block's ``start`` and distinct ``tokens``: only words of templates can be shared."""
-    vocabulary = sorted({word for _, template in templates for word in template})
-    stride = max(len(template) for _, template in templates)
+def _blocks(words: Column, templates: _Words, width: int) -> Column:
+    """Each block's ``start`` and distinct ``tokens``: only those of templates can be shared."""
+    vocabulary = sorted({token for _, template in templates for token in template})
+    first_words, stride = sorted({token.split(" ")[0] for token in vocabulary}), _stride(templates)
+
+    def token(word: Column, place: Column) -> Column:
+        return F.when(word.isin(first_words), F.array_join(F.slice(words, place + 1, width), " "))
+
+    def cut(tokens: Column) -> Column:
+        def block(start: Column) -> Column:
+            known = F.filter(F.slice(tokens, start + 1, 2 * stride), lambda t: t.isin(vocabulary))
+            return F.struct(start.alias("start"), F.array_distinct(known).alias("tokens"))
 
-    def block(start: Column) -> Column:
-        tokens = F.filter(F.slice(words, start + 1, 2 * stride), lambda w: w.isin(vocabulary))
-        return F.struct(start.alias("start"), F.array_distinct(tokens).alias("tokens"))
+        last_start = F.greatest(F.size(tokens) - stride - 1, F.lit(0))
+        return F.transform(F.sequence(F.lit(0), last_start, F.lit(stride)), block)
 
-    last_start = F.greatest(F.size(words) - stride - 1, F.lit(0))
-    return F.transform(F.sequence(F.lit(0), last_start, F.lit(stride)), block)
+    return let(F.transform(words, token), cut)
 
 
 def _join_templates(blocks: DataFrame, templates: _Words, share: Fraction) -> DataFrame:

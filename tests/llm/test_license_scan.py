@@ -15,24 +15,29 @@ def words_in(text: str | None) -> list[str]:
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered(text))
 
 
-@pytest.mark.parametrize("percent", [50, 70, 100])
-def test_the_filters_lose_no_match_and_repeat_none(documents, percent):
+@pytest.mark.parametrize(("percent", "width"), [(50, 1), (70, 1), (100, 1), (20, 2)])
+def test_the_filters_lose_no_match_and_repeat_none(documents, percent, width):
     rng = random.Random(percent)
     pool, weights = [f"w{n}" for n in range(30)], [1 / (n + 1) for n in range(30)]
     templates = [(f"t{n}", " ".join(rng.sample(pool[:16], n))) for n in (1, 2, 3, 5, 7, 10, 10)]
     texts = [" ".join(rng.choices(pool, weights, k=rng.randint(0, 70))) for _ in range(150)]
 
+    templates, stride = templates[width - 1 :], 11 - width
+
+    def tokens(text: str) -> list[tuple]:
+        return list(zip(*(text.split()[n:] for n in range(width))))
+
     def matches(text: str) -> list:
-        words = text.split()
         return sorted(
-            (start, label, number, shared / len(wanted.split()))
-            for start in range(0, max(len(words) - 10, 1), 10)
+            (start, label, number, shared / len(tokens(wanted)))
+            for start in range(0, max(len(text.split()) - stride, 1), stride)
             for number, (label, wanted) in enumerate(templates)
-            for shared in [len(set(wanted.split()) & set(words[start : start + 20]))]
-            if 100 * shared >= percent * len(wanted.split())
+            for shared in [len(set(tokens(wanted)) & set(tokens(text)[start : start + 2 * stride]))]
+            if 100 * shared >= percent * len(tokens(wanted))
         )
 
-    found = scan_licenses(documents(texts), templates, min_containment=percent / 100)
+    options = {"min_containment": percent / 100, "token_words": width}
+    found = scan_licenses(documents(texts), templates, **options)
     assert {row.doc_id: list(map(tuple, row.matches)) for row in found.collect()} == dict(
         enumerate(map(matches, texts))
     )
@@ -43,18 +48,29 @@ def test_names_and_notices_are_found_anywhere_without_python(spark, tmp_path, pl
         "# Redistribution and use in source and binary forms, with or without\n"
         "# changes, are permitted provided that the following conditions are met:"
     )
+    nothing = (0, None, None, "", "", 0)
     expected = {
         "MIT-License; apache\nLICENSE mit license": (3, 0, 4, "apache,mit", "apache,mit", 0),
         "mit licenseé, submit license, general license public": (0, None, None, "", "", 0),
         "Licensed under CC BY-NC 4.0.": (0, None, None, "", "cc-by-nc", 1),
         "Licensed under CC BY 4.0.": (0, None, None, "", "cc-by", 1),
         "All rights reserved.": (0, None, None, "", "proprietary", 1),
-        f"{prose(1, 50)}\n{wrapped}\n{prose(2)}": (0, None, None, "", "bsd", 18 / 19),
+        f"{prose(1, 50)}\n{wrapped}\n{prose(2)}": (0, None, None, "", "bsd", 18 / 20),
+        "We reserved a table for all of us and talked about human rights.": nothing,
+        "The cook was licensed by the state, under review; cc your manager.": nothing,
+        f"Licensed under CC BY. {prose(3, 300)} Licensed under CC BY-NC.": (
+            *(0, None, None, ""),
+            *("cc-by,cc-by-nc", 1),
+        ),
+        **{
+            f"{prose(4, before)} Licensed under CC BY-NC": (0, None, None, "", "cc-by-nc", 1)
+            for before in range(1, 90)
+        },
         f"{prose(1, 30_000)} GNU Lesser General Public License": (
             *(1, 30_002, 30_002),
             *("gpl", "gpl,lgpl", 1),
         ),
-        **dict.fromkeys(ODD_TEXTS, (0, None, None, "", "", 0)),
+        **dict.fromkeys(ODD_TEXTS, nothing),
     }
     texts = [next(iter(expected)), *expected]
     ids = [None, None, *range(len(texts) - 2)]
@@ -64,6 +80,11 @@ def test_names_and_notices_are_found_anywhere_without_python(spark, tmp_path, pl
     assert "BroadcastHashJoin" in plans and not re.search("Python|Arrow|Pandas|NestedLoop", plans)
 
 
+def test_a_narrower_notice_never_hides_a_name(documents):
+    found = scan_licenses(documents(["General Public License 3"]), [("gpl-3", "Public License 3")])
+    assert values(found, "labels") == [["gpl", "gpl-3"]]
+
+
 def test_no_rows_give_no_rows(documents):
     assert scan_licenses(documents([])).isEmpty()
 
