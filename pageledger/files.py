@@ -1,5 +1,8 @@
 """Small operations on any file system that Spark can use. PySpark has no calls for them."""
 
+from functools import lru_cache
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -26,6 +29,25 @@ def touch(spark: SparkSession, location: str) -> None:
     filesystem.create(path, False).close()
 
 
+def mark(spark: SparkSession, location: str) -> None:
+    """Make sure that an empty file exists."""
+    filesystem, path = _locate(spark, location)
+    filesystem.create(path, True).close()
+
+
+def move(spark: SparkSession, folder: str, new_name: str) -> None:
+    """Give a folder an unused name. It is no error if someone else has just done the same."""
+    filesystem, path = _locate(spark, folder)
+    failure = None
+    try:
+        if filesystem.rename(path, _locate(spark, new_name)[1]):
+            return
+    except Py4JJavaError as error:
+        failure = error
+    if not exists(spark, new_name):
+        raise OSError(f"could not rename {folder} to {new_name}") from failure
+
+
 def take_back(spark: SparkSession, location: str) -> None:
     """Remove a file or folder that the caller has just made under a new, random name."""
     filesystem, path = _locate(spark, location)
@@ -47,6 +69,7 @@ def input_bytes(rows: DataFrame, max_files: int) -> float:
     return sum(filesystem.getFileStatus(path).getLen() for filesystem, path in located)
 
 
+@lru_cache(maxsize=64)
 def _java(spark: SparkSession, class_name: str):
     return getattr(spark._jvm, class_name)
 

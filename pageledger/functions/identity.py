@@ -16,6 +16,14 @@ def derived_id(*parts: Column | str) -> Column:
     return F.regexp_replace(digest, "(.{8})(.{4})(.{4})(.{4})(.{12}).*", "$1-$2-$3-$4-$5")
 
 
+def first_own_id(version: int) -> int:
+    """Where the ids begin that belong to one write of the job table, far above any imported ones.
+
+    No two writes share a range, so jobs that run side by side never give out the same id.
+    """
+    return (1 << 62) + (version << 40)
+
+
 def page_uri() -> Column:
     """A job's raw path. Its day is that of ``created_at``, so a retry tomorrow overwrites."""
     day = utc_day("created_at").cast("string")

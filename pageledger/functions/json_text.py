@@ -19,6 +19,8 @@ READ_OPTIONS = {
 
 # A member name that no text from outside can know.
 _SEAL = f"seal_{uuid.uuid4().hex}"
+# All that precedes the next number outside a string, and that number.
+_UP_TO_A_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)([-\d][-+.\deE]*+)'
 
 
 def parse_object(text: Column, members: T.StructType) -> Column:
@@ -52,6 +54,19 @@ def content_of(envelope: Column) -> Column:
     return F.when(F.get(pair, 1)[_SEAL] & envelope["damage"].isNull(), pair[0])
 
 
+def with_sealed_numbers(text: Column) -> Column:
+    """Valid JSON text with each number turned into a marked string.
+
+    Spark's readers take numbers through doubles or 38 digits. Sealed ones keep every digit.
+    """
+    return F.regexp_replace(text, _UP_TO_A_NUMBER, f'$1"{_SEAL}$2"')
+
+
+def literal_text(value: Column) -> Column:
+    """A value that was read as text from ``with_sealed_numbers``, with its numbers as written."""
+    return F.regexp_replace(value, f'"{_SEAL}([^"]*)"|^{_SEAL}', "$1")
+
+
 def to_json(value: Column) -> Column:
     """JSON text with explicit nulls and ISO 8601 times to the microsecond."""
     return F.to_json(value, WRITE_OPTIONS)

@@ -14,14 +14,19 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pageledger.functions.binding import let, once
-from pageledger.functions.json_text import content_of, parse_in_envelope
-from pageledger.operators.keyed import stack
+from pageledger.functions.json_text import (
+    content_of,
+    literal_text,
+    parse_in_envelope,
+    with_sealed_numbers,
+)
 from pageledger.schemas import INSTANT, TEXT, struct_of
-from pageledger.sources.registry import SOURCES, follows
+from pageledger.sources.registry import by_source
 from pageledger.sources.spec import SourceSpec
 
 # How a JSON number, array, object or flag begins, in a run of values that each follow a NUL.
 _LOOKS_UNQUOTED = r"\x00(?:[-\d\[{]|true|false)"
+_NUMBER_PARTS = r"(\d+)\.?(\d*)[eE]?(.*)"
 
 
 def is_loadable() -> Column:
@@ -37,38 +42,63 @@ def parse_bodies(spec: SourceSpec, objects: DataFrame) -> DataFrame:
     ``records`` in landing names and types, null unless the verdict is ok. One bad record condemns
     its whole body, and a broken body is never taken for an empty one.
     """
-    return objects.select("*", _findings(spec)).withColumn(
+    return objects.select("*", F.inline(F.array(_findings(spec)))).withColumn(
         "records", F.when(F.col("verdict") == "ok", _flattened(spec, F.col("records")))
     )
 
 
 def inspect_bodies(objects: DataFrame) -> DataFrame:
     """The findings of ``parse_bodies`` without the records, each by its own ``source``."""
-    parsed = (parse_bodies(spec, objects.where(follows(spec))) for spec in SOURCES.values())
-    return stack(*(part.drop("records") for part in parsed))
+    findings = by_source(lambda spec: let(_findings(spec), lambda got: got.dropFields("records")))
+    return objects.select("*", F.inline(F.array(findings)))
+
+
+def parse_despite_new_names(spec: SourceSpec, objects: DataFrame) -> DataFrame:
+    """The objects whose only fault is undeclared names, with their declared ``records``."""
+    return (
+        objects.select("*", F.inline(F.array(_findings(spec, names_last=True))))
+        .where(F.col("verdict") == "unknown_field")
+        .withColumn("records", _flattened(spec, F.col("records")))
+    )
+
+
+def records_as_sent(spec: SourceSpec) -> Column:
+    """Each record of a sound ``body`` as a map from its names to what ``literal_text`` reads."""
+    as_maps = _body_of(spec, T.MapType(TEXT, TEXT))
+    return F.from_json(with_sealed_numbers(_text()), as_maps)[spec.entity]
 
 
 def with_exact_ids(spec: SourceSpec, parsed: DataFrame) -> DataFrame:
     """Parsed bodies in whose ``records`` the ids that land as doubles are exact integers.
 
-    They are read again as decimals, so ``12.0`` and ``1.2E7`` are whole too. A fraction or a number
-    beyond the id's type becomes null, and its record stays.
+    They are read again as written, so ``12.0`` and ``1.2E7`` are whole too. A fraction, however
+    small, or a number beyond the id's type becomes null, and its record stays.
     """
     rounded = [field for field in spec.fields if field.landed_as]
     if not rounded:
         return parsed
-    decimals = struct_of(**{field.export_name: T.DecimalType(38, 19) for field in rounded})
 
-    def corrected(record: Column, numbers: Column) -> Column:
+    def corrected(record: Column, sent: Column) -> Column:
         values = {name: record[name] for name in spec.landing_names}
         for field in rounded:
-            number, nearest = numbers[field.export_name], record[field.landing_name]
-            is_whole = (number % 1 == 0) & (nearest % 1 == 0)
-            values[field.landing_name] = F.when(is_whole, number.try_cast(field.type))
+            whole = let(literal_text(sent[field.export_name]), _whole_number)
+            values[field.landing_name] = whole.try_cast(field.type)
         return F.struct(*(value.alias(name) for name, value in values.items()))
 
-    numbers = F.from_json(_text(), _body_of(spec, decimals))[spec.entity]
-    return parsed.withColumn("records", once(F.zip_with("records", numbers, corrected)))
+    exact = F.zip_with("records", records_as_sent(spec), corrected)
+    return parsed.withColumn("records", once(exact))
+
+
+def _whole_number(literal: Column) -> Column:
+    """A JSON number as a decimal, if only zeros follow the point once the exponent has moved it."""
+    before, after, exponent = (F.regexp_extract(literal, _NUMBER_PARTS, n) for n in (1, 2, 3))
+    digits = F.length(F.rtrim(F.concat(before, after), F.lit("0")))
+    point = F.length(before) + F.zeroifnull(exponent.try_cast("double"))
+    return (
+        F.when(literal.try_cast("bigint").isNotNull(), literal.try_cast("decimal(38,0)"))
+        .when(digits == 0, 0)
+        .when(point.between(digits, 38), literal.try_cast("decimal(38,0)"))
+    )
 
 
 def parse_own_bodies(spec: SourceSpec, objects: DataFrame) -> DataFrame:
@@ -155,8 +185,8 @@ def _names_by_record(records: Column) -> Column:
 
 
 @cache
-def _findings(spec: SourceSpec) -> Column:
-    """A generator of one row, so that no filter on its columns can repeat the parsing."""
+def _findings(spec: SourceSpec, names_last: bool = False) -> Column:
+    """A struct, to be expanded by a generator so that no filter on it can repeat the parsing."""
 
     def findings(envelopes: Column) -> Column:
         outline = content_of(envelopes["outline"])
@@ -167,7 +197,7 @@ def _findings(spec: SourceSpec) -> Column:
         verdict = (
             F.when(~readable, F.when(F.is_valid_utf8(_text()), "malformed").otherwise("not_utf8"))
             .when(count == 0, "empty")
-            .otherwise(_record_verdict(spec, records, values))
+            .otherwise(_record_verdict(spec, records, values, names_last))
         )
         return F.struct(
             verdict.alias("verdict"),
@@ -180,23 +210,22 @@ def _findings(spec: SourceSpec) -> Column:
         _outline_envelope(spec).alias("outline"),
         parse_in_envelope(_text(), _body_of(spec, spec.export_schema)).alias("declared"),
     )
-    return F.inline(F.transform(F.array(both_readings), findings))
+    return let(both_readings, findings)
 
 
-def _record_verdict(spec: SourceSpec, records: Column, values: Column) -> Column:
+def _record_verdict(spec: SourceSpec, records: Column, values: Column, names_last: bool) -> Column:
     declared = F.lit(spec.export_names)
 
     def has_unknown_name(record: Column) -> Column:
         names = F.map_keys(record)
         return (names != declared) & (F.size(F.array_except(names, declared)) > 0)
 
-    return (
-        F.when(F.exists(records, lambda r: r[spec.id_field.export_name].isNull()), "missing_id")
-        .when(F.exists(records, has_unknown_name), "unknown_field")
-        .when(values.isNull(), "bad_value")
-        .when(_has_numeric_time(spec, records) | _has_unquoted_text(spec, values), "bad_value")
-        .otherwise("ok")
-    )
+    no_id = F.when(F.exists(records, lambda r: r[spec.id_field.export_name].isNull()), "missing_id")
+    bad_name = F.when(F.exists(records, has_unknown_name), "unknown_field")
+    misfits = values.isNull() | _has_numeric_time(spec, records) | _has_unquoted_text(spec, values)
+    bad_value = F.when(misfits, "bad_value")
+    others = (bad_value, bad_name) if names_last else (bad_name, bad_value)
+    return F.coalesce(no_id, *others, F.lit("ok"))
 
 
 def _has_numeric_time(spec: SourceSpec, records: Column) -> Column:

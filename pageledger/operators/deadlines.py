@@ -7,7 +7,7 @@ tables, ignores order and repeats, and spreads even the longest history over sma
 slot is divided further into *parts*.
 """
 
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -37,8 +37,8 @@ def write_slots(events: DataFrame, grace: timedelta) -> DataFrame:
     )
 
 
-def overdue_writes(slots: DataFrame, now: datetime, grace: timedelta) -> DataFrame:
-    """One row for each write in ``write_slots`` whose ``grace`` has passed without a load."""
+def unanswered_writes(slots: DataFrame, grace: timedelta) -> DataFrame:
+    """One row for each write in ``write_slots`` that no load has followed by its ``due_at``."""
     written_at, due_at = F.col("raw_written_at"), F.col("due_at")
     writes = slots.where("part IS NOT NULL").select(
         *SLOT,
@@ -50,7 +50,7 @@ def overdue_writes(slots: DataFrame, now: datetime, grace: timedelta) -> DataFra
     loads = slots.where("part IS NULL").select(*SLOT, "last_at", "next_at")
     is_answered = (F.col("last_at") >= written_at) | (F.col("next_at") <= due_at)
     return (
-        join_summary(writes.where(due_at < now), loads, SLOT, "left")
+        join_summary(writes, loads, SLOT, "left")
         .where(~is_answered.eqNullSafe(True))
         .select("event_id", "job_id", *PAGE, written_at, due_at)
     )
@@ -75,10 +75,8 @@ def lease_slots(events: DataFrame, lease: timedelta) -> DataFrame:
     )
 
 
-def expired_leases(
-    slots: DataFrame, now: datetime, lease: timedelta, max_attempts: int
-) -> DataFrame:
-    """One row for each claim in ``lease_slots`` that ran out, with the ``action`` it calls for."""
+def unended_leases(slots: DataFrame, lease: timedelta, max_attempts: int) -> DataFrame:
+    """Each claim in ``lease_slots`` that nothing ends by ``expired_at``, with its ``action``."""
     expired_at = plus("last.event_at", lease)
     ended_early = (F.col("next_at") <= expired_at).eqNullSafe(True)
     attempt = F.sum("claims").over(Window.partitionBy("job_id").orderBy("slot"))
@@ -89,7 +87,7 @@ def expired_leases(
         .toDF(*SLOT, "claims", "last", "next_at")
         .where(F.col("claims") > 0)
         .withColumn("attempt", attempt.cast("int"))
-        .where(F.col("last.is_claim") & ~ended_early & (expired_at < now))
+        .where(F.col("last.is_claim") & ~ended_early)
         .withColumns({"expired_at": expired_at, "action": action})
         .select("last.event_id", "job_id", "attempt", "expired_at", "action")
     )

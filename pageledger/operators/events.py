@@ -6,16 +6,13 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pageledger.functions.identity import first_own_id
 from pageledger.functions.states import is_event, status_after_event
 from pageledger.functions.times import HOUR, slot_start
 from pageledger.operators.ordering import Running, with_running, with_unique_offsets
 
 EVENT_ORDER = ["event_at", "event_id"]
 
-# Our own events are numbered far above any that were imported, in one range for each write.
-_FIRST_OWN_ID = 1 << 62
-_IDS_PER_WRITE = 1 << 40
-
 
 def events_of(changed_jobs: DataFrame, version: int) -> DataFrame:
     """Log entries for the ``events`` of the jobs that were stored as ``version`` of their table.
@@ -25,7 +22,7 @@ def events_of(changed_jobs: DataFrame, version: int) -> DataFrame:
     steps = changed_jobs.withColumn("event_type", F.explode("events"))
     return with_unique_offsets(steps, "offset").withColumns(
         {
-            "event_id": F.col("offset") + (_FIRST_OWN_ID + version * _IDS_PER_WRITE),
+            "event_id": F.col("offset") + first_own_id(version),
             "event_at": F.col("updated_at"),
             "error_text": F.when(is_event("error"), F.col("last_error")),
         }

@@ -16,8 +16,8 @@ def latest(rows: DataFrame, key: Sequence[str], rank: Sequence[str]) -> DataFram
     dominates the table sends only one row per input task.
     """
     best_first = Window.partitionBy(*key).orderBy(*map(F.desc_nulls_last, rank))
-    ranked = rows.withColumn("_place", F.row_number().over(best_first))
-    return ranked.where(F.col("_place") == 1).drop("_place")
+    ranked = rows.withColumn("#place", F.row_number().over(best_first))
+    return ranked.where(F.col("#place") == 1).drop("#place")
 
 
 def update(rows: DataFrame, where: Column, **values) -> DataFrame:
@@ -27,17 +27,24 @@ def update(rows: DataFrame, where: Column, **values) -> DataFrame:
     )
 
 
-def same_key(left: str, right: str, key: Sequence[str]) -> list[Column]:
-    """A join condition between two aliased frames under which null equals null."""
-    return [F.col(f"{left}.{name}").eqNullSafe(F.col(f"{right}.{name}")) for name in key]
+def among(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key one of ``others`` has. Null equals null."""
+    return _filtered(rows, others, key, "left_semi")
+
+
+def not_among(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key none of ``others`` has. Null equals null."""
+    return _filtered(rows, others, key, "left_anti")
+
+
+def _filtered(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    same_key = [F.col(f"own.{name}").eqNullSafe(F.col(f"other.{name}")) for name in key]
+    return rows.alias("own").join(others.select(*key).alias("other"), same_key, how)
 
 
 def overlay(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """Upsert: ``changes`` plus the stored rows whose key they do not hold."""
-    untouched = stored.alias("stored").join(
-        changes.select(*key).alias("changed"), same_key("stored", "changed", key), "left_anti"
-    )
-    return untouched.unionByName(changes.select(*stored.columns))
+    return not_among(stored, changes, key).unionByName(changes.select(*stored.columns))
 
 
 def join_summary(

@@ -16,21 +16,21 @@ def by_page(landing: DataFrame) -> DataFrame:
 
 
 def page_figures(spec: SourceSpec, landing: DataFrame, only: DataFrame | None = None) -> DataFrame:
-    """``landed_rows`` and distinct ``entities`` per page, optionally for the jobs in ``only``."""
+    """Per page, ``landed_rows`` and distinct ``records`` and ``entities``; or ``only`` for some."""
     rows = by_page(landing)
     if only is not None:
         rows = rows.join(only.select(*PAGE), PAGE, "left_semi")
-    copies = rows.groupBy(*PAGE, *spec.entity_key).count()
+    copies = rows.groupBy(*PAGE, *spec.record_identity).count()
+    records = F.count("*")
+    entities = F.count_distinct(F.struct(*spec.entity_key)) if spec.repeats_entities else records
     return copies.groupBy(*PAGE).agg(
-        F.sum("count").alias("landed_rows"), F.count("*").alias("entities")
+        F.sum("count").alias("landed_rows"), records.alias("records"), entities.alias("entities")
     )
 
 
 def answered_keys(spec: SourceSpec, landing: DataFrame) -> DataFrame:
     """Per page, each distinct (``key_field``, ``key_text``) that one of its landed rows answers."""
-    landing_names = {field.column: field.landing_name for field in spec.parent.fields}
-    keys = row_keys({name: landing_names[column] for name, column in spec.key_lists.items()})
-    return by_page(landing).select(*PAGE, keys).distinct()
+    return by_page(landing).select(*PAGE, row_keys(spec.key_columns)).distinct()
 
 
 def request_figures(spec: SourceSpec, landing: DataFrame) -> DataFrame:

@@ -79,14 +79,15 @@ def page_sorted_keys(
     )
 
 
-def pending_jobs(pages: DataFrame) -> DataFrame:
-    """One untouched job per page. Its payload is final: recovery never plans again."""
+def pending_jobs(pages: DataFrame, payload: Column | None = None) -> DataFrame:
+    """One untouched job per page. Its payload, by default its keys, is never planned again."""
+    payload = payload_text(F.col("key_field"), F.col("page_keys")) if payload is None else payload
     return pages.select(
         derived_id("request_id", "page_no").alias("job_id"),
         "request_id",
         "source",
         "page_no",
-        payload_text(F.col("key_field"), F.col("page_keys")).alias("page_payload"),
+        payload.alias("page_payload"),
         F.lit("pending").alias("status"),
         F.lit(0).alias("attempts"),
         "created_at",

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pageledger.functions.binding import once
@@ -36,15 +36,19 @@ def worker_states(workers: DataFrame, now: datetime) -> DataFrame:
     )
 
 
-def new_entries(jobs: DataFrame, queue: DataFrame, now: datetime) -> DataFrame:
-    """One waiting entry per job, with its ``job_id`` and an id above all in ``queue``."""
-    return _entries(with_unique_offsets(jobs.select("job_id", "source"), "offset"), queue, now)
+def next_id(queue: DataFrame) -> Column:
+    """The first id above all in ``queue``."""
+    return queue.select(F.zeroifnull(F.max("entry_id"))).scalar() + 1
 
 
-def _entries(numbered: DataFrame, queue: DataFrame, now: datetime) -> DataFrame:
-    highest = queue.select(F.zeroifnull(F.max("entry_id"))).scalar()
+def new_entries(jobs: DataFrame, first_id: Column, now: datetime) -> DataFrame:
+    """One waiting entry per job, with its ``job_id`` and an id from ``first_id`` on."""
+    return _entries(with_unique_offsets(jobs.select("job_id", "source"), "offset"), first_id, now)
+
+
+def _entries(numbered: DataFrame, first_id: Column, now: datetime) -> DataFrame:
     return numbered.select(
-        (highest + 1 + F.col("offset")).alias("entry_id"),
+        (first_id + F.col("offset")).alias("entry_id"),
         F.col("source").alias("queue_name"),
         F.lit(FETCH_TASK).alias("task_name"),
         F.to_json(F.struct("job_id")).alias("args"),
@@ -83,6 +87,24 @@ def live_entry_counts(queue: DataFrame) -> DataFrame:
     return live_entries(queue).groupBy("job_id").agg(F.count("*").alias("live_entries"))
 
 
+def answered(queue: DataFrame, jobs: DataFrame, worker_id: int | None = None) -> DataFrame:
+    """The live entries that the outcome of ``jobs`` changes, as they are to be stored.
+
+    Every entry of a done page has succeeded. The other entries that the given worker holds wait
+    again if their page is pending, and have failed if it is not: its lease then decides on a retry.
+    """
+    job_status = F.col("job_status")
+    status = F.when(job_status == "done", "succeeded").otherwise("failed")
+    concerned = (
+        live_entries(queue)
+        .join(jobs.select("job_id", F.col("status").alias("job_status")), "job_id")
+        .where((job_status == "done") | (has_status("doing") & (F.col("worker_id") == worker_id)))
+    )
+    waits_again = job_status == "pending"
+    ended = update(concerned, ~waits_again, status=status, attempts=F.col("attempts") + 1)
+    return update(ended, waits_again, status="todo", worker_id=None).drop("job_status")
+
+
 def queue_findings(jobs: DataFrame, queue: DataFrame) -> DataFrame:
     """The jobs on which queue and job table disagree, with the ``finding`` and the job's row."""
     finding = (
@@ -122,5 +144,5 @@ def repairs(jobs: DataFrame, queue: DataFrame, now: datetime) -> DataFrame:
     )
     forgotten = jobs.where(has_status("pending")).join(keepers, "job_id", "left_anti")
     numbered = number_rows(forgotten.select("job_id", "source"), "offset", ["job_id"], start=0)
-    added = _entries(numbered, queue, now).withColumn("action", F.lit("enqueued"))
+    added = _entries(numbered, next_id(queue), now).withColumn("action", F.lit("enqueued"))
     return stack(added, retired).select(*queue.columns, "job_id", "action")

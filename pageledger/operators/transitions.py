@@ -17,19 +17,21 @@ from pyspark.sql import functions as F
 
 from pageledger import policy
 from pageledger.functions.binding import once
+from pageledger.functions.identity import page_uri
 from pageledger.functions.states import calls_per_minute, has_status, is_finished
 from pageledger.operators.keyed import stack, update
 from pageledger.operators.ordering import number_rows
 from pageledger.operators.planning import payload_verdict
 from pageledger.sources.registry import by_source
 
+BARRIERS = ("paused", "unknown_source", "held")
 REFUSALS = ("keyless", "over_cap")
 
 
 def with_gate(jobs: DataFrame, registry: DataFrame, held: DataFrame) -> DataFrame:
     """Add ``gate``: ok if the page may be fetched, else the first reason why not.
 
-    The reasons are finished, paused, unknown_source, held, and the source's own ``REFUSALS``.
+    The reasons are finished, the ``BARRIERS``, and the source's own ``REFUSALS``.
     """
     gate = F.coalesce(F.when(is_finished(), "finished"), "barrier", by_source(payload_verdict))
     return _with_barrier(jobs, registry, held).select(*jobs.columns, once(gate).alias("gate"))
@@ -78,10 +80,27 @@ def claim(jobs: DataFrame, where: Column, now: datetime, owner: Column | None =
         status="in_progress",
         attempts=F.col("attempts") + 1,
         owner=worker_name(F.xxhash64("job_id")) if owner is None else owner,
-        lease_expires_at=by_source(lambda spec: F.lit(now + spec.lease)),
+        lease_expires_at=_lease_end(now),
     )
 
 
+def claim_to_fetch(
+    jobs: DataFrame, where: Column, now: datetime, raw_uri: Column | None = None
+) -> DataFrame:
+    """Claim the page, and note the path that its bytes will go to."""
+    addressed = update(jobs, where, raw_uri=page_uri() if raw_uri is None else raw_uri)
+    return claim(addressed, where, now)
+
+
+def renew(jobs: DataFrame, now: datetime) -> DataFrame:
+    """Let each lease run for its full length from ``now``. That is no event."""
+    return _step(jobs, F.lit(True), None, now, lease_expires_at=_lease_end(now))
+
+
+def _lease_end(now: datetime) -> Column:
+    return by_source(lambda spec: F.lit(now + spec.lease))
+
+
 def release(jobs: DataFrame, where: Column, now: datetime, event: str = "released") -> DataFrame:
     """Hand the page back. Its attempts stay as they are."""
     return _step(jobs, where, event, now, status="pending", owner=None, lease_expires_at=None)
@@ -92,9 +111,10 @@ def withdraw(jobs: DataFrame, where: Column, now: datetime) -> DataFrame:
     return release(update(jobs, where, attempts=F.col("attempts") - 1), where, now)
 
 
-def land(jobs: DataFrame, now: datetime) -> DataFrame:
-    """Note that the pages' bytes are stored."""
-    return _step(jobs, F.lit(True), "raw_written", now, raw_written_at=now)
+def land(jobs: DataFrame, raw_uri: Column, now: datetime) -> DataFrame:
+    """Note that a page's bytes are stored at ``raw_uri``, where that is not null."""
+    where = raw_uri.isNotNull()
+    return _step(jobs, where, "raw_written", now, raw_uri=raw_uri, raw_written_at=now)
 
 
 def complete(jobs: DataFrame, where: Column, record_count: Column, now: datetime) -> DataFrame:
@@ -124,8 +144,12 @@ def _shortened(error: Column) -> Column:
 def refuse(gated: DataFrame, now: datetime) -> DataFrame:
     """Charge a failed attempt to each page whose payload the source would not take."""
     refused = gate_is(*REFUSALS)
-    error = F.concat(F.lit("the source refuses this page: "), "gate")
-    return fail(claim(gated, refused, now), refused, error, now)
+    return fail(claim(gated, refused, now), refused, refusal(F.col("gate")), now)
+
+
+def refusal(reason: Column) -> Column:
+    """The error of a page with one of the ``REFUSALS``."""
+    return F.concat(F.lit("the source refuses this page: "), reason)
 
 
 def turn_away(gated: DataFrame, now: datetime) -> DataFrame:
@@ -141,6 +165,11 @@ def turn_away(gated: DataFrame, now: datetime) -> DataFrame:
     return refuse(_step(released, is_news, None, now, last_error=unknown), now)
 
 
+def start(gated: DataFrame, now: datetime) -> DataFrame:
+    """Claim each page that may be fetched, and ``turn_away`` the others."""
+    return claim_to_fetch(turn_away(gated, now), gate_is("ok"), now)
+
+
 def retry_or_bury(
     jobs: DataFrame, where: Column, now: datetime, max_attempts: int = policy.MAX_ATTEMPTS
 ) -> DataFrame:

@@ -42,7 +42,8 @@ def request_conservation_audit(
 
     one = F.lit(1)
     objects = ledger.read("raw_pages").select("request_id", "raw_uri").distinct()
-    records = (by_page(rows).select(*PAGE, *spec.entity_key) for spec, rows in ledger.landed())
+    landed = ledger.landed()
+    records = (by_page(rows).select(*PAGE, *spec.record_identity) for spec, rows in landed)
     counts = tally(
         ["request_id"],
         counting(ledger.read("fetch_requests"), known=one, total_pages=F.col("total_pages")),
@@ -74,7 +75,7 @@ def page_load_audit(spark: SparkSession, data_dir: str, store_dir: str | None =
     verdict = (
         F.when(~is_done, "not_done")
         .when(expected.isNull(), "uncounted")
-        .when(F.col("entities") < expected, "short")
+        .when(F.col("records") < expected, "short")
         .when(F.col("landed_rows") > expected, "surplus")
         .otherwise("ok")
     )

@@ -11,20 +11,22 @@ from pageledger.functions.states import has_status, is_stuck
 from pageledger.functions.times import HOUR, slot_start
 from pageledger.operators import transitions
 from pageledger.operators.current import current_with_figure, serve_current_view
-from pageledger.operators.keyed import overlay, stack
+from pageledger.operators.keyed import not_among, stack, tally
 from pageledger.operators.kill_switch import of_running_sources
 from pageledger.operators.landing import PAGE, page_figures
 from pageledger.operators.lookup import numbered_records
-from pageledger.operators.planning import page_sorted_keys, payload_verdict
+from pageledger.operators.planning import payload_verdict
 from pageledger.operators.transitions import REFUSALS, gate_is
 from pageledger.policy import DEFAULT_NOW, KEYS_PER_BULK_REQUEST, MAX_ATTEMPTS
 from pageledger.sources.helpdesk import HELPDESK
 from pageledger.sources.reader import SourceReader
 from pageledger.sources.registry import source_named
 from pageledger.storage.ledger import Ledger
-from pageledger.workflows.collect import collect_pages, collect_submissions
-from pageledger.workflows.control import gated, store_jobs
-from pageledger.workflows.submit import store_planned_pages
+from pageledger.workflows.claims import store_claims
+from pageledger.workflows.collect import claim_pages, collect_claimed, collect_submissions
+from pageledger.workflows.control import close_entries, gated, store_jobs
+from pageledger.workflows.overlap import retrying, run_tags
+from pageledger.workflows.submit import as_one_request, store_planned_pages
 
 
 def collect_end_to_end(
@@ -55,17 +57,10 @@ def collect_second_source(
     spec = source_named("storefront")
     tag = ledger.table("page_jobs").next_tag(spec.name)
 
-    pages = page_sorted_keys(ledger.read("customer"), "c_custkey", spec.batch_cap).withColumns(
-        {
-            "request_id": derived_id(F.lit(tag), F.lit(now.isoformat())),
-            "source": F.lit(spec.name),
-            "key_field": F.lit("customer_keys"),
-            "page_no": F.col("page_index").cast("int"),
-        }
-    )
-    # This one request holds more keys than fit in a row, so only its pages list them.
-    jobs = store_planned_pages(ledger, pages, F.lit("{}"), f"{tag}.planned", now)
-    store_jobs(ledger, collect_pages(ledger, jobs, tag, now), tag)
+    name = f"{tag} {now.isoformat()}"
+    pages = as_one_request(spec, "customer_keys", ledger.read("customer"), name)
+    jobs = store_planned_pages(ledger, pages, f"{tag}.planned", now)
+    collect_claimed(claim_pages(ledger, jobs, tag, now))
 
     landing = ledger.landing(spec).read()
     serve_current_view(spec, landing)
@@ -80,36 +75,47 @@ def collect_second_source(
 
 
 def work_open_pages(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, now: datetime = DEFAULT_NOW
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    now: datetime = DEFAULT_NOW,
+    skip_held: bool = False,
+    use_index: bool = False,
 ) -> DataFrame:
-    """Try every unfinished page once, and return each job with the ``outcome``.
+    """Try every unfinished page once, queued or not, and return each job with the ``outcome``.
 
-    Pages of a paused source are released without using an attempt, pages that the source would
-    refuse fail without a call, and pages that ``hold_poisoned_pages`` has held are left alone. All
-    others are fetched by their stored payload. A pass that was stopped is completed first.
+    Pages of a paused source are released without using an attempt, and pages that the source would
+    refuse fail without a call. With ``skip_held``, those that ``hold_poisoned_pages`` has held are
+    left alone. All others are fetched by their stored payload, with ``use_index`` from what
+    ``index_source_keys`` has stored. A page that another job ends first is ``taken_over``. A pass
+    that was stopped is completed first.
     """
-    ledger = Ledger(spark, data_dir, store_dir)
-    job_table = ledger.table("page_jobs")
-    tag = job_table.next_tag("pass")
-    resumed = job_table.written(f"{tag}.claimed")
-    if job_table.has(f"{tag}.claimed"):
-        resumed = store_jobs(ledger, collect_pages(ledger, resumed, tag, now), tag)
-        tag = job_table.next_tag("pass")
-
-    jobs = gated(ledger, job_table.read())
-    collected = collect_pages(ledger, jobs.where(gate_is("ok")), tag, now)
-    others = transitions.turn_away(jobs.where(~gate_is("ok")), now)
-    store_jobs(ledger, stack(others, collected), tag)
-
-    fetched = stack(collected, resumed.where(has_status("done"))).withColumn("gate", F.lit("ok"))
+    ledger = Ledger(spark, data_dir, store_dir, use_index=use_index)
+    job_table, ended = ledger.table("page_jobs"), []
+
+    def decide() -> DataFrame:
+        return transitions.start(gated(ledger, job_table.read(), skip_held), now)
+
+    for tag in run_tags("pass", job_table, job_table):
+        claims = store_claims(ledger, decide, tag, now)
+        ended.append(collect_claimed(claims))
+        close_entries(ledger, ended[-1])
+
+    own = tally(
+        ["job_id"],
+        stack(*ended).select("job_id", has_status("done").alias("loaded")),
+        not_among(claims.jobs, ended[-1], ["job_id"]).select("job_id", F.lit(1).alias("lost")),
+    )
     outcome = (
-        F.when(gate_is("finished"), "skipped")
+        F.when(F.col("loaded") > 0, "loaded")
+        .when(F.col("lost") > 0, "taken_over")
+        .when(gate_is("paused"), "released")
         .when(gate_is("unknown_source", "held"), F.col("gate"))
         .when(gate_is(*REFUSALS), "refused")
-        .when(has_status("done"), "loaded")
-        .otherwise("released")
+        .otherwise("skipped")
     )
-    return overlay(others, fetched, job_table.key).select(
+    jobs = gated(ledger, job_table.read(), skip_held)
+    return jobs.join(own, "job_id", "left").select(
         "job_id",
         outcome.alias("outcome"),
         "status",
@@ -127,6 +133,7 @@ def resume_after_stop(
     store_dir: str | None = None,
     now: datetime = DEFAULT_NOW,
     max_attempts: int = MAX_ATTEMPTS,
+    skip_held: bool = False,
 ) -> DataFrame:
     """Take over the pages whose workers were killed, and redo them on top of what they wrote.
 
@@ -137,11 +144,16 @@ def resume_after_stop(
     job_table = ledger.table("page_jobs")
     tag = job_table.next_tag("resume")
 
-    stuck = job_table.read().where(is_stuck(now))
-    taken_back = transitions.retry_or_bury(stuck, F.lit(True), now, max_attempts)
-    redo = gated(ledger, taken_back).where(gate_is("ok"))
-    redone = collect_pages(ledger, redo, tag, now, F.coalesce("raw_uri", page_uri()))
-    resumed = store_jobs(ledger, overlay(taken_back, redone, job_table.key), tag)
+    def decide() -> DataFrame:
+        stuck = job_table.read().where(is_stuck(now))
+        taken_back = transitions.retry_or_bury(stuck, F.lit(True), now, max_attempts)
+        redo, earlier_path = gated(ledger, taken_back, skip_held), F.coalesce("raw_uri", page_uri())
+        return transitions.claim_to_fetch(redo, gate_is("ok"), now, earlier_path)
+
+    redone = collect_claimed(store_claims(ledger, decide, tag, now))
+    close_entries(ledger, redone)
+    not_redone = job_table.written(f"{tag}.claimed").where(~has_status("in_progress"))
+    resumed = stack(not_redone, redone)
 
     figures = stack(*(page_figures(spec, rows, only=resumed) for spec, rows in ledger.landed()))
     rows_after = F.zeroifnull("landed_rows")
@@ -200,6 +212,7 @@ def drain_until_settled(
     store_dir: str | None = None,
     now: datetime = DEFAULT_NOW,
     max_attempts: int = MAX_ATTEMPTS,
+    skip_held: bool = False,
 ) -> DataFrame:
     """Alternate worker passes and sweeps until every page of a running source is done or dead.
 
@@ -212,20 +225,23 @@ def drain_until_settled(
     other_writes = [c.version for c in job_table.commits() if not c.tag.startswith("drain")]
     initial = job_table.read(version=max(other_writes, default=0))
 
+    def triable() -> DataFrame:
+        return gated(ledger, job_table.read(), skip_held).where(gate_is("ok", *REFUSALS))
+
+    def decide() -> DataFrame:
+        started = transitions.start(triable(), now)
+        return transitions.retry_or_bury(started, gate_is(*REFUSALS), now, max_attempts)
+
     while True:
-        ledger.forget_reads()
-        jobs = gated(ledger, job_table.read())
-        fetchable, refused = jobs.select(
-            F.count_if(gate_is("ok")), F.count_if(gate_is(*REFUSALS))
-        ).first()
-        if not fetchable and not refused:
-            break
         tag = job_table.next_tag("drain")
-        failed = transitions.refuse(jobs.where(gate_is(*REFUSALS)), now)
-        tried = transitions.retry_or_bury(failed, F.lit(True), now, max_attempts)
-        if fetchable:
-            tried = stack(tried, collect_pages(ledger, jobs.where(gate_is("ok")), tag, now))
-        store_jobs(ledger, tried, tag)
+        gates = {gate for (gate,) in triable().select("gate").distinct().collect()}
+        if "ok" in gates:
+            close_entries(ledger, collect_claimed(store_claims(ledger, decide, tag, now)))
+        elif gates:
+            failed = job_table.next_tag("drain.failed")
+            retrying(ledger, lambda tag=failed: store_jobs(ledger, decide(), tag))
+        else:
+            break
 
     before = initial.selectExpr("job_id", "attempts AS initial_attempts")
     settled = job_table.read().join(before, "job_id")

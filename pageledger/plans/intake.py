@@ -14,9 +14,8 @@ from pageledger.scratch import spread, stage
 from pageledger.sources.helpdesk import HELPDESK
 from pageledger.storage.ledger import Ledger
 from pageledger.workflows.submit import (
-    enqueue,
     in_bulk_requests,
-    store_requests,
+    submit_inbox,
     submit_pages,
     validated_submissions,
 )
@@ -31,16 +30,8 @@ def submit_requests(
     still accepts. Submissions that are already stored add nothing.
     """
     ledger = Ledger(spark, data_dir, store_dir)
-    submissions = ledger.read("submissions")
-
-    # An interrupted run is completed first; what has arrived since then needs a run of its own.
-    interrupted = True
-    while interrupted:
-        tag = ledger.table("queue_entries").next_tag("submit")
-        interrupted = validated_submissions(ledger).has(tag)
-        enqueue(ledger, store_requests(ledger, submissions, tag), tag, now)
-
-    inbox = submissions.select("request_id").distinct()
+    submit_inbox(ledger, now)
+    inbox = ledger.read("submissions").select("request_id").distinct()
     receipts = validated_submissions(ledger).read().join(inbox, "request_id")
     return receipts.select(
         "request_id", "source", "outcome", "key_field", "total_keys", "total_pages"

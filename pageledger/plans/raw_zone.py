@@ -2,7 +2,7 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pageledger import schemas
@@ -21,7 +21,8 @@ from pageledger.sources.registry import follows, source_named
 from pageledger.storage.ledger import Ledger
 from pageledger.storage.table import Table
 from pageledger.workflows.collect import findings_of, parsed_once, quarantine
-from pageledger.workflows.control import store_jobs
+from pageledger.workflows.control import close_entries, store_jobs
+from pageledger.workflows.retention import retire_writes
 
 
 def stored_body(ledger: Ledger, raw_uri: str) -> bytes | None:
@@ -165,7 +166,7 @@ def repair_unloaded_pages(
     manifest, repaired = ledger.table("raw_manifest"), repairs.where("outcome = 'repaired'")
     uncounted = manifest.read().join(repaired, "raw_uri", "left_semi")
     manifest.upsert(raw_zone.patch_record_counts(uncounted, repaired), tag)
-    store_jobs(ledger, repairs, tag)
+    close_entries(ledger, store_jobs(ledger, repairs, tag))
     ledger.publish("unloaded_after_repair", job_table.read().where(is_unloaded(now, grace)))
 
     pages = stack(*(by_page(rows).select(*PAGE) for _, rows in ledger.landed()))
@@ -216,8 +217,7 @@ def expire_raw_objects(
     expired = ledger.publish("expired_objects", sized.where(too_old))
     if _rests_on_export(zone):
         _make_own(zone, writes.where(~too_old))
-    ledger.retire_raw_pages(before=now - retention)
-    ledger.publish("retired_raw_folders", _folders_before(zone, utc_day(F.lit(now - retention))))
+    retire_writes(ledger, before=now - retention)
 
     def counted(objects: DataFrame, fate: str) -> DataFrame:
         return objects.select(
@@ -229,9 +229,3 @@ def expire_raw_objects(
 
     kept = sized.where(~too_old)
     return tally(["source", "written_day"], counted(expired, "expired"), counted(kept, "kept"))
-
-
-def _folders_before(zone: Table, day: Column) -> DataFrame:
-    paths = zone.spark.read.format("binaryFile").load(zone.path, recursiveFileLookup=True)
-    folder, its_day = (F.regexp_extract("path", "(.*/written_day=([^/]*))/", n) for n in (1, 2))
-    return paths.where(its_day.try_cast("date") < day).select(folder.alias("folder")).distinct()

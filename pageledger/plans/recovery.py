@@ -5,12 +5,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pageledger.functions.states import is_stalled_worker, is_stuck
+from pageledger.functions.states import is_stalled_worker
 from pageledger.operators import dead_letters, kill_switch, queue, transitions
-from pageledger.operators.keyed import stack, tally
+from pageledger.operators.keyed import tally
 from pageledger.policy import DEFAULT_NOW, MAX_ATTEMPTS, WORKERS_PER_SOURCE
 from pageledger.scratch import spread, stage
 from pageledger.storage.ledger import Ledger
+from pageledger.workflows import sweep
 from pageledger.workflows.control import (
     SCREENED_PAGES,
     held_pages,
@@ -18,6 +19,7 @@ from pageledger.workflows.control import (
     pruned_workers,
     store_jobs,
 )
+from pageledger.workflows.overlap import side_by_side
 from pageledger.workflows.submit import in_bulk_requests, submit_pages
 
 
@@ -28,14 +30,16 @@ def claim_pending_pages(
     now: datetime = DEFAULT_NOW,
     workers: int = WORKERS_PER_SOURCE,
     apply: bool = False,
+    skip_held: bool = False,
 ) -> DataFrame:
     """Decide which pending pages get a worker in the next minute, and why the others do not.
 
-    Pages that ``hold_poisoned_pages`` has held get none. With ``apply``, the claims are stored.
+    With ``skip_held``, pages that ``hold_poisoned_pages`` has held get none. With ``apply``, the
+    claims are stored.
     """
     ledger = Ledger(spark, data_dir, store_dir)
     decided = transitions.claim_within_rate(
-        ledger.read("page_jobs"), ledger.registry(), held_pages(ledger), now, workers
+        ledger.read("page_jobs"), ledger.registry(), held_pages(ledger, skip_held), now, workers
     )
     claimed = F.col("action") == "claimed"
     if apply:
@@ -85,25 +89,17 @@ def recovery_sweep(
     ``sweep_summary``, and the workers that are left as ``remaining_workers``.
     """
     ledger = Ledger(spark, data_dir, store_dir)
-    jobs, entries = ledger.read("page_jobs"), ledger.read("queue_entries")
     workers = stage(known_workers(ledger))
 
-    action = F.col("action")
-    retried = queue.free_stalled_entries(entries, workers, now).where(action == "retried")
-    expired = stage(
-        transitions.expire_leases(
-            jobs.where(is_stuck(now)), queue.live_entry_counts(entries), now, max_attempts
-        )
-    )
-    reissued = queue.new_entries(expired.where(action == "reissued"), entries, now)
-
-    # The queue goes first: if the sweep stops after it, the next one finds the same expired leases
-    # and sees that they are queued.
-    ledger.table("queue_entries").write(stack(retried, reissued))
-    ledger.publish("remaining_workers", workers.where(~is_stalled_worker(now)))
-    pruned = pruned_workers(ledger).append(workers.where(is_stalled_worker(now)))
-    store_jobs(ledger, expired)
+    def by_heartbeats() -> tuple[DataFrame, DataFrame]:
+        retried = sweep.free_entries(ledger.beside(), workers, now)
+        ledger.publish("remaining_workers", workers.where(~is_stalled_worker(now)))
+        return retried, pruned_workers(ledger).append(workers.where(is_stalled_worker(now)))
 
+    (retried, pruned), expired = side_by_side(
+        ledger, by_heartbeats, lambda: sweep.take_back_leases(ledger, now, max_attempts)
+    )
+    action = F.col("action")
     summary = tally(
         [],
         retried.select(F.lit(1).alias("entries_retried")),
@@ -116,7 +112,8 @@ def recovery_sweep(
     )
     ledger.publish("sweep_summary", summary)
 
-    return stack(expired, jobs.where(~is_stuck(now))).select(
+    swept = ledger.read("page_jobs").join(expired.select("job_id", action), "job_id", "left")
+    return swept.select(
         "job_id",
         F.coalesce(action, F.lit("none")).alias("action"),
         "status",
@@ -199,8 +196,8 @@ def hold_poisoned_pages(
 ) -> DataFrame:
     """Find the open pages with a key that has only ever failed, before they waste calls.
 
-    All open pages are published as ``screened_pages``, divided into held and runnable ones. No
-    worker takes a held page until a later screening lets it go. Returns the held ones.
+    All open pages are published as ``screened_pages``, divided into held and runnable ones. Jobs
+    run with ``skip_held`` leave a held page until a later screening lets it go. Returns those.
     """
     ledger = Ledger(spark, data_dir, store_dir)
     screened = dead_letters.screen_open_pages(spread(ledger.read("page_jobs"), "job_id"))

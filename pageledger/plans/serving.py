@@ -13,6 +13,7 @@ from pageledger.schemas import INT, extended
 from pageledger.sources.helpdesk import HELPDESK
 from pageledger.storage.clustered import ClusteredByDay
 from pageledger.storage.ledger import Ledger, landing_folders
+from pageledger.storage.widening import read_widened
 
 MONTH_STARTS = tuple(datetime(2025, month, 1, tzinfo=UTC) for month in (2, 3, 4))
 
@@ -20,9 +21,12 @@ MONTH_STARTS = tuple(datetime(2025, month, 1, tzinfo=UTC) for month in (2, 3, 4)
 def current_incident_rows(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Serve the newest row of each incident and thread as ``helpdesk_core_incidents_current``."""
-    landing = Ledger(spark, data_dir, store_dir).read("landing_rows")
-    return current.serve_current_view(HELPDESK, landing)
+    """Serve the newest row of each incident and thread as ``helpdesk_core_incidents_current``.
+
+    The view also has the columns that were adopted since. The result has the declared ones.
+    """
+    landing = Ledger(spark, data_dir, store_dir).landing(HELPDESK)
+    return current.serve_current_view(HELPDESK, read_widened(landing)).to(landing.schema)
 
 
 def current_rows_as_of(
@@ -42,8 +46,9 @@ def merge_current_table(
 ) -> DataFrame:
     """Maintain the current rows as a stored table, merging one ingestion month at a time.
 
-    A merge reads only the stored table and its own month. Pass ``since`` to skip what was landed
-    before then; merging rows twice does no harm, so it may be generous.
+    A merge reads only its own month and the buckets of the table that this touches, and rewrites
+    only those. Pass ``since`` to skip what was landed before then; merging rows twice does no harm,
+    so it may be generous.
     """
     ledger = Ledger(spark, data_dir, store_dir)
     landing = ledger.read("landing_rows")
@@ -51,13 +56,13 @@ def merge_current_table(
         landing = landing.where(F.col("_ingested_at") >= since)
 
     schema = extended(HELPDESK.landing_schema, replacements=INT)
-    table = ledger.output(f"{HELPDESK.current_view}_merged", schema)
+    table = ledger.bucketed(f"{HELPDESK.current_view}_merged", schema, HELPDESK.entity_key)
     months = landing.select(F.trunc(utc_day("_ingested_at"), "month")).distinct().collect()
-    stored = table.read()
     for month in sorted((row[0] for row in months), key=lambda month: month or date.min):
         batch = landing.where(_in_month(month))
-        stored = table.replace(current.merge_batch(HELPDESK, stored, batch))
-    return stored
+        buckets = table.hashing.buckets_of(batch)
+        table.rewrite(current.merge_batch(HELPDESK, table.read(buckets=buckets), batch), buckets)
+    return table.read()
 
 
 def _in_month(first_day: date | None) -> Column:

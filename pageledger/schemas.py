@@ -20,7 +20,7 @@ def struct_of(**columns: T.DataType) -> T.StructType:
     return T.StructType([T.StructField(name, kind) for name, kind in columns.items()])
 
 
-def extended(schema: T.StructType, **columns: T.DataType) -> T.StructType:
+def extended(schema: T.StructType, /, **columns: T.DataType) -> T.StructType:
     """A copy of ``schema`` with further columns at its end."""
     return T.StructType([*schema, *struct_of(**columns)])
 

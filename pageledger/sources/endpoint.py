@@ -89,11 +89,10 @@ class StoredSwitch:
 
     def __call__(self, source: str) -> bool:
         files, root = pyarrow.fs.FileSystem.from_uri(self.table_path)
-        listing = pyarrow.fs.FileSelector(f"{root}/_commits", allow_not_found=True)
-        names = (entry.base_name for entry in files.get_file_info(listing))
-        commits = [name for name in names if not name.startswith(".")]
+        listing = files.get_file_info(pyarrow.fs.FileSelector(root, allow_not_found=True))
+        commits = [entry.path for entry in listing if entry.base_name.startswith("commit=")]
         if not commits:
             return False
-        newest = f"{root}/commit={max(commits)}"
+        newest = max(commits)
         rows = pyarrow.parquet.read_table(newest, columns=["source", "paused"], filesystem=files)
         return {"source": source, "paused": True} in rows.to_pylist()

@@ -53,6 +53,7 @@ HELPDESK = SourceSpec(
     entity_key=("id", "threads_id"),
     version="updatedon",
     child_order=("threads_createdat", "threads_id"),
+    also_indexed=("tracking_id", "issue_name"),
 )
 
 # The export names that consumers rely on finding in every record, if only as null.

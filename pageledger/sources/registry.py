@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from pageledger.sources.helpdesk import HELPDESK
 from pageledger.sources.spec import SourceSpec
 from pageledger.sources.storefront import STOREFRONT
+from pageledger.sources.tracking import TRACKING_LOOKUP
 
-SOURCES = {spec.name: spec for spec in (HELPDESK, STOREFRONT)}
+SOURCES = {spec.name: spec for spec in (HELPDESK, STOREFRONT, TRACKING_LOOKUP)}
 
 _OTHERS = [spec for spec in SOURCES.values() if spec is not HELPDESK]
 
@@ -40,7 +41,13 @@ def by_source(value: Callable[[SourceSpec], Column]) -> Column:
     return chosen
 
 
+def sources_of(rows: DataFrame) -> list[SourceSpec]:
+    """The definitions that ``rows`` follow; without any rows, the incident system's."""
+    names = rows.select(by_source(lambda spec: F.lit(spec.name))).distinct().collect()
+    return [SOURCES[name] for (name,) in sorted(names)] or [HELPDESK]
+
+
 def split_by_source(rows: DataFrame) -> list[tuple[SourceSpec, DataFrame]]:
     """The rows of the incident system, and then those of each other definition that has any."""
-    parts = ((spec, rows.where(follows(spec))) for spec in (HELPDESK, *_OTHERS))
-    return [(spec, part) for spec, part in parts if spec is HELPDESK or not part.isEmpty()]
+    in_use = dict.fromkeys([HELPDESK, *sources_of(rows.where(~follows(HELPDESK)))])
+    return [(spec, rows.where(follows(spec))) for spec in in_use]

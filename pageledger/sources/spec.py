@@ -8,7 +8,7 @@ from datetime import timedelta
 from pyspark.sql.types import DataType, StructType
 
 from pageledger import policy
-from pageledger.schemas import BIGINT, INSTANT, TEXT, extended, struct_of
+from pageledger.schemas import BIGINT, INSTANT, INT, TEXT, extended, struct_of
 
 # The columns that tie a landed row to its evidence.
 STAMP = {"_request_id": TEXT, "_page_no": BIGINT, "_raw_uri": TEXT, "_ingested_at": INSTANT}
@@ -63,6 +63,9 @@ class SourceSpec:
         child_order: The landing columns by which a parent's records are exported, nulls last.
         batch_cap: The most keys that one call may hold.
         lease: How long a worker may hold a page before a sweep takes it back.
+        also_indexed: Parent columns that a stored index covers besides those of the key lists.
+        repeats_entities: Whether one answer may hold several records of an entity. They then land
+            with their position in it, ``record_no``, which tells them from a repeated load.
     """
 
     name: str
@@ -75,6 +78,8 @@ class SourceSpec:
     child_order: tuple[str, ...]
     batch_cap: int = policy.MAX_KEYS_PER_CALL
     lease: timedelta = policy.LEASE
+    also_indexed: tuple[str, ...] = ()
+    repeats_entities: bool = False
 
     def __post_init__(self) -> None:
         uses = Counter([*(field.landing_name for field in self.fields), *STAMP])
@@ -116,7 +121,24 @@ class SourceSpec:
     @property
     def landing_schema(self) -> StructType:
         """A flattened record with its stamp."""
-        return extended(self.record_schema, **STAMP)
+        position = {"record_no": INT} if self.repeats_entities else {}
+        return extended(self.record_schema, **STAMP, **position)
+
+    @property
+    def record_identity(self) -> tuple[str, ...]:
+        """The landing columns that tell the records of one page apart."""
+        return (*self.entity_key, "record_no") if self.repeats_entities else self.entity_key
+
+    @property
+    def key_columns(self) -> dict[str, str]:
+        """For each key list, the landing column that holds its keys."""
+        landing_names = {field.column: field.landing_name for field in self.parent.fields}
+        return {name: landing_names[column] for name, column in self.key_lists.items()}
+
+    @property
+    def indexed_columns(self) -> list[str]:
+        """The parent columns by which a stored index finds records."""
+        return sorted({self.parent.parent_id, *self.key_lists.values(), *self.also_indexed})
 
     @property
     def rank(self) -> tuple[str, ...]:

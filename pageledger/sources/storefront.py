@@ -1,5 +1,7 @@
 """The order system: one record per order and line, collected by customer."""
 
+from datetime import timedelta
+
 from pageledger.schemas import BIGINT, INT, LOCAL_TIME, TEXT, struct_of
 from pageledger.sources.spec import Field, Side, SourceSpec
 
@@ -31,4 +33,6 @@ STOREFRONT = SourceSpec(
     entity_key=("o_orderkey", "l_linenumber"),
     version="l_shipdate",
     child_order=("l_linenumber",),
+    lease=timedelta(seconds=600),
+    repeats_entities=True,
 )

@@ -13,6 +13,8 @@ from pageledger.session import apply_preferred_settings
 from pageledger.sources.helpdesk import HELPDESK
 from pageledger.sources.registry import SOURCES
 from pageledger.sources.spec import SourceSpec
+from pageledger.storage.bucketed import BucketedTable
+from pageledger.storage.keyed_table import KeyedTable
 from pageledger.storage.table import PARQUET, PARQUET_BODIES, FileFormat, Table
 
 SCHEMAS = {
@@ -67,6 +69,8 @@ class Ledger:
             and resume after a stop. Without it, writes go to a new folder on shared storage.
         start_empty: If the store is new, begin it without the export's requests, jobs, raw pages
             and landed rows. The store remembers this, so all jobs on it see the same tables.
+        use_index: Answer pages from the store's index of a source where it has one, and so from
+            the source as it was when that was last refreshed.
     """
 
     def __init__(
@@ -76,11 +80,12 @@ class Ledger:
         store_dir: str | None = None,
         *,
         start_empty: bool = False,
+        use_index: bool = False,
     ) -> None:
         if not files.exists(spark, data_dir):
             raise FileNotFoundError(f"no such folder of tables: {data_dir}")
         apply_preferred_settings(spark)
-        self.spark = spark
+        self.spark, self.use_index = spark, use_index
         self.data_dir = data_dir.rstrip("/")
         self.store_dir = (store_dir or scratch.new_folder(spark, "store")).rstrip("/")
 
@@ -100,9 +105,13 @@ class Ledger:
             self._tables[name] = self._open(name)
         return self._tables[name]
 
+    def beside(self) -> "Ledger":
+        """The same tables for work that runs at the same time, and keeps track of its own reads."""
+        return Ledger(self.spark, self.data_dir, self.store_dir, use_index=self.use_index)
+
     def forget_reads(self) -> None:
         """Begin a new piece of work, which will read anew all that it changes."""
-        for table in self._tables.values():
+        for table in list(self._tables.values()):
             table.known_versions.clear()
 
     def uses_export(self, name: str) -> bool:
@@ -125,9 +134,7 @@ class Ledger:
     def retire_raw_pages(self, before: datetime) -> None:
         """Take all earlier writes out of the raw zone, without touching a file of it."""
         name = before.astimezone(UTC).strftime(_HORIZON_FORMAT)
-        marker = f"{self.store_dir}/raw_pages/_retired_before/{name}"
-        if not files.exists(self.spark, marker):
-            files.touch(self.spark, marker)
+        files.mark(self.spark, f"{self.store_dir}/raw_pages/_retired_before/{name}")
 
     def read_verified(self, name: str) -> DataFrame:
         """Like ``read``, but refuse an export whose columns or types are not the declared ones."""
@@ -161,8 +168,15 @@ class Ledger:
         return [(spec, self.landing(spec).read()) for spec in in_use]
 
     def output(self, name: str, schema: StructType, **layout) -> Table:
-        """A table in the store; ``layout`` is passed on to ``Table``."""
-        return Table(self.spark, f"{self.store_dir}/{name}", schema, **layout)
+        """A table in the store; ``layout`` goes to ``Table``, or with a key to ``KeyedTable``."""
+        kind = KeyedTable if "key" in layout else Table
+        return kind(self.spark, f"{self.store_dir}/{name}", schema, **layout)
+
+    def bucketed(
+        self, name: str, schema: StructType, by: Sequence[str], buckets: int | None = None
+    ) -> BucketedTable:
+        """A table in the store that is read and rewritten by the buckets of ``by``."""
+        return BucketedTable(self.spark, f"{self.store_dir}/{name}", schema, by=by, buckets=buckets)
 
     def publish(
         self,
@@ -194,7 +208,7 @@ class Ledger:
             folders = {"source_name": F.col("source"), "written_day": utc_day("written_at")}
             layout = {"folders": folders, "file_format": PARQUET_BODIES}
         else:
-            layout = {"key": _KEYS.get(name, ())}
+            layout = {"key": _KEYS[name]} if name in _KEYS else {}
         return self.output(name, SCHEMAS[name], base=base, **layout)
 
     def _landing(self, spec: SourceSpec, base: str | None) -> Table:

@@ -1,12 +1,13 @@
 """A table of plain files that changes only by whole, never-modified commits.
 
-Spark writes each commit to a new folder, which counts once an empty marker file names it::
+Spark writes each commit as a draft, which counts once an empty marker file names it::
 
-    page_jobs/commit=00000003-append-pass1.claimed-5f2c9a1b/part-*.parquet
     page_jobs/_commits/00000003-append-pass1.claimed-5f2c9a1b
+    page_jobs/commit=00000003-append-pass1.claimed-5f2c9a1b/part-*.parquet
 
-So a stopped write leaves the previous table readable, nothing is overwritten while it is being
-read, and no data is ever deleted. Of two jobs whose writes conflict, the later one fails.
+Only then does its folder get that name, so neither a batch job nor a stream ever sees a write that
+was stopped or refused. Nothing is overwritten while it is being read, and no commit is ever
+deleted. Of two jobs whose writes conflict, the later one is refused.
 """
 
 import re
@@ -14,6 +15,7 @@ import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from itertools import count
+from threading import RLock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,9 +23,11 @@ from pyspark.sql.types import StructType
 
 from pageledger import files
 from pageledger.functions import json_text
-from pageledger.operators.keyed import latest, overlay
 from pageledger.schemas import TEXT, extended
 
+_TOKEN_LENGTH = 8
+_COMMITTING = RLock()
+
 
 @dataclass(frozen=True, eq=False)
 class FileFormat:
@@ -62,14 +66,16 @@ class Commit:
     tag: str
 
 
+def _tagged(commits: Sequence[Commit], tag: str) -> Commit | None:
+    return next((commit for commit in commits if tag and commit.tag == tag), None)
+
+
 @dataclass(frozen=True, eq=False)
 class Table:
     """The commits below ``path``, on top of the Parquet export at ``base`` if there is one.
 
-    With a ``key``, an upsert writes only the changed rows, and the table is rewritten in one piece
-    every ``compact_after`` upserts to keep reads cheap. ``folders`` names the expressions by which
-    each commit is divided into partition folders. A table that ``skips_empty_writes`` does not
-    grow while its stream is quiet.
+    ``folders`` names the expressions by which each commit is divided into partition folders. A
+    table that ``skips_empty_writes`` does not grow while its stream is quiet.
 
     A write may carry a ``tag``. Writing a tag again stores nothing and returns what was stored the
     first time, which is what lets a multi-step job be restarted without repeating a step.
@@ -81,11 +87,9 @@ class Table:
     spark: SparkSession
     path: str
     schema: StructType
-    key: Sequence[str] = ()
     folders: Mapping[str, Column] = field(default_factory=dict)
     base: str | None = None
     file_format: FileFormat = PARQUET
-    compact_after: int = 32
     skips_empty_writes: bool = False
     known_versions: set[int] = field(default_factory=set)
 
@@ -93,8 +97,14 @@ class Table:
         object.__setattr__(self, "schema", self.schema.toNullable())
 
     def commits(self) -> list[Commit]:
-        """The finished writes, oldest first."""
-        return [self._named(name) for name in files.names_in(self.spark, f"{self.path}/_commits")]
+        """The finished writes, oldest first. One that was stopped after its marker is completed."""
+        with _COMMITTING:
+            commits = self._marked()
+            if commits and commits[-1].version == len(commits):
+                draft = f"{self.path}/_drafts/{commits[-1].path[-_TOKEN_LENGTH:]}"
+                if files.exists(self.spark, draft):
+                    files.move(self.spark, draft, commits[-1].path)
+        return commits
 
     def superseded_folders(self) -> list[str]:
         """The folders that only earlier versions, or a job that is not yet finished, need."""
@@ -134,30 +144,12 @@ class Table:
 
         Keyword arguments give values for ``folders``; no other folder is then opened.
         """
-        commits = self.commits()
-        if 0 not in self.known_versions:
-            self.known_versions.update(range(len(commits) + 1))
-        whole, appended = self._in_force(commits[:version])
+        whole, appended = self._in_force(self._read_commits()[:version])
         rows = (self._scan([whole], in_folder) if whole else self._base(in_folder)).to(self.schema)
-        if not appended:
-            return rows
-        changes = self._scan(appended, in_folder)
-        if not self.key:
-            return rows.union(changes.to(self.schema))
-        if len(appended) > 1:
-            changes = latest(changes, self.key, ["commit"])
-        return overlay(rows, changes, self.key)
+        return rows.union(self._scan(appended, in_folder).to(self.schema)) if appended else rows
 
     def append(self, rows: DataFrame, tag: str = "") -> DataFrame:
-        """Add ``rows`` to a table without a key, and return them as stored."""
-        if self.key:
-            raise TypeError(f"{self.path} has a key, so rows are upserted into it")
-        return self.rows_of([self.write(rows, tag)])
-
-    def upsert(self, rows: DataFrame, tag: str = "") -> DataFrame:
-        """Store ``rows`` in place of any with the same key, and return them as stored."""
-        if not self.key:
-            raise TypeError(f"{self.path} has no key, so rows are appended to it")
+        """Add ``rows``, and return them as stored."""
         return self.rows_of([self.write(rows, tag)])
 
     def replace(self, rows: DataFrame, tag: str = "") -> DataFrame:
@@ -165,19 +157,37 @@ class Table:
         return self.rows_of([self.write(rows, tag, replace=True)])
 
     def write(self, rows: DataFrame, tag: str = "", *, replace: bool = False) -> Commit | None:
-        """Append, upsert or replace without listing the new files to read them back."""
+        """Append or replace without listing the new files to read them back.
+
+        A write that others overtake takes the next version, unless it would undo one of theirs.
+        """
         if not re.fullmatch(r"[\w.]*", tag):
             raise ValueError(f"a tag may hold only letters, digits, '_' and '.': {tag!r}")
         commits = self.commits()
-        if earlier := next((commit for commit in commits if tag and commit.tag == tag), None):
+        if earlier := _tagged(commits, tag):
             return earlier
-        if self._would_undo(commits, rows, replace):
-            raise WriteConflict(self.path)
+        known = set(self.known_versions if 0 in self.known_versions else range(len(commits) + 1))
 
-        commit = self._commit(rows, len(commits) + 1, replace, tag)
-        if self.key and len(self._in_force(self.commits())[1]) >= self.compact_after:
-            self._commit(self.read(), commit.version + 1, True, f"{tag}.compacted")
-        return commit
+        draft = f"{self.path}/_drafts/{uuid.uuid4().hex[:_TOKEN_LENGTH]}"
+        self.with_folders(rows).write.save(
+            draft,
+            format=self.file_format.name,
+            partitionBy=list(self.folders) or None,
+            **self.file_format.write_options,
+        )
+        if self.skips_empty_writes and self._drafted(draft).isEmpty():
+            files.take_back(self.spark, draft)
+            return None
+        while True:
+            with _COMMITTING:
+                if not (missed := [c for c in self.commits() if c.version not in known]):
+                    return self._commit(draft, max(known) + 1, replace, tag)
+            if (earlier := _tagged(missed, tag)) or replace or self._would_undo(missed, draft):
+                files.take_back(self.spark, draft)
+                if earlier:
+                    return earlier
+                raise WriteConflict(self.path)
+            known.update(commit.version for commit in missed)
 
     def gathered(self, rows: DataFrame) -> DataFrame:
         """Bring each folder's rows together for writing: few files, yet large folders split."""
@@ -200,40 +210,36 @@ class Table:
                 return commits[place], commits[place + 1 :]
         return None, commits
 
-    def _would_undo(self, commits: Sequence[Commit], rows: DataFrame, replace: bool) -> bool:
-        """Whether ``rows`` would displace something that was stored after the table was read."""
-        unknown = (commit for commit in commits if commit.version not in self.known_versions)
-        missed = [commit for commit in unknown if not commit.tag.endswith(".compacted")]
-        if not missed or 0 not in self.known_versions:
-            return False
-        if replace or not self.key:
-            return replace
-        return not rows.join(self.rows_of(missed), list(self.key), "left_semi").isEmpty()
-
-    def _commit(self, rows: DataFrame, version: int, replaces: bool, tag: str) -> Commit | None:
-        kind = "replace" if replaces else "append"
-        name = f"{version:08d}-{kind}-{tag}-{uuid.uuid4().hex[:8]}"
-        commit = self._named(name)
-        self.with_folders(rows).write.save(
-            commit.path,
-            format=self.file_format.name,
-            partitionBy=list(self.folders) or None,
-            **self.file_format.write_options,
-        )
-        if self.skips_empty_writes and self.rows_of([commit]).isEmpty():
-            files.take_back(self.spark, commit.path)
-            return None
-        if len(self.commits()) >= version:
-            raise WriteConflict(self.path)
-        # Of two writers that get this far together, at least the slower sees the other's marker.
+    def _read_commits(self) -> list[Commit]:
+        """``commits``, for a read on which later writes may rest."""
+        commits = self.commits()
+        if 0 not in self.known_versions:
+            self.known_versions.update(range(len(commits) + 1))
+        return commits
+
+    def _would_undo(self, missed: Sequence[Commit], draft: str) -> bool:
+        """Whether a draft would displace what was stored unbeknown to it. Appends never do."""
+        return False
+
+    def _commit(self, draft: str, version: int, replaces: bool, tag: str) -> Commit:
+        name = f"{version:08d}-{'replace' if replaces else 'append'}-{tag}-{draft[-_TOKEN_LENGTH:]}"
+        # Of two processes that get this far together, at least the slower sees the other's marker.
         marker = f"{self.path}/_commits/{name}"
         files.touch(self.spark, marker)
-        if sum(other.version == version for other in self.commits()) > 1:
+        if sum(other.version == version for other in self._marked()) > 1:
             files.take_back(self.spark, marker)
             raise WriteConflict(self.path)
+        commit = self._named(name)
+        files.move(self.spark, draft, commit.path)
         self.known_versions.add(version)
         return commit
 
+    def _marked(self) -> list[Commit]:
+        return [self._named(name) for name in files.names_in(self.spark, f"{self.path}/_commits")]
+
+    def _drafted(self, draft: str) -> DataFrame:
+        return self.spark.read.load(draft, self.file_format.name, self.schema)
+
     def _named(self, name: str) -> Commit:
         version, kind, tag, _ = name.split("-")
         return Commit(f"{self.path}/commit={name}", int(version), kind == "replace", tag)

@@ -2,6 +2,6 @@
 
 Each follows the files that arrive in a table's export and those that jobs append to it, and keeps
 its position and state in ``store_dir``. Evidence may be days late and must still count, so there is
-no watermark. State is made of minima, maxima and sets, which neither order nor repetition can
-affect.
+no watermark. State is made of minima, maxima and sets, or of rows whose repeats were dropped, so
+neither order nor repetition can affect it. Every job publishes its result after each batch.
 """

@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 from pageledger.functions.states import is_event
 from pageledger.functions.times import seconds_between
 from pageledger.operators import deadlines
-from pageledger.operators.keyed import join_summary, stack
+from pageledger.operators.keyed import among, not_among, stack
 from pageledger.operators.landing import PAGE
 from pageledger.policy import DEFAULT_NOW, LEASE, LOAD_GRACE, MAX_ATTEMPTS
 from pageledger.schemas import BIGINT, BOOLEAN, DOUBLE, INSTANT, INT, TEXT, extended, struct_of
-from pageledger.scratch import broadcast_if_small, stage
+from pageledger.scratch import stage
+from pageledger.storage.keyed_table import KeyedTable
 from pageledger.storage.ledger import Ledger
-from pageledger.storage.table import Table
 from pageledger.streaming.runner import CATCH_UP, Pace, Stream
 
 _ALERT = struct_of(withdrawn=BOOLEAN, event_id=BIGINT, job_id=TEXT)
@@ -30,6 +30,7 @@ _ALERTS = {
     ),
     "lease_expiries": extended(_ALERT, attempt=INT, expired_at=INSTANT, action=TEXT),
 }
+_TIMER = struct_of(job_id=TEXT, due_at=INSTANT)
 _NOTICE = struct_of(
     request_id=TEXT, total_pages=INT, completed_at=INSTANT, turnaround_seconds=DOUBLE
 )
@@ -53,8 +54,8 @@ def stream_silent_gaps(
     return _watch(
         stream,
         deadlines.write_slots(stream.read_on_the_clock("job_events"), grace),
-        lambda slots, moment: deadlines.overdue_writes(slots, moment, grace),
-        grace,
+        lambda slots: deadlines.unanswered_writes(slots, grace),
+        "due_at",
         now,
     )
 
@@ -73,48 +74,49 @@ def stream_lease_expiry(
     return _watch(
         stream,
         deadlines.lease_slots(stream.read_on_the_clock("job_events"), lease),
-        lambda slots, moment: deadlines.expired_leases(slots, moment, lease, max_attempts),
-        lease,
+        lambda slots: deadlines.unended_leases(slots, lease, max_attempts),
+        "expired_at",
         now,
     )
 
 
-def _alert_table(ledger: Ledger, name: str) -> Table:
-    return ledger.output(name, _ALERTS[name], key=["event_id"], skips_empty_writes=True)
+def _alert_table(ledger: Ledger, name: str) -> KeyedTable:
+    layout = {"key": ["event_id"], "looked_up_by": ["job_id"], "skips_empty_writes": True}
+    return ledger.output(name, _ALERTS[name], **layout)
 
 
 def _watch(
     stream: Stream,
     slots: DataFrame,
-    overdue: Callable[[DataFrame, datetime], DataFrame],
-    deadline: timedelta,
+    unanswered: Callable[[DataFrame], DataFrame],
+    deadline: str,
     now: datetime,
 ) -> DataFrame:
-    """Keep the stream's alerts equal to what is ``overdue``, writing only those that change.
+    """Keep the stream's alerts equal to the ``unanswered`` events whose ``deadline`` has passed.
 
-    The first batch of a run reviews all jobs. Later ones review only the jobs with new events, and
-    those with a deadline that may have passed since. A batch that has neither reads nothing but
-    the latest slots, and a few jobs are picked out of the state without shuffling it.
+    A job with a deadline still ahead gets a timer, and the event that answers it takes the timer
+    away. A batch reviews just the jobs that have new events or whose timer is due, reads only their
+    buckets, and writes only the alerts that change. Timers are stored and go by the stream's own
+    clock, so they also fall due across a restart.
     """
-    reviewed_at = None
-
-    def review(state: Table, changed: DataFrame) -> None:
-        nonlocal reviewed_at
-        since, reviewed_at = reviewed_at, stream.pace.clock(now)
-        known, standing = state.read(), standing_alerts(stream.ledger, stream.name)
-        if since:
-            ripe = known.where(F.col("slot").between(since - 2 * deadline, reviewed_at - deadline))
-            jobs = stack(changed, ripe).select("job_id")
-            if jobs.isEmpty():
-                return
-            jobs = broadcast_if_small(stage(jobs.distinct()))
-            known, standing = (rows.join(jobs, "job_id", "left_semi") for rows in (known, standing))
-        due = overdue(known, reviewed_at)
-        raised = due.join(standing, due.columns, "anti").withColumn("withdrawn", F.lit(False))
-        withdrawn = standing.join(due, "event_id", "anti").withColumn("withdrawn", F.lit(True))
-        _alert_table(stream.ledger, stream.name).write(stack(raised, withdrawn))
-
-    stream.mirror(slots, deadlines.SLOT_PART, review)
+    alerts = _alert_table(stream.ledger, stream.name)
+    timers = stream.ledger.output(f"timers_of_{stream.name}", _TIMER)
+
+    def review(state: KeyedTable, changed: DataFrame) -> None:
+        moment, waiting = stream.pace.clock(now), timers.read()
+        jobs = stack(changed, waiting.where(F.col("due_at") < moment)).select("job_id")
+        if jobs.isEmpty():
+            return
+        found, is_due = stage(unanswered(state.rows_for(jobs))), F.col(deadline) < moment
+        due, standing = found.where(is_due), alerts.rows_for(jobs).where("NOT withdrawn")
+        raised = not_among(due, standing, due.columns).withColumn("withdrawn", F.lit(False))
+        withdrawn = not_among(standing, due, alerts.key).withColumn("withdrawn", F.lit(True))
+        alerts.write(stack(raised, withdrawn))
+
+        ahead = found.where(~is_due).groupBy("job_id").agg(F.min(deadline).alias("due_at"))
+        timers.write(stack(not_among(waiting, jobs, ["job_id"]), ahead), replace=True)
+
+    stream.mirror(slots, deadlines.SLOT_PART, review, by=["job_id"])
     return standing_alerts(stream.ledger, stream.name)
 
 
@@ -128,18 +130,18 @@ def stream_request_completion(
     """
     ledger = Ledger(spark, data_dir, store_dir)
     stream = Stream(ledger, "page_loads", pace)
-    notices = ledger.output("completion_notices", _NOTICE, key=["request_id"])
+    by_request = ["request_id"]
+    layout = {"key": by_request, "looked_up_by": by_request, "skips_empty_writes": True}
+    notices = ledger.output("completion_notices", _NOTICE, **layout)
 
-    def notify(first_loads: Table, changed: DataFrame) -> None:
-        touched = changed.select("request_id").distinct()
-        requests, loads, sent = (
-            join_summary(rows, touched, ["request_id"], "left_semi")
-            for rows in (ledger.read("fetch_requests"), first_loads.read(), notices.read())
-        )
-        notices.upsert(_completions(requests, loads).join(sent, _NOTICE.names, "left_anti"))
+    def notify(first_loads: KeyedTable, changed: DataFrame) -> None:
+        requests = among(ledger.read("fetch_requests"), changed, by_request)
+        complete = _completions(requests, first_loads.rows_for(changed))
+        notices.write(not_among(complete, notices.rows_for(changed), _NOTICE.names))
 
     loaded = stream.read("job_events").where(is_event("loaded"))
-    stream.mirror(loaded.groupBy(*PAGE).agg(F.min("event_at").alias("loaded_at")), PAGE, notify)
+    first_loads = loaded.groupBy(*PAGE).agg(F.min("event_at").alias("loaded_at"))
+    stream.mirror(first_loads, PAGE, notify, by=by_request)
     return notices.read()
 
 

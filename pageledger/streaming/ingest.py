@@ -11,7 +11,7 @@ from pageledger.operators.landing import PAGE
 from pageledger.operators.planning import payload_size
 from pageledger.operators.raw_zone import with_fingerprint
 from pageledger.policy import DEFAULT_NOW
-from pageledger.schemas import INSTANT, INT, TEXT, extended, struct_of
+from pageledger.schemas import BIGINT, INSTANT, INT, TEXT, extended, struct_of
 from pageledger.sources.helpdesk import HELPDESK
 from pageledger.sources.registry import by_source
 from pageledger.sources.spec import SourceSpec
@@ -20,6 +20,16 @@ from pageledger.storage.table import Table
 from pageledger.streaming.runner import CATCH_UP, Pace, Stream
 from pageledger.workflows.collect import collect_submissions, findings_of, parsed_once, quarantine
 
+_LAST_WRITE = struct_of(
+    request_id=TEXT,
+    page_no=INT,
+    raw_uri=TEXT,
+    written_at=INSTANT,
+    byte_size=BIGINT,
+    sha256=TEXT,
+    writes=BIGINT,
+)
+
 
 def stream_collect_submissions(
     spark: SparkSession,
@@ -27,9 +37,14 @@ def stream_collect_submissions(
     store_dir: str | None = None,
     now: datetime = DEFAULT_NOW,
     pace: Pace = CATCH_UP,
+    use_index: bool = False,
 ) -> DataFrame:
-    """Validate, plan, fetch, land and load submissions as they arrive, and return their pages."""
-    ledger = Ledger(spark, data_dir, store_dir, start_empty=True)
+    """Validate, plan, fetch, land and load submissions as they arrive, and return their pages.
+
+    With ``use_index``, a batch reads what ``index_source_keys`` has stored under its keys, and not
+    the whole source.
+    """
+    ledger = Ledger(spark, data_dir, store_dir, start_empty=True, use_index=use_index)
     stream = Stream(ledger, "collect_submissions", pace)
     stream.run(
         stream.read("submissions"),
@@ -92,16 +107,19 @@ def stream_dedupe_pages(
 ) -> DataFrame:
     """Reduce redelivered and redone raw writes to the last one per page, whatever its path.
 
-    The state holds one fingerprint for each distinct write, and no bodies.
+    The result is kept in ``deduplicated_pages``. The stream remembers which writes it has seen, and
+    no bodies.
     """
-    stream = Stream(Ledger(spark, data_dir, store_dir), "dedupe_pages", pace)
-    write = [*PAGE, "written_at", "raw_uri"]
-    fingerprints = with_fingerprint(stream.read("raw_pages")).select(*write, "byte_size", "sha256")
-    last = F.max(F.struct("written_at", "raw_uri", "byte_size", "sha256"))
-    return (
-        stream.mirror(fingerprints.dropDuplicates(write), write)
-        .read()
-        .groupBy(*PAGE)
-        .agg(last.alias("last"), F.count("*").alias("writes"))
-        .select(*PAGE, "last.raw_uri", "last.written_at", "last.byte_size", "last.sha256", "writes")
-    )
+    ledger = Ledger(spark, data_dir, store_dir)
+    stream = Stream(ledger, "dedupe_pages", pace)
+    pages = ledger.output("deduplicated_pages", _LAST_WRITE, key=PAGE, looked_up_by=PAGE)
+
+    def last_of(*writes: DataFrame) -> DataFrame:
+        last = F.max(F.struct("written_at", "raw_uri", "byte_size", "sha256")).alias("last")
+        grouped = stack(*writes).groupBy(*PAGE).agg(last, F.sum("writes").alias("writes"))
+        return grouped.select(*PAGE, "last.*", "writes")
+
+    fingerprints = with_fingerprint(stream.read("raw_pages")).withColumn("writes", F.lit(1))
+    unseen = fingerprints.to(_LAST_WRITE).dropDuplicates([*PAGE, "written_at", "raw_uri"])
+    stream.accumulate(unseen, pages, last_of, last_of)
+    return pages.read()

@@ -2,21 +2,28 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pageledger.functions.states import calls_per_minute, is_event, status_after_event
-from pageledger.functions.times import MINUTE, plus, slot_start
-from pageledger.operators.events import id_block, of_last_event
+from pageledger.functions.times import MINUTE, slot_start
+from pageledger.operators import sessions
+from pageledger.operators.events import of_last_event
 from pageledger.operators.keyed import tally
 from pageledger.policy import HEARTBEAT_TIMEOUT, WORKERS_PER_SOURCE
-from pageledger.schemas import BIGINT, TEXT, struct_of
+from pageledger.schemas import BIGINT, BOOLEAN, INSTANT, TEXT, struct_of
+from pageledger.storage.keyed_table import KeyedTable
 from pageledger.storage.ledger import Ledger
 from pageledger.storage.table import Table
 from pageledger.streaming.runner import CATCH_UP, Pace, Stream
 
 RATE_TOLERANCE_PCT = 20
 
+_RATE = struct_of(source=TEXT, window_start=INSTANT, calls=BIGINT, expected=BIGINT, verdict=TEXT)
+_SESSION = struct_of(
+    worker_id=BIGINT, started_at=INSTANT, ended_at=INSTANT, beats=BIGINT, withdrawn=BOOLEAN
+)
+
 
 def stream_call_rate(
     spark: SparkSession,
@@ -25,17 +32,10 @@ def stream_call_rate(
     pace: Pace = CATCH_UP,
     workers: int = WORKERS_PER_SOURCE,
 ) -> DataFrame:
-    """Count calls per source and minute, and say whether they are within 20% of its ceiling."""
-    ledger = Ledger(spark, data_dir, store_dir)
+    """Keep ``call_rates``: calls per source and minute, and whether within 20% of its ceiling."""
+    ledger, minute = Ledger(spark, data_dir, store_dir), ["source", "window_start"]
     stream = Stream(ledger, "call_rate", pace)
-    minute = ["source", "window_start"]
-    claims = stream.read("job_events").where(is_event("claimed"))
-    timed = claims.withColumn("window_start", slot_start("event_at", MINUTE))
-    blocks = timed.groupBy(*minute, id_block().alias("block")).agg(
-        F.size(F.collect_set("event_id")).alias("calls")
-    )
-    counts = stream.mirror(blocks, [*minute, "block"]).read()
-    ceilings = ledger.registry().select("source", calls_per_minute(workers).alias("expected"))
+    rates = ledger.output("call_rates", _RATE, key=minute, looked_up_by=minute)
 
     calls, expected = F.col("calls"), F.col("expected").cast("decimal(24,0)")
     verdict = (
@@ -44,12 +44,19 @@ def stream_call_rate(
         .when(calls > F.floor(expected * (100 + RATE_TOLERANCE_PCT) / 100), "above")
         .otherwise("within")
     )
-    return (
-        counts.groupBy(*minute)
-        .agg(F.sum("calls").alias("calls"))
-        .join(ceilings, "source", "left")
-        .withColumn("verdict", verdict)
-    )
+
+    def counted(claims: DataFrame) -> DataFrame:
+        timed = claims.withColumn("window_start", slot_start("event_at", MINUTE))
+        return timed.groupBy(*minute).agg(F.count("*").alias("calls"))
+
+    def judged(stored: DataFrame, news: DataFrame) -> DataFrame:
+        ceilings = ledger.registry().select("source", calls_per_minute(workers).alias("expected"))
+        totals = tally(minute, stored.select(*news.columns), news)
+        return totals.join(ceilings, "source", "left").withColumn("verdict", verdict)
+
+    unseen = stream.read("job_events").where(is_event("claimed")).dropDuplicates(["event_id"])
+    stream.accumulate(unseen, rates, counted, judged)
+    return rates.read()
 
 
 def stream_status_counts(
@@ -67,27 +74,25 @@ def stream_status_counts(
         .agg(of_last_event(F.struct("source", "status")).alias("state"))
         .select("job_id", "state.*")
     )
-    stream.mirror(job_states, ["job_id"], lambda states, _: _advance_counts(counts, states))
+    by_job = ["job_id"]
+    stream.mirror(job_states, by_job, lambda states, _: _advance_counts(counts, states), by=by_job)
     return counts.read()
 
 
-def _advance_counts(counts: Table, states: Table) -> None:
+def _advance_counts(counts: Table, states: KeyedTable) -> None:
     """Move the jobs that changed since the last edition from their old count to their new one.
 
     An edition is tagged with the version of the states that it counts, so none is counted twice.
     """
     counted = max((int(edition.tag) for edition in counts.commits()), default=0)
-    for commit in states.commits()[counted:]:
-        if commit.replaces:
-            continue
-        moved = states.rows_of([commit])
-        before = states.read(commit.version - 1).join(moved, "job_id", "left_semi")
+    moved, version = states.changes_after(counted)
+    if moved is not None:
         changes = (
             jobs.select("source", "status", F.lit(pages).alias("pages"))
-            for jobs, pages in ((before, -1), (moved, 1))
+            for jobs, pages in ((states.rows_for(moved, counted), -1), (moved, 1))
         )
         totals = tally(["source", "status"], counts.read(), *changes)
-        counts.replace(totals.where("pages > 0"), str(commit.version))
+        counts.write(totals.where("pages > 0"), str(version), replace=True)
 
 
 def stream_worker_sessions(
@@ -97,30 +102,27 @@ def stream_worker_sessions(
     pace: Pace = CATCH_UP,
     timeout: timedelta = HEARTBEAT_TIMEOUT,
 ) -> DataFrame:
-    """Follow each worker's unbroken spans of life. A late heartbeat can join two of them.
+    """Keep each worker's unbroken spans of life in ``worker_sessions``.
 
-    Heartbeats within one slot as long as the time-out always share a session. The stream keeps
-    such slots, and sessions are stitched from them and not from single heartbeats.
+    A batch merges its new heartbeats with the stored sessions of their workers, and writes only
+    those that change. A late heartbeat can join two, and the later one is then withdrawn.
     """
-    stream = Stream(Ledger(spark, data_dir, store_dir), "worker_sessions", pace)
-    beats = stream.read("worker_heartbeats").withColumn("slot", slot_start("beat_at", timeout))
-    slots = beats.groupBy("worker_id", "slot").agg(
-        F.min("beat_at").alias("first_beat"),
-        plus(F.max("beat_at"), timeout).alias("alive_until"),
-        F.size(F.collect_set("beat_at")).alias("beats"),
-    )
-    in_order = Window.partitionBy("worker_id").orderBy("slot")
-    after_silence = F.col("first_beat") > F.lag("alive_until").over(in_order)
-    return (
-        stream.mirror(slots, ["worker_id", "slot"])
-        .read()
-        .withColumn("after_silence", after_silence)
-        .withColumn("session", F.count_if("after_silence").over(in_order))
-        .groupBy("worker_id", "session")
-        .agg(
-            F.min("first_beat").alias("started_at"),
-            F.max("alive_until").alias("ended_at"),
-            F.sum("beats").alias("beats"),
-        )
-        .drop("session")
+    ledger = Ledger(spark, data_dir, store_dir)
+    stream, table = Stream(ledger, "worker_sessions", pace), _session_table(ledger)
+    stream.accumulate(
+        stream.read("worker_heartbeats").dropDuplicates(),
+        table,
+        lambda beats: sessions.spans_of(beats, timeout),
+        lambda stored, spans: sessions.merge_spans(stored.where("NOT withdrawn"), spans),
     )
+    return standing_sessions(ledger)
+
+
+def standing_sessions(ledger: Ledger) -> DataFrame:
+    """The stored sessions that have not been withdrawn."""
+    return _session_table(ledger).read().where("NOT withdrawn").drop("withdrawn")
+
+
+def _session_table(ledger: Ledger) -> KeyedTable:
+    layout = {"key": ["worker_id", "started_at"], "looked_up_by": ["worker_id"]}
+    return ledger.output("worker_sessions", _SESSION, **layout)

@@ -7,8 +7,9 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 
 from pageledger.operators.keyed import stack
+from pageledger.scratch import stage
+from pageledger.storage.keyed_table import KeyedTable
 from pageledger.storage.ledger import SCHEMAS, Ledger
-from pageledger.storage.table import Table
 
 
 @dataclass(frozen=True)
@@ -43,15 +44,17 @@ class Stream:
     def read(self, table: str) -> DataFrame:
         """The rows that arrive in a table's export, and those that jobs append to it in the store.
 
-        An append that was stopped at its very end is made again, and so arrives twice.
+        An append arrives only once it counts for batch jobs too.
         """
 
         def follow(pattern: str, **options) -> DataFrame:
             reader = self.ledger.spark.readStream.schema(SCHEMAS[table]).options(**options)
             return reader.option("maxBytesPerTrigger", self.pace.max_batch_bytes).parquet(pattern)
 
-        appends = f"{self.ledger.table(table).path}/commit=*-append-*"
-        appended = follow(appends, recursiveFileLookup=True)
+        stored = self.ledger.table(table)
+        # Listing the commits also completes one that was stopped just after it came to count.
+        stored.commits()
+        appended = follow(f"{stored.path}/commit=*-append-*", recursiveFileLookup=True)
         if not self.ledger.uses_export(table):
             return appended
         # As a pattern, the path may be a single file as well as a folder.
@@ -90,15 +93,17 @@ class Stream:
         self,
         aggregated: DataFrame,
         key: Sequence[str],
-        after_batch: Callable[[Table, DataFrame], object] | None = None,
+        after_batch: Callable[[KeyedTable, DataFrame], object] | None = None,
         name: str | None = None,
-    ) -> Table:
+        by: Sequence[str] = (),
+    ) -> KeyedTable:
         """Keep a table equal to a streaming aggregation by upserting the groups that change.
 
-        ``after_batch`` is given the table and the changed rows. It must be safe to repeat.
+        ``after_batch`` is given the table, which it can look up ``by`` some columns, and the
+        changed rows. It must be safe to repeat.
         """
-        name = name or f"{self.name}_state"
-        table = self.ledger.output(name, aggregated.schema, key=key, skips_empty_writes=True)
+        layout = {"key": key, "looked_up_by": by, "skips_empty_writes": True}
+        table = self.ledger.output(name or f"{self.name}_state", aggregated.schema, **layout)
 
         # No tag: Spark saves a batch's state only if the batch is read, and an upsert may repeat.
         def upsert(changed: DataFrame, _: str) -> None:
@@ -108,3 +113,23 @@ class Stream:
 
         self.run(aggregated, upsert)
         return table
+
+    def accumulate(
+        self,
+        unseen: DataFrame,
+        table: KeyedTable,
+        summarize: Callable[[DataFrame], DataFrame],
+        merge: Callable[[DataFrame, DataFrame], DataFrame],
+    ) -> None:
+        """Take each batch of a stream without repeats into ``table``, exactly once.
+
+        ``merge`` makes the rows to upsert from the stored rows that the batch's summary concerns,
+        and from that summary.
+        """
+
+        def take_in(batch: DataFrame, tag: str) -> None:
+            news = stage(summarize(batch))
+            if not news.isEmpty():
+                table.write(merge(table.rows_for(news), news), tag)
+
+        self.run(unseen, take_in)

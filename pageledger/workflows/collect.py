@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pageledger import schemas
@@ -17,15 +17,16 @@ from pageledger.operators import transitions
 from pageledger.operators.bodies import is_loadable, landing_records, parse_bodies, parse_own_bodies
 from pageledger.operators.keyed import stack
 from pageledger.operators.kill_switch import of_running_sources
-from pageledger.operators.landing import PAGE
 from pageledger.operators.lookup import answer_pages
 from pageledger.operators.raw_zone import manifest_entries, with_fingerprint
 from pageledger.scratch import spread
-from pageledger.sources.registry import split_by_source
+from pageledger.sources.registry import follows, split_by_source
 from pageledger.sources.spec import SourceSpec
+from pageledger.storage.key_index import KeyIndex
 from pageledger.storage.ledger import Ledger
 from pageledger.storage.table import PARQUET_BODIES, Table
-from pageledger.workflows.control import store_claims, store_jobs
+from pageledger.workflows.claims import Claims, store_claims
+from pageledger.workflows.overlap import retrying
 from pageledger.workflows.submit import store_requests
 
 
@@ -55,75 +56,87 @@ def quarantine(ledger: Ledger, name: str) -> Table:
     return ledger.output(name, schema, file_format=PARQUET_BODIES)
 
 
-def claim_pages(
-    ledger: Ledger, jobs: DataFrame, tag: str, now: datetime, raw_uri: Column | None = None
-) -> DataFrame:
-    """Store a claim on each job, with the path that its bytes will go to."""
-    claimed = transitions.claim(jobs, F.lit(True), now)
-    addressed = claimed.withColumn("raw_uri", page_uri() if raw_uri is None else raw_uri)
-    return store_claims(ledger, addressed, tag)
-
-
-def land_and_load(
-    ledger: Ledger,
-    claimed: DataFrame,
-    answers: DataFrame,
-    tag: str,
-    now: datetime,
-    parse: Callable[[SourceSpec, DataFrame], DataFrame] = parse_own_bodies,
-) -> DataFrame:
-    """Store the answers to claimed pages, and append their records to their sources' tables.
+def claim_pages(ledger: Ledger, jobs: DataFrame, tag: str, now: datetime) -> Claims:
+    """Store a claim on each of some jobs that no queue has yet shown to anyone else."""
+    claimed = transitions.claim_to_fetch(jobs, F.lit(True), now)
+    return store_claims(ledger, lambda: claimed, tag, now)
 
-    Returns the answered jobs, not yet marked done, with the number of ``records`` of each.
-    """
-    zone, manifest = ledger.table("raw_pages"), ledger.table("raw_manifest")
-    was_stopped = zone.has(tag)
 
-    def still_claimed(stored: DataFrame) -> DataFrame:
-        return stored.join(claimed, PAGE, "left_semi") if was_stopped else stored
+def answers_to(claims: Claims, pages: DataFrame) -> DataFrame:
+    """What their sources' tables answer to some of the claimed pages."""
+    ledger, answers = claims.ledger, []
+    for spec in claims.sources:
+        own = pages.where(follows(spec)).withColumn("raw_uri", F.coalesce("raw_uri", page_uri()))
+        if ledger.use_index and (index := KeyIndex(ledger, spec)).is_built():
+            tables = index.source_tables(own)
+        else:
+            tables = ledger.source_tables(spec)
+        answers.append(answer_pages(spec, own, *tables, claims.now))
+    return stack(*answers)
 
-    objects = still_claimed(zone.append(answers, tag))
-    entries = manifest_entries(with_fingerprint(objects), claimed)
-    listed = still_claimed(manifest.upsert(entries, f"{tag}.landed"))
-    answered = claimed.join(listed, "job_id", "left_semi")
-    landed = store_jobs(ledger, transitions.land(answered, now), f"{tag}.landed")
 
-    def load(spec: SourceSpec, bodies: DataFrame) -> DataFrame:
-        rows = landing_records(parse(spec, spread(bodies, "raw_uri")), F.lit(now))
-        return ledger.landing(spec).append(rows, tag).select(F.col("_raw_uri").alias("raw_uri"))
+def land(claims: Claims, answers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Store answers, list them and note them in their jobs. Returns objects and manifest rows."""
+    ledger, tag = claims.ledger, f"{claims.tag}.landed"
+    objects = ledger.table("raw_pages").append(answers, claims.tag)
 
-    counts = stack(*(load(*part) for part in split_by_source(objects))).groupBy("raw_uri").count()
-    counted = manifest.upsert(
-        listed.join(counts, "raw_uri", "left").withColumn("record_count", F.zeroifnull("count")),
-        f"{tag}.loaded",
-    )
-    records = still_claimed(counted).select("job_id", F.col("record_count").alias("records"))
-    return landed.join(records, "job_id")
+    def list_objects() -> DataFrame:
+        entries = manifest_entries(with_fingerprint(objects), claims.jobs)
+        return ledger.table("raw_manifest").upsert(claims.of_standing(entries), tag)
 
+    listed = retrying(ledger, list_objects)
 
-def collect_pages(
-    ledger: Ledger, jobs: DataFrame, tag: str, now: datetime, raw_uri: Column | None = None
-) -> DataFrame:
-    """Collect jobs from their sources' tables; the caller stores the returned jobs under ``tag``.
+    def note_objects(jobs: DataFrame) -> DataFrame:
+        addressed = jobs.join(listed.selectExpr("job_id", "raw_uri AS path"), "job_id", "left")
+        return transitions.land(addressed, F.col("path"), claims.now)
+
+    claims.store(note_objects, tag)
+    return objects, listed
 
-    The switches are read again after the claim, which may date from before a stop. A page whose
-    source was paused before its fetch is handed back.
+
+def load(
+    claims: Claims,
+    objects: DataFrame,
+    listed: DataFrame,
+    parse: Callable[[SourceSpec, DataFrame], DataFrame] = parse_own_bodies,
+) -> DataFrame:
+    """Append landed pages to their sources' tables. Returns the ``records`` per ``job_id``."""
+    ledger, appended = claims.ledger, []
+    for spec in claims.sources:
+        bodies = claims.of_standing(spread(objects.where(follows(spec)), "raw_uri"))
+        rows = landing_records(parse(spec, bodies), F.lit(claims.now))
+        stored = ledger.landing(spec).append(rows, claims.tag)
+        appended.append(stored.select(F.col("_raw_uri").alias("raw_uri")))
+
+    counts = stack(*appended).groupBy("raw_uri").count()
+    entries = listed.join(counts, "raw_uri", "left")
+    entries = entries.withColumn("record_count", F.zeroifnull("count"))
+    manifest, tag = ledger.table("raw_manifest"), f"{claims.tag}.loaded"
+    counted = retrying(ledger, lambda: manifest.upsert(claims.of_standing(entries), tag))
+    return counted.select("job_id", F.col("record_count").alias("records"))
+
+
+def collect_claimed(claims: Claims) -> DataFrame:
+    """Collect claimed pages from their sources' tables, and return those that it ends, as stored.
+
+    Leases are renewed for as long as that takes, and a page that is lost all the same is left to
+    whoever took it. The switches are read again after the claim, which may date from before a stop.
+    A page whose source was paused before its fetch is handed back.
     """
-    claimed = claim_pages(ledger, jobs, tag, now, raw_uri)
-    allowed = claimed.join(ledger.registry().where("paused"), "source", "left_anti")
-    answers = (
-        answer_pages(spec, pages, *ledger.source_tables(spec), now)
-        for spec, pages in split_by_source(allowed)
-    )
-    loaded = land_and_load(ledger, claimed, stack(*answers), tag, now)
-    return stack(
-        transitions.complete(loaded, F.lit(True), F.col("records"), now).drop("records"),
-        transitions.withdraw(claimed.join(loaded, "job_id", "left_anti"), F.lit(True), now),
-    )
+    with claims.kept_alive():
+        paused = claims.ledger.registry().where("paused")
+        answers = answers_to(claims, claims.standing().join(paused, "source", "left_anti"))
+        loaded = load(claims, *land(claims, answers))
+
+    def finish(jobs: DataFrame) -> DataFrame:
+        jobs, records = jobs.join(loaded, "job_id", "left"), F.col("records")
+        done = transitions.complete(jobs, records.isNotNull(), records, claims.now)
+        return transitions.withdraw(done, records.isNull(), claims.now)
+
+    return claims.store(finish, claims.tag)
 
 
 def collect_submissions(ledger: Ledger, submissions: DataFrame, tag: str, now: datetime) -> None:
     """Store new submissions and collect them at once. Pages of paused sources stay pending."""
     jobs = store_requests(ledger, submissions, f"{tag}.planned")
-    ready = of_running_sources(jobs, ledger.registry())
-    store_jobs(ledger, collect_pages(ledger, ready, tag, now), tag)
+    collect_claimed(claim_pages(ledger, of_running_sources(jobs, ledger.registry()), tag, now))

@@ -5,58 +5,56 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pageledger.functions.states import has_status
 from pageledger.operators.events import events_of
-from pageledger.operators.queue import last_heartbeats
+from pageledger.operators.queue import answered, last_heartbeats
 from pageledger.operators.transitions import with_gate
 from pageledger.schemas import BIGINT, CHANGED_JOBS, INSTANT, TEXT, struct_of
 from pageledger.storage.ledger import Ledger
 from pageledger.storage.table import Table
+from pageledger.workflows.overlap import retrying
 
 SCREENED_PAGES = "screened_pages"
 
 
-def store_jobs(ledger: Ledger, jobs: DataFrame, tag: str = "") -> DataFrame:
-    """Store the jobs that a step has changed, log their events, and return them as stored.
+def store_changes(ledger: Ledger, jobs: DataFrame, tag: str = "") -> tuple[DataFrame, int]:
+    """Store the jobs that a step has changed. Returns them with ``events``, and their version.
 
     The events are stored with the jobs and then copied to ``job_events``. So the log never tells of
     a change that did not happen, and what a stop has kept from it is copied by the next call.
     """
     job_table = replace(ledger.table("page_jobs"), schema=CHANGED_JOBS)
-    stored = job_table.upsert(jobs.where(F.col("events").isNotNull()), tag)
+    stored = job_table.write(jobs.where(F.col("events").isNotNull()), tag)
 
     log = ledger.table("job_events")
     logged = {commit.tag for commit in log.commits()}
     for commit in job_table.commits():
         if not commit.replaces and (name := f"jobs{commit.version}") not in logged:
             log.write(events_of(job_table.rows_of([commit]), commit.version), name)
-    return stored.drop("events")
+    return job_table.rows_of([stored]), stored.version
+
 
+def store_jobs(ledger: Ledger, jobs: DataFrame, tag: str = "") -> DataFrame:
+    """``store_changes``, for callers that need only the jobs as stored."""
+    return store_changes(ledger, jobs, tag)[0].drop("events")
 
-def store_claims(ledger: Ledger, claimed: DataFrame, tag: str) -> DataFrame:
-    """Store the claims of the run with this tag, and return them.
 
-    A run that was stopped gets its earlier claims instead, less those that have ended since: their
-    pages now belong to whoever ended them.
-    """
-    job_table, claim_tag = ledger.table("page_jobs"), f"{tag}.claimed"
-    was_stopped = job_table.has(claim_tag)
-    stored = store_jobs(ledger, claimed, claim_tag)
-    if not was_stopped:
-        return stored
-    running = job_table.read().where(has_status("in_progress"))
-    return stored.join(running, ["job_id", "attempts"], "left_semi")
+def close_entries(ledger: Ledger, jobs: DataFrame) -> None:
+    """Mark the live queue entries of those stored ``jobs`` that are done as succeeded."""
+    table = ledger.table("queue_entries")
+    if table.base or table.commits():
+        retrying(ledger, lambda: table.write(answered(table.read(), jobs)))
 
 
-def held_pages(ledger: Ledger) -> DataFrame:
-    """The ``job_id`` of each page that the latest screening has held back."""
+def held_pages(ledger: Ledger, skip_held: bool) -> DataFrame:
+    """The ``job_id`` of each page that the latest screening has held back, if that is to count."""
     folders = {"lane": F.lit(None)}
-    return ledger.output(SCREENED_PAGES, struct_of(job_id=TEXT), folders=folders).read(lane="held")
+    screened = ledger.output(SCREENED_PAGES, struct_of(job_id=TEXT), folders=folders)
+    return screened.read(lane="held") if skip_held else screened.rows_of([])
 
 
-def gated(ledger: Ledger, jobs: DataFrame) -> DataFrame:
-    """``jobs`` with their ``gate``, by the present switches and holds."""
-    return with_gate(jobs, ledger.registry(), held_pages(ledger))
+def gated(ledger: Ledger, jobs: DataFrame, skip_held: bool = False) -> DataFrame:
+    """``jobs`` with their ``gate``, by the present switches and, if asked for, holds."""
+    return with_gate(jobs, ledger.registry(), held_pages(ledger, skip_held))
 
 
 def pruned_workers(ledger: Ledger) -> Table:

@@ -9,43 +9,45 @@ from pageledger.files import full_uri
 from pageledger.functions.identity import page_uri
 from pageledger.operators import transitions
 from pageledger.operators.bodies import inspect_bodies, is_loadable, parse_bodies
-from pageledger.operators.keyed import overlay
 from pageledger.operators.planning import payload_verdict
+from pageledger.scratch import stage
 from pageledger.sources.endpoint import Endpoint, StoredSwitch
 from pageledger.sources.live import CALLS, call_source
 from pageledger.sources.registry import by_source
 from pageledger.storage.ledger import Ledger
-from pageledger.workflows.collect import land_and_load
-from pageledger.workflows.control import held_pages, store_claims
+from pageledger.workflows.claims import Claims, store_claims
+from pageledger.workflows.collect import land, load
+from pageledger.workflows.control import close_entries, held_pages
 
 
-def claim_a_minute(ledger: Ledger, workers: int, tag: str, now: datetime) -> DataFrame:
+def claim_a_minute(ledger: Ledger, workers: int, tag: str, now: datetime) -> Claims:
     """Store claims on as many pending pages as each running source takes calls in a minute."""
-    decided = transitions.claim_within_rate(
-        ledger.read("page_jobs"), ledger.registry(), held_pages(ledger), now, workers
-    )
-    claimed = decided.where(F.col("action") == "claimed").withColumn("raw_uri", page_uri())
-    return store_claims(ledger, claimed, tag)
+
+    def decide() -> DataFrame:
+        jobs, held = ledger.read("page_jobs"), held_pages(ledger, skip_held=True)
+        decided = transitions.claim_within_rate(jobs, ledger.registry(), held, now, workers)
+        return decided.where(F.col("action") == "claimed").withColumn("raw_uri", page_uri())
+
+    return store_claims(ledger, decide, tag, now)
 
 
-def fetch_claimed(
-    ledger: Ledger, claimed: DataFrame, endpoint: Endpoint, tag: str, now: datetime
-) -> DataFrame:
+def fetch_claimed(claims: Claims, endpoint: Endpoint) -> DataFrame:
     """Call the source for claimed pages, then land and load what it answered.
 
-    Returns the jobs as they must be stored next, with ``tries`` and ``outcome``: loaded, paused,
-    refused, failed or unloadable. An unloadable answer is kept as evidence all the same.
+    Returns the jobs as stored, with ``tries`` and ``outcome``: loaded, paused, refused, failed or
+    unloadable. An unloadable answer is kept as evidence all the same.
     """
+    ledger = claims.ledger
     switch = StoredSwitch(full_uri(ledger.spark, ledger.table("source_registry").path))
-    acceptable = claimed.where(by_source(payload_verdict) == "ok")
-    calls = ledger.output("live_calls", CALLS).append(
-        call_source(acceptable, ledger.registry(), endpoint, switch), tag
-    )
-
-    called = claimed.drop("record_count").join(calls, "job_id")
-    answered = called.where(F.col("outcome") == "answered")
-    answers = answered.withColumn("written_at", F.lit(now))
-    loaded = land_and_load(ledger, claimed, answers, tag, now, parse_bodies)
+    with claims.kept_alive():
+        acceptable = claims.standing().where(by_source(payload_verdict) == "ok")
+        calls = ledger.output("live_calls", CALLS).append(
+            call_source(acceptable, ledger.registry(), endpoint, switch), claims.tag
+        )
+        called = claims.jobs.join(calls, "job_id")
+        answered = called.where(F.col("outcome") == "answered")
+        answers = answered.withColumn("written_at", F.lit(claims.now))
+        loaded = load(claims, *land(claims, claims.of_standing(answers)), parse_bodies)
 
     outcome = (
         F.when(F.col("outcome").isNull(), "refused")
@@ -54,12 +56,17 @@ def fetch_claimed(
         .otherwise("unloadable")
     )
     inspected = inspect_bodies(called).select("job_id", "outcome", "tries", "error", "verdict")
-    jobs = (
-        overlay(claimed.withColumn("records", F.lit(None).cast("int")), loaded, ["job_id"])
+    results = stage(
+        claims.jobs.select("job_id")
+        .join(loaded, "job_id", "left")
         .join(inspected, "job_id", "left")
         .withColumns({"outcome": outcome, "tries": F.zeroifnull("tries")})
     )
-    return _settled(jobs, now).select(*claimed.columns, "events", "outcome", "tries")
+    stored = claims.store(
+        lambda jobs: _settled(jobs.join(results, "job_id"), claims.now), claims.tag
+    )
+    close_entries(ledger, stored)
+    return stored.join(results.select("job_id", "outcome", "tries"), "job_id")
 
 
 def _settled(jobs: DataFrame, now: datetime) -> DataFrame:

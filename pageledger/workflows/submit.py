@@ -6,15 +6,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from pageledger.functions.identity import derived_id
+from pageledger.functions.identity import derived_id, first_own_id
 from pageledger.functions.keys import payload_text
-from pageledger.operators.planning import is_accepted, pending_jobs, plan_pages, validate_requests
+from pageledger.operators.planning import (
+    is_accepted,
+    page_sorted_keys,
+    pending_jobs,
+    plan_pages,
+    validate_requests,
+)
 from pageledger.operators.queue import new_entries
 from pageledger.policy import KEYS_PER_BULK_REQUEST, MAX_KEYS_PER_CALL
 from pageledger.schemas import BIGINT, INT, SUBMISSIONS, TEXT, extended
+from pageledger.sources.spec import SourceSpec
 from pageledger.storage.ledger import Ledger
 from pageledger.storage.table import Table
 from pageledger.workflows.control import store_jobs
+from pageledger.workflows.overlap import retrying, run_tags
 
 _VALIDATED = extended(
     SUBMISSIONS,
@@ -52,10 +60,32 @@ def store_requests(ledger: Ledger, submissions: DataFrame, tag: str) -> DataFram
     return store_jobs(ledger, pending_jobs(plan_pages(opened)), tag)
 
 
-def enqueue(ledger: Ledger, jobs: DataFrame, tag: str, now: datetime) -> DataFrame:
-    """Add one queue entry for each of the given stored jobs."""
-    queue = ledger.table("queue_entries")
-    return queue.upsert(new_entries(jobs, queue.read(), now), tag)
+def enqueue(ledger: Ledger, jobs: DataFrame, tag: str, now: datetime) -> None:
+    """Add one queue entry for each of the jobs that were stored under ``tag``."""
+    first_id = first_own_id(ledger.table("page_jobs").version_before(tag) + 1)
+    ledger.table("queue_entries").write(new_entries(jobs, F.lit(first_id), now), tag)
+
+
+def submit_inbox(ledger: Ledger, now: datetime) -> None:
+    """Store and queue the submissions not seen before. A stopped run is completed first."""
+    submissions, queue = ledger.read("submissions"), ledger.table("queue_entries")
+
+    def step() -> None:
+        for tag in run_tags("submit", validated_submissions(ledger), queue):
+            enqueue(ledger, store_requests(ledger, submissions, tag), tag, now)
+
+    retrying(ledger, step)
+
+
+def as_one_request(spec: SourceSpec, key_field: str, keys: DataFrame, name: str) -> DataFrame:
+    """The pages of a request, known by ``name``, for all keys of a one-column table, in order."""
+    return page_sorted_keys(keys, *keys.columns, spec.batch_cap).select(
+        derived_id(F.lit(spec.name), F.lit(name)).alias("request_id"),
+        F.lit(spec.name).alias("source"),
+        F.lit(key_field).alias("key_field"),
+        F.col("page_index").cast("int").alias("page_no"),
+        F.col("page_keys").cast("array<string>"),
+    )
 
 
 def in_bulk_requests(pages: DataFrame, tag: str) -> DataFrame:
@@ -75,16 +105,18 @@ def submit_pages(ledger: Ledger, pages: DataFrame, tag: str, now: datetime) -> N
     """Store and queue pages that are ``in_bulk_requests`` just as if those had been submitted."""
     in_order = F.sort_array(F.collect_list(F.struct("page_no", "page_keys")))
     query_spec = payload_text(F.min("key_field"), F.flatten(in_order["page_keys"]))
-    enqueue(ledger, store_planned_pages(ledger, pages, query_spec, tag, now), tag, now)
+    enqueue(ledger, store_planned_pages(ledger, pages, tag, now, query_spec), tag, now)
 
 
 def store_planned_pages(
-    ledger: Ledger, pages: DataFrame, query_spec: Column, tag: str, now: datetime
+    ledger: Ledger, pages: DataFrame, tag: str, now: datetime, query_spec: Column | None = None
 ) -> DataFrame:
     """Store pages that were cut from a table of keys as open requests, and return their jobs.
 
-    ``query_spec`` is an aggregate over a request's pages.
+    ``query_spec`` is an aggregate over a request's pages. Without it only the pages list the keys,
+    as they must if those are more than fit in a row.
     """
+    query_spec = F.lit("{}") if query_spec is None else query_spec
     dated = pages.withColumn("created_at", F.lit(now))
     requests = dated.groupBy("request_id", "source", "created_at").agg(
         F.count("*").alias("total_pages"), query_spec.alias("query_spec")

@@ -67,7 +67,7 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
         [random.write(*random.choice(PAGES)) for _ in range(90)], "raw_uri", "written_at"
     )
     landed = [random.landed(*random.choice(PAGES)) for _ in range(400)]
-    return {
+    export = {
         "source_registry": [
             tables.source("helpdesk", commands=random.commands()),
             tables.source("slow", batch_cap=2, min_interval_s=70.0, commands=random.commands()),
@@ -97,6 +97,15 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
         "orders": [random.order(key) for key in range(60)],
         "lineitem": random.repeated([random.line() for _ in range(150)]),
     }
+    for name in (f"finished{n}" for n in range(8)):
+        export["fetch_requests"].append(random.request(name))
+        export["page_jobs"] += [
+            {**random.job(name, page_no), "status": random.choice(["done", "done", "dead"])}
+            for page_no in range(2)
+        ]
+        widened = [{"id": "a", "Late.Field": value} for value in random.sample([*TEXTS, 7, [1]], 3)]
+        export["raw_pages"].append({**random.write(name, 0), "body": tables.body(*widened)})
+    return export
 
 
 def _unique(rows: list[dict], *key: str) -> list[dict]:

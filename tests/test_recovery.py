@@ -5,7 +5,7 @@ import pytest
 from pageledger.plans import collection, intake, monitoring, recovery
 from pageledger.plans.audits import queue_consistency_audit
 from pageledger.storage.ledger import Ledger
-from pageledger.storage.table import WriteConflict
+from pageledger.workflows import sweep
 from tests.compare import assert_same, values
 from tests.tables import NOW, ago, deliver, entry, job, request, source, submission
 
@@ -79,13 +79,14 @@ def during_the_sweep(monkeypatch):
     """Runs another job after the sweep has read its tables, and before it stores its jobs."""
 
     def schedule(other_job) -> None:
-        store_jobs = recovery.store_jobs
+        store_jobs = sweep.store_jobs
 
         def overtaken(*arguments):
+            monkeypatch.undo()
             other_job()
             return store_jobs(*arguments)
 
-        monkeypatch.setattr(recovery, "store_jobs", overtaken)
+        monkeypatch.setattr(sweep, "store_jobs", overtaken)
 
     return schedule
 
@@ -104,14 +105,14 @@ def test_a_sweep_writes_only_changed_jobs_and_spares_a_submit_beside_it(
     assert queue_consistency_audit(*on_store).isEmpty()
 
 
-def test_a_sweep_fails_rather_than_requeue_a_page_that_was_just_done(
+def test_a_sweep_finishes_without_requeuing_a_page_that_was_just_done(
     spark, export, store, during_the_sweep
 ):
     on_store = (spark, export(page_jobs=[running("slow")]), store)
     during_the_sweep(lambda: collection.work_open_pages(*on_store))
-    with pytest.raises(WriteConflict):
-        recovery.recovery_sweep(*on_store)
+    assert values(recovery.recovery_sweep(*on_store), "action", "status") == [("none", "done")]
     assert values(Ledger(*on_store).read("page_jobs"), "status") == ["done"]
+    assert queue_consistency_audit(*on_store).isEmpty()
 
 
 def test_a_pruned_worker_is_unlisted_until_it_beats_again(spark, after_a_crash, store):
@@ -195,10 +196,12 @@ def test_held_pages_are_stored_apart_from_runnable_ones(spark, export, store, pu
         ("runnable", "keyless"),
         ("runnable", "safe"),
     ]
-    claims = recovery.claim_pending_pages(spark, data_dir, store)
+    assert values(recovery.claim_pending_pages(spark, data_dir, store), "action") == ["claimed"] * 3
+    claims = recovery.claim_pending_pages(spark, data_dir, store, skip_held=True)
     assert values(claims.where("action != 'claimed'"), "job_id", "action") == [("risky", "held")]
-    worked = collection.work_open_pages(spark, data_dir, store).where("job_id = 'risky'")
-    assert values(worked, "outcome", "status", "attempts") == [("held", "pending", 0)]
+    worked = collection.work_open_pages(spark, data_dir, store, skip_held=True)
+    risky = worked.where("job_id = 'risky'")
+    assert values(risky, "outcome", "status", "attempts") == [("held", "pending", 0)]
 
 
 def test_decisions_are_stored_only_on_request(spark, export, store):

@@ -1,6 +1,7 @@
 """Tables of commits, the ledger on top of them, and the shared scratch folder."""
 
 import shutil
+from contextlib import nullcontext
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 
 from pageledger import files, scratch
 from pageledger.schemas import INT, TEXT, struct_of
+from pageledger.storage.bucketed import BucketedTable
+from pageledger.storage.keyed_table import KeyedTable
 from pageledger.storage.ledger import Ledger
 from pageledger.storage.table import Table, WriteConflict
 from tests.compare import values
@@ -44,13 +47,37 @@ def test_superseded_folders_can_go_without_losing_rows_or_tags(spark, store, row
     assert values(table.read(), "name") == ["a", "b"] and table.has("run2")
 
 
-def test_the_last_upsert_wins_before_and_after_compaction(spark, store, rows):
-    table = Table(spark, store, SCHEMA, key=["name"], compact_after=2)
-    for size in range(5):
+@pytest.mark.parametrize("looked_up_by", [[], ["name"]])
+def test_the_last_upsert_wins_before_and_after_folding(spark, store, rows, looked_up_by):
+    table = KeyedTable(spark, store, SCHEMA, key=["name"], looked_up_by=looked_up_by, fold_after=2)
+    for size in range(6):
         table.upsert(rows(f"(NULL, {size}), ('k{size % 2}', {size})"))
         assert dict(values(table.read()))[None] == size
-    assert values(table.read()) == [(None, 4), ("k0", 4), ("k1", 3)]
-    assert [commit.version for commit in table.commits() if commit.replaces] == [4, 7]
+    assert values(table.rows_for(rows("(NULL, 0), ('k0', 0)"), version=4)) == [(None, 3), ("k0", 2)]
+    for folder in table.superseded_folders():
+        shutil.rmtree(folder)
+    assert values(table.read()) == [(None, 5), ("k0", 4), ("k1", 5)]
+
+
+def test_a_change_to_one_key_reads_and_rewrites_one_bucket(spark, store, rows):
+    table = KeyedTable(spark, store, SCHEMA, key=["name"], looked_up_by=["name"], fold_after=1)
+    table.upsert(spark.range(200).selectExpr("string(id) AS name", "0 AS size"))
+    assert len(table.rows_for(rows("('7', 0)")).inputFiles()) == 1
+    table.upsert(rows("('7', 1)"))
+    before = set(table.read().inputFiles())
+    table.upsert(rows("('7', 2)"))
+    assert (len(before), len(before - set(table.read().inputFiles()))) == (8, 1)
+    assert values(table.read(), "size") == [0] * 199 + [2]
+
+
+def test_a_bucket_can_lose_its_last_row_and_their_number_stays_fixed(spark, store, rows):
+    BucketedTable(spark, store, SCHEMA, by=["name"], buckets=97).rewrite(rows("('a', 1), ('b', 2)"))
+    ours, theirs = (BucketedTable(spark, store, SCHEMA, by=["name"]) for _ in range(2))
+    theirs.read()
+    ours.replace_keys(rows("('a', 0), ('c', 0)"), rows("('c', 3), ('c', 4)"))
+    with pytest.raises(WriteConflict):
+        theirs.replace_keys(rows("('a', 0)"), rows("('a', 5)"))
+    assert values(ours.read()) == [("b", 2), ("c", 3), ("c", 4)]
 
 
 def test_a_tag_is_written_once(spark, store, rows):
@@ -85,6 +112,19 @@ def test_a_write_that_another_overtakes_is_refused(spark, store, rows):
     assert values(Table(spark, store, SCHEMA).read(), "name") == ["faster"]
 
 
+@pytest.mark.parametrize(("name", "is_stored"), [("slower", True), ("faster", False)])
+def test_an_overtaken_upsert_fails_only_on_the_same_key(spark, store, rows, name, is_stored):
+    class Overtaken(KeyedTable):
+        def with_folders(self, own_rows):
+            KeyedTable(spark, store, SCHEMA, key=["name"]).upsert(rows("('faster', 1)"))
+            return super().with_folders(own_rows)
+
+    table = Overtaken(spark, store, SCHEMA, key=["name"])
+    with nullcontext() if is_stored else pytest.raises(WriteConflict):
+        table.upsert(rows(f"('{name}', 2)"))
+    assert values(table.read(), "size") == [1, 2][: 1 + is_stored]
+
+
 def test_two_writers_cannot_take_one_version(spark, store, rows, monkeypatch):
     def touch_second(*arguments):
         monkeypatch.undo()
@@ -98,7 +138,7 @@ def test_two_writers_cannot_take_one_version(spark, store, rows, monkeypatch):
 
 
 def test_a_write_that_rests_on_an_outdated_read_may_not_undo_another(spark, store, rows):
-    ours, theirs = (Table(spark, store, SCHEMA, key=["name"]) for _ in range(2))
+    ours, theirs = (KeyedTable(spark, store, SCHEMA, key=["name"]) for _ in range(2))
     ours.read()
     theirs.upsert(rows("('theirs', 1)"))
     ours.upsert(rows("('ours', 1)"))

@@ -7,11 +7,12 @@ from pathlib import Path
 
 import pytest
 
+from pageledger import files
 from pageledger.catalog import jobs, result_statements
 from pageledger.operators import deadlines
 from pageledger.plans.audits import page_load_audit
+from pageledger.storage.keyed_table import KeyedTable
 from pageledger.storage.ledger import Ledger
-from pageledger.storage.table import Table
 from pageledger.streaming import alerts, ingest, meters
 from pageledger.streaming.runner import Pace
 from tests.compare import assert_same, run_sql, values
@@ -79,13 +80,13 @@ def test_a_batch_stores_its_winning_rows_without_reading_the_current_table(
     versions = [landed("newer", updatedon=NOW), landed("older", updatedon=None), landed("same")]
     deliver(data_dir, "landing_rows", [*versions, landed("unseen", None)])
 
-    read, read_by_batches = Table.read, []
+    read, read_by_batches = KeyedTable.read, []
 
-    def note_and_read(table: Table):
+    def note_and_read(table: KeyedTable):
         read_by_batches.extend(spark.streams.active)
         return read(table)
 
-    monkeypatch.setattr(Table, "read", note_and_read)
+    monkeypatch.setattr(KeyedTable, "read", note_and_read)
     assert ingest.stream_current_rows(spark, data_dir, store).count() == 5
     last_write = published("helpdesk_core_incidents_current_streamed")
     assert values(last_write, "id") == ["newer", "unseen"] and not read_by_batches
@@ -97,16 +98,39 @@ def test_a_batch_reviews_only_the_jobs_that_it_touches(spark, export, store, mon
     deliver(data_dir, "job_events", [event(4, "j1", "loaded", ago(days=1))])
     for age, file in enumerate(sorted(Path(data_dir).glob("job_events.parquet/*"), reverse=True)):
         os.utime(file, (time.time() - age,) * 2)
-    overdue, reviewed = deadlines.overdue_writes, []
+    overdue, reviewed, opened = deadlines.unanswered_writes, [], []
 
     def note_and_review(slots, *arguments):
         reviewed.append(set(values(slots, "job_id")))
+        opened.append({Path(file).parent.name for file in slots.inputFiles() if "bucket=" in file})
         return overdue(slots, *arguments)
 
-    monkeypatch.setattr(deadlines, "overdue_writes", note_and_review)
+    monkeypatch.setattr(deadlines, "unanswered_writes", note_and_review)
     standing = alerts.stream_silent_gaps(spark, data_dir, store, pace=FILE_BY_FILE)
     assert values(standing, "job_id") == ["j0", "j2"]
     assert reviewed == [{"j0", "j1", "j2"}, {"j1"}]
+    assert len(opened[0]) > len(opened[1]) == 1
+
+
+def test_an_answer_takes_the_timer_away(spark, export, store, published):
+    claims = [event(n, name, "claimed", ago(minutes=1)) for n, name in enumerate("jk")]
+    on_store = (spark, export(job_events=claims), store)
+    alerts.stream_lease_expiry(*on_store)
+    deliver(on_store[1], "job_events", [event(2, "j", "loaded", NOW)])
+    alerts.stream_lease_expiry(*on_store)
+    assert values(published("timers_of_lease_expiries")) == [("k", ago(minutes=-4))]
+
+
+@pytest.mark.parametrize(("step", "counts"), [("touch", False), ("move", True)])
+def test_a_stopped_append_reaches_a_stream_only_if_it_counts(
+    spark, export, store, monkeypatch, step, counts
+):
+    on_store = (spark, export(), store)
+    landing = Ledger(*on_store).table("landing_rows")
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(files, step, lambda *_: 1 / 0)
+        landing.append(spark.sql("SELECT 'A' AS id"))
+    assert ingest.stream_current_rows(*on_store).count() == landing.read().count() == counts
 
 
 def test_an_alert_comes_with_the_clock_and_goes_with_a_late_load(spark, export, store, published):
@@ -177,12 +201,16 @@ def test_a_request_is_announced_once(spark, export, store):
     assert values(every_notice_written, "request_id", "turnaround_seconds") == [("request-j", 3600)]
 
 
-def test_a_late_heartbeat_joins_two_sessions(spark, export, store):
+def test_a_late_heartbeat_joins_two_sessions(spark, export, store, published):
     first, middle, last = ({"worker_id": 1, "beat_at": ago(seconds=age)} for age in (130, 70, 10))
     data_dir = export(worker_heartbeats=[first, last])
     assert values(meters.stream_worker_sessions(spark, data_dir, store), "beats") == [1, 1]
     deliver(data_dir, "worker_heartbeats", [middle])
     assert values(meters.stream_worker_sessions(spark, data_dir, store), "beats") == [3]
+    assert values(published("worker_sessions"), "started_at", "withdrawn") == [
+        (first["beat_at"], False),
+        (last["beat_at"], True),
+    ]
 
 
 def test_no_row_is_too_late(spark, export, store):
