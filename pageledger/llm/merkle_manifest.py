@@ -45,7 +45,8 @@ def build_manifest(
         F.struct("doc_id", *keep).alias("kept"),
     )
     order = ["has_no_id", "doc_id", "digest"]
-    placed = number_rows(stage(leaves), "place", order, within=["tree"], start=0)
+    # Stored, or the first pivot would reuse the numbering's arrangement, which is by tree alone.
+    placed = stage(number_rows(stage(leaves), "place", order, within=["tree"], start=0))
 
     def as_root(top: DataFrame) -> DataFrame:
         no_steps = F.array().cast("array<struct<before string, after string>>")
