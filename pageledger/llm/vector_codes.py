@@ -10,9 +10,10 @@ full search.
 The bounds are stored with the vectors after every round. Only sums per entry are shuffled.
 """
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -88,40 +89,40 @@ def compress_vectors(
     rows = vectors.where(F.forall(vector, lambda x: x.isNotNull())).select(
         F.struct("*").dropFields("vector").alias("row"), vector.alias("vector")
     )
-    width = _part_width(rows, parts)
+    width, farthest = _extent(rows, parts)
     zeros = F.array_repeat(F.lit(0), parts * width - F.size("vector"))
     state = rows.withColumn("vector", F.concat("vector", zeros))
 
     seeds = state.orderBy(F.asc_nulls_last("row.vec_id"), "vector").limit(entries).select("vector")
     books = np.array([seed.vector for seed in seeds.collect()], np.int64)
     books = books.reshape(-1, parts, width).swapaxes(0, 1)
-    tracked, moves, efforts = min(tracked, books.shape[1] - 1), None, []
+    step, efforts = _Round(books, min(tracked, books.shape[1] - 1), farthest), []
     for _ in range(rounds if books.size else 0):
-        state = stage(state.withColumn("bounds", _assignment(books, moves, tracked)))
-        efforts.append(Effort(tracked, _count_depths(state)))
-        moved = _means(state, books)
-        books, moves = moved, _ceil_root(_squared(moved - books))
-        tracked = _adapted(efforts[-1])
+        state = stage(state.withColumn("found", step.assignment()))
+        efforts.append(Effort(step.tracked, _count_depths(state)))
+        step = _Round(_means(state, step.books), _adapted(efforts[-1]), farthest, before=step)
 
-    last = state.select("row", _assignment(books, moves, tracked, is_last=True).alias("found"))
-    codes = F.flatten("found.code").cast("array<int>")
-    coded = F.col("row").withField("codes", codes).withField("error", F.col("found.error"))
-    return Compression(stage(last.select(F.inline(F.array(coded)))), books, tuple(efforts))
+    last = state.select("row", step.assignment().alias("found"))
+    coded = F.col("row").withField("codes", F.col("found.codes"))
+    coded = F.inline(F.array(coded.withField("error", F.col("found.error"))))
+    return Compression(stage(last.select(coded)), step.books, tuple(efforts))
 
 
-def _part_width(rows: DataFrame, parts: int) -> int:
+def _extent(rows: DataFrame, parts: int) -> tuple[int, int]:
+    """The number of components in a part, and a distance that no two parts exceed."""
     extremes = F.max(F.size("vector")), F.min(F.array_min("vector")), F.max(F.array_max("vector"))
     longest, least, most = rows.select(*map(F.zeroifnull, extremes)).first()
-    if 4 * longest * max(-least, most) ** 2 >= _FAR:
+    width, widest = max(1, -(-longest // parts)), 2 * max(-least, most)
+    if longest * widest**2 >= _FAR:
         raise ValueError("the components are too large for exact squared distances")
-    return max(1, -(-longest // parts))
+    return width, math.isqrt(width * widest**2) + 1
 
 
 def _means(state: DataFrame, books: np.ndarray) -> np.ndarray:
     """The moved codebooks. What is collected is no larger than they are."""
     width = books.shape[2]
     sums = (
-        state.select(F.flatten("bounds.code").alias("codes"), F.posexplode("vector"))
+        state.select("found.codes", F.posexplode("vector"))
         .groupBy("pos", F.expr(f"codes[int(pos div {width})]").alias("code"))
         .agg(F.sum("col").alias("total"), F.count("*").alias("members"))
     )
@@ -132,7 +133,7 @@ def _means(state: DataFrame, books: np.ndarray) -> np.ndarray:
 
 
 def _count_depths(state: DataFrame) -> dict[int, int]:
-    return dict(state.select(F.explode(F.flatten("bounds.depth"))).groupBy("col").count().collect())
+    return dict(state.select(F.explode("found.depths")).groupBy("col").count().collect())
 
 
 def _adapted(effort: Effort) -> int:
@@ -144,31 +145,55 @@ def _adapted(effort: Effort) -> int:
     return min(effort.tracked, max(enough, FEWEST_TRACKED))
 
 
-def _assignment(
-    books: np.ndarray, moves: np.ndarray | None, tracked: int, is_last: bool = False
-) -> Column:
-    """Each row's ``Bounds``, with one list per part in every field; at last, codes and error."""
-    use_small_batches()
-    parts, _, width = books.shape
-    names = ("code",) if is_last else Bounds._fields
-
-    def assign(*columns: pa.Array) -> pa.Array:
-        vectors, *stored = columns
+class _Round:
+    """One assignment. Bounds are stored as bytes, in the narrowest integers that can hold them."""
+
+    def __init__(self, books: np.ndarray, tracked: int, farthest: int, before: Self | None = None):
+        self.books, self.tracked = books, max(tracked, 0)
+        entry, distance = np.min_scalar_type(books.shape[1] - 1), np.min_scalar_type(farthest)
+        kinds = (entry, distance, entry, distance, distance)
+        sizes = [(1,), (1,), (self.tracked,), (self.tracked,), (1,)]
+        self._layout = np.dtype(list(zip(Bounds._fields, kinds, sizes)))
+        self._old_layout = before and before._layout
+        self._moves = before and _ceil_root(_squared(books - before.books))
+
+    def assignment(self) -> Column:
+        """A row's ``codes``, ``depths``, ``error`` and ``bounds``, from those ``found`` before."""
+        use_small_batches()
+        assign = F.arrow_udf(
+            lambda *columns: self._assign(*columns),
+            "codes array<int>, depths array<int>, error long, bounds binary",
+        )
+        inputs = ["vector"] if self._moves is None else ["vector", "found.bounds"]
+        return assign.asNondeterministic()(*inputs)
+
+    def _assign(self, vectors: pa.Array, stored: pa.Array | None = None) -> pa.Array:
+        parts, _, width = self.books.shape
         points = vectors.flatten().to_numpy().reshape(-1, parts, width).swapaxes(0, 1)
-        if stored:
-            known = zip(points, books, moves, _from_arrow(*stored, parts))
-            found = [reassign(*part, tracked) for part in known]
+        if stored is None:
+            found = [search(*part, self.tracked) for part in zip(points, self.books)]
         else:
-            found = [search(*part, tracked) for part in zip(points, books)]
-        fields = {name: _to_arrow([getattr(part, name) for part in found]) for name in names}
-        if is_last:
-            nearest = np.stack([book[part.code[:, 0]] for book, part in zip(books, found)])
-            fields["error"] = pa.array(_squared(points - nearest).sum(axis=0))
+            old = np.frombuffer(b"".join(stored.to_pylist()), self._old_layout).reshape(-1, parts)
+            known = zip(points, self.books, self._moves, map(_unpacked, old.T))
+            found = [reassign(*part, self.tracked) for part in known]
+
+        by_row = Bounds(*(np.stack(field, axis=1) for field in zip(*found)))
+        packed = np.empty((len(vectors), parts), self._layout)
+        for name, field in zip(self._layout.names, by_row):
+            packed[name] = field.clip(0, np.iinfo(packed[name].dtype).max)
+        nearest = np.stack([book[part.code[:, 0]] for book, part in zip(self.books, found)])
+        cuts = np.arange(len(vectors) + 1) * parts
+        fields = {
+            "codes": pa.ListArray.from_arrays(cuts, by_row.code.ravel().astype(np.int32)),
+            "depths": pa.ListArray.from_arrays(cuts, by_row.depth.ravel().astype(np.int32)),
+            "error": _squared(points - nearest).sum(axis=0),
+            "bounds": pa.array([row.tobytes() for row in packed], pa.binary()),
+        }
         return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
-    kinds = [f"`{name}` array<array<long>>" for name in names] + ["error long"] * is_last
-    inputs = ["vector"] if moves is None else ["vector", "bounds"]
-    return F.arrow_udf(assign, ", ".join(kinds)).asNondeterministic()(*inputs)
+
+def _unpacked(packed: np.ndarray) -> Bounds:
+    return Bounds(*(packed[name].astype(np.int64) for name in packed.dtype.names), depth=None)
 
 
 def search(points: np.ndarray, book: np.ndarray, tracked: int) -> Bounds:
@@ -244,16 +269,3 @@ def _floor_root(squares: np.ndarray) -> np.ndarray:
 def _ceil_root(squares: np.ndarray) -> np.ndarray:
     roots = _floor_root(squares)
     return roots + (roots * roots < squares)
-
-
-def _to_arrow(by_part: list[np.ndarray]) -> pa.Array:
-    values = np.stack(by_part, axis=1)
-    rows, parts, each = values.shape
-    lists = pa.ListArray.from_arrays(np.arange(rows * parts + 1) * each, values.ravel())
-    return pa.ListArray.from_arrays(np.arange(rows + 1) * parts, lists)
-
-
-def _from_arrow(stored: pa.StructArray, parts: int) -> list[Bounds]:
-    fields = (field.flatten().flatten().to_numpy() for field in stored.flatten())
-    by_part = (field.reshape(len(stored), parts, -1).swapaxes(0, 1) for field in fields)
-    return [Bounds(*part) for part in zip(*by_part)]
