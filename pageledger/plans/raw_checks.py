@@ -12,7 +12,7 @@ from pageledger.operators.raw_zone import checksum_verdicts, raw_objects, with_f
 from pageledger.policy import DEFAULT_NOW, RAW_RETENTION
 from pageledger.scratch import spread
 from pageledger.sources.helpdesk import HELPDESK, REQUIRED_NAMES
-from pageledger.sources.registry import SOURCES, follows
+from pageledger.sources.registry import follows, split_by_source
 from pageledger.storage.ledger import Ledger
 
 
@@ -85,8 +85,8 @@ def verify_landed_content(
         return F.unhex(F.sha2(to_json(record), 256))
 
     sides = []
-    for spec in SOURCES.values():
-        writes = spread(ledger.read("raw_pages").where(follows(spec)), "raw_uri")
+    for spec, own_writes in split_by_source(ledger.read("raw_pages")):
+        writes = spread(own_writes, "raw_uri")
         parsed = parse_bodies(spec, writes).withColumn("digests", F.transform("records", digest))
         in_bytes = raw_objects(parsed).select(
             "raw_uri", F.explode_outer("digests").alias("digest"), F.lit(1).alias("stored")

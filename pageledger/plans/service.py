@@ -96,8 +96,8 @@ def work_long_pass(
     each sweep; all others fall when they run out. In the end every holder tries to finish. Returns
     each page with its ``outcome``: loaded, refused, or taken_over by the sweep at ``swept_at``.
     """
-    if sweep_every <= timedelta(0):
-        raise ValueError("sweeps need some time between them")
+    if sweep_every <= timedelta(0) or lasts < timedelta(0):
+        raise ValueError("the clock must run forwards")
     ledger = Ledger(spark, data_dir, store_dir)
     job_table = ledger.table("page_jobs")
     tag = job_table.next_tag("long")
@@ -107,18 +107,19 @@ def work_long_pass(
     )
     alive = Claims(ledger, stored.drop("events"), version, tag, now)
     for tick in range(lasts // sweep_every + 1):
+        moment = now + tick * sweep_every
         if tick:
-            alive.renew(now + tick * sweep_every)
-        take_back_leases(ledger, alive.now, max_attempts)
+            alive.renew(moment)
+        take_back_leases(ledger, moment, max_attempts)
 
     held = job_table.read(version).where(has_status("in_progress"))
     held = of_running_sources(held, ledger.registry())
     verdict = by_source(payload_verdict)
-    refused = Claims(ledger, held.where(verdict != "ok"), version, tag, alive.now).store(
-        lambda jobs: transitions.fail(jobs, F.lit(True), transitions.refusal(verdict), alive.now),
+    refused = Claims(ledger, held.where(verdict != "ok"), version, tag, moment).store(
+        lambda jobs: transitions.fail(jobs, F.lit(True), transitions.refusal(verdict), moment),
         f"{tag}.refused",
     )
-    fetched = collect_claimed(Claims(ledger, held.where(verdict == "ok"), version, tag, alive.now))
+    fetched = collect_claimed(Claims(ledger, held.where(verdict == "ok"), version, tag, moment))
     close_entries(ledger, fetched)
 
     lost = not_among(held, stack(refused, fetched), job_table.key)

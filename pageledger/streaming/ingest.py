@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pageledger.operators.bodies import is_loadable, landing_records
 from pageledger.operators.current import improvements
+from pageledger.operators.keyed import stack
 from pageledger.operators.landing import PAGE
 from pageledger.operators.planning import payload_size
 from pageledger.operators.raw_zone import with_fingerprint
@@ -14,7 +15,7 @@ from pageledger.policy import DEFAULT_NOW
 from pageledger.schemas import BIGINT, INSTANT, INT, TEXT, extended, struct_of
 from pageledger.sources.helpdesk import HELPDESK
 from pageledger.sources.registry import by_source
-from pageledger.sources.spec import SourceSpec
+from pageledger.sources.spec import STAMP, SourceSpec
 from pageledger.storage.ledger import Ledger, landing_folders
 from pageledger.storage.table import Table
 from pageledger.streaming.runner import CATCH_UP, Pace, Stream
@@ -70,7 +71,7 @@ def stream_raw_to_landing(
     identity = handled.schema.names
 
     def landing(spec: SourceSpec) -> Table:
-        schema = extended(spec.landing_schema, record_no=INT)
+        schema = extended(spec.record_schema, **STAMP, record_no=INT)
         return ledger.output(f"{spec.landing_table}_streamed", schema, folders=landing_folders())
 
     def load(writes: DataFrame, tag: str) -> None:

@@ -30,14 +30,15 @@ from pageledger.workflows.overlap import meanwhile, retrying
 class Claims:
     """The claims on ``jobs``, which are rows of ``version`` of the job table.
 
-    ``tag`` names the pass in all its writes. ``now`` is its present, which each renewal moves on.
+    ``tag`` names the pass in all its writes, and ``now`` dates them. Only leases go by the time of
+    the last renewal, so what a pass stores does not depend on how long it takes.
     """
 
     def __init__(
         self, ledger: Ledger, jobs: DataFrame, version: int, tag: str, now: datetime
     ) -> None:
         self.ledger, self.jobs, self.version, self.tag, self.now = ledger, jobs, version, tag, now
-        self._rows, self._seen, self._is_whole = jobs, version, True
+        self._rows, self._seen, self._is_whole, self._renewed_at = jobs, version, True, now
         self._fenced, self._lock = ledger.beside(), RLock()
 
     @cached_property
@@ -65,7 +66,7 @@ class Claims:
         """Renew the standing claims, store what ``step`` makes of each, and return it as stored."""
 
         def attempt() -> tuple[DataFrame, int]:
-            renewed = transitions.renew(self.standing(), self.now)
+            renewed = transitions.renew(self.standing(), self._renewed_at)
             return store_changes(self._fenced, step(renewed), tag)
 
         with self._lock:
@@ -76,7 +77,7 @@ class Claims:
     def renew(self, now: datetime) -> None:
         """Let every standing lease run for its full length from ``now``."""
         with self._lock:
-            self.now = now
+            self._renewed_at = now
             tag = self._fenced.table("page_jobs").next_tag(f"{self.tag}.renewed")
             self.store(lambda renewed: renewed, tag)
 

@@ -46,7 +46,7 @@ class _Worker:
         with meanwhile(self._beat, policy.HEARTBEAT_INTERVAL, self._now):
             taken = queue.live_entries(retrying(self._ledger, self._take))
             collect_claimed(
-                store_claims(self._ledger, lambda: self._decide(taken), self._tag, self._last_beat)
+                store_claims(self._ledger, lambda: self._decide(taken), self._tag, self._now)
             )
             answered = retrying(self._ledger, lambda: self._answer(taken))
         pruned_workers(self._ledger).write(self._own_row(last_heartbeat=self._last_beat))
@@ -79,7 +79,7 @@ class _Worker:
         entries = stack(taken.withColumn("is_taken", F.lit(True)), self._waiting())
         asked = entries.groupBy("job_id").agg(F.max("is_taken").alias("is_taken"))
         jobs = self._gated(self._ledger.read("page_jobs").join(asked, "job_id"))
-        return transitions.start(jobs.where(F.col("is_taken") | gate_is("paused")), self._last_beat)
+        return transitions.start(jobs.where(F.col("is_taken") | gate_is("paused")), self._now)
 
     def _answer(self, taken: DataFrame) -> DataFrame:
         jobs = among(self._ledger.read("page_jobs"), taken, ["job_id"])

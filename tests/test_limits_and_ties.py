@@ -18,7 +18,20 @@ from pageledger.plans import (
 )
 from pageledger.streaming import alerts, ingest
 from tests.compare import values
-from tests.tables import NOW, ago, entry, event, incident, job, landed, source, threads
+from tests.tables import (
+    NOW,
+    ago,
+    entry,
+    event,
+    incident,
+    job,
+    landed,
+    raw_write,
+    request,
+    source,
+    threads,
+    uri,
+)
 
 TICK = 1e-6
 
@@ -278,3 +291,103 @@ def test_of_equally_busy_incidents_the_smaller_id_is_listed(spark, export):
         ("B", ["B-0", "B-1", "B-2"]),
         ("C", []),
     ]
+
+
+def test_evidence_is_overwritten_only_by_a_strictly_later_write(spark, export):
+    landed_at = {"same": at(0), "later": at(-TICK), "undated": None, "lost": at(0)}
+    data_dir = export(
+        landing_rows=[landed(name, name=name, _ingested_at=t) for name, t in landed_at.items()] * 2,
+        raw_pages=[raw_write(name, b"{}", written_at=at(0)) for name in list(landed_at)[:3]],
+        raw_manifest=[{"raw_uri": uri(n), "job_id": n, "sha256": "ab"} for n in ("same", "lost")],
+        page_jobs=[job("same", owner="w")],
+    )
+    assert values(serving.current_row_lineage(spark, data_dir).drop("threads_id", "raw_uri")) == [
+        ("later", None, None, None, "overwritten"),
+        ("lost", "lost", "ab", None, "no_object"),
+        ("same", "same", "ab", "w", "present"),
+        ("undated", None, None, None, "present"),
+    ]
+
+
+def test_the_backlog_counts_an_incident_once_and_by_its_newest_state(spark, export):
+    def unresolved(name: str, thread: str = "t", **columns) -> dict:
+        return landed(name, thread, status_statustype="UNRESOLVED", **columns)
+
+    rows = [
+        unresolved("due now", "t1", resolutiondeadline=ago(days=1), agingscore=9),
+        unresolved("due now", "t2", resolutiondeadline=NOW, agingscore=2, trackingid=""),
+        unresolved("overdue", resolutiondeadline=ago(seconds=TICK)),
+        unresolved("elsewhere", queue=""),
+        unresolved("resolved since", updatedon=None),
+        landed("resolved since", "other", status_statustype="RESOLVED"),
+    ]
+    backlog = landing_reports.open_incident_backlog(spark, export(landing_rows=rows * 2))
+    assert values(backlog) == [(None, None, 2, 1, 1, 2), ("", None, 1, 0, 1, None)]
+
+
+def test_a_version_is_credited_to_the_first_request_that_landed_it(spark, export):
+    rows = [landed("A", name=name, _ingested_at=at(0)) for name in "bbc"]
+    rows += [landed("A", name="a", _ingested_at=None), landed("A", name="c", updatedon=None)]
+    assert values(landing_reports.redundant_fetch_share(spark, export(landing_rows=rows))) == [
+        ("request-a", 1, 1, 0, 1.0),
+        ("request-b", 2, 1, 1, 0.5),
+        ("request-c", 2, 2, 1, 0.5),
+    ]
+
+
+def test_owners_are_counted_in_the_latest_request_even_if_it_has_no_jobs(spark, export):
+    requests = [request("a"), request("b"), request("z", created_at=ago(days=1))]
+    requests += [request("old", source="other"), request("new", source="other", created_at=NOW)]
+    owners = [("a", "w"), ("b", "w"), ("b", "w"), ("b", "W"), ("b", None), ("z", "w"), ("old", "w")]
+    jobs = [job(str(n), request_id=name, owner=owner) for n, (name, owner) in enumerate(owners)]
+    found = monitoring.latest_request_owners(spark, export(fetch_requests=requests, page_jobs=jobs))
+    assert values(found) == [("helpdesk", "b", *each) for each in ((None, 1), ("W", 1), ("w", 2))]
+
+
+def test_the_hourly_backlog_takes_times_as_they_are_stored(spark, export):
+    jobs = [
+        job("loaded", "done", created_at=at(3600 - TICK), loaded_at=at(3600)),
+        job("closed early", "done", created_at=at(3600), updated_at=at(-TICK)),
+        job("dead", "dead", created_at=at(0), loaded_at=at(0), updated_at=at(4 * 3600)),
+        job("open", "failed", created_at=at(0), loaded_at=at(0)),
+    ]
+    assert values(service_levels.backlog_by_hour(spark, export(page_jobs=jobs)).drop("source")) == [
+        (at(-3600), 0, 1, -1),
+        (at(0), 3, 0, 2),
+        (at(3600), 1, 1, 2),
+        (at(4 * 3600), 0, 1, 1),
+    ]
+
+
+def test_only_a_load_after_the_last_error_of_its_kind_is_a_recovery(spark, export):
+    log = [
+        event(1, "recovers", "error", at(0), error_text=" HTTP  503 É\nmore"),
+        event(2, "recovers", "loaded", at(TICK)),
+        event(3, "ties", "error", at(0), error_text="http 5 É"),
+        event(4, "ties", "error", at(9), error_text="http 500 É "),
+        event(5, "ties", "loaded", at(9)),
+        event(6, "ties", "error", at(1)),
+    ]
+    assert values(event_log.error_signatures(spark, export(job_events=log * 2)).drop("source")) == [
+        (None, 1, 1, 1, at(1)),
+        ("http # É", 3, 2, 1, at(9)),
+    ]
+
+
+def test_source_profiles_keep_spellings_apart_and_break_ties_by_bytes(spark, export):
+    parcels = {"a": "TRKA1", "B": "TRKA2", "c": "😀trka", "d": "", "e": None}
+    issues = ["late", "late", None, "lost", "Lost"]
+    sizes = {"a": 2, "B": 2, "c": 3, "d": 1, "unknown": 9}
+    data_dir = export(
+        incidents=[
+            incident(name, tracking_id=parcel, issue_name=issue)
+            for (name, parcel), issue in zip(parcels.items(), issues)
+        ],
+        incident_threads=[row for name, size in sizes.items() for row in threads(name, size)],
+    )
+    prefixes = [(None, 1, 20.0), ("", 1, 20.0), ("TRKA", 2, 40.0), ("😀trk", 1, 20.0)]
+    assert values(source_profile.tracking_prefix_counts(spark, data_dir)) == prefixes
+    mix = [(None, 1, 4), ("Lost", 1, 2), ("late", 2, 1), ("lost", 1, 3)]
+    assert values(source_profile.issue_mix(spark, data_dir)) == mix
+    busiest = [("B", 2, 2), ("a", 2, 3), ("c", 3, 1)]
+    assert values(source_profile.multi_thread_incidents(spark, data_dir)) == busiest

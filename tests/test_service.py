@@ -225,9 +225,8 @@ def test_a_slow_pass_renews_its_leases_by_itself(one_page, in_mid_pass, monkeypa
     monkeypatch.setattr(policy, "RENEWAL_INTERVAL", timedelta(seconds=3))
 
     def sweep_after_the_first_lease(claims) -> None:
-        while claims.now == NOW:
-            time.sleep(0.1)
-        claims.standing()
+        while values(claims.standing(), "lease_expires_at") <= [ago(seconds=-301)]:
+            time.sleep(0.5)
         recovery.recovery_sweep(*one_page, now=ago(seconds=-301))
 
     in_mid_pass(sweep_after_the_first_lease)

@@ -129,7 +129,7 @@ def test_a_stopped_append_reaches_a_stream_only_if_it_counts(
     landing = Ledger(*on_store).table("landing_rows")
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(files, step, lambda *_: 1 / 0)
-        landing.append(spark.sql("SELECT 'A' AS id"))
+        landing.append(spark.sql("SELECT 'A' AS id").to(landing.schema))
     assert ingest.stream_current_rows(*on_store).count() == landing.read().count() == counts
 
 
