@@ -2,9 +2,9 @@
 
 That is a range join of a job's events with themselves. Here time is cut into slots as long as the
 deadline, and each event is also shown to the slot before its own. A slot then sees all that can
-answer its events, so an aggregation takes the place of the join. It runs on streams as well as
-tables, ignores order and repeats, and spreads even the longest history over small groups: a busy
-slot is divided further into *parts*.
+answer its events, so an aggregation takes the place of the join. It holds just two values per slot,
+ignores order and repeats, and runs on streams as well as tables. A stream looks up only the slots
+that a batch touches, and what it gives out for them is enough to decide on their events.
 """
 
 from datetime import timedelta
@@ -14,83 +14,85 @@ from pyspark.sql import functions as F
 
 from pageledger.functions.states import is_event
 from pageledger.functions.times import plus, slot_start
-from pageledger.operators.events import EVENT_ORDER, id_block
-from pageledger.operators.keyed import join_summary
+from pageledger.operators.events import EVENT_ORDER
+from pageledger.operators.keyed import join_summary, not_among
 from pageledger.operators.landing import PAGE
 
 SLOT = ["job_id", "slot"]
-SLOT_PART = [*SLOT, "part"]
 
 
-def write_slots(events: DataFrame, grace: timedelta) -> DataFrame:
-    """A part for each raw ``write``, and a null one for the slot's last load and the next."""
-    ahead, is_write = F.col("ahead"), is_event("raw_written")
+def raw_writes(events: DataFrame, grace: timedelta) -> DataFrame:
+    """Each raw write, as often as it is logged, with the ``due_at`` of its load."""
+    return events.where(is_event("raw_written")).select(
+        "event_id",
+        "job_id",
+        *PAGE,
+        F.col("event_at").alias("raw_written_at"),
+        plus("event_at", grace).alias("due_at"),
+    )
+
+
+def load_slots(events: DataFrame, grace: timedelta) -> DataFrame:
+    """Each slot that a write or load concerns, with the times of its last load and the next."""
+    ahead, is_load = F.col("ahead"), is_event("loaded")
     return (
         _in_slots(events, grace)
-        .where(is_event("raw_written", "loaded") & ~(is_write & ahead))
-        .groupBy(*SLOT, F.when(is_write, F.col("event_id")).alias("part"))
+        .where(is_event("raw_written", "loaded") & (is_load | ~ahead))
+        .groupBy(*SLOT)
         .agg(
-            F.max(F.when(is_write, F.struct(*PAGE))).alias("write"),
-            F.max(F.when(~ahead, F.col("event_at"))).alias("last_at"),
+            F.max(F.when(is_load & ~ahead, F.col("event_at"))).alias("last_at"),
             F.min(F.when(ahead, F.col("event_at"))).alias("next_at"),
         )
     )
 
 
-def unanswered_writes(slots: DataFrame, grace: timedelta) -> DataFrame:
-    """One row for each write in ``write_slots`` that no load has followed by its ``due_at``."""
-    written_at, due_at = F.col("raw_written_at"), F.col("due_at")
-    writes = slots.where("part IS NOT NULL").select(
-        *SLOT,
-        F.col("part").alias("event_id"),
-        "write.*",
-        F.col("last_at").alias("raw_written_at"),
-        plus("last_at", grace).alias("due_at"),
-    )
-    loads = slots.where("part IS NULL").select(*SLOT, "last_at", "next_at")
-    is_answered = (F.col("last_at") >= written_at) | (F.col("next_at") <= due_at)
-    return (
-        join_summary(writes, loads, SLOT, "left")
-        .where(~is_answered.eqNullSafe(True))
-        .select("event_id", "job_id", *PAGE, written_at, due_at)
-    )
+def unanswered_writes(writes: DataFrame, slots: DataFrame, grace: timedelta) -> DataFrame:
+    """Once each, the ``raw_writes`` for which ``load_slots`` show no load in time."""
+    is_answered = F.expr("last_at >= raw_written_at OR next_at <= due_at")
+    placed = writes.withColumn("slot", slot_start("raw_written_at", grace))
+    unanswered = join_summary(placed, slots, SLOT, "left").where(~is_answered.eqNullSafe(True))
+    return unanswered.select(*writes.columns).distinct()
 
 
 def lease_slots(events: DataFrame, lease: timedelta) -> DataFrame:
-    """Per part, its ``claims``, its ``last`` event that bears on leases, and the time of the next.
+    """Per slot, its ``last`` event that bears on leases, and the time of the next.
 
     A load, a release or another claim ends a lease early. Within a slot as long as the lease, only
     the last of these events can therefore be a claim that expires.
     """
-    ahead, is_claim = F.col("ahead"), is_event("claimed")
+    ahead, event = F.col("ahead"), F.struct(*EVENT_ORDER, is_event("claimed").alias("is_claim"))
     return (
         _in_slots(events, lease)
         .where(is_event("claimed", "loaded", "released"))
-        .groupBy(*SLOT, id_block().alias("part"))
+        .groupBy(*SLOT)
         .agg(
-            F.size(F.collect_set(F.when(is_claim & ~ahead, F.col("event_id")))).alias("claims"),
-            F.max(F.when(~ahead, F.struct(*EVENT_ORDER, is_claim.alias("is_claim")))).alias("last"),
+            F.max(F.when(~ahead, event)).alias("last"),
             F.min(F.when(ahead, F.col("event_at"))).alias("next_at"),
         )
     )
 
 
-def unended_leases(slots: DataFrame, lease: timedelta, max_attempts: int) -> DataFrame:
-    """Each claim in ``lease_slots`` that nothing ends by ``expired_at``, with its ``action``."""
-    expired_at = plus("last.event_at", lease)
-    ended_early = (F.col("next_at") <= expired_at).eqNullSafe(True)
-    attempt = F.sum("claims").over(Window.partitionBy("job_id").orderBy("slot"))
+def unended_leases(known: DataFrame, slots: DataFrame, lease: timedelta) -> DataFrame:
+    """The claims that nothing ends by ``expired_at``: by ``lease_slots``, else as ``known``."""
+    expired_at = plus("last.event_at", lease).alias("expired_at")
+    is_unended = F.col("last.is_claim") & ~(F.col("next_at") <= expired_at).eqNullSafe(True)
+    found = slots.where(is_unended).select("last.event_id", "job_id", expired_at)
+    return found.union(not_among(_by_claim(known, lease), slots, SLOT).select(*found.columns))
+
+
+def with_orders(
+    expired: DataFrame, claims: DataFrame, lease: timedelta, max_attempts: int
+) -> DataFrame:
+    """Add each lease's ``attempt``, given all ``claims`` of its job, and the ``action`` due."""
+    so_far = F.sum("count").over(Window.partitionBy("job_id").orderBy("slot"))
+    per_slot = claims.groupBy("job_id", slot_start("event_at", lease).alias("slot")).count()
+    attempts = per_slot.select(*SLOT, so_far.cast("int").alias("attempt"))
     action = F.when(F.col("attempt") >= max_attempts, "dead").otherwise("requeue")
-    return (
-        slots.groupBy(*SLOT)
-        .agg(F.sum("claims"), F.max("last"), F.min("next_at"))
-        .toDF(*SLOT, "claims", "last", "next_at")
-        .where(F.col("claims") > 0)
-        .withColumn("attempt", attempt.cast("int"))
-        .where(F.col("last.is_claim") & ~ended_early)
-        .withColumns({"expired_at": expired_at, "action": action})
-        .select("last.event_id", "job_id", "attempt", "expired_at", "action")
-    )
+    return _by_claim(expired, lease).join(attempts, SLOT).withColumn("action", action).drop("slot")
+
+
+def _by_claim(leases: DataFrame, lease: timedelta) -> DataFrame:
+    return leases.withColumn("slot", slot_start(plus("expired_at", -lease), lease))
 
 
 def _in_slots(events: DataFrame, span: timedelta) -> DataFrame:

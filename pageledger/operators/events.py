@@ -29,11 +29,6 @@ def events_of(changed_jobs: DataFrame, version: int) -> DataFrame:
     )
 
 
-def id_block() -> Column:
-    """An event's block of 4096 ids. Grouping by it bounds a set of ids and splits a busy key."""
-    return F.shiftright("event_id", 12)
-
-
 def of_last_event(value: Column) -> Column:
     """An aggregate that picks ``value`` from the last event of its group."""
     return F.max_by(value, F.struct(*EVENT_ORDER))

@@ -7,7 +7,7 @@ from pageledger.functions.binding import once
 from pageledger.functions.keys import first_filled, key_lists, row_keys, usable
 from pageledger.functions.states import has_status, is_finished
 from pageledger.operators.current import current_rows
-from pageledger.operators.keyed import stack
+from pageledger.operators.keyed import join_summary, stack
 from pageledger.sources.spec import SourceSpec
 
 
@@ -51,7 +51,7 @@ def receipts(spec: SourceSpec, finished: DataFrame, picked: DataFrame) -> DataFr
 def whole_rows(spec: SourceSpec, picked: DataFrame, landing: DataFrame) -> DataFrame:
     """The landing columns of ``picks``. They meet by entity, which spreads even a huge parent."""
     parent_id = spec.entity_key[0]
-    wanted = landing.join(picked.select(parent_id).distinct(), parent_id, "left_semi")
+    wanted = join_summary(landing, picked.select(parent_id).distinct(), [parent_id], "left_semi")
     entity = F.struct(*spec.entity_key).alias("entity")
     rows = current_rows(spec, wanted).select("*", entity)
     return picked.select("request_id", "complete", entity).join(rows, "entity").drop("entity")

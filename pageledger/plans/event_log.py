@@ -86,8 +86,8 @@ def missed_load_deadlines(
     Reconciliation shows only the gaps that are still open; this shows how often they occur.
     """
     events = Ledger(spark, data_dir, store_dir).read("job_events")
-    unanswered = deadlines.unanswered_writes(deadlines.write_slots(events, grace), grace)
-    missed = unanswered.where(F.col("due_at") < now)
+    writes, slots = deadlines.raw_writes(events, grace), deadlines.load_slots(events, grace)
+    missed = deadlines.unanswered_writes(writes, slots, grace).where(F.col("due_at") < now)
     return (
         join_summary(missed, last_loads(events), ["job_id"], "left")
         .withColumn("loaded_since", (F.col("loaded_at") > F.col("due_at")).eqNullSafe(True))

@@ -13,6 +13,7 @@ from pageledger.operators.lookup import answer_pages
 from pageledger.operators.planning import pending_jobs, plan_pages, validate_requests
 from pageledger.policy import DEFAULT_NOW
 from pageledger.sources.registry import source_named
+from pageledger.storage.key_index import tables_for
 from pageledger.storage.ledger import Ledger
 
 
@@ -57,7 +58,7 @@ class SourceReader:
             pages = pages.where(F.col("page_no") == int(page_no))
 
         jobs = pending_jobs(pages).withColumn("raw_uri", page_uri())
-        answers = answer_pages(spec, jobs, *self.ledger.source_tables(spec), DEFAULT_NOW)
+        answers = answer_pages(spec, jobs, *tables_for(self.ledger, spec, jobs), DEFAULT_NOW)
         return landing_records(parse_bodies(spec, answers), F.col("written_at")).select(
             *spec.landing_names,
             F.col("_page_no").cast("int").alias("page_no"),

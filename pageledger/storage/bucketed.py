@@ -64,7 +64,7 @@ class Hashing:
         return rows.hint("rebalance", BUCKET).sortWithinPartitions(BUCKET, *self.by)
 
 
-@lru_cache(maxsize=4096)
+@lru_cache(maxsize=1024)
 def bucket_parts(spark: SparkSession, commit: Commit) -> dict[int, Commit]:
     """The part of a commit that lies in each of its buckets."""
     names = (name for name in files.names_in(spark, commit.path) if name.startswith(f"{BUCKET}="))

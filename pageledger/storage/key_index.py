@@ -122,6 +122,13 @@ class KeyIndex:
         self.parents.replace_keys(changes, present, tag)
 
 
+def tables_for(ledger: Ledger, spec: SourceSpec, pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The parents and children to answer ``pages`` from: the index's, if it is built and in use."""
+    if ledger.use_index and (index := KeyIndex(ledger, spec)).is_built():
+        return index.source_tables(pages)
+    return ledger.source_tables(spec)
+
+
 def _differing(table: BucketedTable, source: DataFrame, only: DataFrame | None) -> DataFrame:
     """The ids under which ``source`` has other rows than ``table``. Only hashes are shuffled."""
     if only is None:

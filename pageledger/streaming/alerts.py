@@ -23,14 +23,14 @@ from pageledger.storage.keyed_table import KeyedTable
 from pageledger.storage.ledger import Ledger
 from pageledger.streaming.runner import CATCH_UP, Pace, Stream
 
-_ALERT = struct_of(withdrawn=BOOLEAN, event_id=BIGINT, job_id=TEXT)
+_ALERT = struct_of(event_id=BIGINT, job_id=TEXT)
 _ALERTS = {
     "silent_gaps": extended(
         _ALERT, request_id=TEXT, page_no=INT, raw_written_at=INSTANT, due_at=INSTANT
     ),
     "lease_expiries": extended(_ALERT, attempt=INT, expired_at=INSTANT, action=TEXT),
 }
-_TIMER = struct_of(job_id=TEXT, due_at=INSTANT)
+_BY_JOB = {"key": ["event_id"], "looked_up_by": ["job_id"], "skips_empty_writes": True}
 _NOTICE = struct_of(
     request_id=TEXT, total_pages=INT, completed_at=INSTANT, turnaround_seconds=DOUBLE
 )
@@ -51,13 +51,13 @@ def stream_silent_gaps(
 ) -> DataFrame:
     """Alert on each raw write that no load follows within ``grace``, as ``silent_gaps``."""
     stream = Stream(Ledger(spark, data_dir, store_dir), "silent_gaps", pace)
-    return _watch(
-        stream,
-        deadlines.write_slots(stream.read_on_the_clock("job_events"), grace),
-        lambda slots: deadlines.unanswered_writes(slots, grace),
-        "due_at",
-        now,
-    )
+    events = stream.read_on_the_clock("job_events")
+    writes, slots = deadlines.raw_writes(events, grace), deadlines.load_slots(events, grace)
+
+    def unanswered(known: DataFrame, new: DataFrame, touched: DataFrame) -> DataFrame:
+        return deadlines.unanswered_writes(stack(known, new), touched, grace)
+
+    return _watch(stream, writes, slots, "due_at", now, unanswered)
 
 
 def stream_lease_expiry(
@@ -71,52 +71,61 @@ def stream_lease_expiry(
 ) -> DataFrame:
     """Order a requeue or a dead letter for each lease that runs out, as ``lease_expiries``."""
     stream = Stream(Ledger(spark, data_dir, store_dir), "lease_expiries", pace)
-    return _watch(
-        stream,
-        deadlines.lease_slots(stream.read_on_the_clock("job_events"), lease),
-        lambda slots: deadlines.unended_leases(slots, lease, max_attempts),
-        "expired_at",
-        now,
-    )
+    events = stream.read_on_the_clock("job_events")
+    claims = events.where(is_event("claimed")).select("event_id", "job_id", "event_at")
+    history = stream.ledger.output("claims_by_job", claims.schema, **_BY_JOB)
+
+    def unended(known: DataFrame, new: DataFrame, touched: DataFrame) -> DataFrame:
+        history.write(new.distinct())
+        return deadlines.unended_leases(known, touched, lease)
+
+    def with_orders(expired: DataFrame) -> DataFrame:
+        return deadlines.with_orders(expired, history.rows_for(expired), lease, max_attempts)
+
+    slots = deadlines.lease_slots(events, lease)
+    return _watch(stream, claims, slots, "expired_at", now, unended, with_orders)
 
 
 def _alert_table(ledger: Ledger, name: str) -> KeyedTable:
-    layout = {"key": ["event_id"], "looked_up_by": ["job_id"], "skips_empty_writes": True}
-    return ledger.output(name, _ALERTS[name], **layout)
+    return ledger.output(name, extended(_ALERTS[name], withdrawn=BOOLEAN), **_BY_JOB)
 
 
 def _watch(
     stream: Stream,
+    watched: DataFrame,
     slots: DataFrame,
-    unanswered: Callable[[DataFrame], DataFrame],
     deadline: str,
     now: datetime,
+    still_open: Callable[[DataFrame, DataFrame, DataFrame], DataFrame],
+    as_alerts: Callable[[DataFrame], DataFrame] = lambda due: due,
 ) -> DataFrame:
-    """Keep the stream's alerts equal to the ``unanswered`` events whose ``deadline`` has passed.
+    """Keep an alert for each ``watched`` event that is unanswered when its ``deadline`` passes.
 
-    A job with a deadline still ahead gets a timer, and the event that answers it takes the timer
-    away. A batch reviews just the jobs that have new events or whose timer is due, reads only their
-    buckets, and writes only the alerts that change. Timers are stored and go by the stream's own
-    clock, so they also fall due across a restart.
+    ``slots`` is keyed state, of which a batch sees only the keys that it touches. ``still_open`` is
+    given the events known to be open, the batch's new ones, and those slots. An open event waits as
+    a timer until it is answered or falls due, so a batch never reads the history of healthy jobs.
+    Timers are stored and go by the stream's own clock, so they also fall due across a restart.
     """
     alerts = _alert_table(stream.ledger, stream.name)
-    timers = stream.ledger.output(f"timers_of_{stream.name}", _TIMER)
+    timers = stream.ledger.output(f"timers_of_{stream.name}", _ALERTS[stream.name])
 
-    def review(state: KeyedTable, changed: DataFrame) -> None:
-        moment, waiting = stream.pace.clock(now), timers.read()
-        jobs = stack(changed, waiting.where(F.col("due_at") < moment)).select("job_id")
-        if jobs.isEmpty():
+    def review(batch: DataFrame, _: str) -> None:
+        is_due = F.col(deadline) < stream.pace.clock(now)
+        news, waiting = stage(batch), timers.read()
+        if stack(news, waiting.where(is_due)).isEmpty():
             return
-        found, is_due = stage(unanswered(state.rows_for(jobs))), F.col(deadline) < moment
-        due, standing = found.where(is_due), alerts.rows_for(jobs).where("NOT withdrawn")
+        standing = alerts.rows_for(news).where("NOT withdrawn").drop("withdrawn")
+        new = news.where("slot IS NULL").select(*watched.columns)
+        touched = news.where("slot IS NOT NULL").select(*slots.columns)
+        found = stage(still_open(stack(waiting, standing), new, touched))
+
+        due = as_alerts(found.where(is_due))
         raised = not_among(due, standing, due.columns).withColumn("withdrawn", F.lit(False))
         withdrawn = not_among(standing, due, alerts.key).withColumn("withdrawn", F.lit(True))
         alerts.write(stack(raised, withdrawn))
+        timers.write(found.where(~is_due), replace=True)
 
-        ahead = found.where(~is_due).groupBy("job_id").agg(F.min(deadline).alias("due_at"))
-        timers.write(stack(not_among(waiting, jobs, ["job_id"]), ahead), replace=True)
-
-    stream.mirror(slots, deadlines.SLOT_PART, review, by=["job_id"])
+    stream.run(stack(watched, slots), review)
     return standing_alerts(stream.ledger, stream.name)
 
 

@@ -22,7 +22,7 @@ from pageledger.operators.raw_zone import manifest_entries, with_fingerprint
 from pageledger.scratch import spread
 from pageledger.sources.registry import follows, split_by_source
 from pageledger.sources.spec import SourceSpec
-from pageledger.storage.key_index import KeyIndex
+from pageledger.storage.key_index import tables_for
 from pageledger.storage.ledger import Ledger
 from pageledger.storage.table import PARQUET_BODIES, Table
 from pageledger.workflows.claims import Claims, store_claims
@@ -64,14 +64,10 @@ def claim_pages(ledger: Ledger, jobs: DataFrame, tag: str, now: datetime) -> Cla
 
 def answers_to(claims: Claims, pages: DataFrame) -> DataFrame:
     """What their sources' tables answer to some of the claimed pages."""
-    ledger, answers = claims.ledger, []
+    answers = []
     for spec in claims.sources:
         own = pages.where(follows(spec)).withColumn("raw_uri", F.coalesce("raw_uri", page_uri()))
-        if ledger.use_index and (index := KeyIndex(ledger, spec)).is_built():
-            tables = index.source_tables(own)
-        else:
-            tables = ledger.source_tables(spec)
-        answers.append(answer_pages(spec, own, *tables, claims.now))
+        answers.append(answer_pages(spec, own, *tables_for(claims.ledger, spec, own), claims.now))
     return stack(*answers)
 
 

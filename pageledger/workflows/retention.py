@@ -1,23 +1,27 @@
 """Retention of the store's raw zone, a whole day folder at a time."""
 
-from datetime import datetime
+from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pageledger.functions.times import utc_day
+from pageledger.schemas import TEXT, struct_of
 from pageledger.storage.ledger import Ledger
 
 
-def retire_writes(ledger: Ledger, before: datetime) -> DataFrame:
+def retire_writes(ledger: Ledger, before: datetime) -> None:
     """Take earlier writes out of the zone, and publish the folders that hold nothing else.
 
     No job reads ``retired_raw_folders`` again, so the storage's lifecycle job may remove them at
-    any time, which is what frees their space. The library itself never deletes evidence.
+    any time, which is what frees their space. The library itself never deletes evidence. The zone
+    is listed for them only once a day.
     """
     ledger.retire_raw_pages(before)
+    report = ledger.output("retired_raw_folders", struct_of(folder=TEXT))
+    first_kept_day = before.astimezone(UTC).date()
+    if report.has(edition := f"{first_kept_day:%Y%m%d}"):
+        return
     zone = ledger.table("raw_pages")
     paths = ledger.spark.read.format("binaryFile").load(zone.path, recursiveFileLookup=True)
     folder, day = (F.regexp_extract("path", "(.*/written_day=([^/]*))/", n) for n in (1, 2))
-    retired = paths.where(day.try_cast("date") < utc_day(F.lit(before)))
-    return ledger.publish("retired_raw_folders", retired.select(folder.alias("folder")).distinct())
+    retired = paths.where(day.try_cast("date") < first_kept_day).select(folder.alias("folder"))
+    report.write(retired.distinct(), edition, replace=True)

@@ -12,7 +12,6 @@ from pageledger.operators.lookup import source_records
 from pageledger.policy import LEASE
 from pageledger.sources.helpdesk import HELPDESK
 from pageledger.storage.ledger import Ledger
-from tests.compare import values
 from tests.tables import NOW, deliver, event, incident, threads
 
 
@@ -62,13 +61,14 @@ def test_no_step_sorts_a_whole_table(plan_of, monkeypatch, name):
     assert plans.count("== Physical Plan ==") > 1 and "rangepartitioning" not in plans
 
 
-def test_the_busy_slot_of_a_hot_job_is_split(spark, export):
-    kinds = ("claimed", "raw_written")
-    log = [event(n, "hot", kinds[n % 2], NOW) for n in range(10_000)]
+def test_the_busy_slot_of_a_hot_job_is_reduced_before_the_shuffle(spark, export, capsys):
+    kinds = ("claimed", "raw_written", "loaded")
+    log = [event(n, "hot", kinds[n % 3], NOW) for n in range(10_000)]
     events = Ledger(spark, export(job_events=log)).read("job_events")
-    claims = deadlines.lease_slots(events, LEASE).where("claims > 0")
-    assert values(claims, "claims") == [904, 2048, 2048]
-    assert deadlines.write_slots(events, LEASE).count() == 5000
+    for slots in (deadlines.lease_slots(events, LEASE), deadlines.load_slots(events, LEASE)):
+        slots.explain()
+        assert "partial_max" in capsys.readouterr().out
+        assert slots.count() == 2 and "array" not in slots.schema.simpleString()
 
 
 @pytest.fixture

@@ -98,27 +98,32 @@ def test_a_batch_reviews_only_the_jobs_that_it_touches(spark, export, store, mon
     deliver(data_dir, "job_events", [event(4, "j1", "loaded", ago(days=1))])
     for age, file in enumerate(sorted(Path(data_dir).glob("job_events.parquet/*"), reverse=True)):
         os.utime(file, (time.time() - age,) * 2)
-    overdue, reviewed, opened = deadlines.unanswered_writes, [], []
+    overdue, reviewed = deadlines.unanswered_writes, []
 
-    def note_and_review(slots, *arguments):
-        reviewed.append(set(values(slots, "job_id")))
-        opened.append({Path(file).parent.name for file in slots.inputFiles() if "bucket=" in file})
-        return overdue(slots, *arguments)
+    def note_and_review(writes, slots, grace):
+        reviewed.append({*values(writes, "job_id"), *values(slots, "job_id")})
+        return overdue(writes, slots, grace)
 
     monkeypatch.setattr(deadlines, "unanswered_writes", note_and_review)
     standing = alerts.stream_silent_gaps(spark, data_dir, store, pace=FILE_BY_FILE)
     assert values(standing, "job_id") == ["j0", "j2"]
     assert reviewed == [{"j0", "j1", "j2"}, {"j1"}]
-    assert len(opened[0]) > len(opened[1]) == 1
 
 
-def test_an_answer_takes_the_timer_away(spark, export, store, published):
+def test_an_answer_ends_a_timer_and_a_late_claim_corrects_an_alert(spark, export, store, published):
     claims = [event(n, name, "claimed", ago(minutes=1)) for n, name in enumerate("jk")]
     on_store = (spark, export(job_events=claims), store)
     alerts.stream_lease_expiry(*on_store)
     deliver(on_store[1], "job_events", [event(2, "j", "loaded", NOW)])
     alerts.stream_lease_expiry(*on_store)
-    assert values(published("timers_of_lease_expiries")) == [("k", ago(minutes=-4))]
+    timers = published("timers_of_lease_expiries")
+    assert values(timers, "job_id", "expired_at") == [("k", ago(minutes=-4))]
+
+    later = ago(hours=-1)
+    assert values(alerts.stream_lease_expiry(*on_store, now=later), "attempt") == [1]
+    earlier = [event(3, "k", "claimed", ago(days=1)), event(4, "k", "released", ago(days=1))]
+    deliver(on_store[1], "job_events", earlier)
+    assert values(alerts.stream_lease_expiry(*on_store, now=later), "attempt") == [2]
 
 
 @pytest.mark.parametrize(("step", "counts"), [("touch", False), ("move", True)])
@@ -145,7 +150,7 @@ def test_an_alert_comes_with_the_clock_and_goes_with_a_late_load(spark, export,
     deliver(on_store[1], "job_events", [event(3, "j", "loaded", ago(minutes=-5))])
     assert values(alerts.stream_silent_gaps(*on_store, now=later), "event_id") == [2]
     assert values(published("silent_gaps"), "event_id", "withdrawn") == [(1, True)]
-    assert set(values(published("silent_gaps_state"), "job_id")) == {"j"}
+    assert published("timers_of_silent_gaps").isEmpty()
 
 
 @pytest.mark.parametrize(
@@ -172,7 +177,7 @@ def test_a_running_stream_alerts_although_nothing_arrives(
             for query in spark.streams.active:
                 query.stop()
     assert raised == [1]
-    assert len(list(Path(store).glob(f"{name}*/_commits/[0-9]*"))) == 2
+    assert len(list(Path(store).glob(f"*{name}/_commits/[0-9]*"))) == 3
 
 
 def test_streams_see_what_other_jobs_on_the_store_have_done(spark, export, store, stopped_at):
