@@ -14,14 +14,13 @@ import numpy as np
 
 FANOUT = 8
 MIN_GROUPS = 64
-MAX_GROUPS = 1024
 
 _PROBES_AT_ONCE = 8
 
 
 def count_vectors(sets: Sequence[np.ndarray]) -> np.ndarray:
     """A point for each set of hashes. The bound is tight if few groups hold two elements."""
-    groups = min(max(2 * sum(map(len, sets)) // len(sets), MIN_GROUPS), MAX_GROUPS)
+    groups = max(2 * sum(map(len, sets)) // len(sets), MIN_GROUPS)
     points = np.array([np.bincount(elements % groups, minlength=groups) for elements in sets])
     return points.astype(np.min_scalar_type(points.max()))
 

@@ -11,9 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pageledger.llm.columns import per_value, text_bytes, unused_name
-from pageledger.llm.set_links import CHUNK_SHINGLES, share_of, spanning_links
+from pageledger.llm.set_links import CHUNK_SHINGLES, connect_sets, share_of
 from pageledger.llm.shingles import count_shingles, shingle_set
-from pageledger.operators.components import connected_components
 from pageledger.operators.keyed import join_summary
 from pageledger.scratch import broadcast_if_small, stage
 
@@ -86,7 +85,7 @@ def _label_documents(
     counts = count_shingles(texts.withColumnRenamed("text_hash", "owner"), width, total_bytes)
     counts = stage(counts.withColumnRenamed("owner", "text_hash"))
     nodes = _linkable_sets(texts, counts, width, threshold)
-    stars = connected_components(spanning_links(nodes, threshold, chunk_shingles))
+    stars = connect_sets(nodes, threshold, chunk_shingles)
     roots = nodes.join(stars, F.col("node") == F.col("high"), "left").select(
         "digest", F.coalesce("low", "node").alias("root")
     )

@@ -8,13 +8,13 @@ neighbourhood, and most neighbourhoods are small enough for one tree.
 
 A large one is cut into chunks, and a few of its nodes, the *pivots*, are added to every chunk. Of n
 near copies nearly all connect with the pivots right there, which settles them without comparing
-n * n pairs. The others are *outsiders*, and are then searched for in the tree of every chunk.
+n * n pairs. Those left outside the neighbourhood's largest group are *outsiders*. They are searched
+for in the trees of more and more chunks, until they have joined that group or have seen them all.
 """
 
 from collections.abc import Callable, Iterator
 from fractions import Fraction
 from itertools import batched, groupby
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pageledger.llm.count_tree import Linker
+from pageledger.operators.components import connected_components
 from pageledger.operators.keyed import join_summary
 from pageledger.scratch import stage
 
@@ -30,22 +31,15 @@ CHUNK_SHINGLES = 1_000_000
 _CHUNK_NODES = 256
 _CHUNK_NODES_PER_PIVOT = 8
 
-_CELL = ["anchor", "chunks", "chunk", "batch"]
-_FINDING = pa.schema(dict.fromkeys(["node", "root", "anchor", "chunks", "size"], pa.int64()))
+# In each pass, an outsider sees at least this many times the chunks that it has seen before.
+_WIDENING = 3
 
+_CELL = ["anchor", "chunk", "batch"]
+_EDGE = pa.schema(dict.fromkeys(["high", "low"], pa.int64()))
 
-class _Cell(NamedTuple):
-    """What one tree is searched with. ``visiting`` nodes, pivots or outsiders, see all chunks."""
 
-    anchor: int
-    chunks: int
-    nodes: tuple[int, ...]
-    sets: tuple[np.ndarray, ...]
-    visiting: np.ndarray
-
-
-def spanning_links(nodes: DataFrame, similarity: Fraction, chunk_shingles: int) -> DataFrame:
-    """Edges from a ``high`` to a ``low`` node that connect exactly what all links would connect.
+def connect_sets(nodes: DataFrame, similarity: Fraction, chunk_shingles: int) -> DataFrame:
+    """Each linked node as ``high``, with the lowest node that links lead to as ``low``.
 
     ``nodes`` is a stored table of unique ``node`` ids, each with its sorted ``shingles``.
     """
@@ -56,16 +50,50 @@ def spanning_links(nodes: DataFrame, similarity: Fraction, chunk_shingles: int)
     chunks = members.groupBy("anchor").agg(parts.alias("chunks"))
     members = stage(join_summary(members, chunks, ["anchor"]))
     is_pivot = (F.col("chunks") > 1) & (_own(F.col("chunks") * _CHUNK_NODES_PER_PIVOT) == 0)
-    with_pivots = members.withColumns({"visiting": is_pivot, "batches": F.lit(1)})
-    findings = stage(_search(with_pivots, nodes, similarity, _link_chunk))
+    with_pivots = members.withColumns(
+        {"visiting": is_pivot, "batches": F.lit(1), "first": F.lit(0), "end": F.col("chunks")}
+    )
+    stars = connected_components(_search(with_pivots, nodes, similarity, _link_chunk))
+
+    crowds = members.where("chunks > 1")
+    groups = _rooted(crowds.withColumn("core", F.col("node")), stars, "core")
+    largest = F.max_by("core", F.struct("count", "core")).alias("core")
+    cores = groups.groupBy("anchor", "core").count().groupBy("anchor").agg(largest)
+    waiting = join_summary(crowds.where(~is_pivot), cores, ["anchor"])
+    waiting = waiting.withColumns({"root": F.col("node"), "first": F.lit(0)})
+    while not (outsiders := _outsiders(waiting, stars)).isEmpty():
+        visits = _next_visits(outsiders, parts)
+        hosts = crowds.withColumn("visiting", F.lit(False))
+        meeting = hosts.union(outsiders.select(*crowds.columns, F.lit(True)))
+        late = _search(join_summary(meeting, visits, ["anchor"]), nodes, similarity, _link_visitors)
+        stars = connected_components(stars.union(late))
+        onward = visits.selectExpr("anchor", "end AS first")
+        waiting = join_summary(outsiders.drop("first"), onward, ["anchor"]).where("first < chunks")
+    return stars
+
+
+def _rooted(rows: DataFrame, stars: DataFrame, name: str) -> DataFrame:
+    """``rows`` with the node in column ``name`` replaced by the lowest of its group."""
+    joined = rows.join(stars.toDF(name, "lowest"), name, "left")
+    return joined.withColumn(name, F.coalesce("lowest", name)).drop("lowest")
+
+
+def _outsiders(waiting: DataFrame, stars: DataFrame) -> DataFrame:
+    return stage(_rooted(_rooted(waiting, stars, "root"), stars, "core").where("root != core"))
+
 
-    outsiders = findings.where(F.col("root").isNull()).drop("root")
-    batches = outsiders.groupBy("anchor").agg(parts.alias("batches"))
-    meeting = outsiders.withColumn("visiting", F.lit(True)).unionByName(
-        members.where("chunks > 1").withColumn("visiting", F.lit(False))
+def _next_visits(outsiders: DataFrame, parts: Column) -> DataFrame:
+    """Per anchor, the ``batches`` of its outsiders, and the chunks from ``first`` to ``end``.
+
+    A pass builds about as many trees as the first did, so one batch sees all chunks at once.
+    """
+    chunks, first = F.col("chunks"), F.col("first")
+    more = F.greatest(F.ceil(chunks / F.col("batches")), _WIDENING * first)
+    return (
+        outsiders.groupBy("anchor", "chunks", "first")
+        .agg(parts.alias("batches"))
+        .select("anchor", "batches", "first", F.least(first + more, chunks).alias("end"))
     )
-    late = _search(join_summary(meeting, batches, ["anchor"]), nodes, similarity, _link_outsiders)
-    return findings.union(late).where("node > root").selectExpr("node AS high", "root AS low")
 
 
 def share_of(count: Column, share: Fraction) -> Column:
@@ -108,74 +136,65 @@ def _search(
     members: DataFrame,
     nodes: DataFrame,
     similarity: Fraction,
-    link: Callable[[_Cell, Linker], np.ndarray],
+    link: Callable[[Linker, np.ndarray], None],
 ) -> DataFrame:
-    """Let each batch of visitors meet each chunk of the other members, and ``link`` them.
+    """The edges that ``link`` finds when each batch of visitors meets each chunk of the others.
 
-    Gives each linked ``node`` with its ``root``, and each that ``link`` returns without one.
+    Only the chunks from ``first`` to before ``end`` take part.
     """
-    visiting, chunks, batches = F.col("visiting"), F.col("chunks"), F.col("batches")
+    visiting, chunk = F.col("visiting"), _own(F.col("chunks"))
+    first, last = F.col("first"), F.col("end") - 1
+    chunks = F.when(visiting, F.sequence(first, last)).otherwise(F.array(chunk))
+    every_batch = F.sequence(F.lit(0), F.col("batches") - 1)
+    batches = F.when(visiting, F.array(_own(F.col("batches")))).otherwise(every_batch)
     dealt = (
-        members.join(nodes.select("node", "shingles"), "node")
-        .withColumn("chunk", _all_or_own(chunks, visiting))
-        .withColumn("batch", _all_or_own(batches, ~visiting))
+        members.where(visiting | chunk.between(first, last))
+        .join(nodes.select("node", "shingles"), "node")
+        .withColumn("chunk", F.explode(chunks))
+        .withColumn("batch", F.explode(batches))
         .select(*_CELL, "node", "visiting", "shingles")
         .repartition(*_CELL)
         .sortWithinPartitions(*_CELL, "node")
     )
 
-    def findings_in(cell: _Cell) -> Iterator[tuple]:
-        linker = Linker(cell.sets, similarity)
-        for place in link(cell, linker):
-            yield cell.nodes[place], None, cell.anchor, cell.chunks, len(cell.sets[place])
-        for node, root in zip(cell.nodes, linker.roots):
-            if node != cell.nodes[root]:
-                yield node, cell.nodes[root], None, None, None
+    def edges_in(names: tuple[int, ...], is_visiting: tuple[bool, ...], sets: tuple) -> list:
+        linker = Linker(sets, similarity)
+        link(linker, np.array(is_visiting))
+        roots = (names[root] for root in linker.roots)
+        return [(name, root) for name, root in zip(names, roots) if name > root]
 
     def search(incoming: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = (finding for cell in _cells(incoming) for finding in findings_in(cell))
+        found = (edge for cell in _cells(incoming) for edge in edges_in(*cell))
         for rows in batched(found, 10_000):
-            yield pa.record_batch(list(zip(*rows)), schema=_FINDING)
+            yield pa.record_batch(list(zip(*rows)), schema=_EDGE)
 
-    return dealt.mapInArrow(search, ", ".join(f"{name} long" for name in _FINDING.names))
+    return dealt.mapInArrow(search, "high long, low long")
 
 
-def _cells(incoming: Iterator[pa.RecordBatch]) -> Iterator[_Cell]:
-    """Most cells are tiny, so they are cut from sorted batches and not sent one by one."""
+def _cells(incoming: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
+    """For each tree its nodes, whether they are visiting, and their sets.
+
+    Most cells are tiny, so they are cut from sorted batches and not sent one by one.
+    """
     rows = (
         (*plain, shingles.values.to_numpy())
         for batch in incoming
         for *plain, shingles in zip(*(c.to_pylist() for c in batch.columns[:-1]), batch["shingles"])
     )
-    for (anchor, chunks, *_), group in groupby(rows, lambda row: row[: len(_CELL)]):
-        *_, nodes, visiting, sets = zip(*group)
-        yield _Cell(anchor, chunks, nodes, sets, np.array(visiting))
+    for _, cell in groupby(rows, lambda row: row[: len(_CELL)]):
+        yield list(zip(*cell))[len(_CELL) :]
 
 
-def _link_chunk(cell: _Cell, linker: Linker) -> np.ndarray:
-    """Link a chunk and the pivots among themselves, and return the outsiders.
-
-    The core is the largest group that the pivots form on their own, so all chunks agree on it.
-    """
-    everyone, pivots = np.arange(len(cell.nodes)), np.flatnonzero(cell.visiting)
-    if not len(pivots):
-        linker.link(everyone, everyone, passive=0)
-        return everyone if cell.chunks > 1 else everyone[:0]
+def _link_chunk(linker: Linker, is_pivot: np.ndarray) -> None:
+    """Link a chunk and the pivots among themselves. The pivots' largest group need not search."""
+    everyone, pivots = np.arange(len(is_pivot)), np.flatnonzero(is_pivot)
     linker.link(pivots, pivots)
-    core = np.bincount(linker.roots[pivots]).argmax()
-    linker.link(everyone, everyone, passive=core)
-    return np.flatnonzero(~cell.visiting & (linker.roots != linker.roots[core]))
+    linker.link(everyone, everyone, passive=np.bincount(linker.roots[pivots], minlength=1).argmax())
 
 
-def _link_outsiders(cell: _Cell, linker: Linker) -> np.ndarray:
-    linker.link(np.flatnonzero(cell.visiting), np.flatnonzero(~cell.visiting))
-    return np.empty(0, int)
+def _link_visitors(linker: Linker, is_visiting: np.ndarray) -> None:
+    linker.link(np.flatnonzero(is_visiting), np.flatnonzero(~is_visiting))
 
 
 def _own(parts: Column) -> Column:
     return F.pmod(F.xxhash64("node"), parts)
-
-
-def _all_or_own(parts: Column, goes_to_all: Column) -> Column:
-    every_part = F.sequence(F.lit(0), parts - 1)
-    return F.explode(F.when(goes_to_all, every_part).otherwise(F.array(_own(parts))))

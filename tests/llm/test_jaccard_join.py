@@ -59,6 +59,28 @@ def test_groups_agree_with_brute_force_when_chunks_are_small(documents):
     ]
 
 
+def test_the_outsiders_of_a_loose_crowd_cost_in_proportion_to_it(documents, monkeypatch):
+    frame_type, shipped = type(documents([])), []
+    map_in_arrow = frame_type.mapInArrow
+
+    def count_and_map(rows, *arguments):
+        if "shingles" in rows.columns:
+            shipped.append(rows.count())
+        return map_in_arrow(rows, *arguments)
+
+    monkeypatch.setattr(frame_type, "mapInArrow", count_and_map)
+    rng, original = random.Random(1), prose(1, 200)
+    texts = [edited(original, *rng.sample(range(200), 4), mark=f"m{n}.") for n in range(3000)]
+    assert max(values(group_near_copies(documents(texts)), "component_size")) > 2970
+    assert max(shipped) <= 2.5 * shipped[0] and sum(shipped) <= 4 * shipped[0]
+
+
+def test_the_tree_tells_long_unrelated_sets_apart():
+    points = count_vectors(list(np.random.default_rng(1).integers(0, 2**62, (20, 20_000))))
+    probes, found, _ = CountTree(points).search(points, Fraction(3, 4))
+    assert probes.tolist() == found.tolist() == list(range(20))
+
+
 def test_the_query_agrees_with_brute_force(spark, sample_dir):
     assert_same(near_copy_groups(spark, sample_dir), run_sql(NEAR_COPY_GROUPS_SQL, sample_dir))
 
@@ -103,7 +125,9 @@ def test_the_tree_finds_exactly_the_points_that_the_bound_allows(count):
     points = count_vectors(sets)
     assert points.sum(axis=1).tolist() == list(map(len, sets))
 
-    overlap = np.minimum(points[:, None], points).sum(axis=2)
-    allowed = 4 * overlap >= 3 * np.maximum(points[:, None], points).sum(axis=2)
+    allowed = [
+        4 * np.minimum(point, points).sum(axis=1) >= 3 * np.maximum(point, points).sum(axis=1)
+        for point in points
+    ]
     probes, found, _ = CountTree(points).search(points, Fraction(3, 4))
     assert sorted(zip(probes, found)) == list(zip(*np.nonzero(allowed)))
