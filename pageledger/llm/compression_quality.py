@@ -69,9 +69,12 @@ def fit_classifier(
 
     Each half of the sample builds a pair of dictionaries, and the curve comes from the other half:
     a text compresses unusually well with a dictionary that has seen it. The model keeps both pairs,
-    since the curve would not hold for a third one built from all examples. Texts are cut and
-    measured in the tasks, so what is collected depends on ``max_examples`` alone. With fewer than
-    two examples of either kind, every text scores the share of good examples, or 0.5 without any.
+    since the curve would not hold for a third one built from all examples. With fewer than two
+    examples of either kind, every text scores the share of good examples, or 0.5 without any.
+
+    Texts are cut and measured in the tasks, so ``max_examples`` alone bounds what is collected: the
+    curve rests on whole texts, and the dictionaries on up to eight times as many blocks, to which
+    every text contributes.
     """
     examples = sample_examples(docs, labels, max_examples)
     count, good = examples.agg(F.count("*"), F.zeroifnull(F.sum("quality"))).first()
