@@ -59,9 +59,9 @@ class Hashing:
                 passes &= F.col(name).isin(values)
         return {key[0] for key in keys}, passes
 
-    def arranged(self, rows: DataFrame) -> DataFrame:
+    def arranged(self, rows: DataFrame, first_by: Sequence[str] = ()) -> DataFrame:
         """Rows that have their ``BUCKET``, ready to be written as few files in order of key."""
-        return rows.hint("rebalance", BUCKET).sortWithinPartitions(BUCKET, *self.by)
+        return rows.hint("rebalance", BUCKET).sortWithinPartitions(BUCKET, *first_by, *self.by)
 
 
 @lru_cache(maxsize=1024)
@@ -73,10 +73,15 @@ def bucket_parts(spark: SparkSession, commit: Commit) -> dict[int, Commit]:
 
 @dataclass(frozen=True, eq=False, kw_only=True)
 class BucketedTable(Table):
-    """A table in which a commit replaces the buckets that it holds, and leaves all other files."""
+    """A table in which a commit replaces the buckets that it holds, and leaves all other files.
+
+    Within a bucket, rows are ``clustered_by`` some columns and then ordered by key, so that filters
+    on either skip row groups.
+    """
 
     by: Sequence[str]
     buckets: int | None = None
+    clustered_by: Sequence[str] = ()
 
     def __post_init__(self) -> None:
         super().__post_init__()
@@ -113,7 +118,7 @@ class BucketedTable(Table):
             # A blank row gives a folder even to a bucket that has lost its last row.
             numbers = F.explode(F.from_json(F.lit(str(replaced)), "array<int>")).alias(BUCKET)
             rows = stack(rows, self.spark.range(1).select(numbers, F.lit(True).alias("_blank")))
-        self.write(self.hashing.arranged(rows), tag)
+        self.write(self.hashing.arranged(rows, self.clustered_by), tag)
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame, tag: str = "") -> None:
         """Store ``rows`` in place of all rows with one of ``keys``, which must include theirs."""

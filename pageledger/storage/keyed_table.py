@@ -20,11 +20,13 @@ class KeyedTable(Table):
     lays out the whole table; each later one reads and rewrites only the buckets that were touched.
 
     A table that is ``looked_up_by`` some columns, which must never change under a key, divides its
-    upserts by their buckets too, so that ``rows_for`` opens nothing else.
+    upserts by their buckets too, so that ``rows_for`` opens nothing else. Folded rows are
+    ``clustered_by`` the columns that readers filter on.
     """
 
     key: Sequence[str]
     looked_up_by: Sequence[str] = ()
+    clustered_by: Sequence[str] = ()
     fold_after: int = 32
 
     def __post_init__(self) -> None:
@@ -83,8 +85,8 @@ class KeyedTable(Table):
     def _folded(self, whole: Commit | None) -> BucketedTable:
         """The table since its last replacement. A commit's tag is the version that it reaches."""
         path = f"{self.path}/_folded{whole.version if whole else 0}"
-        by, count = self._hashing.by, self._hashing.count
-        return BucketedTable(self.spark, path, self.schema, by=by, buckets=count)
+        layout = {"buckets": self._hashing.count, "clustered_by": self.clustered_by}
+        return BucketedTable(self.spark, path, self.schema, by=self._hashing.by, **layout)
 
     def _layers(self, commits: list[Commit]) -> tuple[Commit | None, list[Commit], list[Commit]]:
         """The last whole commit, the folds since, and the upserts that are not folded yet."""

@@ -32,12 +32,13 @@ SCHEMAS = {
     "landing_rows": HELPDESK.landing_schema,
 }
 
-_KEYS = {
-    "source_registry": ["source"],
-    "fetch_requests": ["request_id"],
-    "page_jobs": ["job_id"],
-    "queue_entries": ["entry_id"],
-    "raw_manifest": ["raw_uri"],
+# Open work is kept apart from finished work, so that looking for it skips most of the history.
+_LAYOUTS = {
+    "source_registry": {"key": ["source"]},
+    "fetch_requests": {"key": ["request_id"], "clustered_by": ["status"]},
+    "page_jobs": {"key": ["job_id"], "clustered_by": ["status"]},
+    "queue_entries": {"key": ["entry_id"], "clustered_by": ["status"]},
+    "raw_manifest": {"key": ["raw_uri"]},
 }
 
 # What the service produces itself. A new deployment has none of these to export.
@@ -208,7 +209,7 @@ class Ledger:
             folders = {"source_name": F.col("source"), "written_day": utc_day("written_at")}
             layout = {"folders": folders, "file_format": PARQUET_BODIES}
         else:
-            layout = {"key": _KEYS[name]} if name in _KEYS else {}
+            layout = _LAYOUTS.get(name, {})
         return self.output(name, SCHEMAS[name], base=base, **layout)
 
     def _landing(self, spec: SourceSpec, base: str | None) -> Table:

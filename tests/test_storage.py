@@ -2,9 +2,11 @@
 
 import shutil
 from contextlib import nullcontext
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -70,6 +72,20 @@ def test_a_change_to_one_key_reads_and_rewrites_one_bucket(spark, store, rows):
     assert values(table.read(), "size") == [0] * 199 + [2]
 
 
+def test_folded_jobs_lie_together_by_status_and_are_filtered_at_the_scan(
+    spark, export, store, capsys
+):
+    history = [job(str(n), "done" if n % 3 else "pending") for n in range(99)]
+    jobs = replace(Ledger(spark, export(page_jobs=history), store).table("page_jobs"), fold_after=1)
+    jobs.upsert(jobs.read().where("job_id = '0'").withColumn("status", F.lit("done")))
+    for file in jobs.read().inputFiles():
+        statuses = pq.read_table(file)["status"].to_pylist()
+        assert statuses == sorted(statuses)
+    waiting = jobs.read().where("status = 'pending'")
+    waiting.explain("formatted")
+    assert waiting.count() == 32 and "EqualTo(status,pending)" in capsys.readouterr().out
+
+
 def test_a_bucket_can_lose_its_last_row_and_their_number_stays_fixed(spark, store, rows):
     BucketedTable(spark, store, SCHEMA, by=["name"], buckets=97).rewrite(rows("('a', 1), ('b', 2)"))
     ours, theirs = (BucketedTable(spark, store, SCHEMA, by=["name"]) for _ in range(2))
