@@ -82,7 +82,7 @@ def page_load_audit(spark: SparkSession, data_dir: str, store_dir: str | None =
     return (
         figures.join(ledger.read("page_jobs"), PAGE, "full")
         .where(is_done | F.col("landed_rows").isNotNull())
-        .fillna(0, ["landed_rows", "entities"])
+        .fillna(0, ["landed_rows", "records", "entities"])
         .select(*PAGE, "record_count", "landed_rows", "entities", verdict.alias("verdict"))
     )
 
