@@ -13,7 +13,7 @@ from pageledger.operators.landing import PAGE, by_page
 from pageledger.operators.planning import payload_verdict
 from pageledger.plans.monitoring import health_detail
 from pageledger.plans.recovery import recovery_sweep
-from pageledger.policy import DEFAULT_NOW, MAX_ATTEMPTS, RAW_RETENTION, SWEEP_INTERVAL
+from pageledger.policy import DEFAULT_NOW, LEASE, MAX_ATTEMPTS, RAW_RETENTION, SWEEP_INTERVAL
 from pageledger.sources.registry import by_source
 from pageledger.storage.ledger import Ledger
 from pageledger.workflows.claims import Claims
@@ -92,8 +92,8 @@ def work_long_pass(
     """Finish all open pages in a pass that outlasts their leases, while sweeps keep running.
 
     The clock runs from ``now`` for as long as the pass ``lasts``, without waiting. Pending pages
-    are claimed at once. Their leases, and those of pages whose worker is alive, are renewed before
-    each sweep; all others fall when they run out. In the end every holder tries to finish. Returns
+    are claimed at once. Their leases, and those of pages whose worker is alive, are renewed in good
+    time; all others fall when they run out. In the end every holder tries to finish. Returns
     each page with its ``outcome``: loaded, refused, or taken_over by the sweep at ``swept_at``.
     """
     if sweep_every <= timedelta(0) or lasts < timedelta(0):
@@ -108,7 +108,7 @@ def work_long_pass(
     alive = Claims(ledger, stored.drop("events"), version, tag, now)
     for tick in range(lasts // sweep_every + 1):
         moment = now + tick * sweep_every
-        if tick:
+        if moment + sweep_every > alive.renewed_at + LEASE:
             alive.renew(moment)
         take_back_leases(ledger, moment, max_attempts)
 

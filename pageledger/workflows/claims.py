@@ -23,8 +23,8 @@ from pageledger.operators.landing import PAGE
 from pageledger.sources.registry import sources_of
 from pageledger.sources.spec import SourceSpec
 from pageledger.storage.ledger import Ledger
-from pageledger.workflows.control import store_changes
-from pageledger.workflows.overlap import meanwhile, retrying
+from pageledger.workflows.control import RENEWAL, log_events, store_changes
+from pageledger.workflows.overlap import meanwhile, retrying, side_by_side
 
 
 class Claims:
@@ -38,7 +38,7 @@ class Claims:
         self, ledger: Ledger, jobs: DataFrame, version: int, tag: str, now: datetime
     ) -> None:
         self.ledger, self.jobs, self.version, self.tag, self.now = ledger, jobs, version, tag, now
-        self._rows, self._seen, self._is_whole, self._renewed_at = jobs, version, True, now
+        self._rows, self._seen, self._is_whole, self.renewed_at = jobs, version, True, now
         self._fenced, self._lock = ledger.beside(), RLock()
 
     @cached_property
@@ -66,7 +66,7 @@ class Claims:
         """Renew the standing claims, store what ``step`` makes of each, and return it as stored."""
 
         def attempt() -> tuple[DataFrame, int]:
-            renewed = transitions.renew(self.standing(), self._renewed_at)
+            renewed = transitions.renew(self.standing(), self.renewed_at)
             return store_changes(self._fenced, step(renewed), tag)
 
         with self._lock:
@@ -74,17 +74,27 @@ class Claims:
             self._rows = stored.drop("events").where(has_status("in_progress"))
         return stored.drop("events")
 
+    def finish(self, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """``store`` the last step of the pass, and log its events."""
+        stored = self.store(step, self.tag)
+        log_events(self.ledger)
+        return stored
+
     def renew(self, now: datetime) -> None:
         """Let every standing lease run for its full length from ``now``."""
         with self._lock:
-            self._renewed_at = now
-            tag = self._fenced.table("page_jobs").next_tag(f"{self.tag}.renewed")
+            self.renewed_at = now
+            tag = self._fenced.table("page_jobs").next_tag(self.tag + RENEWAL)
             self.store(lambda renewed: renewed, tag)
 
     def kept_alive(self) -> AbstractContextManager[None]:
         """Within this block, leases are renewed long before they run out."""
         return meanwhile(self.renew, policy.RENEWAL_INTERVAL, self.now)
 
+    def while_logging[Result](self, work: Callable[[], Result]) -> Result:
+        """Do ``work`` while the events of the steps so far are logged."""
+        return side_by_side(self.ledger, work, lambda: log_events(self.ledger))[0]
+
 
 def store_claims(
     ledger: Ledger, decide: Callable[[], DataFrame], tag: str, now: datetime

@@ -121,15 +121,16 @@ def collect_claimed(claims: Claims) -> DataFrame:
     """
     with claims.kept_alive():
         paused = claims.ledger.registry().where("paused")
-        answers = answers_to(claims, claims.standing().join(paused, "source", "left_anti"))
-        loaded = load(claims, *land(claims, answers))
+        allowed = claims.standing().join(paused, "source", "left_anti")
+        landed = claims.while_logging(lambda: land(claims, answers_to(claims, allowed)))
+        loaded = claims.while_logging(lambda: load(claims, *landed))
 
-    def finish(jobs: DataFrame) -> DataFrame:
+    def settle(jobs: DataFrame) -> DataFrame:
         jobs, records = jobs.join(loaded, "job_id", "left"), F.col("records")
         done = transitions.complete(jobs, records.isNotNull(), records, claims.now)
         return transitions.withdraw(done, records.isNull(), claims.now)
 
-    return claims.store(finish, claims.tag)
+    return claims.finish(settle)
 
 
 def collect_submissions(ledger: Ledger, submissions: DataFrame, tag: str, now: datetime) -> None:

@@ -14,28 +14,40 @@ from pageledger.storage.table import Table
 from pageledger.workflows.overlap import retrying
 
 SCREENED_PAGES = "screened_pages"
+# In the tag of a write that only renews leases.
+RENEWAL = ".renewed"
 
 
 def store_changes(ledger: Ledger, jobs: DataFrame, tag: str = "") -> tuple[DataFrame, int]:
-    """Store the jobs that a step has changed. Returns them with ``events``, and their version.
-
-    The events are stored with the jobs and then copied to ``job_events``. So the log never tells of
-    a change that did not happen, and what a stop has kept from it is copied by the next call.
-    """
-    job_table = replace(ledger.table("page_jobs"), schema=CHANGED_JOBS)
+    """Store the jobs that a step has changed. Returns them with ``events``, and their version."""
+    job_table = _with_events(ledger)
     stored = job_table.write(jobs.where(F.col("events").isNotNull()), tag)
+    return job_table.rows_of([stored]), stored.version
+
+
+def log_events(ledger: Ledger) -> None:
+    """Copy to ``job_events`` all events that were stored with jobs and are not there yet.
 
-    log = ledger.table("job_events")
+    So the log never tells of a change that did not happen, and what a stop has kept from it is
+    copied by the next call.
+    """
+    job_table, log = _with_events(ledger), ledger.table("job_events")
     logged = {commit.tag for commit in log.commits()}
     for commit in job_table.commits():
-        if not commit.replaces and (name := f"jobs{commit.version}") not in logged:
+        has_events = not commit.replaces and RENEWAL not in commit.tag
+        if has_events and (name := f"jobs{commit.version}") not in logged:
             log.write(events_of(job_table.rows_of([commit]), commit.version), name)
-    return job_table.rows_of([stored]), stored.version
 
 
 def store_jobs(ledger: Ledger, jobs: DataFrame, tag: str = "") -> DataFrame:
-    """``store_changes``, for callers that need only the jobs as stored."""
-    return store_changes(ledger, jobs, tag)[0].drop("events")
+    """Store the jobs that a step has changed, log their events, and return them as stored."""
+    stored, _ = store_changes(ledger, jobs, tag)
+    log_events(ledger)
+    return stored.drop("events")
+
+
+def _with_events(ledger: Ledger) -> Table:
+    return replace(ledger.table("page_jobs"), schema=CHANGED_JOBS)
 
 
 def close_entries(ledger: Ledger, jobs: DataFrame) -> None:

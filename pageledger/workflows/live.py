@@ -41,13 +41,14 @@ def fetch_claimed(claims: Claims, endpoint: Endpoint) -> DataFrame:
     switch = StoredSwitch(full_uri(ledger.spark, ledger.table("source_registry").path))
     with claims.kept_alive():
         acceptable = claims.standing().where(by_source(payload_verdict) == "ok")
-        calls = ledger.output("live_calls", CALLS).append(
-            call_source(acceptable, ledger.registry(), endpoint, switch), claims.tag
-        )
+        answers = call_source(acceptable, ledger.registry(), endpoint, switch)
+        table = ledger.output("live_calls", CALLS)
+        calls = claims.while_logging(lambda: table.append(answers, claims.tag))
         called = claims.jobs.join(calls, "job_id")
         answered = called.where(F.col("outcome") == "answered")
-        answers = answered.withColumn("written_at", F.lit(claims.now))
-        loaded = load(claims, *land(claims, claims.of_standing(answers)), parse_bodies)
+        objects = claims.of_standing(answered.withColumn("written_at", F.lit(claims.now)))
+        landed = land(claims, objects)
+        loaded = claims.while_logging(lambda: load(claims, *landed, parse_bodies))
 
     outcome = (
         F.when(F.col("outcome").isNull(), "refused")
@@ -62,9 +63,7 @@ def fetch_claimed(claims: Claims, endpoint: Endpoint) -> DataFrame:
         .join(inspected, "job_id", "left")
         .withColumns({"outcome": outcome, "tries": F.zeroifnull("tries")})
     )
-    stored = claims.store(
-        lambda jobs: _settled(jobs.join(results, "job_id"), claims.now), claims.tag
-    )
+    stored = claims.finish(lambda jobs: _settled(jobs.join(results, "job_id"), claims.now))
     close_entries(ledger, stored)
     return stored.join(results.select("job_id", "outcome", "tries"), "job_id")
 

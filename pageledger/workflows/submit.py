@@ -1,6 +1,7 @@
 """Accepting submissions: the request first, then its jobs, and only then their queue entries."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,8 +22,8 @@ from pageledger.schemas import BIGINT, INT, SUBMISSIONS, TEXT, extended
 from pageledger.sources.spec import SourceSpec
 from pageledger.storage.ledger import Ledger
 from pageledger.storage.table import Table
-from pageledger.workflows.control import store_jobs
-from pageledger.workflows.overlap import retrying, run_tags
+from pageledger.workflows.control import log_events, store_changes, store_jobs
+from pageledger.workflows.overlap import retrying, run_tags, side_by_side
 
 _VALIDATED = extended(
     SUBMISSIONS,
@@ -45,7 +46,7 @@ def store_requests(ledger: Ledger, submissions: DataFrame, tag: str) -> DataFram
     """Decide on the submissions not seen before, store the accepted, and return their jobs.
 
     The decision is stored first, with the keys and the cap, so a request is planned the same way
-    even if the registry changes before a restart.
+    even if the registry changes before a restart. The caller logs the jobs' events.
     """
     decisions, requests = validated_submissions(ledger), ledger.table("fetch_requests")
     unseen = submissions.dropDuplicates(["request_id"]).join(decisions.read(), "request_id", "anti")
@@ -57,7 +58,7 @@ def store_requests(ledger: Ledger, submissions: DataFrame, tag: str) -> DataFram
         .withColumns({"status": F.lit("open"), "created_at": F.col("received_at")})
     )
     requests.upsert(opened, tag)
-    return store_jobs(ledger, pending_jobs(plan_pages(opened)), tag)
+    return store_changes(ledger, pending_jobs(plan_pages(opened)), tag)[0].drop("events")
 
 
 def enqueue(ledger: Ledger, jobs: DataFrame, tag: str, now: datetime) -> None:
@@ -72,7 +73,9 @@ def submit_inbox(ledger: Ledger, now: datetime) -> None:
 
     def step() -> None:
         for tag in run_tags("submit", validated_submissions(ledger), queue):
-            enqueue(ledger, store_requests(ledger, submissions, tag), tag, now)
+            jobs = store_requests(ledger, submissions, tag)
+            queue_jobs = partial(enqueue, ledger, jobs, tag, now)
+            side_by_side(ledger, queue_jobs, partial(log_events, ledger))
 
     retrying(ledger, step)
 
