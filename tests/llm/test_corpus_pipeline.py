@@ -72,7 +72,8 @@ def test_a_stage_takes_odd_rows_and_no_rows(spark, documents, data_dir, name):
     texts = [*ODD_TEXTS, prose(1), prose(1)]
     ids = [*range(1000, 1000 + len(ODD_TEXTS)), None, None]
     nulls = [None] * len(texts)
-    docs = documents(texts, clashing=True, doc_id=ids, lang=nulls, source=nulls)
+    sources = ["library" if text == ODD_TEXTS[-1] else None for text in texts]
+    docs = documents(texts, clashing=True, doc_id=ids, lang=nulls, source=sources)
     result = apply_stage(spark, docs, data_dir)
 
     expected = {
