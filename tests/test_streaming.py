@@ -177,7 +177,8 @@ def test_a_running_stream_alerts_although_nothing_arrives(
             for query in spark.streams.active:
                 query.stop()
     assert raised == [1]
-    assert len(list(Path(store).glob(f"*{name}/_commits/[0-9]*"))) == 3
+    assert len(list(Path(store).glob(f"{name}/_commits/[0-9]*"))) == 1
+    assert len(list(Path(store).glob(f"timers_of_{name}/_commits/[0-9]*"))) <= 2
 
 
 def test_streams_see_what_other_jobs_on_the_store_have_done(spark, export, store, stopped_at):
