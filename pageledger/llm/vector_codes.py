@@ -25,8 +25,8 @@ from pageledger.scratch import stage
 
 FEWEST_TRACKED = 4
 
-# b shrinks to the least that would have settled this share of what the tracked entries settled.
-_SHARE_TO_SETTLE = 0.99
+# b shrinks to the least that would have settled this share of all parts without a full search.
+_SHARE_TO_SETTLE = 0.9
 _FAR = 2**62
 
 
@@ -137,11 +137,9 @@ def _count_depths(state: DataFrame) -> dict[int, int]:
 
 
 def _adapted(effort: Effort) -> int:
-    """The next b. It stays as it is until the tracked entries have settled something."""
+    """The next b. It stays while many parts get past the outer bound, which a smaller b lowers."""
     settled = np.cumsum([effort.depths.get(depth, 0) for depth in range(effort.tracked + 1)])
-    if not settled[-1]:
-        return effort.tracked
-    enough = int(np.searchsorted(settled, _SHARE_TO_SETTLE * settled[-1]))
+    enough = int(np.searchsorted(settled, _SHARE_TO_SETTLE * sum(effort.depths.values())))
     return min(effort.tracked, max(enough, FEWEST_TRACKED))
 
 
