@@ -3,6 +3,7 @@
 import shutil
 import time
 from datetime import timedelta
+from functools import partial
 from itertools import count
 from threading import Barrier
 
@@ -10,6 +11,7 @@ import pytest
 
 from pageledger import policy
 from pageledger.plans import audits, collection, recovery, service
+from pageledger.storage.keyed_table import KeyedTable
 from pageledger.storage.ledger import Ledger
 from pageledger.storage.table import Table
 from pageledger.workflows import collect
@@ -105,7 +107,8 @@ def test_intake_and_sweep_both_finish_when_their_writes_overlap(busy, published,
     assert values(published("health_workers"), "worker_id") == [1]
 
 
-def test_a_stopped_cycle_handles_each_page_once(busy, stopped_at):
+def test_a_stopped_cycle_handles_each_page_once_also_across_folds(busy, stopped_at, monkeypatch):
+    monkeypatch.setattr("pageledger.storage.ledger.KeyedTable", partial(KeyedTable, fold_after=3))
     with stopped_at("raw_manifest", 2):
         service.run_service_cycle(*busy)
     assert values(service.run_service_cycle(*busy).drop("page_no", "source")) == AFTER_A_CYCLE
