@@ -12,10 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pageledger.functions.states import is_event
-from pageledger.functions.times import seconds_between
-from pageledger.operators import deadlines
-from pageledger.operators.keyed import among, not_among, stack
-from pageledger.operators.landing import PAGE
+from pageledger.operators import completions, deadlines
+from pageledger.operators.keyed import not_among, stack
 from pageledger.policy import DEFAULT_NOW, LEASE, LOAD_GRACE, MAX_ATTEMPTS
 from pageledger.schemas import BIGINT, BOOLEAN, DOUBLE, INSTANT, INT, TEXT, extended, struct_of
 from pageledger.scratch import stage
@@ -134,32 +132,22 @@ def stream_request_completion(
 ) -> DataFrame:
     """Keep one notice in ``completion_notices`` for each request whose pages are all loaded.
 
-    A batch looks only at the requests that it touches. If a late event shows that a request was
-    complete earlier than thought, its notice is corrected.
+    A batch looks up the pages of its own requests in the stream's state, and never reads the
+    notices. If a late event shows that a request was complete earlier than thought, its notice is
+    corrected.
     """
     ledger = Ledger(spark, data_dir, store_dir)
     stream = Stream(ledger, "page_loads", pace)
-    by_request = ["request_id"]
-    layout = {"key": by_request, "looked_up_by": by_request, "skips_empty_writes": True}
-    notices = ledger.output("completion_notices", _NOTICE, **layout)
-
-    def notify(first_loads: KeyedTable, changed: DataFrame) -> None:
-        requests = among(ledger.read("fetch_requests"), changed, by_request)
-        complete = _completions(requests, first_loads.rows_for(changed))
-        notices.write(not_among(complete, notices.rows_for(changed), _NOTICE.names))
-
-    loaded = stream.read("job_events").where(is_event("loaded"))
-    first_loads = loaded.groupBy(*PAGE).agg(F.min("event_at").alias("loaded_at"))
-    stream.mirror(first_loads, PAGE, notify, by=by_request)
+    layout = {"looked_up_by": ["request_id"], "skips_empty_writes": True}
+    notices = ledger.output("completion_notices", _NOTICE, key=["request_id"], **layout)
+    large = ledger.output("large_requests", completions.PROGRESS, key=completions.SECTION, **layout)
+
+    def notify(revised: DataFrame, tag: str) -> None:
+        # Staged on its own, as a join without requests would leave it unread and its state unsaved.
+        moved = stage(completions.progress(stage(revised), ledger.read("fetch_requests")))
+        of_large = moved.where(completions.has_other_sections()).where("sign = 1")
+        notices.write(completions.new_notices(moved, large.rows_for(of_large)), tag)
+        large.write(of_large, tag)
+
+    stream.run(completions.first_loads(stream.read("job_events")), notify)
     return notices.read()
-
-
-def _completions(requests: DataFrame, first_loads: DataFrame) -> DataFrame:
-    return (
-        first_loads.join(requests, "request_id")
-        .where((F.col("page_no") >= 0) & (F.col("page_no") < F.col("total_pages")))
-        .groupBy("request_id", "total_pages", "created_at")
-        .agg(F.count("*").alias("pages"), F.max("loaded_at").alias("completed_at"))
-        .where(F.col("pages") == F.col("total_pages"))
-        .withColumn("turnaround_seconds", seconds_between("created_at", "completed_at"))
-    )

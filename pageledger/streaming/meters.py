@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from pageledger.functions.states import calls_per_minute, is_event, status_after_event
 from pageledger.functions.times import MINUTE, slot_start
 from pageledger.operators import sessions
-from pageledger.operators.events import of_last_event
+from pageledger.operators.events import EVENT_ORDER
 from pageledger.operators.keyed import tally
+from pageledger.operators.revisions import revisions
 from pageledger.policy import HEARTBEAT_TIMEOUT, WORKERS_PER_SOURCE
 from pageledger.schemas import BIGINT, BOOLEAN, INSTANT, TEXT, struct_of
+from pageledger.scratch import stage
 from pageledger.storage.keyed_table import KeyedTable
 from pageledger.storage.ledger import Ledger
-from pageledger.storage.table import Table
 from pageledger.streaming.runner import CATCH_UP, Pace, Stream
 
 RATE_TOLERANCE_PCT = 20
@@ -62,37 +63,26 @@ def stream_call_rate(
 def stream_status_counts(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Publish pages by source and status after each batch, as ``live_status_counts``."""
-    ledger = Ledger(spark, data_dir, store_dir)
+    """Publish pages by source and status after each batch, as ``live_status_counts``.
+
+    The stream's state says which status a job leaves, so a batch reads no table of jobs.
+    """
+    ledger, by_status = Ledger(spark, data_dir, store_dir), ["source", "status"]
     stream = Stream(ledger, "live_status_counts", pace)
     counts = ledger.output(stream.name, struct_of(source=TEXT, status=TEXT, pages=BIGINT))
-    job_states = (
+    steps = (
         stream.read("job_events")
-        .withColumn("status", status_after_event())
+        .withColumns({"status": status_after_event(), "event_at": F.unix_micros("event_at")})
         .where(F.col("status").isNotNull())
-        .groupBy("job_id")
-        .agg(of_last_event(F.struct("source", "status")).alias("state"))
-        .select("job_id", "state.*")
+        .select("job_id", *EVENT_ORDER, *by_status)
     )
-    by_job = ["job_id"]
-    stream.mirror(job_states, by_job, lambda states, _: _advance_counts(counts, states), by=by_job)
-    return counts.read()
 
+    def publish(revised: DataFrame, tag: str) -> None:
+        moves = stage(tally(by_status, revised.selectExpr(*by_status, "sign AS pages")))
+        counts.write(tally(by_status, counts.read(), moves).where("pages > 0"), tag, replace=True)
 
-def _advance_counts(counts: Table, states: KeyedTable) -> None:
-    """Move the jobs that changed since the last edition from their old count to their new one.
-
-    An edition is tagged with the version of the states that it counts, so none is counted twice.
-    """
-    counted = max((int(edition.tag) for edition in counts.commits()), default=0)
-    moved, version = states.changes_after(counted)
-    if moved is not None:
-        changes = (
-            jobs.select("source", "status", F.lit(pages).alias("pages"))
-            for jobs, pages in ((states.rows_for(moved, counted), -1), (moved, 1))
-        )
-        totals = tally(["source", "status"], counts.read(), *changes)
-        counts.write(totals.where("pages > 0"), str(version), replace=True)
+    stream.run(revisions(steps, ["job_id"], EVENT_ORDER), publish)
+    return counts.read()
 
 
 def stream_worker_sessions(
