@@ -87,6 +87,13 @@ def live_entry_counts(queue: DataFrame) -> DataFrame:
     return live_entries(queue).groupBy("job_id").agg(F.count("*").alias("live_entries"))
 
 
+def turns(waiting: DataFrame, pages_per_turn: int) -> DataFrame:
+    """Each ``job_id`` of some live entries with its ``turn`` from 0, longest waiting first."""
+    since = F.min(F.struct("scheduled_at", "entry_id")).alias("since")
+    in_line = number_rows(waiting.groupBy("job_id").agg(since), "place", ["since"], start=0)
+    return in_line.select("job_id", F.expr(f"place div {pages_per_turn}").alias("turn"))
+
+
 def answered(queue: DataFrame, jobs: DataFrame, worker_id: int | None = None) -> DataFrame:
     """The live entries that the outcome of ``jobs`` changes, as they are to be stored.
 

@@ -13,13 +13,20 @@ from pageledger.operators.landing import PAGE, by_page
 from pageledger.operators.planning import payload_verdict
 from pageledger.plans.monitoring import health_detail
 from pageledger.plans.recovery import recovery_sweep
-from pageledger.policy import DEFAULT_NOW, LEASE, MAX_ATTEMPTS, RAW_RETENTION, SWEEP_INTERVAL
+from pageledger.policy import (
+    DEFAULT_NOW,
+    LEASE,
+    MAX_ATTEMPTS,
+    PAGES_PER_PASS,
+    RAW_RETENTION,
+    SWEEP_INTERVAL,
+)
 from pageledger.sources.registry import by_source
 from pageledger.storage.ledger import Ledger
 from pageledger.workflows.claims import Claims
 from pageledger.workflows.collect import collect_claimed
 from pageledger.workflows.control import close_entries, known_workers, store_changes
-from pageledger.workflows.overlap import retrying, side_by_side
+from pageledger.workflows.overlap import retrying, running_clock, side_by_side
 from pageledger.workflows.retention import retire_writes
 from pageledger.workflows.submit import submit_inbox
 from pageledger.workflows.sweep import take_back_leases
@@ -34,6 +41,7 @@ def run_service_cycle(
     retention: timedelta = RAW_RETENTION,
     skip_held: bool = False,
     use_index: bool = False,
+    pages_per_pass: int = PAGES_PER_PASS,
 ) -> DataFrame:
     """Take in the inbox while a sweep runs, then work the queue, retire old bytes and report.
 
@@ -43,10 +51,10 @@ def run_service_cycle(
     ``retired_raw_folders``. Returns every job with all rows ever landed for its page.
     """
     ledger = Ledger(spark, data_dir, store_dir, use_index=use_index)
-    on_store = (spark, data_dir, ledger.store_dir, now)
+    on_store, clock = (spark, data_dir, ledger.store_dir, now), running_clock(now)
 
     side_by_side(ledger, lambda: submit_inbox(ledger, now), lambda: recovery_sweep(*on_store))
-    work_waiting_entries(ledger, now, skip_held)
+    work_waiting_entries(ledger, clock, skip_held, pages_per_pass)
     side_by_side(
         ledger,
         lambda: retire_writes(ledger, before=now - retention),
@@ -68,15 +76,17 @@ def work_queue(
     now: datetime = DEFAULT_NOW,
     skip_held: bool = False,
     use_index: bool = False,
+    pages_per_pass: int = PAGES_PER_PASS,
 ) -> DataFrame:
     """Work the page of every waiting queue entry once, and return the entries that this ends.
 
     An entry has succeeded once its page is done. It has failed if its page is dead or was refused;
     a sweep queues a refused page again when its lease has run out. Entries of paused and unknown
-    sources, and those that name no job, go on waiting.
+    sources, and those that name no job, go on waiting. No more than ``pages_per_pass`` pages are
+    claimed at a time, those that have waited longest first.
     """
     ledger = Ledger(spark, data_dir, store_dir, use_index=use_index)
-    ended = work_waiting_entries(ledger, now, skip_held)
+    ended = work_waiting_entries(ledger, running_clock(now), skip_held, pages_per_pass)
     return ended.select("entry_id", "status", "attempts")
 
 

@@ -10,6 +10,7 @@ SERVICE_START = datetime(2025, 1, 1, tzinfo=UTC)
 MAX_KEYS_PER_CALL = 50
 KEYS_PER_BULK_REQUEST = 1000
 WORKERS_PER_SOURCE = 3
+PAGES_PER_PASS = 1_000_000
 
 MAX_ATTEMPTS = 5
 MAX_ERROR_CHARS = 4000

@@ -14,6 +14,7 @@ from pageledger.storage.ledger import Ledger
 from pageledger.storage.table import Table, WriteConflict
 
 MAX_TRIES = 8
+CLOCK_STEP = timedelta(seconds=30)
 
 
 def retrying[Result](ledger: Ledger, step: Callable[[], Result]) -> Result:
@@ -59,13 +60,27 @@ def meanwhile(
     repeating.result()
 
 
-def run_tags(prefix: str, first: Table, last: Table) -> Iterator[str]:
-    """The tag of a run that was stopped, if there is one, and once that is complete a new one.
+def running_clock(now: datetime) -> Callable[[], datetime]:
+    """A clock that starts at ``now``, for the steps of a job that may begin much later.
+
+    It moves in steps that are well within every time-out, so a short run is dated ``now`` all
+    through and can be repeated exactly.
+    """
+    began = time.monotonic()
+    return lambda: now + timedelta(seconds=time.monotonic() - began) // CLOCK_STEP * CLOCK_STEP
+
+
+def stopped_run(prefix: str, first: Table, last: Table) -> str | None:
+    """The tag of a run that was stopped, if there is one.
 
     A run writes to ``first`` before all else, and ends by writing its bare tag to ``last``.
     """
     tag = last.next_tag(prefix)
-    if any(commit.tag.split(".")[0] == tag for commit in first.commits()):
+    return tag if any(commit.tag.split(".")[0] == tag for commit in first.commits()) else None
+
+
+def run_tags(prefix: str, first: Table, last: Table) -> Iterator[str]:
+    """The tag of the ``stopped_run``, if there is one, and once that is complete a new one."""
+    if tag := stopped_run(prefix, first, last):
         yield tag
-        tag = last.next_tag(prefix)
-    yield tag
+    yield last.next_tag(prefix)

@@ -1,9 +1,12 @@
 """A worker that is driven by the queue: it takes entries, works their pages, and answers for each.
 
 It sends heartbeats under an id of its own. Should it die, the sweep therefore frees its entries
-after a minute, and its pages when their leases run out.
+after a minute, and its pages when their leases run out. A long queue is worked in several passes.
+A page's attempt and lease begin only with its own pass, so a death costs the others nothing, and
+the first callers are served without waiting for the last.
 """
 
+from collections.abc import Callable, Iterator
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -14,43 +17,84 @@ from pageledger.functions.states import has_status
 from pageledger.operators import queue, transitions
 from pageledger.operators.keyed import among, stack
 from pageledger.operators.transitions import gate_is
+from pageledger.scratch import stage
 from pageledger.storage.ledger import Ledger
 from pageledger.workflows.claims import store_claims
 from pageledger.workflows.collect import collect_claimed
 from pageledger.workflows.control import gated, pruned_workers
-from pageledger.workflows.overlap import meanwhile, retrying, run_tags
+from pageledger.workflows.overlap import meanwhile, retrying, stopped_run
 
 # Our own workers are numbered far above any that were imported.
 _FIRST_OWN_WORKER = 1 << 62
 _RUN = "worker"
 
 
-def work_waiting_entries(ledger: Ledger, now: datetime, skip_held: bool = False) -> DataFrame:
+def work_waiting_entries(
+    ledger: Ledger,
+    clock: Callable[[], datetime],
+    skip_held: bool = False,
+    pages_per_pass: int = policy.PAGES_PER_PASS,
+) -> DataFrame:
     """Handle the page of every waiting entry once, and return the entries as they end.
 
-    A run that was stopped is completed first.
+    A pass that was stopped is completed first. Each pass reads the switches anew.
     """
-    table = ledger.table("queue_entries")
-    tags = run_tags(_RUN, first=table, last=table)
-    return stack(*(_Worker(ledger, tag, now, skip_held).run() for tag in tags))
+    if pages_per_pass < 1:
+        raise ValueError("a pass must have room for at least one page")
+    table, tags = ledger.table("queue_entries"), set()
+
+    def work(tag: str, pages: DataFrame | None = None) -> None:
+        _Worker(ledger, tag, clock(), skip_held, pages).run()
+        tags.add(tag)
+
+    if stopped := stopped_run(_RUN, first=table, last=table):
+        work(stopped)
+    for pages in _passes(ledger, skip_held, pages_per_pass):
+        work(table.next_tag(_RUN), pages)
+    return table.rows_of([commit for commit in table.commits() if commit.tag in tags])
+
+
+def _passes(ledger: Ledger, skip_held: bool, pages_per_pass: int) -> Iterator[DataFrame | None]:
+    """The ``job_id`` of each pass's pages, or just None if one pass can take all that wait."""
+    if ledger.read("queue_entries").where(has_status("todo")).count() <= pages_per_pass:
+        yield None
+        return
+    turns = stage(queue.turns(stage(_free_entries(ledger, skip_held)), pages_per_pass))
+    (last,) = turns.agg(F.zeroifnull(F.max("turn"))).first()
+    for turn in range(last + 1):
+        yield turns.where(F.col("turn") == turn)
+
+
+def _waiting(ledger: Ledger) -> DataFrame:
+    return queue.live_entries(ledger.read("queue_entries").where(has_status("todo")))
+
+
+def _free_entries(ledger: Ledger, skip_held: bool, pages: DataFrame | None = None) -> DataFrame:
+    """The waiting entries, of all pages or of the given ones, whose page may be tried now."""
+    waiting = _waiting(ledger) if pages is None else among(_waiting(ledger), pages, ["job_id"])
+    jobs = gated(ledger, among(ledger.read("page_jobs"), waiting, ["job_id"]), skip_held)
+    return among(waiting, jobs.where(~gate_is(*transitions.BARRIERS)), ["job_id"])
 
 
 class _Worker:
-    def __init__(self, ledger: Ledger, tag: str, now: datetime, skip_held: bool) -> None:
+    """One pass, which has a worker id of its own."""
+
+    def __init__(
+        self, ledger: Ledger, tag: str, now: datetime, skip_held: bool, pages: DataFrame | None
+    ) -> None:
         self._ledger, self._tag, self._now, self._skip_held = ledger, tag, now, skip_held
-        self._queue = ledger.table("queue_entries")
+        self._queue, self._pages = ledger.table("queue_entries"), pages
         self._id, self._last_beat = _FIRST_OWN_WORKER + int(tag.removeprefix(_RUN)), now
 
-    def run(self) -> DataFrame:
+    def run(self) -> None:
         self._beat(self._now)
         with meanwhile(self._beat, policy.HEARTBEAT_INTERVAL, self._now):
             taken = queue.live_entries(retrying(self._ledger, self._take))
             collect_claimed(
                 store_claims(self._ledger, lambda: self._decide(taken), self._tag, self._now)
             )
-            answered = retrying(self._ledger, lambda: self._answer(taken))
+            retrying(self._ledger, lambda: self._answer(taken))
         pruned_workers(self._ledger).write(self._own_row(last_heartbeat=self._last_beat))
-        return answered
 
     def _beat(self, now: datetime) -> None:
         self._ledger.table("worker_heartbeats").write(self._own_row(beat_at=now))
@@ -60,25 +104,18 @@ class _Worker:
         values = {name: F.lit(value) for name, value in {"worker_id": self._id, **moments}.items()}
         return self._ledger.spark.range(1, numPartitions=1).withColumns(values)
 
-    def _waiting(self) -> DataFrame:
-        return queue.live_entries(self._queue.read().where(has_status("todo")))
-
-    def _gated(self, jobs: DataFrame) -> DataFrame:
-        return gated(self._ledger, jobs, self._skip_held)
-
     def _take(self) -> DataFrame:
         """Entries whose page may not be tried at present go on waiting, untouched."""
-        waiting = self._waiting()
-        jobs = self._gated(among(self._ledger.read("page_jobs"), waiting, ["job_id"]))
-        free = among(waiting, jobs.where(~gate_is(*transitions.BARRIERS)), ["job_id"])
+        free = _free_entries(self._ledger, self._skip_held, self._pages)
         doing = free.withColumns({"status": F.lit("doing"), "worker_id": F.lit(self._id)})
         return self._queue.upsert(doing, f"{self._tag}.taken")
 
     def _decide(self, taken: DataFrame) -> DataFrame:
         """Start an attempt on each taken page, and release the waiting pages of paused sources."""
-        entries = stack(taken.withColumn("is_taken", F.lit(True)), self._waiting())
+        entries = stack(taken.withColumn("is_taken", F.lit(True)), _waiting(self._ledger))
         asked = entries.groupBy("job_id").agg(F.max("is_taken").alias("is_taken"))
-        jobs = self._gated(self._ledger.read("page_jobs").join(asked, "job_id"))
+        jobs = self._ledger.read("page_jobs").join(asked, "job_id")
+        jobs = gated(self._ledger, jobs, self._skip_held)
         return transitions.start(jobs.where(F.col("is_taken") | gate_is("paused")), self._now)
 
     def _answer(self, taken: DataFrame) -> DataFrame:
