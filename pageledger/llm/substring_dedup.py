@@ -11,8 +11,10 @@ of a document goes to the one block that can give it a long factor:
 3. Each block is indexed, and its stretches are factored against all that precedes them in it.
    Factors of at least a window are the duplicate spans.
 
-An anchor with very many holders would crowd its block. Its stretches are factored where they are
-read, against each other, and only the windows that are new there go on, each by its own hash.
+An anchor with very many holders would crowd its block, so its stretches are thinned out twice. They
+are factored against each other where they are read. What is new there goes to one of the anchor's
+*lanes*, where hundreds of holders meet however thinly they are spread over the corpus. Only the
+windows that are new in their lane too go on, each by its own hash.
 """
 
 import math
@@ -39,7 +41,7 @@ _LITERALS_AT_ONCE = 16_384
 _DOCUMENT = ["doc_id", "row_hash"]
 _PLACE = [*_DOCUMENT, "start"]
 _SPAN = pa.schema(dict.fromkeys([*_PLACE, "end"], pa.int64()))
-# A stretch on its way to a block, or, without those two fields, a span that is already found.
+# A stretch on its way to a block or lane, or, without those two fields, a span that is found.
 _STRETCH = pa.schema([*_SPAN, ("block", pa.int64()), ("words", pa.string())])
 
 
@@ -79,9 +81,11 @@ def repeated_spans(docs: DataFrame, window: int = 20, max_holders: int = MAX_HOL
         .select("routed.*", whole_text().alias("text"))
         .mapInArrow(lambda batches: _cut(batches, window), from_arrow_schema(_STRETCH))
     )
-    waiting = stretches.where("block IS NOT NULL")
+    if not (crowded := stretches.where("block < 0")).isEmpty():
+        others = stretches.where("block >= 0 OR block IS NULL")
+        stretches = others.union(stage(_through_lanes(crowded, window)))
     factors = (
-        _in_blocks(waiting)
+        _in_blocks(stretches.where("block IS NOT NULL"))
         .groupBy("block")
         .applyInArrow(lambda block: _Parse(block, window).spans(), from_arrow_schema(_SPAN))
         .union(stretches.where("block IS NULL").select(*_SPAN.names))
@@ -130,17 +134,24 @@ def _anchored(texts: DataFrame, window: int) -> DataFrame:
 
 
 def _routes(anchored: DataFrame, max_holders: int) -> DataFrame:
-    """Each document's ``routes``: ranges of windows with their ``block``, negative if crowded."""
+    """Each document's ``routes``: ranges of windows with their ``block``, negative for a lane.
+
+    Lanes come in powers of two, so that neighbouring anchors mostly agree on a document's lane.
+    """
     runs = anchored.select(*_DOCUMENT, F.inline("runs"))
     stretch_no = F.expr(f"start div {_STRETCH_WINDOWS}")
     home = F.min(F.shiftrightunsigned("row_hash", 2) + stretch_no)
+    halvings = F.ceil(F.log2(F.col("holders") / max_holders))
     shared = (
         runs.groupBy("anchor")
         .agg(F.count("*").alias("holders"), home.alias("home"))
         .where("holders > 1")
-        .select("anchor", F.when(F.col("holders") <= max_holders, F.col("home")).alias("home"))
+        .select("anchor", "home", F.greatest(halvings, F.lit(0)).cast("int").alias("halvings"))
     )
-    route = F.struct("start", "end", F.coalesce("home", -1 - stretch_no).alias("block"))
+    lane = F.pmod(F.xxhash64("row_hash", stretch_no), F.expr("shiftleft(1L, halvings)"))
+    as_lane = -1 - F.shiftrightunsigned(F.xxhash64("home", lane), 1)
+    block = F.when(F.col("halvings") == 0, F.col("home")).otherwise(as_lane)
+    route = F.struct("start", "end", block.alias("block"))
     routes = _joined(
         F.sort_array(F.collect_set(route)),
         lambda run, after: (run.end == after.start) & (run.block == after.block),
@@ -174,10 +185,19 @@ def _cut(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBa
         crowd.append(stretches.filter(blocks < 0))
         crowd_words += lengths[blocks < 0].sum()
         if crowd_words >= _BLOCK_WORDS:
-            yield from _Parse(pa.Table.from_batches(crowd), window).spans_and_literals()
+            yield from _Parse(pa.Table.from_batches(crowd), window).spans_and_new_stretches()
             crowd, crowd_words = [], 0
     if crowd_words:
-        yield from _Parse(pa.Table.from_batches(crowd), window).spans_and_literals()
+        yield from _Parse(pa.Table.from_batches(crowd), window).spans_and_new_stretches()
+
+
+def _through_lanes(crowded: DataFrame, window: int) -> DataFrame:
+    """The spans that are found within each lane, and the windows that are new there."""
+
+    def thin_out(lane: pa.Table) -> pa.Table:
+        return pa.Table.from_batches(_Parse(lane, window).spans_and_new_windows(), _STRETCH)
+
+    return _in_blocks(crowded).groupBy("block").applyInArrow(thin_out, from_arrow_schema(_STRETCH))
 
 
 def _in_blocks(stretches: DataFrame) -> DataFrame:
@@ -198,26 +218,42 @@ class _Parse:
         self._rows = ordered.filter(np.append(True, (places[1:] != places[:-1]).any(axis=1)))
         self._words, self._window = Words(self._rows["words"].combine_chunks()), window
         self._stops, self._lengths = ReferenceBlock(self._words, window).parse()
+        self._literals = self._stops[self._lengths == 0]
 
     def spans(self) -> pa.Table:
         """The factors, by where they lie in their documents."""
         return self._located(self._stops[self._lengths > 0], self._lengths[self._lengths > 0])
 
-    def spans_and_literals(self) -> Iterator[pa.RecordBatch]:
+    def spans_and_new_stretches(self) -> Iterator[pa.RecordBatch]:
+        """The spans, and each run of windows that are new here as a stretch for its own lane."""
+        holders = self._holders(self._literals)
+        heads = np.flatnonzero(np.diff(self._literals + holders, prepend=-2) != 1)
+        lengths = np.diff(heads, append=len(holders)) + self._window - 1
+        lanes = self._rows["block"].to_numpy()[holders[heads]]
+        return self._spans_and(self._literals[heads], lengths, lanes)
+
+    def spans_and_new_windows(self) -> Iterator[pa.RecordBatch]:
         """The spans, and each window that is new here as a stretch for the block of its hash."""
+        prints = self._words.fingerprints(self._window).view(np.int64)[self._literals]
+        return self._spans_and(self._literals, np.full(len(prints), self._window), prints)
+
+    def _spans_and(
+        self, places: np.ndarray, lengths: np.ndarray, blocks: np.ndarray
+    ) -> Iterator[pa.RecordBatch]:
         spans = self.spans()
         blanks = [pa.nulls(len(spans), pa.int64()), pa.nulls(len(spans), pa.string())]
         yield from pa.table([*spans.columns, *blanks], _STRETCH).to_batches()
+        for first in range(0, len(places), _LITERALS_AT_ONCE):
+            some = slice(first, first + _LITERALS_AT_ONCE)
+            located = self._located(places[some], lengths[some])
+            texts = self._words.joined(places[some], lengths[some])
+            yield from pa.table([*located.columns, blocks[some], texts], _STRETCH).to_batches()
 
-        prints = self._words.fingerprints(self._window).view(np.int64)
-        literals = self._stops[self._lengths == 0]
-        for some in np.array_split(literals, len(literals) // _LITERALS_AT_ONCE + 1):
-            lengths = np.full(len(some), self._window)
-            places, texts = self._located(some, lengths), self._words.joined(some, lengths)
-            yield from pa.table([*places.columns, prints[some], texts], _STRETCH).to_batches()
+    def _holders(self, places: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self._words.bounds, places, "right") - 1
 
     def _located(self, places: np.ndarray, lengths: np.ndarray) -> pa.Table:
-        holders = np.searchsorted(self._words.bounds, places, "right") - 1
+        holders = self._holders(places)
         *owners, offsets = self._rows.select(_PLACE).take(holders).columns
         starts = offsets.to_numpy() + places - self._words.bounds[holders]
         return pa.table([*owners, starts, starts + lengths], _SPAN)
