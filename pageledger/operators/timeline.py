@@ -18,12 +18,13 @@ from pageledger.functions.times import plus
 from pageledger.operators.events import EVENT_ORDER
 from pageledger.operators.keyed import stack, tally
 from pageledger.operators.ordering import Running, with_running
+from pageledger.operators.revisions import revisions
 
 HEADINGS = ("stuck", "unloaded", "dead", "live_workers")
-MARK = ["subject", "tick"]
 
 _LEASE_EVENTS = ("claimed", "loaded", "requeued", "released", "dead")
 _INSTANT = timedelta(microseconds=1)
+_TICKS_PER_WORKER_SUBJECT = 128
 
 
 @dataclass(frozen=True)
@@ -49,56 +50,70 @@ class Clock:
         return F.timestamp_micros(F.unix_micros(F.lit(self.start)) + elapsed)
 
 
-def marks(clock: Clock, events: DataFrame, heartbeats: DataFrame) -> DataFrame:
-    """Per subject, what each tick is the first to see of it. The inputs may be streams.
+def revised_marks(clock: Clock, events: DataFrame, heartbeats: DataFrame) -> DataFrame:
+    """From two streams, the ``revisions`` of what each tick is the first to see of a subject.
 
-    A mark holds only maxima, which neither order nor repeats can affect. However many rows a
-    subject has, it has no more marks than there are ticks.
+    A mark is the last row of its ``kind`` in its tick, which neither order nor repeats can affect.
+    However many events a job has, it has at most three marks per tick. A worker's ticks do not
+    depend on each other, so its life is cut into subjects of a few hours.
     """
-    of_jobs = events.where(is_event("raw_written", *_LEASE_EVENTS)).select(
+    kinds = F.array(
+        F.when(is_event(*_LEASE_EVENTS), "lease"),
+        F.when(is_event("raw_written", "loaded"), F.col("event_type")),
+    )
+    of_jobs = events.select(
         F.concat(F.lit("job "), "job_id").alias("subject"),
         clock.first_from("event_at").alias("tick"),
-        F.when(is_event(*_LEASE_EVENTS), F.struct(*EVENT_ORDER, "event_type")).alias("last"),
-        F.when(is_event("raw_written"), F.col("event_at")).alias("written_at"),
-        is_event("loaded").alias("is_loaded"),
+        F.explode(F.array_compact(kinds)).alias("kind"),
+        F.unix_micros("event_at").alias("event_at"),
+        "event_id",
+        "event_type",
     )
-    of_workers = heartbeats.select(
-        F.concat(F.lit("worker "), F.col("worker_id").cast("string")).alias("subject"),
-        clock.first_from("beat_at").alias("tick"),
-        "beat_at",
+    seen_from = clock.first_from("beat_at")
+    seen_until = clock.first_from(plus("beat_at", policy.HEARTBEAT_TIMEOUT))
+    of_workers = (
+        heartbeats.where(seen_from < seen_until)
+        .withColumn("tick", F.explode(F.sequence(seen_from, seen_until - 1)))
+        .selectExpr(
+            f"concat('worker ', worker_id, ' ', tick div {_TICKS_PER_WORKER_SUBJECT}) AS subject",
+            *("tick", "'alive' AS kind", "0L AS event_at", "0L AS event_id"),
+        )
     )
-    rows = stack(of_jobs, of_workers)
-    return rows.groupBy(*MARK).agg(*(F.max(name).alias(name) for name in rows.drop(*MARK).columns))
+    return revisions(stack(of_jobs, of_workers), ["subject"], EVENT_ORDER, slot=["tick", "kind"])
 
 
-def steps(clock: Clock, marked: DataFrame, sign: int = 1) -> DataFrame:
-    """The steps of some subjects, given all their ``marks``: a ``tick`` and a column per heading.
+def steps(clock: Clock, revised: DataFrame) -> DataFrame:
+    """The steps that some ``revised_marks`` add and take back: a ``tick`` and a column per heading.
 
-    What is known at a mark holds until the subject's next one. A ``sign`` of -1 takes steps back.
+    What is known at a mark holds until the subject's next one.
     """
-    so_far, tick = Window.partitionBy("subject").orderBy("tick"), F.col("tick")
-    known = marked.withColumns(
-        {name: F.max(name).over(so_far) for name in ("last", "written_at", "is_loaded")}
+    so_far, tick = Window.partitionBy("subject", "sign").orderBy("tick"), F.col("tick")
+
+    def last_of(kind: str) -> Column:
+        mark = F.struct(F.timestamp_micros("event_at").alias("at"), "event_id", "event_type")
+        return F.max(F.when(F.col("kind") == kind, mark)).over(so_far)
+
+    known = revised.withColumns(
+        {kind: last_of(kind) for kind in ("lease", "raw_written", "loaded")}
     ).withColumn("next", F.lead("tick").over(so_far))
 
     def once_older(instant: str, age: timedelta) -> Column:
         return F.greatest(tick, clock.first_from(plus(instant, age + _INSTANT)))
 
-    last_type = F.col("last.event_type")
-    is_waiting = F.expr("written_at IS NOT NULL AND NOT is_loaded")
+    last_type, is_alive = F.col("lease.event_type"), F.col("kind") == "alive"
+    is_waiting = F.expr("raw_written IS NOT NULL AND loaded IS NULL")
     begins = {
-        "stuck": F.when(last_type == "claimed", once_older("last.event_at", policy.LEASE)),
-        "unloaded": F.when(is_waiting, once_older("written_at", policy.LOAD_GRACE)),
+        "stuck": F.when(last_type == "claimed", once_older("lease.at", policy.LEASE)),
+        "unloaded": F.when(is_waiting, once_older("raw_written.at", policy.LOAD_GRACE)),
         "dead": F.when(last_type == "dead", tick),
-        "live_workers": F.when(F.col("beat_at").isNotNull(), tick),
+        "live_workers": F.when(is_alive, tick),
     }
-    # Only a worker has a heartbeat, whose time-out may come before its next mark.
-    until = F.least("next", clock.first_from(plus("beat_at", policy.HEARTBEAT_TIMEOUT)))
+    until = F.when(is_alive, tick + 1).otherwise(F.col("next"))
     by_heading = F.map_from_arrays(F.lit(list(begins)), F.array(*begins.values()))
     return (
-        known.select(F.explode(by_heading).alias("heading", "since"), until.alias("until"))
+        known.select(F.explode(by_heading).alias("heading", "since"), until.alias("until"), "sign")
         .where("since < until OR (since IS NOT NULL AND until IS NULL)")
-        .selectExpr("heading", f"stack(2, since, {sign}, until, {-sign}) AS (tick, step)")
+        .selectExpr("heading", "stack(2, since, sign, until, -sign) AS (tick, step)")
         .where("tick IS NOT NULL")
         .select("tick", *(F.when(F.col("heading") == h, F.col("step")).alias(h) for h in HEADINGS))
     )

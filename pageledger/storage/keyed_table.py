@@ -38,9 +38,9 @@ class KeyedTable(Table):
         """The rows of all buckets or of the given ones, now or after ``version`` commits."""
         return self._rows(self._read_commits()[:version], buckets)
 
-    def rows_for(self, wanted: DataFrame, version: int | None = None) -> DataFrame:
+    def rows_for(self, wanted: DataFrame) -> DataFrame:
         """The rows that agree with one of ``wanted`` in the columns that they are looked up by."""
-        if not (commits := self._read_commits()[:version]):
+        if not (commits := self._read_commits()):
             return self._no_rows()
         rows = self._rows(commits, self._hashing.buckets_of(wanted))
         return among(rows, wanted, self._hashing.by)

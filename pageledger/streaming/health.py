@@ -9,9 +9,9 @@ from pageledger.operators import timeline
 from pageledger.operators.keyed import not_among, tally
 from pageledger.policy import DEFAULT_NOW, SERVICE_START, SWEEP_INTERVAL
 from pageledger.schemas import BIGINT, INSTANT, struct_of
+from pageledger.scratch import stage
 from pageledger.storage.keyed_table import KeyedTable
 from pageledger.storage.ledger import Ledger
-from pageledger.storage.table import Table
 from pageledger.streaming.runner import CATCH_UP, Pace, Stream
 
 _COUNTS = dict.fromkeys(timeline.HEADINGS, BIGINT)
@@ -34,36 +34,24 @@ def stream_health_timeline(
     """Count stuck, unloaded and dead pages and live workers at every tick, as ``health_timeline``.
 
     A tick is published when the clock reaches it, whether or not a row arrives, and a restart fills
-    in those that it has missed. A late row corrects the ticks that it affects. A batch reads only
-    the jobs and workers that it touches, and writes only ticks that are new or changed. Keep
+    in those that it has missed. A late row corrects the ticks that it affects. A batch looks up its
+    own jobs and workers in the stream's state, and writes only ticks that are new or changed. Keep
     ``start`` and ``every`` the same on one store.
     """
     ledger, clock = Ledger(spark, data_dir, store_dir), timeline.Clock(start, every)
     stream, published = Stream(ledger, "health_timeline", pace), health_timeline(ledger)
     steps = ledger.output("health_steps", struct_of(tick=BIGINT, **_COUNTS))
 
-    def publish(marks: KeyedTable, _: DataFrame) -> None:
+    def publish(revised: DataFrame, tag: str) -> None:
+        moves = stage(tally(["tick"], timeline.steps(clock, revised)))
+        if not moves.isEmpty():
+            steps.write(tally(["tick"], steps.read(), moves), tag, replace=True)
         ticks = clock.ticks_by(pace.clock(now))
-        edition = f"{_advance_steps(clock, steps, marks)}.{ticks}"
+        edition = f"{len(steps.commits())}.{ticks}"
         if not published.has(edition):
             counts = timeline.counts(clock, steps.read(), ticks)
             published.write(not_among(counts, published.read(), counts.columns), edition)
 
     arriving = stream.read_on_the_clock("job_events"), stream.read("worker_heartbeats")
-    stream.mirror(timeline.marks(clock, *arriving), timeline.MARK, publish, by=["subject"])
+    stream.run(timeline.revised_marks(clock, *arriving), publish)
     return published.read().where(F.col("tick_at") <= pace.clock(now))
-
-
-def _advance_steps(clock: timeline.Clock, steps: Table, marks: KeyedTable) -> int:
-    """Exchange the old steps of the subjects that have changed for their new ones.
-
-    The sums per tick are tagged with the version of the marks that they stand for, which is
-    returned, so no change is taken in twice.
-    """
-    counted = max((int(edition.tag) for edition in steps.commits()), default=0)
-    changed, version = marks.changes_after(counted)
-    if changed is not None:
-        old = timeline.steps(clock, marks.rows_for(changed, counted), sign=-1)
-        new = timeline.steps(clock, marks.rows_for(changed))
-        steps.write(tally(["tick"], steps.read(), old, new), str(version), replace=True)
-    return version

@@ -89,29 +89,11 @@ class Stream:
         finally:
             query.stop()
 
-    def mirror(
-        self,
-        aggregated: DataFrame,
-        key: Sequence[str],
-        after_batch: Callable[[KeyedTable, DataFrame], object] | None = None,
-        name: str | None = None,
-        by: Sequence[str] = (),
-    ) -> KeyedTable:
-        """Keep a table equal to a streaming aggregation by upserting the groups that change.
-
-        ``after_batch`` is given the table, which it can look up ``by`` some columns, and the
-        changed rows. It must be safe to repeat.
-        """
-        layout = {"key": key, "looked_up_by": by, "skips_empty_writes": True}
-        table = self.ledger.output(name or f"{self.name}_state", aggregated.schema, **layout)
-
+    def mirror(self, aggregated: DataFrame, key: Sequence[str], name: str) -> KeyedTable:
+        """Keep a table equal to a streaming aggregation by upserting the groups that change."""
+        table = self.ledger.output(name, aggregated.schema, key=key, skips_empty_writes=True)
         # No tag: Spark saves a batch's state only if the batch is read, and an upsert may repeat.
-        def upsert(changed: DataFrame, _: str) -> None:
-            stored = table.upsert(changed)
-            if after_batch:
-                after_batch(table, stored)
-
-        self.run(aggregated, upsert)
+        self.run(aggregated, lambda changed, _: table.write(changed))
         return table
 
     def accumulate(

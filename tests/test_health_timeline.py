@@ -65,6 +65,20 @@ def test_a_late_row_rewrites_only_the_ticks_that_it_affects(spark, export, store
     assert corrected == [(ago(minutes=12), 0), (ago(minutes=10), 0)]
 
 
+def test_a_worker_counts_once_on_a_clock_that_ticks_faster_than_it_beats(spark, export, store):
+    ages = [2430, *range(2400, 900, -25), 700, 640, 100]
+    beats = [{"worker_id": n, "beat_at": ago(seconds=age + n)} for age in ages for n in (0, 7)]
+    clock = {"start": START, "every": timedelta(seconds=5)}
+    on_store = (spark, export(worker_heartbeats=beats[::3]), store)
+    stream_health_timeline(*on_store, **clock)
+    deliver(on_store[1], "worker_heartbeats", beats)
+    assert values(stream_health_timeline(*on_store, **clock)) == [
+        health_at(START + n * clock["every"], [], beats) for n in range(481)
+    ]
+    stored = {folder.name for folder in Path(store).iterdir()}
+    assert stored == {"checkpoints", "health_steps", "health_timeline"}
+
+
 def test_a_quiet_stream_publishes_each_tick_when_the_clock_reaches_it(
     spark, export, store, monkeypatch
 ):
