@@ -5,18 +5,19 @@ be found again in a stored table. Here the state emits both. Spark looks it up b
 costs as much as its own keys however long the history is, and no row is ever too late.
 """
 
+import json
 from collections.abc import Iterator, Sequence
 from itertools import batched
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import ArrayType
 
-from pageledger.schemas import INT, extended, struct_of
-
 _BATCHES_REDUCED_AT_ONCE = 32
 
 
@@ -30,32 +31,33 @@ def revisions(
     Columns hold text or integers. All winners of a key are one state value, so choose keys with a
     bounded number of slots. Their rows may be any number, as they are reduced before the shuffle.
     """
-    names = [*slot, *rank, *arriving.drop(*key, *slot, *rank).columns]
-    rows = arriving.dropna(subset=[*slot, *rank]).select(*names, *key)
-    slot_of, rank_of = slice(len(slot)), slice(len(slot), len(slot) + len(rank))
-    revised = extended(rows.schema.toNullable(), sign=INT)
-    columns = pd.Index(revised.names)
+    rows = _winners_of_each_task(arriving.dropna(subset=[*slot, *rank]), [*key, *slot], rank)
+    slot_of, rank_of = itemgetter(*key, *slot), itemgetter(*rank)
 
-    def revise(own: tuple, news: Iterator[pd.DataFrame], state: GroupState) -> Iterator:
-        before = {row[slot_of]: row for row in zip(*state.getOption or ())}
-        after = dict(before)
+    def revise(_: tuple, news: Iterator[pd.DataFrame], state: GroupState) -> Iterator:
+        (before,) = state.getOption or ("[]",)
+        winners = {slot_of(row): row for row in json.loads(before)}
         for frame in news:
-            for row in map(tuple, frame.to_numpy(object)[:, : len(names)]):
-                holder = after.setdefault(row[slot_of], row)
-                if row[rank_of] > holder[rank_of]:
-                    after[row[slot_of]] = row
-        if after != before:
-            state.update(tuple(map(list, zip(*after.values()))))
-            editions = ((-1, before), (1, after))
-            signed = [(*row, *own, sign) for sign, winners in editions for row in winners.values()]
-            yield pd.DataFrame(signed, columns=columns, dtype=object)
+            for row in map(json.loads, frame["row"].to_numpy()):
+                if rank_of(row) > rank_of(winners.setdefault(slot_of(row), row)):
+                    winners[slot_of(row)] = row
+        if (after := json.dumps(list(winners.values()))) != before:
+            state.update((after,))
+            yield pd.DataFrame({"editions": [f"[{before},{after}]"]})
 
-    stored = struct_of(**{name: ArrayType(rows.schema[name].dataType) for name in names})
-    return (
-        _winners_of_each_task(rows, [*key, *slot], rank)
-        .groupBy(*key)
-        .applyInPandasWithState(revise, revised, stored, "update", GroupStateTimeout.NoTimeout)
+    # Each column of each key becomes a pandas object, so key and row cross as one text each.
+    whole = {"ignoreNullFields": "false"}
+    packed = rows.select(F.to_json(F.struct(*key), whole), F.to_json(F.struct("*"), whole))
+    revised = (
+        packed.toDF("key", "row")
+        .groupBy("key")
+        .applyInPandasWithState(
+            revise, "editions string", "winners string", "update", GroupStateTimeout.NoTimeout
+        )
     )
+    editions = F.from_json("editions", ArrayType(ArrayType(rows.schema)))
+    sign = (2 * F.col("pos") - 1).alias("sign")
+    return revised.select(F.posexplode(editions)).select(F.inline("col"), sign)
 
 
 def _winners_of_each_task(rows: DataFrame, group: list[str], rank: Sequence[str]) -> DataFrame:

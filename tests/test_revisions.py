@@ -1,5 +1,6 @@
 """Keyed state that retracts, and the streams that it spares reading their history."""
 
+import json
 from collections import Counter
 
 from pageledger.operators import completions
@@ -46,7 +47,7 @@ def test_a_hot_job_is_thinned_out_before_it_is_shuffled(spark, export, store, mo
     shuffled, group_by = [], type(events).groupBy
 
     def note_and_group(rows, *key):
-        shuffled.extend(values(rows, "event_id"))
+        shuffled.extend(json.loads(row)["event_id"] for row in values(rows, "row"))
         return group_by(rows, *key)
 
     monkeypatch.setattr(type(events), "groupBy", note_and_group)
