@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from pageledger.operators.bodies import is_loadable, landing_records
 from pageledger.operators.current import improvements
-from pageledger.operators.keyed import stack
 from pageledger.operators.landing import PAGE
 from pageledger.operators.planning import payload_size
 from pageledger.operators.raw_zone import with_fingerprint
@@ -109,18 +108,16 @@ def stream_dedupe_pages(
     """Reduce redelivered and redone raw writes to the last one per page, whatever its path.
 
     The result is kept in ``deduplicated_pages``. The stream remembers which writes it has seen, and
-    no bodies.
+    no bodies. A batch writes the pages that it changes, and does not read the table to find them.
     """
-    ledger = Ledger(spark, data_dir, store_dir)
-    stream = Stream(ledger, "dedupe_pages", pace)
-    pages = ledger.output("deduplicated_pages", _LAST_WRITE, key=PAGE, looked_up_by=PAGE)
-
-    def last_of(*writes: DataFrame) -> DataFrame:
-        last = F.max(F.struct("written_at", "raw_uri", "byte_size", "sha256")).alias("last")
-        grouped = stack(*writes).groupBy(*PAGE).agg(last, F.sum("writes").alias("writes"))
-        return grouped.select(*PAGE, "last.*", "writes")
-
-    fingerprints = with_fingerprint(stream.read("raw_pages")).withColumn("writes", F.lit(1))
-    unseen = fingerprints.to(_LAST_WRITE).dropDuplicates([*PAGE, "written_at", "raw_uri"])
-    stream.accumulate(unseen, pages, last_of, last_of)
-    return pages.read()
+    stream = Stream(Ledger(spark, data_dir, store_dir), "dedupe_pages", pace)
+    last = F.max(F.struct("written_at", "raw_uri", "byte_size", "sha256"))
+    pages = (
+        with_fingerprint(stream.read("raw_pages"))
+        .to(_LAST_WRITE)
+        .dropDuplicates([*PAGE, "written_at", "raw_uri"])
+        .groupBy(*PAGE)
+        .agg(last.alias("last"), F.count("*").alias("writes"))
+        .select(*PAGE, "last.*", "writes")
+    )
+    return stream.mirror(pages.to(_LAST_WRITE), PAGE, "deduplicated_pages").read()

@@ -36,7 +36,7 @@ def stream_call_rate(
     """Keep ``call_rates``: calls per source and minute, and whether within 20% of its ceiling."""
     ledger, minute = Ledger(spark, data_dir, store_dir), ["source", "window_start"]
     stream = Stream(ledger, "call_rate", pace)
-    rates = ledger.output("call_rates", _RATE, key=minute, looked_up_by=minute)
+    rates = ledger.output("call_rates", _RATE, key=minute, skips_empty_writes=True)
 
     calls, expected = F.col("calls"), F.col("expected").cast("decimal(24,0)")
     verdict = (
@@ -46,17 +46,13 @@ def stream_call_rate(
         .otherwise("within")
     )
 
-    def counted(claims: DataFrame) -> DataFrame:
-        timed = claims.withColumn("window_start", slot_start("event_at", MINUTE))
-        return timed.groupBy(*minute).agg(F.count("*").alias("calls"))
-
-    def judged(stored: DataFrame, news: DataFrame) -> DataFrame:
+    def publish(changed: DataFrame, _: str) -> None:
         ceilings = ledger.registry().select("source", calls_per_minute(workers).alias("expected"))
-        totals = tally(minute, stored.select(*news.columns), news)
-        return totals.join(ceilings, "source", "left").withColumn("verdict", verdict)
+        rates.write(changed.join(ceilings, "source", "left").withColumn("verdict", verdict))
 
     unseen = stream.read("job_events").where(is_event("claimed")).dropDuplicates(["event_id"])
-    stream.accumulate(unseen, rates, counted, judged)
+    timed = unseen.withColumn("window_start", slot_start("event_at", MINUTE))
+    stream.run(timed.groupBy(*minute).agg(F.count("*").alias("calls")), publish)
     return rates.read()
 
 

@@ -92,6 +92,22 @@ def test_a_batch_stores_its_winning_rows_without_reading_the_current_table(
     assert values(last_write, "id") == ["newer", "unseen"] and not read_by_batches
 
 
+@pytest.mark.parametrize("name", ["stream_call_rate", "stream_dedupe_pages"])
+def test_totals_come_from_the_state_store_and_not_from_their_table(
+    spark, messy_dir, store, monkeypatch, name
+):
+    read, read_by_batches = KeyedTable._read_commits, set()
+
+    def note_and_read(table: KeyedTable):
+        if spark.streams.active:
+            read_by_batches.add(Path(table.path).name)
+        return read(table)
+
+    monkeypatch.setattr(KeyedTable, "_read_commits", note_and_read)
+    assert not jobs()[name](spark, messy_dir, store).isEmpty()
+    assert read_by_batches <= {"source_registry"}
+
+
 def test_a_batch_reviews_only_the_jobs_that_it_touches(spark, export, store, monkeypatch):
     data_dir = export(job_events=[event(n, f"j{n}", "raw_written", ago(days=1)) for n in range(3)])
     deliver(data_dir, "job_events", [event(3, "j0", "planned", ago(days=1))])
