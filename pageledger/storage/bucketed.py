@@ -60,8 +60,17 @@ class Hashing:
         return {key[0] for key in keys}, passes
 
     def arranged(self, rows: DataFrame, first_by: Sequence[str] = ()) -> DataFrame:
-        """Rows that have their ``BUCKET``, ready to be written as few files in order of key."""
-        return rows.hint("rebalance", BUCKET).sortWithinPartitions(BUCKET, *first_by, *self.by)
+        """Rows that have their ``BUCKET``, ready to be written as few files in order of key.
+
+        Spark rebalances only under adaptive execution, which is off in the batches of a stateful
+        stream, where every task would so write a file to every bucket. Ranges keep a bucket
+        together there, and still divide a large one.
+        """
+        order = [BUCKET, *first_by, *self.by]
+        if rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true":
+            return rows.hint("rebalance", BUCKET).sortWithinPartitions(*order)
+        ranges = rows.repartitionByRange(*order, F.xxhash64(*rows.columns))
+        return ranges.sortWithinPartitions(*order)
 
 
 @lru_cache(maxsize=1024)

@@ -11,6 +11,7 @@ from pageledger.operators.keyed import join_summary
 from pageledger.operators.lookup import source_records
 from pageledger.policy import LEASE
 from pageledger.sources.helpdesk import HELPDESK
+from pageledger.storage.keyed_table import KeyedTable
 from pageledger.storage.ledger import Ledger
 from tests.tables import NOW, deliver, event, incident, threads
 
@@ -99,3 +100,12 @@ def test_a_hot_key_is_split_when_joined_with_its_own_summary(hot_source, capsys)
     assert {row["count"] for row in joined.collect()} == {8000}
     joined.explain()
     assert "skew=true" in capsys.readouterr().out
+
+
+def test_a_hot_bucket_is_split_over_tasks_without_adaptive_execution(hot_source, store):
+    _, rows = hot_source
+    session = rows.sparkSession
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    table = KeyedTable(session, store, rows.schema, key=["thread_id"], looked_up_by=["incident_id"])
+    stored = table.upsert(rows.repartition("incident_id"))
+    assert stored.count() == 8000 and len(stored.inputFiles()) == 8

@@ -142,6 +142,15 @@ def test_an_answer_ends_a_timer_and_a_late_claim_corrects_an_alert(spark, export
     assert values(alerts.stream_lease_expiry(*on_store, now=later), "attempt") == [2]
 
 
+def test_a_batch_does_not_write_a_file_from_every_task_to_every_bucket(spark, export, store):
+    claims = [event(n, f"j{n // 4}", "claimed", ago(hours=1 + n % 4)) for n in range(2000)]
+    assert alerts.stream_lease_expiry(spark, export(job_events=claims), store).count() == 2000
+    tasks = buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    for table in ("claims_by_job", "lease_expiries"):
+        written = list(Path(store, table).glob("commit=*/bucket=*/*.parquet"))
+        assert buckets <= len(written) < buckets + tasks
+
+
 @pytest.mark.parametrize(("step", "counts"), [("touch", False), ("move", True)])
 def test_a_stopped_append_reaches_a_stream_only_if_it_counts(
     spark, export, store, monkeypatch, step, counts
