@@ -7,7 +7,7 @@ from pageledger.functions.binding import once
 from pageledger.functions.keys import first_filled, key_lists, row_keys, usable
 from pageledger.functions.states import has_status, is_finished
 from pageledger.operators.current import current_rows
-from pageledger.operators.keyed import join_summary, stack
+from pageledger.operators.keyed import stack
 from pageledger.sources.spec import SourceSpec
 
 
@@ -49,9 +49,19 @@ def receipts(spec: SourceSpec, finished: DataFrame, picked: DataFrame) -> DataFr
 
 
 def whole_rows(spec: SourceSpec, picked: DataFrame, landing: DataFrame) -> DataFrame:
-    """The landing columns of ``picks``. They meet by entity, which spreads even a huge parent."""
-    parent_id = spec.entity_key[0]
-    wanted = join_summary(landing, picked.select(parent_id).distinct(), [parent_id], "left_semi")
-    entity = F.struct(*spec.entity_key).alias("entity")
-    rows = current_rows(spec, wanted).select("*", entity)
-    return picked.select("request_id", "complete", entity).join(rows, "entity").drop("entity")
+    """The landing columns of ``picks``.
+
+    They meet by entity and rank, which only a repeated load shares. That spreads a parent or an
+    entity over all tasks however often it has landed, and leaves only repeats to choose from.
+    """
+    identity, key = [*spec.entity_key, *spec.rank], ["_hash", "_identity"]
+
+    def packed(rows: DataFrame) -> DataFrame:
+        # The hash comes first because Spark sorts by a number much faster than by a struct.
+        columns = {"_hash": F.xxhash64(*identity), "_identity": F.struct(*identity)}
+        return rows.withColumns(columns).drop(*identity)
+
+    wanted = packed(picked)
+    rows = packed(landing).join(wanted.select(*key).distinct(), key, "left_semi")
+    found = wanted.join(rows.dropDuplicates(key), key).select("*", "_identity.*")
+    return found.select("request_id", "complete", *landing.columns)

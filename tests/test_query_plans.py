@@ -6,14 +6,15 @@ import pytest
 from pyspark.sql.readwriter import DataFrameWriter
 
 from pageledger.catalog import jobs
-from pageledger.operators import deadlines
+from pageledger.operators import deadlines, results
 from pageledger.operators.keyed import join_summary
 from pageledger.operators.lookup import source_records
 from pageledger.policy import LEASE
 from pageledger.sources.helpdesk import HELPDESK
 from pageledger.storage.keyed_table import KeyedTable
 from pageledger.storage.ledger import Ledger
-from tests.tables import NOW, deliver, event, incident, threads
+from tests.compare import values
+from tests.tables import NOW, deliver, event, incident, landed, threads
 
 
 @pytest.fixture
@@ -109,3 +110,20 @@ def test_a_hot_bucket_is_split_over_tasks_without_adaptive_execution(hot_source,
     table = KeyedTable(session, store, rows.schema, key=["thread_id"], looked_up_by=["incident_id"])
     stored = table.upsert(rows.repartition("incident_id"))
     assert stored.count() == 8000 and len(stored.inputFiles()) == 8
+
+
+def test_delivered_rows_are_shuffled_once_and_not_by_their_parent(spark, export, capsys):
+    loads = [landed("hot", f"t{n % 2}", f"load{n:03d}") for n in range(200)]
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    landing = Ledger(session, export(landing_rows=loads * 2)).read("landing_rows")
+    finished = session.sql(
+        """SELECT 'r' AS request_id, '{"incident_ids": ["hot"]}' AS query_spec, true AS complete"""
+    )
+    rows = results.whole_rows(HELPDESK, results.picks(HELPDESK, finished, landing), landing)
+    assert values(rows, "_raw_uri") == [row["_raw_uri"] for row in loads[-2:]]
+
+    rows.explain("formatted")
+    plan = capsys.readouterr().out
+    keys = re.findall(r"\) Exchange\nInput.*subject#.*\nArguments: (.*)", plan)
+    assert len(keys) == 1 and "identity" in keys[0]
