@@ -20,11 +20,15 @@ def page_figures(spec: SourceSpec, landing: DataFrame, only: DataFrame | None =
     rows = by_page(landing)
     if only is not None:
         rows = rows.join(only.select(*PAGE), PAGE, "left_semi")
-    copies = rows.groupBy(*PAGE, *spec.record_identity).count()
-    records = F.count("*")
-    entities = F.count_distinct(F.struct(*spec.entity_key)) if spec.repeats_entities else records
-    return copies.groupBy(*PAGE).agg(
-        F.sum("count").alias("landed_rows"), records.alias("records"), entities.alias("entities")
+    distinct = F.count_distinct(F.struct(*spec.record_identity))
+    entities = rows.groupBy(*PAGE, *spec.entity_key).agg(
+        F.count("*").alias("landed_rows"),
+        (distinct if spec.repeats_entities else F.lit(1)).alias("records"),
+    )
+    return entities.groupBy(*PAGE).agg(
+        F.sum("landed_rows").alias("landed_rows"),
+        F.zeroifnull(F.sum("records")).alias("records"),
+        F.count("*").alias("entities"),
     )
 
 

@@ -86,8 +86,9 @@ def answer_pages(
     spec: SourceSpec, pages: DataFrame, parents: DataFrame, children: DataFrame, now: datetime
 ) -> DataFrame:
     """The JSON answer to each page: one raw object, written at ``now`` under its ``raw_uri``."""
-    pages = pages.select(F.struct(*_ADDRESS).alias("_page"), "page_payload")
-    matches = _matches(spec, pages, parents)
+    pages = _numbered_pages(pages)
+    payloads = pages.select("_page", F.explode("_payloads").alias("page_payload"))
+    matches = _matches(spec, payloads, parents)
     entry = F.struct(*export_order(spec), export_record(spec).alias("record"))
     entries = (
         matches.join(_exported(parents, spec.parent), _PARENT)
@@ -96,21 +97,34 @@ def answer_pages(
     )
     answers = (
         # A page that matches nothing is still answered, with an empty list.
-        stack(entries, pages.select("_page"))
+        stack(entries, pages.select("_page", "_address"))
         # Partial lists are no smaller than their rows, so they are not built before the shuffle.
         .repartition("_page")
         .groupBy("_page")
-        .agg(F.sort_array(F.collect_list("entry"))["record"].alias(spec.entity))
+        .agg(
+            F.first("_address", ignorenulls=True).alias("_address"),
+            F.sort_array(F.collect_list("entry"))["record"].alias(spec.entity),
+        )
     )
     body = F.struct(spec.entity, F.size(spec.entity).alias("count"))
     return answers.select(
-        "_page.*",
+        "_address.*",
         F.lit(now).alias("written_at"),
         F.lit("application/json").alias("content_type"),
         to_json(body).cast("binary").alias("body"),
     )
 
 
+def _numbered_pages(pages: DataFrame) -> DataFrame:
+    """Each ``_address`` with its ``_payloads`` and a number, ``_page``, that stands for it.
+
+    An address can be longer than a record, so only the number travels with the records.
+    """
+    by_address = pages.groupBy(F.struct(*_ADDRESS).alias("_address"))
+    asked = by_address.agg(F.collect_list("page_payload").alias("_payloads"))
+    return stage(asked.withColumn("_page", F.monotonically_increasing_id()))
+
+
 def _exported(table: DataFrame, side: Side) -> DataFrame:
     return table.selectExpr(
         f"{side.parent_id} AS {_PARENT}",

@@ -31,11 +31,17 @@ from pageledger.workflows.submit import store_requests
 
 
 @contextmanager
-def parsed_once(objects: DataFrame) -> Iterator[dict[SourceSpec, DataFrame]]:
-    """Parse bodies by source, for several writes. Only unloadable ones keep their bytes."""
+def parsed_once(
+    objects: DataFrame, with_bodies: Callable[[DataFrame], DataFrame] = lambda part: part
+) -> Iterator[dict[SourceSpec, DataFrame]]:
+    """Parse bodies by source, for several writes. Only unloadable ones keep their bytes.
+
+    If the bodies are still to be looked up, ``with_bodies`` does so for one source's part, which
+    then moves no other source's bytes.
+    """
     kept_bytes = F.when(~is_loadable(), F.col("body"))
     parsed = {
-        spec: parse_bodies(spec, part).withColumn("body", kept_bytes).persist()
+        spec: parse_bodies(spec, with_bodies(part)).withColumn("body", kept_bytes).persist()
         for spec, part in split_by_source(objects)
     }
     try:
